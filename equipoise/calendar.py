@@ -1,0 +1,101 @@
+"""The calendar dates that a run covers."""
+
+import re
+from collections.abc import Iterable, Iterator
+from datetime import date, timedelta
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from equipoise.functions.dates import ISO_DATE
+
+DateArgument = date | str | None
+
+
+def parse_date(argument: DateArgument) -> date:
+    """Read a run date written exactly as YYYY-MM-DD. A missing one means today."""
+    if argument is None:
+        return date.today()
+    if isinstance(argument, date):
+        return date(argument.year, argument.month, argument.day)
+    if not re.fullmatch(ISO_DATE, argument):
+        raise ValueError(f"{argument!r} is not a date written as YYYY-MM-DD")
+    try:
+        return date.fromisoformat(argument)
+    except ValueError as error:
+        raise ValueError(f"{argument!r} is not a real date: {error}") from None
+
+
+class Calendar:
+    """An ordered set of dates.
+
+    Its size follows the length of the history and never the size of the market, which makes it
+    safe to collect, to broadcast and to turn into filters that reach the file scans.
+    """
+
+    def __init__(self, days: Iterable[date] = ()):
+        self._days = tuple(sorted(set(days)))
+
+    @classmethod
+    def between(cls, start: DateArgument, end: DateArgument) -> "Calendar":
+        """Every day from ``start`` through ``end``; empty if the start is the later one."""
+        first, last = parse_date(start), parse_date(end)
+        return cls(first + timedelta(offset) for offset in range((last - first).days + 1))
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str = "date") -> "Calendar":
+        """The distinct dates in a column."""
+        return cls(day for (day,) in rows.select(column).dropna().distinct().collect())
+
+    def __iter__(self) -> Iterator[date]:
+        return iter(self._days)
+
+    def __len__(self) -> int:
+        return len(self._days)
+
+    def __sub__(self, other: Iterable[date]) -> "Calendar":
+        return Calendar(set(self).difference(other))
+
+    def __repr__(self) -> str:
+        spans = (str(a) if a == b else f"{a}..{b}" for a, b in self._spans())
+        return f"[{', '.join(spans)}]"
+
+    @property
+    def first(self) -> date:
+        return self._days[0]
+
+    @property
+    def last(self) -> date:
+        return self._days[-1]
+
+    def through(self, end: DateArgument) -> "Calendar":
+        """Those of these dates that are not after ``end``."""
+        last = parse_date(end)
+        return Calendar(day for day in self if day <= last)
+
+    def reaching_back(self, days: int) -> "Calendar":
+        """These dates together with the ``days`` days before each."""
+        return Calendar(day - timedelta(offset) for day in self for offset in range(days + 1))
+
+    def covers(self, column: str) -> Column:
+        """A filter for these dates, written as ranges so that Parquet statistics can serve it."""
+        return _any_of([F.col(column).between(first, last) for first, last in self._spans()])
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        """One row per ``date``."""
+        return spark.createDataFrame(pa.table({"date": pa.array(self._days, pa.date32())}))
+
+    def _spans(self) -> Iterator[tuple[date, date]]:
+        for _, run in groupby(enumerate(self), key=lambda pair: pair[1].toordinal() - pair[0]):
+            days = [day for _, day in run]
+            yield days[0], days[-1]
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced OR, which stays shallow however many conditions there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])

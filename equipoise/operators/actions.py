@@ -1,0 +1,112 @@
+"""Splits, dividends and symbol changes, and what they do to a price history."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.functions.numbers import is_finite, is_positive
+from equipoise.operators.bars import latest_bars
+from equipoise.operators.components import connected_components
+from equipoise.operators.frames import stacked
+from equipoise.operators.skew import salted_join
+
+
+def cash_and_splits(notices: DataFrame) -> DataFrame:
+    """Per ``ticker`` and ``ex_date``, the ``split`` ratio and cash ``dividend``; null if none.
+
+    The latest notice of an event corrects the earlier ones, and cancels the event unless its
+    amount is a number above zero.
+    """
+    kind = F.col("kind")
+
+    def amount(name: str):
+        latest = F.max_by("amount", F.when(kind == name, F.col("action_id")))
+        return F.when(is_positive(latest), latest).alias(name)
+
+    return (
+        notices.where(kind.isin("split", "dividend") & F.col("ex_date").isNotNull())
+        .groupBy("ticker", "ex_date")
+        .agg(amount("split"), amount("dividend"))
+        .dropna("all", subset=["split", "dividend"])
+    )
+
+
+def returns_with_actions(closes: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each close's ``total_return`` since the ticker's previous close, however old that is.
+
+    Actions are sorted in among the closes. All rows that follow the same previous close then
+    form one group: the next close, and the actions that took effect on the way to it.
+    """
+    events = stacked(closes.select("ticker", "trade_date", "close"), actions)
+    earlier = (
+        Window.partitionBy("ticker")
+        .orderBy(F.coalesce("trade_date", "ex_date"), F.col("ex_date").isNull())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    steps = (
+        events.withColumns(
+            {
+                "previous_date": F.last("trade_date", True).over(earlier),
+                "previous_close": F.last("close", True).over(earlier),
+            }
+        )
+        .groupBy("ticker", "previous_date")
+        .agg(
+            *[F.max(name).alias(name) for name in ("trade_date", "close", "previous_close")],
+            F.coalesce(F.product("split"), F.lit(1.0)).alias("split_factor"),
+            F.coalesce(F.sum("dividend"), F.lit(0.0)).alias("dividend"),
+        )
+        .dropna(subset=["previous_date", "trade_date"])
+    )
+    proceeds = (F.col("close") + F.col("dividend")) * F.col("split_factor")
+    total_return = (proceeds / F.col("previous_close") - 1).alias("total_return")
+    return steps.select(
+        "ticker", "trade_date", "previous_date", "split_factor", "dividend", total_return
+    )
+
+
+def with_split_factor(rows: DataFrame, actions: DataFrame, day: str = "trade_date") -> DataFrame:
+    """Add ``factor``: how many of today's shares one share of that ``day`` has become.
+
+    ``rows`` has at most one row per ticker and day.
+    """
+    splits = actions.where(F.col("split").isNotNull()).select("ticker", "ex_date", "split")
+    later = (
+        Window.partitionBy("ticker")
+        .orderBy(F.coalesce(day, "ex_date").desc(), F.col(day).isNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    factor = F.coalesce(F.product("split").over(later), F.lit(1.0)).alias("factor")
+    return stacked(rows, splits).select(*rows.columns, factor).where(F.col(day).isNotNull())
+
+
+def in_todays_shares(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Closes and volumes restated as if every later split had already happened."""
+    priced = latest_bars(bars).where(is_finite(F.col("close")))
+    return with_split_factor(priced, actions).select(
+        "ticker",
+        "trade_date",
+        "factor",
+        F.try_divide("close", "factor").alias("adjusted_close"),
+        (F.col("volume") * F.col("factor")).alias("adjusted_volume"),
+    )
+
+
+def renames(notices: DataFrame) -> DataFrame:
+    """The distinct notices that give a ``ticker`` a ``new_ticker``."""
+    named = notices.where((F.col("kind") == "rename") & F.col("new_ticker").isNotNull())
+    return named.select("action_id", "ticker", "new_ticker", "ex_date").distinct()
+
+
+def lineages(links: DataFrame) -> DataFrame:
+    """For every symbol in the renames: its ``lineage``, that set's size and its current symbol."""
+    symbols = connected_components(links, "ticker", "new_ticker").toDF("ticker", "lineage")
+    last_adoption = links.groupBy(F.col("new_ticker").alias("ticker")).agg(
+        F.max(F.struct("ex_date", "action_id")).alias("adopted")
+    )
+    facts = (
+        symbols.join(last_adoption, "ticker", "left")
+        .groupBy("lineage")
+        .agg(F.count("*").alias("symbols"), F.max_by("ticker", "adopted").alias("current_ticker"))
+    )
+    described = salted_join(symbols, facts, ["lineage"], "ticker")
+    return described.select("ticker", "lineage", "symbols", "current_ticker")

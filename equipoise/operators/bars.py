@@ -1,0 +1,64 @@
+"""Daily price bars: from every fetch to one current bar per ticker and day."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from equipoise.functions.dates import month_of
+from equipoise.functions.numbers import (
+    finite_or_null,
+    is_finite,
+    is_positive,
+    nan_to_null,
+    positive_or_zero,
+)
+
+BAR_KEY = ["trade_date", "ticker"]
+PRICES = ("open", "high", "low", "close")
+
+
+def latest_bars(bars: DataFrame) -> DataFrame:
+    """The latest fetch of each ticker and day, which replaces the whole bar, even with nulls.
+
+    This is an aggregate and not a window, so a ticker that is polled all day shrinks to one row
+    per day before the shuffle. Afterwards no ticker has more rows than the calendar has days,
+    which is what makes the per-ticker windows and joins further on safe.
+    """
+    values = [name for name in bars.columns if name not in BAR_KEY]
+    return bars.groupBy(*BAR_KEY).agg(*[F.max_by(v, "fetched_at").alias(v) for v in values])
+
+
+def latest_closes(bars: DataFrame) -> DataFrame:
+    return latest_bars(bars).select(*BAR_KEY, "close")
+
+
+def finite_closes(bars: DataFrame) -> DataFrame:
+    """The latest closes that are numbers, zero and negative ones included."""
+    return latest_closes(bars).where(is_finite(F.col("close")))
+
+
+def positive_closes(bars: DataFrame) -> DataFrame:
+    """The latest closes from which a return can be computed."""
+    return latest_closes(bars).where(is_positive(F.col("close")))
+
+
+def without_nan(bars: DataFrame) -> DataFrame:
+    """Turn NaN prices into null."""
+    return bars.withColumns({p: nan_to_null(F.col(p)) for p in PRICES if p in bars.columns})
+
+
+def roll_up_months(bars: DataFrame) -> DataFrame:
+    """One bar per ticker and month, from the days whose latest close is above zero."""
+    return (
+        latest_bars(bars)
+        .where(is_positive(F.col("close")))
+        .withColumns({price: finite_or_null(F.col(price)) for price in PRICES})
+        .groupBy("ticker", month_of(F.col("trade_date")).alias("month"))
+        .agg(
+            F.min_by("open", "trade_date").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "trade_date").alias("close"),
+            F.sum(positive_or_zero(F.col("volume"))).alias("volume"),
+            F.count("*").alias("bars"),
+        )
+    )

@@ -1,0 +1,45 @@
+"""Closes that can be trusted, for results that must not jump on one bad print."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from equipoise.functions.numbers import is_positive
+from equipoise.operators.bars import BAR_KEY, latest_bars
+from equipoise.operators.days import in_date_order
+from equipoise.sources.scratch import materialize
+
+_RANGE_TOLERANCE = 0.01
+_RECENT_DATES = 10
+
+
+def trusted_closes(bars: DataFrame) -> DataFrame:
+    """The latest closes above zero that lie within their own bar's range, if it has one."""
+    close, high, low = F.col("close"), F.col("high"), F.col("low")
+    has_range = is_positive(high) & is_positive(low)
+    in_range = close.between(
+        F.least(high, low) * (1 - _RANGE_TOLERANCE), F.greatest(high, low) * (1 + _RANGE_TOLERANCE)
+    )
+    trusted = latest_bars(bars).where(is_positive(close) & (~has_range | in_range))
+    return trusted.select(*BAR_KEY, "close")
+
+
+def full_sessions(closes: DataFrame, min_coverage: float = 0.5) -> DataFrame:
+    """The ``trade_date`` values on which the market was really open.
+
+    A holiday with a few stray bars has far fewer closes than the dates just before it.
+    """
+    usual = F.max("closes").over(in_date_order("trade_date").rowsBetween(-_RECENT_DATES, 0))
+    return (
+        closes.groupBy("trade_date")
+        .agg(F.count("*").alias("closes"))
+        .withColumn("usual", usual)
+        .where(F.col("closes") >= min_coverage * F.col("usual"))
+        .select("trade_date")
+    )
+
+
+def session_closes(bars: DataFrame) -> DataFrame:
+    """The trusted closes of full sessions, ready to be read several times."""
+    closes = materialize(trusted_closes(bars), "closes")
+    sessions = materialize(full_sessions(closes), "sessions")
+    return closes.join(F.broadcast(sessions), "trade_date", "left_semi")

@@ -1,0 +1,72 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from equipoise.operators.kernels import smallest_linked
+from equipoise.operators.skew import salted_join
+from equipoise.sources.scratch import materialize
+
+
+def connected_components(
+    links: DataFrame, source: str, target: str, edges_per_task: int = 500_000
+) -> DataFrame:
+    """Each ``node`` of the undirected links with the smallest node of its ``component``.
+
+    In each pass every node merges into its neighbour of least hash. That shrinks the graph by a
+    constant factor, so even a long chain takes a logarithmic number of passes. Once a count
+    shows that the remaining edges fit a task, union-find finishes them. Nodes are strings, and
+    the result is materialized.
+    """
+    edges = materialize(_undirected(links, source, target), "edges")
+    merges = []
+    while edges.count() > edges_per_task:
+        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
+        contracted = _relabel(_relabel(edges, "a", "b", merges[-1]), "b", "edge", merges[-1])
+        edges = materialize(_undirected(contracted.where("a != b"), "a", "b"), "edges")
+
+    labels = materialize(_union_find(edges), "components")
+    if not merges:
+        return labels
+    for merge in reversed(merges):
+        labels = materialize(_relabel(merge, "component", "node", labels), "components")
+    smallest = labels.groupBy(F.col("component").alias("label")).agg(F.min("node"))
+    named = _relabel(labels, "component", "node", smallest.toDF("node", "component"))
+    return materialize(named, "components")
+
+
+def _undirected(links: DataFrame, source: str, target: str) -> DataFrame:
+    """Distinct edges from ``a`` to ``b``, with a hash by which a hub's edges can be spread."""
+    edges = links.select(F.least(source, target).alias("a"), F.greatest(source, target).alias("b"))
+    return edges.distinct().withColumn("edge", F.xxhash64("a", "b"))
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``component`` it joins: itself or a neighbour, by least hash."""
+
+    def bid(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("name"))
+
+    ends = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(bid("a"), bid("b")).alias("bid")
+    )
+    return ends.groupBy("node").agg(F.min("bid")["name"].alias("component"))
+
+
+def _relabel(rows: DataFrame, column: str, spread_by: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their components, where ``labels`` has them."""
+    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("label"))
+    joined = salted_join(rows, lookup, [column], spread_by, "left")
+    return joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
+
+
+def _union_find(edges: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if batches := list(batches):
+            graph = pd.concat(batches)
+            yield smallest_linked(graph["a"], graph["b"])
+
+    return edges.coalesce(1).mapInPandas(label, "node string, component string")

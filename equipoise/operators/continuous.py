@@ -1,0 +1,135 @@
+"""An investable total-return index that runs unbroken through the market's accidents.
+
+- Stray holiday bars make no session, and a close outside its own bar's range counts as missing.
+- A renamed stock is one security under all its symbols.
+- A company with several share classes takes one seat, held by its largest class.
+- A halted member keeps its seat at its last price for a while, and is credited with its whole
+  move when it trades again. A delisted one leaves at its last price.
+- Members are chosen at each session's close from what was known then, and held to the next.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.operators.actions import with_split_factor
+from equipoise.operators.components import connected_components
+from equipoise.operators.days import in_date_order
+from equipoise.operators.levels import rows_of_members
+from equipoise.operators.panel import as_then_known
+
+
+def security_aliases(renames: DataFrame) -> DataFrame:
+    """The ``security`` behind each renamed ``ticker``, named by the smallest of its symbols."""
+    return connected_components(renames, "ticker", "new_ticker").toDF("ticker", "security")
+
+
+def by_security(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Let ``ticker`` name the security, and keep the ``symbol`` that the row came under."""
+    return (
+        rows.join(aliases, "ticker", "left")
+        .withColumns({"symbol": F.col("ticker"), "ticker": F.coalesce("security", "ticker")})
+        .drop("security")
+    )
+
+
+def security_closes(closes: DataFrame, listings: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One close per security and session, with its ``symbol``, ``company`` and ``delisted_on``.
+
+    Where two symbols of a security overlap, the newer listing wins. Share classes belong to one
+    company if they have both its name and its symbol up to the dash; names alone repeat.
+    """
+    root_symbol = F.substring_index("symbol", "-", 1)
+    company = F.coalesce(F.concat(root_symbol, F.lit(" "), "company_name"), "ticker")
+    listed = closes.join(listings, "ticker", "left").where(
+        F.coalesce(F.col("trade_date") < F.col("delisted_on"), F.lit(True))
+    )
+    quote = F.struct("symbol", "close", company.alias("company"), "delisted_on")
+    return (
+        by_security(listed, aliases)
+        .groupBy("trade_date", "ticker")
+        .agg(F.max_by(quote, F.struct("listed_on", "symbol")).alias("quote"))
+        .select("trade_date", "ticker", "quote.*")
+    )
+
+
+def security_actions(actions: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Splits and dividends per security. One announced under two of its symbols counts once."""
+    events = by_security(actions, aliases).groupBy("ticker", "ex_date")
+    return events.agg(F.max("split").alias("split"), F.max("dividend").alias("dividend"))
+
+
+def security_shares(shares: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Share counts per security and ``date`` of lookup."""
+    counts = by_security(shares, aliases).groupBy("ticker", "date")
+    return counts.agg(F.max("shares_outstanding").alias("shares_outstanding"))
+
+
+def security_caps(
+    closes: DataFrame, list_moves: DataFrame, shares: DataFrame, actions: DataFrame
+) -> DataFrame:
+    """The closes of securities then on a list, with the ``market_cap`` then known.
+
+    Closes and counts are both restated in today's shares, so that a split between two lookups
+    does not move the cap. Later splits cancel out of the product.
+    """
+    factor = F.col("factor")
+    prices = with_split_factor(closes, actions).withColumn("close", F.col("close") / factor)
+    counts = with_split_factor(shares, actions, "date").withColumn(
+        "shares_outstanding", F.col("shares_outstanding") * factor
+    )
+    return as_then_known(prices.drop("factor"), list_moves, counts.drop("factor"))
+
+
+def candidates(
+    closes: DataFrame, caps: DataFrame, sessions: DataFrame, max_halt_sessions: int
+) -> DataFrame:
+    """Per session ``date``, one security per company that could be held through that session.
+
+    A cap qualifies its security for the next session, and for the sessions of a halt that may
+    follow. A security that is not quoted again drops out on its delisting date.
+    """
+    history = Window.partitionBy("ticker").orderBy("trade_date")
+    number = F.col("day_number")
+    held_sessions = F.sequence(number + 1, F.least("next_quote", number + 1 + max_halt_sessions))
+    session_dates = sessions.select("day_number", F.col("trade_date").alias("date"))
+    is_gone = F.col("next_quote").isNull() & (F.col("date") >= F.col("delisted_on"))
+    largest_class = F.min(F.struct((-F.col("market_cap")).alias("smallness"), "ticker"))
+    return (
+        closes.join(F.broadcast(sessions), "trade_date")
+        .select("ticker", "trade_date", number, F.lead(number).over(history).alias("next_quote"))
+        .join(caps, ["ticker", "trade_date"])
+        .withColumn("day_number", F.explode(held_sessions))
+        .join(F.broadcast(session_dates), "day_number")
+        .where(~F.coalesce(is_gone, F.lit(False)))
+        .groupBy("date", "company")
+        .agg(largest_class["ticker"].alias("ticker"), F.max("market_cap").alias("market_cap"))
+    )
+
+
+def unbroken_levels(
+    calendar: DataFrame, members: DataFrame, returns: DataFrame, base_value: float
+) -> DataFrame:
+    """An unrounded ``value`` for every date of ``calendar``, starting at ``base_value``.
+
+    A member without a return is halted and counts with zero. Closed days have no members and
+    repeat the level.
+    """
+    moves = rows_of_members(returns, members).withColumnRenamed("trade_date", "date")
+    sessions = (
+        members.join(moves, ["date", "ticker"], "left")
+        .groupBy("date")
+        .agg(
+            F.avg(F.zeroifnull("total_return")).alias("daily_return"),
+            F.count("*").alias("members"),
+            F.count_if(F.col("total_return").isNull()).alias("halted_members"),
+        )
+    )
+    series = in_date_order()
+    is_first = F.row_number().over(series) == 1
+    return (
+        calendar.join(F.broadcast(sessions), "date", "left")
+        .fillna(0)
+        .withColumn("daily_return", F.when(is_first, 0.0).otherwise(F.col("daily_return")))
+        .withColumn("value", base_value * F.product(1 + F.col("daily_return")).over(series))
+        .select("date", "value", "daily_return", "members", "halted_members")
+    )

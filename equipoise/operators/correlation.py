@@ -1,0 +1,135 @@
+"""Stocks that move together: exact within lists, and by hashing across the whole market."""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from equipoise.operators.components import connected_components
+from equipoise.operators.kernels import (
+    differing_bits,
+    matching_pairs,
+    pairwise_moments,
+    smallest_linked,
+)
+from equipoise.operators.skew import salted_join
+from equipoise.operators.tiles import BLOCK_SIZE, tiles
+from equipoise.operators.universe import universe_of
+from equipoise.operators.vectors import dot, sparse_series
+from equipoise.sources.scratch import materialize
+
+_PAIR = "ticker_a string, ticker_b string"
+_SKETCH_BITS = 512
+_SERIES_PER_TASK = 50_000
+
+
+def covariances(returns: DataFrame, min_days: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The upper half of the covariance and correlation matrix of a portfolio's stocks.
+
+    Each pair is measured over the days that both have, and needs ``min_days`` of them.
+    """
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame):
+        moments = pairwise_moments(left, right)
+        return moments["observations"] >= min_days, moments
+
+    series = materialize(sparse_series(returns).withColumn("portfolio", F.lit(0)), "series")
+    return tiles(series, ["portfolio"], block_size).applyInPandas(
+        lambda tile: matching_pairs(tile, compare),
+        f"{_PAIR}, observations bigint, covariance double, correlation double",
+    )
+
+
+def correlated_groups(
+    lists: DataFrame,
+    returns: DataFrame,
+    min_correlation: float,
+    min_days: int,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Chain stocks that share a list and correlate into groups, named by their smallest ticker.
+
+    A tile reduces its links to a spanning forest, so even a crowd of identical stocks yields
+    no more edges than the tile has tickers.
+    """
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame):
+        moments = pairwise_moments(left, right)
+        enough = moments["observations"] >= min_days
+        return enough & (moments["correlation"] >= min_correlation), {}
+
+    def forest(tile: pd.DataFrame) -> pd.DataFrame:
+        links = matching_pairs(tile, compare)
+        return smallest_linked(links.get("ticker_a", []), links.get("ticker_b", []))
+
+    lists = materialize(lists.select("url", "ticker"), "lists")
+    listed = salted_join(
+        lists, sparse_series(returns), ["ticker"], "url", rows_per_task=_SERIES_PER_TASK
+    )
+    edges = tiles(materialize(listed, "series"), ["url"], block_size).applyInPandas(
+        forest, "node string, component string"
+    )
+    components = connected_components(edges, "node", "component").toDF("ticker", "group_ticker")
+    groups = universe_of(lists).join(components, "ticker", "left")
+    groups = groups.withColumn("group_ticker", F.coalesce("group_ticker", "ticker"))
+    sizes = components.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
+    sized = salted_join(groups, sizes, ["group_ticker"], "ticker", "left")
+    return sized.select("ticker", "group_ticker", "group_size").fillna(1, ["group_size"])
+
+
+def similar_pairs(
+    vectors: DataFrame,
+    width: int,
+    min_correlation: float,
+    miss_rate: float = 0.005,
+    bucket_size: int = 250,
+    seed: int = 0,
+) -> DataFrame:
+    """Pairs of centred unit vectors whose exact ``correlation`` reaches ``min_correlation``.
+
+    Random hyperplanes (Charikar, STOC 2002) hash tickers into buckets of about ``bucket_size``,
+    in as many bands as it takes to miss a pair at the threshold with at most ``miss_rate``.
+    Only a short sign sketch travels to the buckets, where it rules out nearly all chance
+    neighbours. The full vectors are joined to the few survivors, so no false pair is reported.
+    """
+    flip_rate = math.acos(min_correlation) / math.pi
+    bits = max(math.ceil(math.log2(max(vectors.count(), 1) / bucket_size)), 1)
+    bands = math.ceil(-math.log(miss_rate) / (1 - flip_rate) ** bits)
+    expected_flips = _SKETCH_BITS * flip_rate
+    max_flips = expected_flips + 4 * math.sqrt(expected_flips * (1 - flip_rate))
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame):
+        return differing_bits(left["sketch"], right["sketch"]) <= max_flips, {}
+
+    hashed = materialize(_hashed(vectors, width, bands, bits, seed), "sketches")
+    bucketed = hashed.select("ticker", "sketch", F.posexplode("buckets").alias("band", "bucket"))
+    candidates = (
+        tiles(bucketed, ["band", "bucket"])
+        .applyInPandas(lambda tile: matching_pairs(tile, compare), _PAIR)
+        .where(F.col("ticker_a") < F.col("ticker_b"))
+        .distinct()
+    )
+    return (
+        candidates.join(vectors.toDF("ticker_a", "vector_a"), "ticker_a")
+        .join(vectors.toDF("ticker_b", "vector_b"), "ticker_b")
+        .select("ticker_a", "ticker_b", dot("vector_a", "vector_b").alias("correlation"))
+        .where(F.col("correlation") >= min_correlation)
+        .withColumn("correlation", F.least("correlation", F.lit(1.0)))
+    )
+
+
+def _hashed(vectors: DataFrame, width: int, bands: int, bits: int, seed: int) -> DataFrame:
+    """Each ticker's sign ``sketch``, and its bucket of ``bits`` further signs in every band."""
+
+    def hash_blocks(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        planes = np.random.default_rng(seed).standard_normal((width, _SKETCH_BITS + bands * bits))
+        for block in blocks:
+            signs = np.stack(block["vector"].to_list()) @ planes > 0
+            sketches = [row.tobytes() for row in np.packbits(signs[:, :_SKETCH_BITS], axis=1)]
+            buckets = signs[:, _SKETCH_BITS:].reshape(-1, bands, bits) @ (1 << np.arange(bits))
+            yield block[["ticker"]].assign(sketch=sketches, buckets=list(buckets))
+
+    return vectors.mapInPandas(hash_blocks, "ticker string, sketch binary, buckets array<bigint>")

@@ -1,0 +1,118 @@
+"""Views across the whole market: breadth, totals, size deciles and momentum quintiles."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.functions.dates import month_of
+from equipoise.functions.numbers import quantile_group
+from equipoise.operators.days import numbered_days
+from equipoise.operators.frames import stacked
+from equipoise.operators.levels import largest_first
+from equipoise.operators.ranking import ranked
+from equipoise.sources.scratch import materialize
+
+ALL = "All"
+
+# The ways a day's caps are totalled, in the order of their grouping ids.
+BREAKDOWNS = {
+    "venue_sector": ["venue", "sector"],
+    "venue": ["venue"],
+    "sector": ["sector"],
+    "total": [],
+}
+
+
+def breadth(closes: DataFrame, lookback_bars: int) -> DataFrame:
+    """Per day: stocks that rose, fell or stood still, and those beyond their recent range."""
+    history = Window.partitionBy("ticker").orderBy("trade_date")
+    recent = history.rowsBetween(-lookback_bars, -1)
+    close, before = F.col("close"), F.lag("close").over(history)
+    is_seasoned = F.row_number().over(history) > lookback_bars
+    signals = {
+        "advancers": close > before,
+        "decliners": close < before,
+        "unchanged": close == before,
+        "new_highs": is_seasoned & (close > F.max(close).over(recent)),
+        "new_lows": is_seasoned & (close < F.min(close).over(recent)),
+    }
+    days = closes.withColumns(signals).groupBy("trade_date")
+    return days.agg(*[F.count_if(name).alias(name) for name in signals])
+
+
+def cap_totals(panel: DataFrame, members: DataFrame) -> DataFrame:
+    """Positive caps per date by ``venue`` and ``sector``, with subtotals and the index's part.
+
+    The panel is summed once at the finest grain, and only those sums are expanded to subtotals.
+    """
+    seats = members.select("date", "ticker", F.col("market_cap").alias("member_cap"))
+    cells = (
+        panel.where(F.col("market_cap") > 0)
+        .join(seats, ["date", "ticker"], "left")
+        .groupBy("date", "venue", "sector")
+        .agg(
+            F.count("*").alias("tickers"),
+            F.sum("market_cap").alias("market_cap"),
+            F.count("member_cap").alias("members"),
+            F.sum("member_cap").alias("member_cap"),
+        )
+    )
+    sets = [["date", *columns] for columns in BREAKDOWNS.values()]
+    totals = cells.groupingSets(sets, "date", "venue", "sector").agg(
+        F.get(F.lit(list(BREAKDOWNS)), F.grouping_id().cast("int")).alias("breakdown"),
+        *[F.sum(name).alias(name) for name in ("tickers", "market_cap", "members", "member_cap")],
+    )
+    index_share = (F.zeroifnull("member_cap") / F.col("market_cap")).alias("index_share")
+    return totals.fillna(ALL, ["venue", "sector"]).select(
+        "date", "breakdown", "venue", "sector", "tickers", "market_cap", "members", index_share
+    )
+
+
+def decile_transitions(panel: DataFrame) -> DataFrame:
+    """How many stocks moved between size deciles from month end to month end; 0 means absent."""
+    last_dates = panel.groupBy(month_of(F.col("date"))).agg(F.max("date").alias("date"))
+    month_ends = F.broadcast(materialize(numbered_days(last_dates), "month-ends"))
+    caps = panel.select("date", "ticker", "market_cap").join(month_ends, "date")
+    sizes = ranked(caps, ["date"], largest_first())
+    decile = quantile_group(F.col("rank"), F.col("group_size"), 10)
+    departures = sizes.where(F.col("next_day").isNotNull()).select(
+        F.col("next_day").alias("date"), "ticker", decile.alias("from_decile")
+    )
+    arrivals = sizes.where(F.col("previous_day").isNotNull()).select(
+        "date", "ticker", decile.alias("to_decile")
+    )
+    return (
+        stacked(departures, arrivals)
+        .groupBy("date", "ticker")
+        .agg(*[F.zeroifnull(F.max(name)).alias(name) for name in ("from_decile", "to_decile")])
+        .groupBy("date", "from_decile", "to_decile")
+        .agg(F.count("*").alias("tickers"))
+    )
+
+
+def momentum_quintiles(returns: DataFrame, formation_months: int) -> DataFrame:
+    """The mean growth in each month of stocks sorted by their growth over the months before.
+
+    Quintile 1 holds the past winners. A stock needs returns in every formation month, and
+    counts as unchanged if it has none in the month it is held.
+    """
+    months = returns.groupBy("ticker", month_of(F.col("trade_date")).alias("month"))
+    monthly = materialize(months.agg(F.product(1 + F.col("total_return")).alias("growth")), "months")
+
+    history = Window.partitionBy("ticker").orderBy("month")
+    back, next_month = formation_months - 1, F.add_months("month", 1)
+    trades_on = F.lead("month").over(history) == next_month
+    scored = monthly.select(
+        "ticker",
+        next_month.alias("held_in"),
+        (F.lag("month", back).over(history) == F.add_months("month", -back)).alias("is_formed"),
+        F.round(F.product("growth").over(history.rowsBetween(-back, 0)), 8).alias("score"),
+        F.when(trades_on, F.lead("growth").over(history)).otherwise(1.0).alias("outcome"),
+    )
+    traded_months = F.broadcast(monthly.select(F.col("month").alias("held_in")).distinct())
+    participants = scored.where("is_formed").join(traded_months, "held_in", "left_semi")
+    quintile = quantile_group(F.col("rank"), F.col("group_size"), 5)
+    return (
+        ranked(participants, ["held_in"], [F.desc("score"), F.asc("ticker")])
+        .groupBy(F.col("held_in").alias("month"), quintile.alias("quintile"))
+        .agg(F.count("*").alias("tickers"), F.avg("outcome").alias("growth"))
+    )

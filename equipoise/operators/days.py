@@ -1,0 +1,60 @@
+"""Frames with one row per date. They are small enough to broadcast and to order in one task."""
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from equipoise.calendar import Calendar
+
+
+class LookbackExhausted(ValueError):
+    """Some requested dates have no trading day near enough to take prices from."""
+
+    def __init__(self, dates: Calendar):
+        super().__init__(f"no trading day within the lookback of {dates}")
+        self.dates = dates
+
+
+def in_date_order(column: str = "date") -> WindowSpec:
+    """A window over a whole series. Use it only on frames with one row per date."""
+    return Window.orderBy(column)
+
+
+def numbered_days(rows: DataFrame, column: str = "date") -> DataFrame:
+    """The distinct dates of a column with ``day_number``, ``previous_day`` and ``next_day``."""
+    series = in_date_order(column)
+    return (
+        rows.select(column)
+        .distinct()
+        .select(
+            column,
+            F.row_number().over(series).alias("day_number"),
+            F.lag(column).over(series).alias("previous_day"),
+            F.lead(column).over(series).alias("next_day"),
+        )
+    )
+
+
+def supplying_days(calendar: DataFrame, quotes: DataFrame, max_age_days: int) -> DataFrame:
+    """Add to each ``date`` the latest ``trade_date`` of ``quotes`` at most so many days back.
+
+    The choice is made for the whole market, so a ticker that misses a trading day is not
+    filled from an earlier one. ``trade_date`` is null where the lookback runs out.
+    """
+    reach = F.sequence("trade_date", F.date_add("trade_date", max_age_days))
+    suppliers = (
+        quotes.select("trade_date")
+        .distinct()
+        .select("trade_date", F.explode(reach).alias("date"))
+        .groupBy("date")
+        .agg(F.max("trade_date").alias("trade_date"))
+    )
+    return calendar.join(F.broadcast(suppliers), "date", "left")
+
+
+def require_supplied(days: DataFrame) -> DataFrame:
+    """Evaluate the result of :func:`supplying_days` and fail if any date has no trading day."""
+    table = days.toArrow()
+    unsupplied = Calendar(table["date"].filter(table["trade_date"].is_null()).to_pylist())
+    if unsupplied:
+        raise LookbackExhausted(unsupplied)
+    return days.sparkSession.createDataFrame(table, days.schema)

@@ -1,0 +1,74 @@
+"""Bulk price downloads: wide CSV text with one column per field and ticker."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from equipoise.functions.arrays import evaluated_once
+from equipoise.functions.dates import iso_date
+from equipoise.functions.numbers import is_finite
+from equipoise.operators.bars import BAR_KEY
+
+CLOSE_FIELD = "Close"
+_HEADER_LINES = 2
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+
+
+def unpivot_closes(files: DataFrame) -> DataFrame:
+    """One ``close`` per file, ``trade_date`` and ``ticker``, with the file's ``fetched_at``.
+
+    Line 1 of a body names each column's field and line 2 its ticker. Lines that are cut short
+    or lack a date, and cells that are not finite numbers, give no row. If a file gives a close
+    twice, the last in reading order wins.
+    """
+    fields, tickers = (F.split(F.get("lines", number), ",") for number in range(_HEADER_LINES))
+    lines = (
+        files.withColumn("lines", evaluated_once(F.split("body", r"\r?\n")))
+        .withColumns({"width": F.size(fields), "columns": _close_columns(fields, tickers)})
+        .select("*", F.posexplode("lines").alias("line_number", "line"))
+        .where(F.col("line_number") >= _HEADER_LINES)
+        .withColumn("cells", evaluated_once(F.split("line", ",")))
+        .withColumn("trade_date", iso_date(F.get("cells", 0)))
+        .where((F.size("cells") == F.col("width")) & F.col("trade_date").isNotNull())
+    )
+    close_cells = F.transform("columns", lambda c: c.withField("cell", F.get("cells", c["column"])))
+    cell = F.col("cell")
+    return (
+        lines.select("file_id", "fetched_at", "trade_date", "line_number", F.inline(close_cells))
+        .withColumn("close", F.when(cell.rlike(_DECIMAL), cell.try_cast("double")))
+        .where(is_finite(F.col("close")))
+        .groupBy("file_id", "fetched_at", *BAR_KEY)
+        .agg(F.max_by("close", F.struct("line_number", "column")).alias("close"))
+    )
+
+
+def newest_closes(closes: DataFrame) -> DataFrame:
+    """Per date and ticker, the close of the file fetched last; ties go to the greater file id."""
+    return closes.groupBy(*BAR_KEY).agg(
+        F.max_by("close", F.struct("fetched_at", "file_id")).alias("close"),
+        F.max("fetched_at").alias("fetched_at"),
+    )
+
+
+def merged_closes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Let strictly later fetches win, and mark each row inserted, updated or kept."""
+    old_time, new_time = F.col("stored.fetched_at"), F.col("incoming.fetched_at")
+    action = F.when(old_time.isNull(), "inserted").when(new_time > old_time, "updated")
+
+    def winning(name: str) -> Column:
+        kept, taken = F.col(f"stored.{name}"), F.col(f"incoming.{name}")
+        return F.when(action.isNull(), kept).otherwise(taken).alias(name)
+
+    both = stored.alias("stored").join(incoming.alias("incoming"), BAR_KEY, "full")
+    return both.select(
+        *BAR_KEY,
+        winning("close"),
+        winning("fetched_at"),
+        F.coalesce(action, F.lit("kept")).alias("action"),
+    )
+
+
+def _close_columns(fields: Column, tickers: Column) -> Column:
+    """The position and ticker of every column of closes."""
+    named = F.zip_with(fields, tickers, lambda field, ticker: F.when(field == CLOSE_FIELD, ticker))
+    columns = F.transform(named, lambda t, at: F.struct(at.alias("column"), t.alias("ticker")))
+    return F.filter(columns, lambda column: column["ticker"] != "")

@@ -1,0 +1,70 @@
+"""Many user-defined indices at once, each over one list."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.functions.numbers import is_positive
+from equipoise.operators.levels import chain_levels, growth_by, largest_first, with_yesterday
+from equipoise.operators.skew import salted_join
+from equipoise.rules import IndexRules
+
+# A list entry meets a ticker's whole history, and a spec a list's, so a key that has this few
+# rows already makes a full task.
+_LISTS_PER_TASK = 5_000
+_SPECS_PER_TASK = 200
+
+
+def checked_specs(specs: DataFrame, defaults: IndexRules) -> DataFrame:
+    """Fill in the defaults, and name the ``problem`` of each spec that defines no index."""
+    problem = (
+        F.when(F.col("url").isNull(), "no_url")
+        .when(F.col("top_n") < 1, "top_n_below_1")
+        .when(~is_positive(F.col("base_value")), "bad_base_value")
+    )
+    return specs.withColumns(
+        {
+            "top_n": F.coalesce("top_n", F.lit(defaults.top_n)),
+            "base_value": F.coalesce("base_value", F.lit(defaults.base_value)),
+        }
+    ).withColumn("problem", problem)
+
+
+def family_members(specs: DataFrame, lists: DataFrame, panel: DataFrame) -> DataFrame:
+    """``index_id``, ``date``, ``ticker``, ``rank`` and ``ratio`` for the sound ``specs``.
+
+    A list is ranked once per date however many indices it carries, and only as deep as its
+    largest index goes. That window is bounded, because a list comes from a single page.
+    """
+    sound = specs.where(F.col("problem").isNull())
+    depths = sound.groupBy("url").agg(F.max("top_n").alias("depth"))
+    entries = lists.select("url", "ticker").join(depths, "url")
+    moves = with_yesterday(panel).select("date", "ticker", "market_cap", "ratio")
+    list_and_date = Window.partitionBy("url", "date").orderBy(*largest_first())
+    leaders = (
+        salted_join(entries, moves, ["ticker"], "url", rows_per_task=_LISTS_PER_TASK)
+        .withColumn("rank", F.row_number().over(list_and_date))
+        .where(F.col("rank") <= F.col("depth"))
+    )
+    has_started = F.col("start_date").isNull() | (F.col("date") >= F.col("start_date"))
+    return (
+        salted_join(sound, leaders, ["url"], "index_id", rows_per_task=_SPECS_PER_TASK)
+        .where((F.col("rank") <= F.col("top_n")) & has_started)
+        .select("index_id", "date", "ticker", "rank", "ratio")
+    )
+
+
+def family_levels(members: DataFrame, specs: DataFrame) -> DataFrame:
+    """``value`` and number of ``members`` per index and date, each from its own base value."""
+    days = growth_by(members, ["index_id"]).join(specs.select("index_id", "base_value"), "index_id")
+    return chain_levels(days, F.col("base_value"), ["index_id"])
+
+
+def idle_specs(specs: DataFrame, lists: DataFrame, levels: DataFrame) -> DataFrame:
+    """The specs that got no level, each with its ``problem``."""
+    known_urls = lists.select("url", F.lit(True).alias("is_known")).distinct()
+    no_rows = F.when(F.col("is_known"), "no_priced_stock").otherwise("unknown_url")
+    return (
+        specs.join(levels.select("index_id").distinct(), "index_id", "left_anti")
+        .join(known_urls, "url", "left")
+        .select("index_id", "index_name", "url", F.coalesce("problem", no_rows).alias("problem"))
+    )

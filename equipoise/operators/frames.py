@@ -1,0 +1,25 @@
+"""Small conveniences for making and combining DataFrames."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Through Arrow, its size is known and it needs no Python task."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def stacked(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, with null in the columns that a frame lacks.
+
+    Stacking and then grouping or windowing does the work of several outer or as-of joins in a
+    single shuffle.
+    """
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -1,0 +1,78 @@
+"""The index during market hours: rebalanced and valued at half-hourly marks."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from equipoise.functions.numbers import is_positive
+from equipoise.operators.levels import select_members
+from equipoise.operators.trades import with_trade_date
+from equipoise.rules import IndexRules
+
+FIRST_MARK = timedelta(hours=10)
+MARK_STEP = timedelta(minutes=30)
+MARKS = 13
+
+
+def marked_trades(trades: DataFrame) -> DataFrame:
+    """Priced trades with the ``mark_number``, from 0, of the first mark that they count for.
+
+    A trade after the last mark gets the number after it: it prices nothing, but opens its date.
+    """
+    since_first_mark = F.col("traded_at") - _mark_time(F.col("trade_date"), F.lit(0))
+    steps = F.ceil(since_first_mark.cast("decimal(20, 6)") / int(MARK_STEP.total_seconds()))
+    return with_trade_date(trades.where(is_positive(F.col("price")))).select(
+        "trade_date",
+        "ticker",
+        F.least(F.greatest(steps, F.lit(0)), F.lit(MARKS)).cast("int").alias("mark_number"),
+        F.struct("traded_at", "trade_id", "price").alias("trade"),
+    )
+
+
+def last_trades(marked: DataFrame) -> DataFrame:
+    """The last ``trade`` per ticker and mark. Repeats and the order of arrival do not matter."""
+    return marked.groupBy("trade_date", "ticker", "mark_number").agg(F.max("trade").alias("trade"))
+
+
+def levels_at_marks(
+    trades: DataFrame, panel: DataFrame, levels: DataFrame, rules: IndexRules
+) -> DataFrame:
+    """The ``value`` and ``traded_members`` at every ``mark`` of the day after each panel date.
+
+    Stocks with a positive close are priced at their last trade so far, or else at that close.
+    The largest by those prices are the members, and move the previous day's level.
+    """
+    tomorrow = F.date_add("date", 1)
+    tapes = trades.groupBy(F.col("trade_date").alias("date"), "ticker").agg(
+        F.collect_list(F.struct("mark_number", "trade.price")).alias("tape")
+    )
+    so_far = F.filter("tape", lambda entry: entry["mark_number"] <= F.col("mark_number"))
+    price = F.coalesce("traded_price", "close")
+    candidates = (
+        panel.where(F.col("close") > 0)
+        .withColumn("date", tomorrow)
+        .join(tapes, ["date", "ticker"], "left")
+        .withColumn("mark_number", F.explode(F.sequence(F.lit(0), F.lit(MARKS - 1))))
+        .withColumn("traded_price", F.array_max(so_far)["price"])
+        .withColumn("market_cap", price * F.col("shares_outstanding"))
+    )
+    marks = (
+        select_members(candidates, rules.top_n, ["mark_number"])
+        .groupBy("date", "mark_number")
+        .agg(
+            F.avg(price / F.col("close")).alias("growth"),
+            F.count("traded_price").alias("traded_members"),
+        )
+    )
+    opening_level = F.coalesce("value", F.lit(rules.base_value))
+    return marks.join(F.broadcast(levels.withColumn("date", tomorrow)), "date", "left").select(
+        _mark_time(F.col("date"), F.col("mark_number")).alias("mark"),
+        F.round(opening_level * F.col("growth"), 2).alias("value"),
+        "traded_members",
+        "date",
+    )
+
+
+def _mark_time(day: Column, number: Column) -> Column:
+    return day.cast("timestamp_ntz") + FIRST_MARK + number * MARK_STEP

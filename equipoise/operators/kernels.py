@@ -1,0 +1,97 @@
+"""The few numeric routines that run inside Python tasks, each on a block of bounded size."""
+
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# Ship this module with each task, so that executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A sum of squared deviations this far below the sum of squares is rounding noise.
+_CONSTANT_TOLERANCE = 1e-13
+
+# Takes two blocks of tickers; gives a matrix of accepted pairs and named matrices of measures.
+Comparison = Callable[[pd.DataFrame, pd.DataFrame], tuple[np.ndarray, dict[str, np.ndarray]]]
+
+
+def smallest_linked(sources: pd.Series, targets: pd.Series) -> pd.DataFrame:
+    """Union-find: each ``node`` of the edges with the smallest node of its ``component``."""
+    parent: dict = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for source, target in zip(sources, targets):
+        low, high = sorted((root(source), root(target)))
+        parent[high] = low
+    nodes = list(parent)
+    return pd.DataFrame({"node": nodes, "component": [root(n) for n in nodes]}, dtype=object)
+
+
+def matching_pairs(tile: pd.DataFrame, compare: Comparison) -> pd.DataFrame:
+    """``ticker_a`` <= ``ticker_b`` and the measures of each pair that ``compare`` accepts.
+
+    A tile on the diagonal holds a single block, whose tickers meet each other once and also
+    meet themselves.
+    """
+    left, right = tile[tile["is_left"]], tile[~tile["is_left"]]
+    is_diagonal = tile["left_block"].iloc[0] == tile["right_block"].iloc[0]
+    if is_diagonal:
+        right = left
+    elif left.empty or right.empty:
+        return pd.DataFrame()
+    accepted, measures = compare(left, right)
+    cells = np.nonzero(np.triu(accepted) if is_diagonal else accepted)
+    one, other = left["ticker"].to_numpy()[cells[0]], right["ticker"].to_numpy()[cells[1]]
+    tickers = {"ticker_a": np.minimum(one, other), "ticker_b": np.maximum(one, other)}
+    return pd.DataFrame(tickers | {name: matrix[cells] for name, matrix in measures.items()})
+
+
+def pairwise_moments(left: pd.DataFrame, right: pd.DataFrame) -> dict[str, np.ndarray]:
+    """Observations, covariance and correlation of two blocks of ``days`` and ``returns``.
+
+    Each pair is measured over the days that both series have, which products with 0/1 masks
+    select. The correlation is NaN if either series is constant over those days.
+    """
+    calendar = np.unique(np.concatenate([*left["days"], *right["days"]]))
+    (x, has_x), (y, has_y) = on_calendar(left, calendar), on_calendar(right, calendar)
+    count, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
+    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        joint = x @ y.T - sum_x * sum_y / count
+        spread_x, spread_y = squares_x - sum_x**2 / count, squares_y - sum_y**2 / count
+        both_vary = (spread_x > _CONSTANT_TOLERANCE * squares_x) & (
+            spread_y > _CONSTANT_TOLERANCE * squares_y
+        )
+        correlation = np.clip(joint / np.sqrt(spread_x * spread_y), -1.0, 1.0)
+        return {
+            "observations": count.astype(np.int64),
+            "covariance": np.where(both_vary, joint / (count - 1), 0.0),
+            "correlation": np.where(both_vary, correlation, np.nan),
+        }
+
+
+def on_calendar(block: pd.DataFrame, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sparse series as a matrix with one column per day, and the mask of its filled cells."""
+    values, filled = np.zeros((2, len(block), len(calendar)))
+    for row, (days, returns) in enumerate(zip(block["days"], block["returns"])):
+        columns = np.searchsorted(calendar, days)
+        values[row, columns], filled[row, columns] = returns, 1.0
+    return values, filled
+
+
+def differing_bits(left: pd.Series, right: pd.Series) -> np.ndarray:
+    """The Hamming distances between two blocks of equally long byte strings."""
+
+    def signs(sketches: pd.Series) -> np.ndarray:
+        packed = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
+        return np.unpackbits(packed, axis=1).astype(np.float32) * 2 - 1
+
+    x, y = signs(left), signs(right)
+    return (x.shape[1] - x @ y.T) / 2

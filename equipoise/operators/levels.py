@@ -1,0 +1,178 @@
+"""Members, their daily moves and the chained index level."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.calendar import Calendar
+from equipoise.functions.arrays import scan
+from equipoise.operators.frames import stacked
+from equipoise.operators.ranking import top_rows
+
+
+def largest_first() -> list[Column]:
+    """The order of an index: by market cap, ties going to the smaller ticker."""
+    return [F.desc("market_cap"), F.asc("ticker")]
+
+
+def select_members(panel: DataFrame, top_n: int, keys: Sequence[str] = ()) -> DataFrame:
+    """The panel rows of each date's ``top_n`` largest stocks, with their ``rank``."""
+    return top_rows(panel, [*keys, "date"], largest_first(), top_n)
+
+
+def rows_of_members(panel: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of tickers that are ever members. Few as those are, the panel is only scanned."""
+    return panel.join(members.select("ticker"), "ticker", "left_semi")
+
+
+def with_yesterday(panel: DataFrame) -> DataFrame:
+    """Add the ``ratio`` of each close to that of the calendar day before.
+
+    It is null unless that day has a close above zero; gaps are never bridged. Where it is set,
+    ``close_yesterday`` and ``cap_yesterday`` describe that day.
+    """
+    history = Window.partitionBy("ticker").orderBy("date")
+    close_before = F.lag("close").over(history)
+    is_paired = (F.lag("date").over(history) == F.date_sub("date", 1)) & (close_before > 0)
+    return panel.withColumns(
+        {
+            "close_yesterday": close_before,
+            "cap_yesterday": F.lag("market_cap").over(history),
+            "ratio": F.when(is_paired, F.try_divide("close", close_before)),
+        }
+    )
+
+
+def paired_with_yesterday(members: DataFrame, panel: DataFrame) -> DataFrame:
+    """The rows of :func:`with_yesterday` for those members that have a ratio.
+
+    A member is credited with its move since yesterday whatever it ranked then, and one without
+    a ratio is not replaced.
+    """
+    pairs = with_yesterday(rows_of_members(panel, members)).where(F.col("ratio").isNotNull())
+    return pairs.join(members, ["date", "ticker"], "left_semi")
+
+
+def member_returns(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
+        "date",
+        "ticker",
+        F.col("close").alias("close_today"),
+        "close_yesterday",
+        (F.col("ratio") - 1).alias("daily_return"),
+    )
+
+
+def index_returns(pairs: DataFrame) -> DataFrame:
+    """The unrounded ``index_return`` per ``trade_date``: the mean return of the paired members."""
+    returns = member_returns(pairs).withColumnRenamed("date", "trade_date")
+    return returns.groupBy("trade_date").agg(F.avg("daily_return").alias("index_return"))
+
+
+def daily_growth(
+    calendar: DataFrame, members: DataFrame, pairs: DataFrame, weight: str | None = None
+) -> DataFrame:
+    """Per date: the number of ``members`` and ``pairs``, and ``growth``, the pairs' mean ratio.
+
+    Every date of ``calendar`` gets a row. ``weight`` names a column of ``pairs`` for a weighted
+    mean; an equal-weighted one amounts to rebalancing every day.
+    """
+    growth = F.avg("ratio")
+    if weight is not None:
+        growth = F.try_divide(F.sum(F.col("ratio") * F.col(weight)), F.sum(weight))
+    seats = members.select("date", F.lit(True).alias("is_member"))
+    return (
+        stacked(calendar.select("date"), seats, pairs)
+        .groupBy("date")
+        .agg(
+            F.count("is_member").alias("members"),
+            F.count("ratio").alias("pairs"),
+            growth.alias("growth"),
+        )
+    )
+
+
+def growth_by(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``members`` and ``growth`` per index and date, from members that carry their ``ratio``."""
+    return members.groupBy(*keys, "date").agg(
+        F.count("*").alias("members"), F.avg("ratio").alias("growth")
+    )
+
+
+def index_levels(
+    members: DataFrame,
+    pairs: DataFrame,
+    dates: Calendar,
+    base_value: float,
+    *,
+    weight: str | None = None,
+    stored: DataFrame | None = None,
+    restarts: Calendar | None = None,
+) -> DataFrame:
+    """``date`` and ``value`` of a single index, for those of ``dates`` that get a level.
+
+    Of ``members`` it matters only which dates have any. The chain continues from ``stored``
+    levels, and begins afresh on the dates in ``restarts``.
+    """
+    calendar = dates.reaching_back(1).frame(members.sparkSession)
+    days = daily_growth(calendar, members, pairs, weight)
+    if stored is not None:
+        days = days.join(F.broadcast(stored), "date", "left")
+    levels = chain_levels(
+        days,
+        base_value,
+        stored=None if stored is None else F.col("value"),
+        restart=False if restarts is None else restarts.covers("date"),
+    )
+    return levels.where(dates.covers("date")).select("date", "value")
+
+
+def chain_levels(
+    days: DataFrame,
+    base_value: float | Column,
+    keys: Sequence[str] = (),
+    stored: Column | None = None,
+    restart: Column | bool = False,
+) -> DataFrame:
+    """Chain daily ``growth`` into a ``value`` for each index and date that gets a level.
+
+    The first rule that applies decides a date's level:
+
+    1. A ``stored`` level stays as it is.
+    2. If yesterday had no ``members``, or ``restart`` says so, it is ``base_value``.
+    3. Without growth there is no level.
+    4. Otherwise it is growth times yesterday's level, or times ``base_value`` if yesterday got
+       none, rounded to cents.
+
+    The rounded level feeds the next day, so the chain is no running product and has to be
+    folded in order. By now an index is one row per date, and indices fold side by side.
+    """
+
+    def state(date: Column, members: Column, value: Column) -> Column:
+        return F.struct(date.alias("date"), members.alias("members"), value.alias("value"))
+
+    def step(before: Column, today: Column) -> Column:
+        follows = (before["date"] == F.date_sub(today["date"], 1)) & (before["members"] > 0)
+        chained = F.round(today["growth"] * F.coalesce(before["value"], today["base"]), 2)
+        value = F.when(follows & ~today["restart"], chained).otherwise(today["base"])
+        return state(today["date"], today["members"], F.coalesce(today["stored"], value))
+
+    day = F.struct(
+        "date",
+        "members",
+        "growth",
+        F.lit(base_value).cast("double").alias("base"),
+        F.lit(stored).cast("double").alias("stored"),
+        F.lit(restart).alias("restart"),
+    )
+    nothing = F.lit(None)
+    start = state(nothing.cast("date"), nothing.cast("long"), nothing.cast("double"))
+    return (
+        days.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .where(F.size("days") > 0)
+        .select(*keys, F.inline(scan(F.col("days"), start, step)))
+        .where(F.col("value").isNotNull())
+        .select(*keys, "date", "value", "members")
+    )

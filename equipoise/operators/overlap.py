@@ -1,0 +1,86 @@
+"""Each list's most similar other list, found exactly without pairing all that share a ticker.
+
+Tickers fall into tiers by the number of lists they are on. Two lists whose rarest common ticker
+is in some tier have only tickers of that tier or above in common. Among lists that agree on all
+of those tickers, the shortest is therefore the best partner, or the second shortest for the
+shortest itself. So a ticker pairs its lists only with such champions, and one that is on a third
+of all lists adds two candidates to each of them.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.operators.ranking import top_rows
+from equipoise.operators.skew import salted_join
+from equipoise.sources.scratch import materialize
+
+_FINGERPRINT = ("hash_1", "hash_2")
+_LISTS_PER_TASK = 50_000
+
+
+def nearest_lists(lists: DataFrame, tier_base: int = 4) -> DataFrame:
+    """Per ``url``: the ``closest_url`` by Jaccard ``similarity``, and the tickers ``shared``.
+
+    ``lists`` has distinct urls and tickers. Ties go to the smaller url, and a list that overlaps
+    no other gets a null url and zeros.
+    """
+    lists = materialize(lists.select("url", "ticker"), "lists")
+    sizes = lists.groupBy("url").agg(F.count("*").alias("size"))
+    entries = materialize(_shared_entries(lists, sizes, tier_base), "entries")
+    overlaps = _overlaps(materialize(_candidates(entries), "candidates"), entries)
+
+    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
+    match = F.struct(F.col("other").alias("closest_url"), "shared", similarity.alias("similarity"))
+    best = overlaps.groupBy("url").agg(F.min_by(match, F.struct(-similarity, "other")).alias("best"))
+    return sizes.join(best, "url", "left").select("url", "best.*").fillna(0)
+
+
+def _shared_entries(lists: DataFrame, sizes: DataFrame, tier_base: int) -> DataFrame:
+    """The entries of tickers on several lists, with the ticker's ``tier`` and list's ``size``."""
+    tiers = (
+        lists.groupBy("ticker")
+        .count()
+        .where(F.col("count") > 1)
+        .select("ticker", F.floor(F.log(float(tier_base), "count")).alias("tier"))
+    )
+    return salted_join(salted_join(lists, tiers, ["ticker"], "url"), sizes, ["url"], "ticker")
+
+
+def _candidates(entries: DataFrame) -> DataFrame:
+    """Each ``url`` with every ``other`` champion that it meets, and the two lists' sizes."""
+    tier_and_above = Window.partitionBy("url").orderBy(F.desc("tier"))
+    profiles = (
+        entries.groupBy("url", "size", "tier")
+        .agg(*[F.bit_xor(F.xxhash64(F.lit(name), "ticker")).alias(name) for name in _FINGERPRINT])
+        .withColumns({name: F.bit_xor(name).over(tier_and_above) for name in _FINGERPRINT})
+    )
+    champions = top_rows(profiles, ["tier", *_FINGERPRINT], [F.asc("size"), F.asc("url")], 2)
+    offers = entries.join(champions, ["url", "tier"], "left_semi").select(
+        "ticker", F.col("url").alias("other"), F.col("size").alias("other_size")
+    )
+    return (
+        salted_join(entries, offers, ["ticker"], "url", rows_per_task=_LISTS_PER_TASK)
+        .where(F.col("url") != F.col("other"))
+        .select("url", "size", "other", "other_size")
+        .distinct()
+    )
+
+
+def _overlaps(candidates: DataFrame, entries: DataFrame) -> DataFrame:
+    """Count each pair's ``shared`` tickers by looking up those of the shorter list in the longer."""
+    url, other = F.col("url"), F.col("other")
+    is_shorter = F.col("size") <= F.col("other_size")
+    pairs = candidates.select(
+        url,
+        other,
+        (F.col("size") + F.col("other_size")).alias("sizes"),
+        F.when(is_shorter, url).otherwise(other).alias("shorter"),
+        F.when(is_shorter, other).otherwise(url).alias("longer"),
+    )
+    tickers = entries.select(url.alias("shorter"), "ticker")
+    return (
+        salted_join(pairs, tickers, ["shorter"], "longer", rows_per_task=_LISTS_PER_TASK)
+        .join(entries.select(url.alias("longer"), "ticker"), ["longer", "ticker"], "left_semi")
+        .groupBy("url", "other", "sizes")
+        .agg(F.count("*").alias("shared"))
+    )

@@ -1,0 +1,115 @@
+"""The market-cap panel: one row per calendar date and ticker."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.calendar import Calendar
+from equipoise.functions.numbers import is_finite
+from equipoise.operators.bars import latest_closes
+from equipoise.operators.days import require_supplied, supplying_days
+from equipoise.operators.frames import stacked
+from equipoise.sources.scratch import materialize
+
+UNKNOWN = "Unknown"
+
+
+def eligible_stocks(universe: DataFrame, shares: DataFrame) -> DataFrame:
+    """Every universe ticker with its ``shares_outstanding``, null if the count is unknown."""
+    return universe.join(shares.select("ticker", "shares_outstanding"), "ticker", "left")
+
+
+def stock_quotes(bars: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The latest close per trading day of each of the ``stocks``, usable or not.
+
+    Any such row makes its date a trading day. The result is materialized, because the trading
+    days must be known before the quotes can be laid over the calendar.
+    """
+    return materialize(latest_closes(bars).join(stocks, "ticker"), "quotes")
+
+
+def build_panel(
+    bars: DataFrame, stocks: DataFrame, dates: Calendar, max_age_days: int
+) -> tuple[DataFrame, DataFrame]:
+    """The panel of ``dates``, and the ``trade_date`` that supplies each ``date``.
+
+    Only bars within the lookback of ``dates`` are read.
+
+    Raises:
+        LookbackExhausted: If some date has no trading day within ``max_age_days``.
+    """
+    in_reach = dates.reaching_back(max_age_days).covers("trade_date")
+    quotes = stock_quotes(bars.where(in_reach), stocks)
+    days = require_supplied(supplying_days(dates.frame(bars.sparkSession), quotes, max_age_days))
+    return market_caps(quotes, days), days
+
+
+def market_caps(quotes: DataFrame, days: DataFrame) -> DataFrame:
+    """Give each ``date`` of ``days`` the usable quotes of its ``trade_date``, with their caps.
+
+    ``quotes`` has one close and share count per trading day and ticker. Zero and negative
+    closes are usable; missing closes and share counts are not.
+    """
+    close, shares = F.col("close"), F.col("shares_outstanding")
+    return (
+        quotes.where(is_finite(close) & shares.isNotNull())
+        .join(F.broadcast(days.select("date", "trade_date")), "trade_date")
+        .select("date", "ticker", close, shares, (close * shares).alias("market_cap"))
+    )
+
+
+def as_then_known(closes: DataFrame, list_moves: DataFrame, shares: DataFrame) -> DataFrame:
+    """Keep the closes of tickers then on a list, with the share count then known and the cap.
+
+    ``list_moves`` and ``shares`` have at most one row per ticker and ``date``. Both as-of joins
+    are one running window over each ticker's merged history.
+    """
+    news = stacked(list_moves, shares).withColumnRenamed("date", "trade_date")
+    up_to_that_day = Window.partitionBy("ticker").orderBy("trade_date")
+    known = stacked(closes, news).select(
+        *closes.columns,
+        F.sum("lists_joined").over(up_to_that_day).alias("lists"),
+        F.last("shares_outstanding", True).over(up_to_that_day).alias("shares_outstanding"),
+    )
+    return (
+        known.withColumn("market_cap", F.col("close") * F.col("shares_outstanding"))
+        .where((F.col("lists") > 0) & F.col("market_cap").isNotNull())
+        .drop("lists")
+    )
+
+
+def carry_forward_audit(calendar: DataFrame, closes: DataFrame, max_age_days: int) -> DataFrame:
+    """Per date: the trading day that supplies it, its age, and how many tickers it has priced."""
+    counts = closes.groupBy("trade_date").agg(
+        F.count("*").alias("tickers"), F.count_if(is_finite(F.col("close"))).alias("priced")
+    )
+    counts = materialize(counts, "trading-days")
+    return (
+        supplying_days(calendar, counts, max_age_days)
+        .join(F.broadcast(counts), "trade_date", "left")
+        .withColumn("age_days", F.datediff("date", "trade_date"))
+        .fillna(0, ["tickers", "priced"])
+        .select("date", "trade_date", "age_days", "tickers", "priced")
+    )
+
+
+def coverage(closes: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Per trading day, how many of the eligible ``stocks`` are loaded and why the rest are not."""
+    priced, counted = is_finite(F.col("close")), F.col("shares_outstanding").isNotNull()
+    with_bar = (
+        closes.join(stocks, "ticker")
+        .groupBy("trade_date")
+        .agg(
+            F.count("*").alias("bars"),
+            F.count_if(~priced).alias("no_close"),
+            F.count_if(priced & ~counted).alias("no_shares"),
+            F.count_if(priced & counted).alias("loaded"),
+        )
+    )
+    no_bar = stocks.agg(F.count("*")).scalar() - F.col("bars")
+    return with_bar.select("trade_date", no_bar.alias("no_bar"), "no_close", "no_shares", "loaded")
+
+
+def classified(rows: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
+    """Add listing ``columns`` such as the sector, as 'Unknown' where the directory has none."""
+    directory = listings.select("ticker", *columns)
+    return rows.join(directory, "ticker", "left").fillna(UNKNOWN, list(columns))

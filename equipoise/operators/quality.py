@@ -1,0 +1,97 @@
+"""Checks on delivered bars: impossible values, revisions, gaps, frozen quotes and wild moves."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.functions.numbers import finite_or_null
+from equipoise.operators.bars import BAR_KEY, PRICES, finite_closes, without_nan
+from equipoise.operators.days import numbered_days
+from equipoise.operators.sequences import daily_runs, timed_runs
+
+
+def with_faults(bars: DataFrame) -> DataFrame:
+    """Add ``faults``, the comma-separated names of all rules a bar breaks; empty if it is sound.
+
+    A null, NaN or infinite price is missing, and breaks no comparison.
+    """
+    open_, high, low, close = (finite_or_null(F.col(price)) for price in PRICES)
+    rules = {
+        "no_close": close.isNull(),
+        "no_range": open_.isNull() | high.isNull() | low.isNull(),
+        "not_positive": F.least(open_, high, low, close) <= 0,
+        "high_below_low": high < low,
+        "close_outside": (close > high) | (close < low),
+        "bad_volume": F.col("volume").isNull() | (F.col("volume") < 0),
+    }
+    broken = [F.when(condition, name) for name, condition in rules.items()]
+    return bars.withColumn("faults", F.concat_ws(",", *broken))
+
+
+def fault_counts(faulty_bars: DataFrame) -> DataFrame:
+    faults = faulty_bars.select(F.explode(F.split("faults", ",")).alias("fault"))
+    return faults.groupBy("fault").agg(F.count("*").alias("bars"))
+
+
+def revised_bars(bars: DataFrame) -> DataFrame:
+    """The bars that came a day or more late or were fetched again, and how their close changed."""
+    versions = without_nan(bars).select(*BAR_KEY, "fetched_at", "close").distinct()
+    return (
+        timed_runs(versions, BAR_KEY, "fetched_at", "close")
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.sum("rows").alias("versions"),
+            F.datediff(F.min("first_at").cast("date"), "trade_date").alias("days_late"),
+            F.min_by("close", "first_at").alias("first_close"),
+            F.max_by("close", "first_at").alias("last_close"),
+            F.max("last_at").alias("last_fetched_at"),
+            (F.count("*") - 1).alias("close_changes"),
+        )
+        .where((F.col("versions") > 1) | (F.col("days_late") > 0))
+    )
+
+
+def gaps(bars: DataFrame) -> DataFrame:
+    """Stretches of market days without a close between two days with one.
+
+    ``last_close`` is the close just before the stretch.
+    """
+    market_days = F.broadcast(numbered_days(bars, "trade_date"))
+    history = Window.partitionBy("ticker").orderBy("trade_date")
+    skipped = F.col("day_number") - F.lag("day_number").over(history) - 1
+    return (
+        finite_closes(bars)
+        .join(market_days, "trade_date")
+        .select(
+            "ticker",
+            F.lag("next_day").over(history).alias("gap_start"),
+            F.col("previous_day").alias("gap_end"),
+            skipped.cast("long").alias("missing_days"),
+            F.lag("close").over(history).alias("last_close"),
+        )
+        .where(F.col("missing_days") > 0)
+    )
+
+
+def frozen_quotes(bars: DataFrame, min_bars: int) -> DataFrame:
+    """Runs of at least ``min_bars`` equal closes. Days without a close do not break a run."""
+    runs = daily_runs(finite_closes(bars), ["ticker"], "trade_date", "close")
+    return runs.where(F.col("rows") >= min_bars).select(
+        "ticker",
+        F.col("first_at").alias("first_date"),
+        F.col("last_at").alias("last_date"),
+        F.col("rows").alias("bars"),
+        "close",
+    )
+
+
+def outlying_returns(returns: DataFrame, max_score: float, min_returns: int) -> DataFrame:
+    """Returns more than ``max_score`` median absolute deviations from their ticker's median."""
+    ticker = Window.partitionBy("ticker")
+    distance = F.col("total_return") - F.median("total_return").over(ticker)
+    spread = F.median(F.abs("distance")).over(ticker)
+    return (
+        returns.withColumns({"distance": distance, "returns": F.count("*").over(ticker)})
+        .withColumn("score", F.try_divide("distance", spread))
+        .where((F.col("returns") >= min_returns) & (F.abs("score") > max_score))
+        .select("ticker", "trade_date", "total_return", "score")
+    )

@@ -1,0 +1,64 @@
+"""Ranking within groups that are too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.sources.scratch import materialize
+
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def top_rows(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    limit: int,
+    fan_in: int = 1000,
+) -> DataFrame:
+    """The first ``limit`` rows of each group, with their ``rank``. ``order`` must have no ties.
+
+    Spark cuts each input partition down to ``limit`` rows per group before it shuffles. The
+    survivors of ``fan_in`` partitions meet in a first window and their winners in a second, so
+    no task sees more than a sliver of a group. Spark makes that cut only for small limits;
+    larger ones are ranked by a distributed sort.
+    """
+    if limit > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        leading = ranked(rows, groups, order).where(F.col("rank") <= limit)
+        return leading.select(*rows.columns, F.col("rank").cast("int"))
+
+    def leaders(candidates: DataFrame, *within: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return candidates.withColumn("rank", rank).where(F.col("rank") <= limit)
+
+    heats = rows.withColumn("heat", F.floor(F.spark_partition_id() / fan_in))
+    return leaders(leaders(heats, *groups, "heat").drop("heat"), *groups)
+
+
+def ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Every row with its exact ``rank``, from 1, and its ``group_size``.
+
+    ``order`` must have no ties and ``groups`` no nulls. A range sort cuts each group into even
+    slices; a row's rank is its place in its slice plus the sizes of the slices before it.
+    """
+    placed = rows.orderBy(*groups, *order).withColumns(
+        {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    )
+    placed = materialize(placed, "sorted")
+
+    group = Window.partitionBy(*groups)
+    rows_so_far = F.sum("rows").over(group.orderBy("slice"))
+    offsets = (
+        placed.groupBy(*groups, "slice")
+        .agg(F.count("*").alias("rows"), F.max("place").alias("last_place"))
+        .select(
+            *groups,
+            "slice",
+            (rows_so_far - F.col("last_place")).alias("offset"),
+            F.sum("rows").over(group).alias("group_size"),
+        )
+    )
+    return placed.join(offsets, [*groups, "slice"]).select(
+        *rows.columns, (F.col("place") + F.col("offset")).alias("rank"), "group_size"
+    )

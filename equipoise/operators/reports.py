@@ -1,0 +1,139 @@
+"""Reports on one index, from its levels (``date``, ``value``) and its ranked members."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.functions.dates import periods_of
+from equipoise.functions.numbers import percent_change
+from equipoise.operators.days import in_date_order
+from equipoise.operators.frames import stacked
+
+
+def daily_moves(levels: DataFrame) -> DataFrame:
+    """Every level but the first, with its unrounded ``move`` in percent and the ``first_value``.
+
+    A move is measured from the previous stored level, also across gaps and restarts.
+    """
+    series = in_date_order()
+    return (
+        levels.select(
+            "date",
+            "value",
+            F.lag("value").over(series).alias("previous_value"),
+            F.first("value").over(series).alias("first_value"),
+        )
+        .where(F.col("previous_value").isNotNull())
+        .withColumn("move", percent_change(F.col("value"), F.col("previous_value")))
+    )
+
+
+def performance(levels: DataFrame, from_first_level: bool = False) -> DataFrame:
+    """The level with its daily and cumulative percent return, in date order.
+
+    The published report measures the cumulative return from its own first row, which is the
+    second level. ``from_first_level`` measures it as the summary does instead.
+    """
+    base = F.col("first_value") if from_first_level else F.first("value").over(in_date_order())
+    report = daily_moves(levels).select(
+        "date",
+        "value",
+        F.round("move", 4).alias("daily_pct_return"),
+        F.round(percent_change(F.col("value"), base), 4).alias("cumulative_pct_return"),
+    )
+    return report.orderBy("date")
+
+
+def summary(levels: DataFrame) -> DataFrame:
+    """One row with the latest level, the best and worst day and the total return.
+
+    Ties go to the earlier date, and the undefined move after a level of zero counts as the
+    worst. Fewer than two levels give no row.
+    """
+    earliness = -F.unix_date("date")
+    extremes = daily_moves(levels).agg(
+        F.max(F.struct("date", "value", "first_value")).alias("latest"),
+        F.max(F.struct("move", earliness.alias("earliness"), "date")).alias("best"),
+        F.min(F.struct("move", "date")).alias("worst"),
+    )
+    total = percent_change(F.col("latest.value"), F.col("latest.first_value"))
+    return extremes.where(F.col("latest").isNotNull()).select(
+        F.col("latest.date").alias("latest_date"),
+        F.round("latest.value", 2).alias("latest_value"),
+        F.col("best.date").alias("best_day"),
+        F.round("best.move", 2).alias("best_day_return"),
+        F.col("worst.date").alias("worst_day"),
+        F.round("worst.move", 2).alias("worst_day_return"),
+        F.round(total, 2).alias("aggregate_return"),
+    )
+
+
+def composition(members: DataFrame) -> DataFrame:
+    """Each date's members as one comma-separated list, largest first."""
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", "ticker")))["ticker"]
+    lists = members.groupBy("date").agg(F.array_join(by_rank, ",").alias("index_tickers"))
+    return lists.orderBy("date")
+
+
+def member_changes(members: DataFrame) -> DataFrame:
+    """Sorted arrays of the tickers ``added``, ``removed`` and ``retained`` on each date.
+
+    A date is compared with the nearest earlier one that has members, the first with nobody.
+    """
+    sets = members.groupBy("date").agg(F.sort_array(F.collect_set("ticker")).alias("now"))
+    before = F.coalesce(F.lag("now").over(in_date_order()), F.array())
+    return sets.withColumn("before", before).select(
+        "date",
+        F.array_except("now", "before").alias("added"),
+        F.array_except("before", "now").alias("removed"),
+        F.array_intersect("now", "before").alias("retained"),
+    )
+
+
+def composition_change(members: DataFrame) -> DataFrame:
+    """:func:`member_changes` as space-separated lists, in date order."""
+    lists = [F.array_join(c, " ").alias(f"tickers_{c}") for c in ("added", "removed", "retained")]
+    return member_changes(members).select("date", *lists).orderBy("date")
+
+
+def period_stats(levels: DataFrame, members: DataFrame) -> DataFrame:
+    """Return, range and number of additions per week, month, quarter and year."""
+    base = F.coalesce(F.lag("value").over(in_date_order()), "value")
+    days = stacked(
+        levels.select("date", "value", base.alias("base"), F.col("date").alias("level_date")),
+        member_changes(members).select("date", F.size("added").alias("additions")),
+    )
+    last_value = F.max_by("value", "level_date")
+    return (
+        days.select("*", periods_of(F.col("date"), ("week", "month", "quarter", "year")))
+        .groupBy("period", "period_start")
+        .agg(
+            last_value.alias("last_value"),
+            F.max("value").alias("high_value"),
+            F.min("value").alias("low_value"),
+            percent_change(last_value, F.min_by("base", "level_date")).alias("pct_return"),
+            F.coalesce(F.sum("additions"), F.lit(0)).alias("additions"),
+        )
+        .where(F.col("last_value").isNotNull())
+    )
+
+
+def drawdowns(levels: DataFrame) -> DataFrame:
+    """Every stretch below an earlier high, with its peak, trough, recovery and depth."""
+    series = in_date_order()
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    falls = (
+        levels.withColumn("peak", F.max(F.struct("value", "date")).over(so_far))
+        .withColumn("next_date", F.lead("date").over(series))
+        .where(F.col("value") < F.col("peak.value"))
+        .groupBy("peak")
+        .agg(
+            F.min(F.struct("value", "date")).alias("trough"),
+            F.max_by("next_date", "date").alias("recovery_date"),
+        )
+    )
+    return falls.select(
+        F.col("peak.date").alias("peak_date"),
+        F.col("trough.date").alias("trough_date"),
+        "recovery_date",
+        percent_change(F.col("trough.value"), F.col("peak.value")).alias("depth_pct"),
+    )

@@ -1,0 +1,67 @@
+"""The log of run requests: which dates each asks for, and which request gets to store a date."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.functions.dates import iso_date
+from equipoise.operators.days import in_date_order
+
+
+def requested_days(requests: DataFrame) -> DataFrame:
+    """One row per request and ``date`` in its range. Invalid and backward ranges give none."""
+    return (
+        _with_range(requests)
+        .where(F.col("start") <= F.col("end"))
+        .select("run_id", "submitted_at", F.explode(F.sequence("start", "end")).alias("date"))
+    )
+
+
+def rejected_requests(requests: DataFrame) -> DataFrame:
+    """The requests that ask for no date, each with its ``problem``."""
+    problem = (
+        F.when(F.col("start").isNull(), "invalid_start")
+        .when(F.col("end").isNull(), "invalid_end")
+        .when(F.col("start") > F.col("end"), "start_after_end")
+    )
+    checked = _with_range(requests).select(*requests.columns, problem.alias("problem"))
+    return checked.where(F.col("problem").isNotNull())
+
+
+def unserved_dates(requested: DataFrame, table: DataFrame) -> DataFrame:
+    """The requested dates for which ``table`` has no row, with the number of ``requests``."""
+    demand = requested.groupBy("date").agg(F.count("*").alias("requests"))
+    return demand.join(F.broadcast(table.select("date").distinct()), "date", "left_anti")
+
+
+def exhausted_requests(supplied: DataFrame) -> DataFrame:
+    """The requests that reach a date without a ``trade_date``, and the date they stop on."""
+    unsupplied = supplied.where(F.col("trade_date").isNull())
+    return unsupplied.groupBy("run_id").agg(F.min("date").alias("stopped_on"))
+
+
+def first_loads(supplied: DataFrame) -> DataFrame:
+    """Per ``date``, the request that loads it first when requests run in order of submission.
+
+    ``supplied`` has each request's dates with their ``trade_date``; a request stops at its first
+    date without one. ``out_of_order`` marks a date loaded before the day before it, which
+    therefore could not chain from that day.
+    """
+    so_far = Window.partitionBy("run_id").orderBy("date")
+    loads = (
+        supplied.withColumn("failures", F.count_if(F.col("trade_date").isNull()).over(so_far))
+        .where(F.col("failures") == 0)
+        .groupBy("date", "trade_date")
+        .agg(F.min(F.struct("submitted_at", "run_id")).alias("turn"))
+    )
+    out_of_order = F.coalesce(F.lag("turn").over(in_date_order()) > F.col("turn"), F.lit(False))
+    return loads.select("date", "trade_date", "turn.run_id", out_of_order.alias("out_of_order"))
+
+
+def _with_range(requests: DataFrame) -> DataFrame:
+    return requests.withColumns({"start": _argument("start_arg"), "end": _argument("end_arg")})
+
+
+def _argument(name: str) -> Column:
+    """A typed date: the day of submission if it is missing, null if it is invalid."""
+    text = F.col(name)
+    return F.when(text.isNull(), F.col("submitted_at").cast("date")).otherwise(iso_date(text))

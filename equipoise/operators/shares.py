@@ -1,0 +1,147 @@
+"""Share counts and company facts, decoded from landed JSON lookups."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from equipoise.functions.arrays import evaluated_once
+from equipoise.functions.json import json_member, json_number, json_object, json_string
+from equipoise.operators.frames import stacked
+from equipoise.operators.sequences import timed_runs, with_previous
+from equipoise.operators.skew import salted_join
+from equipoise.operators.universe import HTTP_OK
+
+SHARES_KEY = "sharesOutstanding"
+
+
+def company_facts(payloads: DataFrame) -> DataFrame:
+    """Add each answer's ``status`` and its typed facts, which are null unless it is ``ok``."""
+    answers = _decoded(payloads, "longName", "address", SHARES_KEY, "fullTimeEmployees")
+    answer = F.col("answer")
+    return answers.withColumns(
+        {
+            "long_name": json_string(answer["longName"]),
+            "city": json_string(json_member(answer["address"], "city")),
+            "shares_outstanding": json_number(answer[SHARES_KEY]),
+            "employees": json_number(answer["fullTimeEmployees"]),
+        }
+    ).drop("answer")
+
+
+def share_lookups(payloads: DataFrame) -> DataFrame:
+    """``ticker``, ``fetched_at``, ``status`` and ``shares_outstanding`` of every answer.
+
+    A lookup is good if it gives a JSON number other than zero; a bad one has a null count.
+    Decoding comes before any shuffle, so the bulky payloads never cross the network.
+    """
+    count = F.nullif(json_number(F.col("answer")[SHARES_KEY]), F.lit(0.0))
+    return _decoded(payloads, SHARES_KEY).select(
+        "ticker", "fetched_at", "status", count.alias("shares_outstanding")
+    )
+
+
+def good_lookups(lookups: DataFrame) -> DataFrame:
+    good = lookups.where(F.col("shares_outstanding").isNotNull())
+    return good.select("ticker", "shares_outstanding", "fetched_at")
+
+
+def latest_lookups(lookups: DataFrame) -> DataFrame:
+    """Each ticker's latest lookup, good or bad."""
+    values = [name for name in lookups.columns if name != "ticker"]
+    return lookups.groupBy("ticker").agg(*[F.max_by(v, "fetched_at").alias(v) for v in values])
+
+
+def current_shares(lookups: DataFrame) -> DataFrame:
+    """The count of each ticker whose latest lookup is good. There is no fallback to older ones."""
+    return good_lookups(latest_lookups(lookups))
+
+
+def failed_lookups(lookups: DataFrame) -> DataFrame:
+    """The bad lookups, each with its ``problem``."""
+    problem = F.when(F.col("status") == "ok", "no_share_count").otherwise(F.col("status"))
+    failed = lookups.where(F.col("shares_outstanding").isNull())
+    return failed.select("ticker", "fetched_at", problem.alias("problem"))
+
+
+def daily_shares(lookups: DataFrame) -> DataFrame:
+    """The last good count per ``ticker`` and ``date`` of lookup."""
+    return (
+        good_lookups(lookups)
+        .groupBy("ticker", F.col("fetched_at").cast("date").alias("date"))
+        .agg(F.max_by("shares_outstanding", "fetched_at").alias("shares_outstanding"))
+    )
+
+
+def share_periods(lookups: DataFrame) -> DataFrame:
+    """The gapless periods over which each ticker's count stayed the same."""
+    good = good_lookups(lookups).distinct()
+    return timed_runs(good, ["ticker"], "fetched_at", "shares_outstanding").select(
+        "ticker",
+        F.col("first_at").alias("valid_from"),
+        F.col("next_at").alias("valid_to"),
+        "shares_outstanding",
+        F.col("rows").alias("lookups"),
+    )
+
+
+def large_share_changes(known: DataFrame, lookups: DataFrame, one_part_in: int = 20) -> DataFrame:
+    """Good lookups whose count moved by more than one part in twenty, or as many as given.
+
+    ``known`` holds each ticker's last good lookup so far. Lookups up to that one have been
+    judged already and give no row.
+    """
+    cutoffs = known.select("ticker", F.col("fetched_at").alias("known_until"))
+    fresh = salted_join(good_lookups(lookups).distinct(), cutoffs, ["ticker"], "fetched_at", "left")
+    fresh = fresh.where(F.coalesce(F.col("fetched_at") > F.col("known_until"), F.lit(True)))
+    history = good_lookups(known).unionByName(good_lookups(fresh))
+    before, after = F.col("previous.shares_outstanding"), F.col("shares_outstanding")
+    return (
+        with_previous(history, ["ticker"], ["fetched_at"], "shares_outstanding")
+        .where(one_part_in * F.abs(after - before) > F.abs(before))
+        .select("ticker", "fetched_at", before.alias("previous_shares"), after)
+    )
+
+
+def refreshed_cache(cache: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Merge a batch of distinct lookups into cached counts; batches come oldest first.
+
+    A cache row has a ticker's last good lookup, the number of ``failures_since``, and
+    ``last_failure_at``, which keeps a batch that is merged twice from counting twice.
+    """
+    entries = (
+        stacked(cache, good_lookups(lookups))
+        .groupBy("ticker")
+        .agg(
+            F.max_by("shares_outstanding", "fetched_at").alias("shares_outstanding"),
+            *[F.max(c).alias(c) for c in ("fetched_at", "failures_since", "last_failure_at")],
+        )
+    )
+    still_failing = F.col("last_failure_at") > F.col("fetched_at")
+    entries = entries.withColumn(
+        "failures_since", F.when(still_failing, F.col("failures_since")).otherwise(0)
+    )
+    seen = entries.select("ticker", F.greatest("fetched_at", "last_failure_at").alias("seen_until"))
+    new_failures = (
+        salted_join(failed_lookups(lookups), seen, ["ticker"], "fetched_at")
+        .where(F.col("fetched_at") > F.col("seen_until"))
+        .select(
+            "ticker", F.col("fetched_at").alias("last_failure_at"), F.lit(1).alias("failures_since")
+        )
+    )
+    return (
+        stacked(entries, new_failures)
+        .groupBy("ticker")
+        .agg(
+            *[F.max(c).alias(c) for c in ("shares_outstanding", "fetched_at", "last_failure_at")],
+            F.sum("failures_since").alias("failures_since"),
+        )
+    )
+
+
+def _decoded(payloads: DataFrame, *keys: str) -> DataFrame:
+    """Add the ``answer`` under ``keys`` and a ``status``: ok, http_error or malformed."""
+    succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
+    status = (
+        F.when(~succeeded, "http_error").when(F.col("answer").isNull(), "malformed").otherwise("ok")
+    )
+    answer = json_object(F.when(succeeded, F.col("payload")), keys)
+    return payloads.withColumn("answer", evaluated_once(answer)).withColumn("status", status)

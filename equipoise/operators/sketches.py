@@ -1,0 +1,64 @@
+"""Market statistics from mergeable summaries of fixed size, which shuffle no raw rows."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from equipoise.functions.dates import periods_of
+
+# Sketches keep up to 2 ** 14 hashes, for a standard error of 0.8 percent.
+_LOG_SKETCH_SIZE = 14
+
+
+def cap_quantiles(panel: DataFrame, percents: Sequence[int], rank_error: float) -> DataFrame:
+    """Per date and percent, a cap whose rank is off by at most ``rank_error`` of the tickers."""
+    fractions = [percent / 100 for percent in percents]
+    caps = F.percentile_approx("market_cap", fractions, math.ceil(1 / rank_error))
+    return (
+        panel.groupBy("date")
+        .agg(F.count("*").alias("tickers"), caps.alias("market_cap"))
+        .withColumn("percent", F.lit(list(percents)))
+        .select("date", "tickers", F.inline(F.arrays_zip("percent", "market_cap")))
+        .select("date", "percent", "tickers", "market_cap")
+    )
+
+
+def daily_activity(bars: DataFrame) -> DataFrame:
+    """Per ``trade_date``, a theta ``sketch`` of the tickers that had any volume.
+
+    A theta sketch depends on the set alone, and not on the order or repetition of rows.
+    """
+    active = bars.where(F.col("volume") > 0).groupBy("trade_date")
+    return active.agg(F.theta_sketch_agg(F.xxhash64("ticker"), _LOG_SKETCH_SIZE).alias("sketch"))
+
+
+def active_tickers(daily: DataFrame) -> DataFrame:
+    """Estimated distinct ``tickers`` per day, month and year, from the daily sketches alone."""
+    days = daily.select(
+        F.lit("day").alias("period"), F.col("trade_date").alias("period_start"), "sketch"
+    )
+    longer = (
+        daily.select(periods_of(F.col("trade_date"), ("month", "year")), "sketch")
+        .groupBy("period", "period_start")
+        .agg(F.theta_union_agg("sketch", _LOG_SKETCH_SIZE).alias("sketch"))
+    )
+    tickers = F.round(F.theta_sketch_estimate("sketch")).cast("long")
+    return days.unionByName(longer).select("period", "period_start", tickers.alias("tickers"))
+
+
+def heavy_tickers(ticks: DataFrame, share: float) -> DataFrame:
+    """Per day, every ticker with at least ``share`` of the rows and none with under half that.
+
+    A frequent-items sketch errs by at most 3.5 rows in every ``tracked``, here under an eighth
+    of ``share``, so cutting midway between the two bounds is safe.
+    """
+    reported, tracked = math.ceil(2 / share), math.ceil(30 / share)
+    leaders = F.call_function("approx_top_k", "ticker", F.lit(reported), F.lit(tracked))
+    return (
+        ticks.groupBy(F.col("traded_at").cast("date").alias("trade_date"))
+        .agg(leaders.alias("leaders"), F.count("*").alias("day_rows"))
+        .select("trade_date", F.inline("leaders").alias("ticker", "estimated_rows"), "day_rows")
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("day_rows"))
+    )

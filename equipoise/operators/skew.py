@@ -1,0 +1,42 @@
+"""Joins on keys of which a few may hold most of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_MAX_HOT_KEYS = 10_000
+_MAX_WAYS = 4096
+
+
+def salted_join(
+    skewed: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    rows_per_task: int = 1_000_000,
+) -> DataFrame:
+    """An inner or left join that splits the hot keys of ``skewed`` over several tasks.
+
+    A key with more than ``rows_per_task`` rows is split by a hash of ``spread_by``, and only
+    its partners in ``other`` are copied. The broadcast list of hot keys has a fixed greatest
+    length; a key that misses it is joined unsplit, with the same result.
+    """
+    keys = list(keys)
+    needed = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(_MAX_WAYS))
+    hot_keys = F.broadcast(
+        skewed.groupBy(*keys)
+        .agg(needed.alias("ways"))
+        .where(F.col("ways") > 1)
+        .orderBy(F.desc("ways"), *keys)
+        .limit(_MAX_HOT_KEYS)
+    )
+    ways = F.coalesce("ways", F.lit(1))
+    split = skewed.join(hot_keys, keys, "left").withColumn(
+        "salt", F.pmod(F.xxhash64(spread_by), ways)
+    )
+    copied = other.join(hot_keys, keys, "left").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), ways - 1))
+    )
+    return split.drop("ways").join(copied.drop("ways"), [*keys, "salt"], how).drop("salt")

@@ -1,0 +1,106 @@
+"""Risk and return figures per ticker, from one ``total_return`` per ticker and day."""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.functions.arrays import scan
+from equipoise.functions.numbers import TRADING_DAYS_PER_YEAR
+
+
+def summaries(returns: DataFrame) -> DataFrame:
+    """Each ticker's best and worst day, its growth, and its lowest ratio to an earlier high."""
+    history = Window.partitionBy("ticker").orderBy("trade_date")
+    move = F.col("total_return")
+    return (
+        returns.withColumn("wealth", F.product(1 + move).over(history))
+        .withColumn("peak", F.greatest(F.max("wealth").over(history), F.lit(1.0)))
+        .groupBy("ticker")
+        .agg(
+            F.max("trade_date").alias("latest_date"),
+            F.min(F.struct(-move, "trade_date"))["trade_date"].alias("best_day"),
+            F.max(move).alias("best_return"),
+            F.min(F.struct(move, "trade_date"))["trade_date"].alias("worst_day"),
+            F.min(move).alias("worst_return"),
+            F.max_by("wealth", "trade_date").alias("growth"),
+            F.min(F.col("wealth") / F.col("peak")).alias("drawdown_ratio"),
+        )
+    )
+
+
+def trailing_stats(returns: DataFrame, days: int, min_observations: int) -> DataFrame:
+    """Growth and annualised volatility over the ``days`` calendar days ending on each date."""
+    trailing = (
+        Window.partitionBy("ticker").orderBy(F.unix_date("trade_date")).rangeBetween(1 - days, 0)
+    )
+    observations = F.count("*").over(trailing)
+    volatility = F.stddev_samp("total_return").over(trailing) * math.sqrt(TRADING_DAYS_PER_YEAR)
+    return returns.select(
+        "ticker",
+        "trade_date",
+        observations.alias("observations"),
+        F.product(1 + F.col("total_return")).over(trailing).alias("growth"),
+        F.when(observations >= min_observations, volatility).alias("volatility"),
+    )
+
+
+def weighted_volatility(returns: DataFrame, decay: float) -> DataFrame:
+    """Annualised volatility whose variance keeps ``decay`` of its past at every new return."""
+
+    def state(day: Column, variance: Column) -> Column:
+        return F.struct(day.alias("trade_date"), variance.alias("variance"))
+
+    def step(before: Column, today: Column) -> Column:
+        blended = decay * before["variance"] + (1 - decay) * today["variance"]
+        return state(today["trade_date"], F.coalesce(blended, today["variance"]))
+
+    move = F.col("total_return")
+    days = F.sort_array(F.collect_list(state(F.col("trade_date"), move * move)))
+    start = state(F.lit(None).cast("date"), F.lit(None).cast("double"))
+    volatility = F.sqrt(TRADING_DAYS_PER_YEAR * F.col("variance"))
+    return (
+        returns.groupBy("ticker")
+        .agg(days.alias("days"))
+        .select("ticker", F.inline(scan(F.col("days"), start, step)))
+        .select("ticker", "trade_date", volatility.alias("volatility"))
+    )
+
+
+def betas(returns: DataFrame, index_returns: DataFrame, min_observations: int) -> DataFrame:
+    """The least-squares line of each ticker's returns on the index's, and their correlation.
+
+    A constant series is told by its range, since merged variances need not be exactly zero.
+    """
+    stock, index = F.col("total_return"), F.col("index_return")
+    index_varies, stock_varies = F.min(index) < F.max(index), F.min(stock) < F.max(stock)
+    spreads = F.stddev_pop(stock) * F.stddev_pop(index)
+    correlation = F.try_divide(F.covar_pop(stock, index), spreads)
+    return (
+        returns.join(F.broadcast(index_returns), "trade_date")
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("observations"),
+            F.when(index_varies, F.regr_slope(stock, index)).alias("beta"),
+            F.when(index_varies, F.regr_intercept(stock, index)).alias("alpha"),
+            F.when(index_varies & stock_varies, correlation).alias("correlation"),
+        )
+        .where(F.col("observations") >= min_observations)
+    )
+
+
+def estimated_closes(
+    gaps: DataFrame, fitted: DataFrame, index_returns: DataFrame, market_days: DataFrame
+) -> DataFrame:
+    """Move the last close before each gap along with the index, scaled by the ticker's beta."""
+    daily = market_days.join(index_returns, "trade_date", "left").fillna(0.0, ["index_return"])
+    so_far = Window.partitionBy("ticker", "gap_start").orderBy("trade_date")
+    growth = F.product(1 + F.col("beta") * F.col("index_return")).over(so_far)
+    return (
+        gaps.where(F.col("last_close") > 0)
+        .join(fitted.where(F.col("beta").isNotNull()), "ticker")
+        .withColumn("trade_date", F.explode(F.sequence("gap_start", "gap_end")))
+        .join(F.broadcast(daily), "trade_date")
+        .withColumn("estimated_close", F.col("last_close") * growth)
+        .select("ticker", "trade_date", "last_close", "estimated_close")
+    )

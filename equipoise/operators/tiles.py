@@ -1,0 +1,33 @@
+"""Comparing the items of a group with each other without making a row per pair."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from equipoise.operators.skew import salted_join
+
+BLOCK_SIZE = 1000
+
+
+def tiles(items: DataFrame, groups: Sequence[str], block_size: int = BLOCK_SIZE) -> GroupedData:
+    """Group tickers so that any two of the same group meet in exactly one tile.
+
+    A group is hashed into blocks of about ``block_size`` tickers, and each pair of blocks is a
+    tile. A task thus holds two blocks however large the group is, compares them by matrix
+    products, and emits only what it finds; see ``kernels.matching_pairs``. ``items`` is read
+    more than once.
+    """
+    sizes = items.groupBy(*groups).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    own, partner = F.pmod(F.xxhash64("ticker"), "blocks"), F.col("partner")
+    placed = (
+        salted_join(items, sizes, groups, "ticker", rows_per_task=block_size)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            *items.columns,
+            F.least(own, partner).alias("left_block"),
+            F.greatest(own, partner).alias("right_block"),
+            (own <= partner).alias("is_left"),
+        )
+    )
+    return placed.groupBy(*groups, "left_block", "right_block")

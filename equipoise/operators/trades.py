@@ -1,0 +1,116 @@
+"""Single trades, reduced to summaries that can be merged in any order."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.calendar import Calendar
+from equipoise.functions.dates import clock_seconds
+from equipoise.functions.numbers import is_positive, positive_or_zero
+from equipoise.operators.bars import positive_closes
+from equipoise.operators.skew import salted_join
+
+# One trade as a value that sorts by time, then by id.
+TRADE_TYPE = "struct<traded_at: timestamp_ntz, trade_id: bigint, price: double>"
+
+
+def with_trade_date(trades: DataFrame) -> DataFrame:
+    return trades.withColumn("trade_date", F.col("traded_at").cast("date"))
+
+
+def with_problem(trades: DataFrame, max_delay: timedelta) -> DataFrame:
+    """Add the ``problem`` that keeps a trade out of the bars; null for a sound one."""
+    problem = (
+        F.when(~is_positive(F.col("price")), "bad_price")
+        .when(positive_or_zero(F.col("quantity")) == 0, "bad_quantity")
+        .when(F.col("received_at") > F.col("traded_at") + max_delay, "late")
+    )
+    return trades.withColumn("problem", problem)
+
+
+def bar_parts(trades: DataFrame, width: str) -> DataFrame:
+    """What some sound trades add to each ticker's bar in each window of the given ``width``."""
+    trade = F.struct("traded_at", "trade_id", "price")
+    return (
+        trades.groupBy("ticker", F.window("traded_at", width))
+        .agg(
+            F.min(trade).alias("first_trade"),
+            F.max(trade).alias("last_trade"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.sum("quantity").alias("volume"),
+            F.sum(F.col("price") * F.col("quantity")).alias("turnover"),
+            F.count("*").alias("trades"),
+        )
+        .withColumn("window_start", F.col("window.start"))
+        .drop("window")
+    )
+
+
+def whole_bars(parts: DataFrame) -> DataFrame:
+    """Merge the results of :func:`bar_parts` into bars."""
+    return parts.groupBy("ticker", "window_start").agg(
+        F.min("first_trade")["price"].alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max("last_trade")["price"].alias("close"),
+        F.sum("volume").alias("volume"),
+        (F.sum("turnover") / F.sum("volume")).alias("vwap"),
+        F.sum("trades").alias("trades"),
+    )
+
+
+def spell_parts(trades: DataFrame, max_pause: timedelta) -> DataFrame:
+    """Summaries per ticker and time slot. A slot is too short to hold a pause between spells."""
+    slot = F.floor(clock_seconds(F.col("traded_at")) / int(max_pause.total_seconds()))
+    slots = with_trade_date(trades).groupBy("ticker", "trade_date", slot.alias("slot"))
+    return slots.agg(
+        F.min("traded_at").alias("first_trade_at"),
+        F.max("traded_at").alias("last_trade_at"),
+        F.count("*").alias("trades"),
+        F.sum(positive_or_zero(F.col("quantity"))).alias("volume"),
+    ).drop("slot")
+
+
+def whole_spells(parts: DataFrame, keys: list[str], max_pause: timedelta) -> DataFrame:
+    """Merge parts or spells of the same key that overlap or lie at most ``max_pause`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("first_trade_at")
+    busy_until = F.max("last_trade_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        parts.withColumn("after_pause", F.col("first_trade_at") > busy_until + max_pause)
+        .withColumn("spell", F.count_if("after_pause").over(in_order))
+        .groupBy(*keys, "spell")
+        .agg(
+            F.min("first_trade_at").alias("first_trade_at"),
+            F.max("last_trade_at").alias("last_trade_at"),
+            F.sum("trades").alias("trades"),
+            F.sum("volume").alias("volume"),
+        )
+        .drop("spell")
+    )
+
+
+def previous_closes(bars: DataFrame, dates: Calendar, max_age_days: int) -> DataFrame:
+    """For each of ``dates``, every ticker's latest positive close from the days before it."""
+    recent = positive_closes(bars.where(dates.reaching_back(max_age_days).covers("trade_date")))
+    served = F.sequence(F.date_add("closed_on", 1), F.date_add("closed_on", max_age_days))
+    return (
+        recent.withColumnRenamed("trade_date", "closed_on")
+        .withColumn("trade_date", F.explode(served))
+        .where(dates.covers("trade_date"))
+        .groupBy("ticker", "trade_date")
+        .agg(F.max_by("close", "closed_on").alias("previous_close"))
+    )
+
+
+def far_off_trades(trades: DataFrame, closes: DataFrame, tolerance: float) -> DataFrame:
+    """The distinct dated trades priced more than ``tolerance`` away from the previous close."""
+    price, close = F.col("price"), F.col("previous_close")
+    direction = F.when(price > (1 + tolerance) * close, "up").when(
+        price < (1 - tolerance) * close, "down"
+    )
+    priced = trades.where(is_positive(price))
+    priced = priced.select("trade_id", "ticker", "traded_at", "price", "trade_date").distinct()
+    compared = salted_join(priced, closes, ["ticker", "trade_date"], "trade_id")
+    return compared.withColumn("direction", direction).where(F.col("direction").isNotNull())

@@ -1,0 +1,105 @@
+"""The eligible tickers, read from landed list pages."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.functions import html
+from equipoise.functions.arrays import evaluated_once
+from equipoise.operators.sequences import with_previous
+
+SYMBOL_HEADER = "Symbol"
+HTTP_OK = 200
+
+
+def price_source_spelling(symbol: Column) -> Column:
+    """Lists write share classes as ``ABC.B``; the price source knows them as ``ABC-B``."""
+    return F.translate(symbol, ".", "-")
+
+
+def inspect_pages(pages: DataFrame) -> DataFrame:
+    """Find each page's first ``table`` and its ``symbol_column``, or name the ``problem``."""
+    headers = F.transform(html.cells(html.first_row(F.col("table"))), html.cell_text)
+    problem = (
+        F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
+        .when(F.col("table") == "", "no_table")
+        .when(F.col("symbol_column") == 0, "no_symbol_column")
+    )
+    return (
+        pages.withColumn("table", evaluated_once(html.first_table(F.coalesce("html", F.lit("")))))
+        .withColumn("symbol_column", F.array_position(headers, SYMBOL_HEADER).cast("int"))
+        .withColumn("problem", problem)
+        .drop("html")
+    )
+
+
+def unusable_pages(pages: DataFrame) -> DataFrame:
+    inspected = inspect_pages(pages).where(F.col("problem").isNotNull())
+    return inspected.select("page_id", "url", "fetched_at", "http_status", "problem")
+
+
+def current_lists(pages: DataFrame) -> DataFrame:
+    """``url``, ``ticker`` and ``page_id`` for each ticker on a list's latest usable page."""
+    latest = _latest_pages(_usable(pages), "url")
+    return latest.select("url", F.explode(_tickers()).alias("ticker"), "page_id")
+
+
+def universe_of(lists: DataFrame) -> DataFrame:
+    """The distinct tickers over all lists."""
+    return lists.select("ticker").distinct()
+
+
+def list_changes(pages: DataFrame) -> DataFrame:
+    """The tickers ``added`` to and ``removed`` from a list by each usable page after its first."""
+    versions = _usable(pages).select("page_id", "url", "fetched_at", _tickers().alias("tickers"))
+    compared = with_previous(versions, ["url"], ["fetched_at", "page_id"], "tickers")
+    differences = F.create_map(
+        F.lit("added"),
+        F.array_except("tickers", "previous.tickers"),
+        F.lit("removed"),
+        F.array_except("previous.tickers", "tickers"),
+    )
+    return compared.select(
+        "page_id", "url", "fetched_at", F.explode(differences).alias("change", "tickers")
+    ).select("page_id", F.explode("tickers").alias("ticker"), "url", "fetched_at", "change")
+
+
+def daily_list_moves(pages: DataFrame) -> DataFrame:
+    """Per ``ticker`` and ``date``, the net number of ``lists_joined`` by that day's last pages.
+
+    A running sum gives the number of lists that were known to hold the ticker on any day.
+    """
+    dated = _usable(pages).withColumn("date", F.col("fetched_at").cast("date"))
+    versions = _latest_pages(dated, "url", "date").select("url", "date", _tickers().alias("now"))
+    before = F.lag("now").over(Window.partitionBy("url").orderBy("date"))
+    moves = F.create_map(
+        F.lit(1), F.array_except("now", "before"), F.lit(-1), F.array_except("before", "now")
+    )
+    return (
+        versions.withColumn("before", F.coalesce(before, F.array()))
+        .select("date", F.explode(moves).alias("move", "tickers"))
+        .select("date", "move", F.explode("tickers").alias("ticker"))
+        .groupBy("ticker", "date")
+        .agg(F.sum("move").alias("lists_joined"))
+    )
+
+
+def _usable(pages: DataFrame) -> DataFrame:
+    return inspect_pages(pages).where(F.col("problem").isNull())
+
+
+def _latest_pages(usable: DataFrame, *groups: str) -> DataFrame:
+    """Pick each group's last page before its rows are parsed, so that no other page's are."""
+    page = F.struct("page_id", "table", "symbol_column")
+    latest = F.max_by(page, F.struct("fetched_at", "page_id"))
+    return usable.groupBy(*groups).agg(latest.alias("page")).select(*groups, "page.*")
+
+
+def _tickers() -> Column:
+    """The distinct tickers in the ``symbol_column`` of a page's ``table``."""
+
+    def ticker(row: Column) -> Column:
+        cell = F.get(html.cells(row), F.col("symbol_column") - 1)
+        return price_source_spelling(html.cell_text(cell))
+
+    tickers = F.transform(html.later_rows(F.col("table")), ticker)
+    return F.array_distinct(F.filter(tickers, lambda text: text != ""))

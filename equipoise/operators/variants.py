@@ -1,0 +1,116 @@
+"""Relatives of the published index: other slices, sizes, returns and rebalancing rules."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from equipoise.functions.dates import month_of
+from equipoise.operators.days import in_date_order
+from equipoise.operators.frames import stacked
+from equipoise.operators.levels import (
+    chain_levels,
+    growth_by,
+    rows_of_members,
+    select_members,
+    with_yesterday,
+)
+from equipoise.rules import IndexRules
+from equipoise.sources.scratch import materialize
+
+
+def index_per_group(panel: DataFrame, group: str, rules: IndexRules) -> DataFrame:
+    """One index for each value of ``group``, a fixed trait of a ticker such as its sector."""
+    members = select_members(with_yesterday(panel), rules.top_n, [group])
+    return chain_levels(growth_by(members, [group]), rules.base_value, [group])
+
+
+def index_per_size(panel: DataFrame, sizes: Sequence[int], base_value: float) -> DataFrame:
+    """One index for each number of members in ``sizes``, and one that holds ``all`` stocks.
+
+    The panel is ranked once, as far as the largest size reaches.
+    """
+    moves = with_yesterday(panel).select("date", "ticker", "market_cap", "ratio")
+    moves = materialize(moves, "moves")
+    sized = (
+        select_members(moves, max(sizes))
+        .withColumn("size", F.explode(F.lit(sorted(set(sizes)))))
+        .where(F.col("rank") <= F.col("size"))
+        .withColumn("index_size", F.col("size").cast("string"))
+    )
+    members = stacked(sized, moves.withColumn("index_size", F.lit("all")))
+    levels = chain_levels(growth_by(members, ["index_size"]), base_value, ["index_size"])
+    return levels.drop("members")
+
+
+def held_overnight(members: DataFrame) -> DataFrame:
+    """Each day's members moved to the next day, on which an investor could have held them."""
+    return members.select(F.date_add("date", 1).alias("date"), "ticker")
+
+
+def with_actions_reinvested(pairs: DataFrame, days: DataFrame, actions: DataFrame) -> DataFrame:
+    """Correct each pair's ``ratio`` for the splits and dividends between its two closes.
+
+    ``days`` gives the ``trade_date`` behind each ``date``. An action takes effect on the date
+    whose prices are the first from its ex-date or later, which makes this an equi-join.
+    """
+    day_before = F.lag("trade_date").over(in_date_order())
+    ex_dates = F.sequence(F.date_add("day_before", 1), "trade_date")
+    effective = (
+        days.withColumn("day_before", day_before)
+        .where(F.col("day_before") < F.col("trade_date"))
+        .select("date", F.explode(ex_dates).alias("ex_date"))
+    )
+    effects = (
+        actions.join(F.broadcast(effective), "ex_date")
+        .groupBy("date", "ticker")
+        .agg(F.product("split").alias("split"), F.sum("dividend").alias("dividend"))
+    )
+    proceeds = (F.col("close") + F.col("dividend")) * F.col("split")
+    return (
+        pairs.join(effects, ["date", "ticker"], "left")
+        .fillna({"split": 1.0, "dividend": 0.0})
+        .withColumn("ratio", F.try_divide(proceeds, "close_yesterday"))
+    )
+
+
+def monthly_rebalanced_levels(panel: DataFrame, rules: IndexRules) -> DataFrame:
+    """The unrounded level when equal weights are set on each month's first date and then drift.
+
+    A holding without a close on some date stays at its latest earlier one.
+    """
+    priced = panel.where(F.col("close") > 0)
+    schedule = materialize(_rebalance_schedule(priced), "schedule")
+    rebalance_dates = F.broadcast(schedule.where("rebalances").select("date"))
+    holdings = materialize(select_members(priced.join(rebalance_dates, "date"), rules.top_n), "held")
+
+    purchases = holdings.select(
+        F.col("date").alias("rebalance_date"), "ticker", F.col("close").alias("cost")
+    )
+    since_purchase = Window.partitionBy("rebalance_date", "ticker").orderBy("date")
+    price = F.coalesce(F.last("close", True).over(since_purchase), "cost")
+    drift = (
+        purchases.join(F.broadcast(schedule), "rebalance_date")
+        .join(rows_of_members(priced, holdings), ["date", "ticker"], "left")
+        .withColumn("drift", price / F.col("cost"))
+        .groupBy("date", "rebalance_date", "rebalances")
+        .agg(F.avg("drift").alias("drift"))
+    )
+    earlier = in_date_order().rowsBetween(Window.unboundedPreceding, -1)
+    locked_in = F.product(F.when(F.col("rebalances"), F.col("drift"))).over(earlier)
+    value = rules.base_value * F.coalesce(locked_in, F.lit(1.0)) * F.col("drift")
+    return drift.select("date", "rebalance_date", value.alias("value"))
+
+
+def _rebalance_schedule(priced: DataFrame) -> DataFrame:
+    """Per ``date``: whether it ``rebalances``, and the ``rebalance_date`` it is valued from."""
+    series = in_date_order()
+    month = month_of(F.col("date"))
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    last_rebalance = F.max(F.when(F.col("rebalances"), F.col("date"))).over(earlier)
+    return (
+        priced.select("date")
+        .distinct()
+        .withColumn("rebalances", ~month.eqNullSafe(F.lag(month).over(series)))
+        .withColumn("rebalance_date", F.coalesce(last_rebalance, "date"))
+    )

@@ -1,0 +1,76 @@
+"""Return histories as one array per ticker. An array is never longer than the calendar."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from equipoise.calendar import Calendar
+from equipoise.operators.kernels import on_calendar
+from equipoise.sources.scratch import materialize
+
+
+def sparse_series(returns: DataFrame) -> DataFrame:
+    """Per ticker, its ``returns`` and the ``days`` since 1970 on which they fell."""
+    entry = F.struct(F.unix_date("trade_date").alias("day"), "total_return")
+    series = returns.groupBy("ticker").agg(F.collect_list(entry).alias("series"))
+    return series.select(
+        "ticker", F.col("series.day").alias("days"), F.col("series.total_return").alias("returns")
+    )
+
+
+def unit_vectors(
+    returns: DataFrame, min_returns: int, centred: bool = False
+) -> tuple[DataFrame, Calendar]:
+    """A materialized ``vector`` of length 1 per ticker, and the dates that its entries stand for.
+
+    Every date with any return has an entry, which is zero where the ticker has none. The dot
+    product of two ``centred`` vectors is their correlation. Tickers with fewer than
+    ``min_returns`` returns, or with nothing to scale, are left out.
+    """
+    series = materialize(sparse_series(returns), "series")
+    days = series.select(F.explode("days").alias("day"))
+    dates = Calendar.of(days.select(F.date_from_unix_date("day").alias("date")))
+    calendar = np.array(list(dates), dtype="datetime64[D]").astype(np.int64)
+
+    def scale(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in blocks:
+            matrix, _ = on_calendar(block, calendar)
+            usable = np.ptp(matrix, axis=1) > 0 if centred else matrix.any(axis=1)
+            if usable.any():
+                matrix = matrix[usable]
+                if centred:
+                    matrix -= matrix.mean(axis=1, keepdims=True)
+                matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+                yield pd.DataFrame({"ticker": block["ticker"][usable], "vector": list(matrix)})
+
+    seasoned = series.where(F.size("days") >= min_returns)
+    vectors = seasoned.mapInPandas(scale, "ticker string, vector array<double>")
+    return materialize(vectors, "vectors"), dates
+
+
+def gram_matrix(rows: DataFrame, width: int) -> np.ndarray:
+    """The sum of the outer products of each row's ``vector``, which has ``width`` entries.
+
+    Each task sums its own rows and Spark adds up the tasks' matrices, so only ``width`` squared
+    numbers are collected, however many rows there are.
+    """
+
+    def partial_sum(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((width, width))
+        for block in blocks:
+            matrix = np.stack(block["vector"].to_list())
+            total += matrix.T @ matrix
+        yield pd.DataFrame({"cell": np.arange(total.size), "sum": total.ravel()})
+
+    parts = rows.select("vector").mapInPandas(partial_sum, "cell bigint, sum double")
+    cells = parts.groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow()
+    gram = np.zeros(width * width)
+    gram[cells["cell"].to_numpy()] = cells["sum"].to_numpy()
+    return gram.reshape(width, width)
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)

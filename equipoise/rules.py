@@ -1,0 +1,30 @@
+"""The parameters that define an index."""
+
+from dataclasses import dataclass
+
+from equipoise.calendar import Calendar
+
+
+@dataclass(frozen=True)
+class IndexRules:
+    """How an index is built.
+
+    Attributes:
+        top_n: Number of members, taken by market cap.
+        base_value: The level at which the index starts and restarts.
+        max_age_days: How many days a closed market may reuse the last trading day's prices.
+    """
+
+    top_n: int = 100
+    base_value: float = 100.0
+    max_age_days: int = 9
+
+    def __post_init__(self):
+        if self.top_n < 1 or not self.base_value > 0 or self.max_age_days < 0:
+            raise ValueError(f"need top_n >= 1, base_value > 0 and max_age_days >= 0: {self}")
+
+
+DEFAULT_RULES = IndexRules()
+
+# The history that jobs cover unless they are given other dates.
+DEFAULT_DATES = Calendar.between("2024-01-02", "2024-12-31")
