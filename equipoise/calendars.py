@@ -1,4 +1,4 @@
-"""The calendar dates that a run covers."""
+"""Sets of dates: those that a run covers, that a table holds, or on which the market traded."""
 
 import re
 from collections.abc import Iterable, Iterator
@@ -29,7 +29,7 @@ def parse_date(argument: DateArgument) -> date:
 
 
 class Calendar:
-    """An ordered set of dates.
+    """An ordered, immutable set of dates.
 
     Its size follows the length of the history and never the size of the market, which makes it
     safe to collect, to broadcast and to turn into filters that reach the file scans.
@@ -55,6 +55,12 @@ class Calendar:
     def __len__(self) -> int:
         return len(self._days)
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Calendar) and self._days == other._days
+
+    def __hash__(self) -> int:
+        return hash(self._days)
+
     def __sub__(self, other: Iterable[date]) -> "Calendar":
         return Calendar(set(self).difference(other))
 
@@ -70,15 +76,40 @@ class Calendar:
     def last(self) -> date:
         return self._days[-1]
 
+    def since(self, start: DateArgument) -> "Calendar":
+        """Those of these dates that are not before ``start``."""
+        first = parse_date(start)
+        return Calendar(day for day in self if day >= first)
+
     def through(self, end: DateArgument) -> "Calendar":
         """Those of these dates that are not after ``end``."""
         last = parse_date(end)
         return Calendar(day for day in self if day <= last)
 
+    def yesterdays(self) -> "Calendar":
+        """The day before each of these dates."""
+        return Calendar(day - timedelta(1) for day in self)
+
     def reaching_back(self, days: int) -> "Calendar":
         """These dates together with the ``days`` days before each."""
         return Calendar(day - timedelta(offset) for day in self for offset in range(days + 1))
 
+    def month_starts(self) -> "Calendar":
+        """The first of these dates in each month."""
+        return Calendar(min(days) for _, days in groupby(self, key=_month))
+
+    def month_ends(self) -> "Calendar":
+        """The last of these dates in each month."""
+        return Calendar(max(days) for _, days in groupby(self, key=_month))
+
+    def stand_ins(self, max_age_days: int) -> dict[date, date]:
+        """For every day at most ``max_age_days`` after one of these dates, the latest such date."""
+        return {
+            day + timedelta(age): day
+            for day in self
+            for age in range(min(max_age_days, (date.max - day).days) + 1)
+        }
+
     def covers(self, column: str) -> Column:
         """A filter for these dates, written as ranges so that Parquet statistics can serve it."""
         return _any_of([F.col(column).between(first, last) for first, last in self._spans()])
@@ -93,6 +124,10 @@ class Calendar:
             yield days[0], days[-1]
 
 
+def _month(day: date) -> date:
+    return day.replace(day=1)
+
+
 def _any_of(conditions: list[Column]) -> Column:
     """A balanced OR, which stays shallow however many conditions there are."""
     if len(conditions) < 2:

@@ -11,6 +11,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def has_sql_definition(name: str) -> bool:
+    """Whether SQL states the result of ``name``; it cannot for models and sketches."""
     return name in _FILES
 
 

@@ -25,6 +25,7 @@ def clock_seconds(moment: Column) -> Column:
 
 
 def clock_minutes(moment: Column) -> Column:
+    """Whole minutes from 1970 to a zoneless timestamp."""
     return F.floor(clock_seconds(moment) / 60)
 
 

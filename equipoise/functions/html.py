@@ -20,6 +20,7 @@ def first_table(html: Column) -> Column:
 
 
 def first_row(table: Column) -> Column:
+    """The content of the first row; empty if there is none."""
     return F.regexp_extract(table, _element("tr"), 1)
 
 
@@ -30,6 +31,7 @@ def later_rows(table: Column) -> Column:
 
 
 def cells(row: Column) -> Column:
+    """The content of a row's header and data cells alike."""
     return F.regexp_extract_all(row, F.lit(_element("t[dh]")), 1)
 
 

@@ -23,10 +23,12 @@ def is_positive(value: Column) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
+    """Turn NaN and the infinities into null."""
     return F.when(is_finite(value), value)
 
 
 def nan_to_null(value: Column) -> Column:
+    """Turn NaN into null; the infinities stay."""
     return F.when(~F.isnan(value), value)
 
 

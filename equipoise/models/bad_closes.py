@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equipoise.functions.numbers import is_positive
-from equipoise.operators.bars import BAR_KEY, PRICES
+from equipoise.operators.market.bars import BAR_KEY, PRICES
 
 FEATURES = ("beyond_range", "from_open", "from_previous", "is_intraday")
 
@@ -22,9 +22,14 @@ def first_fetch_examples(bars: DataFrame) -> DataFrame:
         *[F.min_by(name, "fetched_at").alias(name) for name in (*PRICES, "fetched_at")],
         F.max_by("close", "fetched_at").alias("final_close"),
     )
-    history = Window.partitionBy("ticker").orderBy("trade_date")
     close, fetched_at = F.col("close"), F.col("fetched_at")
-    previous = F.when(F.lag(fetched_at).over(history) <= fetched_at, F.lag(close).over(history))
+    fetched_earlier = (
+        Window.partitionBy("ticker")
+        .orderBy(fetched_at, "trade_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    priced_on = F.when(is_positive(close), F.col("trade_date"))
+    previous = F.max_by(close, priced_on).over(fetched_earlier)
     top, bottom = F.greatest("high", "low"), F.least("high", "low")
     nearest_in_range = F.when(close > top, top).when(close < bottom, bottom)
     is_intraday = (fetched_at.cast("date") == F.col("trade_date")) & (

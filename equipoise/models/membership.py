@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equipoise.functions.dates import month_of
-from equipoise.operators.days import in_date_order
+from equipoise.calendars import Calendar
+from equipoise.operators.common.days import in_date_order
+from equipoise.operators.index.members import largest
+from equipoise.sources.scratch import materialize
 
 FEATURES = ("headroom", "near_headroom", "is_member")
 
@@ -12,16 +14,17 @@ FEATURES = ("headroom", "near_headroom", "is_member")
 _NEAR, _FAR = 0.15, 2.0
 
 
-def month_end_examples(panel: DataFrame, members: DataFrame) -> DataFrame:
+def month_end_examples(panel: DataFrame, top_n: int) -> DataFrame:
     """The panel rows of every month end but the last, with ``is_member_next`` and features.
 
     The features say how far a stock stands above or below that day's smallest member.
     """
-    cutoffs = members.groupBy("date").agg(F.min("market_cap").alias("cutoff"))
+    caps = panel.where(Calendar.of(panel).month_ends().covers("date"))
+    members = materialize(largest(caps, top_n), "members")
     month_ends = (
-        cutoffs.groupBy(month_of(F.col("date")))
-        .agg(F.max("date").alias("date"), F.max_by("cutoff", "date").alias("cutoff"))
-        .select("date", "cutoff", F.lead("date").over(in_date_order()).alias("next_date"))
+        members.groupBy("date")
+        .agg(F.min("market_cap").alias("cutoff"))
+        .withColumn("next_date", F.lead("date").over(in_date_order()))
         .where(F.col("next_date").isNotNull())
     )
     seats = members.select("date", "ticker", F.lit(True))
@@ -29,7 +32,7 @@ def month_end_examples(panel: DataFrame, members: DataFrame) -> DataFrame:
     gap = F.when(cap <= 0, -_FAR).otherwise(F.nanvl(F.log(cap) - F.log(cutoff), F.lit(0.0)))
     gap = F.coalesce(gap, F.lit(_FAR))
     return (
-        panel.join(F.broadcast(month_ends), "date")
+        caps.join(F.broadcast(month_ends), "date")
         .join(seats.toDF("date", "ticker", "is_member"), ["date", "ticker"], "left")
         .join(seats.toDF("next_date", "ticker", "is_member_next"), ["next_date", "ticker"], "left")
         .fillna(False)

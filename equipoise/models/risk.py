@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equipoise.functions.numbers import TRADING_DAYS_PER_YEAR
-from equipoise.operators.actions import returns_with_actions, with_split_factor
-from equipoise.operators.frames import stacked
+from equipoise.operators.common.frames import stacked
+from equipoise.operators.market.actions import returns_with_actions, with_split_factor
 
 FACTOR_KEY = ["kind", "factor"]
 
@@ -21,15 +21,14 @@ _MAX_MOVE = 0.3
 
 def sized_returns(closes: DataFrame, actions: DataFrame, shares: DataFrame) -> DataFrame:
     """Each clipped total return as ``move``, with the ``log_cap`` at the close it starts from."""
-    cap = F.col("close") / F.col("factor") * F.col("shares_outstanding")
-    caps = (
-        with_split_factor(closes, actions)
+    splits_since = F.col("split_factor") * F.col("factor")
+    cap = F.col("previous_close") / splits_since * F.col("shares_outstanding")
+    move = F.greatest(F.lit(-_MAX_MOVE), F.least("total_return", F.lit(_MAX_MOVE)))
+    return (
+        with_split_factor(returns_with_actions(closes, actions), actions)
         .join(shares.where(F.col("shares_outstanding") > 0), "ticker")
-        .select("ticker", F.col("trade_date").alias("previous_date"), F.log(cap).alias("log_cap"))
+        .select("ticker", "trade_date", move.alias("move"), F.log(cap).alias("log_cap"))
     )
-    move = F.greatest(F.lit(-_MAX_MOVE), F.least("total_return", F.lit(_MAX_MOVE)))
-    sized = returns_with_actions(closes, actions).join(caps, ["ticker", "previous_date"])
-    return sized.select("ticker", "trade_date", move.alias("move"), "log_cap")
 
 
 def daily_fits(observations: DataFrame) -> DataFrame:

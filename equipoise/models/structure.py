@@ -7,9 +7,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equipoise.calendar import Calendar
-from equipoise.operators.frames import local_frame
-from equipoise.operators.vectors import dot, gram_matrix
+from equipoise.calendars import Calendar
+from equipoise.operators.common.frames import local_frame
+from equipoise.operators.stats.vectors import dot, gram_matrix
 
 
 def clustered(vectors: DataFrame, clusters: int, seed: int = 0) -> DataFrame:

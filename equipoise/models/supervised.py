@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 
 def assembled(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``features`` vector that Spark's estimators read."""
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
 
 

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equipoise.operators.frames import local_frame
-from equipoise.operators.vectors import gram_matrix
+from equipoise.operators.common.frames import local_frame
+from equipoise.operators.stats.vectors import gram_matrix
 from equipoise.sources.scratch import materialize
 
 _MIN_WEIGHT = 1e-6

@@ -6,8 +6,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equipoise.operators.kernels import smallest_linked
-from equipoise.operators.skew import salted_join
+from equipoise.operators.common.kernels import smallest_linked
+from equipoise.operators.common.skew import salted_join
 from equipoise.sources.scratch import materialize
 
 

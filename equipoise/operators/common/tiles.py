@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from equipoise.operators.skew import salted_join
+from equipoise.operators.common.skew import salted_join
 
 BLOCK_SIZE = 1000
 

@@ -11,11 +11,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.operators.actions import with_split_factor
-from equipoise.operators.components import connected_components
-from equipoise.operators.days import in_date_order
-from equipoise.operators.levels import rows_of_members
-from equipoise.operators.panel import as_then_known
+from equipoise.operators.common.components import connected_components
+from equipoise.operators.common.days import in_date_order
+from equipoise.operators.index.panel import as_then_known
+from equipoise.operators.market.actions import with_split_factor
 
 
 def security_aliases(renames: DataFrame) -> DataFrame:
@@ -70,39 +69,37 @@ def security_caps(
     """The closes of securities then on a list, with the ``market_cap`` then known.
 
     Closes and counts are both restated in today's shares, so that a split between two lookups
-    does not move the cap. Later splits cancel out of the product.
+    does not move the cap. Later splits cancel out of the product. ``closes`` have their session's
+    ``day_number``, and get that of the security's ``next_quote``.
     """
-    factor = F.col("factor")
-    prices = with_split_factor(closes, actions).withColumn("close", F.col("close") / factor)
+    factor, history = F.col("factor"), Window.partitionBy("ticker").orderBy("trade_date")
+    prices = with_split_factor(closes, actions).withColumns(
+        {"close": F.col("close") / factor, "next_quote": F.lead("day_number").over(history)}
+    )
     counts = with_split_factor(shares, actions, "date").withColumn(
         "shares_outstanding", F.col("shares_outstanding") * factor
     )
     return as_then_known(prices.drop("factor"), list_moves, counts.drop("factor"))
 
 
-def candidates(
-    closes: DataFrame, caps: DataFrame, sessions: DataFrame, max_halt_sessions: int
-) -> DataFrame:
+def candidates(caps: DataFrame, sessions: DataFrame, max_halt_sessions: int) -> DataFrame:
     """Per session ``date``, one security per company that could be held through that session.
 
     A cap qualifies its security for the next session, and for the sessions of a halt that may
     follow. A security that is not quoted again drops out on its delisting date.
     """
-    history = Window.partitionBy("ticker").orderBy("trade_date")
     number = F.col("day_number")
     held_sessions = F.sequence(number + 1, F.least("next_quote", number + 1 + max_halt_sessions))
     session_dates = sessions.select("day_number", F.col("trade_date").alias("date"))
     is_gone = F.col("next_quote").isNull() & (F.col("date") >= F.col("delisted_on"))
-    largest_class = F.min(F.struct((-F.col("market_cap")).alias("smallness"), "ticker"))
+    share_class = F.struct(-F.col("market_cap"), "ticker", "symbol", "market_cap")
     return (
-        closes.join(F.broadcast(sessions), "trade_date")
-        .select("ticker", "trade_date", number, F.lead(number).over(history).alias("next_quote"))
-        .join(caps, ["ticker", "trade_date"])
-        .withColumn("day_number", F.explode(held_sessions))
+        caps.withColumn("day_number", F.explode(held_sessions))
         .join(F.broadcast(session_dates), "day_number")
         .where(~F.coalesce(is_gone, F.lit(False)))
         .groupBy("date", "company")
-        .agg(largest_class["ticker"].alias("ticker"), F.max("market_cap").alias("market_cap"))
+        .agg(F.min(share_class).alias("largest"))
+        .select("date", "largest.ticker", "largest.symbol", "largest.market_cap")
     )
 
 
@@ -114,9 +111,8 @@ def unbroken_levels(
     A member without a return is halted and counts with zero. Closed days have no members and
     repeat the level.
     """
-    moves = rows_of_members(returns, members).withColumnRenamed("trade_date", "date")
     sessions = (
-        members.join(moves, ["date", "ticker"], "left")
+        members.join(returns.withColumnRenamed("trade_date", "date"), ["date", "ticker"], "left")
         .groupBy("date")
         .agg(
             F.avg(F.zeroifnull("total_return")).alias("daily_return"),

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equipoise.functions.numbers import is_positive
-from equipoise.operators.levels import chain_levels, growth_by, largest_first, with_yesterday
-from equipoise.operators.skew import salted_join
-from equipoise.rules import IndexRules
+from equipoise.operators.common.skew import salted_join
+from equipoise.operators.index.carry import carried_forward, supplying_days
+from equipoise.operators.index.levels import chain_levels, daily_growth
+from equipoise.operators.index.members import largest_first, with_moves, with_previous_quote
+from equipoise.operators.index.panel import usable
+from equipoise.scope import IndexRules, Scope
+from equipoise.sources.scratch import materialize
 
 # A list entry meets a ticker's whole history, and a spec a list's, so a key that has this few
 # rows already makes a full task.
 _LISTS_PER_TASK = 5_000
-_SPECS_PER_TASK = 200
+_SPECS_PER_TASK = 100
 
 
 def checked_specs(specs: DataFrame, defaults: IndexRules) -> DataFrame:
@@ -29,25 +33,28 @@ def checked_specs(specs: DataFrame, defaults: IndexRules) -> DataFrame:
     ).withColumn("problem", problem)
 
 
-def family_members(specs: DataFrame, lists: DataFrame, panel: DataFrame) -> DataFrame:
+def family_members(
+    specs: DataFrame, lists: DataFrame, quotes: DataFrame, scope: Scope
+) -> DataFrame:
     """``index_id``, ``date``, ``ticker``, ``rank`` and ``ratio`` for the sound ``specs``.
 
-    A list is ranked once per date however many indices it carries, and only as deep as its
-    largest index goes. That window is bounded, because a list comes from a single page.
+    A list is ranked once per trading day however many indices it carries, and only as deep as
+    its largest index goes. That window is bounded, because a list comes from a single page.
     """
+    quotes = materialize(with_previous_quote(quotes).drop("shares_outstanding"), "quotes")
     sound = specs.where(F.col("problem").isNull())
     depths = sound.groupBy("url").agg(F.max("top_n").alias("depth"))
     entries = lists.select("url", "ticker").join(depths, "url")
-    moves = with_yesterday(panel).select("date", "ticker", "market_cap", "ratio")
-    list_and_date = Window.partitionBy("url", "date").orderBy(*largest_first())
+    list_and_day = Window.partitionBy("url", "trade_date").orderBy(*largest_first())
     leaders = (
-        salted_join(entries, moves, ["ticker"], "url", rows_per_task=_LISTS_PER_TASK)
-        .withColumn("rank", F.row_number().over(list_and_date))
+        salted_join(entries, usable(quotes), ["ticker"], "url", rows_per_task=_LISTS_PER_TASK)
+        .withColumn("rank", F.row_number().over(list_and_day))
         .where(F.col("rank") <= F.col("depth"))
     )
+    seats = salted_join(sound, leaders, ["url"], "index_id", rows_per_task=_SPECS_PER_TASK)
     has_started = F.col("start_date").isNull() | (F.col("date") >= F.col("start_date"))
     return (
-        salted_join(sound, leaders, ["url"], "index_id", rows_per_task=_SPECS_PER_TASK)
+        with_moves(carried_forward(seats, supplying_days(quotes, scope)))
         .where((F.col("rank") <= F.col("top_n")) & has_started)
         .select("index_id", "date", "ticker", "rank", "ratio")
     )
@@ -55,7 +62,8 @@ def family_members(specs: DataFrame, lists: DataFrame, panel: DataFrame) -> Data
 
 def family_levels(members: DataFrame, specs: DataFrame) -> DataFrame:
     """``value`` and number of ``members`` per index and date, each from its own base value."""
-    days = growth_by(members, ["index_id"]).join(specs.select("index_id", "base_value"), "index_id")
+    bases = specs.select("index_id", "base_value")
+    days = daily_growth(members, ["index_id"]).join(bases, "index_id")
     return chain_levels(days, F.col("base_value"), ["index_id"])
 
 

@@ -7,44 +7,41 @@ from pyspark.sql import functions as F
 
 from equipoise.functions.arrays import scan
 from equipoise.functions.dates import month_of
-from equipoise.operators.days import numbered_days
-from equipoise.operators.levels import rows_of_members, select_members
+from equipoise.operators.common.days import numbered_days
 
 
-def buffered_members(panel: DataFrame, top_n: int, stay_rank: int) -> DataFrame:
-    """Members that stay while they rank ``stay_rank`` or better; vacancies go to the best others.
+def buffered_members(leaders: DataFrame, top_n: int) -> DataFrame:
+    """Members that stay while they are among the ranked ``leaders``; the best others fill up.
 
-    Each date depends on the one before, but only on its ``stay_rank`` leaders. Those are picked
-    in parallel, which leaves one short list per date to fold in order.
+    Each date depends on the one before, but only through its leaders, of which there are a few
+    more than ``top_n``. They are picked in parallel, which leaves one short list per date to
+    fold in order.
     """
-    if stay_rank < top_n:
-        raise ValueError(f"stay_rank {stay_rank} must be at least top_n {top_n}")
 
-    def state(date: Column, leaders: Column, stayers: Column) -> Column:
-        members = F.slice(F.array_union(stayers, leaders), 1, top_n)
-        parts = {"date": date, "leaders": leaders, "stayers": stayers, "members": members}
+    def state(date: Column, ranking: Column, stayers: Column) -> Column:
+        members = F.slice(F.array_union(stayers, ranking), 1, top_n)
+        parts = {"date": date, "ranking": ranking, "stayers": stayers, "members": members}
         return F.struct(*[part.alias(name) for name, part in parts.items()])
 
     def step(before: Column, today: Column) -> Column:
-        stayers = F.array_intersect(today["leaders"], before["members"])
-        return state(today["date"], today["leaders"], stayers)
+        stayers = F.array_intersect(today["ranking"], before["members"])
+        return state(today["date"], today["ranking"], stayers)
 
     nobody = F.array().cast("array<string>")
     start = state(F.lit(None).cast("date"), nobody, nobody)
     by_rank = F.sort_array(F.collect_list(F.struct("rank", "ticker")))["ticker"]
     ticker = F.col("ticker")
     return (
-        select_members(panel, stay_rank)
-        .groupBy("date")
-        .agg(by_rank.alias("leaders"))
-        .agg(F.sort_array(F.collect_list(F.struct("date", "leaders"))).alias("days"))
+        leaders.groupBy("date")
+        .agg(by_rank.alias("ranking"))
+        .agg(F.sort_array(F.collect_list(F.struct("date", "ranking"))).alias("days"))
         .where(F.size("days") > 0)
         .select(F.inline(scan(F.col("days"), start, step)))
         .withColumn("ticker", F.explode("members"))
         .select(
             "date",
             ticker,
-            F.array_position("leaders", ticker).cast("int").alias("rank"),
+            F.array_position("ranking", ticker).cast("int").alias("rank"),
             (~F.array_contains("stayers", ticker)).alias("is_new"),
         )
     )
@@ -58,11 +55,10 @@ def size_weights(members: DataFrame, limit: float) -> DataFrame:
     members to respect the limit get equal weights.
     """
     day = Window.partitionBy("date")
-    by_size = day.orderBy("rank")
-    larger = F.row_number().over(by_size) - 1
-    this_and_smaller = by_size.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    scale = (1 - larger * limit) / F.sum("market_cap").over(this_and_smaller)
+    smallest_first = day.orderBy(F.desc("rank"))
     count = F.count("*").over(day)
+    larger = count - F.row_number().over(smallest_first)
+    scale = (1 - larger * limit) / F.sum("market_cap").over(smallest_first)
     capped = F.least(F.lit(limit), F.max("scale").over(day) * F.col("market_cap"))
     weight = F.when(count > math.floor(1 / limit), capped).otherwise(1 / count)
     sized = members.where(F.col("market_cap") > 0).withColumn("scale", scale)
@@ -87,36 +83,6 @@ def spells(members: DataFrame) -> DataFrame:
     )
 
 
-def trades(members: DataFrame, panel: DataFrame) -> DataFrame:
-    """Each holding's weight before and after the rebalance that restores equal weights.
-
-    Overnight a holding drifts with its close, or not at all unless both closes are above zero.
-    """
-    day = Window.partitionBy("date")
-    carried = (
-        members.join(F.broadcast(numbered_days(members)), "date")
-        .where(F.col("next_day").isNotNull())
-        .select(F.col("next_day").alias("date"), "ticker", F.col("close").alias("close_before"))
-        .join(rows_of_members(panel, members), ["date", "ticker"], "left")
-    )
-    close, close_before = F.col("close"), F.col("close_before")
-    drift = F.when((close > 0) & (close_before > 0), close / close_before).otherwise(1.0)
-    before = carried.select("date", "ticker", (drift / F.sum(drift).over(day)).alias("before"))
-    after = members.select("date", "ticker", (1 / F.count("*").over(day)).alias("after"))
-    action = (
-        F.when(F.col("before").isNull(), "enter")
-        .when(F.col("after").isNull(), "exit")
-        .otherwise("stay")
-    )
-    return before.join(after, ["date", "ticker"], "full").select(
-        "date",
-        "ticker",
-        action.alias("action"),
-        F.zeroifnull("before").alias("weight_before"),
-        F.zeroifnull("after").alias("weight_after"),
-    )
-
-
 def monthly_attribution(returns: DataFrame, group: str) -> DataFrame:
     """Split each month's summed index returns by ``group``, a column of the member returns."""
     share = F.col("daily_return") / F.count("*").over(Window.partitionBy("date"))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.functions.numbers import is_positive
-from equipoise.operators.levels import select_members
-from equipoise.operators.trades import with_trade_date
-from equipoise.rules import IndexRules
+from equipoise.operators.index.members import largest
+from equipoise.operators.market.trades import with_trade_date
+from equipoise.scope import IndexRules
 
 FIRST_MARK = timedelta(hours=10)
 MARK_STEP = timedelta(minutes=30)
@@ -58,7 +58,7 @@ def levels_at_marks(
         .withColumn("market_cap", price * F.col("shares_outstanding"))
     )
     marks = (
-        select_members(candidates, rules.top_n, ["mark_number"])
+        largest(candidates, rules.top_n, ["date", "mark_number"])
         .groupBy("date", "mark_number")
         .agg(
             F.avg(price / F.col("close")).alias("growth"),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from equipoise.functions.dates import periods_of
 from equipoise.functions.numbers import percent_change
-from equipoise.operators.days import in_date_order
-from equipoise.operators.frames import stacked
+from equipoise.operators.common.days import in_date_order
+from equipoise.operators.common.frames import stacked
 
 
 def daily_moves(levels: DataFrame) -> DataFrame:

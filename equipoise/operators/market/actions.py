@@ -1,13 +1,13 @@
 """Splits, dividends and symbol changes, and what they do to a price history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equipoise.functions.numbers import is_finite, is_positive
-from equipoise.operators.bars import latest_bars
-from equipoise.operators.components import connected_components
-from equipoise.operators.frames import stacked
-from equipoise.operators.skew import salted_join
+from equipoise.operators.common.components import connected_components
+from equipoise.operators.common.frames import stacked
+from equipoise.operators.common.skew import salted_join
+from equipoise.operators.market.bars import latest_bars
 
 
 def cash_and_splits(notices: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def cash_and_splits(notices: DataFrame) -> DataFrame:
     """
     kind = F.col("kind")
 
-    def amount(name: str):
+    def amount(name: str) -> Column:
         latest = F.max_by("amount", F.when(kind == name, F.col("action_id")))
         return F.when(is_positive(latest), latest).alias(name)
 
@@ -60,7 +60,13 @@ def returns_with_actions(closes: DataFrame, actions: DataFrame) -> DataFrame:
     proceeds = (F.col("close") + F.col("dividend")) * F.col("split_factor")
     total_return = (proceeds / F.col("previous_close") - 1).alias("total_return")
     return steps.select(
-        "ticker", "trade_date", "previous_date", "split_factor", "dividend", total_return
+        "ticker",
+        "trade_date",
+        "previous_date",
+        "previous_close",
+        "split_factor",
+        "dividend",
+        total_return,
     )
 
 

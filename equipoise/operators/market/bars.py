@@ -28,6 +28,7 @@ def latest_bars(bars: DataFrame) -> DataFrame:
 
 
 def latest_closes(bars: DataFrame) -> DataFrame:
+    """The ``close`` of the latest fetch of each ticker and day, whatever it holds."""
     return latest_bars(bars).select(*BAR_KEY, "close")
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.functions.numbers import is_positive
-from equipoise.operators.bars import BAR_KEY, latest_bars
-from equipoise.operators.days import in_date_order
+from equipoise.operators.common.days import in_date_order
+from equipoise.operators.market.bars import BAR_KEY, latest_bars
 from equipoise.sources.scratch import materialize
 
 _RANGE_TOLERANCE = 0.01
@@ -38,8 +38,12 @@ def full_sessions(closes: DataFrame, min_coverage: float = 0.5) -> DataFrame:
     )
 
 
-def session_closes(bars: DataFrame) -> DataFrame:
-    """The trusted closes of full sessions, ready to be read several times."""
-    closes = materialize(trusted_closes(bars), "closes")
-    sessions = materialize(full_sessions(closes), "sessions")
-    return closes.join(F.broadcast(sessions), "trade_date", "left_semi")
+def in_full_sessions(closes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The closes of full sessions with their ``day_number``, and those numbered sessions.
+
+    Both are materialized, to be read several times.
+    """
+    closes = materialize(closes, "closes")
+    number = F.row_number().over(in_date_order("trade_date"))
+    sessions = materialize(full_sessions(closes).withColumn("day_number", number), "sessions")
+    return closes.join(F.broadcast(sessions), "trade_date"), sessions

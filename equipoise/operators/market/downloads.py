@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from equipoise.functions.arrays import evaluated_once
 from equipoise.functions.dates import iso_date
 from equipoise.functions.numbers import is_finite
-from equipoise.operators.bars import BAR_KEY
+from equipoise.operators.market.bars import BAR_KEY
 
 CLOSE_FIELD = "Close"
 _HEADER_LINES = 2

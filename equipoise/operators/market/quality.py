@@ -1,12 +1,13 @@
 """Checks on delivered bars: impossible values, revisions, gaps, frozen quotes and wild moves."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.functions.numbers import finite_or_null
-from equipoise.operators.bars import BAR_KEY, PRICES, finite_closes, without_nan
-from equipoise.operators.days import numbered_days
-from equipoise.operators.sequences import daily_runs, timed_runs
+from equipoise.functions.numbers import finite_or_null, is_positive
+from equipoise.operators.common.days import numbered_days
+from equipoise.operators.common.sequences import daily_runs, timed_runs
+from equipoise.operators.market.actions import with_split_factor
+from equipoise.operators.market.bars import BAR_KEY, PRICES, finite_closes, without_nan
 
 
 def with_faults(bars: DataFrame) -> DataFrame:
@@ -28,6 +29,7 @@ def with_faults(bars: DataFrame) -> DataFrame:
 
 
 def fault_counts(faulty_bars: DataFrame) -> DataFrame:
+    """The number of ``bars`` with each ``fault``."""
     faults = faulty_bars.select(F.explode(F.split("faults", ",")).alias("fault"))
     return faults.groupBy("fault").agg(F.count("*").alias("bars"))
 
@@ -95,3 +97,48 @@ def outlying_returns(returns: DataFrame, max_score: float, min_returns: int) ->
         .where((F.col("returns") >= min_returns) & (F.abs("score") > max_score))
         .select("ticker", "trade_date", "total_return", "score")
     )
+
+
+def unexplained_splits(
+    returns: DataFrame, shares: DataFrame, actions: DataFrame, min_ratio: float, tolerance: float
+) -> DataFrame:
+    """Days on which the price fell by the factor by which the share count rose, or the reverse.
+
+    ``shares`` has one count per ticker and ``date`` of lookup. The splits in ``actions`` are
+    taken out of both sides first, so only those without a usable notice remain.
+    """
+
+    def is_jump(ratio: str) -> Column:
+        return ~F.col(ratio).between(1 / min_ratio, min_ratio)
+
+    history = Window.partitionBy("ticker").orderBy("date")
+    count = F.col("shares_outstanding") * F.col("factor")
+    count_jumps = (
+        with_split_factor(shares.where(is_positive(F.col("shares_outstanding"))), actions, "date")
+        .withColumn("counted_before", F.lag("date").over(history))
+        .withColumn("share_ratio", F.try_divide(count, F.lag(count).over(history)))
+        .where(is_jump("share_ratio"))
+    )
+    in_between = (F.col("trade_date") > F.col("counted_before")) & (
+        F.col("previous_date") < F.col("date")
+    )
+    return (
+        returns.withColumn("price_ratio", F.try_divide(F.lit(1), 1 + F.col("total_return")))
+        .where(is_jump("price_ratio"))
+        .join(count_jumps, "ticker")
+        .where(in_between & (F.abs(F.try_divide("price_ratio", "share_ratio") - 1) <= tolerance))
+        .withColumnRenamed("date", "counted_on")
+        .select("ticker", "trade_date", "counted_on", "price_ratio", "share_ratio")
+    )
+
+
+def closes_against_trades(last_trades: DataFrame, closes: DataFrame, tolerance: float) -> DataFrame:
+    """Add to each day's ``last_price`` the ``close``, its ``deviation`` and a ``status``."""
+    deviation = F.try_divide("close", "last_price") - 1
+    status = (
+        F.when(F.isnull("close"), "no_close")
+        .when(F.abs(deviation) > tolerance, "differs")
+        .otherwise("agrees")
+    )
+    compared = last_trades.join(closes, BAR_KEY, "left")
+    return compared.withColumns({"deviation": deviation, "status": status})

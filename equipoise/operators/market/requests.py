@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equipoise.functions.dates import iso_date
-from equipoise.operators.days import in_date_order
+from equipoise.operators.common.days import in_date_order
 
 
 def requested_days(requests: DataFrame) -> DataFrame:

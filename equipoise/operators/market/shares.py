@@ -1,16 +1,18 @@
 """Share counts and company facts, decoded from landed JSON lookups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.functions.arrays import evaluated_once
 from equipoise.functions.json import json_member, json_number, json_object, json_string
-from equipoise.operators.frames import stacked
-from equipoise.operators.sequences import timed_runs, with_previous
-from equipoise.operators.skew import salted_join
-from equipoise.operators.universe import HTTP_OK
+from equipoise.operators.common.frames import stacked
+from equipoise.operators.common.sequences import timed_runs, with_previous
+from equipoise.operators.common.skew import salted_join
+from equipoise.operators.market.universe import HTTP_OK
 
+# The keys of an answer that hold the share count and the freely traded percentage of it.
 SHARES_KEY = "sharesOutstanding"
+FREE_FLOAT_KEY = "floatPercent"
 
 
 def company_facts(payloads: DataFrame) -> DataFrame:
@@ -33,13 +35,25 @@ def share_lookups(payloads: DataFrame) -> DataFrame:
     A lookup is good if it gives a JSON number other than zero; a bad one has a null count.
     Decoding comes before any shuffle, so the bulky payloads never cross the network.
     """
-    count = F.nullif(json_number(F.col("answer")[SHARES_KEY]), F.lit(0.0))
     return _decoded(payloads, SHARES_KEY).select(
-        "ticker", "fetched_at", "status", count.alias("shares_outstanding")
+        "ticker", "fetched_at", "status", _share_count().alias("shares_outstanding")
+    )
+
+
+def free_float_lookups(payloads: DataFrame) -> DataFrame:
+    """Like :func:`share_lookups`, counting only the shares that trade freely.
+
+    Without a percentage above 0 and up to 100, all shares are taken to trade freely.
+    """
+    percent = json_number(F.col("answer")[FREE_FLOAT_KEY])
+    free_part = F.when((percent > 0) & (percent <= 100), percent / 100).otherwise(1.0)
+    return _decoded(payloads, SHARES_KEY, FREE_FLOAT_KEY).select(
+        "ticker", "fetched_at", "status", (_share_count() * free_part).alias("shares_outstanding")
     )
 
 
 def good_lookups(lookups: DataFrame) -> DataFrame:
+    """The lookups that gave a count."""
     good = lookups.where(F.col("shares_outstanding").isNotNull())
     return good.select("ticker", "shares_outstanding", "fetched_at")
 
@@ -83,16 +97,22 @@ def share_periods(lookups: DataFrame) -> DataFrame:
     )
 
 
+def unseen_lookups(lookups: DataFrame, known: DataFrame, seen_until: str) -> DataFrame:
+    """The distinct lookups made after the time that ``known`` holds for their ticker, if any."""
+    cutoffs = known.select("ticker", F.col(seen_until).alias("seen_until"))
+    compared = salted_join(lookups.distinct(), cutoffs, ["ticker"], "fetched_at", "left")
+    is_new = F.isnull("seen_until") | (F.col("fetched_at") > F.col("seen_until"))
+    return compared.where(is_new).drop("seen_until")
+
+
 def large_share_changes(known: DataFrame, lookups: DataFrame, one_part_in: int = 20) -> DataFrame:
     """Good lookups whose count moved by more than one part in twenty, or as many as given.
 
     ``known`` holds each ticker's last good lookup so far. Lookups up to that one have been
     judged already and give no row.
     """
-    cutoffs = known.select("ticker", F.col("fetched_at").alias("known_until"))
-    fresh = salted_join(good_lookups(lookups).distinct(), cutoffs, ["ticker"], "fetched_at", "left")
-    fresh = fresh.where(F.coalesce(F.col("fetched_at") > F.col("known_until"), F.lit(True)))
-    history = good_lookups(known).unionByName(good_lookups(fresh))
+    fresh = unseen_lookups(good_lookups(lookups), known, "fetched_at")
+    history = good_lookups(known).unionByName(fresh)
     before, after = F.col("previous.shares_outstanding"), F.col("shares_outstanding")
     return (
         with_previous(history, ["ticker"], ["fetched_at"], "shares_outstanding")
@@ -101,42 +121,53 @@ def large_share_changes(known: DataFrame, lookups: DataFrame, one_part_in: int =
     )
 
 
-def refreshed_cache(cache: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Merge a batch of distinct lookups into cached counts; batches come oldest first.
+def cache_updates(lookups: DataFrame, batch: str) -> DataFrame:
+    """Reduce distinct lookups to one cache row per ticker and value of the column ``batch``.
 
-    A cache row has a ticker's last good lookup, the number of ``failures_since``, and
-    ``last_failure_at``, which keeps a batch that is merged twice from counting twice.
+    A cache row has the last good lookup, if any, the number of ``failures_since``, and
+    ``checked_at``, the time of the last lookup of either kind. ``lookups`` is read more than once.
     """
-    entries = (
-        stacked(cache, good_lookups(lookups))
-        .groupBy("ticker")
+    keys = ["ticker", batch]
+    last_good = lookups.dropna(subset="shares_outstanding").groupBy(*keys)
+    last_good = last_good.agg(F.max("fetched_at").alias("good_at"))
+    is_later = F.isnull("good_at") | (F.col("fetched_at") > F.col("good_at"))
+    count = F.when(F.col("fetched_at") == F.col("good_at"), F.col("shares_outstanding"))
+    return (
+        salted_join(lookups, last_good, keys, "fetched_at", "left")
+        .groupBy(*keys)
         .agg(
-            F.max_by("shares_outstanding", "fetched_at").alias("shares_outstanding"),
-            *[F.max(c).alias(c) for c in ("fetched_at", "failures_since", "last_failure_at")],
-        )
-    )
-    still_failing = F.col("last_failure_at") > F.col("fetched_at")
-    entries = entries.withColumn(
-        "failures_since", F.when(still_failing, F.col("failures_since")).otherwise(0)
-    )
-    seen = entries.select("ticker", F.greatest("fetched_at", "last_failure_at").alias("seen_until"))
-    new_failures = (
-        salted_join(failed_lookups(lookups), seen, ["ticker"], "fetched_at")
-        .where(F.col("fetched_at") > F.col("seen_until"))
-        .select(
-            "ticker", F.col("fetched_at").alias("last_failure_at"), F.lit(1).alias("failures_since")
+            F.max(count).alias("shares_outstanding"),
+            F.max("good_at").alias("fetched_at"),
+            F.count_if(is_later).alias("failures_since"),
+            F.max("fetched_at").alias("checked_at"),
         )
     )
+
+
+def refreshed_cache(cache: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge one batch of :func:`cache_updates`, made from lookups later than the cached ones.
+
+    A good lookup replaces the count and its failures; bad ones only add to the failures.
+    """
+    failures = F.col("failures_since")
+    further_failures = F.sum(F.when(F.isnull("fetched_at"), failures).otherwise(0))
     return (
-        stacked(entries, new_failures)
+        stacked(cache, updates)
         .groupBy("ticker")
         .agg(
-            *[F.max(c).alias(c) for c in ("shares_outstanding", "fetched_at", "last_failure_at")],
-            F.sum("failures_since").alias("failures_since"),
+            F.max_by("shares_outstanding", "fetched_at").alias("shares_outstanding"),
+            F.max("fetched_at").alias("fetched_at"),
+            (F.max_by(failures, "fetched_at") + further_failures).alias("failures_since"),
+            F.max("checked_at").alias("checked_at"),
         )
+        .dropna(subset="shares_outstanding")
     )
 
 
+def _share_count() -> Column:
+    return F.nullif(json_number(F.col("answer")[SHARES_KEY]), F.lit(0.0))
+
+
 def _decoded(payloads: DataFrame, *keys: str) -> DataFrame:
     """Add the ``answer`` under ``keys`` and a ``status``: ok, http_error or malformed."""
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)

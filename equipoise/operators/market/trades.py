@@ -5,20 +5,32 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.calendar import Calendar
+from equipoise.calendars import Calendar
 from equipoise.functions.dates import clock_seconds
 from equipoise.functions.numbers import is_positive, positive_or_zero
-from equipoise.operators.bars import positive_closes
-from equipoise.operators.skew import salted_join
+from equipoise.operators.common.skew import salted_join
+from equipoise.operators.market.bars import positive_closes
 
 # One trade as a value that sorts by time, then by id.
 TRADE_TYPE = "struct<traded_at: timestamp_ntz, trade_id: bigint, price: double>"
 
 
 def with_trade_date(trades: DataFrame) -> DataFrame:
+    """Add the ``trade_date`` on which each trade took place."""
     return trades.withColumn("trade_date", F.col("traded_at").cast("date"))
 
 
+def closing_trades(trades: DataFrame) -> DataFrame:
+    """The ``last_price`` per ticker and day. Trades agreed off the order book set no price."""
+    is_off_book = F.array_contains("conditions", "off_book").eqNullSafe(True)
+    last = F.max(F.struct("traded_at", "trade_id", "price"))
+    return (
+        with_trade_date(trades.where(is_positive(F.col("price")) & ~is_off_book))
+        .groupBy("trade_date", "ticker")
+        .agg(last["traded_at"].alias("last_trade_at"), last["price"].alias("last_price"))
+    )
+
+
 def with_problem(trades: DataFrame, max_delay: timedelta) -> DataFrame:
     """Add the ``problem`` that keeps a trade out of the bars; null for a sound one."""
     problem = (

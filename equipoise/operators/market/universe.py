@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from equipoise.functions import html
 from equipoise.functions.arrays import evaluated_once
-from equipoise.operators.sequences import with_previous
+from equipoise.operators.common.sequences import with_previous
 
 SYMBOL_HEADER = "Symbol"
 HTTP_OK = 200
@@ -33,6 +33,7 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
 
 
 def unusable_pages(pages: DataFrame) -> DataFrame:
+    """The pages from which no list can be read, each with its ``problem``."""
     inspected = inspect_pages(pages).where(F.col("problem").isNotNull())
     return inspected.select("page_id", "url", "fetched_at", "http_status", "problem")
 

@@ -8,17 +8,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equipoise.operators.components import connected_components
-from equipoise.operators.kernels import (
+from equipoise.operators.common.components import connected_components
+from equipoise.operators.common.kernels import (
     differing_bits,
     matching_pairs,
     pairwise_moments,
     smallest_linked,
 )
-from equipoise.operators.skew import salted_join
-from equipoise.operators.tiles import BLOCK_SIZE, tiles
-from equipoise.operators.universe import universe_of
-from equipoise.operators.vectors import dot, sparse_series
+from equipoise.operators.common.skew import salted_join
+from equipoise.operators.common.tiles import BLOCK_SIZE, tiles
+from equipoise.operators.market.universe import universe_of
+from equipoise.operators.stats.vectors import dot, sparse_series
 from equipoise.sources.scratch import materialize
 
 _PAIR = "ticker_a string, ticker_b string"

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from equipoise.calendars import Calendar
 from equipoise.functions.dates import month_of
 from equipoise.functions.numbers import quantile_group
-from equipoise.operators.days import numbered_days
-from equipoise.operators.frames import stacked
-from equipoise.operators.levels import largest_first
-from equipoise.operators.ranking import ranked
+from equipoise.operators.common.days import numbered_days
+from equipoise.operators.common.frames import stacked
+from equipoise.operators.common.ranking import ranked
+from equipoise.operators.index.members import largest_first
 from equipoise.sources.scratch import materialize
 
 ALL = "All"
@@ -39,39 +40,37 @@ def breadth(closes: DataFrame, lookback_bars: int) -> DataFrame:
     return days.agg(*[F.count_if(name).alias(name) for name in signals])
 
 
-def cap_totals(panel: DataFrame, members: DataFrame) -> DataFrame:
-    """Positive caps per date by ``venue`` and ``sector``, with subtotals and the index's part.
+def cap_totals(quotes: DataFrame, members: DataFrame) -> DataFrame:
+    """Positive caps per trading day by ``venue`` and ``sector``, with the part of ``members``.
 
-    The panel is summed once at the finest grain, and only those sums are expanded to subtotals.
+    The quotes are summed once at the finest grain, and only those sums are expanded to
+    subtotals. A group without a positive cap has zero ``tickers``.
     """
-    seats = members.select("date", "ticker", F.col("market_cap").alias("member_cap"))
+    cell = ["trade_date", "venue", "sector"]
+    cap = F.when(F.col("market_cap") > 0, F.col("market_cap"))
     cells = (
-        panel.where(F.col("market_cap") > 0)
-        .join(seats, ["date", "ticker"], "left")
-        .groupBy("date", "venue", "sector")
+        stacked(quotes.select(*cell, cap.alias("cap")), members.select(*cell, cap.alias("held")))
+        .groupBy(*cell)
         .agg(
-            F.count("*").alias("tickers"),
-            F.sum("market_cap").alias("market_cap"),
-            F.count("member_cap").alias("members"),
-            F.sum("member_cap").alias("member_cap"),
+            F.count("cap").alias("tickers"),
+            F.sum("cap").alias("market_cap"),
+            F.count("held").alias("members"),
+            F.sum("held").alias("member_cap"),
         )
     )
-    sets = [["date", *columns] for columns in BREAKDOWNS.values()]
-    totals = cells.groupingSets(sets, "date", "venue", "sector").agg(
+    sets = [["trade_date", *columns] for columns in BREAKDOWNS.values()]
+    totals = cells.groupingSets(sets, *cell).agg(
         F.get(F.lit(list(BREAKDOWNS)), F.grouping_id().cast("int")).alias("breakdown"),
         *[F.sum(name).alias(name) for name in ("tickers", "market_cap", "members", "member_cap")],
     )
-    index_share = (F.zeroifnull("member_cap") / F.col("market_cap")).alias("index_share")
-    return totals.fillna(ALL, ["venue", "sector"]).select(
-        "date", "breakdown", "venue", "sector", "tickers", "market_cap", "members", index_share
-    )
+    index_share = F.least(F.try_divide(F.zeroifnull("member_cap"), "market_cap"), F.lit(1.0))
+    return totals.fillna(ALL, ["venue", "sector"]).withColumn("index_share", index_share)
 
 
 def decile_transitions(panel: DataFrame) -> DataFrame:
     """How many stocks moved between size deciles from month end to month end; 0 means absent."""
-    last_dates = panel.groupBy(month_of(F.col("date"))).agg(F.max("date").alias("date"))
-    month_ends = F.broadcast(materialize(numbered_days(last_dates), "month-ends"))
-    caps = panel.select("date", "ticker", "market_cap").join(month_ends, "date")
+    month_ends = numbered_days(Calendar.of(panel).month_ends().frame(panel.sparkSession))
+    caps = panel.select("date", "ticker", "market_cap").join(F.broadcast(month_ends), "date")
     sizes = ranked(caps, ["date"], largest_first())
     decile = quantile_group(F.col("rank"), F.col("group_size"), 10)
     departures = sizes.where(F.col("next_day").isNotNull()).select(
@@ -96,7 +95,8 @@ def momentum_quintiles(returns: DataFrame, formation_months: int) -> DataFrame:
     counts as unchanged if it has none in the month it is held.
     """
     months = returns.groupBy("ticker", month_of(F.col("trade_date")).alias("month"))
-    monthly = materialize(months.agg(F.product(1 + F.col("total_return")).alias("growth")), "months")
+    growth = F.product(1 + F.col("total_return")).alias("growth")
+    monthly = materialize(months.agg(growth), "months")
 
     history = Window.partitionBy("ticker").orderBy("month")
     back, next_month = formation_months - 1, F.add_months("month", 1)

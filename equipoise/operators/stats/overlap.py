@@ -10,8 +10,8 @@ of all lists adds two candidates to each of them.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.operators.ranking import top_rows
-from equipoise.operators.skew import salted_join
+from equipoise.operators.common.ranking import top_rows
+from equipoise.operators.common.skew import salted_join
 from equipoise.sources.scratch import materialize
 
 _FINGERPRINT = ("hash_1", "hash_2")
@@ -31,7 +31,8 @@ def nearest_lists(lists: DataFrame, tier_base: int = 4) -> DataFrame:
 
     similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
     match = F.struct(F.col("other").alias("closest_url"), "shared", similarity.alias("similarity"))
-    best = overlaps.groupBy("url").agg(F.min_by(match, F.struct(-similarity, "other")).alias("best"))
+    most_similar = F.min_by(match, F.struct(-similarity, "other"))
+    best = overlaps.groupBy("url").agg(most_similar.alias("best"))
     return sizes.join(best, "url", "left").select("url", "best.*").fillna(0)
 
 
@@ -67,7 +68,7 @@ def _candidates(entries: DataFrame) -> DataFrame:
 
 
 def _overlaps(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    """Count each pair's ``shared`` tickers by looking up those of the shorter list in the longer."""
+    """Count each pair's ``shared`` tickers by looking the shorter list up in the longer."""
     url, other = F.col("url"), F.col("other")
     is_shorter = F.col("size") <= F.col("other_size")
     pairs = candidates.select(

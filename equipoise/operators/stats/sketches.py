@@ -12,16 +12,15 @@ from equipoise.functions.dates import periods_of
 _LOG_SKETCH_SIZE = 14
 
 
-def cap_quantiles(panel: DataFrame, percents: Sequence[int], rank_error: float) -> DataFrame:
-    """Per date and percent, a cap whose rank is off by at most ``rank_error`` of the tickers."""
+def cap_quantiles(quotes: DataFrame, percents: Sequence[int], rank_error: float) -> DataFrame:
+    """Per trading day and percent, a cap whose rank is off by at most ``rank_error`` of all."""
     fractions = [percent / 100 for percent in percents]
     caps = F.percentile_approx("market_cap", fractions, math.ceil(1 / rank_error))
     return (
-        panel.groupBy("date")
-        .agg(F.count("*").alias("tickers"), caps.alias("market_cap"))
+        quotes.groupBy("trade_date")
+        .agg(F.count("market_cap").alias("tickers"), caps.alias("market_cap"))
         .withColumn("percent", F.lit(list(percents)))
-        .select("date", "tickers", F.inline(F.arrays_zip("percent", "market_cap")))
-        .select("date", "percent", "tickers", "market_cap")
+        .select("trade_date", "tickers", F.inline(F.arrays_zip("percent", "market_cap")))
     )
 
 

@@ -89,6 +89,13 @@ def betas(returns: DataFrame, index_returns: DataFrame, min_observations: int) -
     )
 
 
+def excess_returns(returns: DataFrame, index_returns: DataFrame) -> DataFrame:
+    """Each ticker's ``excess_return`` over the index, on the days on which both have a return."""
+    excess = (F.col("total_return") - F.col("index_return")).alias("excess_return")
+    paired = returns.join(F.broadcast(index_returns), "trade_date")
+    return paired.select("ticker", "trade_date", excess)
+
+
 def estimated_closes(
     gaps: DataFrame, fitted: DataFrame, index_returns: DataFrame, market_days: DataFrame
 ) -> DataFrame:

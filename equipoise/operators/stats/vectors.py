@@ -7,8 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equipoise.calendar import Calendar
-from equipoise.operators.kernels import on_calendar
+from equipoise.calendars import Calendar
+from equipoise.operators.common.kernels import on_calendar
 from equipoise.sources.scratch import materialize
 
 
@@ -73,4 +73,5 @@ def gram_matrix(rows: DataFrame, width: int) -> np.ndarray:
 
 
 def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two arrays of equal length."""
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)

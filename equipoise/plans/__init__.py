@@ -1,7 +1,9 @@
 """Batch jobs: operators wired to landed inputs and to outputs.
 
-Every job is a function ``(spark, data_dir, ...)`` that returns a DataFrame. Where a job takes
-``**scope``, it accepts the ``dates``, ``rules`` and ``known_before`` of
-:class:`equipoise.plans.market.Market`. A job that writes takes ``store_dir`` or ``out_dir``;
-without one it works in scratch space that lasts until Spark exits.
+Every job is a function ``(spark, data_dir, ...)`` that returns a DataFrame. A job that depends on
+the index takes a :class:`equipoise.scope.Scope`. A job that writes takes ``store_dir`` or
+``out_dir``; without one it works in scratch space that lasts until Spark exits.
+
+Tickers are always matched exactly, the latest fetch of a bar replaces the earlier ones, and rows
+that were delivered twice count once.
 """

@@ -1,113 +1,275 @@
 """Jobs that explain the index and describe the market around it."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from equipoise.operators import correlation, cross_section, membership, reports, ticker_stats
-from equipoise.operators.bars import positive_closes
-from equipoise.operators.levels import index_returns, member_returns
-from equipoise.operators.overlap import nearest_lists
-from equipoise.operators.panel import classified
+from pyspark.sql import functions as F
+
+from equipoise.operators.common.days import numbered_days
+from equipoise.operators.index import holdings, rebalancing, reports
+from equipoise.operators.index.carry import on_calendar
+from equipoise.operators.index.members import (
+    index_returns,
+    largest,
+    member_returns,
+    rows_of_members,
+)
+from equipoise.operators.index.panel import classified
+from equipoise.operators.market.bars import positive_closes
+from equipoise.operators.stats import correlation, cross_section, tickers
+from equipoise.operators.stats.overlap import nearest_lists
 from equipoise.plans.market import Market
+from equipoise.scope import DEFAULT_SCOPE, Scope
+
+
+def membership_spells(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Show from when to when each stock was a member.
+
+    Returns:
+        One row per ``ticker`` and stay: ``first_date``, ``last_date``, the number of ``days``,
+        the ``best_rank`` reached, and whether the stay ``is_current``.
+    """
+    return holdings.spells(Market(spark, data_dir, scope).members)
+
+
+def rebalance_trades(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Show what a fund must trade each day to hold the members at equal weights again.
+
+    Returns:
+        One row per ``date`` and ``ticker`` held before or after, with the ``action`` (enter,
+        exit or stay), ``weight_before`` and ``weight_after``.
+    """
+    return rebalancing.daily_trades(Market(spark, data_dir, scope).moves)
 
 
-def membership_spells(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """List each stock's unbroken stays in the index."""
-    return membership.spells(Market(spark, data_dir, **scope).members)
+def turnover_costs(
+    spark: SparkSession, data_dir: str, *, cost_rate: float = 0.001, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Charge ``cost_rate`` on every purchase and sale, to see what daily rebalancing costs.
+
+    Returns:
+        One row per ``date`` with members: the number of ``entries``, the part of the fund
+        ``traded``, the published ``value``, and the ``net_value`` after all costs so far.
+    """
+    market = Market(spark, data_dir, scope)
+    trades = rebalancing.daily_trades(market.moves)
+    return rebalancing.levels_after_costs(trades, market.levels, cost_rate)
+
+
+def fund_capacity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    participation: float = 0.1,
+    lookback_bars: int = 20,
+    scope: Scope = DEFAULT_SCOPE,
+) -> DataFrame:
+    """Find how large a fund can grow before its daily trades are too big for the market.
+
+    A trade may take ``participation`` of the stock's mean daily turnover. Stocks without volume
+    on the day cannot be traded at any size and are passed over.
 
+    Returns:
+        One row per ``date`` with ``trades``: the ``capacity`` in money, and the ``ticker`` and
+        ``action`` of the trade that sets it.
+    """
+    market = Market(spark, data_dir, scope)
+    turnover = rebalancing.usual_turnover(rows_of_members(market.bars, market.moves), lookback_bars)
+    return rebalancing.capacities(rebalancing.daily_trades(market.moves), turnover, participation)
 
-def rebalance_trades(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """List the daily trades that restore equal weights, as weights before and after."""
-    market = Market(spark, data_dir, **scope)
-    return membership.trades(market.members, market.panel)
 
+def entry_exit_returns(
+    spark: SparkSession, data_dir: str, *, reach: int = 10, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Show how stocks fare against the index around the day they enter or leave it.
+
+    If entrants lag and leavers recover afterwards, the index buys high and sells low.
+
+    Returns:
+        One row per ``action`` and ``session``, counted from the change and up to ``reach`` either
+        way, with the number of ``events`` and their mean ``excess_return``.
+    """
+    market = Market(spark, data_dir, scope)
+    moves = market.moves
+    excess = tickers.excess_returns(market.total_returns_of(moves), index_returns(moves))
+    trades, sessions = rebalancing.daily_trades(moves), numbered_days(moves, "trade_date")
+    return rebalancing.returns_around_changes(trades, excess, sessions, reach)
+
+
+def sector_attribution(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Show which sectors moved the index. Daily returns are added up, not compounded.
 
-def sector_attribution(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Attribute each month's index return to sectors."""
-    market = Market(spark, data_dir, **scope)
-    returns = classified(member_returns(market.pairs), market.listings, "sector")
-    return membership.monthly_attribution(returns, "sector")
+    Returns:
+        One row per ``month`` and ``sector``, with its ``contribution``, its ``member_days`` and
+        its number of distinct ``tickers``.
+    """
+    market = Market(spark, data_dir, scope)
+    listings = rows_of_members(market.listings, market.moves)
+    returns = classified(member_returns(market.moves), listings, "sector")
+    return holdings.monthly_attribution(returns, "sector")
 
 
-def index_period_stats(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Report the index's return, range and turnover by week, month, quarter and year."""
-    market = Market(spark, data_dir, **scope)
-    return reports.period_stats(market.levels, market.members)
+def index_period_stats(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Sum up the index by week, month, quarter and year, as a fact sheet does.
 
+    Returns:
+        One row per ``period`` and ``period_start``: the last, highest and lowest level, the
+        ``pct_return`` since the level before the period, and the number of ``additions``.
+    """
+    market = Market(spark, data_dir, scope)
+    return reports.period_stats(market.levels, market.moves)
 
-def index_drawdowns(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """List every fall of the index from a peak, with its trough and recovery."""
-    return reports.drawdowns(Market(spark, data_dir, **scope).levels)
 
+def index_drawdowns(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Show each stretch that the index spent below an earlier high.
 
-def cap_decile_transitions(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Count how stocks move between size deciles from one month end to the next."""
-    return cross_section.decile_transitions(Market(spark, data_dir, **scope).panel)
+    Returns:
+        One row per ``peak_date``, with ``trough_date``, ``recovery_date`` (null while it lasts)
+        and ``depth_pct``.
+    """
+    return reports.drawdowns(Market(spark, data_dir, scope).levels)
 
 
-def market_breadth(
-    spark: SparkSession, data_dir: str, lookback_bars: int = 20, **scope
+def cap_decile_transitions(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Count rising and falling stocks and new highs and lows across the market each day."""
-    closes = positive_closes(Market(spark, data_dir, **scope).bars)
-    return cross_section.breadth(closes, lookback_bars)
+    """Show how stable the size ranking is from one month end to the next.
+
+    Returns:
+        One row per later ``date``, ``from_decile`` and ``to_decile``, with the number of
+        ``tickers``. Decile 1 holds the largest stocks, and 0 stands for absent.
+    """
+    return cross_section.decile_transitions(Market(spark, data_dir, scope).panel)
 
 
-def market_cap_rollup(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Total daily market cap by exchange and sector, with the share that the index covers."""
-    market = Market(spark, data_dir, **scope)
-    panel = classified(market.panel, market.listings, "venue", "sector")
-    return cross_section.cap_totals(panel, market.members)
+def market_breadth(spark: SparkSession, data_dir: str, *, lookback_bars: int = 20) -> DataFrame:
+    """Show whether a day's move was broad or the work of a few stocks.
+
+    Returns:
+        One row per ``trade_date``: ``advancers``, ``decliners`` and ``unchanged``, and the
+        ``new_highs`` and ``new_lows`` against each stock's last ``lookback_bars`` closes.
+    """
+    return cross_section.breadth(positive_closes(Market(spark, data_dir).bars), lookback_bars)
+
+
+def market_cap_rollup(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Show how much of each exchange and sector the index covers.
+
+    Returns:
+        One row per ``date``, ``breakdown`` (venue_sector, venue, sector or total), ``venue`` and
+        ``sector``, with 'All' where it is not split: ``tickers`` and their ``market_cap``,
+        ``members`` and their ``index_share`` of that cap.
+    """
+    market = Market(spark, data_dir, scope)
+    quotes = classified(market.quotes, market.listings, "venue", "sector")
+    members = largest(quotes, scope.rules.top_n, ["trade_date"])
+    totals = on_calendar(cross_section.cap_totals(quotes, members), scope)
+    return totals.where(F.col("tickers") > 0).select(
+        "date", "breakdown", "venue", "sector", "tickers", "market_cap", "members", "index_share"
+    )
 
 
 def momentum_portfolios(
-    spark: SparkSession, data_dir: str, formation_months: int = 3, **scope
+    spark: SparkSession, data_dir: str, *, formation_months: int = 3
 ) -> DataFrame:
-    """Backtest equal-weighted portfolios chosen by past return instead of size."""
-    returns = Market(spark, data_dir, **scope).total_returns
-    return cross_section.momentum_quintiles(returns, formation_months)
+    """Test whether recent winners keep winning, as a rival to choosing stocks by size.
+
+    Each month, stocks are sorted into fifths by their growth over the months before.
+
+    Returns:
+        One row per ``month`` and ``quintile``, winners first, with the number of ``tickers`` and
+        their mean ``growth`` in that month.
+    """
+    return cross_section.momentum_quintiles(Market(spark, data_dir).total_returns, formation_months)
 
 
-def closest_lists(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Find for each list the other list it overlaps most, to spot redundant universes."""
-    return nearest_lists(Market(spark, data_dir, **scope).lists)
+def closest_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each list with the one most like it, to find lists that need not both be kept.
 
+    Returns:
+        One row per ``url``: the ``closest_url``, the number of tickers ``shared`` and the exact
+        Jaccard ``similarity``; null and zeros if it overlaps no other.
+    """
+    return nearest_lists(Market(spark, data_dir).lists)
 
-def ticker_summary(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Give every ticker its best and worst day, its growth and its deepest drawdown."""
-    return ticker_stats.summaries(Market(spark, data_dir, **scope).total_returns)
+
+def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each stock's total returns the way the summary report does for the index.
+
+    Returns:
+        One row per ``ticker``: its ``latest_date``, best and worst day with their returns, the
+        ``growth`` of one unit invested, and its lowest ratio to an earlier high.
+    """
+    return tickers.summaries(Market(spark, data_dir).total_returns)
 
 
 def rolling_ticker_stats(
-    spark: SparkSession, data_dir: str, days: int = 30, min_observations: int = 10, **scope
+    spark: SparkSession, data_dir: str, *, days: int = 30, min_observations: int = 10
 ) -> DataFrame:
-    """Compute trailing growth and volatility for every ticker and day."""
-    returns = Market(spark, data_dir, **scope).total_returns
-    return ticker_stats.trailing_stats(returns, days, min_observations)
+    """Measure each stock over the ``days`` calendar days up to each of its returns.
+
+    Returns:
+        One row per ``ticker`` and ``trade_date``: ``observations``, ``growth``, and the
+        annualised ``volatility``, null with fewer than ``min_observations``.
+    """
+    return tickers.trailing_stats(Market(spark, data_dir).total_returns, days, min_observations)
 
 
 def ticker_betas(
-    spark: SparkSession, data_dir: str, min_observations: int = 20, **scope
+    spark: SparkSession, data_dir: str, *, min_observations: int = 20, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Measure every stock's sensitivity to the index."""
-    market = Market(spark, data_dir, **scope)
-    return ticker_stats.betas(market.total_returns, index_returns(market.pairs), min_observations)
+    """Regress every stock's total return on the index's, whether or not it is eligible.
+
+    Returns:
+        One row per ``ticker`` with enough ``observations``: ``beta``, the daily ``alpha`` and the
+        ``correlation``.
+    """
+    market = Market(spark, data_dir, scope)
+    return tickers.betas(market.total_returns, index_returns(market.moves), min_observations)
+
 
+def ewma_volatility(spark: SparkSession, data_dir: str, *, decay: float = 0.94) -> DataFrame:
+    """Track each stock's volatility with weights that fade by ``decay`` per return.
 
-def ewma_volatility(spark: SparkSession, data_dir: str, decay: float = 0.94, **scope) -> DataFrame:
-    """Carry an exponentially weighted volatility forward for every ticker."""
-    return ticker_stats.weighted_volatility(Market(spark, data_dir, **scope).total_returns, decay)
+    Returns:
+        One row per ``ticker`` and ``trade_date``, with the annualised ``volatility``.
+    """
+    return tickers.weighted_volatility(Market(spark, data_dir).total_returns, decay)
 
 
-def member_covariance(spark: SparkSession, data_dir: str, min_days: int = 20, **scope) -> DataFrame:
-    """Compute the covariance and correlation matrix of the current members' returns."""
-    market = Market(spark, data_dir, **scope)
+def member_covariance(
+    spark: SparkSession, data_dir: str, *, min_days: int = 20, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Estimate how the current members move together, the input to any risk calculation.
+
+    Returns:
+        One row per ``ticker_a`` <= ``ticker_b`` with at least ``min_days`` common
+        ``observations``, with the daily ``covariance`` and the ``correlation``.
+    """
+    market = Market(spark, data_dir, scope)
     return correlation.covariances(market.total_returns_of(market.current_members), min_days)
 
 
 def comovement_groups(
-    spark: SparkSession, data_dir: str, min_correlation: float = 0.7, min_days: int = 60, **scope
+    spark: SparkSession, data_dir: str, *, min_correlation: float = 0.7, min_days: int = 60
 ) -> DataFrame:
-    """Group stocks that move together, which equal weights would count as separate bets."""
-    market = Market(spark, data_dir, **scope)
+    """Find eligible stocks that are really one bet, although each would get its own weight.
+
+    Two stocks are linked if they share a list and correlate strongly; links chain into groups.
+
+    Returns:
+        One row per eligible ``ticker``, with its ``group_ticker`` and ``group_size``.
+    """
+    market = Market(spark, data_dir)
     returns = market.total_returns
     return correlation.correlated_groups(market.lists, returns, min_correlation, min_days)

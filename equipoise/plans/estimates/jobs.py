@@ -1,4 +1,8 @@
-"""Jobs that sketch the market or fit models to it."""
+"""Jobs that sketch the market or fit models to it.
+
+The forecasting jobs learn from the examples before ``holdout_from``, predict the later ones, and
+write how well they did to ``held_out_quality``.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -6,18 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equipoise.calendar import DateArgument, parse_date
+from equipoise.calendars import DateArgument, parse_date
 from equipoise.models import bad_closes, membership, risk, structure, supervised, volatility
 from equipoise.models.tracking import tracking_weights
-from equipoise.operators import sketches, ticker_stats
-from equipoise.operators.cleaning import session_closes
-from equipoise.operators.correlation import similar_pairs
-from equipoise.operators.levels import index_returns
-from equipoise.operators.panel import classified
-from equipoise.operators.quality import gaps
-from equipoise.operators.shares import current_shares
-from equipoise.operators.vectors import unit_vectors
+from equipoise.operators.common.days import on_last_date
+from equipoise.operators.index.carry import on_calendar
+from equipoise.operators.index.members import index_returns, rows_of_members
+from equipoise.operators.index.panel import classified
+from equipoise.operators.market.cleaning import in_full_sessions, trusted_closes
+from equipoise.operators.market.quality import gaps
+from equipoise.operators.market.shares import current_shares
+from equipoise.operators.stats import sketches, tickers
+from equipoise.operators.stats.correlation import similar_pairs
+from equipoise.operators.stats.vectors import unit_vectors
 from equipoise.plans.market import Market
+from equipoise.scope import DEFAULT_SCOPE, Scope
 from equipoise.sources.outputs import Outputs
 from equipoise.sources.scratch import materialize
 
@@ -27,75 +34,124 @@ log = logging.getLogger(__name__)
 def approx_cap_quantiles(
     spark: SparkSession,
     data_dir: str,
+    *,
     percents: tuple[int, ...] = (10, 25, 50, 75, 90, 99),
     rank_error: float = 0.001,
-    **scope,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Estimate each day's market-cap breakpoints across the universe."""
-    return sketches.cap_quantiles(Market(spark, data_dir, **scope).panel, percents, rank_error)
+    """Estimate where small, mid and large caps begin each day, without sorting the market.
+
+    Returns:
+        One row per ``date`` and ``percent``: the exact number of ``tickers``, and a
+        ``market_cap`` whose rank is off by at most ``rank_error`` of them.
+    """
+    quantiles = sketches.cap_quantiles(Market(spark, data_dir, scope).quotes, percents, rank_error)
+    daily = on_calendar(quantiles, scope).where(F.col("tickers") > 0)
+    return daily.select("date", "percent", "tickers", "market_cap")
 
 
 def approx_active_tickers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **scope
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each day's traded tickers, and estimate days, months and years from it."""
-    daily = sketches.daily_activity(Market(spark, data_dir, **scope).bars)
+    """Estimate how many different tickers had volume in each day, month and year.
+
+    A sketch of each day is written to ``daily_ticker_sketches``. Longer periods are merged from
+    those, without going back to the bars.
+
+    Returns:
+        One row per ``period`` and ``period_start``, with ``tickers`` right to about one percent.
+    """
+    daily = sketches.daily_activity(Market(spark, data_dir).bars)
     return sketches.active_tickers(Outputs(spark, out_dir).write("daily_ticker_sketches", daily))
 
 
-def approx_heavy_tickers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the tickers that dominate each day's trade feed."""
+def approx_heavy_tickers(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
+    """Find the tickers that make up ``share`` or more of a day's feed, repeats included.
+
+    These are the keys that would overload a job that groups the feed by ticker.
+
+    Returns:
+        One row per ``trade_date`` and such ``ticker``, with its ``estimated_rows`` and the exact
+        ``day_rows``. Tickers with under half that share are never reported.
+    """
     return sketches.heavy_tickers(Market(spark, data_dir).landed("trade_ticks"), share)
 
 
 def approx_correlated_pairs(
-    spark: SparkSession, data_dir: str, min_correlation: float = 0.8, min_returns: int = 60, **scope
+    spark: SparkSession, data_dir: str, *, min_correlation: float = 0.8, min_returns: int = 60
 ) -> DataFrame:
-    """Search the whole market for pairs of stocks with nearly the same returns."""
-    returns = Market(spark, data_dir, **scope).total_returns
-    vectors, dates = unit_vectors(returns, min_returns, centred=True)
+    """Find stocks anywhere in the market that could stand in for each other.
+
+    Hashing spares the comparison of all pairs, and misses fewer than one in a hundred.
+
+    Returns:
+        One row per ``ticker_a`` < ``ticker_b``, with their exact ``correlation``.
+    """
+    vectors, dates = unit_vectors(Market(spark, data_dir).total_returns, min_returns, centred=True)
     return similar_pairs(vectors, len(dates), min_correlation)
 
 
 def return_clusters(
-    spark: SparkSession, data_dir: str, clusters: int = 11, min_returns: int = 60, **scope
+    spark: SparkSession, data_dir: str, *, clusters: int = 11, min_returns: int = 60
 ) -> DataFrame:
-    """Learn groups of stocks with similar daily returns, as data-driven sectors."""
-    vectors, _ = unit_vectors(Market(spark, data_dir, **scope).total_returns, min_returns)
+    """Group stocks by the pattern of their returns, as a check on the directory's sectors.
+
+    Returns:
+        One row per ``ticker``, with its ``cluster`` and squared ``distance`` from that cluster's
+        mean.
+    """
+    vectors, _ = unit_vectors(Market(spark, data_dir).total_returns, min_returns)
     return structure.clustered(vectors, clusters)
 
 
 def return_factors(
-    spark: SparkSession, data_dir: str, factors: int = 5, min_returns: int = 60, **scope
+    spark: SparkSession, data_dir: str, *, factors: int = 5, min_returns: int = 60
 ) -> DataFrame:
-    """Extract the main statistical factors that drive returns across the market."""
-    vectors, dates = unit_vectors(Market(spark, data_dir, **scope).total_returns, min_returns)
+    """Find the few daily patterns that explain most of all stocks' returns.
+
+    Returns:
+        One row per ``factor``, strongest first, and ``trade_date``, with that day's ``score`` and
+        the factor's ``variance_share``.
+    """
+    vectors, dates = unit_vectors(Market(spark, data_dir).total_returns, min_returns)
     return structure.principal_factors(vectors, dates, factors)
 
 
 def membership_forecast(
     spark: SparkSession,
     data_dir: str,
+    *,
     holdout_from: DateArgument = "2024-09-01",
     out_dir: str | None = None,
-    **scope,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Predict which stocks will be members at the next month end, and report held-out quality."""
-    market = Market(spark, data_dir, **scope)
-    examples = membership.month_end_examples(market.panel, market.members)
-    outputs = Outputs(spark, out_dir)
+    """Estimate at each month end a stock's chance of being a member at the next one.
+
+    Returns:
+        One row per held-out ``date`` and ``ticker``: the outcome ``is_member_next`` and its
+        predicted ``probability``.
+    """
+    panel, outputs = Market(spark, data_dir, scope).panel, Outputs(spark, out_dir)
+    examples = membership.month_end_examples(panel, scope.rules.top_n)
     return _classify(examples, "date", membership.FEATURES, "is_member_next", holdout_from, outputs)
 
 
 def bad_close_model(
     spark: SparkSession,
     data_dir: str,
+    *,
     holdout_from: DateArgument = "2024-09-01",
     out_dir: str | None = None,
-    **scope,
 ) -> DataFrame:
-    """Learn from past corrections which fresh closes are wrong, and report held-out quality."""
-    examples = bad_closes.first_fetch_examples(Market(spark, data_dir, **scope).bars)
+    """Estimate on arrival the chance that a close will be corrected by more than a tenth.
+
+    A stored date is never reloaded, so doubtful closes are best held back.
+
+    Returns:
+        One row per held-out ``trade_date`` and ``ticker``: the outcome ``is_wrong`` and its
+        predicted ``probability``.
+    """
+    examples = bad_closes.first_fetch_examples(Market(spark, data_dir).bars)
     outputs = Outputs(spark, out_dir)
     return _classify(examples, "trade_date", bad_closes.FEATURES, "is_wrong", holdout_from, outputs)
 
@@ -103,56 +159,76 @@ def bad_close_model(
 def volatility_forecast(
     spark: SparkSession,
     data_dir: str,
+    *,
     holdout_from: DateArgument = "2024-10-01",
     out_dir: str | None = None,
-    **scope,
 ) -> DataFrame:
-    """Predict each stock's volatility for the coming month, and report held-out quality."""
-    returns, split = Market(spark, data_dir, **scope).total_returns, parse_date(holdout_from)
+    """Forecast the standard deviation of each stock's daily returns a month ahead.
+
+    Returns:
+        One row per ``ticker`` and held-out ``month``, with the ``actual`` and its ``forecast``.
+    """
+    returns, split = Market(spark, data_dir).total_returns, parse_date(holdout_from)
     examples = materialize(volatility.monthly_examples(returns), "examples")
     predicted = volatility.forecasts(examples, split)
-    _report_quality(Outputs(spark, out_dir), volatility.forecast_quality(predicted, examples, split))
+    quality = volatility.forecast_quality(predicted, examples, split)
+    _report_quality(Outputs(spark, out_dir), quality)
     return predicted
 
 
 def missing_close_estimates(
-    spark: SparkSession, data_dir: str, min_observations: int = 20, **scope
+    spark: SparkSession, data_dir: str, *, min_observations: int = 20, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Estimate the closes of halted or missing stocks from their sensitivity to the index."""
-    market = Market(spark, data_dir, **scope)
-    index = materialize(index_returns(market.pairs), "index-returns")
-    betas = ticker_stats.betas(market.total_returns, index, min_observations)
+    """Value stocks while they have no close, by moving the last one with the index times beta.
+
+    Returns:
+        One row per ``ticker`` and ``trade_date`` inside a gap, with the ``last_close`` before it
+        and the ``estimated_close``.
+    """
+    market = Market(spark, data_dir, scope)
+    index = index_returns(market.moves)
+    betas = tickers.betas(market.total_returns, index, min_observations)
     market_days = market.bars.select("trade_date").distinct()
-    return ticker_stats.estimated_closes(gaps(market.bars), betas, index, market_days)
+    return tickers.estimated_closes(gaps(market.bars), betas, index, market_days)
 
 
 def tracking_portfolio(
-    spark: SparkSession, data_dir: str, max_stocks: int = 20, **scope
+    spark: SparkSession, data_dir: str, *, max_stocks: int = 20, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Fit a small portfolio of current members that follows the index closely."""
-    market = Market(spark, data_dir, **scope)
-    index = index_returns(market.pairs)
-    return tracking_weights(market.current_members, market.total_returns, index, max_stocks)
+    """Pick and weight a few current members so that a small fund can follow the index.
+
+    Returns:
+        One row per chosen ``ticker``, with its ``weight`` and the portfolio's daily
+        ``tracking_error`` over the history.
+    """
+    market = Market(spark, data_dir, scope)
+    candidates, index = on_last_date(market.moves), index_returns(market.moves)
+    return tracking_weights(candidates, market.total_returns, index, max_stocks)
 
 
 def factor_risk_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **scope
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Fit a market, sector and size risk model, and split the index's forecast risk by it.
+    """Show where the index's risk comes from: the market, sectors, size or single stocks.
+
+    The model of :mod:`equipoise.models.risk` is fitted over all stocks, and written to
+    ``factor_returns`` and ``stock_risks``.
 
-    Stores the daily factor returns and every stock's specific risk. Returns one row per factor
-    and one for stock-specific risk, with the current members' exposure and that row's part of
-    their annual variance and volatility.
+    Returns:
+        One row per ``kind`` and ``factor``, and one for stock-specific risk: the current members'
+        ``exposure``, and that row's part of their annual variance and volatility.
     """
-    market, outputs = Market(spark, data_dir, **scope), Outputs(spark, out_dir)
-    shares = current_shares(market.lookups)
-    observations = risk.sized_returns(session_closes(market.bars), market.actions, shares)
+    market, outputs = Market(spark, data_dir, scope), Outputs(spark, out_dir)
+    closes, _ = in_full_sessions(trusted_closes(market.bars))
+    observations = risk.sized_returns(closes, market.actions, current_shares(market.lookups))
     observations = materialize(classified(observations, market.listings, "sector"), "observations")
     fits = materialize(risk.daily_fits(observations), "fits")
     factors = outputs.write("factor_returns", risk.factor_returns(fits))
     stocks = outputs.write("stock_risks", risk.stock_risks(observations, fits))
-    holdings = classified(market.current_members, market.listings, "sector")
-    return risk.risk_breakdown(holdings, stocks, factors)
+
+    members = market.current_members
+    holdings = classified(members, rows_of_members(market.listings, members), "sector")
+    return risk.risk_breakdown(holdings, rows_of_members(stocks, members), factors)
 
 
 def _classify(
@@ -173,4 +249,5 @@ def _classify(
 
 
 def _report_quality(outputs: Outputs, quality: DataFrame) -> None:
-    log.info("held-out quality: %s", outputs.write("held_out_quality", quality).first().asDict())
+    figures = outputs.write("held_out_quality", quality).first()
+    log.info("held-out quality: %s", figures.asDict())

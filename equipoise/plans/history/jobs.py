@@ -2,45 +2,82 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equipoise.operators import actions
-from equipoise.operators.bars import roll_up_months
-from equipoise.operators.shares import share_periods
-from equipoise.operators.universe import list_changes
+from equipoise.operators.market import actions
+from equipoise.operators.market.bars import roll_up_months
+from equipoise.operators.market.shares import share_periods
+from equipoise.operators.market.universe import list_changes
 from equipoise.plans.market import Market
 
 
-def shares_history(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Turn repeated lookups into validity periods of each ticker's share count."""
-    return share_periods(Market(spark, data_dir, **scope).lookups)
+def shares_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condense the good lookups into periods with one share count, to look counts up by time.
 
+    Returns:
+        One row per ``ticker`` and period: ``valid_from``, ``valid_to`` (the next period's start,
+        or null), ``shares_outstanding`` and the number of ``lookups`` that gave it.
+    """
+    return share_periods(Market(spark, data_dir).lookups)
 
-def universe_changes(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Track tickers joining and leaving each list between fetches."""
-    return list_changes(Market(spark, data_dir, **scope).landed("universe_pages"))
 
+def universe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each usable page of a list with the one before, to see when eligibility changed.
 
-def point_in_time_caps(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Compute past market caps from the lists and share counts known on each trading day."""
-    return Market(spark, data_dir, **scope).caps_as_then_known
+    Returns:
+        One row per ``page_id`` and ``ticker`` whose ``change`` is added or removed, with the
+        page's ``url`` and ``fetched_at``. A list's first page changes nothing.
+    """
+    return list_changes(Market(spark, data_dir).landed("universe_pages"))
 
 
-def total_returns(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Compute every ticker's daily return, corrected for splits and dividends."""
-    return Market(spark, data_dir, **scope).total_returns
+def point_in_time_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute past market caps without hindsight, for backtests.
 
+    A stock counts on a day if it was on a list as last fetched by then, and takes the last good
+    share count fetched by then.
 
-def adjusted_closes(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Restate price history in today's shares, so that old closes fit current share counts."""
-    market = Market(spark, data_dir, **scope)
+    Returns:
+        One row per ``trade_date`` and ``ticker``, with ``close``, ``shares_outstanding`` and
+        ``market_cap``.
+    """
+    return Market(spark, data_dir).caps_as_then_known
+
+
+def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute what a holder of each stock earned from one close above zero to the next.
+
+    Returns:
+        One row per ``ticker`` and ``trade_date`` after its first: the ``previous_date``, the
+        ``split_factor`` and ``dividend`` that took effect in between, and the ``total_return``.
+    """
+    return Market(spark, data_dir).total_returns.drop("previous_close")
+
+
+def adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Express old closes and volumes in today's shares, so that splits leave no jump in them.
+
+    Returns:
+        One row per ``ticker`` and ``trade_date`` with a finite close: the ``factor`` of all later
+        splits, ``adjusted_close`` and ``adjusted_volume``.
+    """
+    market = Market(spark, data_dir)
     return actions.in_todays_shares(market.bars, market.actions)
 
 
-def symbol_lineage(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Link a company's symbols through chains of renames, and name its current one."""
-    notices = Market(spark, data_dir, **scope).landed("corporate_actions")
-    return actions.lineages(actions.renames(notices))
+def symbol_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather the symbols that one company has had, through any number of renames.
+
+    Returns:
+        One row per ``ticker`` in a rename: its ``lineage``, named by the smallest symbol, the
+        number of ``symbols`` in that lineage, and the ``current_ticker``.
+    """
+    return actions.lineages(actions.renames(Market(spark, data_dir).landed("corporate_actions")))
+
 
+def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condense the daily bars with a close above zero into one bar a month.
 
-def monthly_bars(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Roll daily bars up into monthly bars for every ticker."""
-    return roll_up_months(Market(spark, data_dir, **scope).bars)
+    Returns:
+        One row per ``ticker`` and ``month``, with the four prices, the ``volume`` and the number
+        of daily ``bars``.
+    """
+    return roll_up_months(Market(spark, data_dir).bars)

@@ -1,26 +1,35 @@
-"""Jobs that load, repair, restate and read the stored index."""
+"""Jobs that build the index, publish its reports and read it.
 
-from dataclasses import replace
-from datetime import date, datetime, time, timedelta
+A job that stores something first completes the tables that it depends on, so each can be run on
+its own against a new or an existing store.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equipoise.calendar import Calendar, DateArgument, parse_date
-from equipoise.operators import requests
-from equipoise.operators.days import supplying_days
-from equipoise.operators.frames import stacked
-from equipoise.operators.levels import index_levels, member_returns
-from equipoise.operators.panel import market_caps, stock_quotes
+from equipoise.calendars import Calendar, DateArgument, parse_date
+from equipoise.operators.index.members import member_returns
 from equipoise.plans import pipeline
 from equipoise.plans.market import Market
-from equipoise.rules import DEFAULT_DATES, DEFAULT_RULES, IndexRules
+from equipoise.scope import DEFAULT_DATES, DEFAULT_RULES, DEFAULT_SCOPE, IndexRules, Scope
 from equipoise.sources.csv_files import read_csv, write_csv
 from equipoise.sources.outputs import Outputs
-from equipoise.sources.scratch import materialize
 from equipoise.sources.store import IndexStore
 
-HALF_YEAR_END = date(2024, 6, 30)
+HOLDINGS_SQL = """
+    SELECT m.date, m.tickers AS ticker, m.rank, l.company_name, l.sector, b.close, b.market_cap,
+           1 / count(*) OVER (PARTITION BY m.date) AS weight, v.value
+    FROM index_stocks m
+    JOIN stocks_base b ON b.date = m.date AND b.ticker = m.tickers
+    LEFT JOIN index_values v ON v.date = m.date
+    LEFT JOIN (
+        SELECT * FROM listings
+        WHERE ticker IN (SELECT tickers FROM index_stocks WHERE date = :day)
+    ) l ON l.ticker = m.tickers
+    WHERE m.date = :day
+"""
 
 
 def backfill(
@@ -29,25 +38,30 @@ def backfill(
     start: DateArgument = DEFAULT_DATES.first,
     end: DateArgument = DEFAULT_DATES.last,
     store_dir: str | None = None,
+    *,
     rules: IndexRules = DEFAULT_RULES,
     report_format: str = "parquet",
 ) -> DataFrame:
-    """Load a date range into the store and replace the four reports.
+    """Run the whole pipeline: load a date range into the store and replace the four reports.
+
+    Both dates are included, and ``None`` means today. Each table takes only the dates it lacks,
+    so the same call serves a first load, a nightly update and a rerun after a crash.
 
-    Dates are inclusive, and ``None`` means today. Each table takes only the dates it lacks, so
-    the same call serves a first backfill, a nightly update and a rerun after a crash. Returns
-    one row per date of the range, read back from the store.
+    Returns:
+        One row per ``date`` of the range, read back from the store: the numbers of ``base_rows``
+        and ``members``, the ``value``, and ``daily_pct_return``, ``index_tickers`` and
+        ``tickers_added`` from the reports.
 
     Raises:
         ValueError: If a date is invalid.
         LookbackExhausted: If a missing date has no trading day to take prices from.
     """
-    dates = Calendar.between(start, end)
+    scope = Scope(Calendar.between(start, end), rules)
     store = IndexStore(spark, store_dir, report_format)
-    _load_all(Market(spark, data_dir, dates, rules), store)
+    pipeline.load_index(store, Market(spark, data_dir, scope))
     pipeline.publish_reports(store)
 
-    overview = pipeline.store_overview(store, dates).drop("total_market_cap")
+    overview = pipeline.store_overview(store, scope.dates).drop("total_market_cap")
     for report, column in (
         ("index_performance", "daily_pct_return"),
         ("index_composition", "index_tickers"),
@@ -58,232 +72,176 @@ def backfill(
 
 
 def stocks_base(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, **scope
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Store the universe's daily market caps, carrying prices over weekends and holidays."""
-    store = _load_panel(Market(spark, data_dir, **scope), IndexStore(spark, store_dir))
+    """Store the panel: the market cap of every eligible stock on every calendar date.
+
+    A closed day repeats the last trading day. Today's lists and share counts apply to all
+    dates, and a stock without a finite close or a share count has no row.
+
+    Returns:
+        One row per ``date`` and ``ticker``, with ``close``, ``shares_outstanding`` and
+        ``market_cap``.
+    """
+    store = IndexStore(spark, store_dir)
+    pipeline.load_index(store, Market(spark, data_dir, scope), up_to="stocks_base")
     return store.stocks_base.read()
 
 
 def index_stocks(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, **scope
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Store each day's members: the largest market caps, ranked."""
-    store = _load_members(Market(spark, data_dir, **scope), IndexStore(spark, store_dir))
+    """Store the members: each date's largest stocks by market cap, ties going by ticker.
+
+    Returns:
+        One row per ``date`` and member, with its symbol in ``tickers`` and its ``rank``.
+    """
+    store = IndexStore(spark, store_dir)
+    pipeline.load_index(store, Market(spark, data_dir, scope), up_to="index_stocks")
     return store.index_stocks.read()
 
 
 def index_values(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, **scope
-) -> DataFrame:
-    """Store the index level, chained from the members' equal-weighted daily return."""
-    store = _load_all(Market(spark, data_dir, **scope), IndexStore(spark, store_dir))
-    return store.index_values.read()
-
-
-def index_performance(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, **scope
-) -> DataFrame:
-    """Publish the level with its daily and cumulative percent returns."""
-    store = _load_all(Market(spark, data_dir, **scope), IndexStore(spark, store_dir))
-    return _publish(store, "index_performance")
-
-
-def index_summary(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, **scope
-) -> DataFrame:
-    """Publish the latest level, the best and worst day and the total return."""
-    store = _load_all(Market(spark, data_dir, **scope), IndexStore(spark, store_dir))
-    return _publish(store, "index_summary")
-
-
-def index_composition(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, **scope
-) -> DataFrame:
-    """Publish each day's members as one list."""
-    store = _load_members(Market(spark, data_dir, **scope), IndexStore(spark, store_dir))
-    return _publish(store, "index_composition")
-
-
-def index_composition_change(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, **scope
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Publish the tickers added to, removed from and retained in the index each day."""
-    store = _load_members(Market(spark, data_dir, **scope), IndexStore(spark, store_dir))
-    return _publish(store, "index_composition_change")
+    """Store the level: yesterday's times the members' mean move, rounded to cents every day.
 
+    The level starts at the base value, and starts there again after a date without panel rows.
+    A date on which no member has a move gets none, and is listed in ``dates_without_level``.
 
-def constituent_returns(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """List the member returns behind each day's index move."""
-    return member_returns(Market(spark, data_dir, **scope).pairs)
+    Returns:
+        One row per ``date`` that has a ``value``.
+    """
+    store = IndexStore(spark, store_dir)
+    pipeline.load_index(store, Market(spark, data_dir, scope))
+    return store.index_values.read()
 
 
-def incremental_update(
+def index_performance(
     spark: SparkSession,
     data_dir: str,
-    first_run_on: DateArgument = HALF_YEAR_END,
+    *,
     store_dir: str | None = None,
-    **scope,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Load the index as it was known on an earlier day, then extend it with all known now.
+    """Publish how the index moved from each level to the next, and since the report's first row.
 
-    The earlier dates stay as first written, whatever came late or was corrected since. Returns
-    each stored level with the number and total cap of its base rows.
+    Returns:
+        One row per ``date`` with a level, except the first: ``value``, ``daily_pct_return`` and
+        ``cumulative_pct_return``, to four places.
     """
-    market, store = Market(spark, data_dir, **scope), IndexStore(spark, store_dir)
-    _load_all(_as_known_on(market, first_run_on), store)
-    _load_all(market, store)
-    overview = pipeline.store_overview(store, market.dates).where(F.col("value").isNotNull())
-    return overview.select("date", "value", "base_rows", "total_market_cap")
+    return _published("index_performance", Market(spark, data_dir, scope), store_dir)
 
 
-def upsert_by_date(
+def index_summary(
     spark: SparkSession,
     data_dir: str,
-    restate_from: DateArgument = "2024-04-01",
-    first_run_on: DateArgument = HALF_YEAR_END,
+    *,
     store_dir: str | None = None,
-    **scope,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Store the levels as known on an earlier day, then restate them from a given date on.
+    """Publish the index at a glance, under column headings meant for readers.
 
-    Restated levels use all inputs known now and chain from the stored level of the day before.
-    Returns every stored level with its ``old_value`` and whether it was inserted, replaced or
-    kept.
+    Returns:
+        One row with the latest date and level, the best and the worst day with their returns,
+        and the ``aggregate_return`` since the first level, in percent. Fewer than two levels
+        give no row.
     """
-    market, table = Market(spark, data_dir, **scope), IndexStore(spark, store_dir).index_values
-    table.append(_as_known_on(market, first_run_on).levels)
-    before = table.read()
-
-    anchor = parse_date(restate_from) - timedelta(1)
-    corrected = replace(market, dates=Calendar(day for day in market.dates if day >= anchor))
-    restated = index_levels(
-        corrected.members,
-        corrected.pairs,
-        corrected.dates - [anchor],
-        market.rules.base_value,
-        stored=table.read(Calendar([anchor])),
-    )
-    restated = materialize(restated, "restated")
-    table.replace(restated)
-
-    action = (
-        F.when(~Calendar.of(restated).covers("date"), "kept")
-        .when(F.col("old_value").isNull(), "inserted")
-        .otherwise("replaced")
-    )
-    compared = table.read().join(before.withColumnRenamed("value", "old_value"), "date", "left")
-    return compared.withColumn("action", action)
+    return _published("index_summary", Market(spark, data_dir, scope), store_dir)
 
 
-def report_refresh(
+def index_composition(
     spark: SparkSession,
     data_dir: str,
-    refresh: tuple[str, ...] = ("index_performance", "index_summary"),
-    first_published_through: DateArgument = HALF_YEAR_END,
+    *,
     store_dir: str | None = None,
-    **scope,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Publish all reports up to an earlier date, then bring only the chosen ones up to date.
+    """Publish who was in the index on each date.
 
-    Returns the number of rows and the last date of each published report.
+    Returns:
+        One row per ``date`` with members: ``index_tickers``, comma-separated and largest first.
     """
-    market = Market(spark, data_dir, **scope)
-    store = _load_all(market, IndexStore(spark, store_dir))
-    pipeline.publish_reports(store, dates=market.dates.through(first_published_through))
-    pipeline.publish_reports(store, refresh)
-
-    def extent(name: str) -> DataFrame:
-        report = store.reports.read(name).withColumnRenamed("latest_date", "date")
-        return report.agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("row_count"),
-            F.max("date").alias("last_date"),
-        )
-
-    return stacked(*map(extent, pipeline.REPORTS))
+    return _published("index_composition", Market(spark, data_dir, scope), store_dir)
 
 
-def run_replay(
+def index_composition_change(
     spark: SparkSession,
     data_dir: str,
+    *,
     store_dir: str | None = None,
-    rules: IndexRules = DEFAULT_RULES,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Fill an empty store as the logged run requests would have, one after another.
+    """Publish how the members differ from those of the last earlier date that had any.
 
-    The first write of a date wins, so the outcome follows from which request reaches each date
-    first, and all dates load in one pass. Returns each level with the request that stored it,
-    and reports the requests that ran out of lookback.
+    Returns:
+        One row per ``date`` with members: ``tickers_added``, ``tickers_removed`` and
+        ``tickers_retained``, each sorted and separated by spaces.
     """
-    market, store = Market(spark, data_dir, rules=rules), IndexStore(spark, store_dir)
-    quotes = stock_quotes(market.bars, market.stocks)
-    requested = requests.requested_days(market.landed("run_requests"))
-    supplied = supplying_days(requested, quotes, rules.max_age_days)
-    store.problems.report("exhausted_requests", requests.exhausted_requests(supplied))
-
-    loads = materialize(requests.first_loads(supplied), "loads")
-    dates = Calendar.of(loads)
-    store.stocks_base.append(market_caps(quotes, loads), dates)
-    pipeline.load_members(store, dates, rules)
-    pipeline.load_levels(store, dates, rules, restarts=Calendar.of(loads.where("out_of_order")))
-    return store.index_values.read().join(loads.select("date", "run_id"), "date")
-
-
-def pending_dates(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, **scope
-) -> DataFrame:
-    """List the requested dates that each stored table still lacks.
+    return _published("index_composition_change", Market(spark, data_dir, scope), store_dir)
 
-    A given store is only read, and a missing table counts as empty.
-    """
-    market = Market(spark, data_dir, **scope)
-    store = _given_or_loaded(market, store_dir)
-    requested = requests.requested_days(market.landed("run_requests"))
-    return stacked(
-        *[
-            requests.unserved_dates(requested, table.read()).select(
-                F.lit(name).alias("dataset"), "date", "requests"
-            )
-            for name, table in store.tables.items()
-        ]
-    )
 
+def constituent_returns(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Show the returns that were averaged into each day's move, to explain a level.
 
-HOLDINGS_SQL = """
-    SELECT m.date, m.tickers AS ticker, m.rank, l.company_name, l.sector, b.close, b.market_cap,
-           1 / count(*) OVER (PARTITION BY m.date) AS weight, v.value
-    FROM index_stocks m
-    JOIN stocks_base b ON b.date = m.date AND b.ticker = m.tickers
-    LEFT JOIN index_values v ON v.date = m.date
-    LEFT JOIN listings l ON l.ticker = m.tickers
-    WHERE m.date = :day
-"""
+    Returns:
+        One row per ``date`` and member ``ticker`` that had a close above zero the day before,
+        with ``close_today``, ``close_yesterday`` and ``daily_return``.
+    """
+    return member_returns(Market(spark, data_dir, scope).moves)
 
 
 def date_slice(
     spark: SparkSession,
     data_dir: str,
+    *,
     day: date | str | None = None,
     store_dir: str | None = None,
-    **scope,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Look up one day's holdings with names, sectors, weights and the level.
+    """Show the holdings of one ``day``, by default the latest with members.
 
-    ``day`` defaults to the latest date with members. A given store is only read. Its tables and
-    the listings stay available to ``spark.sql`` by name afterwards.
+    A given store is only read; without one, a scratch store is loaded first. Its tables and the
+    listings stay available to ``spark.sql`` by name afterwards.
+
+    Returns:
+        One row per member ``ticker``, with its rank, name, sector, close, cap and ``weight``,
+        and the day's level as ``value``.
     """
-    market = Market(spark, data_dir, **scope)
-    store = _given_or_loaded(market, store_dir)
+    market = Market(spark, data_dir, scope)
+    store = pipeline.given_or_loaded(store_dir, market)
     store.create_views()
     market.listings.createOrReplaceTempView("listings")
     day = parse_date(day) if day else store.members().agg(F.max("date")).first()[0]
     return spark.sql(HOLDINGS_SQL, args={"day": day})
 
 
-def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None, **scope) -> DataFrame:
-    """Export the panel with company names as CSV, and return the export read back."""
-    market = Market(spark, data_dir, **scope)
+def csv_sink(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Export the panel with company names to ``market_caps_csv``, for use outside Spark.
+
+    The files have a header and standard quoting, keep every character and digit, and replace an
+    earlier export.
+
+    Returns:
+        The export read back, one row per ``date`` and ``ticker``.
+    """
+    market = Market(spark, data_dir, scope)
     name = F.nullif(F.col("company_name"), F.lit("")).alias("company_name")
     export = market.panel.join(market.listings, "ticker", "left").select(
         "date", "ticker", name, "close", "shares_outstanding", "market_cap"
@@ -293,33 +251,9 @@ def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None, **s
     return read_csv(spark, path, export.schema)
 
 
-def _load_panel(market: Market, store: IndexStore) -> IndexStore:
-    pipeline.load_panel(store, market.bars, market.stocks, market.dates, market.rules)
-    return store
-
-
-def _load_members(market: Market, store: IndexStore) -> IndexStore:
-    pipeline.load_members(_load_panel(market, store), market.dates, market.rules)
-    return store
-
-
-def _load_all(market: Market, store: IndexStore) -> IndexStore:
-    pipeline.update_store(store, market.bars, market.stocks, market.dates, market.rules)
-    return store
-
-
-def _given_or_loaded(market: Market, store_dir: str | None) -> IndexStore:
-    """The store at ``store_dir`` as it is, or else a scratch store loaded from the market."""
+def _published(report: str, market: Market, store_dir: str | None) -> DataFrame:
+    """Complete the table behind one report, replace the report and read it back."""
     store = IndexStore(market.spark, store_dir)
-    return store if store_dir else _load_all(market, store)
-
-
-def _publish(store: IndexStore, name: str) -> DataFrame:
-    pipeline.publish_reports(store, [name])
-    return store.reports.read(name)
-
-
-def _as_known_on(market: Market, day: DateArgument) -> Market:
-    """The market as a run at the very end of ``day`` saw it."""
-    midnight = datetime.combine(parse_date(day) + timedelta(1), time.min)
-    return replace(market, dates=market.dates.through(day), known_before=midnight)
+    pipeline.load_index(store, market, up_to=pipeline.REPORTS[report].table)
+    pipeline.publish_reports(store, [report])
+    return store.reports.read(report)

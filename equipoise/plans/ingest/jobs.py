@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equipoise.calendar import Calendar, DateArgument, parse_date
+from equipoise.calendars import Calendar, DateArgument, parse_date
 from equipoise.functions.dates import month_of
-from equipoise.operators import downloads, requests, shares, universe
-from equipoise.operators.bars import BAR_KEY, PRICES, latest_bars, without_nan
-from equipoise.operators.frames import stacked
+from equipoise.operators.common.frames import stacked
+from equipoise.operators.market import downloads, requests, shares, universe
+from equipoise.operators.market.bars import BAR_KEY, PRICES, latest_bars, without_nan
+from equipoise.plans.market import Market
 from equipoise.sources.csv_files import read_csv, write_csv
 from equipoise.sources.landed import read_landed
 from equipoise.sources.outputs import Outputs, concurrently
@@ -27,30 +28,55 @@ QUARANTINED_PAYLOADS = (
 )
 SHARES_CACHE = (
     "ticker string, shares_outstanding double, fetched_at timestamp_ntz, failures_since bigint,"
-    " last_failure_at timestamp_ntz, bucket int"
+    " checked_at timestamp_ntz, bucket int"
 )
 CLOSES = "trade_date date, ticker string, close double, fetched_at timestamp_ntz"
 
 
-def universe_from_html(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Extract every list's current tickers from its pages, and report the unusable pages."""
+def universe_from_html(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Read the stocks that may enter the index from the landed list pages.
+
+    A page is usable if it was served with status 200 and its first table has a ``Symbol``
+    column. Each list is taken from its newest usable page, so a failed fetch does not empty it.
+    The other pages are written to ``unusable_pages`` with the reason.
+
+    Returns:
+        One row per ``url`` and ``ticker``, with the ``page_id`` it was read from.
+    """
     pages = read_landed(spark, data_dir, "universe_pages")
     Outputs(spark, out_dir).report("unusable_pages", universe.unusable_pages(pages))
     return universe.current_lists(pages)
 
 
-def shares_from_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read each ticker's current share count, and report those whose latest lookup is bad."""
-    lookups = shares.share_lookups(read_landed(spark, data_dir, "share_payloads"))
-    latest = materialize(shares.latest_lookups(lookups), "lookups")
+def shares_from_json(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Take every ticker's share count from its newest lookup.
+
+    A lookup is good if it was served with status 200 and is a whole JSON object whose
+    ``sharesOutstanding`` is a number other than zero. A ticker whose newest lookup is bad gets
+    no count, and is written to ``tickers_without_shares`` with the reason.
+
+    Returns:
+        One row per ``ticker``, with ``shares_outstanding`` and the lookup's ``fetched_at``.
+    """
+    latest = materialize(shares.latest_lookups(Market(spark, data_dir).lookups), "lookups")
     Outputs(spark, out_dir).report("tickers_without_shares", shares.failed_lookups(latest))
     return shares.good_lookups(latest)
 
 
-def payload_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append new answers to the typed company table, and quarantine failed and malformed ones.
+def payload_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Load every lookup into a typed table, so that nobody has to parse JSON again.
 
-    Returns every answer in either table with its status. A rerun adds nothing.
+    Sound answers are appended to ``companies``. Failed and malformed ones go to
+    ``quarantined_payloads`` with their raw text. A fact of the wrong JSON type is null without
+    spoiling the others. Answers that are stored already are skipped.
+
+    Returns:
+        One row per ``ticker`` and ``fetched_at`` in either table, with its ``status`` (ok,
+        http_error or malformed), ``long_name``, ``city``, ``shares_outstanding`` and ``employees``.
     """
     outputs = Outputs(spark, out_dir)
     companies = PartitionedTable(spark, outputs.path("companies"), COMPANIES, "month")
@@ -73,12 +99,16 @@ def payload_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def shares_cache_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 4
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, buckets: int = 4
 ) -> DataFrame:
-    """Refresh a cache of share counts month by month, so that a failed lookup loses no ticker.
+    """Keep each ticker's last good share count, so that one failed lookup does not drop it.
+
+    Lookups that ``shares_cache`` has not seen are merged into it a month at a time, oldest
+    first. A cache must keep the number of hash ``buckets`` that it was created with.
 
-    Returns each ticker's last good count and how many lookups have failed since. A cache keeps
-    the number of hash ``buckets`` that it was created with.
+    Returns:
+        One row per ``ticker`` that ever had a good lookup, with the ``shares_outstanding`` and
+        ``fetched_at`` of the last one and the number of ``failures_since``.
     """
     path = Outputs(spark, out_dir).path("shares_cache")
     cache = PartitionedTable(spark, path, SHARES_CACHE, "bucket")
@@ -87,35 +117,51 @@ def shares_cache_merge(
     def refresh(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return shares.refreshed_cache(stored, batch).withColumn("bucket", bucket)
 
-    lookups = shares.share_lookups(read_landed(spark, data_dir, "share_payloads")).distinct()
-    lookups = lookups.withColumns({"month": month_of(F.col("fetched_at")), "bucket": bucket})
-    lookups = materialize(lookups, "lookups", partition_by="month")
-    for month in Calendar.of(lookups, "month"):
-        cache.upsert(lookups.where(F.col("month") == month), refresh)
+    lookups = Market(spark, data_dir).lookups.withColumn("month", month_of(F.col("fetched_at")))
+    unseen = materialize(shares.unseen_lookups(lookups, cache.read(), "checked_at"), "lookups")
+    updates = materialize(shares.cache_updates(unseen, "month"), "updates", partition_by="month")
+    for month in Calendar.of(updates, "month"):
+        cache.upsert(updates.where(F.col("month") == month).withColumn("bucket", bucket), refresh)
     return cache.read().select("ticker", "shares_outstanding", "fetched_at", "failures_since")
 
 
 def price_scan(
     spark: SparkSession,
     data_dir: str,
+    *,
     start: DateArgument = "2024-04-01",
     end: DateArgument = "2024-07-01",
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Land the bars as CSV, then read the universe's current bars from start up to before end."""
+    """Land the bars as CSV by month, and read the universe's from ``start`` to before ``end``.
+
+    Only the months in the range are opened. Prices stay as delivered, except that NaN becomes
+    null, and closed days are not filled.
+
+    Returns:
+        One row per ``trade_date`` and ``ticker``, with the four prices and the ``volume``.
+    """
+    market, day = Market(spark, data_dir), F.col("trade_date")
+    first, stop = parse_date(start), parse_date(end)
     landing = Outputs(spark, out_dir).path("price_bars_csv")
-    write_csv(read_landed(spark, data_dir, "price_bars"), landing)
+    write_csv(market.bars.withColumn("month", month_of(day)), landing, "month")
+
+    bars = read_csv(spark, landing, f"{LANDED['price_bars']}, month date")
+    in_months = (F.col("month") >= first.replace(day=1)) & (F.col("month") < stop)
+    in_range = latest_bars(bars.where(in_months & (day >= first) & (day < stop)))
+    eligible = in_range.join(market.universe, "ticker", "left_semi")
+    return without_nan(eligible).select(*BAR_KEY, *PRICES, "volume")
+
 
-    day = F.col("trade_date")
-    bars = read_csv(spark, landing, LANDED["price_bars"])
-    in_range = bars.where((day >= parse_date(start)) & (day < parse_date(end)))
-    lists = universe.current_lists(read_landed(spark, data_dir, "universe_pages"))
-    current = latest_bars(in_range).join(universe.universe_of(lists), "ticker", "left_semi")
-    return without_nan(current).select(*BAR_KEY, *PRICES, "volume")
+def price_unpivot(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Pick the closes out of bulk downloads, which have a column for each field and ticker.
 
+    The closes are written to ``downloaded_closes``. Downloads without any, such as empty bodies
+    and error messages, are listed in ``files_without_closes``.
 
-def price_unpivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn wide downloads into one close per file, date and ticker; report files with none."""
+    Returns:
+        One row per ``file_id``, ``trade_date`` and ``ticker``, with the ``close``.
+    """
     outputs, files = Outputs(spark, out_dir), read_landed(spark, data_dir, "price_files")
     closes = outputs.write("downloaded_closes", downloads.unpivot_closes(files))
     fruitless = files.join(closes.select("file_id").distinct(), "file_id", "left_anti")
@@ -123,16 +169,19 @@ def price_unpivot(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return closes.drop("fetched_at")
 
 
-def price_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge downloaded closes into the price table, so that the newest fetch of each wins.
+def price_merge(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Upsert the bulk downloads into the table ``closes``; a later fetch replaces an earlier one.
+
+    A missing table is started from the daily bars. Only the dates that the downloads touch are
+    read and rewritten, and merging the same downloads again changes nothing.
 
-    A missing table starts from the current bars. Only dates with incoming closes are rewritten.
-    Returns the merged table, each row marked as inserted, updated or kept.
+    Returns:
+        One row per ``trade_date`` and ``ticker`` of the merged table, with ``close``,
+        ``fetched_at`` and this run's ``action``: inserted, updated or kept.
     """
     table = PartitionedTable(spark, Outputs(spark, out_dir).path("closes"), CLOSES, "trade_date")
     if not table.exists():
-        bars = read_landed(spark, data_dir, "price_bars")
-        table.overwrite_partitions(without_nan(latest_bars(bars)))
+        table.overwrite_partitions(without_nan(latest_bars(Market(spark, data_dir).bars)))
 
     closes = downloads.unpivot_closes(read_landed(spark, data_dir, "price_files"))
     incoming = materialize(downloads.newest_closes(closes), "incoming")
@@ -140,12 +189,19 @@ def price_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     merged = materialize(downloads.merged_closes(table.read(touched), incoming), "merged")
     table.overwrite_partitions(merged)
 
-    changes = merged.where(F.col("action") != "kept").select(*BAR_KEY, "action")
-    return table.read().join(changes, BAR_KEY, "left").fillna("kept", ["action"])
+    untouched = table.read().where(~touched.covers("trade_date"))
+    return untouched.withColumn("action", F.lit("kept")).unionByName(merged)
+
 
+def calendar_days(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Spell out the dates that each logged run request asks for, closed days included.
 
-def calendar_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Expand each run request into its calendar days, and report the invalid requests."""
+    A missing date means the day of submission. Requests with a date that is not a real
+    YYYY-MM-DD, or that end before they start, are written to ``rejected_requests``.
+
+    Returns:
+        One row per ``run_id`` and ``date``.
+    """
     log = read_landed(spark, data_dir, "run_requests")
     Outputs(spark, out_dir).report("rejected_requests", requests.rejected_requests(log))
     return requests.requested_days(log).select("run_id", "date")

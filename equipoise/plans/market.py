@@ -1,55 +1,62 @@
 """The tables that many jobs derive from the landed data."""
 
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from equipoise.calendar import Calendar
-from equipoise.operators.actions import cash_and_splits, returns_with_actions
-from equipoise.operators.bars import finite_closes, positive_closes
-from equipoise.operators.levels import (
-    index_levels,
-    paired_with_yesterday,
+
+from equipoise.operators.common.days import on_last_date
+from equipoise.operators.index.carry import on_calendar, within_lookback
+from equipoise.operators.index.levels import daily_growth, index_levels
+from equipoise.operators.index.members import (
+    daily_members,
     rows_of_members,
-    select_members,
+    with_moves,
+    with_next_quote,
+    with_previous_quote,
+)
+from equipoise.operators.index.panel import (
+    as_then_known,
+    eligible_stocks,
+    panel_rows,
+    stock_quotes,
 )
-from equipoise.operators.panel import as_then_known, build_panel, eligible_stocks
-from equipoise.operators.shares import current_shares, daily_shares, share_lookups
-from equipoise.operators.universe import current_lists, daily_list_moves, universe_of
-from equipoise.rules import DEFAULT_DATES, DEFAULT_RULES, IndexRules
+from equipoise.operators.market.actions import cash_and_splits, returns_with_actions
+from equipoise.operators.market.bars import finite_closes, positive_closes
+from equipoise.operators.market.shares import daily_shares, share_lookups
+from equipoise.operators.market.universe import current_lists, daily_list_moves, universe_of
+from equipoise.scope import DEFAULT_SCOPE, Scope
 from equipoise.sources.landed import read_landed
-from equipoise.sources.scratch import materialize
 
 
 @dataclass
 class Market:
-    """One job's view of the market. Each derived table is built when it is first asked for.
+    """One job's view of the landed tables in ``data_dir``, and of the index that ``scope`` names.
 
-    Attributes:
-        data_dir: The folder of the landed tables.
-        dates: The calendar dates of the panel and the index.
-        rules: The definition of the index.
-        known_before: If set, only rows fetched before this time exist.
+    Each derived table is built when it is first asked for. Those on calendar dates run Spark
+    jobs at that moment, and raise ``LookbackExhausted`` if a date has no trading day.
     """
 
     spark: SparkSession
     data_dir: str
-    dates: Calendar = DEFAULT_DATES
-    rules: IndexRules = DEFAULT_RULES
-    known_before: datetime | None = None
+    scope: Scope = DEFAULT_SCOPE
 
     def landed(self, name: str) -> DataFrame:
-        return read_landed(self.spark, self.data_dir, name, self.known_before)
+        """A raw table, as far as it is known in this scope."""
+        return read_landed(self.spark, self.data_dir, name, self.scope.known_before)
+
+    def within(self, scope: Scope) -> "Market":
+        """The same landed tables under another scope."""
+        return replace(self, scope=scope)
 
     @cached_property
     def bars(self) -> DataFrame:
+        """Every fetch of every daily bar."""
         return self.landed("price_bars")
 
     @cached_property
     def listings(self) -> DataFrame:
+        """The symbol directory."""
         return self.landed("listings")
 
     @cached_property
@@ -59,54 +66,54 @@ class Market:
 
     @cached_property
     def universe(self) -> DataFrame:
+        """The tickers on any list."""
         return universe_of(self.lists)
 
     @cached_property
     def lookups(self) -> DataFrame:
+        """Every lookup of a share count, good or bad."""
         return share_lookups(self.landed("share_payloads"))
 
     @cached_property
     def stocks(self) -> DataFrame:
         """Today's universe with today's share counts, which the index applies to all dates."""
-        return eligible_stocks(self.universe, current_shares(self.lookups))
+        return eligible_stocks(self.lists, self.lookups)
 
     @cached_property
-    def _panel_and_days(self) -> tuple[DataFrame, DataFrame]:
-        return build_panel(self.bars, self.stocks, self.dates, self.rules.max_age_days)
+    def quotes(self) -> DataFrame:
+        """Close, share count and market cap per trading day and stock, usable or not."""
+        return stock_quotes(within_lookback(self.bars, self.scope), self.stocks)
 
-    @property
+    @cached_property
     def panel(self) -> DataFrame:
-        """Close, share count and market cap per calendar date and ticker."""
-        return self._panel_and_days[0]
-
-    @property
-    def days(self) -> DataFrame:
-        """The ``trade_date`` that supplies each ``date`` of the panel."""
-        return self._panel_and_days[1]
+        """Close, share count and market cap per calendar date and stock."""
+        return panel_rows(on_calendar(self.quotes, self.scope))
 
     @cached_property
     def members(self) -> DataFrame:
-        """The panel rows of the index members, with their ranks."""
-        return materialize(select_members(self.panel, self.rules.top_n), "members")
+        """The quotes of each date's members, with their ranks."""
+        return daily_members(self.quotes, self.scope)
 
     @cached_property
     def current_members(self) -> DataFrame:
-        """The members of the last date that has any."""
-        last_date = self.members.agg(F.max("date")).first()[0]
-        return self.members.where(F.col("date") == last_date)
+        """The members of the last date that has any.
+
+        As a rule that is the last date of the scope, and only its lookback is read.
+        """
+        dates = self.scope.dates
+        latest = self.within(self.scope.over(dates.since(max(dates, default=None)))).members
+        return on_last_date(self.members) if latest.isEmpty() else latest
 
     @cached_property
-    def pairs(self) -> DataFrame:
-        """The members that have a move since yesterday."""
-        return paired_with_yesterday(self.members, self.panel)
+    def moves(self) -> DataFrame:
+        """The members again, each with its move since yesterday and its next quote."""
+        quotes = with_next_quote(with_previous_quote(self.quotes))
+        return with_moves(daily_members(quotes, self.scope))
 
     @cached_property
     def levels(self) -> DataFrame:
-        return self.chain(self.pairs)
-
-    def chain(self, pairs: DataFrame, weight: str | None = None) -> DataFrame:
-        """The levels that other ``pairs`` give under the index's dates, rounding and restarts."""
-        return index_levels(self.members, pairs, self.dates, self.rules.base_value, weight=weight)
+        """The level of each date that gets one."""
+        return index_levels(daily_growth(self.moves), self.scope)
 
     @cached_property
     def actions(self) -> DataFrame:

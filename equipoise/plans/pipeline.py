@@ -5,104 +5,152 @@ takes its inputs from the store. That makes every run repeatable, and lets a run
 anywhere be completed by running it again.
 """
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Callable, Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equipoise.calendar import Calendar
-from equipoise.operators import reports
-from equipoise.operators.levels import index_levels, paired_with_yesterday, select_members
-from equipoise.operators.panel import build_panel
-from equipoise.rules import IndexRules
+from equipoise.calendars import Calendar, DateArgument
+from equipoise.operators.common.frames import stacked
+from equipoise.operators.index import reports
+from equipoise.operators.index.carry import on_calendar, within_lookback
+from equipoise.operators.index.levels import daily_growth, growth_beside, index_levels
+from equipoise.operators.index.members import largest, stored_moves
+from equipoise.operators.index.panel import panel_rows, stock_quotes
+from equipoise.plans.market import Market
+from equipoise.scope import Scope
 from equipoise.sources.outputs import concurrently
+from equipoise.sources.scratch import materialize
 from equipoise.sources.store import IndexStore
 
-# Each report's operator, and the stored table that it reads.
+log = logging.getLogger(__name__)
+
+
+class Report(NamedTuple):
+    """The stored table that a report reads, and the operator that makes the report from it."""
+
+    table: str
+    build: Callable[[DataFrame], DataFrame]
+
+
 REPORTS = {
-    "index_performance": (reports.performance, IndexStore.levels),
-    "index_composition": (reports.composition, IndexStore.members),
-    "index_summary": (reports.summary, IndexStore.levels),
-    "index_composition_change": (reports.composition_change, IndexStore.members),
+    "index_performance": Report("index_values", reports.performance),
+    "index_composition": Report("index_stocks", reports.composition),
+    "index_summary": Report("index_values", reports.summary),
+    "index_composition_change": Report("index_stocks", reports.composition_change),
 }
 
 
-def update_store(
-    store: IndexStore, bars: DataFrame, stocks: DataFrame, dates: Calendar, rules: IndexRules
-) -> None:
-    """Complete all three tables for ``dates``. Stored dates stay as first written."""
-    load_panel(store, bars, stocks, dates, rules)
-    load_members(store, dates, rules)
-    load_levels(store, dates, rules)
+def load_index(store: IndexStore, market: Market, up_to: str = "index_values") -> None:
+    """Complete the tables for the market's dates, in order and ``up_to`` the one named."""
+    load_panel(store, market.bars, market.stocks, market.scope)
+    if up_to != "stocks_base":
+        load_members(store, market.scope)
+    if up_to == "index_values":
+        load_levels(store, market.scope)
 
 
-def load_panel(
-    store: IndexStore, bars: DataFrame, stocks: DataFrame, dates: Calendar, rules: IndexRules
-) -> None:
-    """Append the missing dates to ``stocks_base``; none, if the lookback fails for any."""
-    missing = store.stocks_base.missing(dates)
-    if missing:
-        panel, _ = build_panel(bars, stocks, missing, rules.max_age_days)
-        store.stocks_base.append(panel, missing)
+def given_or_loaded(
+    store_dir: str | None, market: Market, up_to: str = "index_values"
+) -> IndexStore:
+    """The store at ``store_dir`` as it is, or else a scratch store loaded from ``market``."""
+    store = IndexStore(market.spark, store_dir)
+    if store_dir is None:
+        load_index(store, market, up_to)
+    return store
+
+
+def load_panel(store: IndexStore, bars: DataFrame, stocks: DataFrame, scope: Scope) -> None:
+    """Append the missing dates to ``stocks_base``, reading only the bars in their lookback.
+
+    Raises:
+        LookbackExhausted: If any of them has no trading day. Nothing is written then.
+    """
+
+    def panel(dates: Calendar) -> DataFrame:
+        needed = scope.over(dates)
+        return panel_rows(on_calendar(stock_quotes(within_lookback(bars, needed), stocks), needed))
 
+    loaded = store.stocks_base.fill(scope.dates, panel)
+    log.info("stocks_base: loaded %s", loaded)
 
-def load_members(store: IndexStore, dates: Calendar, rules: IndexRules) -> None:
+
+def load_members(store: IndexStore, scope: Scope) -> None:
     """Append the missing dates to ``index_stocks``, ranking the stored panel."""
-    missing = store.index_stocks.missing(dates)
-    if missing:
-        members = select_members(store.stocks_base.read(missing), rules.top_n)
-        rows = members.select("date", F.col("ticker").alias("tickers"), "rank")
-        store.index_stocks.append(rows, missing)
 
+    def members(dates: Calendar) -> DataFrame:
+        ranked = largest(store.stocks_base.read(dates), scope.rules.top_n)
+        return ranked.select("date", F.col("ticker").alias("tickers"), "rank")
 
-def load_levels(
-    store: IndexStore, dates: Calendar, rules: IndexRules, restarts: Calendar | None = None
-) -> None:
+    loaded = store.index_stocks.fill(scope.dates, members)
+    log.info("index_stocks: loaded %s", loaded)
+
+
+def load_levels(store: IndexStore, scope: Scope, restarts: Calendar | None = None) -> None:
     """Append the missing dates to ``index_values``, and report those that get no level.
 
     Yesterday's closes and level come from the store, so the index continues from what was
     published even if the inputs have since been corrected.
     """
-    missing = store.index_values.missing(dates)
-    if not missing:
-        return
-    with_yesterdays = missing.reaching_back(1)
-    panel = store.stocks_base.read(with_yesterdays)
-    levels = index_levels(
-        panel,
-        paired_with_yesterday(store.members(missing), panel),
-        missing,
-        rules.base_value,
-        stored=store.levels(with_yesterdays),
-        restarts=restarts,
-    )
-    store.index_values.append(levels, missing)
-    uncomputed = store.index_values.missing(missing)
-    store.problems.report("dates_without_level", uncomputed.frame(store.spark))
+
+    def levels(dates: Calendar) -> DataFrame:
+        with_yesterdays = dates.reaching_back(1)
+        panel = store.stocks_base.read(with_yesterdays)
+        days = growth_beside(panel, stored_moves(store.members(dates), panel))
+        return index_levels(days, scope.over(dates), store.levels(with_yesterdays), restarts)
+
+    attempted = store.index_values.fill(scope.dates, levels)
+    uncomputed = store.index_values.missing(attempted)
+    log.info("index_values: loaded %s", attempted - uncomputed)
+    store.problems.write("dates_without_level", uncomputed.frame(store.spark))
+    if uncomputed:
+        log.warning("no member has a move, and so the index no level, on %s", uncomputed)
+
+
+def restate_levels(store: IndexStore, market: Market, start: DateArgument) -> Calendar:
+    """Recompute the levels from ``start`` on, and insert or replace them; return their dates.
+
+    Closes and members are taken afresh from ``market``. Only the level of the day before
+    ``start`` comes from the store, to join the new history to the old.
+    """
+    scope = market.scope.over(market.scope.dates.since(start))
+    with_anchor = Calendar(set(market.scope.dates) & set(scope.dates.reaching_back(1)))
+    days = daily_growth(market.within(scope.over(with_anchor)).moves)
+    anchor = store.levels(with_anchor - scope.dates)
+    restated = materialize(index_levels(days, scope, anchor), "restated")
+    store.index_values.replace(restated)
+    return Calendar.of(restated)
 
 
 def publish_reports(
     store: IndexStore, names: Iterable[str] = tuple(REPORTS), dates: Calendar | None = None
 ) -> None:
     """Replace the named reports in full, from all stored dates or from ``dates`` only."""
+    names = set(names)
+    if unknown := names.difference(REPORTS):
+        raise ValueError(f"unknown reports {sorted(unknown)}; choose from {sorted(REPORTS)}")
 
     def publish(name: str) -> None:
-        build, read = REPORTS[name]
-        store.reports.replace(name, build(read(store, dates)))
+        table, build = REPORTS[name]
+        rows = store.levels(dates) if table == "index_values" else store.members(dates)
+        store.reports.replace(name, build(rows))
 
-    concurrently(store.spark, *[partial(publish, name) for name in set(names)])
+    concurrently(store.spark, *[partial(publish, name) for name in names])
 
 
 def store_overview(store: IndexStore, dates: Calendar) -> DataFrame:
     """Per date: ``base_rows``, their ``total_market_cap``, ``members`` and ``value``."""
-    panel = store.stocks_base.read(dates).groupBy("date")
-    per_date = (
-        panel.agg(F.count("*").alias("base_rows"), F.sum("market_cap").alias("total_market_cap")),
-        store.members(dates).groupBy("date").agg(F.count("*").alias("members")),
-        store.levels(dates),
+    stored = [table.read(dates) for table in store.tables.values()]
+    return (
+        stacked(dates.frame(store.spark), *stored)
+        .groupBy("date")
+        .agg(
+            F.count("market_cap").alias("base_rows"),
+            F.zeroifnull(F.sum("market_cap")).alias("total_market_cap"),
+            F.count("rank").alias("members"),
+            F.max("value").alias("value"),
+        )
     )
-    overview = dates.frame(store.spark)
-    for facts in per_date:
-        overview = overview.join(F.broadcast(facts), "date", "left")
-    return overview.fillna(0, ["base_rows", "total_market_cap", "members"])

@@ -2,7 +2,7 @@
 WITH fetches AS (
     SELECT *, row_number() OVER history > 1 AND close IS DISTINCT FROM lag(close) OVER history
                   AS is_change
-    FROM (SELECT DISTINCT trade_date, ticker, fetched_at, nullif(close, 'NaN') AS close
+    FROM (SELECT DISTINCT trade_date, ticker, fetched_at, if(isnan(close), NULL, close) AS close
           FROM price_bars)
     WINDOW history AS (PARTITION BY trade_date, ticker ORDER BY fetched_at)
 )

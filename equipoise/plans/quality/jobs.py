@@ -1,81 +1,159 @@
 """Jobs that find bad, late and missing market data."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equipoise.operators import panel, quality
-from equipoise.operators.bars import BAR_KEY, latest_closes
-from equipoise.operators.levels import select_members
-from equipoise.operators.requests import requested_days
-from equipoise.operators.shares import current_shares
+from equipoise.calendars import Calendar
+from equipoise.operators.index.carry import carry_forward_audit, within_lookback
+from equipoise.operators.index.members import daily_members, rows_of_members
+from equipoise.operators.index.panel import coverage, stock_quotes
+from equipoise.operators.market import quality
+from equipoise.operators.market.bars import BAR_KEY, finite_closes, latest_closes
+from equipoise.operators.market.requests import requested_days
+from equipoise.operators.market.shares import current_shares, daily_shares
+from equipoise.operators.market.trades import closing_trades
 from equipoise.plans.market import Market
-from equipoise.sources.outputs import Outputs, concurrently
+from equipoise.scope import DEFAULT_RULES, DEFAULT_SCOPE, Scope
+from equipoise.sources.outputs import Outputs
 from equipoise.sources.scratch import materialize
 
 
-def bar_validation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **scope
-) -> DataFrame:
-    """Sort every delivered bar into accepted or quarantined, and return the quarantined ones.
+def bar_validation(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Sort every fetched bar, superseded or not, into accepted and quarantined.
+
+    A bar is quarantined if a price is missing or not above zero, its high is below its low, its
+    close lies outside them, or its volume is missing or negative. Both kinds are written to
+    ``checked_bars``, partitioned by ``verdict``, and the totals to ``fault_counts``.
 
-    Also writes how many bars have each fault.
+    Returns:
+        One row per quarantined ``trade_date``, ``ticker`` and ``fetched_at``, with its ``faults``.
     """
     outputs = Outputs(spark, out_dir)
-    checked = quality.with_faults(Market(spark, data_dir, **scope).bars.distinct())
-    is_sound = F.col("faults") == ""
-    _, quarantined = concurrently(
-        spark,
-        partial(outputs.write, "accepted_bars", checked.where(is_sound).drop("faults")),
-        partial(outputs.write, "quarantined_bars", checked.where(~is_sound)),
-    )
+    verdict = F.when(F.col("faults") == "", "accepted").otherwise("quarantined")
+    checked = quality.with_faults(Market(spark, data_dir).bars.distinct())
+    stored = outputs.write("checked_bars", checked.withColumn("verdict", verdict), "verdict")
+    quarantined = stored.where(F.col("verdict") == "quarantined")
     outputs.write("fault_counts", quality.fault_counts(quarantined))
     return quarantined.select(*BAR_KEY, "fetched_at", "faults")
 
 
-def bar_revisions(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Audit bars that came late or were fetched again, which a first-write-wins store misses."""
-    return quality.revised_bars(Market(spark, data_dir, **scope).bars)
+def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the bars that arrived after their day or in several versions.
 
+    The store keeps what it first saw, so these are the bars on which it may be out of date.
 
-def price_gaps(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Find stretches of market days on which a ticker has no close and so leaves the index."""
-    return quality.gaps(Market(spark, data_dir, **scope).bars).drop("last_close")
+    Returns:
+        One row per such ``trade_date`` and ``ticker``: the number of ``versions``, ``days_late``,
+        the first and last close, ``last_fetched_at`` and the number of ``close_changes``.
+    """
+    return quality.revised_bars(Market(spark, data_dir).bars)
 
 
-def stale_prices(spark: SparkSession, data_dir: str, min_bars: int = 5, **scope) -> DataFrame:
-    """Find frozen quotes: long runs of bars with an unchanged close."""
-    return quality.frozen_quotes(Market(spark, data_dir, **scope).bars, min_bars)
+def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where a ticker has no close while the market trades, which takes it out of the index.
+
+    The time before a ticker's first close and after its last is no gap.
+
+    Returns:
+        One row per ``ticker`` and gap, with ``gap_start``, ``gap_end`` and ``missing_days``,
+        all in terms of days on which any bar exists.
+    """
+    return quality.gaps(Market(spark, data_dir).bars).drop("last_close")
+
+
+def stale_prices(spark: SparkSession, data_dir: str, *, min_bars: int = 5) -> DataFrame:
+    """Find closes that stay exactly the same for ``min_bars`` or more bars, as a dead feed's do.
+
+    Returns:
+        One row per ``ticker`` and run, with ``first_date``, ``last_date``, ``bars`` and ``close``.
+    """
+    return quality.frozen_quotes(Market(spark, data_dir).bars, min_bars)
 
 
 def price_outliers(
-    spark: SparkSession, data_dir: str, max_score: float = 12.0, min_returns: int = 20, **scope
+    spark: SparkSession, data_dir: str, *, max_score: float = 12.0, min_returns: int = 20
 ) -> DataFrame:
-    """Flag daily moves far outside a ticker's usual range that no split or dividend explains."""
-    returns = Market(spark, data_dir, **scope).total_returns
-    return quality.outlying_returns(returns, max_score, min_returns)
+    """Find returns that are extreme for their ticker even after splits and dividends.
+
+    The yardstick is the median absolute deviation, which the outliers themselves barely move.
+
+    Returns:
+        One row per ``ticker`` and ``trade_date`` beyond ``max_score`` such deviations, with its
+        ``total_return`` and signed ``score``.
+    """
+    return quality.outlying_returns(Market(spark, data_dir).total_returns, max_score, min_returns)
+
 
+def unreported_splits(
+    spark: SparkSession, data_dir: str, *, min_ratio: float = 1.3, tolerance: float = 0.15
+) -> DataFrame:
+    """Find splits that have no usable notice, and so pass for a crash or a surge.
 
-def universe_coverage(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Account for every eligible ticker on every trading day: loaded, or dropped and why."""
-    market = Market(spark, data_dir, **scope)
-    return panel.coverage(latest_closes(market.bars), materialize(market.stocks, "stocks"))
+    The sign is a price that jumps by ``min_ratio`` or more in one day while the share count,
+    from the lookup before to the one after, jumps the other way by about the same factor.
 
+    Returns:
+        One row per ``ticker``, ``trade_date`` and confirming lookup ``counted_on``, with the new
+        shares per old share implied by each: ``price_ratio`` and ``share_ratio``.
+    """
+    market = Market(spark, data_dir)
+    returns, counts = market.total_returns, daily_shares(market.lookups)
+    return quality.unexplained_splits(returns, counts, market.actions, min_ratio, tolerance)
 
-def holiday_carry_forward(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Show which trading day supplies each requested date, and where the lookback runs out."""
-    market = Market(spark, data_dir, **scope)
+
+def close_reconciliation(
+    spark: SparkSession, data_dir: str, *, tolerance: float = 0.02
+) -> DataFrame:
+    """Check the daily closes against a second source, each day's last trade in the live feed.
+
+    Returns:
+        One row per ``trade_date`` and ``ticker`` with trades: ``last_trade_at``, ``last_price``,
+        the bar's ``close``, its relative ``deviation``, and a ``status`` that is agrees, differs
+        or no_close.
+    """
+    market = Market(spark, data_dir)
+    trades = materialize(closing_trades(market.landed("trade_ticks")), "closing-trades")
+    bars = market.bars.where(Calendar.of(trades, "trade_date").covers("trade_date"))
+    return quality.closes_against_trades(trades, finite_closes(bars), tolerance)
+
+
+def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how many eligible stocks reach the panel each trading day, and why the others do not.
+
+    Returns:
+        One row per ``trade_date``, with every stock counted under the first that applies of
+        ``no_bar``, ``no_close``, ``no_shares`` and ``loaded``.
+    """
+    market = Market(spark, data_dir)
+    return coverage(latest_closes(market.bars), materialize(market.stocks, "stocks"))
+
+
+def holiday_carry_forward(
+    spark: SparkSession, data_dir: str, *, max_age_days: int = DEFAULT_RULES.max_age_days
+) -> DataFrame:
+    """Show where each date in the request log would take its prices from, before a run fails.
+
+    Returns:
+        One row per requested ``date``: the supplying ``trade_date`` and its ``age_days``, both
+        null if there is none, and how many eligible ``tickers`` have a bar and are ``priced``.
+    """
+    market = Market(spark, data_dir)
     requested = requested_days(market.landed("run_requests")).select("date").distinct()
     closes = latest_closes(market.bars).join(market.universe, "ticker", "left_semi")
-    return panel.carry_forward_audit(requested, closes, market.rules.max_age_days)
+    return carry_forward_audit(requested, closes, max_age_days)
+
 
+def missed_large_caps(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Find stocks that are large enough for the index but cannot enter, being on no list.
 
-def missed_large_caps(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Find stocks that would be members if the whole market were ranked, but are on no list."""
-    market = Market(spark, data_dir, **scope)
-    traded = market.bars.select("ticker").distinct()
-    stocks = panel.eligible_stocks(traded, current_shares(market.lookups))
-    caps, _ = panel.build_panel(market.bars, stocks, market.dates, market.rules.max_age_days)
-    missed = select_members(caps, market.rules.top_n).join(market.universe, "ticker", "left_anti")
+    Returns:
+        One row per ``date`` and such ``ticker``, with its ``rank`` in the whole market and its
+        ``market_cap``.
+    """
+    market = Market(spark, data_dir, scope)
+    bars, counts = within_lookback(market.bars, scope), current_shares(market.lookups)
+    leaders = daily_members(stock_quotes(bars, counts, whole_market=True), scope)
+    missed = leaders.join(rows_of_members(market.universe, leaders), "ticker", "left_anti")
     return missed.select("date", "ticker", "rank", "market_cap")

@@ -1,0 +1,25 @@
+-- Price jumps that a jump in the share count mirrors, after taking out the known splits.
+WITH counts AS (
+    SELECT ticker, fetched_at::DATE AS counted_on, arg_max(shares_outstanding, fetched_at) AS shares
+    FROM ($payload_ingest)
+    WHERE shares_outstanding <> 0
+    GROUP BY 1, 2
+    HAVING shares > 0
+), steps AS (
+    SELECT ticker, counted_on, lag(counted_on) OVER history AS counted_before,
+           shares / lag(shares) OVER history AS raw_ratio
+    FROM counts
+    WINDOW history AS (PARTITION BY ticker ORDER BY counted_on)
+), unexplained AS (
+    SELECT s.ticker, counted_before, counted_on,
+           raw_ratio / coalesce(product(amount), 1) AS share_ratio
+    FROM steps s
+    LEFT JOIN (FROM ($counted_actions) WHERE kind = 'split') a
+      ON a.ticker = s.ticker AND ex_date > counted_before AND ex_date <= counted_on
+    GROUP BY s.ticker, counted_before, counted_on, raw_ratio
+)
+SELECT ticker, trade_date, counted_on, 1 / (1 + total_return) AS price_ratio, share_ratio
+FROM ($total_returns) JOIN unexplained USING (ticker)
+WHERE trade_date > counted_before AND previous_date < counted_on
+  AND price_ratio NOT BETWEEN 1 / 1.3 AND 1.3 AND share_ratio NOT BETWEEN 1 / 1.3 AND 1.3
+  AND abs(price_ratio / share_ratio - 1) <= 0.15

@@ -1,131 +1,243 @@
-"""Jobs that build relatives of the published index."""
+"""Jobs that build relatives of the published index.
+
+Unless a job says otherwise, its levels are rounded and restarted like the published ones.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equipoise.operators import actions, continuous, family, membership, variants
-from equipoise.operators.cleaning import session_closes
-from equipoise.operators.days import numbered_days, supplying_days
-from equipoise.operators.levels import index_levels, paired_with_yesterday, select_members
-from equipoise.operators.panel import classified, market_caps
-from equipoise.operators.shares import daily_shares
-from equipoise.operators.universe import daily_list_moves
+from equipoise.operators.index import continuous, family, holdings, variants
+from equipoise.operators.index.carry import on_calendar, within_lookback
+from equipoise.operators.index.levels import daily_growth, index_levels
+from equipoise.operators.index.members import (
+    daily_members,
+    largest,
+    rows_of_members,
+    with_moves,
+    with_previous_quote,
+)
+from equipoise.operators.index.panel import classified, eligible_stocks, stock_quotes
+from equipoise.operators.market.actions import renames, returns_with_actions
+from equipoise.operators.market.cleaning import in_full_sessions, trusted_closes
+from equipoise.operators.market.shares import daily_shares, free_float_lookups
+from equipoise.operators.market.universe import daily_list_moves
 from equipoise.plans.market import Market
+from equipoise.scope import DEFAULT_SCOPE, Scope
 from equipoise.sources.outputs import Outputs
 from equipoise.sources.scratch import materialize
 
 
 def index_family(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **scope
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Compute and store all user-defined indices, and report the specs that give no level."""
-    market, outputs = Market(spark, data_dir, **scope), Outputs(spark, out_dir)
-    specs = family.checked_specs(market.landed("index_specs"), market.rules)
+    """Compute every index in ``index_specs`` in one run, each over its own list.
+
+    A spec may set the number of members, the base value and a start date; the scope's rules
+    fill in the rest. Results are written to ``family_members`` and ``family_levels``, and specs
+    that yield nothing to ``specs_without_levels`` with the reason.
+
+    Returns:
+        One row per ``index_id`` and ``date`` with a ``value``, and its number of ``members``.
+    """
+    market, outputs = Market(spark, data_dir, scope), Outputs(spark, out_dir)
+    specs = family.checked_specs(market.landed("index_specs"), scope.rules)
     lists = materialize(market.lists, "lists")
-    members = outputs.write("family_members", family.family_members(specs, lists, market.panel))
+    members = family.family_members(specs, lists, market.quotes, scope)
+    members = outputs.write("family_members", members)
     levels = outputs.write("family_levels", family.family_levels(members, specs))
     outputs.report("specs_without_levels", family.idle_specs(specs, lists, levels))
     return levels
 
 
-def sector_indices(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Build an equal-weighted index for each sector."""
-    market = Market(spark, data_dir, **scope)
-    panel = classified(market.panel, market.listings, "sector")
-    return variants.index_per_group(panel, "sector", market.rules)
+def sector_indices(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Run the index separately within each sector; stocks without one form 'Unknown'.
+
+    Returns:
+        One row per ``sector`` and ``date`` with a ``value``, and its number of ``members``.
+    """
+    market = Market(spark, data_dir, scope)
+    quotes = classified(market.quotes, market.listings, "sector")
+    return variants.index_per_group(quotes, "sector", scope)
 
 
 def index_size_sweep(
-    spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = (10, 100, 500, 4000), **scope
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sizes: tuple[int, ...] = (10, 100, 500, 4000),
+    scope: Scope = DEFAULT_SCOPE,
+) -> DataFrame:
+    """Show how the level depends on the number of members, for ``sizes`` and for all stocks.
+
+    Returns:
+        One row per ``index_size``, a number or 'all', and ``date`` with a ``value``.
+    """
+    return variants.index_per_size(Market(spark, data_dir, scope).quotes, sizes, scope)
+
+
+def cap_weighted_index(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Weight the same members by yesterday's market cap, to see what equal weights add.
+
+    Returns:
+        One row per ``date`` with a ``value``, beside the published ``equal_value``.
+    """
+    market = Market(spark, data_dir, scope)
+    return _beside_published(variants.cap_weighted_growth(market.moves), market, "equal_value")
+
+
+def lookahead_bias(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Hold each day's members through the next day, as a fund would have to.
+
+    The published index credits a stock with the very rise that made it a member. The gap
+    between the two series is what that hindsight is worth.
+
+    Returns:
+        One row per ``date`` with a ``value``, beside the ``published_value``.
+    """
+    market = Market(spark, data_dir, scope)
+    return _beside_published(variants.overnight_growth(market.moves), market, "published_value")
+
+
+def total_return_index(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Compare the levels of indices of several sizes, up to the whole universe."""
-    market = Market(spark, data_dir, **scope)
-    return variants.index_per_size(market.panel, sizes, market.rules.base_value)
+    """Add back the dividends and undo the splits that the published index takes for price moves.
 
+    Returns:
+        One row per ``date`` with a ``value``, beside the published ``price_value``.
+    """
+    market = Market(spark, data_dir, scope)
+    moves = variants.with_actions_reinvested(market.moves, market.actions)
+    return _beside_published(daily_growth(moves), market, "price_value")
 
-def cap_weighted_index(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Weight the same members by yesterday's market cap, as a benchmark for the index."""
-    market = Market(spark, data_dir, **scope)
-    levels = market.chain(market.pairs.where(F.col("cap_yesterday") > 0), weight="cap_yesterday")
-    return _beside_published(levels, market, "equal_value")
 
+def free_float_index(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Choose the members by the value of their freely traded shares instead of all shares.
 
-def lookahead_bias(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Compute the investable index, whose members are chosen a day ahead, beside the published."""
-    market = Market(spark, data_dir, **scope)
-    pairs = paired_with_yesterday(variants.held_overnight(market.members), market.panel)
-    return _beside_published(market.chain(pairs), market, "published_value")
+    This keeps out companies that are large on paper but mostly held by their founders.
 
+    Returns:
+        One row per ``date`` with a ``value``, beside the ``published_value``.
+    """
+    market = Market(spark, data_dir, scope)
+    stocks = eligible_stocks(market.lists, free_float_lookups(market.landed("share_payloads")))
+    quotes = stock_quotes(within_lookback(market.bars, scope), stocks)
+    moves = with_moves(daily_members(with_previous_quote(quotes), scope))
+    return _beside_published(daily_growth(moves), market, "published_value")
 
-def total_return_index(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Compute the index with splits neutralised and dividends reinvested."""
-    market = Market(spark, data_dir, **scope)
-    pairs = variants.with_actions_reinvested(market.pairs, market.days, market.actions)
-    return _beside_published(market.chain(pairs), market, "price_value")
 
+def point_in_time_index(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Run the index on the lists and share counts known each day instead of today's.
 
-def point_in_time_index(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Rebuild the index free of survivorship bias, from what was known on each day."""
-    market = Market(spark, data_dir, **scope)
-    rules = market.rules
-    quotes = materialize(market.caps_as_then_known, "quotes")
-    days = materialize(supplying_days(market.dates.frame(spark), quotes, rules.max_age_days), "days")
-    panel = market_caps(quotes, days)
-    members = materialize(select_members(panel, rules.top_n), "members")
-    pairs = paired_with_yesterday(members, panel)
-    levels = index_levels(members, pairs, market.dates, rules.base_value)
-    sizes = panel.groupBy("date").agg(F.count("*").alias("base_rows"))
-    return levels.join(F.broadcast(sizes), "date", "left").fillna(0, ["base_rows"])
+    Today's lists hold only the survivors, which flatters the past. Dates on which nothing was
+    known yet simply have no stocks.
 
+    Returns:
+        One row per ``date`` with a ``value``, and the number of ``base_rows`` it was chosen from.
+    """
+    quotes = Market(spark, data_dir, scope).caps_as_then_known
+    sizes = quotes.groupBy("trade_date").agg(F.count("*").alias("base_rows"))
+    leaders = largest(with_previous_quote(quotes), scope.rules.top_n, ["trade_date"])
+    leaders = leaders.join(F.broadcast(sizes), "trade_date", "left")
+    moves = with_moves(on_calendar(leaders, scope, allow_gaps=True))
+    daily_sizes = F.broadcast(moves.where(F.col("rank") == 1).select("date", "base_rows"))
+    levels = index_levels(daily_growth(moves), scope)
+    return levels.join(daily_sizes, "date", "left").fillna(0, ["base_rows"])
+
+
+def monthly_rebalanced_index(
+    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Choose members and set equal weights once a month, which takes far fewer trades.
 
-def monthly_rebalanced_index(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    """Compute the index when equal weights are reset monthly and drift in between."""
-    market = Market(spark, data_dir, **scope)
-    return variants.monthly_rebalanced_levels(market.panel, market.rules)
+    The level is neither rounded nor restarted.
 
+    Returns:
+        One row per ``date`` with prices: the ``rebalance_date`` of its holdings, and the ``value``.
+    """
+    return variants.monthly_rebalanced_levels(Market(spark, data_dir, scope).panel, scope.rules)
 
-def buffered_membership(spark: SparkSession, data_dir: str, buffer: int = 20, **scope) -> DataFrame:
-    """Keep members until they fall ``buffer`` ranks below the cut-off, to calm the turnover."""
-    market = Market(spark, data_dir, **scope)
-    top_n = market.rules.top_n
-    return membership.buffered_members(market.panel, top_n, top_n + buffer)
 
+def buffered_membership(
+    spark: SparkSession, data_dir: str, *, buffer: int = 20, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Let members stay until they fall ``buffer`` ranks below the cut-off, to calm the turnover.
 
-def capped_weights(spark: SparkSession, data_dir: str, limit: float = 0.05, **scope) -> DataFrame:
-    """Weight each day's members by size, with no member above ``limit``."""
-    return membership.size_weights(Market(spark, data_dir, **scope).members, limit)
+    Returns:
+        One row per ``date`` and member ``ticker``, with its ``rank`` and whether it ``is_new``.
+    """
+    if buffer < 0:
+        raise ValueError(f"buffer must not be negative: {buffer}")
+    top_n = scope.rules.top_n
+    wider = replace(scope, rules=replace(scope.rules, top_n=top_n + buffer))
+    return holdings.buffered_members(Market(spark, data_dir, wider).members, top_n)
+
+
+def capped_weights(
+    spark: SparkSession, data_dir: str, *, limit: float = 0.05, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Weight the members by cap but none above ``limit``, as concentration rules demand.
+
+    What the capped members give up goes to the others in proportion.
+
+    Returns:
+        One row per ``date`` and member ``ticker`` with a cap above zero, with its ``weight``.
+    """
+    return holdings.size_weights(Market(spark, data_dir, scope).members, limit)
 
 
 def continuous_index(
-    spark: SparkSession, data_dir: str, max_halt_sessions: int = 20, **scope
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_halt_sessions: int = 20,
+    out_dir: str | None = None,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Maintain one unbroken index through halts, renames, delistings and stray holiday bars.
+    """Build an investable total-return index that never restarts and never skips a date.
+
+    Halts, renames, delistings, share classes and stray holiday bars are handled as set out in
+    :mod:`equipoise.operators.index.continuous`. Results are written to ``continuous_members``
+    and ``continuous_levels``.
 
-    Returns a level for every calendar date, with the day's return, the number of members held
-    through that session and how many of them were halted. The method is set out in
-    :mod:`equipoise.operators.continuous`.
+    Returns:
+        One row per calendar ``date``: the unrounded ``value``, the ``daily_return``, the number
+        of ``members`` held through that session, and how many were ``halted_members``.
     """
-    market = Market(spark, data_dir, **scope)
-    notices = market.landed("corporate_actions")
-    aliases = continuous.security_aliases(actions.renames(notices))
-    closes = continuous.security_closes(session_closes(market.bars), market.listings, aliases)
-    closes = materialize(closes, "securities")
-    sessions = materialize(numbered_days(closes, "trade_date"), "sessions")
-    events = materialize(continuous.security_actions(market.actions, aliases), "actions")
+    market, outputs = Market(spark, data_dir, scope), Outputs(spark, out_dir)
+    aliases = continuous.security_aliases(renames(market.landed("corporate_actions")))
+    closes = continuous.security_closes(trusted_closes(market.bars), market.listings, aliases)
+    closes, sessions = in_full_sessions(closes)
+    actions = materialize(continuous.security_actions(market.actions, aliases), "actions")
     counts = daily_shares(market.lookups.where(F.col("shares_outstanding") > 0))
     caps = continuous.security_caps(
         closes,
         continuous.by_security(daily_list_moves(market.landed("universe_pages")), aliases),
         continuous.security_shares(counts, aliases),
-        events,
+        actions,
     )
-    candidates = continuous.candidates(closes, caps, sessions, max_halt_sessions)
-    members = materialize(select_members(candidates, market.rules.top_n), "members")
-    returns = actions.returns_with_actions(closes, events)
-    calendar = market.dates.frame(spark)
-    return continuous.unbroken_levels(calendar, members, returns, market.rules.base_value)
-
-
-def _beside_published(levels: DataFrame, market: Market, name: str) -> DataFrame:
-    """Add the published level of each date as the column ``name``."""
-    return levels.join(F.broadcast(market.levels.withColumnRenamed("value", name)), "date", "left")
+    candidates = continuous.candidates(caps, sessions, max_halt_sessions)
+    members = largest(candidates.where(scope.dates.covers("date")), scope.rules.top_n)
+    members = outputs.write("continuous_members", members)
+    returns = returns_with_actions(*(rows_of_members(rows, members) for rows in (closes, actions)))
+    calendar = scope.dates.frame(spark)
+    levels = continuous.unbroken_levels(calendar, members, returns, scope.rules.base_value)
+    return outputs.write("continuous_levels", levels)
+
+
+def _beside_published(days: DataFrame, market: Market, name: str) -> DataFrame:
+    """The levels that other daily growth gives, with the published level as the column ``name``."""
+    published = F.broadcast(market.levels.withColumnRenamed("value", name))
+    return index_levels(days, market.scope).join(published, "date", "left")

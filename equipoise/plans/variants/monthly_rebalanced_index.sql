@@ -18,6 +18,7 @@ WITH priced AS (
     GROUP BY ALL
 )
 SELECT date, rebalance_date,
-       100 * drift * (SELECT product(past.drift) FROM drifts past JOIN resets ON reset_on = past.date
+       100 * drift * (SELECT product(past.drift)
+                      FROM drifts past JOIN resets ON reset_on = past.date
                       WHERE past.date <= d.rebalance_date) AS value
 FROM drifts d

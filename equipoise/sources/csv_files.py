@@ -20,10 +20,10 @@ _DIALECT = {
 _ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write ``rows`` with a header line, in place of an earlier export."""
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
-    writer.options(**_DIALECT).csv(path)
+    writer.options(**_DIALECT).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Parquet tables that are loaded by whole dates."""
 
 import posixpath
+from collections.abc import Callable
+from datetime import date
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from equipoise.calendar import Calendar
-from equipoise.functions.dates import month_of
-from equipoise.sources.files import glob, read_folders
+from equipoise.calendars import Calendar
+from equipoise.sources.files import glob, partition_value, read_folders
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -15,61 +17,80 @@ MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 class DatedTable:
     """A table with a ``date`` column, in which a date is either stored whole or not at all.
 
-    Every write goes to a folder of its own, ``load=<number>-<kind>/month=<first day>/``, and is
+    Every write goes to a folder of its own, ``load=<number>-<kind>/period=<first day>/``, and is
     read only once Spark has left its ``_SUCCESS`` file there. So a write that dies half way is
     never taken for stored dates, and no stored file is ever changed. The first write creates
     the table; until then it reads as empty. One job writes at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, period: Literal["month", "year"]
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.period = period
 
     def read(self, dates: Calendar | None = None) -> DataFrame:
-        """The stored rows as of now: all of them, or those of ``dates``."""
-        loads = [posixpath.dirname(m) for m in glob(self.spark, f"{self.path}/load=*/_SUCCESS")]
-        rows = read_folders(self.spark, self.path, loads, f"{self.schema}, load string, month date")
+        """The rows stored as of now: all of them, or those of ``dates``."""
+        folders = self._folders(dates)
+        schema = f"{self.schema}, load string, period date"
+        rows = read_folders(self.spark, self.path, folders, schema)
         if dates is not None:
-            months = Calendar(day.replace(day=1) for day in dates)
-            rows = rows.where(F.col("month").isin(*months) & dates.covers("date"))
-        if any(load.endswith("-replace") for load in loads):
+            rows = rows.where(dates.covers("date"))
+        if any(posixpath.dirname(folder).endswith("-replace") for folder in folders):
             newest_per_date = rows.groupBy("date").agg(F.max("load").alias("load"))
             rows = rows.join(F.broadcast(newest_per_date), ["date", "load"], "left_semi")
-        return rows.drop("load", "month")
+        return rows.drop("load", "period")
 
     def missing(self, dates: Calendar) -> Calendar:
         """Those of ``dates`` for which no row is stored."""
-        return dates - Calendar.of(self.read(dates))
+        return dates - Calendar.of(self.read(dates)) if self._folders(dates) else dates
 
-    def append(self, rows: DataFrame, dates: Calendar | None = None) -> None:
-        """Add the rows of dates that are not stored yet; the first write of a date wins.
+    def fill(self, dates: Calendar, rows_for: Callable[[Calendar], DataFrame]) -> Calendar:
+        """Append those of ``dates`` that are not stored yet, and return them.
 
-        Naming the ``dates`` that ``rows`` can hold spares a look at the rest of the table.
+        The first write of a date wins. ``rows_for`` is asked for the missing dates alone, and
+        not at all if there are none.
         """
-        stored_dates = self.read(dates).select("date").distinct()
-        self._write(rows.join(F.broadcast(stored_dates), "date", "left_anti"), "append")
+        missing = self.missing(dates)
+        if missing:
+            rows = rows_for(missing).where(missing.covers("date"))
+            self.writer(rows).parquet(self.next_load("append"))
+        return missing
 
     def replace(self, rows: DataFrame) -> None:
         """Insert or replace every date in ``rows``; other dates stay as they are."""
-        self._write(rows, "replace")
+        self.writer(rows).parquet(self.next_load("replace"))
 
     def next_load(self, kind: str) -> str:
         """The folder for the next write, numbered after finished and unfinished ones alike."""
-        return f"{self.path}/load={self._last_load_number() + 1:08d}-{kind}"
-
-    def _last_load_number(self) -> int:
-        names = [posixpath.basename(load) for load in glob(self.spark, f"{self.path}/load=*")]
-        return max((int(name.removeprefix("load=").split("-")[0]) for name in names), default=0)
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        # Rebalancing splits large dates over many files and packs small ones together, and the
-        # sort lets Parquet statistics skip the other dates of a month.
-        (
-            rows.withColumn("month", month_of(F.col("date")))
-            .hint("rebalance", "date")
-            .sortWithinPartitions("month", "date")
+        loads = map(partition_value, glob(self.spark, f"{self.path}/load=*"))
+        last = max((int(load.partition("-")[0]) for load in loads), default=0)
+        return f"{self.path}/load={last + 1:08d}-{kind}"
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Lay ``rows`` out as a load.
+
+        Rebalancing splits a large period over many files and keeps a small one in a single
+        file. The sort lets Parquet statistics skip the other dates of a period.
+        """
+        return (
+            rows.withColumn("period", F.trunc("date", self.period))
+            .hint("rebalance", "period")
+            .sortWithinPartitions("period", "date")
             .write.option(MARK_SUCCESS, "true")
-            .partitionBy("month")
-            .parquet(self.next_load(kind))
+            .partitionBy("period")
         )
+
+    def _folders(self, dates: Calendar | None) -> list[str]:
+        """The period folders of finished loads that can hold any of ``dates``."""
+        finished = set(map(posixpath.dirname, glob(self.spark, f"{self.path}/load=*/_SUCCESS")))
+        folders = glob(self.spark, f"{self.path}/load=*/period=*")
+        if dates is not None:
+            periods = {str(self._period_of(day)) for day in dates}
+            folders = [folder for folder in folders if partition_value(folder) in periods]
+        return [folder for folder in folders if posixpath.dirname(folder) in finished]
+
+    def _period_of(self, day: date) -> date:
+        return date(day.year, day.month if self.period == "month" else 1, 1)

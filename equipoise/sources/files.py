@@ -1,4 +1,4 @@
-"""Folder listings on whatever file system Spark itself would use for a path."""
+"""Folders on whatever file system Spark itself would use for a path."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
+def partition_value(folder: str) -> str:
+    """The value in the name of a ``column=value`` folder."""
+    return folder.rpartition("=")[2]
+
+
 def read_folders(spark: SparkSession, root: str, folders: list[str], schema: str) -> DataFrame:
     """Read some partition folders of the Parquet table at ``root``; none gives an empty frame."""
-    if folders:
-        return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that Catalyst knows to be empty, so that joins with it fall away."""
     columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
     return spark.range(1).select(*columns).limit(0)

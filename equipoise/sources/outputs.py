@@ -20,11 +20,12 @@ class Outputs:
         self.folder = folder or scratch_folder(spark, "outputs")
 
     def path(self, name: str) -> str:
+        """Where the dataset ``name`` is kept."""
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the Parquet dataset ``name`` with ``rows`` and return it read back."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, name: str, problems: DataFrame) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from equipoise.sources.files import glob, read_folders
+from equipoise.sources.files import glob, partition_value, read_folders
 
 
 class PartitionedTable:
@@ -24,6 +24,7 @@ class PartitionedTable:
         self.columns = StructType.fromDDL(schema).names
 
     def exists(self) -> bool:
+        """Whether any row has been written."""
         return bool(self._folders())
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
@@ -31,10 +32,11 @@ class PartitionedTable:
         folders = self._folders()
         if partitions is not None:
             wanted = {str(value) for value in partitions}
-            folders = [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+            folders = [folder for folder in folders if partition_value(folder) in wanted]
         return read_folders(self.spark, self.path, folders, self.schema).select(*self.columns)
 
     def partitions_of(self, rows: DataFrame) -> list:
+        """The values of the first partition column in ``rows``."""
         return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
 
     def overwrite_partitions(self, rows: DataFrame) -> None:

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from equipoise.calendar import Calendar
+from equipoise.calendars import Calendar
 from equipoise.sources.csv_files import read_csv, write_csv
 from equipoise.sources.dated_table import DatedTable
+from equipoise.sources.files import glob, no_rows
 from equipoise.sources.outputs import Outputs
 from equipoise.sources.schemas import DISPLAY_LABELS, INDEX_TABLES, REPORTS
 from equipoise.sources.scratch import scratch_folder
 
 REPORT_FORMATS = ("parquet", "csv")
 
+# Only the panel grows with the market; a year of members or levels is one small file.
+_FOLDER_PERIODS = {"stocks_base": "month", "index_stocks": "year", "index_values": "year"}
+
 
 class ReportSet:
     """Reports published side by side, each in a folder of its name and under display labels."""
@@ -32,8 +36,10 @@ class ReportSet:
             labelled.write.mode("overwrite").parquet(f"{self.folder}/{name}")
 
     def read(self, name: str) -> DataFrame:
-        """A published report under its plain column names."""
+        """A report under its plain column names; empty if it has not been published."""
         path, schema = f"{self.folder}/{name}", self._labelled_schema(name)
+        if not glob(self.spark, path):
+            return no_rows(self.spark, REPORTS[name])
         if self.file_format == "csv":
             report = read_csv(self.spark, path, schema).fillna("")
         else:
@@ -65,8 +71,8 @@ class IndexStore:
         self.spark = spark
         self.folder = folder or scratch_folder(spark, "store")
         self.tables = {
-            name: DatedTable(spark, f"{self.folder}/{name}", schema)
-            for name, schema in INDEX_TABLES.items()
+            name: DatedTable(spark, f"{self.folder}/{name}", INDEX_TABLES[name], period)
+            for name, period in _FOLDER_PERIODS.items()
         }
         self.stocks_base = self.tables["stocks_base"]
         self.index_stocks = self.tables["index_stocks"]
@@ -75,6 +81,7 @@ class IndexStore:
         self.problems = Outputs(spark, f"{self.folder}/problems")
 
     def levels(self, dates: Calendar | None = None) -> DataFrame:
+        """The stored ``value`` of each ``date``."""
         return self.index_values.read(dates)
 
     def members(self, dates: Calendar | None = None) -> DataFrame:

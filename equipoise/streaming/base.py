@@ -13,9 +13,15 @@ from equipoise.sources.partitioned_table import PartitionedTable
 
 
 class StreamJob(ABC):
-    """Keeps tables up to date from a stream of the landed table named by ``source``."""
+    """Keeps tables up to date from a stream of one landed table.
+
+    Attributes:
+        source: The name of that table.
+        arrival_order: Its column by which rows usually arrive.
+    """
 
     source: str
+    arrival_order: str
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Transformations that run in the stream itself, ahead of :meth:`process`."""

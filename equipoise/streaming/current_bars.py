@@ -2,21 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equipoise.operators.bars import latest_bars, without_nan
+from equipoise.operators.market.bars import latest_bars, without_nan
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.sources.schemas import LANDED
-from equipoise.streaming.base import StreamJob, cached
+from equipoise.streaming.base import StreamJob
 
 
 class CurrentBars(StreamJob):
     """Upserts by date and ticker. The latest fetch wins, so rows may arrive in any order."""
 
     source = "price_bars"
+    arrival_order = "fetched_at"
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = LANDED[self.source]
         self.bars = PartitionedTable(spark, f"{folder}/current_bars", schema, "trade_date")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return without_nan(stream)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(without_nan(latest_bars(batch))) as fetched:
-            self.bars.upsert(fetched, lambda stored, new: latest_bars(stored.unionByName(new)))
+        self.bars.upsert(batch, lambda stored, new: latest_bars(stored.unionByName(new)))

@@ -5,31 +5,29 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equipoise.calendar import Calendar
+from equipoise.calendars import Calendar
 from equipoise.plans import pipeline
-from equipoise.rules import IndexRules
+from equipoise.scope import Scope
 from equipoise.sources.landed import read_arrived
 from equipoise.sources.store import IndexStore
 from equipoise.streaming.base import StreamJob
 
 
 class DailyIndex(StreamJob):
-    """Extends ``store`` over ``dates`` from files that hold whole trade dates and land in order.
+    """Extends ``store`` over ``scope`` from files that hold whole trade dates and land in order.
 
     The store is the only state. A batch continues after the last stored level, and fills closed
     days from the earlier files in ``landing``, of which only the lookback is read.
     """
 
     source = "price_bars"
+    arrival_order = "trade_date"
 
-    def __init__(
-        self, store: IndexStore, landing: str, stocks: DataFrame, dates: Calendar, rules: IndexRules
-    ):
+    def __init__(self, store: IndexStore, landing: str, stocks: DataFrame, scope: Scope):
         self.store = store
         self.landing = landing
         self.stocks = stocks
-        self.dates = dates
-        self.rules = rules
+        self.scope = scope
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         last_bars = batch.groupBy("ticker").agg(F.max("trade_date").alias("trade_date"))
@@ -41,14 +39,16 @@ class DailyIndex(StreamJob):
 
     def finish(self) -> None:
         """Fill the closed days after the last trading day, once no more files will land."""
-        if self.dates and self._extend(self.dates.last):
+        if self._extend(date.max):
             pipeline.publish_reports(self.store)
 
     def _extend(self, through: date) -> bool:
         """Load the dates after the last stored level, and tell whether there were any."""
         done_until = self.store.levels().agg(F.max("date")).first()[0] or date.min
-        dates = Calendar(day for day in self.dates if done_until < day <= through)
-        if dates:
+        scope = self.scope.over(Calendar(d for d in self.scope.dates if done_until < d <= through))
+        if scope.dates:
             bars = read_arrived(self.store.spark, self.landing, self.source)
-            pipeline.update_store(self.store, bars, self.stocks, dates, self.rules)
-        return bool(dates)
+            pipeline.load_panel(self.store, bars, self.stocks, scope)
+            pipeline.load_members(self.store, scope)
+            pipeline.load_levels(self.store, scope)
+        return bool(scope.dates)

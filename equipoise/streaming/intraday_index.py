@@ -1,15 +1,14 @@
 """The index during market hours, from the live trade feed."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 
-from equipoise.calendar import Calendar
-from equipoise.operators.intraday import last_trades, levels_at_marks, marked_trades
-from equipoise.operators.trades import TRADE_TYPE
-from equipoise.rules import IndexRules
+from equipoise.calendars import Calendar
+from equipoise.operators.index.intraday import last_trades, levels_at_marks, marked_trades
+from equipoise.operators.market.trades import TRADE_TYPE
+from equipoise.scope import DEFAULT_RULES, IndexRules
 from equipoise.sources.partitioned_table import PartitionedTable
-from equipoise.streaming.base import StreamJob, cached
+from equipoise.sources.store import IndexStore
+from equipoise.streaming.base import StreamJob
 
 LAST_TRADES = f"ticker string, mark_number int, trade {TRADE_TYPE}, trade_date date"
 MARKS = "mark timestamp_ntz, value double, traded_members bigint, date date"
@@ -18,27 +17,27 @@ MARKS = "mark timestamp_ntz, value double, traded_members bigint, date date"
 class IntradayIndex(StreamJob):
     """Publishes the level at each mark, and revises a day whenever more of its trades arrive.
 
-    Only each ticker's last trade per mark is kept. ``panel`` and ``levels`` are those of the
-    daily index, from which each day opens.
+    Only each ticker's last trade per mark is kept. Each day opens from the panel and the level
+    that the daily ``store`` holds for the day before.
     """
 
     source = "trade_ticks"
+    arrival_order = "received_at"
 
-    def __init__(self, panel: DataFrame, levels: DataFrame, rules: IndexRules, folder: str):
-        spark = panel.sparkSession
+    def __init__(self, store: IndexStore, folder: str, rules: IndexRules = DEFAULT_RULES):
+        spark = store.spark
         self.trades = PartitionedTable(spark, f"{folder}/last_trades", LAST_TRADES, "trade_date")
         self.marks = PartitionedTable(spark, f"{folder}/intraday_levels", MARKS, "date")
-        self.panel = panel
-        self.levels = levels
+        self.store = store
         self.rules = rules
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return marked_trades(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(last_trades(batch)) as latest:
-            days = self.trades.upsert(latest, lambda old, new: last_trades(old.unionByName(new)))
+        days = self.trades.upsert(batch, lambda stored, new: last_trades(stored.unionByName(new)))
         if days:
-            eves = self.panel.where(Calendar(day - timedelta(1) for day in days).covers("date"))
-            revised = levels_at_marks(self.trades.read(days), eves, self.levels, self.rules)
+            eves = Calendar(days).yesterdays()
+            panel, levels = self.store.stocks_base.read(eves), self.store.levels(eves)
+            revised = levels_at_marks(self.trades.read(days), panel, levels, self.rules)
             self.marks.overwrite_partitions(revised)

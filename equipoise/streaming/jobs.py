@@ -1,14 +1,16 @@
-"""Each streaming job, replayed over the landed history in several deliveries.
+"""The streaming jobs, each run until it has caught up.
 
-The stream stops after every delivery and resumes from its checkpoint. To follow a live folder
-instead, call ``start`` on the job's class.
+Given a ``landing`` folder, a job processes the files that have arrived there since the checkpoint
+in its ``out_dir``. Without one it replays the landed history in several ``deliveries``, stopping
+after each and resuming from the checkpoint. To keep a job running, call ``start`` on its class.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.plans.market import Market
-from equipoise.plans.pipeline import store_overview
+from equipoise.plans.pipeline import given_or_loaded, store_overview
+from equipoise.scope import DEFAULT_SCOPE, Scope
 from equipoise.sources.landed import read_landed
 from equipoise.sources.outputs import Outputs
 from equipoise.sources.scratch import materialize
@@ -18,88 +20,178 @@ from equipoise.streaming.current_bars import CurrentBars
 from equipoise.streaming.daily_index import DailyIndex
 from equipoise.streaming.intraday_index import IntradayIndex
 from equipoise.streaming.price_alerts import PriceAlerts
-from equipoise.streaming.replay import replay, time_slices
+from equipoise.streaming.replay import catch_up, replay, time_slices
 from equipoise.streaming.share_changes import ShareChanges
 from equipoise.streaming.tick_bars import TickBars
 from equipoise.streaming.trading_spells import TradingSpells
 
-LANDING = "landing"
-
 
 def stream_update(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3, **scope
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    out_dir: str | None = None,
+    deliveries: int = 3,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Update the stored index and its reports as daily price files land."""
-    market, outputs = Market(spark, data_dir, **scope), Outputs(spark, out_dir)
-    store, stocks = IndexStore(spark, outputs.path("store")), materialize(market.stocks, "stocks")
-    job = DailyIndex(store, outputs.path(LANDING), stocks, market.dates, market.rules)
-    _replay(job, data_dir, outputs, "trade_date", deliveries)
-    job.finish()
-    overview = store_overview(store, market.dates).where(F.col("value").isNotNull())
+    """Extend the index in ``store`` and republish its reports whenever daily bars land.
+
+    Files must hold whole trade dates and land in date order. The outcome is that of one
+    backfill, wherever the batches are cut.
+
+    Returns:
+        One row per ``date`` with a ``value``, and its numbers of ``base_rows`` and ``members``.
+    """
+    outputs = Outputs(spark, out_dir)
+    store = IndexStore(spark, outputs.path("store"))
+    stocks = materialize(Market(spark, data_dir, scope).stocks, "stocks")
+    job = DailyIndex(store, landing or _replay_landing(outputs, DailyIndex.source), stocks, scope)
+    _run(job, data_dir, landing, outputs, deliveries)
+    if landing is None:
+        job.finish()
+    overview = store_overview(store, scope.dates).where(F.col("value").isNotNull())
     return overview.select("date", "value", "base_rows", "members")
 
 
 def stream_current_bars(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    out_dir: str | None = None,
+    deliveries: int = 3,
 ) -> DataFrame:
-    """Keep a table of current bars up to date from polls, repeats and corrections."""
+    """Maintain ``current_bars``, the latest fetch of every bar, in whatever order fetches land.
+
+    Returns:
+        One row per ``trade_date`` and ``ticker``, with its prices, ``volume`` and ``fetched_at``.
+    """
     outputs = Outputs(spark, out_dir)
     job = CurrentBars(spark, outputs.folder)
-    _replay(job, data_dir, outputs, "fetched_at", deliveries)
+    _run(job, data_dir, landing, outputs, deliveries)
     return job.bars.read()
 
 
 def stream_share_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    out_dir: str | None = None,
+    deliveries: int = 3,
 ) -> DataFrame:
-    """Signal changes of more than five percent in share counts as lookups arrive."""
+    """Append to ``share_changes`` each count that moves by over five percent, as in a split.
+
+    Returns:
+        One row per ``ticker`` and ``fetched_at``, with ``previous_shares`` and the new
+        ``shares_outstanding``.
+    """
     outputs = Outputs(spark, out_dir)
     job = ShareChanges(spark, outputs.folder)
-    _replay(job, data_dir, outputs, "fetched_at", deliveries)
+    _run(job, data_dir, landing, outputs, deliveries)
     return job.signals.read().drop("month")
 
 
 def stream_tick_bars(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    out_dir: str | None = None,
+    deliveries: int = 3,
 ) -> DataFrame:
-    """Build five-minute bars from the trade feed, setting late and bad trades aside."""
+    """Maintain five-minute ``tick_bars`` from the trade feed, counting each trade once.
+
+    Trades without a positive price and quantity, or reported over ten minutes late, go to
+    ``quarantine`` instead.
+
+    Returns:
+        One row per ``ticker`` and ``window_start``, with the four prices, ``volume``, ``vwap``
+        and the number of ``trades``.
+    """
     outputs = Outputs(spark, out_dir)
     job = TickBars(spark, outputs.folder)
-    _replay(job, data_dir, outputs, "received_at", deliveries)
+    _run(job, data_dir, landing, outputs, deliveries)
     return job.bars.read().drop("hour")
 
 
 def stream_intraday_index(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3, **scope
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    out_dir: str | None = None,
+    deliveries: int = 3,
+    store_dir: str | None = None,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Rebalance and value the index every half hour from the trade feed."""
-    market, outputs = Market(spark, data_dir, **scope), Outputs(spark, out_dir)
-    levels = materialize(market.levels, "levels")
-    job = IntradayIndex(market.panel, levels, market.rules, outputs.folder)
-    _replay(job, data_dir, outputs, "received_at", deliveries)
+    """Maintain ``intraday_levels``: the index at live prices every half hour from 10:00 to 16:00.
+
+    Each day opens from the daily store at ``store_dir``; without one, a scratch store is loaded.
+
+    Returns:
+        One row per ``mark``, with its ``value`` and the number of ``traded_members``.
+    """
+    outputs = Outputs(spark, out_dir)
+    store = given_or_loaded(store_dir, Market(spark, data_dir, scope))
+    job = IntradayIndex(store, outputs.folder, scope.rules)
+    _run(job, data_dir, landing, outputs, deliveries)
     return job.marks.read().drop("date")
 
 
 def stream_trading_spells(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    out_dir: str | None = None,
+    deliveries: int = 3,
 ) -> DataFrame:
-    """Cut each ticker's trades into spells of activity, exposing halts and thin trading."""
+    """Maintain each ticker's ``spells`` of trading, so that halts show as the gaps between them.
+
+    A pause of over fifteen minutes ends a spell.
+
+    Returns:
+        One row per ``ticker`` and spell, with its first and last trade time, ``trades`` and
+        ``volume``.
+    """
     outputs = Outputs(spark, out_dir)
     job = TradingSpells(spark, outputs.folder)
-    _replay(job, data_dir, outputs, "received_at", deliveries)
+    _run(job, data_dir, landing, outputs, deliveries)
     return job.spells()
 
 
 def stream_price_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    out_dir: str | None = None,
+    deliveries: int = 3,
 ) -> DataFrame:
-    """Raise an alert for each trade more than five percent away from the previous close."""
+    """Append to ``alerts`` each trade over five percent from its ticker's last daily close.
+
+    Returns:
+        One row per ``trade_id``, with the trade, the ``previous_close`` and the ``direction``.
+    """
     outputs = Outputs(spark, out_dir)
-    job = PriceAlerts(read_landed(spark, data_dir, "price_bars"), outputs.folder)
-    _replay(job, data_dir, outputs, "received_at", deliveries)
+    job = PriceAlerts(spark, outputs.folder, data_dir)
+    _run(job, data_dir, landing, outputs, deliveries)
     return job.alerts.read().drop("trade_date")
 
 
-def _replay(job: StreamJob, data_dir: str, outputs: Outputs, order: str, deliveries: int) -> None:
-    slices = time_slices(read_landed(outputs.spark, data_dir, job.source), order, deliveries)
-    replay(job, slices, outputs.path(LANDING), outputs.path("checkpoint"))
+def _run(
+    job: StreamJob, data_dir: str, landing: str | None, outputs: Outputs, deliveries: int
+) -> None:
+    spark, checkpoint = outputs.spark, outputs.path(f"checkpoints/{type(job).__name__}")
+    if landing is not None:
+        catch_up(spark, job, landing, checkpoint)
+    else:
+        history = read_landed(spark, data_dir, job.source)
+        slices = time_slices(history, job.arrival_order, deliveries)
+        replay(job, slices, _replay_landing(outputs, job.source), checkpoint)
+
+
+def _replay_landing(outputs: Outputs, source: str) -> str:
+    return outputs.path(f"landing/{source}")

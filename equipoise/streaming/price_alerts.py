@@ -1,9 +1,10 @@
 """Alerts for live trades far from the previous close."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from equipoise.calendar import Calendar
-from equipoise.operators.trades import far_off_trades, previous_closes, with_trade_date
+from equipoise.calendars import Calendar
+from equipoise.operators.market.trades import far_off_trades, previous_closes, with_trade_date
+from equipoise.sources.landed import read_landed
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.streaming.base import StreamJob, cached
 
@@ -16,17 +17,23 @@ ALERTS = (
 class PriceAlerts(StreamJob):
     """Appends an alert once per trade, in whatever order and however late trades arrive.
 
-    A batch reads only the daily ``bars`` just before its own dates. Repeats are told from the
-    stored alerts of those dates, so the stream keeps no state.
+    Each batch reads the daily bars in ``data_dir`` afresh, but only those just before its own
+    dates. Repeats are told from the stored alerts of those dates, so the stream keeps no state.
     """
 
     source = "trade_ticks"
+    arrival_order = "received_at"
 
     def __init__(
-        self, bars: DataFrame, folder: str, tolerance: float = 0.05, max_age_days: int = 10
+        self,
+        spark: SparkSession,
+        folder: str,
+        data_dir: str,
+        tolerance: float = 0.05,
+        max_age_days: int = 10,
     ):
-        self.alerts = PartitionedTable(bars.sparkSession, f"{folder}/alerts", ALERTS, "trade_date")
-        self.bars = bars
+        self.alerts = PartitionedTable(spark, f"{folder}/alerts", ALERTS, "trade_date")
+        self.data_dir = data_dir
         self.tolerance = tolerance
         self.max_age_days = max_age_days
 
@@ -34,7 +41,7 @@ class PriceAlerts(StreamJob):
         return with_trade_date(stream.select("trade_id", "ticker", "traded_at", "price"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            closes = previous_closes(self.bars, Calendar.of(batch, "trade_date"), self.max_age_days)
-            with cached(far_off_trades(batch, closes, self.tolerance)) as alerts:
-                self.alerts.append_new(alerts, ["trade_id"])
+        bars = read_landed(batch.sparkSession, self.data_dir, "price_bars")
+        closes = previous_closes(bars, Calendar.of(batch, "trade_date"), self.max_age_days)
+        with cached(far_off_trades(batch, closes, self.tolerance)) as alerts:
+            self.alerts.append_new(alerts, ["trade_id"])

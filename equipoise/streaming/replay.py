@@ -1,24 +1,32 @@
 """Feeding landed history to a streaming job, to catch up or to rehearse."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equipoise.functions.dates import clock_seconds
 from equipoise.sources.files import glob
 from equipoise.sources.landed import stream_arrivals
 from equipoise.streaming.base import StreamJob
 
 
+def catch_up(spark: SparkSession, job: StreamJob, landing: str, checkpoint: str) -> None:
+    """Let ``job`` process the files that have landed since its checkpoint, and stop."""
+    job.start(stream_arrivals(spark, landing, job.source), checkpoint).awaitTermination()
+
+
 def time_slices(history: DataFrame, column: str, slices: int) -> list[DataFrame]:
     """Cut ``history`` along a date or time into slices of about equal size, oldest first.
 
     Rows with the same value always fall into the same slice.
     """
-    time = clock_seconds(F.col(column).cast("timestamp_ntz"))
-    shares = [step / slices for step in range(1, slices)]
-    cuts = history.select(time.alias("time")).approxQuantile("time", shares, 0.01)
-    number = sum(((time > cut).cast("int") for cut in cuts), F.lit(0))
-    return [history.where(number == index) for index in range(len(cuts) + 1)]
+    time, shares = F.col(column), [step / slices for step in range(1, slices)]
+    quantiles = history.agg(F.percentile_approx(time, shares, 100)).first()[0] if shares else None
+    if not quantiles:
+        return [history]
+    cuts = [F.lit(cut.isoformat()).cast(history.schema[column].dataType) for cut in quantiles]
+    between = [(time > earlier) & (time <= later) for earlier, later in pairwise(cuts)]
+    return [history.where(part) for part in (time <= cuts[0], *between, time > cuts[-1])]
 
 
 def replay(job: StreamJob, deliveries: list[DataFrame], landing: str, checkpoint: str) -> None:
@@ -30,5 +38,4 @@ def replay(job: StreamJob, deliveries: list[DataFrame], landing: str, checkpoint
         folder = f"{landing}/delivery-{number:05d}"
         if not glob(rows.sparkSession, f"{folder}/_SUCCESS"):
             rows.write.mode("append").parquet(folder)
-        stream = stream_arrivals(rows.sparkSession, landing, job.source)
-        job.start(stream, checkpoint).awaitTermination()
+        catch_up(rows.sparkSession, job, landing, checkpoint)

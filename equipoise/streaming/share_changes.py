@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.functions.dates import month_of
-from equipoise.operators import shares
+from equipoise.operators.market import shares
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.streaming.base import StreamJob, cached
 
@@ -23,6 +23,7 @@ class ShareChanges(StreamJob):
     """
 
     source = "share_payloads"
+    arrival_order = "fetched_at"
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 4):
         self.last_counts = PartitionedTable(spark, f"{folder}/last_counts", LAST_COUNTS, "bucket")

@@ -14,9 +14,11 @@ WITH kept AS (
     JOIN (FROM ($stocks_base) WHERE close > 0) p ON p.date = marks.day - 1
     ASOF LEFT JOIN kept ON kept.ticker = p.ticker AND kept.day = marks.day AND mark >= traded_at
     QUALIFY row_number() OVER (
-        PARTITION BY mark ORDER BY coalesce(price, close) * shares_outstanding DESC, p.ticker) <= 100
+        PARTITION BY mark
+        ORDER BY coalesce(price, close) * shares_outstanding DESC, p.ticker) <= 100
 )
-SELECT mark, round((coalesce(value, 100) * avg(ratio))::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS value,
+SELECT mark,
+       round((coalesce(value, 100) * avg(ratio))::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS value,
        count(price) AS traded_members
 FROM seats LEFT JOIN ($index_values) USING (date)
 GROUP BY mark, value

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.functions.dates import clock_minutes
-from equipoise.operators import trades
+from equipoise.operators.market import trades
 from equipoise.sources.outputs import concurrently
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.sources.schemas import LANDED
@@ -33,6 +33,7 @@ class TickBars(StreamJob):
     """
 
     source = "trade_ticks"
+    arrival_order = "received_at"
 
     def __init__(
         self,

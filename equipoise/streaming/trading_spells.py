@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equipoise.operators.trades import spell_parts, whole_spells
+from equipoise.operators.market.trades import spell_parts, whole_spells
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.streaming.base import StreamJob, accumulate, without_repeats
 
@@ -24,6 +24,7 @@ class TradingSpells(StreamJob):
     """
 
     source = "trade_ticks"
+    arrival_order = "received_at"
 
     def __init__(
         self, spark: SparkSession, folder: str, max_pause: timedelta = timedelta(minutes=15)
