@@ -6,21 +6,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end_of_document"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
+_ITEMS, _END = "wrapped_document", "end_of_document"
 
 
 def json_object(text: Column, keys: Sequence[str]) -> Column:
     """A struct with one variant per top-level key; null unless ``text`` is one whole object.
 
-    Spark stops reading after the first value and ignores what follows. The text is therefore
-    parsed as the first item of an array, and counts only if the parser then meets an end mark.
+    Spark skips a broken field, and ignores whatever follows the first value. The text is
+    therefore parsed as the first item of an array, and counts only if the parser met no error
+    and found an end mark right after it.
     """
-    schema = ArrayType(StructType([StructField(key, VariantType()) for key in (*keys, _END)]))
-    wrapped = F.concat(F.lit("["), text, F.lit(f', {{"{_END}": true}}]'))
+    item = StructType([StructField(key, VariantType()) for key in (*keys, _END)])
+    schema = StructType().add(_ITEMS, ArrayType(item)).add("error", "string")
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}": ['), text, F.lit(f', {{"{_END}": true}}]}}'))
 
-    def sole_object(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1)[_END].isNotNull(), F.get(items, 0))
+    def sole_object(parsed: Column) -> Column:
+        items = parsed[_ITEMS]
+        is_whole = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+        return F.when(parsed["error"].isNull() & is_whole, F.get(items, 0))
 
     return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), sole_object)[0]
 
@@ -31,9 +39,8 @@ def json_member(value: Column, key: str) -> Column:
 
 
 def json_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number, otherwise null."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))
+    """A variant as a double if it is a JSON number; no other type's JSON text casts to one."""
+    return F.to_json(value).try_cast("double")
 
 
 def json_string(value: Column) -> Column:

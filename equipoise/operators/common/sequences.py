@@ -31,6 +31,40 @@ def with_previous(
     return local.where(~at_edge).unionByName(edges).drop("minute", "is_last")
 
 
+def change_summary(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Sum up each key's history, from rows at distinct zoneless times.
+
+    Gives ``first_at``, ``last_at``, ``first_value``, ``last_value``, the number of ``rows``, and
+    the number of ``changes`` in ``value`` from one row to the next. Two nulls are equal.
+    """
+
+    def joined(parts: DataFrame, *within: str) -> DataFrame:
+        before = F.lag(F.struct("last_value")).over(Window.partitionBy(*within).orderBy("first_at"))
+        differs = F.isnotnull("before") & ~F.equal_null("before.last_value", "first_value")
+        return (
+            parts.withColumn("before", before)
+            .groupBy(*within)
+            .agg(
+                F.min("first_at").alias("first_at"),
+                F.max("last_at").alias("last_at"),
+                F.min_by("first_value", "first_at").alias("first_value"),
+                F.max_by("last_value", "first_at").alias("last_value"),
+                F.sum("rows").alias("rows"),
+                (F.sum("changes") + F.count_if(differs)).alias("changes"),
+            )
+        )
+
+    singles = rows.select(
+        *keys,
+        clock_minutes(F.col(time)).alias("minute"),
+        *[F.col(time).alias(name) for name in ("first_at", "last_at")],
+        *[F.col(value).alias(name) for name in ("first_value", "last_value")],
+        F.lit(1).alias("rows"),
+        F.lit(0).alias("changes"),
+    )
+    return joined(joined(singles, *keys, "minute"), *keys)
+
+
 def daily_runs(rows: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
     """Collapse consecutive rows with an equal ``value``, for at most one row per key and day.
 

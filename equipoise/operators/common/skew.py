@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MAX_HOT_KEYS = 10_000
-_MAX_WAYS = 4096
+_MAX_WAYS = 8192
 
 
 def salted_join(
@@ -15,28 +15,33 @@ def salted_join(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    rows_per_task: int = 1_000_000,
+    rows_per_task: int = 100_000,
 ) -> DataFrame:
     """An inner or left join that splits the hot keys of ``skewed`` over several tasks.
 
-    A key with more than ``rows_per_task`` rows is split by a hash of ``spread_by``, and only
-    its partners in ``other`` are copied. The broadcast list of hot keys has a fixed greatest
-    length; a key that misses it is joined unsplit, with the same result.
+    Adaptive execution splits only what is large on arrival and comes straight from a shuffle.
+    This also serves joins to an aggregate, and joins in which a few rows each find many partners.
+
+    The keys are counted first, so ``skewed`` should be cheap to read twice. One with more than
+    ``rows_per_task`` rows is split by a hash of ``spread_by``, and only its partners in ``other``
+    are copied. The broadcast list of hot keys has a fixed greatest length; a key that misses it
+    is joined unsplit, with the same result.
     """
     keys = list(keys)
     needed = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(_MAX_WAYS))
-    hot_keys = F.broadcast(
-        skewed.groupBy(*keys)
-        .agg(needed.alias("ways"))
-        .where(F.col("ways") > 1)
-        .orderBy(F.desc("ways"), *keys)
-        .limit(_MAX_HOT_KEYS)
-    )
+    crowded = skewed.groupBy(*keys).agg(needed.alias("ways")).where(F.col("ways") > 1)
+    hottest = crowded.orderBy(F.desc("ways")).limit(_MAX_HOT_KEYS).toArrow()
+    if hottest.num_rows == 0:
+        return skewed.join(other, keys, how)
+
+    hot_keys = F.broadcast(skewed.sparkSession.createDataFrame(hottest, crowded.schema))
     ways = F.coalesce("ways", F.lit(1))
     split = skewed.join(hot_keys, keys, "left").withColumn(
-        "salt", F.pmod(F.xxhash64(spread_by), ways)
+        "salt", F.pmod(F.xxhash64(F.lit("salt"), spread_by), ways)
     )
     copied = other.join(hot_keys, keys, "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), ways - 1))
     )
-    return split.drop("ways").join(copied.drop("ways"), [*keys, "salt"], how).drop("salt")
+    # Spark does not count the copies when it sizes a broadcast, so it must not attempt one.
+    copied = copied.drop("ways").hint("merge")
+    return split.drop("ways").join(copied, [*keys, "salt"], how).drop("salt")

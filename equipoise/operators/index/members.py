@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 
 from equipoise.operators.common.days import in_date_order
 from equipoise.operators.common.ranking import top_rows
-from equipoise.operators.index.carry import on_calendar
+from equipoise.operators.index.carry import (
+    carried_forward,
+    on_calendar,
+    supplying_days,
+    within_lookback,
+)
 from equipoise.operators.index.panel import usable
+from equipoise.operators.market.bars import BAR_KEY, finite
 from equipoise.scope import Scope
+from equipoise.sources.scratch import materialize
 
 
 def largest_first() -> list[Column]:
@@ -27,38 +34,56 @@ def largest(rows: DataFrame, count: int, per: Sequence[str] = ("date",)) -> Data
     return top_rows(rows, per, largest_first(), count)
 
 
-def daily_members(quotes: DataFrame, scope: Scope, keys: Sequence[str] = ()) -> DataFrame:
-    """The ranked quotes of the members on every date of ``scope``, for each value of ``keys``.
+def daily_members(quotes: DataFrame, scope: Scope) -> DataFrame:
+    """The ranked quotes of the members on every date of ``scope``.
 
     This takes a single pass over the quotes, since only trading days are ranked and only their
     leaders are kept. Unusable quotes rank last, which still leaves a row on every trading day.
     """
-    return usable(on_calendar(largest(quotes, scope.rules.top_n, [*keys, "trade_date"]), scope))
+    return usable(on_calendar(largest(quotes, scope.rules.top_n, ["trade_date"]), scope))
+
+
+def daily_moves(
+    quotes: DataFrame, closes: DataFrame, scope: Scope, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The members for each value of ``keys``, with their moves and next quotes, materialized.
+
+    The neighbouring closes are looked up in ``closes`` once the members are known. Scanning the
+    bars again for those few tickers costs far less than sorting every ticker's history.
+    """
+    leaders = materialize(largest(quotes, scope.rules.top_n, [*keys, "trade_date"]), "leaders")
+    history = rows_of_members(finite(within_lookback(closes, scope)), leaders)
+    neighbours = with_next_quote(with_previous_quote(history)).drop("close")
+    members = usable(leaders).join(neighbours, BAR_KEY)
+    moves = with_moves(carried_forward(members, supplying_days(leaders, scope)))
+    return materialize(moves, "moves")
 
 
 def rows_of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of tickers that are ever members. While those are few, ``rows`` is only scanned."""
+    """The rows of tickers that are ever members; ``rows`` has at most one per ticker and date.
+
+    If the files of ``members`` show that they are few, Spark broadcasts them and moves this
+    filter down to the scan. Otherwise it comes after the reduction that made ``rows``.
+    """
     return rows.join(members.select("ticker"), "ticker", "left_semi")
 
 
 def with_previous_quote(quotes: DataFrame) -> DataFrame:
-    """Add ``previous_date`` and ``previous_close``, from the ticker's usable quote before."""
-    history = _usable_in_order()
+    """Add ``previous_date`` and ``previous_close``, from the ticker's row before."""
     return quotes.withColumns(
         {
-            "previous_date": F.lag("trade_date").over(history),
-            "previous_close": F.lag("close").over(history),
+            "previous_date": F.lag("trade_date").over(_history()),
+            "previous_close": F.lag("close").over(_history()),
         }
     )
 
 
 def with_next_quote(quotes: DataFrame) -> DataFrame:
-    """Add ``next_date`` and ``next_close``, from the ticker's usable quote after."""
-    history = _usable_in_order()
+    """Add ``next_date`` and ``next_close``, from the ticker's row after."""
     return quotes.withColumns(
         {
-            "next_date": F.lead("trade_date").over(history),
-            "next_close": F.lead("close").over(history),
+            "next_date": F.lead("trade_date").over(_history()),
+            "next_close": F.lead("close").over(_history()),
         }
     )
 
@@ -92,7 +117,7 @@ def stored_moves(members: DataFrame, panel: DataFrame) -> DataFrame:
 
 
 def held_to_next_date(members: DataFrame) -> DataFrame:
-    """Follow carried members of :func:`with_next_quote` to the next ``date`` that has members.
+    """Follow the members of :func:`daily_moves` to the next ``date`` that has members.
 
     Gives the date they were ``chosen_on``, their ``close_before`` on it, and their ``close`` on
     the later date, which is null if they have none there.
@@ -134,10 +159,8 @@ def index_returns(moves: DataFrame) -> DataFrame:
     return days.agg(F.avg("daily_return").alias("index_return"))
 
 
-def _usable_in_order() -> WindowSpec:
-    """A ticker's usable quotes by date. The unusable ones, with null closes, come before them."""
-    usable_on = F.when(F.col("close").isNotNull(), F.col("trade_date"))
-    return Window.partitionBy("ticker").orderBy(usable_on.asc_nulls_first())
+def _history() -> WindowSpec:
+    return Window.partitionBy("ticker").orderBy("trade_date")
 
 
 def _with_ratio(closes: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from equipoise.functions.numbers import is_finite
 from equipoise.operators.common.frames import stacked
-from equipoise.operators.market.bars import latest_closes
 
 UNKNOWN = "Unknown"
 
@@ -31,19 +30,17 @@ def eligible_stocks(lists: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
-def stock_quotes(bars: DataFrame, stocks: DataFrame, whole_market: bool = False) -> DataFrame:
-    """The latest ``close`` and the ``market_cap`` per trading day of each of the ``stocks``.
+def stock_quotes(closes: DataFrame, stocks: DataFrame, whole_market: bool = False) -> DataFrame:
+    """The ``close`` and the ``market_cap`` per trading day of each of the ``stocks``.
 
     Both are null without a finite close and a share count; zero and negative closes are kept.
     With ``whole_market``, other tickers stay as well, as quotes without a share count.
     """
+    how = "left" if whole_market else "inner"
     shares = F.col("shares_outstanding")
     close = F.when(is_finite(F.col("close")) & shares.isNotNull(), F.col("close"))
-    return (
-        latest_closes(bars)
-        .join(stocks.select("ticker", shares), "ticker", "left" if whole_market else "inner")
-        .withColumns({"close": close, "market_cap": close * shares})
-    )
+    known = closes.join(stocks.select("ticker", shares), "ticker", how)
+    return known.withColumns({"close": close, "market_cap": close * shares})
 
 
 def usable(quotes: DataFrame) -> DataFrame:

@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.functions.numbers import is_positive
 from equipoise.operators.common.days import in_date_order
 from equipoise.operators.common.frames import stacked
 from equipoise.operators.index.members import held_to_next_date
-from equipoise.operators.market.bars import latest_bars
+from equipoise.operators.market.bars import positive
 
 # A weight that changes by less than this has only been rounded differently.
 _MIN_TRADE = 1e-12
@@ -57,11 +56,11 @@ def levels_after_costs(trades: DataFrame, levels: DataFrame, cost_rate: float) -
     )
 
 
-def usual_turnover(bars: DataFrame, lookback_bars: int) -> DataFrame:
+def usual_turnover(current_bars: DataFrame, lookback_bars: int) -> DataFrame:
     """Per ``ticker`` and ``date`` with volume, the mean value traded on its latest such days."""
     recent = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(1 - lookback_bars, 0)
     turnover = F.avg(F.col("close") * F.col("volume")).over(recent)
-    traded = latest_bars(bars).where(is_positive(F.col("close")) & (F.col("volume") > 0))
+    traded = positive(current_bars).where(F.col("volume") > 0)
     return traded.select("ticker", F.col("trade_date").alias("date"), turnover.alias("turnover"))
 
 

@@ -9,7 +9,7 @@ from equipoise.operators.common.days import in_date_order
 from equipoise.operators.common.frames import stacked
 
 
-def daily_moves(levels: DataFrame) -> DataFrame:
+def level_moves(levels: DataFrame) -> DataFrame:
     """Every level but the first, with its unrounded ``move`` in percent and the ``first_value``.
 
     A move is measured from the previous stored level, also across gaps and restarts.
@@ -34,7 +34,7 @@ def performance(levels: DataFrame, from_first_level: bool = False) -> DataFrame:
     second level. ``from_first_level`` measures it as the summary does instead.
     """
     base = F.col("first_value") if from_first_level else F.first("value").over(in_date_order())
-    report = daily_moves(levels).select(
+    report = level_moves(levels).select(
         "date",
         "value",
         F.round("move", 4).alias("daily_pct_return"),
@@ -50,7 +50,7 @@ def summary(levels: DataFrame) -> DataFrame:
     worst. Fewer than two levels give no row.
     """
     earliness = -F.unix_date("date")
-    extremes = daily_moves(levels).agg(
+    extremes = level_moves(levels).agg(
         F.max(F.struct("date", "value", "first_value")).alias("latest"),
         F.max(F.struct("move", earliness.alias("earliness"), "date")).alias("best"),
         F.min(F.struct("move", "date")).alias("worst"),

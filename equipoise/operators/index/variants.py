@@ -11,7 +11,7 @@ from equipoise.operators.common.frames import local_frame, stacked
 from equipoise.operators.index.carry import carried_forward, supplying_days
 from equipoise.operators.index.levels import chain_levels, daily_growth, growth_beside
 from equipoise.operators.index.members import (
-    daily_members,
+    daily_moves,
     held_to_next_date,
     largest,
     rows_of_members,
@@ -25,9 +25,9 @@ from equipoise.sources.scratch import materialize
 ALL_STOCKS = "all"
 
 
-def index_per_group(quotes: DataFrame, group: str, scope: Scope) -> DataFrame:
+def index_per_group(quotes: DataFrame, closes: DataFrame, group: str, scope: Scope) -> DataFrame:
     """One index for each value of ``group``, a fixed trait of a ticker such as its sector."""
-    moves = with_moves(daily_members(with_previous_quote(quotes), scope, [group]))
+    moves = daily_moves(quotes, closes, scope, [group])
     return chain_levels(daily_growth(moves, [group]), scope.rules.base_value, [group])
 
 

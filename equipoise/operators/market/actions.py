@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.functions.numbers import is_finite, is_positive
+from equipoise.functions.numbers import is_positive
 from equipoise.operators.common.components import connected_components
 from equipoise.operators.common.frames import stacked
 from equipoise.operators.common.skew import salted_join
-from equipoise.operators.market.bars import latest_bars
+from equipoise.operators.market.bars import finite, latest_bars
 
 
 def cash_and_splits(notices: DataFrame) -> DataFrame:
@@ -87,8 +87,7 @@ def with_split_factor(rows: DataFrame, actions: DataFrame, day: str = "trade_dat
 
 def in_todays_shares(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Closes and volumes restated as if every later split had already happened."""
-    priced = latest_bars(bars).where(is_finite(F.col("close")))
-    return with_split_factor(priced, actions).select(
+    return with_split_factor(finite(latest_bars(bars)), actions).select(
         "ticker",
         "trade_date",
         "factor",

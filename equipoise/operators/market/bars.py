@@ -32,14 +32,14 @@ def latest_closes(bars: DataFrame) -> DataFrame:
     return latest_bars(bars).select(*BAR_KEY, "close")
 
 
-def finite_closes(bars: DataFrame) -> DataFrame:
-    """The latest closes that are numbers, zero and negative ones included."""
-    return latest_closes(bars).where(is_finite(F.col("close")))
+def finite(closes: DataFrame) -> DataFrame:
+    """The rows whose ``close`` is a number, zero and negative ones included."""
+    return closes.where(is_finite(F.col("close")))
 
 
-def positive_closes(bars: DataFrame) -> DataFrame:
-    """The latest closes from which a return can be computed."""
-    return latest_closes(bars).where(is_positive(F.col("close")))
+def positive(closes: DataFrame) -> DataFrame:
+    """The rows from whose ``close`` a return can be computed."""
+    return closes.where(is_positive(F.col("close")))
 
 
 def without_nan(bars: DataFrame) -> DataFrame:
@@ -50,8 +50,7 @@ def without_nan(bars: DataFrame) -> DataFrame:
 def roll_up_months(bars: DataFrame) -> DataFrame:
     """One bar per ticker and month, from the days whose latest close is above zero."""
     return (
-        latest_bars(bars)
-        .where(is_positive(F.col("close")))
+        positive(latest_bars(bars))
         .withColumns({price: finite_or_null(F.col(price)) for price in PRICES})
         .groupBy("ticker", month_of(F.col("trade_date")).alias("month"))
         .agg(

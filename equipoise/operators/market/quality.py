@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.functions.numbers import finite_or_null, is_positive
+from equipoise.functions.numbers import finite_or_null
 from equipoise.operators.common.days import numbered_days
-from equipoise.operators.common.sequences import daily_runs, timed_runs
-from equipoise.operators.market.actions import with_split_factor
-from equipoise.operators.market.bars import BAR_KEY, PRICES, finite_closes, without_nan
+from equipoise.operators.common.sequences import change_summary, daily_runs
+from equipoise.operators.market.bars import BAR_KEY, PRICES, finite, without_nan
 
 
 def with_faults(bars: DataFrame) -> DataFrame:
@@ -38,31 +37,31 @@ def revised_bars(bars: DataFrame) -> DataFrame:
     """The bars that came a day or more late or were fetched again, and how their close changed."""
     versions = without_nan(bars).select(*BAR_KEY, "fetched_at", "close").distinct()
     return (
-        timed_runs(versions, BAR_KEY, "fetched_at", "close")
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.sum("rows").alias("versions"),
-            F.datediff(F.min("first_at").cast("date"), "trade_date").alias("days_late"),
-            F.min_by("close", "first_at").alias("first_close"),
-            F.max_by("close", "first_at").alias("last_close"),
-            F.max("last_at").alias("last_fetched_at"),
-            (F.count("*") - 1).alias("close_changes"),
+        change_summary(versions, BAR_KEY, "fetched_at", "close")
+        .select(
+            *BAR_KEY,
+            F.col("rows").alias("versions"),
+            F.datediff(F.col("first_at").cast("date"), "trade_date").alias("days_late"),
+            F.col("first_value").alias("first_close"),
+            F.col("last_value").alias("last_close"),
+            F.col("last_at").alias("last_fetched_at"),
+            F.col("changes").alias("close_changes"),
         )
         .where((F.col("versions") > 1) | (F.col("days_late") > 0))
     )
 
 
-def gaps(bars: DataFrame) -> DataFrame:
-    """Stretches of market days without a close between two days with one.
+def gaps(closes: DataFrame, market_days: DataFrame) -> DataFrame:
+    """Stretches of ``market_days`` without a close between two days with one.
 
     ``last_close`` is the close just before the stretch.
     """
-    market_days = F.broadcast(numbered_days(bars, "trade_date"))
+    numbered = F.broadcast(numbered_days(market_days, "trade_date"))
     history = Window.partitionBy("ticker").orderBy("trade_date")
     skipped = F.col("day_number") - F.lag("day_number").over(history) - 1
     return (
-        finite_closes(bars)
-        .join(market_days, "trade_date")
+        finite(closes)
+        .join(numbered, "trade_date")
         .select(
             "ticker",
             F.lag("next_day").over(history).alias("gap_start"),
@@ -74,9 +73,9 @@ def gaps(bars: DataFrame) -> DataFrame:
     )
 
 
-def frozen_quotes(bars: DataFrame, min_bars: int) -> DataFrame:
+def frozen_quotes(closes: DataFrame, min_bars: int) -> DataFrame:
     """Runs of at least ``min_bars`` equal closes. Days without a close do not break a run."""
-    runs = daily_runs(finite_closes(bars), ["ticker"], "trade_date", "close")
+    runs = daily_runs(finite(closes), ["ticker"], "trade_date", "close")
     return runs.where(F.col("rows") >= min_bars).select(
         "ticker",
         F.col("first_at").alias("first_date"),
@@ -99,36 +98,42 @@ def outlying_returns(returns: DataFrame, max_score: float, min_returns: int) ->
     )
 
 
-def unexplained_splits(
-    returns: DataFrame, shares: DataFrame, actions: DataFrame, min_ratio: float, tolerance: float
+def checked_splits(
+    returns: DataFrame, shares: DataFrame, min_ratio: float, tolerance: float
 ) -> DataFrame:
-    """Days on which the price fell by the factor by which the share count rose, or the reverse.
+    """The days with an announced or an evident split, and a ``status`` for each.
 
-    ``shares`` has one count per ticker and ``date`` of lookup. The splits in ``actions`` are
-    taken out of both sides first, so only those without a usable notice remain.
+    ``shares`` has one count per ticker and ``date`` of lookup.
     """
 
-    def is_jump(ratio: str) -> Column:
-        return ~F.col(ratio).between(1 / min_ratio, min_ratio)
+    def price_moved_by(ratio: str) -> Column:
+        return F.abs(F.try_divide("price_ratio", ratio) - 1) <= tolerance
 
-    history = Window.partitionBy("ticker").orderBy("date")
-    count = F.col("shares_outstanding") * F.col("factor")
-    count_jumps = (
-        with_split_factor(shares.where(is_positive(F.col("shares_outstanding"))), actions, "date")
-        .withColumn("counted_before", F.lag("date").over(history))
-        .withColumn("share_ratio", F.try_divide(count, F.lag(count).over(history)))
-        .where(is_jump("share_ratio"))
+    history, count = Window.partitionBy("ticker").orderBy("date"), F.col("shares_outstanding")
+    recounts = shares.select(
+        F.col("ticker").alias("counted_ticker"),
+        F.lag("date").over(history).alias("counted_before"),
+        F.col("date").alias("counted_on"),
+        F.try_divide(count, F.lag(count).over(history)).alias("share_ratio"),
+    )
+    in_between = (
+        (F.col("ticker") == F.col("counted_ticker"))
+        & (F.col("trade_date") > F.col("counted_before"))
+        & (F.col("trade_date") <= F.col("counted_on"))
     )
-    in_between = (F.col("trade_date") > F.col("counted_before")) & (
-        F.col("previous_date") < F.col("date")
+    is_announced = F.col("split_factor") != 1
+    status = (
+        F.when(is_announced & price_moved_by("split_factor"), "confirmed")
+        .when(is_announced, "contradicted")
+        .when(price_moved_by("share_ratio"), "unreported")
     )
     return (
-        returns.withColumn("price_ratio", F.try_divide(F.lit(1), 1 + F.col("total_return")))
-        .where(is_jump("price_ratio"))
-        .join(count_jumps, "ticker")
-        .where(in_between & (F.abs(F.try_divide("price_ratio", "share_ratio") - 1) <= tolerance))
-        .withColumnRenamed("date", "counted_on")
-        .select("ticker", "trade_date", "counted_on", "price_ratio", "share_ratio")
+        returns.withColumn("price_ratio", F.try_divide("split_factor", 1 + F.col("total_return")))
+        .where(is_announced | ~F.col("price_ratio").between(1 / min_ratio, min_ratio))
+        .join(recounts, in_between, "left")
+        .withColumn("status", status)
+        .dropna(subset="status")
+        .select("ticker", "trade_date", "split_factor", "price_ratio", "share_ratio", "status")
     )
 
 

@@ -97,30 +97,30 @@ def share_periods(lookups: DataFrame) -> DataFrame:
     )
 
 
-def unseen_lookups(lookups: DataFrame, known: DataFrame, seen_until: str) -> DataFrame:
-    """The distinct lookups made after the time that ``known`` holds for their ticker, if any."""
-    cutoffs = known.select("ticker", F.col(seen_until).alias("seen_until"))
-    compared = salted_join(lookups.distinct(), cutoffs, ["ticker"], "fetched_at", "left")
-    is_new = F.isnull("seen_until") | (F.col("fetched_at") > F.col("seen_until"))
-    return compared.where(is_new).drop("seen_until")
-
-
 def large_share_changes(known: DataFrame, lookups: DataFrame, one_part_in: int = 20) -> DataFrame:
     """Good lookups whose count moved by more than one part in twenty, or as many as given.
 
     ``known`` holds each ticker's last good lookup so far. Lookups up to that one have been
     judged already and give no row.
     """
-    fresh = unseen_lookups(good_lookups(lookups), known, "fetched_at")
-    history = good_lookups(known).unionByName(fresh)
+    history = good_lookups(known).unionByName(good_lookups(lookups)).distinct()
     before, after = F.col("previous.shares_outstanding"), F.col("shares_outstanding")
     return (
         with_previous(history, ["ticker"], ["fetched_at"], "shares_outstanding")
         .where(one_part_in * F.abs(after - before) > F.abs(before))
+        .join(known.select("ticker", F.col("fetched_at").alias("checked_at")), "ticker", "left")
+        .where(_is_unseen())
         .select("ticker", "fetched_at", before.alias("previous_shares"), after)
     )
 
 
+def unseen_lookups(lookups: DataFrame, cache: DataFrame) -> DataFrame:
+    """The lookups made after their ticker was last ``checked_at`` in the ``cache``, if ever."""
+    checks = cache.select("ticker", "checked_at")
+    compared = salted_join(lookups, checks, ["ticker"], "fetched_at", "left")
+    return compared.where(_is_unseen()).drop("checked_at")
+
+
 def cache_updates(lookups: DataFrame, batch: str) -> DataFrame:
     """Reduce distinct lookups to one cache row per ticker and value of the column ``batch``.
 
@@ -164,6 +164,10 @@ def refreshed_cache(cache: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _is_unseen() -> Column:
+    return F.isnull("checked_at") | (F.col("fetched_at") > F.col("checked_at"))
+
+
 def _share_count() -> Column:
     return F.nullif(json_number(F.col("answer")[SHARES_KEY]), F.lit(0.0))
 

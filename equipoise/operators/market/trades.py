@@ -9,7 +9,7 @@ from equipoise.calendars import Calendar
 from equipoise.functions.dates import clock_seconds
 from equipoise.functions.numbers import is_positive, positive_or_zero
 from equipoise.operators.common.skew import salted_join
-from equipoise.operators.market.bars import positive_closes
+from equipoise.operators.market.bars import latest_closes, positive
 
 # One trade as a value that sorts by time, then by id.
 TRADE_TYPE = "struct<traded_at: timestamp_ntz, trade_id: bigint, price: double>"
@@ -105,10 +105,11 @@ def whole_spells(parts: DataFrame, keys: list[str], max_pause: timedelta) -> Dat
 
 def previous_closes(bars: DataFrame, dates: Calendar, max_age_days: int) -> DataFrame:
     """For each of ``dates``, every ticker's latest positive close from the days before it."""
-    recent = positive_closes(bars.where(dates.reaching_back(max_age_days).covers("trade_date")))
+    recent = bars.where(dates.reaching_back(max_age_days).covers("trade_date"))
     served = F.sequence(F.date_add("closed_on", 1), F.date_add("closed_on", max_age_days))
     return (
-        recent.withColumnRenamed("trade_date", "closed_on")
+        positive(latest_closes(recent))
+        .withColumnRenamed("trade_date", "closed_on")
         .withColumn("trade_date", F.explode(served))
         .where(dates.covers("trade_date"))
         .groupBy("ticker", "trade_date")
@@ -123,6 +124,10 @@ def far_off_trades(trades: DataFrame, closes: DataFrame, tolerance: float) -> Da
         price < (1 - tolerance) * close, "down"
     )
     priced = trades.where(is_positive(price))
-    priced = priced.select("trade_id", "ticker", "traded_at", "price", "trade_date").distinct()
-    compared = salted_join(priced, closes, ["ticker", "trade_date"], "trade_id")
-    return compared.withColumn("direction", direction).where(F.col("direction").isNotNull())
+    priced = priced.select("trade_id", "ticker", "traded_at", "price", "trade_date")
+    return (
+        salted_join(priced, closes, ["ticker", "trade_date"], "trade_id")
+        .withColumn("direction", direction)
+        .dropna(subset="direction")
+        .distinct()
+    )

@@ -39,9 +39,10 @@ def unusable_pages(pages: DataFrame) -> DataFrame:
 
 
 def current_lists(pages: DataFrame) -> DataFrame:
-    """``url``, ``ticker`` and ``page_id`` for each ticker on a list's latest usable page."""
-    latest = _latest_pages(_usable(pages), "url")
-    return latest.select("url", F.explode(_tickers()).alias("ticker"), "page_id")
+    """Each ``ticker`` on a ``url``'s latest usable page, with its ``page_id`` and list ``size``."""
+    latest = _latest_pages(_usable(pages), "url").withColumn("tickers", evaluated_once(_tickers()))
+    sized = latest.withColumn("size", F.size("tickers"))
+    return sized.select("url", F.explode("tickers").alias("ticker"), "page_id", "size")
 
 
 def universe_of(lists: DataFrame) -> DataFrame:

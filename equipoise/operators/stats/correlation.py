@@ -73,11 +73,14 @@ def correlated_groups(
         forest, "node string, component string"
     )
     components = connected_components(edges, "node", "component").toDF("ticker", "group_ticker")
-    groups = universe_of(lists).join(components, "ticker", "left")
-    groups = groups.withColumn("group_ticker", F.coalesce("group_ticker", "ticker"))
     sizes = components.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
-    sized = salted_join(groups, sizes, ["group_ticker"], "ticker", "left")
-    return sized.select("ticker", "group_ticker", "group_size").fillna(1, ["group_size"])
+    linked = salted_join(components, sizes, ["group_ticker"], "ticker")
+    return (
+        universe_of(lists)
+        .join(linked, "ticker", "left")
+        .withColumn("group_ticker", F.coalesce("group_ticker", "ticker"))
+        .fillna(1, ["group_size"])
+    )
 
 
 def similar_pairs(

@@ -21,30 +21,30 @@ _LISTS_PER_TASK = 50_000
 def nearest_lists(lists: DataFrame, tier_base: int = 4) -> DataFrame:
     """Per ``url``: the ``closest_url`` by Jaccard ``similarity``, and the tickers ``shared``.
 
-    ``lists`` has distinct urls and tickers. Ties go to the smaller url, and a list that overlaps
-    no other gets a null url and zeros.
+    ``lists`` has distinct urls and tickers, and each list's ``size``. Ties go to the smaller url,
+    and a list that overlaps no other gets a null url and zeros.
     """
-    lists = materialize(lists.select("url", "ticker"), "lists")
-    sizes = lists.groupBy("url").agg(F.count("*").alias("size"))
-    entries = materialize(_shared_entries(lists, sizes, tier_base), "entries")
+    lists = materialize(lists.select("url", "size", "ticker"), "lists")
+    entries = materialize(_shared_entries(lists, tier_base), "entries")
     overlaps = _overlaps(materialize(_candidates(entries), "candidates"), entries)
 
     similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
     match = F.struct(F.col("other").alias("closest_url"), "shared", similarity.alias("similarity"))
     most_similar = F.min_by(match, F.struct(-similarity, "other"))
     best = overlaps.groupBy("url").agg(most_similar.alias("best"))
-    return sizes.join(best, "url", "left").select("url", "best.*").fillna(0)
+    urls = lists.select("url").distinct()
+    return urls.join(best, "url", "left").select("url", "best.*").fillna(0)
 
 
-def _shared_entries(lists: DataFrame, sizes: DataFrame, tier_base: int) -> DataFrame:
-    """The entries of tickers on several lists, with the ticker's ``tier`` and list's ``size``."""
+def _shared_entries(lists: DataFrame, tier_base: int) -> DataFrame:
+    """The entries of tickers that are on several lists, with the ticker's ``tier``."""
     tiers = (
         lists.groupBy("ticker")
         .count()
         .where(F.col("count") > 1)
         .select("ticker", F.floor(F.log(float(tier_base), "count")).alias("tier"))
     )
-    return salted_join(salted_join(lists, tiers, ["ticker"], "url"), sizes, ["url"], "ticker")
+    return salted_join(lists, tiers, ["ticker"], "url")
 
 
 def _candidates(entries: DataFrame) -> DataFrame:

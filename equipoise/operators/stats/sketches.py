@@ -13,14 +13,17 @@ _LOG_SKETCH_SIZE = 14
 
 
 def cap_quantiles(quotes: DataFrame, percents: Sequence[int], rank_error: float) -> DataFrame:
-    """Per trading day and percent, a cap whose rank is off by at most ``rank_error`` of all."""
+    """Per trading day and percent, a cap whose rank is off by at most ``rank_error`` of all.
+
+    A trading day without usable quotes keeps one row, with zero ``tickers``.
+    """
     fractions = [percent / 100 for percent in percents]
     caps = F.percentile_approx("market_cap", fractions, math.ceil(1 / rank_error))
     return (
         quotes.groupBy("trade_date")
         .agg(F.count("market_cap").alias("tickers"), caps.alias("market_cap"))
         .withColumn("percent", F.lit(list(percents)))
-        .select("trade_date", "tickers", F.inline(F.arrays_zip("percent", "market_cap")))
+        .select("trade_date", "tickers", F.inline_outer(F.arrays_zip("percent", "market_cap")))
     )
 
 

@@ -13,7 +13,7 @@ from equipoise.operators.index.members import (
     rows_of_members,
 )
 from equipoise.operators.index.panel import classified
-from equipoise.operators.market.bars import positive_closes
+from equipoise.operators.market.bars import latest_bars, positive
 from equipoise.operators.stats import correlation, cross_section, tickers
 from equipoise.operators.stats.overlap import nearest_lists
 from equipoise.plans.market import Market
@@ -76,7 +76,8 @@ def fund_capacity(
         ``action`` of the trade that sets it.
     """
     market = Market(spark, data_dir, scope)
-    turnover = rebalancing.usual_turnover(rows_of_members(market.bars, market.moves), lookback_bars)
+    bars = rows_of_members(latest_bars(market.bars), market.moves)
+    turnover = rebalancing.usual_turnover(bars, lookback_bars)
     return rebalancing.capacities(rebalancing.daily_trades(market.moves), turnover, participation)
 
 
@@ -157,7 +158,7 @@ def market_breadth(spark: SparkSession, data_dir: str, *, lookback_bars: int = 2
         One row per ``trade_date``: ``advancers``, ``decliners`` and ``unchanged``, and the
         ``new_highs`` and ``new_lows`` against each stock's last ``lookback_bars`` closes.
     """
-    return cross_section.breadth(positive_closes(Market(spark, data_dir).bars), lookback_bars)
+    return cross_section.breadth(positive(Market(spark, data_dir).closes), lookback_bars)
 
 
 def market_cap_rollup(
@@ -234,7 +235,7 @@ def ticker_betas(
         One row per ``ticker`` with enough ``observations``: ``beta``, the daily ``alpha`` and the
         ``correlation``.
     """
-    market = Market(spark, data_dir, scope)
+    market = Market(spark, data_dir, scope, keep_closes=True)
     return tickers.betas(market.total_returns, index_returns(market.moves), min_observations)
 
 

@@ -185,11 +185,11 @@ def missing_close_estimates(
         One row per ``ticker`` and ``trade_date`` inside a gap, with the ``last_close`` before it
         and the ``estimated_close``.
     """
-    market = Market(spark, data_dir, scope)
+    market = Market(spark, data_dir, scope, keep_closes=True)
     index = index_returns(market.moves)
     betas = tickers.betas(market.total_returns, index, min_observations)
-    market_days = market.bars.select("trade_date").distinct()
-    return tickers.estimated_closes(gaps(market.bars), betas, index, market_days)
+    unpriced = gaps(market.closes, market.market_days)
+    return tickers.estimated_closes(unpriced, betas, index, market.market_days)
 
 
 def tracking_portfolio(
@@ -201,7 +201,7 @@ def tracking_portfolio(
         One row per chosen ``ticker``, with its ``weight`` and the portfolio's daily
         ``tracking_error`` over the history.
     """
-    market = Market(spark, data_dir, scope)
+    market = Market(spark, data_dir, scope, keep_closes=True)
     candidates, index = on_last_date(market.moves), index_returns(market.moves)
     return tracking_weights(candidates, market.total_returns, index, max_stocks)
 

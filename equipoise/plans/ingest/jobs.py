@@ -47,7 +47,7 @@ def universe_from_html(
     """
     pages = read_landed(spark, data_dir, "universe_pages")
     Outputs(spark, out_dir).report("unusable_pages", universe.unusable_pages(pages))
-    return universe.current_lists(pages)
+    return universe.current_lists(pages).drop("size")
 
 
 def shares_from_json(
@@ -112,16 +112,16 @@ def shares_cache_merge(
     """
     path = Outputs(spark, out_dir).path("shares_cache")
     cache = PartitionedTable(spark, path, SHARES_CACHE, "bucket")
-    bucket = F.pmod(F.hash("ticker"), F.lit(buckets))
-
-    def refresh(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return shares.refreshed_cache(stored, batch).withColumn("bucket", bucket)
-
     lookups = Market(spark, data_dir).lookups.withColumn("month", month_of(F.col("fetched_at")))
-    unseen = materialize(shares.unseen_lookups(lookups, cache.read(), "checked_at"), "lookups")
-    updates = materialize(shares.cache_updates(unseen, "month"), "updates", partition_by="month")
+    lookups = materialize(lookups.distinct(), "lookups")
+    if cache.exists():
+        lookups = materialize(shares.unseen_lookups(lookups, cache.read()), "lookups")
+
+    updates = materialize(shares.cache_updates(lookups, "month"), "updates", partition_by="month")
+    bucket = F.pmod(F.hash("ticker"), F.lit(buckets))
     for month in Calendar.of(updates, "month"):
-        cache.upsert(updates.where(F.col("month") == month).withColumn("bucket", bucket), refresh)
+        refreshed = shares.refreshed_cache(cache.read(), updates.where(F.col("month") == month))
+        cache.overwrite_partitions(refreshed.withColumn("bucket", bucket))
     return cache.read().select("ticker", "shares_outstanding", "fetched_at", "failures_since")
 
 

@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from equipoise.operators.common.days import on_last_date
 from equipoise.operators.index.carry import on_calendar, within_lookback
 from equipoise.operators.index.levels import daily_growth, index_levels
-from equipoise.operators.index.members import (
-    daily_members,
-    rows_of_members,
-    with_moves,
-    with_next_quote,
-    with_previous_quote,
-)
+from equipoise.operators.index.members import daily_members, daily_moves, rows_of_members
 from equipoise.operators.index.panel import (
     as_then_known,
     eligible_stocks,
@@ -22,11 +16,12 @@ from equipoise.operators.index.panel import (
     stock_quotes,
 )
 from equipoise.operators.market.actions import cash_and_splits, returns_with_actions
-from equipoise.operators.market.bars import finite_closes, positive_closes
+from equipoise.operators.market.bars import finite, latest_closes, positive
 from equipoise.operators.market.shares import daily_shares, share_lookups
 from equipoise.operators.market.universe import current_lists, daily_list_moves, universe_of
 from equipoise.scope import DEFAULT_SCOPE, Scope
 from equipoise.sources.landed import read_landed
+from equipoise.sources.scratch import materialize
 
 
 @dataclass
@@ -34,12 +29,15 @@ class Market:
     """One job's view of the landed tables in ``data_dir``, and of the index that ``scope`` names.
 
     Each derived table is built when it is first asked for. Those on calendar dates run Spark
-    jobs at that moment, and raise ``LookbackExhausted`` if a date has no trading day.
+    jobs at that moment, and raise ``LookbackExhausted`` if a date has no trading day. A job that
+    goes over the whole market's closes more than once sets ``keep_closes``, to reduce the bars
+    only once.
     """
 
     spark: SparkSession
     data_dir: str
     scope: Scope = DEFAULT_SCOPE
+    keep_closes: bool = False
 
     def landed(self, name: str) -> DataFrame:
         """A raw table, as far as it is known in this scope."""
@@ -54,6 +52,17 @@ class Market:
         """Every fetch of every daily bar."""
         return self.landed("price_bars")
 
+    @cached_property
+    def closes(self) -> DataFrame:
+        """The close of each bar's latest fetch, whatever it holds."""
+        closes = latest_closes(self.bars)
+        return materialize(closes, "closes") if self.keep_closes else closes
+
+    @cached_property
+    def market_days(self) -> DataFrame:
+        """Every ``trade_date`` with any bar."""
+        return self.bars.select("trade_date").distinct()
+
     @cached_property
     def listings(self) -> DataFrame:
         """The symbol directory."""
@@ -82,7 +91,7 @@ class Market:
     @cached_property
     def quotes(self) -> DataFrame:
         """Close, share count and market cap per trading day and stock, usable or not."""
-        return stock_quotes(within_lookback(self.bars, self.scope), self.stocks)
+        return stock_quotes(within_lookback(self.closes, self.scope), self.stocks)
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -107,8 +116,7 @@ class Market:
     @cached_property
     def moves(self) -> DataFrame:
         """The members again, each with its move since yesterday and its next quote."""
-        quotes = with_next_quote(with_previous_quote(self.quotes))
-        return with_moves(daily_members(quotes, self.scope))
+        return daily_moves(self.quotes, self.closes, self.scope)
 
     @cached_property
     def levels(self) -> DataFrame:
@@ -123,15 +131,15 @@ class Market:
     @cached_property
     def total_returns(self) -> DataFrame:
         """Daily returns of every ticker in the market, corrected for splits and dividends."""
-        return returns_with_actions(positive_closes(self.bars), self.actions)
+        return returns_with_actions(positive(self.closes), self.actions)
 
     def total_returns_of(self, members: DataFrame) -> DataFrame:
-        """The total returns of a few tickers, whose bars are picked out before any shuffle."""
-        closes = positive_closes(rows_of_members(self.bars, members))
+        """The total returns of some members, without computing those of the whole market."""
+        closes = rows_of_members(positive(self.closes), members)
         return returns_with_actions(closes, rows_of_members(self.actions, members))
 
     @cached_property
     def caps_as_then_known(self) -> DataFrame:
         """Market caps per trading day, from the lists and share counts known on that day."""
         list_moves = daily_list_moves(self.landed("universe_pages"))
-        return as_then_known(finite_closes(self.bars), list_moves, daily_shares(self.lookups))
+        return as_then_known(finite(self.closes), list_moves, daily_shares(self.lookups))

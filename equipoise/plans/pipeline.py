@@ -46,7 +46,7 @@ REPORTS = {
 
 def load_index(store: IndexStore, market: Market, up_to: str = "index_values") -> None:
     """Complete the tables for the market's dates, in order and ``up_to`` the one named."""
-    load_panel(store, market.bars, market.stocks, market.scope)
+    load_panel(store, market.closes, market.stocks, market.scope)
     if up_to != "stocks_base":
         load_members(store, market.scope)
     if up_to == "index_values":
@@ -63,7 +63,7 @@ def given_or_loaded(
     return store
 
 
-def load_panel(store: IndexStore, bars: DataFrame, stocks: DataFrame, scope: Scope) -> None:
+def load_panel(store: IndexStore, closes: DataFrame, stocks: DataFrame, scope: Scope) -> None:
     """Append the missing dates to ``stocks_base``, reading only the bars in their lookback.
 
     Raises:
@@ -72,7 +72,8 @@ def load_panel(store: IndexStore, bars: DataFrame, stocks: DataFrame, scope: Sco
 
     def panel(dates: Calendar) -> DataFrame:
         needed = scope.over(dates)
-        return panel_rows(on_calendar(stock_quotes(within_lookback(bars, needed), stocks), needed))
+        quotes = stock_quotes(within_lookback(closes, needed), stocks)
+        return panel_rows(on_calendar(quotes, needed))
 
     loaded = store.stocks_base.fill(scope.dates, panel)
     log.info("stocks_base: loaded %s", loaded)

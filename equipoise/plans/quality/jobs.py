@@ -8,7 +8,7 @@ from equipoise.operators.index.carry import carry_forward_audit, within_lookback
 from equipoise.operators.index.members import daily_members, rows_of_members
 from equipoise.operators.index.panel import coverage, stock_quotes
 from equipoise.operators.market import quality
-from equipoise.operators.market.bars import BAR_KEY, finite_closes, latest_closes
+from equipoise.operators.market.bars import BAR_KEY, finite
 from equipoise.operators.market.requests import requested_days
 from equipoise.operators.market.shares import current_shares, daily_shares
 from equipoise.operators.market.trades import closing_trades
@@ -58,7 +58,8 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         One row per ``ticker`` and gap, with ``gap_start``, ``gap_end`` and ``missing_days``,
         all in terms of days on which any bar exists.
     """
-    return quality.gaps(Market(spark, data_dir).bars).drop("last_close")
+    market = Market(spark, data_dir)
+    return quality.gaps(market.closes, market.market_days).drop("last_close")
 
 
 def stale_prices(spark: SparkSession, data_dir: str, *, min_bars: int = 5) -> DataFrame:
@@ -67,7 +68,7 @@ def stale_prices(spark: SparkSession, data_dir: str, *, min_bars: int = 5) -> Da
     Returns:
         One row per ``ticker`` and run, with ``first_date``, ``last_date``, ``bars`` and ``close``.
     """
-    return quality.frozen_quotes(Market(spark, data_dir).bars, min_bars)
+    return quality.frozen_quotes(Market(spark, data_dir).closes, min_bars)
 
 
 def price_outliers(
@@ -84,21 +85,22 @@ def price_outliers(
     return quality.outlying_returns(Market(spark, data_dir).total_returns, max_score, min_returns)
 
 
-def unreported_splits(
+def split_reconciliation(
     spark: SparkSession, data_dir: str, *, min_ratio: float = 1.3, tolerance: float = 0.15
 ) -> DataFrame:
-    """Find splits that have no usable notice, and so pass for a crash or a surge.
+    """Check the split notices against prices and share counts; a wrong one ruins a return.
 
-    The sign is a price that jumps by ``min_ratio`` or more in one day while the share count,
-    from the lookup before to the one after, jumps the other way by about the same factor.
+    A notice is confirmed if the price moved by its factor, and contradicted otherwise. A split
+    is unreported if, without a notice, the price jumps by ``min_ratio`` or more and the share
+    count jumps the other way by about as much.
 
     Returns:
-        One row per ``ticker``, ``trade_date`` and confirming lookup ``counted_on``, with the new
-        shares per old share implied by each: ``price_ratio`` and ``share_ratio``.
+        One row per such ``ticker`` and ``trade_date``: the announced ``split_factor``, the
+        ``price_ratio`` and ``share_ratio`` that were observed, and the ``status``.
     """
     market = Market(spark, data_dir)
-    returns, counts = market.total_returns, daily_shares(market.lookups)
-    return quality.unexplained_splits(returns, counts, market.actions, min_ratio, tolerance)
+    counts = daily_shares(market.lookups)
+    return quality.checked_splits(market.total_returns, counts, min_ratio, tolerance)
 
 
 def close_reconciliation(
@@ -113,8 +115,8 @@ def close_reconciliation(
     """
     market = Market(spark, data_dir)
     trades = materialize(closing_trades(market.landed("trade_ticks")), "closing-trades")
-    bars = market.bars.where(Calendar.of(trades, "trade_date").covers("trade_date"))
-    return quality.closes_against_trades(trades, finite_closes(bars), tolerance)
+    closes = market.closes.where(Calendar.of(trades, "trade_date").covers("trade_date"))
+    return quality.closes_against_trades(trades, finite(closes), tolerance)
 
 
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +127,7 @@ def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         ``no_bar``, ``no_close``, ``no_shares`` and ``loaded``.
     """
     market = Market(spark, data_dir)
-    return coverage(latest_closes(market.bars), materialize(market.stocks, "stocks"))
+    return coverage(market.closes, materialize(market.stocks, "stocks"))
 
 
 def holiday_carry_forward(
@@ -139,7 +141,7 @@ def holiday_carry_forward(
     """
     market = Market(spark, data_dir)
     requested = requested_days(market.landed("run_requests")).select("date").distinct()
-    closes = latest_closes(market.bars).join(market.universe, "ticker", "left_semi")
+    closes = market.closes.join(market.universe, "ticker", "left_semi")
     return carry_forward_audit(requested, closes, max_age_days)
 
 
@@ -153,7 +155,7 @@ def missed_large_caps(
         ``market_cap``.
     """
     market = Market(spark, data_dir, scope)
-    bars, counts = within_lookback(market.bars, scope), current_shares(market.lookups)
-    leaders = daily_members(stock_quotes(bars, counts, whole_market=True), scope)
+    closes, counts = within_lookback(market.closes, scope), current_shares(market.lookups)
+    leaders = daily_members(stock_quotes(closes, counts, whole_market=True), scope)
     missed = leaders.join(rows_of_members(market.universe, leaders), "ticker", "left_anti")
     return missed.select("date", "ticker", "rank", "market_cap")

@@ -172,7 +172,7 @@ def run_replay(
         One row per ``date`` with a ``value``, and the ``run_id`` that stored it.
     """
     market, store = Market(spark, data_dir), IndexStore(spark, store_dir)
-    quotes = materialize(stock_quotes(market.bars, market.stocks), "quotes")
+    quotes = materialize(stock_quotes(market.closes, market.stocks), "quotes")
     requested = requests.requested_days(market.landed("run_requests"))
     supplied = with_trading_day(requested, quotes, rules.max_age_days)
     store.problems.report("exhausted_requests", requests.exhausted_requests(supplied))

@@ -12,7 +12,7 @@ from equipoise.operators.index import continuous, family, holdings, variants
 from equipoise.operators.index.carry import on_calendar, within_lookback
 from equipoise.operators.index.levels import daily_growth, index_levels
 from equipoise.operators.index.members import (
-    daily_members,
+    daily_moves,
     largest,
     rows_of_members,
     with_moves,
@@ -61,7 +61,7 @@ def sector_indices(
     """
     market = Market(spark, data_dir, scope)
     quotes = classified(market.quotes, market.listings, "sector")
-    return variants.index_per_group(quotes, "sector", scope)
+    return variants.index_per_group(quotes, market.closes, "sector", scope)
 
 
 def index_size_sweep(
@@ -129,10 +129,10 @@ def free_float_index(
     Returns:
         One row per ``date`` with a ``value``, beside the ``published_value``.
     """
-    market = Market(spark, data_dir, scope)
+    market = Market(spark, data_dir, scope, keep_closes=True)
     stocks = eligible_stocks(market.lists, free_float_lookups(market.landed("share_payloads")))
-    quotes = stock_quotes(within_lookback(market.bars, scope), stocks)
-    moves = with_moves(daily_members(with_previous_quote(quotes), scope))
+    quotes = stock_quotes(within_lookback(market.closes, scope), stocks)
+    moves = daily_moves(quotes, market.closes, scope)
     return _beside_published(daily_growth(moves), market, "published_value")
 
 

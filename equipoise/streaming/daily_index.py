@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.calendars import Calendar
+from equipoise.operators.market.bars import latest_closes
 from equipoise.plans import pipeline
 from equipoise.scope import Scope
 from equipoise.sources.landed import read_arrived
@@ -48,7 +49,7 @@ class DailyIndex(StreamJob):
         scope = self.scope.over(Calendar(d for d in self.scope.dates if done_until < d <= through))
         if scope.dates:
             bars = read_arrived(self.store.spark, self.landing, self.source)
-            pipeline.load_panel(self.store, bars, self.stocks, scope)
+            pipeline.load_panel(self.store, latest_closes(bars), self.stocks, scope)
             pipeline.load_members(self.store, scope)
             pipeline.load_levels(self.store, scope)
         return bool(scope.dates)

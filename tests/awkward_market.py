@@ -165,7 +165,8 @@ def _payloads(rng: random.Random) -> list[tuple]:
                 text = json.dumps(facts | {"sharesOutstanding": count}, indent=month % 2 or None)
                 chance = 0 if is_steady else 0.06
                 status = _spoiled(rng, 200, chance / 3, [None, 429])
-                answers[ticker, at] = (ticker, at, status, _spoiled(rng, text, chance, BAD_PAYLOADS))
+                payload = _spoiled(rng, text, chance, BAD_PAYLOADS)
+                answers[ticker, at] = (ticker, at, status, payload)
     every_kind = [
         ("NOBARS", datetime(2024, 2, 1, 0, minute), 200, text)
         for minute, text in enumerate(BAD_PAYLOADS)

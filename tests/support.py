@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -92,9 +93,15 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(expand(sql)).to_arrow_table()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def return_matrix(data_dir: str, min_returns: int = 60) -> pd.DataFrame:
+    """Total returns with one row per ticker and one column per date, zero where there is none."""
+    returns = run_sql(data_dir, "$total_returns").to_pandas()
+    matrix = returns.pivot(index="ticker", columns="trade_date", values="total_return")
+    return matrix.dropna(thresh=min_returns).fillna(0)
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Columns and rows agree, in any order of rows; doubles do so to nine digits."""
-    actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
