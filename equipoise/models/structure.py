@@ -19,7 +19,8 @@ def clustered(vectors: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     if k < 2:
         assigned = points.withColumn("cluster", F.lit(0))
     else:
-        k_means = KMeans(k=k, seed=seed, maxIter=50, predictionCol="cluster")
+        # The block solver fails when there are fewer than k distinct points.
+        k_means = KMeans(k=k, seed=seed, maxIter=50, solver="row", predictionCol="cluster")
         assigned = k_means.fit(points).transform(points)
 
     means = assigned.groupBy("cluster").agg(

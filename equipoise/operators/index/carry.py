@@ -24,9 +24,9 @@ class LookbackExhausted(ValueError):
         self.dates = dates
 
 
-def within_lookback(closes: DataFrame, scope: Scope) -> DataFrame:
-    """The closes that could supply any date of ``scope``. The filter reaches the file scan."""
-    return closes.where(scope.dates.reaching_back(scope.rules.max_age_days).covers("trade_date"))
+def within_lookback(rows: DataFrame, scope: Scope) -> DataFrame:
+    """The bars or closes that could supply a date of ``scope``. The filter reaches the scan."""
+    return rows.where(scope.dates.reaching_back(scope.rules.max_age_days).covers("trade_date"))
 
 
 def supplying_days(sessions: DataFrame, scope: Scope, allow_gaps: bool = False) -> DataFrame:

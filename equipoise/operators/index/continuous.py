@@ -24,11 +24,12 @@ def security_aliases(renames: DataFrame) -> DataFrame:
 
 def by_security(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Let ``ticker`` name the security, and keep the ``symbol`` that the row came under."""
-    return (
-        rows.join(aliases, "ticker", "left")
-        .withColumns({"symbol": F.col("ticker"), "ticker": F.coalesce("security", "ticker")})
-        .drop("security")
-    )
+    names = {
+        "symbol": F.col("ticker"),
+        "ticker": F.coalesce("security", "ticker"),
+        "was_renamed": F.isnotnull("security"),
+    }
+    return rows.join(aliases, "ticker", "left").withColumns(names).drop("security")
 
 
 def security_closes(closes: DataFrame, listings: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -43,12 +44,11 @@ def security_closes(closes: DataFrame, listings: DataFrame, aliases: DataFrame)
         F.coalesce(F.col("trade_date") < F.col("delisted_on"), F.lit(True))
     )
     quote = F.struct("symbol", "close", company.alias("company"), "delisted_on")
-    return (
-        by_security(listed, aliases)
-        .groupBy("trade_date", "ticker")
-        .agg(F.max_by(quote, F.struct("listed_on", "symbol")).alias("quote"))
-        .select("trade_date", "ticker", "quote.*")
-    )
+    quotes = by_security(listed, aliases).withColumn("quote", quote)
+    newest = F.max_by("quote", F.struct("listed_on", "symbol")).alias("quote")
+    renamed = quotes.where("was_renamed").groupBy("trade_date", "ticker").agg(newest)
+    others = quotes.where("not was_renamed").select(*renamed.columns)
+    return others.unionByName(renamed).select("trade_date", "ticker", "quote.*")
 
 
 def security_actions(actions: DataFrame, aliases: DataFrame) -> DataFrame:

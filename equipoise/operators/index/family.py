@@ -7,8 +7,9 @@ from equipoise.functions.numbers import is_positive
 from equipoise.operators.common.skew import salted_join
 from equipoise.operators.index.carry import carried_forward, supplying_days
 from equipoise.operators.index.levels import chain_levels, daily_growth
-from equipoise.operators.index.members import largest_first, with_moves, with_previous_quote
+from equipoise.operators.index.members import largest_first, with_moves
 from equipoise.operators.index.panel import usable
+from equipoise.operators.market.bars import with_previous_quote
 from equipoise.scope import IndexRules, Scope
 from equipoise.sources.scratch import materialize
 

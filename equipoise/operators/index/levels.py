@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from equipoise.calendars import Calendar
 from equipoise.functions.arrays import scan
+from equipoise.operators.common.days import in_date_order
 from equipoise.operators.common.frames import stacked
 from equipoise.scope import Scope
 
@@ -49,6 +50,32 @@ def index_levels(
     return levels.where(scope.dates.covers("date")).select("date", "value")
 
 
+def explained_levels(moves: DataFrame, levels: DataFrame, dates: Calendar) -> DataFrame:
+    """Per date, what went into its level, and as ``outcome`` the rule that decided it."""
+    days = moves.groupBy("date").agg(
+        F.count("*").alias("members"),
+        F.count("ratio").alias("moves"),
+        F.avg("ratio").alias("growth"),
+    )
+    yesterday = F.col("date") == F.date_add(F.lag("date").over(in_date_order()), 1)
+    before = F.when(yesterday, F.lag(F.struct("members", "value")).over(in_date_order()))
+    outcome = (
+        F.when(~F.col("has_prior"), "started")
+        .when(F.isnull("growth"), "no_moves")
+        .when(F.isnull("prior_value"), "resumed")
+        .otherwise("chained")
+    )
+    return (
+        dates.frame(moves.sparkSession)
+        .join(F.broadcast(days), "date", "left")
+        .join(F.broadcast(levels), "date", "left")
+        .fillna(0, ["members", "moves"])
+        .withColumn("has_prior", F.zeroifnull(before["members"]) > 0)
+        .withColumn("prior_value", before["value"])
+        .withColumn("outcome", outcome)
+    )
+
+
 def chain_levels(
     days: DataFrame,
     base_value: float | Column,

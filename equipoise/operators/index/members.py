@@ -7,7 +7,7 @@ has no move; it stays a member and nobody takes its place in the average.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equipoise.operators.common.days import in_date_order
@@ -19,7 +19,13 @@ from equipoise.operators.index.carry import (
     within_lookback,
 )
 from equipoise.operators.index.panel import usable
-from equipoise.operators.market.bars import BAR_KEY, finite
+from equipoise.operators.market.bars import (
+    BAR_KEY,
+    finite,
+    latest_bars,
+    with_next_quote,
+    with_previous_quote,
+)
 from equipoise.scope import Scope
 from equipoise.sources.scratch import materialize
 
@@ -34,6 +40,26 @@ def largest(rows: DataFrame, count: int, per: Sequence[str] = ("date",)) -> Data
     return top_rows(rows, per, largest_first(), count)
 
 
+def contenders(quotes: DataFrame, count: int) -> DataFrame:
+    """Each trading day's ``count`` largest quotes and a few more, found without sorting.
+
+    A histogram of the caps, in bands about six percent wide, shows in which band the cut-off
+    lies. This spares a deep ranking the rest of the market. ``quotes`` is read twice.
+    """
+    larger_bands = Window.partitionBy("trade_date").orderBy(F.desc("band"))
+    floors = (
+        usable(quotes)
+        .groupBy("trade_date", F.floor(16 * F.asinh("market_cap")).alias("band"))
+        .agg(F.count("*").alias("stocks"), F.min("market_cap").alias("floor"))
+        .withColumn("larger", F.sum("stocks").over(larger_bands) - F.col("stocks"))
+        .where(F.col("larger") < count)
+        .groupBy("trade_date")
+        .agg(F.min("floor").alias("floor"))
+    )
+    compared = quotes.join(F.broadcast(floors), "trade_date")
+    return compared.where(F.col("market_cap") >= F.col("floor")).drop("floor")
+
+
 def daily_members(quotes: DataFrame, scope: Scope) -> DataFrame:
     """The ranked quotes of the members on every date of ``scope``.
 
@@ -44,48 +70,37 @@ def daily_members(quotes: DataFrame, scope: Scope) -> DataFrame:
 
 
 def daily_moves(
-    quotes: DataFrame, closes: DataFrame, scope: Scope, keys: Sequence[str] = ()
+    quotes: DataFrame, bars: DataFrame, scope: Scope, keys: Sequence[str] = ()
 ) -> DataFrame:
     """The members for each value of ``keys``, with their moves and next quotes, materialized.
 
-    The neighbouring closes are looked up in ``closes`` once the members are known. Scanning the
-    bars again for those few tickers costs far less than sorting every ticker's history.
+    The neighbouring closes are looked up in ``bars`` once the members are known. Scanning them
+    again for those few tickers costs far less than sorting every ticker's history.
     """
     leaders = materialize(largest(quotes, scope.rules.top_n, [*keys, "trade_date"]), "leaders")
-    history = rows_of_members(finite(within_lookback(closes, scope)), leaders)
-    neighbours = with_next_quote(with_previous_quote(history)).drop("close")
-    members = usable(leaders).join(neighbours, BAR_KEY)
+    closes = finite(bars_of_members(within_lookback(bars, scope), leaders))
+    neighbours = with_next_quote(with_previous_quote(closes.select(*BAR_KEY, "close")))
+    members = usable(leaders).join(neighbours.drop("close"), BAR_KEY)
     moves = with_moves(carried_forward(members, supplying_days(leaders, scope)))
     return materialize(moves, "moves")
 
 
 def rows_of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of tickers that are ever members; ``rows`` has at most one per ticker and date.
-
-    If the files of ``members`` show that they are few, Spark broadcasts them and moves this
-    filter down to the scan. Otherwise it comes after the reduction that made ``rows``.
-    """
+    """The rows of tickers that are ever members; ``rows`` has at most one per ticker and date."""
     return rows.join(members.select("ticker"), "ticker", "left_semi")
 
 
-def with_previous_quote(quotes: DataFrame) -> DataFrame:
-    """Add ``previous_date`` and ``previous_close``, from the ticker's row before."""
-    return quotes.withColumns(
-        {
-            "previous_date": F.lag("trade_date").over(_history()),
-            "previous_close": F.lag("close").over(_history()),
-        }
-    )
-
+def bars_of_members(
+    bars: DataFrame, members: DataFrame, max_broadcast_rows: int = 2_000_000
+) -> DataFrame:
+    """The latest bars of the tickers that are ever among the materialized ``members``.
 
-def with_next_quote(quotes: DataFrame) -> DataFrame:
-    """Add ``next_date`` and ``next_close``, from the ticker's row after."""
-    return quotes.withColumns(
-        {
-            "next_date": F.lead("trade_date").over(_history()),
-            "next_close": F.lead("close").over(_history()),
-        }
-    )
+    If a count shows the members to be few, they are broadcast and no other bar is shuffled.
+    Otherwise the bars are reduced first, so that a much-polled ticker does not swamp the join.
+    """
+    if members.count() <= max_broadcast_rows:
+        return latest_bars(bars.join(F.broadcast(members.select("ticker")), "ticker", "left_semi"))
+    return rows_of_members(latest_bars(bars), members)
 
 
 def with_moves(carried: DataFrame) -> DataFrame:
@@ -159,10 +174,6 @@ def index_returns(moves: DataFrame) -> DataFrame:
     return days.agg(F.avg("daily_return").alias("index_return"))
 
 
-def _history() -> WindowSpec:
-    return Window.partitionBy("ticker").orderBy("trade_date")
-
-
 def _with_ratio(closes: DataFrame) -> DataFrame:
     close_yesterday = F.col("close_yesterday")
     ratio = F.when(close_yesterday > 0, F.try_divide("close", close_yesterday))

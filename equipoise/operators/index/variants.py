@@ -11,23 +11,25 @@ from equipoise.operators.common.frames import local_frame, stacked
 from equipoise.operators.index.carry import carried_forward, supplying_days
 from equipoise.operators.index.levels import chain_levels, daily_growth, growth_beside
 from equipoise.operators.index.members import (
+    contenders,
     daily_moves,
     held_to_next_date,
     largest,
     rows_of_members,
     with_moves,
-    with_previous_quote,
 )
 from equipoise.operators.index.panel import usable
+from equipoise.operators.market.actions import holder_ratio, with_actions_between
+from equipoise.operators.market.bars import with_previous_quote
 from equipoise.scope import IndexRules, Scope
 from equipoise.sources.scratch import materialize
 
 ALL_STOCKS = "all"
 
 
-def index_per_group(quotes: DataFrame, closes: DataFrame, group: str, scope: Scope) -> DataFrame:
+def index_per_group(quotes: DataFrame, bars: DataFrame, group: str, scope: Scope) -> DataFrame:
     """One index for each value of ``group``, a fixed trait of a ticker such as its sector."""
-    moves = daily_moves(quotes, closes, scope, [group])
+    moves = daily_moves(quotes, bars, scope, [group])
     return chain_levels(daily_growth(moves, [group]), scope.rules.base_value, [group])
 
 
@@ -39,7 +41,7 @@ def index_per_size(quotes: DataFrame, sizes: Sequence[int], scope: Scope) -> Dat
     sizes, key = sorted(set(sizes)), "index_size"
     quotes = materialize(with_previous_quote(quotes).drop("shares_outstanding"), "quotes")
     sized = (
-        largest(quotes, sizes[-1], ["trade_date"])
+        largest(contenders(quotes, sizes[-1]), sizes[-1], ["trade_date"])
         .withColumn("size", F.explode(F.lit(sizes)))
         .where(F.col("rank") <= F.col("size"))
         .withColumn(key, F.col("size").cast("string"))
@@ -70,19 +72,9 @@ def overnight_growth(members: DataFrame) -> DataFrame:
 
 def with_actions_reinvested(moves: DataFrame, actions: DataFrame) -> DataFrame:
     """Correct each member's ``ratio`` for the splits and dividends between its two closes."""
-    in_between = (
-        (F.col("ticker") == F.col("action_ticker"))
-        & (F.col("ex_date") > F.col("trade_date_yesterday"))
-        & (F.col("ex_date") <= F.col("trade_date"))
-    )
-    of_members = rows_of_members(actions, moves).withColumnRenamed("ticker", "action_ticker")
-    dividends, splits = F.zeroifnull(F.sum("dividend")), F.coalesce(F.product("split"), F.lit(1.0))
-    ratio = F.try_divide((F.col("close") + dividends) * splits, "close_yesterday")
-    return (
-        moves.join(of_members, in_between, "left")
-        .groupBy("date", "ticker", "close", "close_yesterday")
-        .agg(F.when(F.col("close_yesterday") > 0, ratio).alias("ratio"))
-    )
+    of_members = rows_of_members(actions, moves)
+    moves = with_actions_between(moves, of_members, "trade_date_yesterday", "trade_date")
+    return moves.withColumn("ratio", F.when(F.isnotnull("ratio"), holder_ratio("close_yesterday")))
 
 
 def monthly_rebalanced_levels(panel: DataFrame, rules: IndexRules) -> DataFrame:

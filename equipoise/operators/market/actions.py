@@ -1,13 +1,15 @@
 """Splits, dividends and symbol changes, and what they do to a price history."""
 
-from pyspark.sql import Column, DataFrame, Window
+import operator
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.functions.numbers import is_positive
 from equipoise.operators.common.components import connected_components
-from equipoise.operators.common.frames import stacked
 from equipoise.operators.common.skew import salted_join
-from equipoise.operators.market.bars import finite, latest_bars
+from equipoise.operators.market.bars import finite, latest_bars, with_previous_quote
 
 
 def cash_and_splits(notices: DataFrame) -> DataFrame:
@@ -30,59 +32,57 @@ def cash_and_splits(notices: DataFrame) -> DataFrame:
     )
 
 
-def returns_with_actions(closes: DataFrame, actions: DataFrame) -> DataFrame:
-    """Each close's ``total_return`` since the ticker's previous close, however old that is.
+def with_actions_between(
+    rows: DataFrame, actions: DataFrame, after: str, through: str | None = None
+) -> DataFrame:
+    """Add the ``split_factor`` and ``dividend`` that took effect between two date columns.
 
-    Actions are sorted in among the closes. All rows that follow the same previous close then
-    form one group: the next close, and the actions that took effect on the way to it.
+    Without ``through``, all later actions count. Both sides have at most one row per ticker and
+    date, so a ticker's actions fit a short array and the join neither skews nor multiplies rows.
     """
-    events = stacked(closes.select("ticker", "trade_date", "close"), actions)
-    earlier = (
-        Window.partitionBy("ticker")
-        .orderBy(F.coalesce("trade_date", "ex_date"), F.col("ex_date").isNull())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    steps = (
-        events.withColumns(
-            {
-                "previous_date": F.last("trade_date", True).over(earlier),
-                "previous_close": F.last("close", True).over(earlier),
-            }
-        )
-        .groupBy("ticker", "previous_date")
-        .agg(
-            *[F.max(name).alias(name) for name in ("trade_date", "close", "previous_close")],
-            F.coalesce(F.product("split"), F.lit(1.0)).alias("split_factor"),
-            F.coalesce(F.sum("dividend"), F.lit(0.0)).alias("dividend"),
-        )
-        .dropna(subset=["previous_date", "trade_date"])
-    )
-    proceeds = (F.col("close") + F.col("dividend")) * F.col("split_factor")
-    total_return = (proceeds / F.col("previous_close") - 1).alias("total_return")
-    return steps.select(
-        "ticker",
-        "trade_date",
-        "previous_date",
-        "previous_close",
-        "split_factor",
-        "dividend",
-        total_return,
+
+    def is_between(action: Column) -> Column:
+        is_later = action["ex_date"] > F.col(after)
+        return is_later & (action["ex_date"] <= F.col(through)) if through else is_later
+
+    def total(amount: str, neutral: float, combine: Callable[[Column, Column], Column]) -> Column:
+        def step(so_far: Column, action: Column) -> Column:
+            return F.when(is_between(action), combine(so_far, action[amount])).otherwise(so_far)
+
+        return F.coalesce(F.aggregate(f"{amount}s", F.lit(neutral), step), F.lit(neutral))
+
+    def in_order(amount: str) -> Column:
+        action = F.when(F.isnotnull(amount), F.struct("ex_date", amount))
+        return F.sort_array(F.collect_list(action)).alias(f"{amount}s")
+
+    histories = actions.groupBy("ticker").agg(in_order("split"), in_order("dividend"))
+    return rows.join(histories, "ticker", "left").select(
+        *rows.columns,
+        total("split", 1.0, operator.mul).alias("split_factor"),
+        total("dividend", 0.0, operator.add).alias("dividend"),
     )
 
 
-def with_split_factor(rows: DataFrame, actions: DataFrame, day: str = "trade_date") -> DataFrame:
-    """Add ``factor``: how many of today's shares one share of that ``day`` has become.
+def holder_ratio(close_before: str) -> Column:
+    """What a share has become per unit of an earlier close, given :func:`with_actions_between`."""
+    return F.try_divide((F.col("close") + F.col("dividend")) * F.col("split_factor"), close_before)
 
-    ``rows`` has at most one row per ticker and day.
-    """
-    splits = actions.where(F.col("split").isNotNull()).select("ticker", "ex_date", "split")
-    later = (
-        Window.partitionBy("ticker")
-        .orderBy(F.coalesce(day, "ex_date").desc(), F.col(day).isNull())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def returns_with_actions(closes: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each close's ``total_return`` since the ticker's previous close, however old that is."""
+    steps = with_previous_quote(closes.select("ticker", "trade_date", "close"))
+    steps = steps.where(F.col("previous_date").isNotNull())
+    return (
+        with_actions_between(steps, actions, "previous_date", "trade_date")
+        .withColumn("total_return", holder_ratio("previous_close") - 1)
+        .drop("close")
     )
-    factor = F.coalesce(F.product("split").over(later), F.lit(1.0)).alias("factor")
-    return stacked(rows, splits).select(*rows.columns, factor).where(F.col(day).isNotNull())
+
+
+def with_split_factor(rows: DataFrame, actions: DataFrame, day: str = "trade_date") -> DataFrame:
+    """Add ``factor``: how many of today's shares one share of that ``day`` has become."""
+    later = with_actions_between(rows, actions, after=day)
+    return later.toDF(*rows.columns, "factor", "later_dividends").drop("later_dividends")
 
 
 def in_todays_shares(bars: DataFrame, actions: DataFrame) -> DataFrame:

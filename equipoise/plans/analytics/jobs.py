@@ -7,13 +7,14 @@ from equipoise.operators.common.days import numbered_days
 from equipoise.operators.index import holdings, rebalancing, reports
 from equipoise.operators.index.carry import on_calendar
 from equipoise.operators.index.members import (
+    bars_of_members,
     index_returns,
     largest,
     member_returns,
     rows_of_members,
 )
 from equipoise.operators.index.panel import classified
-from equipoise.operators.market.bars import latest_bars, positive
+from equipoise.operators.market.bars import positive
 from equipoise.operators.stats import correlation, cross_section, tickers
 from equipoise.operators.stats.overlap import nearest_lists
 from equipoise.plans.market import Market
@@ -76,8 +77,7 @@ def fund_capacity(
         ``action`` of the trade that sets it.
     """
     market = Market(spark, data_dir, scope)
-    bars = rows_of_members(latest_bars(market.bars), market.moves)
-    turnover = rebalancing.usual_turnover(bars, lookback_bars)
+    turnover = rebalancing.usual_turnover(bars_of_members(market.bars, market.moves), lookback_bars)
     return rebalancing.capacities(rebalancing.daily_trades(market.moves), turnover, participation)
 
 

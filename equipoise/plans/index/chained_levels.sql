@@ -1,8 +1,8 @@
--- Levels per series, from the enclosing query's growth(series, date, base_value, growth), which
--- has a row wherever a series has members.
+-- Levels of the enclosing query's indices(series, base_value), from its growth(series, date,
+-- growth), which has a row wherever a series has members.
 WITH RECURSIVE chain AS (
-    SELECT DISTINCT series, base_value, DATE '2024-01-02' AS date, base_value::DOUBLE AS value
-    FROM growth
+    SELECT series, base_value, DATE '2024-01-02' AS date, base_value::DOUBLE AS value
+    FROM indices
     UNION ALL
     SELECT c.series, c.base_value, c.date + 1,
            CASE WHEN y.date IS NULL THEN c.base_value::DOUBLE

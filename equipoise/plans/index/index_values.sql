@@ -1,7 +1,7 @@
 -- The index level.
-WITH growth AS (
-    SELECT 0 AS series, date, 100 AS base_value, avg(ratio) FILTER (rank <= 100) AS growth
+WITH daily_growth AS (
+    SELECT date, avg(ratio) FILTER (rank <= 100) AS growth
     FROM ($ranked_panel)
     GROUP BY date
 )
-SELECT date, value FROM ($chained_levels)
+SELECT date, value FROM ($levels_from_100)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.calendars import Calendar, DateArgument, parse_date
+from equipoise.operators.index.levels import explained_levels
 from equipoise.operators.index.members import member_returns
 from equipoise.plans import pipeline
 from equipoise.plans.market import Market
@@ -205,6 +206,18 @@ def constituent_returns(
     return member_returns(Market(spark, data_dir, scope).moves)
 
 
+def chain_inputs(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Show how each date's level came about, above all why one is missing or has restarted.
+
+    Returns:
+        One row per ``date``: the numbers of ``members`` and of their ``moves``, the ``growth``,
+        the ``value``, whether it ``has_prior`` panel rows, the ``prior_value``, and the
+        ``outcome``: started, chained, no_moves, or resumed from the base value.
+    """
+    market = Market(spark, data_dir, scope)
+    return explained_levels(market.moves, market.levels, scope.dates)
+
+
 def date_slice(
     spark: SparkSession,
     data_dir: str,

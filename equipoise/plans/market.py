@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from equipoise.operators.common.days import on_last_date
 from equipoise.operators.index.carry import on_calendar, within_lookback
 from equipoise.operators.index.levels import daily_growth, index_levels
-from equipoise.operators.index.members import daily_members, daily_moves, rows_of_members
+from equipoise.operators.index.members import (
+    bars_of_members,
+    daily_members,
+    daily_moves,
+    rows_of_members,
+)
 from equipoise.operators.index.panel import (
     as_then_known,
     eligible_stocks,
@@ -116,7 +121,7 @@ class Market:
     @cached_property
     def moves(self) -> DataFrame:
         """The members again, each with its move since yesterday and its next quote."""
-        return daily_moves(self.quotes, self.closes, self.scope)
+        return daily_moves(self.quotes, self.bars, self.scope)
 
     @cached_property
     def levels(self) -> DataFrame:
@@ -135,7 +140,7 @@ class Market:
 
     def total_returns_of(self, members: DataFrame) -> DataFrame:
         """The total returns of some members, without computing those of the whole market."""
-        closes = rows_of_members(positive(self.closes), members)
+        closes = positive(bars_of_members(self.bars, members))
         return returns_with_actions(closes, rows_of_members(self.actions, members))
 
     @cached_property

@@ -2,11 +2,11 @@
 WITH first_run AS (
     SELECT date, ticker, close, market_cap, rank, ratio FROM ($first_half_panel)
 ), first_levels AS (
-    WITH growth AS (
-        SELECT 0 AS series, date, 100 AS base_value, avg(ratio) FILTER (rank <= 100) AS growth
+    WITH daily_growth AS (
+        SELECT date, avg(ratio) FILTER (rank <= 100) AS growth
         FROM first_run GROUP BY date
     )
-    SELECT date, value FROM ($chained_levels) WHERE date <= DATE '2024-06-30'
+    SELECT date, value FROM ($levels_from_100) WHERE date <= DATE '2024-06-30'
 ), panel AS (
     SELECT *, row_number() OVER (PARTITION BY date ORDER BY market_cap DESC, ticker) AS rank
     FROM (SELECT date, ticker, close, market_cap FROM first_run

@@ -1,10 +1,10 @@
 -- Levels as known at the end of June, restated from April on with all inputs.
 WITH first_levels AS (
-    WITH growth AS (
-        SELECT 0 AS series, date, 100 AS base_value, avg(ratio) FILTER (rank <= 100) AS growth
+    WITH daily_growth AS (
+        SELECT date, avg(ratio) FILTER (rank <= 100) AS growth
         FROM ($first_half_panel) GROUP BY date
     )
-    SELECT date, value AS old_value FROM ($chained_levels) WHERE date <= DATE '2024-06-30'
+    SELECT date, value AS old_value FROM ($levels_from_100) WHERE date <= DATE '2024-06-30'
 ), days AS (
     SELECT date, avg(ratio) FILTER (rank <= 100) AS growth FROM ($ranked_panel) GROUP BY date
 ), restated AS (

@@ -10,8 +10,8 @@ WITH percents AS (
     FROM ($ranked_panel) JOIN percents USING (ticker)
     QUALIFY row_number() OVER (
         PARTITION BY date ORDER BY close * (shares_outstanding * free_part) DESC, ticker) <= 100
-), growth AS (
-    SELECT 0 AS series, date, 100 AS base_value, avg(ratio) AS growth FROM seats GROUP BY date
+), daily_growth AS (
+    SELECT date, avg(ratio) AS growth FROM seats GROUP BY date
 )
 SELECT date, own.value, published.value AS published_value
-FROM ($chained_levels) own LEFT JOIN ($index_values) published USING (date)
+FROM ($levels_from_100) own LEFT JOIN ($index_values) published USING (date)

@@ -11,6 +11,6 @@ WITH seats AS (
            count(*) AS members
     FROM seats
     GROUP BY ALL
-)
+), indices AS (SELECT DISTINCT series, base_value FROM growth)
 SELECT series AS index_id, date, value, members
 FROM ($chained_levels) JOIN growth USING (series, date)

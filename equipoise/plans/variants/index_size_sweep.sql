@@ -1,8 +1,9 @@
 -- The index at five sizes.
-WITH growth AS (
-    SELECT series, date, 100 AS base_value,
-           avg(ratio) FILTER (rank <= coalesce(try_cast(series AS INT), rank)) AS growth
-    FROM (SELECT *, unnest(['10', '100', '500', '4000', 'all']) AS series FROM ($ranked_panel))
+WITH indices AS (
+    SELECT unnest(['10', '100', '500', '4000', 'all']) AS series, 100 AS base_value
+), growth AS (
+    SELECT series, date, avg(ratio) AS growth
+    FROM ($ranked_panel) JOIN indices ON rank <= coalesce(try_cast(series AS INT), rank)
     GROUP BY series, date
 )
 SELECT series AS index_size, date, value FROM ($chained_levels)

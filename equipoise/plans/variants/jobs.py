@@ -11,15 +11,10 @@ from pyspark.sql import functions as F
 from equipoise.operators.index import continuous, family, holdings, variants
 from equipoise.operators.index.carry import on_calendar, within_lookback
 from equipoise.operators.index.levels import daily_growth, index_levels
-from equipoise.operators.index.members import (
-    daily_moves,
-    largest,
-    rows_of_members,
-    with_moves,
-    with_previous_quote,
-)
+from equipoise.operators.index.members import daily_moves, largest, rows_of_members, with_moves
 from equipoise.operators.index.panel import classified, eligible_stocks, stock_quotes
 from equipoise.operators.market.actions import renames, returns_with_actions
+from equipoise.operators.market.bars import with_previous_quote
 from equipoise.operators.market.cleaning import in_full_sessions, trusted_closes
 from equipoise.operators.market.shares import daily_shares, free_float_lookups
 from equipoise.operators.market.universe import daily_list_moves
@@ -43,7 +38,7 @@ def index_family(
     """
     market, outputs = Market(spark, data_dir, scope), Outputs(spark, out_dir)
     specs = family.checked_specs(market.landed("index_specs"), scope.rules)
-    lists = materialize(market.lists, "lists")
+    market.lists = lists = materialize(market.lists, "lists")
     members = family.family_members(specs, lists, market.quotes, scope)
     members = outputs.write("family_members", members)
     levels = outputs.write("family_levels", family.family_levels(members, specs))
@@ -61,7 +56,7 @@ def sector_indices(
     """
     market = Market(spark, data_dir, scope)
     quotes = classified(market.quotes, market.listings, "sector")
-    return variants.index_per_group(quotes, market.closes, "sector", scope)
+    return variants.index_per_group(quotes, market.bars, "sector", scope)
 
 
 def index_size_sweep(
@@ -132,7 +127,7 @@ def free_float_index(
     market = Market(spark, data_dir, scope, keep_closes=True)
     stocks = eligible_stocks(market.lists, free_float_lookups(market.landed("share_payloads")))
     quotes = stock_quotes(within_lookback(market.closes, scope), stocks)
-    moves = daily_moves(quotes, market.closes, scope)
+    moves = daily_moves(quotes, market.bars, scope)
     return _beside_published(daily_growth(moves), market, "published_value")
 
 

@@ -1,8 +1,8 @@
 -- The index of yesterday's members.
-WITH growth AS (
-    SELECT 0 AS series, date, 100 AS base_value, avg(ratio) FILTER (rank_yesterday <= 100) AS growth
+WITH daily_growth AS (
+    SELECT date, avg(ratio) FILTER (rank_yesterday <= 100) AS growth
     FROM ($ranked_panel)
     GROUP BY date
 )
 SELECT date, own.value, published.value AS published_value
-FROM ($chained_levels) own LEFT JOIN ($index_values) published USING (date)
+FROM ($levels_from_100) own LEFT JOIN ($index_values) published USING (date)

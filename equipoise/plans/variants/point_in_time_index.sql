@@ -7,12 +7,12 @@ WITH known AS ($point_in_time_caps), supplied AS (
 ), panel AS (
     SELECT *, row_number() OVER (PARTITION BY date ORDER BY market_cap DESC, ticker) AS rank
     FROM supplied JOIN known USING (trade_date)
-), growth AS (
-    SELECT 0 AS series, t.date, 100 AS base_value, count(*) AS base_rows,
+), daily_growth AS (
+    SELECT t.date, count(*) AS base_rows,
            avg(t.close / y.close) FILTER (t.rank <= 100) AS growth
     FROM panel t
     LEFT JOIN (FROM panel WHERE close > 0) y ON y.ticker = t.ticker AND y.date = t.date - 1
     GROUP BY t.date
 )
 SELECT date, value, coalesce(base_rows, 0) AS base_rows
-FROM ($chained_levels) LEFT JOIN growth USING (date)
+FROM ($levels_from_100) LEFT JOIN daily_growth USING (date)

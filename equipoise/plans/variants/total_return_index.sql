@@ -10,8 +10,8 @@ WITH supplied AS (
     LEFT JOIN ($counted_actions) a
       ON a.ticker = m.ticker AND ex_date > day_before AND ex_date <= trade_date
     GROUP BY date, m.ticker, close, close_yesterday
-), growth AS (
-    SELECT 0 AS series, date, 100 AS base_value, avg(ratio) AS growth FROM moves GROUP BY date
+), daily_growth AS (
+    SELECT date, avg(ratio) AS growth FROM moves GROUP BY date
 )
 SELECT date, own.value, published.value AS price_value
-FROM ($chained_levels) own LEFT JOIN ($index_values) published USING (date)
+FROM ($levels_from_100) own LEFT JOIN ($index_values) published USING (date)

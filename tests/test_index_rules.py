@@ -10,6 +10,7 @@ from equipoise.operators.index import reports
 from equipoise.operators.index.carry import LookbackExhausted
 from equipoise.operators.index.holdings import buffered_members, size_weights
 from equipoise.operators.index.levels import chain_levels
+from equipoise.operators.index.members import contenders
 from equipoise.plans import pipeline
 from equipoise.plans.index import jobs
 from equipoise.plans.market import Market
@@ -148,6 +149,14 @@ def test_equal_caps_go_to_the_smaller_ticker(spark, tmp_path):
     assert rows_of(members, "rank", "ticker") == [(1, "B"), (2, "C")]
 
 
+def test_contenders_hold_the_largest_and_little_else(spark):
+    caps = [None, -1e12, 0, *[1.01**power for power in range(200, 1200)]]
+    rows = [(day("01-02"), cap) for cap in caps] + [(day("01-03"), cap) for cap in caps[:4]]
+    kept = rows_of(contenders(frame(spark, rows, "trade_date date, market_cap double"), 50))
+    assert set(rows[-54:-4] + rows[-3:]) <= set(kept)
+    assert len(kept) <= 60
+
+
 def test_a_single_level_gives_empty_reports(spark):
     assert reports.performance(levels(spark, 100)).isEmpty()
     assert reports.summary(levels(spark, 100)).isEmpty()

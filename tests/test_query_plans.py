@@ -6,7 +6,7 @@ import pytest
 
 from equipoise.calendars import Calendar
 from equipoise.catalog import JOBS
-from equipoise.operators.index.members import largest
+from equipoise.operators.index.members import bars_of_members, largest
 from equipoise.plans.market import Market
 from equipoise.scope import Scope
 from equipoise.sources.store import IndexStore
@@ -57,18 +57,19 @@ def test_only_the_leaders_of_each_partition_are_shuffled(spark, sample_market, p
     assert len(re.findall(r"WindowGroupLimit .*100, Partial", plan)) == 2
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
 def test_a_polled_member_shrinks_before_any_shuffle(
-    spark, sample_market, plan_of, with_settings, broadcast_limit
+    spark, sample_market, plan_of, with_settings, max_broadcast_rows
 ):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     market = Market(spark, sample_market, Scope(Calendar([day("06-20")])))
-    members = market.moves
-    with_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    plan = plan_of(market.total_returns_of(members))
+    bars = bars_of_members(market.bars, market.members, max_broadcast_rows)
+    plan = plan_of(bars)
     reduction = step_above_bars_shuffle(plan)
     assert "partial_max_by" in reduction
     is_filtered_first = "LeftSemi" in plan[plan.index(reduction) : plan.index("price_bars")]
-    assert is_filtered_first == (broadcast_limit != "-1")
+    assert is_filtered_first == (max_broadcast_rows > 0)
+    assert bars.select("ticker").distinct().count() == 100
 
 
 @pytest.mark.parametrize("job", SINGLE_PLAN_JOBS)
