@@ -1,54 +1,106 @@
-"""The structure of the market's returns: clusters of stocks and statistical factors."""
+"""The structure of the market's returns: statistical factors and clusters of stocks."""
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.calendars import Calendar
 from equipoise.operators.common.frames import local_frame
-from equipoise.operators.stats.vectors import dot, gram_matrix
-
-
-def clustered(vectors: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
-    """Each ticker's k-means ``cluster``, and its squared ``distance`` from the cluster's mean."""
-    points = vectors.withColumn("features", array_to_vector("vector"))
-    k = min(clusters, vectors.count())
-    if k < 2:
-        assigned = points.withColumn("cluster", F.lit(0))
-    else:
-        # The block solver fails when there are fewer than k distinct points.
-        k_means = KMeans(k=k, seed=seed, maxIter=50, solver="row", predictionCol="cluster")
-        assigned = k_means.fit(points).transform(points)
-
-    means = assigned.groupBy("cluster").agg(
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
-    )
-    offset = F.zip_with("vector", "mean", lambda entry, mean: entry - mean)
-    return (
-        assigned.join(F.broadcast(means), "cluster")
-        .withColumn("offset", offset)
-        .select("ticker", "cluster", dot("offset", "offset").alias("distance"))
-    )
+from equipoise.operators.stats.vectors import gram_matrix
+from equipoise.sources.scratch import materialize
+
+# Clusters are refined until at most this share of the stocks would still move.
+_SETTLED = 0.01
+_MAX_REFINEMENTS = 50
 
 
 def principal_factors(vectors: DataFrame, dates: Calendar, factors: int) -> DataFrame:
     """The leading right singular vectors of the unit ``vectors``, as a ``score`` per date.
 
-    They are the eigenvectors of the dates-by-dates Gram matrix, which one distributed pass
-    yields. Each is signed so that its entry of greatest magnitude is positive.
+    Each is signed so that its entry of greatest magnitude is positive.
     """
-    gram = gram_matrix(vectors, len(dates))
-    variances, directions = np.linalg.eigh(gram)
-    noise = np.trace(gram) * len(dates) * np.finfo(float).eps
+    directions, shares = _leading_directions(vectors, len(dates), factors)
     rows = []
-    for factor, column in enumerate(np.argsort(-variances)[:factors], start=1):
-        if variances[column] > noise:
-            scores = directions[:, column]
-            scores = scores * np.sign(scores[np.argmax(np.abs(scores))])
-            share = variances[column] / np.trace(gram)
-            rows += [(factor, day, score, share) for day, score in zip(dates, scores)]
+    for factor, (scores, share) in enumerate(zip(directions, shares), start=1):
+        signed = scores * np.sign(scores[np.argmax(np.abs(scores))])
+        rows += [(factor, day, score, share) for day, score in zip(dates, signed)]
     schema = "factor int, trade_date date, score double, variance_share double"
     return local_frame(vectors.sparkSession, rows, schema)
+
+
+def clustered(vectors: DataFrame, dates: Calendar, clusters: int, seed: int = 0) -> DataFrame:
+    """Each ticker's k-means ``cluster``, and its squared ``distance`` from the cluster's mean.
+
+    Daily returns are mostly noise, in which k-means often settles badly. It therefore runs on
+    the leading factors first, and its result is then refined on the whole vectors.
+    """
+    directions, _ = _leading_directions(vectors, len(dates), clusters + 1)
+    if len(directions) == 0:
+        return local_frame(vectors.sparkSession, [], "ticker string, cluster int, distance double")
+
+    centres, means = _with_means(vectors, _first_centres(vectors, directions, clusters, seed))
+    for _ in range(_MAX_REFINEMENTS):
+        would_move = (_nearest(centres) != _nearest(means)).cast("double")
+        if vectors.agg(F.avg(would_move)).first()[0] <= _SETTLED:
+            break
+        centres, means = _with_means(vectors, means)
+
+    @F.pandas_udf("double")
+    def distance(vector: pd.Series, cluster: pd.Series) -> pd.Series:
+        return pd.Series(((np.stack(vector) - means[cluster]) ** 2).sum(axis=1))
+
+    assigned = vectors.withColumn("cluster", _nearest(centres))
+    return assigned.select("ticker", "cluster", distance("vector", "cluster").alias("distance"))
+
+
+def _leading_directions(vectors: DataFrame, width: int, count: int) -> tuple[np.ndarray, ...]:
+    """Up to ``count`` right singular vectors as rows, and the share of variance of each.
+
+    They are the eigenvectors of the dates-by-dates Gram matrix, which takes one distributed pass.
+    """
+    gram = gram_matrix(vectors, width)
+    variances, directions = np.linalg.eigh(gram)
+    noise = np.trace(gram) * width * np.finfo(float).eps
+    leading = [column for column in np.argsort(-variances)[:count] if variances[column] > noise]
+    return directions.T[leading], variances[leading] / np.trace(gram)
+
+
+def _first_centres(
+    vectors: DataFrame, directions: np.ndarray, clusters: int, seed: int
+) -> np.ndarray:
+    """The k-means centres of the vectors' projections on ``directions``."""
+    if clusters < 2:
+        return directions[:1]
+
+    @F.pandas_udf("array<double>")
+    def projection(vector: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(vector) @ directions.T))
+
+    projections = materialize(vectors.select(projection("vector").alias("point")), "projections")
+    points = projections.select(array_to_vector("point").alias("features"))
+    # The block solver fails when there are fewer than k distinct points.
+    model = KMeans(k=clusters, seed=seed, maxIter=20, tol=1e-3, solver="row").fit(points)
+    return np.array(model.clusterCenters()) @ directions
+
+
+def _with_means(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those ``centres`` that are nearest to any vector, and the mean of each one's vectors."""
+    clusters = vectors.withColumn("cluster", _nearest(centres)).groupBy("cluster")
+    means = dict(clusters.agg(Summarizer.mean(array_to_vector("vector"))).collect())
+    occupied = sorted(means)
+    return centres[occupied], np.array([means[cluster].toArray() for cluster in occupied])
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre that is nearest to a row's ``vector``."""
+
+    @F.pandas_udf("int")
+    def nearest(vector: pd.Series) -> pd.Series:
+        closeness = np.stack(vector) @ centres.T - (centres**2).sum(axis=1) / 2
+        return pd.Series(closeness.argmax(axis=1), dtype="int32")
+
+    return nearest("vector")

@@ -118,16 +118,12 @@ def previous_closes(bars: DataFrame, dates: Calendar, max_age_days: int) -> Data
 
 
 def far_off_trades(trades: DataFrame, closes: DataFrame, tolerance: float) -> DataFrame:
-    """The distinct dated trades priced more than ``tolerance`` away from the previous close."""
+    """Those of the dated ``trades`` that are more than ``tolerance`` off the previous close."""
     price, close = F.col("price"), F.col("previous_close")
-    direction = F.when(price > (1 + tolerance) * close, "up").when(
-        price < (1 - tolerance) * close, "down"
-    )
+    is_up, is_down = price > (1 + tolerance) * close, price < (1 - tolerance) * close
     priced = trades.where(is_positive(price))
-    priced = priced.select("trade_id", "ticker", "traded_at", "price", "trade_date")
     return (
         salted_join(priced, closes, ["ticker", "trade_date"], "trade_id")
-        .withColumn("direction", direction)
+        .withColumn("direction", F.when(is_up, "up").when(is_down, "down"))
         .dropna(subset="direction")
-        .distinct()
     )

@@ -100,8 +100,8 @@ def return_clusters(
         One row per ``ticker``, with its ``cluster`` and squared ``distance`` from that cluster's
         mean.
     """
-    vectors, _ = unit_vectors(Market(spark, data_dir).total_returns, min_returns)
-    return structure.clustered(vectors, clusters)
+    vectors, dates = unit_vectors(Market(spark, data_dir).total_returns, min_returns)
+    return structure.clustered(vectors, dates, clusters)
 
 
 def return_factors(

@@ -23,7 +23,7 @@ from equipoise.operators.index.panel import panel_rows, stock_quotes
 from equipoise.plans.market import Market
 from equipoise.scope import Scope
 from equipoise.sources.outputs import concurrently
-from equipoise.sources.scratch import materialize
+from equipoise.sources.scratch import materialize, short_lived_scratch
 from equipoise.sources.store import IndexStore
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,8 @@ def load_panel(store: IndexStore, closes: DataFrame, stocks: DataFrame, scope: S
         quotes = stock_quotes(within_lookback(closes, needed), stocks)
         return panel_rows(on_calendar(quotes, needed))
 
-    loaded = store.stocks_base.fill(scope.dates, panel)
+    with short_lived_scratch():
+        loaded = store.stocks_base.fill(scope.dates, panel)
     log.info("stocks_base: loaded %s", loaded)
 
 

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from equipoise.sources.files import hadoop_path
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder under ``spark.checkpoint.dir`` that lasts until Spark exits."""
@@ -14,9 +19,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if cleanup := _cleanup.get():
+        cleanup.callback(file_system.delete, location, True)
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, for work whose result is stored."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them read back from a scratch table.
 

@@ -43,5 +43,8 @@ class PriceAlerts(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         bars = read_landed(batch.sparkSession, self.data_dir, "price_bars")
         closes = previous_closes(bars, Calendar.of(batch, "trade_date"), self.max_age_days)
-        with cached(far_off_trades(batch, closes, self.tolerance)) as alerts:
+        with (
+            cached(batch.distinct()) as trades,
+            cached(far_off_trades(trades, closes, self.tolerance)) as alerts,
+        ):
             self.alerts.append_new(alerts, ["trade_id"])

@@ -10,7 +10,7 @@ import pytest
 from equipoise.plans.ingest import jobs
 from equipoise.plans.quality.jobs import bar_validation
 from equipoise.sources.csv_files import read_csv, write_csv
-from equipoise.sources.scratch import materialize, scratch_folder
+from equipoise.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from tests.support import bar, day, frame, lookup, moment, rows_of, write_landed
 
 
@@ -100,6 +100,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside(spark):
+    earlier = Path(scratch_folder(spark, "earlier"))
+    with short_lived_scratch():
+        inside = Path(scratch_folder(spark, "inside"))
+        assert inside.exists()
+    later = Path(scratch_folder(spark, "later"))
+    assert [folder.exists() for folder in (earlier, inside, later)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

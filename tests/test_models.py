@@ -39,6 +39,7 @@ VOLATILITIES_SQL = """
     HAVING count(*) >= 10
     QUALIFY lag(month) OVER (PARTITION BY ticker ORDER BY month) = month - INTERVAL 1 MONTH
 """
+LATE_MONTHS_SQL = f"FROM ({VOLATILITIES_SQL}) WHERE month >= DATE '2024-10-01'"
 
 
 def unit_rows(data_dir: str) -> pd.DataFrame:
@@ -69,6 +70,16 @@ def test_clusters_are_tight_and_their_distances_true(spark, either_market):
     assert found["distance"].sum() <= 0.9 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
 
 
+def test_clusters_settle_even_in_pure_noise(spark):
+    noise = np.random.default_rng(0).normal(size=(600, 40))
+    rows = [(f"T{s:03d}", day("01-01") + timedelta(d), r) for (s, d), r in np.ndenumerate(noise)]
+    found = structure.clustered(*unit_vectors(frame(spark, rows, RETURNS), 1), clusters=4)
+    labels = np.array([cluster for _, cluster, _ in rows_of(found)])
+    vectors = noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    means = np.array([vectors[labels == cluster].mean(axis=0) for cluster in range(4)])
+    assert (((vectors[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).mean() >= 0.99
+
+
 def test_factors_are_the_leading_singular_vectors(spark, either_market):
     vectors = unit_rows(either_market)
     _, strengths, directions = np.linalg.svd(vectors, full_matrices=False)
@@ -85,7 +96,7 @@ def test_factors_are_the_leading_singular_vectors(spark, either_market):
 def test_identical_stocks_make_one_cluster_and_one_factor(spark):
     rows = [(t, day("01-01") + timedelta(n), (-1) ** n / 100) for t in "ABC" for n in range(4)]
     vectors, dates = unit_vectors(frame(spark, [*rows, ("FLAT", day("01-01"), 0)], RETURNS), 1)
-    assert rows_of(structure.clustered(vectors, 11), "cluster") == [(0,)] * 3
+    assert rows_of(structure.clustered(vectors, dates, 11), "cluster") == [(0,)] * 3
     assert rows_of(structure.principal_factors(vectors, dates, 5), "factor") == [(1,)] * 4
 
 
@@ -105,6 +116,16 @@ def test_wrong_closes_are_recognised(spark, large_market):
     assert area_under_roc(scored, "is_wrong") >= 0.9
 
 
+def test_awkward_rows_still_get_a_usable_prediction(spark, awkward_market):
+    scored = jobs.bad_close_model(spark, awkward_market).toArrow()
+    assert_same_rows(scored.drop_columns("probability"), run_sql(awkward_market, WRONG_CLOSES_SQL))
+    assert scored["probability"].to_pandas().between(0, 1).all()
+
+    predicted = jobs.volatility_forecast(spark, awkward_market).toArrow()
+    assert_same_rows(predicted.drop_columns("forecast"), run_sql(awkward_market, LATE_MONTHS_SQL))
+    assert predicted["forecast"].to_pandas().between(0, 1).all()
+
+
 def test_a_close_is_judged_only_by_what_had_been_fetched_before(spark, awkward_market):
     bars = Market(spark, awkward_market).bars
     known = bars.where(F.col("fetched_at") < clock_time(moment("07-10 00:00")))
@@ -125,8 +146,7 @@ def test_without_both_labels_the_forecast_is_a_base_rate(spark, labels, expected
 
 def test_volatility_is_forecast_better_than_by_its_median(spark, sample_market):
     predicted = jobs.volatility_forecast(spark, sample_market).toArrow()
-    held_out = f"FROM ({VOLATILITIES_SQL}) WHERE month >= DATE '2024-10-01'"
-    assert_same_rows(predicted.drop_columns("forecast"), run_sql(sample_market, held_out))
+    assert_same_rows(predicted.drop_columns("forecast"), run_sql(sample_market, LATE_MONTHS_SQL))
     training = run_sql(sample_market, f"FROM ({VOLATILITIES_SQL}) WHERE month < DATE '2024-10-01'")
     actual, forecast = predicted["actual"].to_numpy(), predicted["forecast"].to_numpy()
     baseline_error = np.abs(actual - np.median(training["actual"])).mean()
