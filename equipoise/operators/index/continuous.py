@@ -63,6 +63,12 @@ def security_shares(shares: DataFrame, aliases: DataFrame) -> DataFrame:
     return counts.agg(F.max("shares_outstanding").alias("shares_outstanding"))
 
 
+def security_list_moves(list_moves: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Lists joined per security and ``date``. Swapping one symbol for the next nets zero."""
+    moves = by_security(list_moves, aliases).groupBy("ticker", "date")
+    return moves.agg(F.sum("lists_joined").alias("lists_joined"))
+
+
 def security_caps(
     closes: DataFrame, list_moves: DataFrame, shares: DataFrame, actions: DataFrame
 ) -> DataFrame:

@@ -96,7 +96,11 @@ class Market:
     @cached_property
     def quotes(self) -> DataFrame:
         """Close, share count and market cap per trading day and stock, usable or not."""
-        return stock_quotes(within_lookback(self.closes, self.scope), self.stocks)
+        return self.quotes_of(self.stocks)
+
+    def quotes_of(self, stocks: DataFrame, whole_market: bool = False) -> DataFrame:
+        """The quotes in scope that other tickers or share counts give."""
+        return stock_quotes(within_lookback(self.closes, self.scope), stocks, whole_market)
 
     @cached_property
     def panel(self) -> DataFrame:

@@ -76,8 +76,8 @@ def load_panel(store: IndexStore, closes: DataFrame, stocks: DataFrame, scope: S
         return panel_rows(on_calendar(quotes, needed))
 
     with short_lived_scratch():
-        loaded = store.stocks_base.fill(scope.dates, panel)
-    log.info("stocks_base: loaded %s", loaded)
+        missing = store.stocks_base.fill(scope.dates, panel)
+    log.info("stocks_base: processed %s", missing)
 
 
 def load_members(store: IndexStore, scope: Scope) -> None:
@@ -87,8 +87,8 @@ def load_members(store: IndexStore, scope: Scope) -> None:
         ranked = largest(store.stocks_base.read(dates), scope.rules.top_n)
         return ranked.select("date", F.col("ticker").alias("tickers"), "rank")
 
-    loaded = store.index_stocks.fill(scope.dates, members)
-    log.info("index_stocks: loaded %s", loaded)
+    missing = store.index_stocks.fill(scope.dates, members)
+    log.info("index_stocks: processed %s", missing)
 
 
 def load_levels(store: IndexStore, scope: Scope, restarts: Calendar | None = None) -> None:
@@ -104,9 +104,9 @@ def load_levels(store: IndexStore, scope: Scope, restarts: Calendar | None = Non
         days = growth_beside(panel, stored_moves(store.members(dates), panel))
         return index_levels(days, scope.over(dates), store.levels(with_yesterdays), restarts)
 
-    attempted = store.index_values.fill(scope.dates, levels)
-    uncomputed = store.index_values.missing(attempted)
-    log.info("index_values: loaded %s", attempted - uncomputed)
+    missing = store.index_values.fill(scope.dates, levels)
+    uncomputed = store.index_values.missing(missing)
+    log.info("index_values: processed %s", missing)
     store.problems.write("dates_without_level", uncomputed.frame(store.spark))
     if uncomputed:
         log.warning("no member has a move, and so the index no level, on %s", uncomputed)

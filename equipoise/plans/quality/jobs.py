@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.calendars import Calendar
-from equipoise.operators.index.carry import carry_forward_audit, within_lookback
+from equipoise.operators.index.carry import carry_forward_audit
 from equipoise.operators.index.members import daily_members, rows_of_members
-from equipoise.operators.index.panel import coverage, stock_quotes
+from equipoise.operators.index.panel import coverage
 from equipoise.operators.market import quality
 from equipoise.operators.market.bars import BAR_KEY, finite
 from equipoise.operators.market.requests import requested_days
@@ -155,7 +155,7 @@ def missed_large_caps(
         ``market_cap``.
     """
     market = Market(spark, data_dir, scope)
-    closes, counts = within_lookback(market.closes, scope), current_shares(market.lookups)
-    leaders = daily_members(stock_quotes(closes, counts, whole_market=True), scope)
+    quotes = market.quotes_of(current_shares(market.lookups), whole_market=True)
+    leaders = daily_members(quotes, scope)
     missed = leaders.join(rows_of_members(market.universe, leaders), "ticker", "left_anti")
     return missed.select("date", "ticker", "rank", "market_cap")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.operators.index import continuous, family, holdings, variants
-from equipoise.operators.index.carry import on_calendar, within_lookback
+from equipoise.operators.index.carry import on_calendar
 from equipoise.operators.index.levels import daily_growth, index_levels
 from equipoise.operators.index.members import daily_moves, largest, rows_of_members, with_moves
-from equipoise.operators.index.panel import classified, eligible_stocks, stock_quotes
+from equipoise.operators.index.panel import classified, eligible_stocks
 from equipoise.operators.market.actions import renames, returns_with_actions
 from equipoise.operators.market.bars import with_previous_quote
 from equipoise.operators.market.cleaning import in_full_sessions, trusted_closes
@@ -38,9 +38,9 @@ def index_family(
     """
     market, outputs = Market(spark, data_dir, scope), Outputs(spark, out_dir)
     specs = family.checked_specs(market.landed("index_specs"), scope.rules)
-    market.lists = lists = materialize(market.lists, "lists")
-    members = family.family_members(specs, lists, market.quotes, scope)
-    members = outputs.write("family_members", members)
+    lists = materialize(market.lists, "lists")
+    quotes = market.quotes_of(eligible_stocks(lists, market.lookups))
+    members = outputs.write("family_members", family.family_members(specs, lists, quotes, scope))
     levels = outputs.write("family_levels", family.family_levels(members, specs))
     outputs.report("specs_without_levels", family.idle_specs(specs, lists, levels))
     return levels
@@ -126,8 +126,7 @@ def free_float_index(
     """
     market = Market(spark, data_dir, scope, keep_closes=True)
     stocks = eligible_stocks(market.lists, free_float_lookups(market.landed("share_payloads")))
-    quotes = stock_quotes(within_lookback(market.closes, scope), stocks)
-    moves = daily_moves(quotes, market.bars, scope)
+    moves = daily_moves(market.quotes_of(stocks), market.bars, scope)
     return _beside_published(daily_growth(moves), market, "published_value")
 
 
@@ -219,7 +218,7 @@ def continuous_index(
     counts = daily_shares(market.lookups.where(F.col("shares_outstanding") > 0))
     caps = continuous.security_caps(
         closes,
-        continuous.by_security(daily_list_moves(market.landed("universe_pages")), aliases),
+        continuous.security_list_moves(daily_list_moves(market.landed("universe_pages")), aliases),
         continuous.security_shares(counts, aliases),
         actions,
     )

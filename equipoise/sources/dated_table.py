@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.calendars import Calendar
-from equipoise.sources.files import glob, partition_value, read_folders
-
-MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+from equipoise.sources.files import MARK_SUCCESS, glob, partition_value, read_folders
 
 
 class DatedTable:

@@ -1,6 +1,6 @@
 """Plain partitioned Parquet tables that are merged into, one touched partition at a time."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -12,8 +12,7 @@ class PartitionedTable:
     """A table that reads as empty until its first write creates it.
 
     The first partition column must hold dates or bucket numbers, so that a batch touches a
-    bounded number of its values. Merges read and rewrite those partitions and no others. They
-    go over the incoming rows twice, so rows that are costly to compute should be materialized.
+    bounded number of its values. A merge reads and rewrites those partitions and no others.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, *partition_by: str):
@@ -44,17 +43,11 @@ class PartitionedTable:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
-    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
-        """Rewrite the touched partitions as ``merge(stored, rows)`` and return their values."""
-        touched = self.partitions_of(rows)
-        if touched:
-            self.overwrite_partitions(merge(self.read(touched), rows))
-        return touched
-
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not stored yet, so that a rerun adds nothing.
 
         Keys must be unique in ``rows``, and a key must always fall into the same partition.
+        ``rows`` is read twice.
         """
         touched = self.partitions_of(rows)
         if touched:

@@ -1,15 +1,12 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from equipoise.functions.dates import clock_seconds
-from equipoise.sources.partitioned_table import PartitionedTable
 
 
 class StreamJob(ABC):
@@ -38,15 +35,6 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold a batch's rows while several writes use them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def without_repeats(ticks: DataFrame, disorder: str = "1 hour") -> DataFrame:
     """Each trade once, from a feed in order of receipt give or take ``disorder``.
 
@@ -56,22 +44,3 @@ def without_repeats(ticks: DataFrame, disorder: str = "1 hour") -> DataFrame:
     arrival = F.timestamp_seconds(clock_seconds(F.col("received_at")))
     timed = ticks.withColumn("arrival", arrival).withWatermark("arrival", disorder)
     return timed.dropDuplicates(["trade_id", "arrival"]).drop("arrival")
-
-
-def accumulate(
-    parts: DataFrame,
-    batch_id: int,
-    ledger: PartitionedTable,
-    published: PartitionedTable,
-    merge: Callable[[DataFrame], DataFrame],
-) -> None:
-    """File a batch's partial sums in ``ledger``, and republish the partitions that they touch.
-
-    Sums cannot be merged twice without harm. Filed under the batch id, a replayed batch
-    replaces its own parts, and what is published is always rebuilt from the ledger.
-    """
-    with cached(parts):
-        touched = ledger.partitions_of(parts)
-        if touched:
-            ledger.overwrite_partitions(parts.withColumn("batch_id", F.lit(batch_id)))
-            published.overwrite_partitions(merge(ledger.read(touched)))

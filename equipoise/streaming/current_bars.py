@@ -6,6 +6,7 @@ from equipoise.operators.market.bars import latest_bars, without_nan
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.sources.schemas import LANDED
 from equipoise.streaming.base import StreamJob
+from equipoise.streaming.sinks import upsert
 
 
 class CurrentBars(StreamJob):
@@ -22,4 +23,4 @@ class CurrentBars(StreamJob):
         return without_nan(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.bars.upsert(batch, lambda stored, new: latest_bars(stored.unionByName(new)))
+        upsert(batch, batch_id, self.bars, latest_bars)

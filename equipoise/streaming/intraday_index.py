@@ -9,6 +9,7 @@ from equipoise.scope import DEFAULT_RULES, IndexRules
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.sources.store import IndexStore
 from equipoise.streaming.base import StreamJob
+from equipoise.streaming.sinks import upsert
 
 LAST_TRADES = f"ticker string, mark_number int, trade {TRADE_TYPE}, trade_date date"
 MARKS = "mark timestamp_ntz, value double, traded_members bigint, date date"
@@ -35,7 +36,7 @@ class IntradayIndex(StreamJob):
         return marked_trades(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.trades.upsert(batch, lambda stored, new: last_trades(stored.unionByName(new)))
+        days = upsert(batch, batch_id, self.trades, last_trades)
         if days:
             eves = Calendar(days).yesterdays()
             panel, levels = self.store.stocks_base.read(eves), self.store.levels(eves)

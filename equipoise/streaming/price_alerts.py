@@ -6,7 +6,8 @@ from equipoise.calendars import Calendar
 from equipoise.operators.market.trades import far_off_trades, previous_closes, with_trade_date
 from equipoise.sources.landed import read_landed
 from equipoise.sources.partitioned_table import PartitionedTable
-from equipoise.streaming.base import StreamJob, cached
+from equipoise.streaming.base import StreamJob
+from equipoise.streaming.sinks import cached
 
 ALERTS = (
     "trade_id bigint, ticker string, traded_at timestamp_ntz, price double,"

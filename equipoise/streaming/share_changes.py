@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from equipoise.functions.dates import month_of
 from equipoise.operators.market import shares
 from equipoise.sources.partitioned_table import PartitionedTable
-from equipoise.streaming.base import StreamJob, cached
+from equipoise.streaming.base import StreamJob
+from equipoise.streaming.sinks import cached, upsert
 
 LAST_COUNTS = "ticker string, shares_outstanding double, fetched_at timestamp_ntz, bucket int"
 SIGNALS = (
@@ -41,6 +42,4 @@ class ShareChanges(StreamJob):
             changes = shares.large_share_changes(known, batch)
             with cached(changes.withColumn("month", month_of(F.col("fetched_at")))) as signals:
                 self.signals.append_new(signals, ["ticker", "fetched_at"])
-            self.last_counts.upsert(
-                batch, lambda stored, new: shares.latest_lookups(stored.unionByName(new))
-            )
+            upsert(batch, batch_id, self.last_counts, shares.latest_lookups)

@@ -11,7 +11,8 @@ from equipoise.operators.market import trades
 from equipoise.sources.outputs import concurrently
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.sources.schemas import LANDED
-from equipoise.streaming.base import StreamJob, accumulate, cached, without_repeats
+from equipoise.streaming.base import StreamJob, without_repeats
+from equipoise.streaming.sinks import accumulate, cached
 
 BAR_PARTS = (
     f"ticker string, window_start timestamp_ntz, first_trade {trades.TRADE_TYPE},"

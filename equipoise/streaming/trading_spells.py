@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from equipoise.operators.market.trades import spell_parts, whole_spells
 from equipoise.sources.partitioned_table import PartitionedTable
-from equipoise.streaming.base import StreamJob, accumulate, without_repeats
+from equipoise.streaming.base import StreamJob, without_repeats
+from equipoise.streaming.sinks import accumulate
 
 SPELLS = (
     "ticker string, first_trade_at timestamp_ntz, last_trade_at timestamp_ntz, trades bigint,"

@@ -14,7 +14,7 @@ from equipoise.plans.index.jobs import backfill, date_slice
 from equipoise.plans.market import Market
 from equipoise.plans.upkeep import jobs
 from equipoise.scope import Scope
-from equipoise.sources.dated_table import MARK_SUCCESS
+from equipoise.sources.files import MARK_SUCCESS
 from equipoise.sources.store import IndexStore
 from tests.support import bar, day, moment, rows_of, write_market
 

@@ -1,5 +1,6 @@
 """Streams give the same result wherever batches are cut, and survive a crash after a write."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -71,6 +72,23 @@ def test_the_latest_fetch_of_a_bar_wins_whenever_it_arrives(spark, tmp_path, fee
     assert [row[5] for row in rows_of(job.bars.read())] == [10, None, 30]
 
 
+def test_a_stop_while_a_partition_is_being_replaced_loses_nothing(spark, tmp_path):
+    def remove_partition_and_die(rows):
+        shutil.rmtree(tmp_path / "current_bars" / "trade_date=2024-03-01")
+        raise InterruptedError
+
+    job = CurrentBars(spark, str(tmp_path))
+    job.process(frame(spark, [bar("03-01", "A", 10)], job.source), 0)
+    second_batch = frame(spark, [bar("03-01", "B", 20)], job.source)
+    job.bars.overwrite_partitions = remove_partition_and_die
+    with pytest.raises(InterruptedError):
+        job.process(second_batch, 1)
+
+    resumed = CurrentBars(spark, str(tmp_path))
+    resumed.process(second_batch, 1)
+    assert rows_of(resumed.bars.read(), "ticker", "close") == [("A", 10), ("B", 20)]
+
+
 def test_share_changes_are_signalled_once_against_the_last_good_count(spark, tmp_path, feed):
     job = feed(
         ShareChanges(spark, str(tmp_path)),
