@@ -8,7 +8,7 @@ anywhere be completed by running it again.
 import logging
 from collections.abc import Callable, Iterable
 from functools import partial
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +28,13 @@ from equipoise.sources.store import IndexStore
 
 log = logging.getLogger(__name__)
 
+TableName = Literal["stocks_base", "index_stocks", "index_values"]
+
 
 class Report(NamedTuple):
     """The stored table that a report reads, and the operator that makes the report from it."""
 
-    table: str
+    table: TableName
     build: Callable[[DataFrame], DataFrame]
 
 
@@ -44,7 +46,7 @@ REPORTS = {
 }
 
 
-def load_index(store: IndexStore, market: Market, up_to: str = "index_values") -> None:
+def load_index(store: IndexStore, market: Market, up_to: TableName = "index_values") -> None:
     """Complete the tables for the market's dates, in order and ``up_to`` the one named."""
     load_panel(store, market.closes, market.stocks, market.scope)
     if up_to != "stocks_base":
@@ -54,7 +56,7 @@ def load_index(store: IndexStore, market: Market, up_to: str = "index_values") -
 
 
 def given_or_loaded(
-    store_dir: str | None, market: Market, up_to: str = "index_values"
+    store_dir: str | None, market: Market, up_to: TableName = "index_values"
 ) -> IndexStore:
     """The store at ``store_dir`` as it is, or else a scratch store loaded from ``market``."""
     store = IndexStore(market.spark, store_dir)
@@ -84,8 +86,7 @@ def load_members(store: IndexStore, scope: Scope) -> None:
     """Append the missing dates to ``index_stocks``, ranking the stored panel."""
 
     def members(dates: Calendar) -> DataFrame:
-        ranked = largest(store.stocks_base.read(dates), scope.rules.top_n)
-        return ranked.select("date", F.col("ticker").alias("tickers"), "rank")
+        return _as_stored(largest(store.stocks_base.read(dates), scope.rules.top_n))
 
     missing = store.index_stocks.fill(scope.dates, members)
     log.info("index_stocks: processed %s", missing)
@@ -112,19 +113,25 @@ def load_levels(store: IndexStore, scope: Scope, restarts: Calendar | None = Non
         log.warning("no member has a move, and so the index no level, on %s", uncomputed)
 
 
-def restate_levels(store: IndexStore, market: Market, start: DateArgument) -> Calendar:
-    """Recompute the levels from ``start`` on, and insert or replace them; return their dates.
+def restate(store: IndexStore, market: Market, start: DateArgument) -> Calendar:
+    """Recompute the index from ``start`` on; return the dates whose level was written.
 
     Closes and members are taken afresh from ``market``. Only the level of the day before
-    ``start`` comes from the store, to join the new history to the old.
+    ``start`` comes from the store, to join the new history to the old. Panel rows and members
+    that are stored for those dates are replaced too, so that later runs continue from them.
     """
     scope = market.scope.over(market.scope.dates.since(start))
-    with_anchor = Calendar(set(market.scope.dates) & set(scope.dates.reaching_back(1)))
-    days = daily_growth(market.within(scope.over(with_anchor)).moves)
-    anchor = store.levels(with_anchor - scope.dates)
-    restated = materialize(index_levels(days, scope, anchor), "restated")
-    store.index_values.replace(restated)
-    return Calendar.of(restated)
+    eves = scope.dates.yesterdays() - scope.dates
+    before_the_index = store.index_values.missing(eves - market.scope.dates)
+    fresh = market.within(scope.over(scope.dates.reaching_back(1) - before_the_index))
+    levels = index_levels(daily_growth(fresh.moves), scope, store.levels(eves))
+    levels = materialize(levels, "restated")
+
+    if outdated := scope.dates - store.stocks_base.missing(scope.dates):
+        store.stocks_base.replace(fresh.panel.where(outdated.covers("date")))
+        store.index_stocks.replace(_as_stored(fresh.moves.where(outdated.covers("date"))))
+    store.index_values.replace(levels)
+    return Calendar.of(levels)
 
 
 def publish_reports(
@@ -156,3 +163,7 @@ def store_overview(store: IndexStore, dates: Calendar) -> DataFrame:
             F.max("value").alias("value"),
         )
     )
+
+
+def _as_stored(members: DataFrame) -> DataFrame:
+    return members.select("date", F.col("ticker").alias("tickers"), "rank")

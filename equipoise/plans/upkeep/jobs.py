@@ -101,7 +101,7 @@ def upsert_by_date(
     """Restate the levels from ``restate_from`` on with everything that is known now.
 
     This is the one job that overrides published levels. It deletes none, and the restated ones
-    chain from the stored level of the day before.
+    chain from the stored level of the day before. Reports stay as they are until refreshed.
 
     Returns:
         One row per stored ``date``, with its ``value``, its ``old_value`` and the ``action``
@@ -111,7 +111,7 @@ def upsert_by_date(
     if store_dir is None:
         store.index_values.replace(market.within(scope.as_known_on(rehearse_from)).levels)
     before = store.levels().withColumnRenamed("value", "old_value")
-    restated = pipeline.restate_levels(store, market, restate_from)
+    restated = pipeline.restate(store, market, restate_from)
     action = (
         F.when(~restated.covers("date"), "kept")
         .when(F.col("old_value").isNull(), "inserted")

@@ -93,18 +93,23 @@ def test_corrections_are_ignored_until_audited_and_restated(spark, data_dir, cor
     jobs.incremental_update(spark, corrected_dir, START, "2024-02-04", store.folder)
     assert stored_levels(store) == LEVELS[:-1]
 
-    audit = jobs.store_audit(spark, corrected_dir, store_dir=store.folder, scope=SCOPE)
-    assert rows_of(audit.where("changed_closes > 0")) == [(day("02-01"), 2, 0, 0, 2, 0)]
+    def audit():
+        differences = jobs.store_audit(spark, corrected_dir, store_dir=store.folder, scope=SCOPE)
+        return rows_of(differences.where("changed_closes > 0"))
 
-    def restate():
+    def restate(scope):
         return jobs.upsert_by_date(
-            spark, corrected_dir, restate_from="2024-02-01", store_dir=store.folder, scope=SCOPE
+            spark, corrected_dir, restate_from="2024-02-01", store_dir=store.folder, scope=scope
         )
 
-    actions = [action for _, action in rows_of(restate(), "date", "action")]
+    assert audit() == [(day("02-01"), 2, 0, 0, 2, 0)]
+    actions = [action for _, action in rows_of(restate(SCOPE), "date", "action")]
     assert actions == ["kept"] * 2 + ["replaced"] * 4 + ["inserted"]
     assert stored_levels(store) == [100, 110, 100, 150, 150, 150, 180]
-    assert restate().where("value <> old_value").isEmpty()
+    assert audit() == []
+
+    only_the_restated_dates = SCOPE.over(SCOPE.dates.since("2024-02-01"))
+    assert restate(only_the_restated_dates).where("value <> old_value").isEmpty()
 
 
 def test_a_rerun_completes_each_table_and_ignores_an_unfinished_write(spark, data_dir, store):
