@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.operators.common.kernels import smallest_linked
-from equipoise.operators.common.skew import salted_join
+from equipoise.operators.common.skew import ROWS_PER_TASK, salted_join
 from equipoise.sources.scratch import materialize
 
 
 def connected_components(
-    links: DataFrame, source: str, target: str, edges_per_task: int = 500_000
+    links: DataFrame, source: str, target: str, edges_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Each ``node`` of the undirected links with the smallest node of its ``component``.
 

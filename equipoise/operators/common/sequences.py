@@ -1,130 +1,42 @@
-"""Neighbours and runs along a key's history, without sorting a busy key in one task.
-
-A history is cut into minutes, which are handled side by side. Only the first and last entry of
-each minute then meet in a second window, so both windows are bounded by the clock rather than
-by how often a key was fetched.
-"""
+"""Neighbours along a key's history, without sorting a busy key in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.functions.dates import clock_minutes
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
-) -> DataFrame:
-    """Add ``previous``, a struct with the ``value`` of the key's row before; null for its first.
-
-    ``order`` starts with a zoneless timestamp and has no ties within a key.
-    """
-    before = F.lag(F.struct(value))
-    minute = Window.partitionBy(*keys, "minute").orderBy(*order)
-    local = rows.withColumn("minute", clock_minutes(F.col(order[0]))).withColumns(
-        {"previous": before.over(minute), "is_last": F.lead(order[0]).over(minute).isNull()}
-    )
-    at_edge = F.col("previous").isNull() | F.col("is_last")
-    across_minutes = before.over(Window.partitionBy(*keys).orderBy(*order))
-    edges = local.where(at_edge).withColumn("previous", F.coalesce("previous", across_minutes))
-    return local.where(~at_edge).unionByName(edges).drop("minute", "is_last")
-
-
-def change_summary(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Sum up each key's history, from rows at distinct zoneless times.
-
-    Gives ``first_at``, ``last_at``, ``first_value``, ``last_value``, the number of ``rows``, and
-    the number of ``changes`` in ``value`` from one row to the next. Two nulls are equal.
-    """
-
-    def joined(parts: DataFrame, *within: str) -> DataFrame:
-        before = F.lag(F.struct("last_value")).over(Window.partitionBy(*within).orderBy("first_at"))
-        differs = F.isnotnull("before") & ~F.equal_null("before.last_value", "first_value")
-        return (
-            parts.withColumn("before", before)
-            .groupBy(*within)
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.min_by("first_value", "first_at").alias("first_value"),
-                F.max_by("last_value", "first_at").alias("last_value"),
-                F.sum("rows").alias("rows"),
-                (F.sum("changes") + F.count_if(differs)).alias("changes"),
-            )
-        )
-
-    singles = rows.select(
-        *keys,
-        clock_minutes(F.col(time)).alias("minute"),
-        *[F.col(time).alias(name) for name in ("first_at", "last_at")],
-        *[F.col(value).alias(name) for name in ("first_value", "last_value")],
-        F.lit(1).alias("rows"),
-        F.lit(0).alias("changes"),
-    )
-    return joined(joined(singles, *keys, "minute"), *keys)
-
-
-def daily_runs(rows: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
-    """Collapse consecutive rows with an equal ``value``, for at most one row per key and day.
-
-    Gives the keys, ``value``, ``first_at``, ``last_at`` and the number of ``rows`` of each run.
-    Two nulls are equal.
-    """
-    return _join_equal_runs(_single_runs(rows, keys, day, value), keys, value)
-
-
-def timed_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Like :func:`daily_runs` for rows at distinct zoneless times, however many a key has.
-
-    Also gives ``next_at``, the start of the key's following run.
-    """
-    in_minute = [*keys, "minute"]
-    singles = _single_runs(rows, keys, time, value)
-    singles = singles.withColumn("minute", clock_minutes(F.col("first_at")))
-    minute = Window.partitionBy(*in_minute).orderBy("first_at")
-    local = _join_equal_runs(singles, in_minute, value).withColumns(
-        {
-            "next_at": F.lead("first_at").over(minute),
-            "is_change": F.row_number().over(minute) > 1,
-        }
-    )
-    is_complete = F.col("is_change") & F.col("next_at").isNotNull()
-    following = F.lead("first_at").over(Window.partitionBy(*keys).orderBy("first_at"))
-    stitched = _join_equal_runs(local.where(~is_complete), keys, value, carry=["next_at"])
-    stitched = stitched.withColumn("next_at", F.coalesce("next_at", following))
-    return stitched.unionByName(local.where(is_complete).select(*stitched.columns))
-
-
-def _single_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    return rows.select(
-        *keys,
-        value,
-        F.col(time).alias("first_at"),
-        F.col(time).alias("last_at"),
-        F.lit(1).cast("long").alias("rows"),
-        F.lit(False).alias("is_change"),
-    )
+from equipoise.operators.common.ranking import ranked
+from equipoise.operators.common.skew import ROWS_PER_TASK, hot_keys
+from equipoise.sources.scratch import materialize
 
 
-def _join_equal_runs(
-    runs: DataFrame, keys: Sequence[str], value: str, carry: Sequence[str] = ()
+def in_sequence(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    values: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Join neighbours with an equal value, except where ``is_change`` knows of a change between.
+    """Add each row's ``rank`` within its key, the key's ``group_size``, and ``previous``.
 
-    ``carry`` names columns that a joined run takes from its last part.
+    ``previous`` is a struct with the ``values`` of the row before, and null for a key's first.
+    ``order`` must have no ties within a key. Ordinary keys go through a window. A hot one is
+    ranked by a distributed sort instead, and each of its rows joined to the rank before.
     """
-    in_order = Window.partitionBy(*keys).orderBy("first_at")
-    starts_run = F.col("is_change") | ~F.col(value).eqNullSafe(F.lag(value).over(in_order))
-    return (
-        runs.withColumn("starts_run", starts_run)
-        .withColumn("run", F.count_if("starts_run").over(in_order))
-        .groupBy(*keys, "run", value)
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("rows").alias("rows"),
-            *[F.max_by(name, "first_at").alias(name) for name in carry],
-        )
-        .drop("run")
-    )
+    keys, whole_key = list(keys), Window.partitionBy(*keys)
+    history = whole_key.orderBy(*order)
+    by_window = {
+        "rank": F.row_number().over(history).cast("long"),
+        "group_size": F.count("*").over(whole_key),
+        "previous": F.lag(F.struct(*values)).over(history),
+    }
+    rows = materialize(rows, "sequence")
+    hot = hot_keys(rows, keys, rows_per_task)
+    if hot is None:
+        return rows.withColumns(by_window)
+
+    ordinary = rows.join(hot, keys, "left_anti").withColumns(by_window)
+    busy = ranked(rows.join(hot, keys, "left_semi"), keys, order)
+    next_rank = (F.col("rank") + 1).alias("rank")
+    before = busy.select(*keys, next_rank, F.struct(*values).alias("previous"))
+    return ordinary.unionByName(busy.join(before, [*keys, "rank"], "left"))

@@ -1,47 +1,55 @@
-"""Joins on keys of which a few may hold most of the rows."""
+"""Finding and joining on keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 100_000
+
 _MAX_HOT_KEYS = 10_000
 _MAX_WAYS = 8192
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
+    """The keys with more than ``rows_per_task`` rows and the ``ways`` to split each, if any.
+
+    The list is marked for broadcast, and has a fixed greatest length. A key that misses it is
+    treated like any other, which takes longer but gives the same result.
+    """
+    needed = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(_MAX_WAYS))
+    crowded = rows.groupBy(*keys).agg(needed.alias("ways")).where(F.col("ways") > 1)
+    hottest = crowded.orderBy(F.desc("ways")).limit(_MAX_HOT_KEYS).toArrow()
+    if hottest.num_rows == 0:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(hottest, crowded.schema))
+
+
 def salted_join(
     skewed: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    rows_per_task: int = 100_000,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """An inner or left join that splits the hot keys of ``skewed`` over several tasks.
 
     Adaptive execution splits only what is large on arrival and comes straight from a shuffle.
     This also serves joins to an aggregate, and joins in which a few rows each find many partners.
 
-    The keys are counted first, so ``skewed`` should be cheap to read twice. One with more than
-    ``rows_per_task`` rows is split by a hash of ``spread_by``, and only its partners in ``other``
-    are copied. The broadcast list of hot keys has a fixed greatest length; a key that misses it
-    is joined unsplit, with the same result.
+    The keys are counted first, so ``skewed`` should be cheap to read twice. A hot key is split
+    by a hash of ``spread_by``, and only its partners in ``other`` are copied.
     """
     keys = list(keys)
-    needed = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(_MAX_WAYS))
-    crowded = skewed.groupBy(*keys).agg(needed.alias("ways")).where(F.col("ways") > 1)
-    hottest = crowded.orderBy(F.desc("ways")).limit(_MAX_HOT_KEYS).toArrow()
-    if hottest.num_rows == 0:
+    hot = hot_keys(skewed, keys, rows_per_task)
+    if hot is None:
         return skewed.join(other, keys, how)
 
-    hot_keys = F.broadcast(skewed.sparkSession.createDataFrame(hottest, crowded.schema))
     ways = F.coalesce("ways", F.lit(1))
-    split = skewed.join(hot_keys, keys, "left").withColumn(
-        "salt", F.pmod(F.xxhash64(F.lit("salt"), spread_by), ways)
-    )
-    copied = other.join(hot_keys, keys, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), ways - 1))
-    )
+    own_salt = F.pmod(F.xxhash64(F.lit("salt"), spread_by), ways)
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    split = skewed.join(hot, keys, "left").withColumn("salt", own_salt).drop("ways")
+    copied = other.join(hot, keys, "left").withColumn("salt", every_salt).drop("ways")
     # Spark does not count the copies when it sizes a broadcast, so it must not attempt one.
-    copied = copied.drop("ways").hint("merge")
-    return split.drop("ways").join(copied, [*keys, "salt"], how).drop("salt")
+    return split.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from equipoise.functions.numbers import finite_or_null
 from equipoise.operators.common.days import numbered_days
-from equipoise.operators.common.sequences import change_summary, daily_runs
+from equipoise.operators.common.sequences import in_sequence
 from equipoise.operators.market.bars import BAR_KEY, PRICES, finite, without_nan
 
 
@@ -36,16 +36,17 @@ def fault_counts(faulty_bars: DataFrame) -> DataFrame:
 def revised_bars(bars: DataFrame) -> DataFrame:
     """The bars that came a day or more late or were fetched again, and how their close changed."""
     versions = without_nan(bars).select(*BAR_KEY, "fetched_at", "close").distinct()
+    is_change = F.isnotnull("previous") & ~F.equal_null("previous.close", "close")
     return (
-        change_summary(versions, BAR_KEY, "fetched_at", "close")
-        .select(
-            *BAR_KEY,
-            F.col("rows").alias("versions"),
-            F.datediff(F.col("first_at").cast("date"), "trade_date").alias("days_late"),
-            F.col("first_value").alias("first_close"),
-            F.col("last_value").alias("last_close"),
-            F.col("last_at").alias("last_fetched_at"),
-            F.col("changes").alias("close_changes"),
+        in_sequence(versions, BAR_KEY, [F.asc("fetched_at")], ["close"])
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.count("*").alias("versions"),
+            F.datediff(F.min("fetched_at").cast("date"), "trade_date").alias("days_late"),
+            F.min_by("close", "fetched_at").alias("first_close"),
+            F.max_by("close", "fetched_at").alias("last_close"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.count_if(is_change).alias("close_changes"),
         )
         .where((F.col("versions") > 1) | (F.col("days_late") > 0))
     )
@@ -75,13 +76,20 @@ def gaps(closes: DataFrame, market_days: DataFrame) -> DataFrame:
 
 def frozen_quotes(closes: DataFrame, min_bars: int) -> DataFrame:
     """Runs of at least ``min_bars`` equal closes. Days without a close do not break a run."""
-    runs = daily_runs(finite(closes), ["ticker"], "trade_date", "close")
-    return runs.where(F.col("rows") >= min_bars).select(
-        "ticker",
-        F.col("first_at").alias("first_date"),
-        F.col("last_at").alias("last_date"),
-        F.col("rows").alias("bars"),
-        "close",
+    history = Window.partitionBy("ticker").orderBy("trade_date")
+    return (
+        finite(closes)
+        .withColumn("has_moved", F.col("close") != F.lag("close").over(history))
+        .withColumn("run", F.count_if("has_moved").over(history))
+        .groupBy("ticker", "run")
+        .agg(
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
+            F.count("*").alias("bars"),
+            F.min("close").alias("close"),
+        )
+        .where(F.col("bars") >= min_bars)
+        .drop("run")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from equipoise.functions.arrays import evaluated_once
 from equipoise.functions.json import json_member, json_number, json_object, json_string
 from equipoise.operators.common.frames import stacked
-from equipoise.operators.common.sequences import timed_runs, with_previous
+from equipoise.operators.common.sequences import in_sequence
 from equipoise.operators.common.skew import salted_join
 from equipoise.operators.market.universe import HTTP_OK
 
@@ -88,12 +88,20 @@ def daily_shares(lookups: DataFrame) -> DataFrame:
 def share_periods(lookups: DataFrame) -> DataFrame:
     """The gapless periods over which each ticker's count stayed the same."""
     good = good_lookups(lookups).distinct()
-    return timed_runs(good, ["ticker"], "fetched_at", "shares_outstanding").select(
+    starts = (
+        in_sequence(good, ["ticker"], [F.asc("fetched_at")], ["shares_outstanding"])
+        .where(~F.equal_null("previous.shares_outstanding", "shares_outstanding"))
+        .withColumn("remaining", F.col("group_size") - F.col("rank") + 1)
+        .select("ticker", "fetched_at", "shares_outstanding", "remaining")
+    )
+    backwards = in_sequence(starts, ["ticker"], [F.desc("fetched_at")], ["fetched_at", "remaining"])
+    following = F.col("previous")
+    return backwards.select(
         "ticker",
-        F.col("first_at").alias("valid_from"),
-        F.col("next_at").alias("valid_to"),
+        F.col("fetched_at").alias("valid_from"),
+        following["fetched_at"].alias("valid_to"),
         "shares_outstanding",
-        F.col("rows").alias("lookups"),
+        (F.col("remaining") - F.zeroifnull(following["remaining"])).alias("lookups"),
     )
 
 
@@ -106,7 +114,7 @@ def large_share_changes(known: DataFrame, lookups: DataFrame, one_part_in: int =
     history = good_lookups(known).unionByName(good_lookups(lookups)).distinct()
     before, after = F.col("previous.shares_outstanding"), F.col("shares_outstanding")
     return (
-        with_previous(history, ["ticker"], ["fetched_at"], "shares_outstanding")
+        in_sequence(history, ["ticker"], [F.asc("fetched_at")], ["shares_outstanding"])
         .where(one_part_in * F.abs(after - before) > F.abs(before))
         .join(known.select("ticker", F.col("fetched_at").alias("checked_at")), "ticker", "left")
         .where(_is_unseen())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from equipoise.functions import html
 from equipoise.functions.arrays import evaluated_once
-from equipoise.operators.common.sequences import with_previous
+from equipoise.operators.common.sequences import in_sequence
 
 SYMBOL_HEADER = "Symbol"
 HTTP_OK = 200
@@ -53,7 +53,7 @@ def universe_of(lists: DataFrame) -> DataFrame:
 def list_changes(pages: DataFrame) -> DataFrame:
     """The tickers ``added`` to and ``removed`` from a list by each usable page after its first."""
     versions = _usable(pages).select("page_id", "url", "fetched_at", _tickers().alias("tickers"))
-    compared = with_previous(versions, ["url"], ["fetched_at", "page_id"], "tickers")
+    compared = in_sequence(versions, ["url"], [F.asc("fetched_at"), F.asc("page_id")], ["tickers"])
     differences = F.create_map(
         F.lit("added"),
         F.array_except("tickers", "previous.tickers"),

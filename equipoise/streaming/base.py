@@ -1,7 +1,10 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,8 +42,20 @@ def without_repeats(ticks: DataFrame, disorder: str = "1 hour") -> DataFrame:
     """Each trade once, from a feed in order of receipt give or take ``disorder``.
 
     Repeats are identical, so the watermark can follow the time of receipt. State then stays
-    small, and a trade that is reported however late is still not dropped.
+    small, and a trade that is reported however late is still not dropped. A stream's
+    ``dropDuplicates`` shuffles every copy of a trade to one task, so copies that are read
+    together are thinned out first.
     """
-    arrival = F.timestamp_seconds(clock_seconds(F.col("received_at")))
-    timed = ticks.withColumn("arrival", arrival).withWatermark("arrival", disorder)
-    return timed.dropDuplicates(["trade_id", "arrival"]).drop("arrival")
+
+    def thin_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            _, first_copies = np.unique(block["trade_id"], return_index=True)
+            yield block.take(first_copies)
+
+    return (
+        ticks.mapInArrow(thin_out, ticks.schema)
+        .withColumn("arrival", F.timestamp_seconds(clock_seconds(F.col("received_at"))))
+        .withWatermark("arrival", disorder)
+        .dropDuplicates(["trade_id", "arrival"])
+        .drop("arrival")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from equipoise.functions.dates import month_of
 from equipoise.operators.market import shares
 from equipoise.sources.partitioned_table import PartitionedTable
+from equipoise.sources.scratch import short_lived_scratch
 from equipoise.streaming.base import StreamJob
 from equipoise.streaming.sinks import cached, upsert
 
@@ -37,7 +38,7 @@ class ShareChanges(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Signals go first: once the counts have moved on, a replayed batch yields none.
-        with cached(batch):
+        with cached(batch), short_lived_scratch():
             known = self.last_counts.read(self.last_counts.partitions_of(batch))
             changes = shares.large_share_changes(known, batch)
             with cached(changes.withColumn("month", month_of(F.col("fetched_at")))) as signals:

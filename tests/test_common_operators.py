@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
 from itertools import accumulate, groupby, pairwise
 
 import pytest
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 from equipoise.functions.arrays import scan
 from equipoise.operators.common.components import connected_components
 from equipoise.operators.common.ranking import ranked, top_rows
-from equipoise.operators.common.sequences import change_summary, timed_runs, with_previous
+from equipoise.operators.common.sequences import in_sequence
 from equipoise.operators.common.skew import salted_join
-from tests.support import frame, moment, rows_of
+from tests.support import frame, rows_of
 
 
 def test_scan_keeps_every_state_across_its_chunks(spark):
@@ -70,51 +69,18 @@ def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, with_settings):
     assert max(loads.values()) < 2000
 
 
-@pytest.fixture(scope="module")
-def fetches(spark):
-    """A busy and a quiet key over the night on which New York's clocks go forward."""
-    rng = random.Random(1)
-    histories = {}
-    for key, count in (("busy", 900), ("quiet", 12), ("once", 1)):
-        seconds = sorted(rng.sample(range(3 * 3600), count))
-        times = [moment("03-10 01:00") + timedelta(seconds=second) for second in seconds]
-        histories[key] = [(at, rng.choice([1.0, 1.0, 1.0, 2.0, None])) for at in times]
-    rows = [(key, *entry) for key, history in histories.items() for entry in history]
-    rng.shuffle(rows)
-    return frame(spark, rows, "key string, at timestamp_ntz, value double"), histories
-
-
-def test_each_row_finds_its_predecessor_across_minutes(fetches):
-    rows, histories = fetches
-    compared = with_previous(rows, ["key"], ["at"], "value")
-    assert compared.where("previous is null").count() == len(histories)
-    assert set(rows_of(compared.dropna(subset="previous"), "key", "at", "previous.value")) == {
-        (key, at, before)
-        for key, history in histories.items()
-        for (_, before), (at, _) in pairwise(history)
-    }
-
-
-def test_runs_are_joined_up_across_minutes(fetches):
-    rows, histories = fetches
-    expected = []
-    for key, history in histories.items():
-        runs = [list(run) for _, run in groupby(history, key=lambda entry: entry[1])]
-        starts = [run[0][0] for run in runs]
-        for run, next_at in zip(runs, [*starts[1:], None]):
-            expected.append((key, *run[0], run[-1][0], len(run), next_at))
-    runs = timed_runs(rows, ["key"], "at", "value")
-    columns = ("key", "first_at", "value", "last_at", "rows", "next_at")
-    assert rows_of(runs, *columns) == sorted(expected)
-
-
-def test_changes_are_counted_across_minutes(fetches):
-    rows, histories = fetches
-    summary = change_summary(rows, ["key"], "at", "value")
-    assert rows_of(summary, "key", "first_value", "last_value", "rows", "changes") == sorted(
-        (key, h[0][1], h[-1][1], len(h), sum(a[1] != b[1] for a, b in pairwise(h)))
-        for key, h in histories.items()
-    )
+@pytest.mark.parametrize("rows_per_task", [500, 10_000])
+def test_each_row_finds_its_predecessor_in_hot_and_ordinary_keys(
+    scores, with_settings, rows_per_task
+):
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows, ranks = scores
+    sizes = Counter(row[0] for row in ranks)
+    ids = {(name, rank): number for name, _, number, rank in ranks}
+    sequence = in_sequence(rows, ["name"], [F.desc("score"), F.asc("id")], ["id"], rows_per_task)
+    assert rows_of(sequence, *rows.columns, "rank", "group_size", "previous.id") == [
+        (*row, sizes[row[0]], ids.get((row[0], row[3] - 1))) for row in ranks
+    ]
 
 
 @pytest.mark.parametrize("edges_per_task", [40, 10_000])

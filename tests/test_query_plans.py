@@ -15,14 +15,13 @@ from tests.support import day
 # Jobs that are a single lazy plan, so that the plan of their result shows all of their work.
 SINGLE_PLAN_JOBS = [
     "adjusted_closes",
-    "bar_revisions",
     "ewma_volatility",
     "market_breadth",
     "point_in_time_caps",
     "price_gaps",
-    "shares_history",
+    "rolling_ticker_stats",
     "split_reconciliation",
-    "universe_changes",
+    "stale_prices",
 ]
 
 
