@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equipoise.functions.dates import ISO_DATE
+from equipoise.functions.dates import ISO_DATE, date_literal
 
 DateArgument = date | str | None
 
@@ -88,11 +88,13 @@ class Calendar:
 
     def yesterdays(self) -> "Calendar":
         """The day before each of these dates."""
-        return Calendar(day - timedelta(1) for day in self)
+        return Calendar(day - timedelta(1) for day in self if day > date.min)
 
     def reaching_back(self, days: int) -> "Calendar":
         """These dates together with the ``days`` days before each."""
-        return Calendar(day - timedelta(offset) for day in self for offset in range(days + 1))
+        return Calendar(
+            day - timedelta(age) for day in self for age in range(min(days + 1, day.toordinal()))
+        )
 
     def month_starts(self) -> "Calendar":
         """The first of these dates in each month."""
@@ -112,7 +114,7 @@ class Calendar:
 
     def covers(self, column: str) -> Column:
         """A filter for these dates, written as ranges so that Parquet statistics can serve it."""
-        return _any_of([F.col(column).between(first, last) for first, last in self._spans()])
+        return _any_of([F.col(column).between(*map(date_literal, span)) for span in self._spans()])
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row per ``date``."""

@@ -1,7 +1,7 @@
 """Dates and exchange clock times, independent of the session's time zone."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,19 +14,24 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{ISO_DATE}\z"), text.try_cast("date"))
 
 
+def date_literal(day: date) -> Column:
+    """A date as a literal. ``lit`` fails on years before 1000, which feeds use as placeholders."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def clock_time(moment: datetime) -> Column:
     """A zoneless literal. ``lit`` would read a datetime in the local zone and shift it."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def clock_seconds(moment: Column) -> Column:
-    """Whole seconds from 1970 to a zoneless timestamp, untouched by daylight saving."""
-    return (moment - clock_time(datetime(1970, 1, 1))).cast("long")
+    """Whole seconds from the year 1 to a zoneless timestamp, untouched by daylight saving."""
+    return (moment - clock_time(datetime.min)).cast("long")
 
 
-def clock_minutes(moment: Column) -> Column:
-    """Whole minutes from 1970 to a zoneless timestamp."""
-    return F.floor(clock_seconds(moment) / 60)
+def hour_of(moment: Column) -> Column:
+    """The hour of a zoneless timestamp as text that can name a folder, such as 2024-12-27T09."""
+    return F.translate(F.substring_index(moment.cast("string"), ":", 1), " ", "T")
 
 
 def month_of(moment: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.calendars import Calendar, DateArgument, parse_date
-from equipoise.functions.dates import month_of
+from equipoise.functions.dates import date_literal, month_of
 from equipoise.operators.common.frames import stacked
 from equipoise.operators.market import downloads, requests, shares, universe
 from equipoise.operators.market.bars import BAR_KEY, PRICES, latest_bars, without_nan
@@ -120,7 +120,8 @@ def shares_cache_merge(
     updates = materialize(shares.cache_updates(lookups, "month"), "updates", partition_by="month")
     bucket = F.pmod(F.hash("ticker"), F.lit(buckets))
     for month in Calendar.of(updates, "month"):
-        refreshed = shares.refreshed_cache(cache.read(), updates.where(F.col("month") == month))
+        batch = updates.where(F.col("month") == date_literal(month))
+        refreshed = shares.refreshed_cache(cache.read(), batch)
         cache.overwrite_partitions(refreshed.withColumn("bucket", bucket))
     return cache.read().select("ticker", "shares_outstanding", "fetched_at", "failures_since")
 

@@ -52,9 +52,11 @@ def without_repeats(ticks: DataFrame, disorder: str = "1 hour") -> DataFrame:
             _, first_copies = np.unique(block["trade_id"], return_index=True)
             yield block.take(first_copies)
 
+    # A watermark needs a zoned timestamp, and takes those up to the start of 1970 for late.
+    arrival = F.timestamp_seconds(clock_seconds(F.col("received_at")) + 1)
     return (
         ticks.mapInArrow(thin_out, ticks.schema)
-        .withColumn("arrival", F.timestamp_seconds(clock_seconds(F.col("received_at"))))
+        .withColumn("arrival", arrival)
         .withWatermark("arrival", disorder)
         .dropDuplicates(["trade_id", "arrival"])
         .drop("arrival")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equipoise.functions.dates import clock_minutes
+from equipoise.functions.dates import hour_of
 from equipoise.operators.market import trades
 from equipoise.sources.outputs import concurrently
 from equipoise.sources.partitioned_table import PartitionedTable
@@ -17,11 +17,11 @@ from equipoise.streaming.sinks import accumulate, cached
 BAR_PARTS = (
     f"ticker string, window_start timestamp_ntz, first_trade {trades.TRADE_TYPE},"
     f" last_trade {trades.TRADE_TYPE}, high double, low double, volume bigint, turnover double,"
-    " trades bigint, hour bigint, batch_id bigint"
+    " trades bigint, hour string, batch_id bigint"
 )
 BARS = (
     "ticker string, window_start timestamp_ntz, open double, high double, low double,"
-    " close double, volume bigint, vwap double, trades bigint, hour bigint"
+    " close double, volume bigint, vwap double, trades bigint, hour string"
 )
 QUARANTINE = f"{LANDED['trade_ticks']}, problem string, batch_id bigint"
 
@@ -67,8 +67,8 @@ class TickBars(StreamJob):
 
 
 def _with_hour(rows: DataFrame) -> DataFrame:
-    """Add the hours from 1970 to ``window_start``; a live batch touches one or two of them."""
-    return rows.withColumn("hour", F.floor(clock_minutes(F.col("window_start")) / 60))
+    """Add the ``hour`` of ``window_start``; a live batch touches one or two of them."""
+    return rows.withColumn("hour", hour_of(F.col("window_start")))
 
 
 def _hourly_bars(parts: DataFrame) -> DataFrame:

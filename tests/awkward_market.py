@@ -24,6 +24,7 @@ BAD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -3.5]
 CLOSURE = (date(2024, 8, 3), date(2024, 8, 11))
 UNPRICED_DAYS = (date(2024, 3, 8), date(2024, 5, 31), date(2024, 10, 1), date(2024, 12, 31))
 ONLY_NEWCOMERS, ONLY_UNLISTED = date(2024, 4, 17), date(2024, 11, 6)
+PLACEHOLDER_TIMES = (datetime.min, datetime(1970, 1, 1), datetime(9999, 12, 31))
 
 BAD_PAYLOADS = [
     None,
@@ -106,7 +107,8 @@ def _bars(rng: random.Random) -> list[tuple]:
                     prices[3] = math.nan
                 volume = _spoiled(rng, rng.randrange(1, 10**6), by=[None, 0, -1])
                 fetches[day, ticker, fetched_at] = (day, ticker, *prices, volume, fetched_at)
-    return _with_copies(rng, list(fetches.values()))
+    undated = [(at.date(), "HUGE", 1, 1, 1, 1, 1, at) for at in PLACEHOLDER_TIMES]
+    return _with_copies(rng, [*fetches.values(), *undated])
 
 
 def _fetch_times(rng: random.Random, day: date, ticker: str) -> list[datetime]:
@@ -171,7 +173,8 @@ def _payloads(rng: random.Random) -> list[tuple]:
         ("NOBARS", datetime(2024, 2, 1, 0, minute), 200, text)
         for minute, text in enumerate(BAD_PAYLOADS)
     ]
-    return _with_copies(rng, [*answers.values(), *every_kind])
+    undated = [("NOBARS", at, 200, '{"sharesOutstanding": 1}') for at in PLACEHOLDER_TIMES]
+    return _with_copies(rng, [*answers.values(), *every_kind, *undated])
 
 
 def _listings(rng: random.Random) -> list[tuple]:
@@ -211,6 +214,7 @@ def _ticks(rng: random.Random, bars: list[tuple]) -> list[tuple]:
         conditions = rng.choice([[], [], None, ["off_book"], ["odd_lot", None]])
         trade = (traded_at, traded_at + delay, _spoiled(rng, price, 0.05), quantity, conditions)
         rows.append((trade_id, ticker, *trade))
+    rows += [(-at.year, BUSY, at, at, 50, 1) for at in PLACEHOLDER_TIMES]
     return _with_copies(rng, rows)
 
 

@@ -88,6 +88,24 @@ def test_a_date_loaded_before_its_predecessor_stays_at_the_base_value(spark, dat
     assert stored_levels(store) == [100, 100]
 
 
+def test_replaying_the_log_in_one_pass_equals_running_each_request(spark, tmp_path, store):
+    ranges = [("02-02", "02-03"), ("01-30", "02-04"), ("02-14", "02-16"), ("02-13", "02-14")]
+    log = [(n, moment("03-01 18:00"), *map(str, map(day, ends))) for n, ends in enumerate(ranges)]
+    data_dir = write_market(tmp_path / "data", BARS, {"A": 1, "B": 2}, run_requests=log)
+    last_date_in_reach = day("02-14")
+    for start, end in ranges:
+        reached = min(day(end), last_date_in_reach)
+        jobs.incremental_update(spark, data_dir, day(start), reached, store.folder)
+
+    replayed = IndexStore(spark)
+    levels = jobs.run_replay(spark, data_dir, store_dir=replayed.folder)
+    assert [run_id for *_, run_id in rows_of(levels)] == [1, 1, 1, 0, 0, 1, 3, 2]
+    for name, table in store.tables.items():
+        assert rows_of(replayed.tables[name].read()) == rows_of(table.read())
+    exhausted = spark.read.parquet(replayed.problems.path("exhausted_requests"))
+    assert rows_of(exhausted) == [(2, day("02-15"))]
+
+
 def test_corrections_are_ignored_until_audited_and_restated(spark, data_dir, corrected_dir, store):
     jobs.incremental_update(spark, data_dir, START, "2024-02-01", store.folder)
     jobs.incremental_update(spark, corrected_dir, START, "2024-02-04", store.folder)
