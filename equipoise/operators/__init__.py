@@ -1,5 +1,8 @@
 """Transformations from DataFrames to DataFrames. They know no input or output paths.
 
+Most are lazy. Those that need a result twice, or need to know its size, compute it on the spot
+into scratch space.
+
 Two facts about size shape all of them. Whatever has one row per date is small, since the market
 grows by tickers and not by days. Whatever is keyed by a ticker, a list or a date alone may be
 huge, until it has been reduced to one row per ticker and date.

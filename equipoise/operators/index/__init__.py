@@ -1 +1,12 @@
-"""From market data to members, levels and reports."""
+"""From market data to members, levels and reports.
+
+The frames that pass between these modules go by the same names everywhere:
+
+- ``stocks``: one row per eligible ticker, with its share count.
+- ``quotes``: close and market cap per ``trade_date`` and ticker.
+- ``sessions``: any rows per ``trade_date``, before they are laid over the calendar.
+- ``panel``: the usable quotes per calendar ``date``, closed days included.
+- ``members``: the largest stocks of each date, with their ``rank``.
+- ``moves``: members with the ``ratio`` of today's close to yesterday's.
+- ``levels``: the index ``value`` per date.
+"""

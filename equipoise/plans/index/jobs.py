@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.calendars import Calendar, DateArgument, parse_date
+from equipoise.operators.index.carry import on_calendar
 from equipoise.operators.index.levels import explained_levels
 from equipoise.operators.index.members import member_returns
+from equipoise.operators.index.panel import usable
 from equipoise.plans import pipeline
 from equipoise.plans.market import Market
 from equipoise.scope import DEFAULT_DATES, DEFAULT_RULES, DEFAULT_SCOPE, IndexRules, Scope
@@ -256,8 +258,9 @@ def csv_sink(
     """
     market = Market(spark, data_dir, scope)
     name = F.nullif(F.col("company_name"), F.lit("")).alias("company_name")
-    export = market.panel.join(market.listings, "ticker", "left").select(
-        "date", "ticker", name, "close", "shares_outstanding", "market_cap"
+    named = market.quotes.join(market.listings.select("ticker", name), "ticker", "left")
+    export = usable(on_calendar(named, scope)).select(
+        "date", "ticker", "company_name", "close", "shares_outstanding", "market_cap"
     )
     path = Outputs(spark, out_dir).path("market_caps_csv")
     write_csv(export, path)

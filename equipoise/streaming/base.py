@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from equipoise.functions.dates import clock_seconds
 
+_SECONDS_PER_DAY = 24 * 60 * 60
+
 
 class StreamJob(ABC):
     """Keeps tables up to date from a stream of one landed table.
@@ -18,10 +20,12 @@ class StreamJob(ABC):
     Attributes:
         source: The name of that table.
         arrival_order: Its column by which rows usually arrive.
+        output_mode: Whether a batch holds new rows, or the changed rows of an aggregate.
     """
 
     source: str
     arrival_order: str
+    output_mode = "append"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Transformations that run in the stream itself, ahead of :meth:`process`."""
@@ -35,11 +39,21 @@ class StreamJob(ABC):
         """Process what has landed and stop, or keep polling at an interval such as '1 minute'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
-        return writer.option("checkpointLocation", checkpoint).start()
+        return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
+
+
+def with_arrival_watermark(ticks: DataFrame, disorder: str = "1 hour") -> DataFrame:
+    """Add a watermark on ``arrival``, for a feed in order of receipt give or take ``disorder``.
+
+    A watermark needs a zoned timestamp after the start of 1970, so ``arrival`` is the time of
+    receipt moved forward by whole days, far enough for any date.
+    """
+    arrival = F.timestamp_seconds(clock_seconds(F.col("received_at")) + _SECONDS_PER_DAY)
+    return ticks.withColumn("arrival", arrival).withWatermark("arrival", disorder)
 
 
-def without_repeats(ticks: DataFrame, disorder: str = "1 hour") -> DataFrame:
-    """Each trade once, from a feed in order of receipt give or take ``disorder``.
+def without_repeats(ticks: DataFrame) -> DataFrame:
+    """Each trade of the feed once.
 
     Repeats are identical, so the watermark can follow the time of receipt. State then stays
     small, and a trade that is reported however late is still not dropped. A stream's
@@ -52,12 +66,5 @@ def without_repeats(ticks: DataFrame, disorder: str = "1 hour") -> DataFrame:
             _, first_copies = np.unique(block["trade_id"], return_index=True)
             yield block.take(first_copies)
 
-    # A watermark needs a zoned timestamp, and takes those up to the start of 1970 for late.
-    arrival = F.timestamp_seconds(clock_seconds(F.col("received_at")) + 1)
-    return (
-        ticks.mapInArrow(thin_out, ticks.schema)
-        .withColumn("arrival", arrival)
-        .withWatermark("arrival", disorder)
-        .dropDuplicates(["trade_id", "arrival"])
-        .drop("arrival")
-    )
+    timed = with_arrival_watermark(ticks.mapInArrow(thin_out, ticks.schema))
+    return timed.dropDuplicates(["trade_id", "arrival"]).drop("arrival")

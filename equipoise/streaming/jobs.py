@@ -18,6 +18,7 @@ from equipoise.sources.store import IndexStore
 from equipoise.streaming.base import StreamJob
 from equipoise.streaming.current_bars import CurrentBars
 from equipoise.streaming.daily_index import DailyIndex
+from equipoise.streaming.feed_health import FeedHealth
 from equipoise.streaming.intraday_index import IntradayIndex
 from equipoise.streaming.price_alerts import PriceAlerts
 from equipoise.streaming.replay import catch_up, replay, time_slices
@@ -181,6 +182,26 @@ def stream_price_alerts(
     return job.alerts.read().drop("trade_date")
 
 
+def stream_feed_health(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    out_dir: str | None = None,
+    deliveries: int = 3,
+) -> DataFrame:
+    """Maintain ``feed_health``, to see when the intraday figures rest on a thin or lagging feed.
+
+    Returns:
+        One row per five minutes of receipt from ``window_start``: the rows ``received``, how many
+        were ``late`` or ``faulty``, and the ``max_delay_seconds``.
+    """
+    outputs = Outputs(spark, out_dir)
+    job = FeedHealth(spark, outputs.folder)
+    _run(job, data_dir, landing, outputs, deliveries)
+    return job.windows.read().drop("date")
+
+
 def _run(
     job: StreamJob, data_dir: str, landing: str | None, outputs: Outputs, deliveries: int
 ) -> None:

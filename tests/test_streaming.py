@@ -12,6 +12,7 @@ from equipoise.sources.store import IndexStore
 from equipoise.streaming import jobs
 from equipoise.streaming.current_bars import CurrentBars
 from equipoise.streaming.daily_index import DailyIndex
+from equipoise.streaming.feed_health import FeedHealth
 from equipoise.streaming.intraday_index import IntradayIndex
 from equipoise.streaming.price_alerts import PriceAlerts
 from equipoise.streaming.replay import replay
@@ -131,6 +132,18 @@ def test_a_late_trade_joins_two_spells(spark, tmp_path, feed):
     assert [row[3:] for row in rows_of(job.spells())] == [(3, 2), (1, 1), (1, 1)]
 
 
+def test_a_window_of_feed_health_grows_across_batches(spark, tmp_path, feed):
+    job = feed(
+        FeedHealth(spark, str(tmp_path)),
+        [trade(1, "10:00"), trade(2, "10:01", price=0)],
+        [trade(2, "10:01", price=0), trade(3, "09:50", minutes_late=12), trade(4, "10:05")],
+    )
+    assert rows_of(job.windows.read().drop("date")) == [
+        (moment("03-05 10:00"), 4, 1, 2, 720),
+        (moment("03-05 10:05"), 1, 0, 0, 0),
+    ]
+
+
 def test_an_alert_is_raised_once_and_needs_a_recent_close(spark, tmp_path, feed):
     bars = [bar("02-24", "A", 100), bar("03-05", "A", 200), bar("02-23", "STALE", 100)]
     job = feed(
