@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from equipoise.operators.common.components import connected_components
 from equipoise.operators.common.days import in_date_order
-from equipoise.operators.index.panel import as_then_known
+from equipoise.operators.index.panel import as_then_known, usable
 from equipoise.operators.market.actions import with_split_factor
 
 
@@ -43,7 +43,7 @@ def security_closes(closes: DataFrame, listings: DataFrame, aliases: DataFrame)
     listed = closes.join(listings, "ticker", "left").where(
         F.coalesce(F.col("trade_date") < F.col("delisted_on"), F.lit(True))
     )
-    quote = F.struct("symbol", "close", company.alias("company"), "delisted_on")
+    quote = F.struct("day_number", "symbol", "close", company.alias("company"), "delisted_on")
     quotes = by_security(listed, aliases).withColumn("quote", quote)
     newest = F.max_by("quote", F.struct("listed_on", "symbol")).alias("quote")
     renamed = quotes.where("was_renamed").groupBy("trade_date", "ticker").agg(newest)
@@ -79,13 +79,12 @@ def security_caps(
     ``day_number``, and get that of the security's ``next_quote``.
     """
     factor, history = F.col("factor"), Window.partitionBy("ticker").orderBy("trade_date")
-    prices = with_split_factor(closes, actions).withColumns(
-        {"close": F.col("close") / factor, "next_quote": F.lead("day_number").over(history)}
-    )
+    prices = with_split_factor(closes, actions).withColumn("close", F.col("close") / factor)
     counts = with_split_factor(shares, actions, "date").withColumn(
         "shares_outstanding", F.col("shares_outstanding") * factor
     )
-    return as_then_known(prices.drop("factor"), list_moves, counts.drop("factor"))
+    known = as_then_known(prices.drop("factor"), list_moves, counts.drop("factor"))
+    return usable(known.withColumn("next_quote", F.lead("day_number").over(history)))
 
 
 def candidates(caps: DataFrame, sessions: DataFrame, max_halt_sessions: int) -> DataFrame:

@@ -54,7 +54,7 @@ def panel_rows(carried: DataFrame) -> DataFrame:
 
 
 def as_then_known(closes: DataFrame, list_moves: DataFrame, shares: DataFrame) -> DataFrame:
-    """Keep the closes of tickers then on a list, with the share count then known and the cap.
+    """Add to each close the share count then known, and the cap if it was then on a list.
 
     ``list_moves`` and ``shares`` have at most one row per ticker and ``date``. Both as-of joins
     are one running window over each ticker's merged history.
@@ -66,8 +66,8 @@ def as_then_known(closes: DataFrame, list_moves: DataFrame, shares: DataFrame) -
         F.sum("lists_joined").over(up_to_that_day).alias("lists"),
         F.last("shares_outstanding", True).over(up_to_that_day).alias("shares_outstanding"),
     )
-    listed = known.where(F.col("lists") > 0).drop("lists")
-    return usable(listed.withColumn("market_cap", F.col("close") * F.col("shares_outstanding")))
+    cap = F.when(F.col("lists") > 0, F.col("close") * F.col("shares_outstanding"))
+    return known.where(F.col("close").isNotNull()).withColumn("market_cap", cap).drop("lists")
 
 
 def coverage(closes: DataFrame, stocks: DataFrame) -> DataFrame:

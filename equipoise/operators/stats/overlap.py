@@ -4,7 +4,7 @@ Tickers fall into tiers by the number of lists they are on. Two lists whose rare
 is in some tier have only tickers of that tier or above in common. Among lists that agree on all
 of those tickers, the shortest is therefore the best partner, or the second shortest for the
 shortest itself. So a ticker pairs its lists only with such champions, and one that is on a third
-of all lists adds two candidates to each of them.
+of all lists adds two candidates to each of them. Agreement is told by a 128-bit fingerprint.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -19,6 +19,7 @@ from equipoise.operators.index.panel import (
     eligible_stocks,
     panel_rows,
     stock_quotes,
+    usable,
 )
 from equipoise.operators.market.actions import cash_and_splits, returns_with_actions
 from equipoise.operators.market.bars import finite, latest_closes, positive
@@ -151,4 +152,4 @@ class Market:
     def caps_as_then_known(self) -> DataFrame:
         """Market caps per trading day, from the lists and share counts known on that day."""
         list_moves = daily_list_moves(self.landed("universe_pages"))
-        return as_then_known(finite(self.closes), list_moves, daily_shares(self.lookups))
+        return usable(as_then_known(finite(self.closes), list_moves, daily_shares(self.lookups)))

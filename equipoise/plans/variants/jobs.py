@@ -212,8 +212,8 @@ def continuous_index(
     """
     market, outputs = Market(spark, data_dir, scope), Outputs(spark, out_dir)
     aliases = continuous.security_aliases(renames(market.landed("corporate_actions")))
-    closes = continuous.security_closes(trusted_closes(market.bars), market.listings, aliases)
-    closes, sessions = in_full_sessions(closes)
+    symbol_closes, sessions = in_full_sessions(trusted_closes(market.bars))
+    closes = continuous.security_closes(symbol_closes, market.listings, aliases)
     actions = materialize(continuous.security_actions(market.actions, aliases), "actions")
     counts = daily_shares(market.lookups.where(F.col("shares_outstanding") > 0))
     caps = continuous.security_caps(
