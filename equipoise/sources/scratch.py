@@ -32,13 +32,15 @@ def short_lived_scratch() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them read back from a scratch table.
+def materialize(
+    rows: DataFrame, label: str, partition_by: str | None = None, spark: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``rows`` once and read them back from a scratch table, by default in their session.
 
     Besides cutting the lineage, Parquet gives later steps column pruning and a true size, on
     which Spark decides whether a join may broadcast them.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from equipoise.operators.market.trades import with_problem
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.streaming.base import StreamJob, with_arrival_watermark
-from equipoise.streaming.sinks import cached, upsert
+from equipoise.streaming.sinks import staged, upsert
 
 HEALTH = (
     "window_start timestamp_ntz, received bigint, late bigint, faulty bigint,"
@@ -50,11 +50,12 @@ class FeedHealth(StreamJob):
                 F.count_if(F.col("problem") != "late").alias("faulty"),
                 F.max(delay).alias("max_delay_seconds"),
             )
+            .withColumn("date", F.col("window_start").cast("date"))
             .drop("window")
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("date", F.col("window_start").cast("date"))) as changed:
+        with staged(batch, self.windows) as changed:
             upsert(changed, batch_id, self.windows, _fullest)
 
 

@@ -7,7 +7,7 @@ from equipoise.operators.market.trades import far_off_trades, previous_closes, w
 from equipoise.sources.landed import read_landed
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.streaming.base import StreamJob
-from equipoise.streaming.sinks import cached
+from equipoise.streaming.sinks import staged
 
 ALERTS = (
     "trade_id bigint, ticker string, traded_at timestamp_ntz, price double,"
@@ -45,7 +45,7 @@ class PriceAlerts(StreamJob):
         bars = read_landed(batch.sparkSession, self.data_dir, "price_bars")
         closes = previous_closes(bars, Calendar.of(batch, "trade_date"), self.max_age_days)
         with (
-            cached(batch.distinct()) as trades,
-            cached(far_off_trades(trades, closes, self.tolerance)) as alerts,
+            staged(batch.distinct(), self.alerts) as trades,
+            staged(far_off_trades(trades, closes, self.tolerance), self.alerts) as alerts,
         ):
             self.alerts.append_new(alerts, ["trade_id"])

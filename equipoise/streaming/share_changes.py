@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from equipoise.functions.dates import month_of
 from equipoise.operators.market import shares
 from equipoise.sources.partitioned_table import PartitionedTable
-from equipoise.sources.scratch import short_lived_scratch
 from equipoise.streaming.base import StreamJob
-from equipoise.streaming.sinks import cached, upsert
+from equipoise.streaming.sinks import staged, upsert
 
 LAST_COUNTS = "ticker string, shares_outstanding double, fetched_at timestamp_ntz, bucket int"
 SIGNALS = (
@@ -38,9 +37,10 @@ class ShareChanges(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Signals go first: once the counts have moved on, a replayed batch yields none.
-        with cached(batch), short_lived_scratch():
-            known = self.last_counts.read(self.last_counts.partitions_of(batch))
-            changes = shares.large_share_changes(known, batch)
-            with cached(changes.withColumn("month", month_of(F.col("fetched_at")))) as signals:
+        with staged(batch, self.last_counts) as lookups:
+            known = self.last_counts.read(self.last_counts.partitions_of(lookups))
+            changes = shares.large_share_changes(known, lookups)
+            dated = changes.withColumn("month", month_of(F.col("fetched_at")))
+            with staged(dated, self.signals) as signals:
                 self.signals.append_new(signals, ["ticker", "fetched_at"])
-            upsert(batch, batch_id, self.last_counts, shares.latest_lookups)
+            upsert(lookups, batch_id, self.last_counts, shares.latest_lookups)

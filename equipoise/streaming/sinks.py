@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 
 from equipoise.sources.files import MARK_SUCCESS, glob
 from equipoise.sources.partitioned_table import PartitionedTable
+from equipoise.sources.scratch import materialize, short_lived_scratch
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold a batch's rows while several writes use them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame, table: PartitionedTable) -> Iterator[DataFrame]:
+    """Compute a batch's rows once, for as long as it takes to bring them into ``table``.
+
+    They come back in the table's session. That of a stateful stream has adaptive execution
+    turned off, and would write a small file for every state partition.
+    """
+    with short_lived_scratch():
+        yield materialize(rows, "batch", spark=table.spark)
 
 
 def upsert(rows: DataFrame, batch_id: int, table: PartitionedTable, merge: Merge) -> list:
@@ -53,8 +56,8 @@ def accumulate(
     Sums cannot be merged twice without harm. Filed under the batch id, a replayed batch
     replaces its own parts, and ``table`` is always rebuilt from the ledger.
     """
-    with cached(parts):
-        touched = ledger.partitions_of(parts)
+    with staged(parts, ledger) as new_parts:
+        touched = ledger.partitions_of(new_parts)
         if touched:
-            ledger.overwrite_partitions(parts.withColumn("batch_id", F.lit(batch_id)))
+            ledger.overwrite_partitions(new_parts.withColumn("batch_id", F.lit(batch_id)))
             table.overwrite_partitions(merge(ledger.read(touched)))

@@ -12,7 +12,7 @@ from equipoise.sources.outputs import concurrently
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.sources.schemas import LANDED
 from equipoise.streaming.base import StreamJob, without_repeats
-from equipoise.streaming.sinks import accumulate, cached
+from equipoise.streaming.sinks import accumulate, staged
 
 BAR_PARTS = (
     f"ticker string, window_start timestamp_ntz, first_trade {trades.TRADE_TYPE},"
@@ -54,13 +54,13 @@ class TickBars(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_sound = F.col("problem").isNull()
-        with cached(batch):
-            if batch.count() == 0:
+        with staged(batch, self.bars) as ticks:
+            if ticks.isEmpty():
                 return
-            rejected = batch.where(~is_sound).withColumn("batch_id", F.lit(batch_id))
-            parts = _with_hour(trades.bar_parts(batch.where(is_sound), self.width))
+            rejected = ticks.where(~is_sound).withColumn("batch_id", F.lit(batch_id))
+            parts = _with_hour(trades.bar_parts(ticks.where(is_sound), self.width))
             concurrently(
-                batch.sparkSession,
+                self.bars.spark,
                 partial(self.quarantine.overwrite_partitions, rejected),
                 partial(accumulate, parts, batch_id, self.parts, self.bars, _hourly_bars),
             )

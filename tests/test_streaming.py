@@ -122,6 +122,13 @@ def test_a_bar_spans_batches_and_leaves_out_repeated_late_and_bad_trades(spark,
     ]
 
 
+def test_a_stateful_stream_writes_no_file_per_state_partition(spark, tmp_path):
+    ticks = [trade(number, "10:00", ticker=f"T{number}") for number in range(100)]
+    job = TickBars(spark, str(tmp_path))
+    replay(job, [frame(spark, ticks, job.source)], f"{tmp_path}/landing", f"{tmp_path}/checkpoint")
+    assert len(list(tmp_path.glob("bar_parts/*/*/*.parquet"))) == 1
+
+
 def test_a_late_trade_joins_two_spells(spark, tmp_path, feed):
     job = feed(
         TradingSpells(spark, str(tmp_path)),
