@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from equipoise.sources.files import replacing
+
 # Spark's defaults trim blanks on writing, escape with backslashes and end a record at any line
 # feed. These options give RFC 4180 quoting and keep every character.
 _DIALECT = {
@@ -22,7 +24,7 @@ _ROWS_PER_FILE = 2_000_000
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write ``rows`` with a header line, in place of an earlier export."""
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer = replacing(rows).option("maxRecordsPerFile", _ROWS_PER_FILE)
     writer.options(**_DIALECT).partitionBy(*partition_by).csv(path)
 
 

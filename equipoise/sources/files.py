@@ -1,6 +1,6 @@
 """Folders on whatever file system Spark itself would use for a path."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,12 @@ def read_folders(spark: SparkSession, root: str, folders: list[str], schema: str
     return spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole dataset and marks it complete, whatever the session says."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.option(MARK_SUCCESS, "true")
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that Catalyst knows to be empty, so that joins with it fall away."""
     columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]

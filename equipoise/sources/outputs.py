@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from equipoise.sources.files import replacing
 from equipoise.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -25,7 +26,7 @@ class Outputs:
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the Parquet dataset ``name`` with ``rows`` and return it read back."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        replacing(rows).parquet(self.path(name), partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, name: str, problems: DataFrame) -> None:

@@ -18,9 +18,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     folder = f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
     if cleanup := _cleanup.get():
         cleanup.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return folder
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField, StructType
 from equipoise.calendars import Calendar
 from equipoise.sources.csv_files import read_csv, write_csv
 from equipoise.sources.dated_table import DatedTable
-from equipoise.sources.files import glob, no_rows
+from equipoise.sources.files import glob, no_rows, replacing
 from equipoise.sources.outputs import Outputs
 from equipoise.sources.schemas import DISPLAY_LABELS, INDEX_TABLES, REPORTS
 from equipoise.sources.scratch import scratch_folder
@@ -33,7 +33,7 @@ class ReportSet:
         if self.file_format == "csv":
             write_csv(labelled, f"{self.folder}/{name}")
         else:
-            labelled.write.mode("overwrite").parquet(f"{self.folder}/{name}")
+            replacing(labelled).parquet(f"{self.folder}/{name}")
 
     def read(self, name: str) -> DataFrame:
         """A report under its plain column names; empty if it has not been published."""

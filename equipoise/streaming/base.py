@@ -20,11 +20,13 @@ class StreamJob(ABC):
     Attributes:
         source: The name of that table.
         arrival_order: Its column by which rows usually arrive.
+        disorder: How far out of that order rows may land, for jobs that keep stream state.
         output_mode: Whether a batch holds new rows, or the changed rows of an aggregate.
     """
 
     source: str
     arrival_order: str
+    disorder = "1 hour"
     output_mode = "append"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ class StreamJob(ABC):
         return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
 
 
-def with_arrival_watermark(ticks: DataFrame, disorder: str = "1 hour") -> DataFrame:
+def with_arrival_watermark(ticks: DataFrame, disorder: str) -> DataFrame:
     """Add a watermark on ``arrival``, for a feed in order of receipt give or take ``disorder``.
 
     A watermark needs a zoned timestamp after the start of 1970, so ``arrival`` is the time of
@@ -52,7 +54,7 @@ def with_arrival_watermark(ticks: DataFrame, disorder: str = "1 hour") -> DataFr
     return ticks.withColumn("arrival", arrival).withWatermark("arrival", disorder)
 
 
-def without_repeats(ticks: DataFrame) -> DataFrame:
+def without_repeats(ticks: DataFrame, disorder: str) -> DataFrame:
     """Each trade of the feed once.
 
     Repeats are identical, so the watermark can follow the time of receipt. State then stays
@@ -66,5 +68,5 @@ def without_repeats(ticks: DataFrame) -> DataFrame:
             _, first_copies = np.unique(block["trade_id"], return_index=True)
             yield block.take(first_copies)
 
-    timed = with_arrival_watermark(ticks.mapInArrow(thin_out, ticks.schema))
+    timed = with_arrival_watermark(ticks.mapInArrow(thin_out, ticks.schema), disorder)
     return timed.dropDuplicates(["trade_id", "arrival"]).drop("arrival")

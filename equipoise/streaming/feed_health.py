@@ -41,7 +41,7 @@ class FeedHealth(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = (F.col("received_at") - F.col("traded_at")).cast("decimal(20, 6)").cast("double")
         return (
-            with_arrival_watermark(with_problem(stream, self.max_delay))
+            with_arrival_watermark(with_problem(stream, self.max_delay), self.disorder)
             .withColumn("window_start", F.window("received_at", self.width)["start"])
             .groupBy(F.window("arrival", self.width), "window_start")
             .agg(

@@ -1,18 +1,25 @@
 """Feeding landed history to a streaming job, to catch up or to rehearse."""
 
+import logging
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equipoise.sources.files import glob
+from equipoise.sources.files import MARK_SUCCESS, glob
 from equipoise.sources.landed import stream_arrivals
 from equipoise.streaming.base import StreamJob
 
+log = logging.getLogger(__name__)
+
 
 def catch_up(spark: SparkSession, job: StreamJob, landing: str, checkpoint: str) -> None:
     """Let ``job`` process the files that have landed since its checkpoint, and stop."""
-    job.start(stream_arrivals(spark, landing, job.source), checkpoint).awaitTermination()
+    query = job.start(stream_arrivals(spark, landing, job.source), checkpoint)
+    query.awaitTermination()
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        log.warning("%d rows landed too far out of order and were not counted", dropped)
 
 
 def time_slices(history: DataFrame, column: str, slices: int) -> list[DataFrame]:
@@ -37,5 +44,5 @@ def replay(job: StreamJob, deliveries: list[DataFrame], landing: str, checkpoint
     for number, rows in enumerate(deliveries):
         folder = f"{landing}/delivery-{number:05d}"
         if not glob(rows.sparkSession, f"{folder}/_SUCCESS"):
-            rows.write.mode("append").parquet(folder)
+            rows.write.option(MARK_SUCCESS, "true").parquet(folder, mode="append")
         catch_up(rows.sparkSession, job, landing, checkpoint)

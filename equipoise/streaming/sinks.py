@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equipoise.sources.files import MARK_SUCCESS, glob
+from equipoise.sources.files import glob, replacing
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.sources.scratch import materialize, short_lived_scratch
 
@@ -42,8 +42,9 @@ def upsert(rows: DataFrame, batch_id: int, table: PartitionedTable, merge: Merge
     touched = table.partitions_of(rows)
     if touched:
         merged = merge(table.read(touched).unionByName(rows))
-        writer = merged.withColumn("batch_id", F.lit(batch_id)).write.option(MARK_SUCCESS, "true")
-        writer.parquet(journal, mode="overwrite", partitionBy="batch_id")
+        replacing(merged.withColumn("batch_id", F.lit(batch_id))).parquet(
+            journal, partitionBy="batch_id"
+        )
         publish()
     return touched
 

@@ -50,7 +50,7 @@ class TickBars(StreamJob):
         self.max_delay = max_delay
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return trades.with_problem(without_repeats(stream), self.max_delay)
+        return trades.with_problem(without_repeats(stream, self.disorder), self.max_delay)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_sound = F.col("problem").isNull()

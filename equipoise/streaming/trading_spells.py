@@ -37,7 +37,7 @@ class TradingSpells(StreamJob):
         self.max_pause = max_pause
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_repeats(stream.drop("price", "conditions"))
+        return without_repeats(stream.drop("price", "conditions"), self.disorder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         merge = partial(whole_spells, keys=["ticker", "trade_date"], max_pause=self.max_pause)

@@ -139,6 +139,14 @@ def test_a_late_trade_joins_two_spells(spark, tmp_path, feed):
     assert [row[3:] for row in rows_of(job.spells())] == [(3, 2), (1, 1), (1, 1)]
 
 
+def test_a_file_far_out_of_order_is_not_lost_in_silence(spark, tmp_path, caplog):
+    job = TradingSpells(spark, str(tmp_path))
+    ticks = [trade(1, "15:00"), trade(2, "15:01"), trade(3, "10:00")]
+    deliveries = [frame(spark, [tick], job.source) for tick in ticks]
+    replay(job, deliveries, f"{tmp_path}/landing", f"{tmp_path}/checkpoint")
+    assert "1 rows landed too far out of order" in caplog.text
+
+
 def test_a_window_of_feed_health_grows_across_batches(spark, tmp_path, feed):
     job = feed(
         FeedHealth(spark, str(tmp_path)),
