@@ -13,6 +13,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A sum of squared deviations this far below the sum of squares is rounding noise.
 _CONSTANT_TOLERANCE = 1e-13
 
+# Set memberships are multiplied this many items at a time, to bound a task's memory.
+_ITEMS_AT_ONCE = 4096
+
 # Takes two blocks of tickers; gives a matrix of accepted pairs and named matrices of measures.
 Comparison = Callable[[pd.DataFrame, pd.DataFrame], tuple[np.ndarray, dict[str, np.ndarray]]]
 
@@ -40,19 +43,39 @@ def matching_pairs(tile: pd.DataFrame, compare: Comparison) -> pd.DataFrame:
     A tile on the diagonal holds a single block, whose tickers meet each other once and also
     meet themselves.
     """
-    left, right = tile[tile["is_left"]], tile[~tile["is_left"]]
-    is_diagonal = tile["left_block"].iloc[0] == tile["right_block"].iloc[0]
-    if is_diagonal:
-        right = left
-    elif left.empty or right.empty:
+    left, right = _blocks(tile)
+    if left.empty or right.empty:
         return pd.DataFrame()
     accepted, measures = compare(left, right)
-    cells = np.nonzero(np.triu(accepted) if is_diagonal else accepted)
+    cells = np.nonzero(np.triu(accepted) if left is right else accepted)
     one, other = left["ticker"].to_numpy()[cells[0]], right["ticker"].to_numpy()[cells[1]]
     tickers = {"ticker_a": np.minimum(one, other), "ticker_b": np.maximum(one, other)}
     return pd.DataFrame(tickers | {name: matrix[cells] for name, matrix in measures.items()})
 
 
+def closest_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
+    """For each ``url``, the ``other`` list of the facing block that overlaps it most.
+
+    Lists come with their ``size`` and the tickers ``held``. Gives the two lists' summed ``sizes``
+    and the number of tickers ``shared``. Ties go to the smaller url.
+    """
+    left, right = _blocks(tile.sort_values("url"))
+    if left.empty or right.empty:
+        return pd.DataFrame()
+    shared = _common_items(left["held"], right["held"])
+    if left is right:
+        np.fill_diagonal(shared, 0)
+
+    def closest(own: pd.DataFrame, facing: pd.DataFrame, counts: np.ndarray) -> pd.DataFrame:
+        sizes = np.add.outer(own["size"].to_numpy(), facing["size"].to_numpy())
+        best = np.arange(len(own)), (counts / (sizes - counts)).argmax(axis=1)
+        others = facing["url"].to_numpy()[best[1]]
+        return own[["url"]].assign(other=others, sizes=sizes[best], shared=counts[best])
+
+    found = pd.concat([closest(left, right, shared), closest(right, left, shared.T)])
+    return found[found["shared"] > 0]
+
+
 def pairwise_moments(left: pd.DataFrame, right: pd.DataFrame) -> dict[str, np.ndarray]:
     """Observations, covariance and correlation of two blocks of ``days`` and ``returns``.
 
@@ -95,3 +118,28 @@ def differing_bits(left: pd.Series, right: pd.Series) -> np.ndarray:
 
     x, y = signs(left), signs(right)
     return (x.shape[1] - x @ y.T) / 2
+
+
+def _blocks(tile: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The two blocks of a tile; on the diagonal they are one and the same."""
+    left = tile[tile["is_left"]]
+    is_diagonal = tile["left_block"].iloc[0] == tile["right_block"].iloc[0]
+    return left, left if is_diagonal else tile[~tile["is_left"]]
+
+
+def _common_items(left: pd.Series, right: pd.Series) -> np.ndarray:
+    """The sizes of the intersections between two blocks of sets."""
+    sides = [sets.reset_index(drop=True).explode() for sets in (left, right)]
+    in_both = pd.Index(sides[0].unique()).intersection(sides[1].unique())
+
+    def memberships(side: pd.Series, items: pd.Index) -> np.ndarray:
+        columns = items.get_indexer(side)
+        matrix = np.zeros((side.index[-1] + 1, len(items)), np.float32)
+        matrix[side.index[columns >= 0], columns[columns >= 0]] = 1
+        return matrix
+
+    counts = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(in_both), _ITEMS_AT_ONCE):
+        x, y = (memberships(side, in_both[start : start + _ITEMS_AT_ONCE]) for side in sides)
+        counts += (x @ y.T).astype(np.int64)
+    return counts

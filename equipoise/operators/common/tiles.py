@@ -10,18 +10,19 @@ from equipoise.operators.common.skew import salted_join
 BLOCK_SIZE = 1000
 
 
-def tiles(items: DataFrame, groups: Sequence[str], block_size: int = BLOCK_SIZE) -> GroupedData:
-    """Group tickers so that any two of the same group meet in exactly one tile.
+def tiles(
+    items: DataFrame, groups: Sequence[str], block_size: int = BLOCK_SIZE, item: str = "ticker"
+) -> GroupedData:
+    """Group ``items`` so that any two of the same group meet in exactly one tile.
 
-    A group is hashed into blocks of about ``block_size`` tickers, and each pair of blocks is a
-    tile. A task thus holds two blocks however large the group is, compares them by matrix
-    products, and emits only what it finds; see ``kernels.matching_pairs``. ``items`` is read
-    more than once.
+    A group is hashed by ``item`` into blocks of about ``block_size``, and each pair of blocks is
+    a tile. A task thus holds two blocks however large the group is, compares them by matrix
+    products, and emits only what it finds; see ``kernels``. ``items`` is read more than once.
     """
     sizes = items.groupBy(*groups).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    own, partner = F.pmod(F.xxhash64("ticker"), "blocks"), F.col("partner")
+    own, partner = F.pmod(F.xxhash64(item), "blocks"), F.col("partner")
     placed = (
-        salted_join(items, sizes, groups, "ticker", rows_per_task=block_size)
+        salted_join(items, sizes, groups, item, rows_per_task=block_size)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             *items.columns,

@@ -5,28 +5,42 @@ is in some tier have only tickers of that tier or above in common. Among lists t
 of those tickers, the shortest is therefore the best partner, or the second shortest for the
 shortest itself. So a ticker pairs its lists only with such champions, and one that is on a third
 of all lists adds two candidates to each of them. Agreement is told by a 128-bit fingerprint.
+
+Where lists hold many different mixes of popular tickers, even the champions are too many to pair.
+The lists of such a crowded ticker are compared block by block instead, keeping only the best.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from equipoise.operators.common.kernels import closest_in_tile
 from equipoise.operators.common.ranking import top_rows
-from equipoise.operators.common.skew import salted_join
+from equipoise.operators.common.skew import hot_keys, salted_join
+from equipoise.operators.common.tiles import BLOCK_SIZE, tiles
 from equipoise.sources.scratch import materialize
 
 _FINGERPRINT = ("hash_1", "hash_2")
-_LISTS_PER_TASK = 50_000
+_LISTS_PER_TASK = 10_000
 
 
-def nearest_lists(lists: DataFrame, tier_base: int = 4) -> DataFrame:
+def nearest_lists(
+    lists: DataFrame, tier_base: int = 4, max_champions: int = 100, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Per ``url``: the ``closest_url`` by Jaccard ``similarity``, and the tickers ``shared``.
 
     ``lists`` has distinct urls and tickers, and each list's ``size``. Ties go to the smaller url,
-    and a list that overlaps no other gets a null url and zeros.
+    and a list that overlaps no other gets a null url and zeros. The other parameters decide only
+    how the work is done.
     """
     lists = materialize(lists.select("url", "size", "ticker"), "lists")
     entries = materialize(_shared_entries(lists, tier_base), "entries")
-    overlaps = _overlaps(materialize(_candidates(entries), "candidates"), entries)
+    offers = materialize(_champions_by_ticker(entries), "champions")
+    crowded = hot_keys(offers, ["ticker"], max_champions)
+    if crowded is None:
+        overlaps = _paired_overlaps(entries, offers)
+    else:
+        paired = _paired_overlaps(entries, offers.join(crowded, "ticker", "left_anti"))
+        overlaps = paired.unionByName(_tiled_overlaps(entries, crowded, block_size))
 
     similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
     match = F.struct(F.col("other").alias("closest_url"), "shared", similarity.alias("similarity"))
@@ -47,8 +61,8 @@ def _shared_entries(lists: DataFrame, tier_base: int) -> DataFrame:
     return salted_join(lists, tiers, ["ticker"], "url")
 
 
-def _candidates(entries: DataFrame) -> DataFrame:
-    """Each ``url`` with every ``other`` champion that it meets, and the two lists' sizes."""
+def _champions_by_ticker(entries: DataFrame) -> DataFrame:
+    """For each ``ticker``, the champions that hold it, as ``other`` and ``other_size``."""
     tier_and_above = Window.partitionBy("url").orderBy(F.desc("tier"))
     profiles = (
         entries.groupBy("url", "size", "tier")
@@ -56,28 +70,27 @@ def _candidates(entries: DataFrame) -> DataFrame:
         .withColumns({name: F.bit_xor(name).over(tier_and_above) for name in _FINGERPRINT})
     )
     champions = top_rows(profiles, ["tier", *_FINGERPRINT], [F.asc("size"), F.asc("url")], 2)
-    offers = entries.join(champions, ["url", "tier"], "left_semi").select(
+    return entries.join(champions, ["url", "tier"], "left_semi").select(
         "ticker", F.col("url").alias("other"), F.col("size").alias("other_size")
     )
-    return (
-        salted_join(entries, offers, ["ticker"], "url", rows_per_task=_LISTS_PER_TASK)
-        .where(F.col("url") != F.col("other"))
-        .select("url", "size", "other", "other_size")
-        .distinct()
-    )
 
 
-def _overlaps(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    """Count each pair's ``shared`` tickers by looking the shorter list up in the longer."""
+def _paired_overlaps(entries: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each ``url`` with every ``other`` champion it meets, their ``sizes`` and what is ``shared``.
+
+    The tickers of the shorter list are looked up in the longer, so a huge list is never expanded.
+    """
     url, other = F.col("url"), F.col("other")
     is_shorter = F.col("size") <= F.col("other_size")
-    pairs = candidates.select(
+    met = salted_join(entries, offers, ["ticker"], "url", rows_per_task=_LISTS_PER_TASK)
+    pairs = met.where(url != other).select(
         url,
         other,
         (F.col("size") + F.col("other_size")).alias("sizes"),
         F.when(is_shorter, url).otherwise(other).alias("shorter"),
         F.when(is_shorter, other).otherwise(url).alias("longer"),
     )
+    pairs = materialize(pairs.distinct(), "pairs")
     tickers = entries.select(url.alias("shorter"), "ticker")
     return (
         salted_join(pairs, tickers, ["shorter"], "longer", rows_per_task=_LISTS_PER_TASK)
@@ -85,3 +98,17 @@ def _overlaps(candidates: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy("url", "other", "sizes")
         .agg(F.count("*").alias("shared"))
     )
+
+
+def _tiled_overlaps(entries: DataFrame, crowded: DataFrame, block_size: int) -> DataFrame:
+    """The same columns for the lists of each ``crowded`` ticker, with one partner per block."""
+    crowded_ticker = F.when(F.isnotnull("ways"), F.col("ticker"))
+    holders = (
+        entries.join(crowded, "ticker", "left")
+        .groupBy("url", "size")
+        .agg(F.collect_list("ticker").alias("held"), F.collect_list(crowded_ticker).alias("crowds"))
+        .select("url", "size", "held", F.explode("crowds").alias("crowd"))
+    )
+    return tiles(materialize(holders, "holders"), ["crowd"], block_size, item="url").applyInPandas(
+        closest_in_tile, "url string, other string, sizes int, shared bigint"
+    )

@@ -31,8 +31,8 @@ def assert_finds_nearly_all(found_pairs, expected: dict):
     assert len(found) >= 0.95 * len(expected) > 0
 
 
-@pytest.mark.parametrize("tier_base", [2, 4])
-def test_the_closest_list_is_exact_despite_popular_tickers(spark, tier_base):
+@pytest.mark.parametrize(("tier_base", "max_champions"), [(2, 1000), (4, 1000), (4, 8)])
+def test_the_closest_list_is_exact_despite_popular_tickers(spark, tier_base, max_champions):
     rng = random.Random(tier_base)
     tickers, popularity = range(120), [1 / rank for rank in range(1, 121)]
     lists = {
@@ -48,7 +48,8 @@ def test_the_closest_list_is_exact_despite_popular_tickers(spark, tier_base):
         return max(overlapping, key=lambda match: match[2], default=(None, 0, 0))
 
     rows = [(url, len(held), str(ticker)) for url, held in lists.items() for ticker in held]
-    nearest = nearest_lists(frame(spark, rows, "url string, size int, ticker string"), tier_base)
+    entries = frame(spark, rows, "url string, size int, ticker string")
+    nearest = nearest_lists(entries, tier_base, max_champions, block_size=10)
     assert rows_of(nearest) == [(url, *closest(url)) for url in sorted(lists)]
 
 
