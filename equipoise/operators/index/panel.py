@@ -48,6 +48,13 @@ def usable(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col("market_cap").isNotNull())
 
 
+def unusable(quotes: DataFrame) -> DataFrame:
+    """The other quotes, each with its ``problem``."""
+    problem = F.when(F.isnull("shares_outstanding"), "no_shares").otherwise("no_close")
+    left_out = quotes.where(F.col("market_cap").isNull())
+    return left_out.select("trade_date", "ticker", problem.alias("problem"))
+
+
 def panel_rows(carried: DataFrame) -> DataFrame:
     """The panel, from quotes that have been laid over the calendar."""
     return usable(carried).select("date", "ticker", "close", "shares_outstanding", "market_cap")

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from equipoise.calendars import Calendar, DateArgument
 from equipoise.operators.common.frames import stacked
 from equipoise.operators.index import reports
-from equipoise.operators.index.carry import on_calendar, within_lookback
+from equipoise.operators.index.carry import carried_forward, supplying_days, within_lookback
 from equipoise.operators.index.levels import daily_growth, growth_beside, index_levels
 from equipoise.operators.index.members import largest, stored_moves
-from equipoise.operators.index.panel import panel_rows, stock_quotes
+from equipoise.operators.index.panel import panel_rows, stock_quotes, unusable
 from equipoise.plans.market import Market
 from equipoise.scope import Scope
 from equipoise.sources.outputs import concurrently
@@ -68,14 +68,18 @@ def given_or_loaded(
 def load_panel(store: IndexStore, closes: DataFrame, stocks: DataFrame, scope: Scope) -> None:
     """Append the missing dates to ``stocks_base``, reading only the bars in their lookback.
 
+    Those of the bars that give no market cap are listed in ``unusable_quotes``.
+
     Raises:
         LookbackExhausted: If any of them has no trading day. Nothing is written then.
     """
 
     def panel(dates: Calendar) -> DataFrame:
         needed = scope.over(dates)
-        quotes = stock_quotes(within_lookback(closes, needed), stocks)
-        return panel_rows(on_calendar(quotes, needed))
+        quotes = materialize(stock_quotes(within_lookback(closes, needed), stocks), "quotes")
+        days = supplying_days(quotes, needed)
+        store.problems.write("unusable_quotes", unusable(quotes))
+        return panel_rows(carried_forward(quotes, days))
 
     with short_lived_scratch():
         missing = store.stocks_base.fill(scope.dates, panel)

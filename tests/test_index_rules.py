@@ -51,6 +51,15 @@ def test_the_weekend_is_filled_but_a_single_missing_price_is_not(week):
     assert [count for _, count in rows_of(counts)] == [3, 3, 3, 3, 2, 4]
 
 
+def test_what_is_left_out_of_the_panel_is_listed_with_the_reason(spark, week):
+    left_out = spark.read.parquet(week.problems.path("unusable_quotes"))
+    assert rows_of(left_out.groupBy("ticker", "problem").count()) == [
+        ("BBB", "no_close", 1),
+        ("DDD", "no_close", 3),
+        ("EEE", "no_shares", 4),
+    ]
+
+
 def test_an_entrant_counts_at_once_unless_it_has_no_close_of_yesterday(week):
     values = [value for _, value in rows_of(week.levels())]
     assert values == [100, 107.5, 107.5, 107.5, 104.81, 115.29]
