@@ -33,9 +33,10 @@ def json_object(text: Column, keys: Sequence[str]) -> Column:
     return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), sole_object)[0]
 
 
-def json_member(value: Column, key: str) -> Column:
-    """The variant under ``key``; null if ``value`` is not an object or lacks the key."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
+def json_nested(text: Column, outer: str, inner: str) -> Column:
+    """The variant under ``inner`` in the object under ``outer`` of valid JSON; null if none."""
+    schema = StructType().add(outer, StructType().add(inner, VariantType()))
+    return F.from_json(text, schema)[outer][inner]
 
 
 def json_number(value: Column) -> Column:

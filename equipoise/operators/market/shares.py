@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.functions.arrays import evaluated_once
-from equipoise.functions.json import json_member, json_number, json_object, json_string
+from equipoise.functions.json import json_nested, json_number, json_object, json_string
 from equipoise.operators.common.frames import stacked
 from equipoise.operators.common.sequences import in_sequence
 from equipoise.operators.common.skew import salted_join
@@ -17,12 +17,12 @@ FREE_FLOAT_KEY = "floatPercent"
 
 def company_facts(payloads: DataFrame) -> DataFrame:
     """Add each answer's ``status`` and its typed facts, which are null unless it is ``ok``."""
-    answers = _decoded(payloads, "longName", "address", SHARES_KEY, "fullTimeEmployees")
-    answer = F.col("answer")
+    answers = _decoded(payloads, "longName", SHARES_KEY, "fullTimeEmployees")
+    answer, valid_text = F.col("answer"), F.when(F.col("status") == "ok", F.col("payload"))
     return answers.withColumns(
         {
             "long_name": json_string(answer["longName"]),
-            "city": json_string(json_member(answer["address"], "city")),
+            "city": json_string(json_nested(valid_text, "address", "city")),
             "shares_outstanding": json_number(answer[SHARES_KEY]),
             "employees": json_number(answer["fullTimeEmployees"]),
         }
@@ -109,7 +109,7 @@ def large_share_changes(known: DataFrame, lookups: DataFrame, one_part_in: int =
     """Good lookups whose count moved by more than one part in twenty, or as many as given.
 
     ``known`` holds each ticker's last good lookup so far. Lookups up to that one have been
-    judged already and give no row.
+    compared already and give no row.
     """
     history = good_lookups(known).unionByName(good_lookups(lookups)).distinct()
     before, after = F.col("previous.shares_outstanding"), F.col("shares_outstanding")

@@ -114,7 +114,7 @@ def shares_cache_merge(
     cache = PartitionedTable(spark, path, SHARES_CACHE, "bucket")
     lookups = Market(spark, data_dir).lookups.withColumn("month", month_of(F.col("fetched_at")))
     lookups = materialize(lookups.distinct(), "lookups")
-    if cache.exists():
+    if cache.stored_partitions():
         lookups = materialize(shares.unseen_lookups(lookups, cache.read()), "lookups")
 
     updates = materialize(shares.cache_updates(lookups, "month"), "updates", partition_by="month")
@@ -173,16 +173,19 @@ def price_unpivot(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 def price_merge(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Upsert the bulk downloads into the table ``closes``; a later fetch replaces an earlier one.
 
-    A missing table is started from the daily bars. Only the dates that the downloads touch are
-    read and rewritten, and merging the same downloads again changes nothing.
+    Dates that the table lacks are first filled from the daily bars, which also repairs a run that
+    died while writing. Only the dates that the downloads touch are then read and rewritten, and
+    merging the same downloads again changes nothing.
 
     Returns:
         One row per ``trade_date`` and ``ticker`` of the merged table, with ``close``,
         ``fetched_at`` and this run's ``action``: inserted, updated or kept.
     """
     table = PartitionedTable(spark, Outputs(spark, out_dir).path("closes"), CLOSES, "trade_date")
-    if not table.exists():
-        table.overwrite_partitions(without_nan(latest_bars(Market(spark, data_dir).bars)))
+    bars, stored = Market(spark, data_dir).bars, map(parse_date, table.stored_partitions())
+    if lacking := Calendar.of(bars, "trade_date") - stored:
+        current = without_nan(latest_bars(bars))
+        table.overwrite_partitions(current.where(lacking.covers("trade_date")))
 
     closes = downloads.unpivot_closes(read_landed(spark, data_dir, "price_files"))
     incoming = materialize(downloads.newest_closes(closes), "incoming")

@@ -22,9 +22,9 @@ class PartitionedTable:
         self.partition_by = partition_by
         self.columns = StructType.fromDDL(schema).names
 
-    def exists(self) -> bool:
-        """Whether any row has been written."""
-        return bool(self._folders())
+    def stored_partitions(self) -> set[str]:
+        """The values of the first partition column that have rows, as text."""
+        return set(map(partition_value, self._folders()))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All stored rows, or those under the given values of the first partition column."""

@@ -94,6 +94,13 @@ def test_a_damaged_answer_is_malformed_unless_a_strict_parser_accepts_it(spark):
     assert dict(statuses) == {text: status(text) for text in texts}
 
 
+def test_a_strange_address_costs_at_most_the_city(spark):
+    cities = {'{"city": "A", "city": "B"}': "B", '[{"city": "A"}]': None, '"A"': None, "{}": None}
+    answers = [lookup(address, f'7, "address": {address}') for address in cities]
+    facts = shares.company_facts(frame(spark, answers, "share_payloads"))
+    assert dict(rows_of(facts.where("shares_outstanding = 7"), "ticker", "city")) == cities
+
+
 def test_only_a_sensible_percentage_reduces_the_free_float(spark):
     percents = {"HALF": 50, "NONE": 0, "OVER": 140, "TEXT": '"50"'}
     answers = [lookup(ticker, f'10, "floatPercent": {p}') for ticker, p in percents.items()]

@@ -126,7 +126,7 @@ def test_awkward_rows_still_get_a_usable_prediction(spark, awkward_market):
     assert predicted["forecast"].to_pandas().between(0, 1).all()
 
 
-def test_a_close_is_judged_only_by_what_had_been_fetched_before(spark, awkward_market):
+def test_a_close_is_scored_only_by_what_had_been_fetched_before(spark, awkward_market):
     bars = Market(spark, awkward_market).bars
     known = bars.where(F.col("fetched_at") < clock_time(moment("07-10 00:00")))
     then, now = (bad_closes.first_fetch_examples(rows).drop("is_wrong") for rows in (known, bars))
