@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -137,7 +137,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
     example = default[0] if is_list else default
     parser.add_argument(
         f"--{name.replace('_', '-')}",
-        type=type(example) if isinstance(example, int | float) else str,
+        type={int: int, float: float, date: parse_date}.get(type(example), str),
         nargs="+" if is_list else None,
         default=default,
         help="default: %(default)s",

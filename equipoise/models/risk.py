@@ -20,13 +20,16 @@ _MAX_MOVE = 0.3
 
 
 def sized_returns(closes: DataFrame, actions: DataFrame, shares: DataFrame) -> DataFrame:
-    """Each clipped total return as ``move``, with the ``log_cap`` at the close it starts from."""
+    """Each clipped total return as ``move``, with the ``log_cap`` at the close it starts from.
+
+    ``shares`` has one count above zero per ticker, in today's shares.
+    """
     splits_since = F.col("split_factor") * F.col("factor")
     cap = F.col("previous_close") / splits_since * F.col("shares_outstanding")
     move = F.greatest(F.lit(-_MAX_MOVE), F.least("total_return", F.lit(_MAX_MOVE)))
     return (
         with_split_factor(returns_with_actions(closes, actions), actions)
-        .join(shares.where(F.col("shares_outstanding") > 0), "ticker")
+        .join(shares, "ticker")
         .select("ticker", "trade_date", move.alias("move"), F.log(cap).alias("log_cap"))
     )
 

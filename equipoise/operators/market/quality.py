@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.functions.numbers import finite_or_null
+from equipoise.functions.numbers import finite_or_null, is_finite
 from equipoise.operators.common.days import numbered_days
 from equipoise.operators.common.sequences import in_sequence
 from equipoise.operators.market.bars import BAR_KEY, PRICES, finite, without_nan
+from equipoise.operators.market.universe import price_source_spelling
 
 
 def with_faults(bars: DataFrame) -> DataFrame:
@@ -93,6 +94,28 @@ def frozen_quotes(closes: DataFrame, min_bars: int) -> DataFrame:
     )
 
 
+def stray_spellings(closes: DataFrame, universe: DataFrame) -> DataFrame:
+    """The tickers that are not in standard spelling, and what repairing each would bring.
+
+    ``closes`` is read twice.
+    """
+    standard = price_source_spelling(F.upper(F.trim("ticker")))
+    as_standard = F.col("ticker").alias("standard_ticker")
+    priced = finite(closes).select("trade_date", as_standard, F.lit(True).alias("is_priced"))
+    is_recoverable = is_finite(F.col("close")) & F.isnull("is_priced")
+    eligible = universe.select(as_standard, F.lit(True).alias("is_eligible"))
+    return (
+        closes.withColumn("standard_ticker", standard)
+        .where(F.col("ticker") != F.col("standard_ticker"))
+        .join(priced, ["trade_date", "standard_ticker"], "left")
+        .groupBy("ticker", "standard_ticker")
+        .agg(F.count("*").alias("days"), F.count_if(is_recoverable).alias("recoverable_days"))
+        .join(eligible, "standard_ticker", "left")
+        .fillna(False)
+        .select("ticker", "standard_ticker", "days", "recoverable_days", "is_eligible")
+    )
+
+
 def outlying_returns(returns: DataFrame, max_score: float, min_returns: int) -> DataFrame:
     """Returns more than ``max_score`` median absolute deviations from their ticker's median."""
     ticker = Window.partitionBy("ticker")

@@ -6,6 +6,7 @@ write how well they did to ``held_out_quality``.
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from equipoise.operators.index.members import index_returns, rows_of_members
 from equipoise.operators.index.panel import classified
 from equipoise.operators.market.cleaning import in_full_sessions, trusted_closes
 from equipoise.operators.market.quality import gaps
-from equipoise.operators.market.shares import current_shares
+from equipoise.operators.market.shares import latest_lookups
 from equipoise.operators.stats import sketches, tickers
 from equipoise.operators.stats.correlation import similar_pairs
 from equipoise.operators.stats.vectors import unit_vectors
@@ -121,7 +122,7 @@ def membership_forecast(
     spark: SparkSession,
     data_dir: str,
     *,
-    holdout_from: DateArgument = "2024-09-01",
+    holdout_from: DateArgument = date(2024, 9, 1),
     out_dir: str | None = None,
     scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
@@ -140,7 +141,7 @@ def bad_close_model(
     spark: SparkSession,
     data_dir: str,
     *,
-    holdout_from: DateArgument = "2024-09-01",
+    holdout_from: DateArgument = date(2024, 9, 1),
     out_dir: str | None = None,
 ) -> DataFrame:
     """Estimate on arrival the chance that a close will be corrected by more than a tenth.
@@ -160,7 +161,7 @@ def volatility_forecast(
     spark: SparkSession,
     data_dir: str,
     *,
-    holdout_from: DateArgument = "2024-10-01",
+    holdout_from: DateArgument = date(2024, 10, 1),
     out_dir: str | None = None,
 ) -> DataFrame:
     """Forecast the standard deviation of each stock's daily returns a month ahead.
@@ -220,7 +221,8 @@ def factor_risk_model(
     """
     market, outputs = Market(spark, data_dir, scope), Outputs(spark, out_dir)
     closes, _ = in_full_sessions(trusted_closes(market.bars))
-    observations = risk.sized_returns(closes, market.actions, current_shares(market.lookups))
+    last_known_shares = latest_lookups(market.lookups.where(F.col("shares_outstanding") > 0))
+    observations = risk.sized_returns(closes, market.actions, last_known_shares)
     observations = materialize(classified(observations, market.listings, "sector"), "observations")
     fits = materialize(risk.daily_fits(observations), "fits")
     factors = outputs.write("factor_returns", risk.factor_returns(fits))

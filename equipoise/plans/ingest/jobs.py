@@ -1,5 +1,6 @@
 """Jobs that decode landed data, and set aside what cannot be used."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,8 +131,8 @@ def price_scan(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: DateArgument = "2024-04-01",
-    end: DateArgument = "2024-07-01",
+    start: DateArgument = date(2024, 4, 1),
+    end: DateArgument = date(2024, 7, 1),
     out_dir: str | None = None,
 ) -> DataFrame:
     """Land the bars as CSV by month, and read the universe's from ``start`` to before ``end``.

@@ -71,6 +71,17 @@ def stale_prices(spark: SparkSession, data_dir: str, *, min_bars: int = 5) -> Da
     return quality.frozen_quotes(Market(spark, data_dir).closes, min_bars)
 
 
+def misspelled_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find bars delivered in lower case, with dots or with stray blanks, which match no list.
+
+    Returns:
+        One row per such ``ticker``: its ``standard_ticker``, the ``days`` with a bar, the
+        ``recoverable_days`` on which only it has a close, and whether the stock ``is_eligible``.
+    """
+    market = Market(spark, data_dir)
+    return quality.stray_spellings(market.closes, market.universe)
+
+
 def price_outliers(
     spark: SparkSession, data_dir: str, *, max_score: float = 12.0, min_returns: int = 20
 ) -> DataFrame:

@@ -93,7 +93,7 @@ def upsert_by_date(
     spark: SparkSession,
     data_dir: str,
     *,
-    restate_from: DateArgument = "2024-04-01",
+    restate_from: DateArgument = date(2024, 4, 1),
     store_dir: str | None = None,
     rehearse_from: DateArgument = HALF_YEAR_END,
     scope: Scope = DEFAULT_SCOPE,

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from equipoise.catalog import JOBS
@@ -35,9 +37,15 @@ def test_an_exhausted_lookback_is_an_error_message_and_an_exit_code(data_dir, tm
     assert "[2024-01-13..2024-01-14]" in caplog.text
 
 
-def test_an_invalid_date_is_refused_before_spark_starts():
+@pytest.mark.parametrize("command", ["update data store", "run index_values data --start"])
+def test_an_invalid_date_is_refused_before_spark_starts(command):
     with pytest.raises(SystemExit, match="2"):
-        main(["update", "data", "store", "2024-13-01"])
+        main([*command.split(), "2024-13-01"])
+
+
+def test_the_readme_lists_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"- `{name}`:" not in readme] == []
 
 
 @pytest.mark.parametrize("name", JOBS)
