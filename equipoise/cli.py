@@ -30,6 +30,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except LookbackExhausted as error:
         log.error("%s", error)
         return 1
+    if options.sort:
+        result = result.orderBy(*options.sort)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -76,6 +78,7 @@ def _scope(options: argparse.Namespace) -> Scope:
 def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    output.add_argument("--sort", nargs="+", metavar="COLUMN", help="order the result")
     output.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
 
     parser = argparse.ArgumentParser(prog="equipoise", description=__doc__)

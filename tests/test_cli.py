@@ -1,5 +1,6 @@
 """The command line."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -19,8 +20,8 @@ def test_a_store_can_be_updated_and_then_queried(data_dir, tmp_path, capsys):
     store_dir = f"{tmp_path}/store"
     assert main(["update", data_dir, store_dir, "2024-01-02", "2024-01-03", "--top-n", "1"]) == 0
     capsys.readouterr()
-    assert main(["sql", store_dir, "SELECT max(value) FROM index_values"]) == 0
-    assert "120.0" in capsys.readouterr().out
+    assert main(["sql", store_dir, "SELECT -value AS v FROM index_values", "--sort", "v"]) == 0
+    assert re.findall(r"-\d+\.0", capsys.readouterr().out) == ["-120.0", "-100.0"]
 
 
 def test_a_job_takes_its_parameters_and_scope_from_options(spark, data_dir, tmp_path):
