@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from equipoise.calendars import Calendar
 from equipoise.scope import Scope
+from equipoise.sources.landed import stream_arrivals
 from equipoise.sources.store import IndexStore
 from equipoise.streaming import jobs
 from equipoise.streaming.current_bars import CurrentBars
@@ -183,6 +184,22 @@ def test_a_late_trade_revises_the_published_marks(spark, tmp_path, feed):
     assert marks == [(200, 0), (210, 1)] + [(230, 2)] * 11
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    job, landing = TickBars(spark, str(tmp_path)), f"{tmp_path}/landing"
+    frame(spark, [trade(1, "10:00")], job.source).write.parquet(landing)
+    stream = stream_arrivals(spark, landing, job.source)
+    query = job.start(stream, f"{tmp_path}/checkpoint", every="1 second")
+    try:
+        query.processAllAvailable()
+        frame(spark, [trade(2, "10:01")], job.source).write.parquet(landing, mode="append")
+        # The first wait may end on a poll that began before the file had landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.bars.read(), "trades") == [(2,)]
+
+
 def test_a_job_follows_a_given_landing_folder_from_run_to_run(spark, tmp_path):
     landing = f"{tmp_path}/landing"
     for rows in ([bar("03-01", "A", 10)], [bar("03-04", "A", 11)]):
