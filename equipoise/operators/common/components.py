@@ -18,8 +18,8 @@ def connected_components(
 
     In each pass every node merges into its neighbour of least hash. That shrinks the graph by a
     constant factor, so even a long chain takes a logarithmic number of passes. Once a count
-    shows that the remaining edges fit a task, union-find finishes them. Nodes are strings, and
-    the result is materialized.
+    shows that the remaining edges fit a task, union-find finishes them. Nodes are strings or
+    whole numbers, and the result is materialized.
     """
     edges = materialize(_undirected(links, source, target), "edges")
     merges = []
@@ -69,4 +69,5 @@ def _union_find(edges: DataFrame) -> DataFrame:
             graph = pd.concat(batches)
             yield smallest_linked(graph["a"], graph["b"])
 
-    return edges.coalesce(1).mapInPandas(label, "node string, component string")
+    kind = edges.schema["a"].dataType.simpleString()
+    return edges.coalesce(1).mapInPandas(label, f"node {kind}, component {kind}")

@@ -23,3 +23,11 @@ def stacked(*frames: DataFrame) -> DataFrame:
     single shuffle.
     """
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while stem in taken:
+        stem += "_"
+    return stem

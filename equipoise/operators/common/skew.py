@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equipoise.operators.common.frames import spare_name
+
 ROWS_PER_TASK = 100_000
 
 _MAX_HOT_KEYS = 10_000
@@ -46,10 +48,11 @@ def salted_join(
     if hot is None:
         return skewed.join(other, keys, how)
 
-    ways = F.coalesce("ways", F.lit(1))
+    count, salt = (spare_name(stem, skewed, other) for stem in ("ways", "salt"))
+    hot, ways = hot.withColumnRenamed("ways", count), F.coalesce(count, F.lit(1))
     own_salt = F.pmod(F.xxhash64(F.lit("salt"), spread_by), ways)
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    split = skewed.join(hot, keys, "left").withColumn("salt", own_salt).drop("ways")
-    copied = other.join(hot, keys, "left").withColumn("salt", every_salt).drop("ways")
+    split = skewed.join(hot, keys, "left").withColumn(salt, own_salt).drop(count)
+    copied = other.join(hot, keys, "left").withColumn(salt, every_salt).drop(count)
     # Spark does not count the copies when it sizes a broadcast, so it must not attempt one.
-    return split.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+    return split.join(copied.hint("merge"), [*keys, salt], how).drop(salt)
