@@ -24,7 +24,6 @@ _BATCH = 4096
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # A row's first steps are as cautious as if it had been visited this often already.
 _PRIOR_VISITS = 100
-_LEARNING_RATE = 2.0
 
 
 def class_priors(leaf_masses: np.ndarray) -> list[np.ndarray]:
@@ -82,7 +81,7 @@ def descend(
     """
     batches = -(-len(leaves) // _BATCH)
     # Seen as complex numbers, two weights are added by each step of the scatter.
-    pairs, columns = weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
+    pairs = weights.view(np.complex64).ravel()
     for first in range(batches):
         # Strides mix the documents of a chunk in every batch.
         histories, targets = features[:, first::batches].copy(), leaves[first::batches].copy()
@@ -90,13 +89,14 @@ def descend(
             rows, odds, totals, taken = _softmax(weights, priors, level, histories, targets)
             errors = odds / -totals[:, None]
             errors.ravel()[taken] += 1
-            before = visits[rows]
-            np.add.at(visits, rows.ravel(), 1.0)
-            caution = np.sqrt(before + _PRIOR_VISITS) / _LEARNING_RATE + visits[rows] - before
-            for own_rows, steps in zip(rows, (1 / caution).astype(np.float32)):
-                cells = own_rows[:, None] * len(columns) + columns
-                changes = errors * steps[:, None]
-                np.add.at(pairs, cells.ravel(), changes.view(np.complex64).ravel())
+            before = visits.take(rows)
+            np.add.at(visits, rows.ravel(), np.ones(rows.size))
+            caution = np.sqrt(before + _PRIOR_VISITS) + visits.take(rows) - before
+            steps = (1 / caution).astype(np.complex64)
+            by_column = np.ascontiguousarray(errors.view(np.complex64).T)
+            cells = rows.ravel() * len(by_column)
+            for column, own_errors in enumerate(by_column):
+                np.add.at(pairs[column:], cells, (steps * own_errors).ravel())
 
 
 def _softmax(
@@ -111,7 +111,8 @@ def _softmax(
     Each kind of feature has a region of the table for each level, so that the many rare
     trigrams cannot blur the few strong features.
     """
-    classes, branches = np.divmod(leaves // BRANCHES ** (LEVELS - 1 - level), BRANCHES)
+    reached = leaves // BRANCHES ** (LEVELS - 1 - level)
+    classes, branches = reached // BRANCHES, reached & (BRANCHES - 1)
     region = len(weights) // (LEVELS * _FEATURES)
     regions = (level * _FEATURES + np.arange(_FEATURES)[:, None]) * region
     rows = ((features + classes) & (region - 1)) + regions

@@ -66,7 +66,7 @@ def pack_by_retrieval(
     ``ids`` as little-endian unsigned 32-bit numbers. The result does not depend on partitioning.
 
     A null or empty text is ``end_id`` alone, and a long one spans several windows. Ties, also at
-    a score of zero, go to the smaller ``doc_id``, null last. Repeated rows are packed as often as
+    a score of zero, go to the smaller ``doc_id``, null first. Repeated rows are packed as often as
     they occur and next to each other, so deduplicate first. Other columns are ignored, and an
     empty table gives no pieces.
     """
