@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from equipoise.llm.tables import whole_text
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 4 << 20
 
 _SUM_BLOCKS = 64
 

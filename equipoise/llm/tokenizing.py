@@ -1,6 +1,7 @@
 """Token ids from public vocabularies, at the cost of encoding each distinct word once."""
 
 import os
+import re
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -16,10 +17,13 @@ _CACHE_BYTES = 48 << 20
 _PIECES_AT_ONCE = 4096
 
 _BLANKS = b" \n"
-_STOPS = b".,"
 # The bytes with which white space beyond ASCII can begin in UTF-8.
 _WIDE_BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
-_PROBE = "It's a probe, of  Cuts.\nNext:\n\nline. \n é,b.c 12 ü\u00a0 x.\n"
+# Latin, Greek and Cyrillic letters, none of which combines with its neighbours.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_PROBE = "It's a probe, of  Cuts.\nNext:\n\nline. \n é,b.c 12 ü\u00a0 x camelCase ΟΔΟΣ Éa.\n"
+
+Encode = Callable[[list[str]], list[list[int]]]
 
 
 def vocabulary_file(name: str) -> bytes:
@@ -34,9 +38,7 @@ def vocabulary_file(name: str) -> bytes:
 class CachedEncoder:
     """Maps distinct strings to lists of numbers, and remembers a bounded amount of its answers."""
 
-    def __init__(
-        self, encode: Callable[[list[str]], list[list[int]]], capacity: int = _CACHE_BYTES
-    ):
+    def __init__(self, encode: Encode, capacity: int = _CACHE_BYTES):
         self._encode, self._capacity = encode, capacity
         self._known = pa.array([], pa.string())
         self._answers = pa.array([], pa.list_(pa.int32()))
@@ -89,8 +91,10 @@ class TextEncoder:
             return [row.ids for row in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
         self.size = tokenizer.get_vocab_size()
-        self._lookup, self._cuts_words = CachedEncoder(encode), True
-        self._cuts_words = [self(pa.array([_PROBE]), 0)[0][:-1].tolist()] == encode([_PROBE])
+        self._lookup, self._cuts_words = CachedEncoder(_piece_encoder(tokenizer, encode)), True
+        probe = " ".join([_PROBE, *map(str, tokenizer.get_added_tokens_decoder().values())])
+        if [self(pa.array([probe]), 0)[0][:-1].tolist()] != encode([probe]):
+            self._lookup, self._cuts_words = CachedEncoder(encode), False
 
     def id_type(self, end_id: int) -> np.dtype:
         """The narrowest little-endian type that holds every id."""
@@ -110,8 +114,38 @@ class TextEncoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
+def _piece_encoder(tokenizer: Tokenizer, encode: Encode) -> Encode:
+    """Like ``encode``, but hands plain words straight to the tokenizer's model.
+
+    Normalising and splitting cost three times as much as merging, and all they do to a run of
+    letters is to spell each one differently. That spelling is read off the tokenizer once.
+    """
+
+    def split(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if not tokenizer.pre_tokenizer:
+        return encode
+    trials = {symbol: split(f"{symbol}a") for symbol in [*_LETTERS, *_BLANKS.decode()]}
+    spelling = {symbol: pieces[0][:-1] for symbol, pieces in trials.items() if len(pieces) == 1}
+    letters, table = "".join(filter(str.isalpha, spelling)), str.maketrans(spelling)
+    is_plain = re.compile(f"[{''.join(spelling)}]?[{letters}]+").fullmatch
+    merge = tokenizer.model.tokenize
+
+    def encode_pieces(pieces: list[str]) -> list[list[int]]:
+        return [
+            [token.id for token in merge(piece.translate(table))]
+            if is_plain(piece)
+            else encode([piece])[0]
+            for piece in pieces
+        ]
+
+    return encode_pieces
+
+
 def _word_boundaries(data: np.ndarray) -> np.ndarray:
-    """Marks the last blank before a word, and a full stop or comma after an ASCII letter."""
+    """Marks the last blank before a word, and the signs from ! to / after a Latin-1 letter."""
 
     def among(values: np.ndarray, wanted: bytes) -> np.ndarray:
         return np.logical_or.reduce([values == byte for byte in wanted])
@@ -119,5 +153,8 @@ def _word_boundaries(data: np.ndarray) -> np.ndarray:
     here, after = data[:-1], data[1:]
     marks = np.zeros(len(data) + 1, bool)
     marks[:-2] = among(here, _BLANKS) & (after > ord(" ")) & ~among(after, _WIDE_BLANK_LEADS)
-    marks[1:-1] |= ((here | 0x20) - ord("a") < 26) & among(after, _STOPS)
+    signs = np.flatnonzero(data[2:] - ord("!") <= ord("/") - ord("!")) + 2
+    last, lead = data[signs - 1], data[signs - 2]
+    is_accented = (lead == 0xC3) & ~among(last, "×÷".encode())
+    marks[signs[((last | 0x20) - ord("a") < 26) | is_accented]] = True
     return marks

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from equipoise.llm.tasks import CHUNK_BYTES, chunks
 from equipoise.llm.tokenizing import CachedEncoder, TextEncoder, vocabulary_file
 
-TRICKY = [*" \n\t\r.,'aZs1é\u0301\u00a0\u2003\u3000\x85\x1c中Σ", "  ", "'ll", "<|endoftext|>"]
+TRICKY = [*" \n\t\r.,'$×aZs1é\u0301\u00a0\u2003\u3000\x85\x1c中Σ", "  ", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(), min_size=1)
 
 
@@ -36,6 +36,13 @@ def test_cutting_texts_changes_no_id(encoders, texts):
     assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
 
 
+def test_every_alphabetic_letter_keeps_its_ids(encoders):
+    encoder, tokenizer = encoders
+    text = " ".join(f"{c}{c}x{c}\n{c}" for c in map(chr, range(0x600)) if c.isalpha())
+    ids, _ = encoder(pa.array([text]), 7)
+    assert ids[:-1].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_full_cache_forgets_but_stays_right():
     asked = []
 
