@@ -8,6 +8,7 @@ fixed size and is broadcast. The others share one leaf and divide its probabilit
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ SMOOTHING = 0.1
 # The end token. No word is empty, so it needs no spelling.
 _END = ""
 _LANGUAGE_CODES = 1 << 16
+_CHUNKS_PER_COUNT = 8
 
 
 @dataclass(frozen=True)
@@ -102,14 +104,14 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, hash_bits: int = 17, waves: int = 2, vocabulary_size: int = maxent.RARE
+    docs: DataFrame, hash_bits: int = 13, waves: int = 2, vocabulary_size: int = maxent.RARE
 ) -> LanguageModel:
     """Learn from every token of ``docs`` once, by gradient descent with parameter mixing.
 
     The partitions are dealt into ``waves``. Each task of a wave starts from the current weights
     and descends on its own partition. The changes are then averaged, each row of weights by how
-    often a task used it (McDonald, Hall and Mann, 2010). The weights have ``2 ** hash_bits`` rows.
-    They depend a little on how ``docs`` is partitioned; the counts do not.
+    often a task used it (McDonald, Hall and Mann, 2010). Each of ``hash_bits`` doubles the weights,
+    which take 6 MB by default. They depend a little on the partitioning; the counts do not.
 
     The ``vocabulary_size`` most frequent tokens, ties going by spelling, are put into classes by
     frequency and by the ``lang`` in which they are most common, if there is such a column. A null
@@ -132,7 +134,7 @@ def train_language_model(
         types=types,
         frequent=top["token"].combine_chunks(),
         masses=masses,
-        weights=np.zeros((1 << hash_bits, maxent.BRANCHES), np.float32),
+        weights=maxent.zero_weights(hash_bits),
     )
     for wave in range(waves):
         texts = docs.where(F.spark_partition_id() % waves == wave).select(whole_text())
@@ -143,16 +145,22 @@ def train_language_model(
 def _token_counts(docs: DataFrame) -> DataFrame:
     """Each ``token`` with its ``count``, and the ``language`` of its largest count in any chunk."""
 
-    def count(chunk: pa.RecordBatch) -> Columns:
+    def count(chunk: pa.RecordBatch) -> pa.Table:
         tokens = _tokens(chunk)
         languages = chunk["language"].to_numpy()[tokens.owners]
         languages, codes, counts = pair_counts(languages, tokens.codes)
         bids = counts * _LANGUAGE_CODES + languages
-        return {"token": tokens.distinct.take(codes), "count": counts, "bid": bids}
+        return pa.table({"token": tokens.distinct.take(codes), "count": counts, "bid": bids})
+
+    def count_all(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        while tables := list(map(count, islice(parts, _CHUNKS_PER_COUNT))):
+            tokens = pa.concat_tables(tables).group_by("token", use_threads=False)
+            for batch in tokens.aggregate([("count", "sum"), ("bid", "max")]).to_batches():
+                yield {"token": batch["token"], "count": batch["count_sum"], "bid": batch["bid_max"]}
 
     language = F.pmod(F.xxhash64(language_of(docs)), F.lit(_LANGUAGE_CODES))
     texts = docs.select(whole_text(), language.alias("language"))
-    partial = map_chunks(texts, lambda parts: map(count, parts), "token string, count long, bid long")
+    partial = map_chunks(texts, count_all, "token string, count bigint, bid bigint")
     return partial.groupBy("token").agg(
         F.sum("count").alias("count"), (F.max("bid") % _LANGUAGE_CODES).alias("language")
     )

@@ -6,6 +6,8 @@ level. Every feature of the history is hashed, together with the class reached s
 of weights for that class's branches (Mikolov et al., ASRU 2011).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from equipoise.llm.arrays import bounds_of
@@ -18,7 +20,9 @@ _TOP_CLASS_SIZE = BRANCHES ** (LEVELS - 1)
 RARE = (BRANCHES - 1) * _TOP_CLASS_SIZE
 _BEFORE_TEXT = BRANCHES**LEVELS
 
-_FEATURES = 4
+# The kinds of feature that each level uses: classes predict broad classes, and trigrams narrow ones.
+_KINDS_BY_LEVEL = ([0, 1, 2], [0, 1, 2], [1, 2, 3], [1, 2, 3])
+_TABLES = np.arange(np.size(_KINDS_BY_LEVEL)).reshape(LEVELS, -1, 1)
 _BATCH = 4096
 # 2**64 divided by the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -26,6 +30,14 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _PRIOR_VISITS = 100
 
 
+def zero_weights(hash_bits: int) -> np.ndarray:
+    """Untrained weights: a table of ``2 ** hash_bits`` rows for each level and kind of feature.
+
+    Separate tables keep the many rare trigrams from blurring the few strong features.
+    """
+    return np.zeros((_TABLES.size << hash_bits, BRANCHES), np.float32)
+
+
 def class_priors(leaf_masses: np.ndarray) -> list[np.ndarray]:
     """For each level, the log-probabilities of every class's branches without any history.
 
@@ -43,13 +55,13 @@ def class_priors(leaf_masses: np.ndarray) -> list[np.ndarray]:
 def history_features(leaves: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hashes of what precedes each token within its text, one row per kind of feature.
 
-    They are the last word (bigram), the last two words (trigram), the word before the last one
-    (skip), and the top-level classes of the last three (class 4-gram).
+    They are the top-level classes of the last three words (class 4-gram), the last word (bigram),
+    the word before it (skip), and both together (trigram).
     """
     places = np.arange(len(leaves)) - np.repeat(bounds_of(lengths)[:-1], lengths)
     one, two, three = (np.where(places >= n, np.roll(leaves, n), _BEFORE_TEXT) for n in (1, 2, 3))
     classes = one // _TOP_CLASS_SIZE << 16 | two // _TOP_CLASS_SIZE << 8 | three // _TOP_CLASS_SIZE
-    hashes = np.stack([one, two << 24 | one, two, classes]).astype(np.uint64) * _GOLDEN
+    hashes = np.stack([classes, one, two, two << 24 | one]).astype(np.uint64) * _GOLDEN
     return ((hashes ^ hashes >> 32) * _GOLDEN >> 32).astype(np.uint32)
 
 
@@ -60,11 +72,9 @@ def log_probabilities(
     logs = np.zeros(len(leaves))
     for start in range(0, len(leaves), _BATCH):
         batch = slice(start, start + _BATCH)
-        for level in range(LEVELS):
-            _, odds, totals, taken = _softmax(
-                weights, priors, level, features[:, batch], leaves[batch]
-            )
-            logs[batch] += np.log(odds.ravel()[taken] / totals)
+        levels = _softmaxes(weights, priors, features[:, batch], leaves[batch])
+        for tokens, _, odds, totals, taken in levels:
+            logs[start + tokens] += np.log(odds.take(taken) / totals)
     return logs
 
 
@@ -84,41 +94,39 @@ def descend(
     pairs = weights.view(np.complex64).ravel()
     for first in range(batches):
         # Strides mix the documents of a chunk in every batch.
-        histories, targets = features[:, first::batches].copy(), leaves[first::batches].copy()
-        for level in range(LEVELS):
-            rows, odds, totals, taken = _softmax(weights, priors, level, histories, targets)
-            errors = odds / -totals[:, None]
-            errors.ravel()[taken] += 1
+        levels = _softmaxes(weights, priors, features[:, first::batches], leaves[first::batches])
+        for _, rows, odds, totals, taken in levels:
+            # This leaves the loss's gradient times the totals, which the steps divide out again.
+            odds.ravel()[taken] -= totals
             before = visits.take(rows)
             np.add.at(visits, rows.ravel(), np.ones(rows.size))
             caution = np.sqrt(before + _PRIOR_VISITS) + visits.take(rows) - before
-            steps = (1 / caution).astype(np.complex64)
-            by_column = np.ascontiguousarray(errors.view(np.complex64).T)
+            steps = (-1 / (caution * totals)).astype(np.complex64)
+            by_column = np.ascontiguousarray(odds.view(np.complex64).T)
             cells = rows.ravel() * len(by_column)
-            for column, own_errors in enumerate(by_column):
-                np.add.at(pairs[column:], cells, (steps * own_errors).ravel())
+            for column, gradient in enumerate(by_column):
+                np.add.at(pairs[column:], cells, (steps * gradient).ravel())
 
 
-def _softmax(
-    weights: np.ndarray,
-    priors: list[np.ndarray],
-    level: int,
-    features: np.ndarray,
-    leaves: np.ndarray,
-) -> tuple[np.ndarray, ...]:
-    """At one level: the rows used, each token's odds and their sum, and its cell in the odds.
+def _softmaxes(
+    weights: np.ndarray, priors: list[np.ndarray], features: np.ndarray, leaves: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The softmax of each level, for the tokens that have a choice there.
 
-    Each kind of feature has a region of the table for each level, so that the many rare
-    trigrams cannot blur the few strong features.
+    Gives the places of those tokens, their rows of weights, the odds of all branches, the sums of
+    the odds, and the cells of the branches taken.
     """
-    reached = leaves // BRANCHES ** (LEVELS - 1 - level)
-    classes, branches = reached // BRANCHES, reached & (BRANCHES - 1)
-    region = len(weights) // (LEVELS * _FEATURES)
-    regions = (level * _FEATURES + np.arange(_FEATURES)[:, None]) * region
-    rows = ((features + classes) & (region - 1)) + regions
-    scores = priors[level].take(classes, axis=0)
-    for own_rows in rows:
-        scores += weights.take(own_rows, axis=0)
-    odds = np.exp(scores, out=scores)
-    totals = odds @ np.ones(BRANCHES, np.float32)
-    return rows, odds, totals, np.arange(len(leaves)) * BRANCHES + branches
+    table_size, tokens = len(weights) // _TABLES.size, np.arange(len(leaves))
+    for level, kinds in enumerate(_KINDS_BY_LEVEL):
+        if level == 1:
+            tokens = np.flatnonzero(leaves != RARE)
+            features, leaves = features.take(tokens, axis=1), leaves[tokens]
+        reached = leaves // BRANCHES ** (LEVELS - 1 - level)
+        classes, branches = reached // BRANCHES, reached & (BRANCHES - 1)
+        rows = ((features[kinds] + classes) & (table_size - 1)) + _TABLES[level] * table_size
+        scores = priors[level].take(classes, axis=0)
+        for own_rows in rows:
+            scores += weights.take(own_rows, axis=0)
+        odds = np.exp(scores, out=scores)
+        totals = odds @ np.ones(BRANCHES, np.float32)
+        yield tokens, rows, odds, totals, np.arange(len(leaves)) * BRANCHES + branches

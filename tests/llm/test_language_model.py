@@ -34,7 +34,8 @@ def test_the_leaves_share_all_probability_under_any_weights():
     masses = np.zeros(maxent.BRANCHES**maxent.LEVELS)
     leaves = np.append(np.arange(5000), maxent.RARE)
     masses[leaves] = rng.uniform(1, 100, len(leaves))
-    priors, weights = maxent.class_priors(masses), rng.normal(size=(1024, 16)).astype(np.float32)
+    priors = maxent.class_priors(masses)
+    weights = rng.standard_normal(maxent.zero_weights(6).shape, np.float32)
     history = maxent.history_features(np.arange(4), np.array([4]))[:, [3] * len(leaves)]
 
     assert np.exp(maxent.log_probabilities(weights, priors, history, leaves)).sum() == pytest.approx(1)
