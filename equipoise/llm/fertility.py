@@ -202,7 +202,7 @@ def _sentence_pieces(content: bytes) -> _Vocabulary:
 
 
 def _byte_ranks(content: bytes) -> _Vocabulary:
-    """A byte-level vocabulary, which falls back wherever a token is not made of whole characters."""
+    """A byte-level vocabulary, which falls back wherever a token splits a character."""
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     model = tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -216,7 +216,8 @@ def _byte_ranks(content: bytes) -> _Vocabulary:
             ids += model.encode_ordinary(word[start : start + _STRETCH])
         return ids
 
-    return _Vocabulary(CachedEncoder(lambda words: [*map(encode, words)], _CACHE_BYTES), is_fallback)
+    cached = CachedEncoder(lambda words: list(map(encode, words)), _CACHE_BYTES)
+    return _Vocabulary(cached, is_fallback)
 
 
 def _fertility(words: Words, word_chars: np.ndarray, vocabulary: _Vocabulary) -> list[np.ndarray]:
@@ -253,7 +254,8 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 def _repeated_words(words: Words) -> np.ndarray:
     size, codes = len(words.distinct), words.codes
     starts = np.flatnonzero(words.owners[:-2] == words.owners[2:])
-    pairs, _ = pd.factorize((words.owners[starts] * size + codes[starts]) * size + codes[starts + 1])
+    firsts = words.owners[starts] * size + codes[starts]
+    pairs, _ = pd.factorize(firsts * size + codes[starts + 1])
     repeated = starts[pd.Index(pairs * size + codes[starts + 2]).duplicated(keep=False)]
     is_repeat = np.zeros(len(codes), bool)
     is_repeat[repeated[:, None] + np.arange(3)] = True

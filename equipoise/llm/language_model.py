@@ -155,8 +155,8 @@ def _token_counts(docs: DataFrame) -> DataFrame:
     def count_all(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         while tables := list(map(count, islice(parts, _CHUNKS_PER_COUNT))):
             tokens = pa.concat_tables(tables).group_by("token", use_threads=False)
-            for batch in tokens.aggregate([("count", "sum"), ("bid", "max")]).to_batches():
-                yield {"token": batch["token"], "count": batch["count_sum"], "bid": batch["bid_max"]}
+            for part in tokens.aggregate([("count", "sum"), ("bid", "max")]).to_batches():
+                yield {"token": part["token"], "count": part["count_sum"], "bid": part["bid_max"]}
 
     language = F.pmod(F.xxhash64(language_of(docs)), F.lit(_LANGUAGE_CODES))
     texts = docs.select(whole_text(), language.alias("language"))

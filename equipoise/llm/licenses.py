@@ -26,7 +26,7 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """Each file without its ``text``, with ``license``, ``similarity``, ``origin``, ``license_path``.
+    """Replace each file's ``text`` by ``license``, ``similarity``, ``origin`` and ``license_path``.
 
     A file's notice is every paragraph with licence wording, wherever in the text it stands. If it
     matches a template, the ``origin`` is ``own``. Otherwise the licence is ``inherited`` from the
@@ -56,13 +56,13 @@ def scan_licenses(
 
     # The same header opens thousands of files, and is compared once.
     notices = scanned.select(digest, notice).toDF("digest", "notice").distinct()
-    matches = match_notices(notices, templates, min_similarity)
+    matches = materialize(match_notices(notices, templates, min_similarity), "matches")
     matches = matches.select("digest", F.struct("license", "similarity")).toDF(digest, own)
     unrecognised = F.struct(
         F.lit(UNRECOGNISED).alias("license"), F.lit(None).cast("double").alias("similarity")
     )
     stated = F.coalesce(own, F.when(is_license_file, unrecognised))
-    judged = salted_join(scanned.drop(notice), materialize(matches, "matches"), [digest], row, "left")
+    judged = salted_join(scanned.drop(notice), matches, [digest], row, "left")
     judged = judged.withColumn(own, stated.withField("license_path", F.col("path")))
     judged = materialize(judged.drop(digest), "files")
 
@@ -103,10 +103,11 @@ def match_notices(
         .join(F.broadcast(idf), "term", "left")
         .select(*passage, "term", _normalised(weight, passage).alias("share"))
     )
+    cosine = F.sum(F.col("share") * F.col("weight")) / F.col("norm")
     cosines = (
         vectors.join(F.broadcast(postings), "term")
         .groupBy(*passage, "template", "license", "norm")
-        .agg(F.round(F.sum(F.col("share") * F.col("weight")) / F.col("norm"), 9).alias("similarity"))
+        .agg(F.round(cosine, 9).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
     closeness, evidence = F.col("similarity"), F.col("similarity") * F.col("norm")
@@ -169,9 +170,8 @@ def _nearest_licenses(folders: DataFrame, license_files: DataFrame) -> DataFrame
     grants = materialize(grants.toDF("ancestor", "grant"), "grants")
 
     segments = F.array_remove(F.split("folder", "/"), "")
-    ancestors = F.transform(
-        F.sequence(F.lit(0), F.size(segments)), lambda depth: _folder_key(F.slice(segments, 1, depth))
-    )
+    depths = F.sequence(F.lit(0), F.size(segments))
+    ancestors = F.transform(depths, lambda depth: _folder_key(F.slice(segments, 1, depth)))
     lineages = folders.where(F.col("folder") != "").select(
         "folder", F.posexplode(ancestors).alias("depth", "ancestor")
     )

@@ -20,7 +20,7 @@ _TOP_CLASS_SIZE = BRANCHES ** (LEVELS - 1)
 RARE = (BRANCHES - 1) * _TOP_CLASS_SIZE
 _BEFORE_TEXT = BRANCHES**LEVELS
 
-# The kinds of feature that each level uses: classes predict broad classes, and trigrams narrow ones.
+# The kinds of feature that each level uses: classes predict broad classes, trigrams narrow ones.
 _KINDS_BY_LEVEL = ([0, 1, 2], [0, 1, 2], [1, 2, 3], [1, 2, 3])
 _TABLES = np.arange(np.size(_KINDS_BY_LEVEL)).reshape(LEVELS, -1, 1)
 _BATCH = 4096

@@ -120,14 +120,15 @@ def pack_by_retrieval(
 
 
 def padded_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Join pieces into one row per ``sequence_id``: its ``doc_ids``, ``length`` and padded ``ids``."""
+    """One row per ``sequence_id``, with its ``doc_ids``, its ``length`` and its padded ``ids``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right))
     padded = F.rpad(joined, F.lit(4 * window), F.lit(pad_id.to_bytes(4, "little")))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order.alias("pieces"), F.sum("length").alias("length"))
-        .select("sequence_id", F.col("pieces.doc_id").alias("doc_ids"), "length", padded.alias("ids"))
+        .withColumns({"doc_ids": F.col("pieces.doc_id"), "ids": padded})
+        .drop("pieces")
     )
 
 

@@ -61,8 +61,9 @@ class Recognizer:
         for match in regex.finditer(self.pattern, text):
             if self.confirms(match[0]):
                 start, end = match.span()
-                around = f"{text[max(0, start - _CHARS_BEFORE) : start]} {text[end : end + _CHARS_AFTER]}"
-                words = set(re.findall(r"\w+", around.lower()))
+                before = text[max(0, start - _CHARS_BEFORE) : start]
+                after = text[end : end + _CHARS_AFTER]
+                words = set(re.findall(r"\w+", f"{before} {after}".lower()))
                 score = self.score + _SUPPORT * (not words.isdisjoint(supporting))
                 score -= _DOUBT * (not words.isdisjoint(_DOUBTING_WORDS))
                 yield Span(self.kind, start, end, round(min(score, 1.0), 2))

@@ -67,7 +67,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def spelled(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     evident = [recognizer.kind for recognizer in pii.EVIDENT]
     return pii.find_personal_data(read_corpus(spark, data_dir, "documents")).select(
@@ -115,7 +116,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in runs of ten from a benchmark item, or in a whole one."""
+    """The words of each document that lie in a whole benchmark item or a run of ten from one."""
     docs, items = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, items).select(
         "doc_id",

@@ -12,7 +12,7 @@ from equipoise.definitions import sql_definition
 from equipoise.llm.tables import CORPUS
 from tests.support import frame
 
-_SYLLABLES = "the an in er on re ed ha at en es of or nt ea ti to it st io le is ou ar as de".split()
+_SYLLABLES = "the an in er on re ed ha at en es of or nt ea ti to it st io le is ou ar as".split()
 
 # Names that operators use for results and working columns, and one that needs quoting.
 CLASHING = (

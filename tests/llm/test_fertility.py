@@ -68,7 +68,7 @@ def test_junk_falls_outside_the_bands_of_its_own_script_only(spark):
     rng = random.Random(0)
     junk = {
         "chars_per_token": [base64.b64encode(rng.randbytes(6)).decode() for _ in range(100)],
-        "fallback_share": [f"{word}{chr(0x1F9D0 + n)}" for n, word in enumerate(prose(0, 100).split())],
+        "fallback_share": [word + chr(0x1F9D0 + n) for n, word in enumerate(prose(0, 100).split())],
         "token_entropy": rng.choices("the of and to in is it as".split(), k=70),
     }
     rows = [(n, prose(n, 100)) for n in range(40)]

@@ -38,7 +38,8 @@ def test_the_leaves_share_all_probability_under_any_weights():
     weights = rng.standard_normal(maxent.zero_weights(6).shape, np.float32)
     history = maxent.history_features(np.arange(4), np.array([4]))[:, [3] * len(leaves)]
 
-    assert np.exp(maxent.log_probabilities(weights, priors, history, leaves)).sum() == pytest.approx(1)
+    shares = np.exp(maxent.log_probabilities(weights, priors, history, leaves))
+    assert shares.sum() == pytest.approx(1)
     untrained = np.exp(maxent.log_probabilities(0 * weights, priors, history, leaves))
     np.testing.assert_allclose(untrained, masses[leaves] / masses.sum(), rtol=1e-5)
 
@@ -57,7 +58,8 @@ def test_a_corpus_gets_exact_unigram_scores_and_better_ones_when_held_out(spark,
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
         assert (row.held_out, row.train_tokens) == (row.doc_id in held_out, total)
-        assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(score(texts[row.doc_id]))
+        expected = score(texts[row.doc_id])
+        assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(expected)
     unseen = [row for row in rows if row.held_out]
     gain = sum(row.score - row.base_score for row in unseen)
     assert gain > 0.2 * sum(row.n_tokens for row in unseen)
@@ -74,7 +76,8 @@ def test_partitions_learn_together_and_across_a_skipped_word(spark):
     training = documents(spark, [(n, text(pairs)) for n, pairs in enumerate(halves)])
     model = train_language_model(training.coalesce(4))
     probes = [f"{first} never {second}" for first, second in ("ab", "ad", "ef", "eh")]
-    scores = dict(rows_of(model.score(documents(spark, list(enumerate(probes)))), "doc_id", "score"))
+    scored = model.score(documents(spark, list(enumerate(probes))))
+    scores = dict(rows_of(scored, "doc_id", "score"))
     assert scores[0] > scores[1] + 0.5 and scores[2] > scores[3] + 0.5
 
 

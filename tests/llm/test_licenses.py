@@ -25,30 +25,35 @@ def commented(text: str) -> str:
 
 
 def test_notices_and_the_nearest_licence_files_decide(spark):
-    mit, apache = ("MIT", "inherited", "repo/LICENSE"), ("Apache-2.0", "repo/lib/COPYING.txt")
+    mit, apache = ("MIT", "repo/LICENSE"), ("Apache-2.0", "repo/lib/COPYING.txt")
+    unknown = ("NOASSERTION", "repo/vendor/LICENCE")
+    long_text = f"{prose(2, 20_000)}\nLicensed under CC BY-NC 4.0."
     files = {
-        ("repo/LICENSE", f"MIT License\n\n{wording('MIT')}"): ("MIT", "own", "repo/LICENSE"),
+        ("repo/LICENSE", f"MIT License\n\n{wording('MIT')}"): mit,
         ("repo/a/b/c/deep.py", prose(1)): mit,
         ("/repo/./library//empty.py", ""): mit,
         ("repo/license.py", "Asks for a driving licence and a permission slip."): mit,
-        ("repo/lib/COPYING.txt", wording("Apache-2.0")): (apache[0], "own", apache[1]),
-        ("repo/lib/LICENSE-MIT", wording("MIT")): ("MIT", "own", "repo/lib/LICENSE-MIT"),
-        ("repo/lib/x/null.py", None): (apache[0], "inherited", apache[1]),
-        ("repo/lib/2.py", commented(wording("BSD-2-Clause"))): ("BSD-2-Clause", "own", "repo/lib/2.py"),
-        ("repo/lib/3.py", commented(wording("BSD-3-Clause"))): ("BSD-3-Clause", "own", "repo/lib/3.py"),
-        ("repo/gnu.c", commented(wording("LGPL-2.1"))): ("LGPL-2.1", "own", "repo/gnu.c"),
-        ("repo/vendor/LICENCE", "Ask Ann first."): ("NOASSERTION", "own", "repo/vendor/LICENCE"),
-        ("repo/vendor/v.c", "int v;"): ("NOASSERTION", "inherited", "repo/vendor/LICENCE"),
-        ("long.txt", f"{prose(2, 20_000)}\nLicensed under CC BY-NC 4.0."): ("CC-BY-NC-4.0", "own", "long.txt"),
-        ("elsewhere/plain.txt", prose(3)): (None, None, None),
-        (None, "// SPDX-License-Identifier: GPL-2.0"): ("GPL-2.0", "own", None),
-        (None, None): (None, None, None),
-        ("", ""): (None, None, None),
+        ("repo/lib/COPYING.txt", wording("Apache-2.0")): apache,
+        ("repo/lib/LICENSE-MIT", wording("MIT")): ("MIT", "repo/lib/LICENSE-MIT"),
+        ("repo/lib/x/null.py", None): apache,
+        ("repo/lib/2.py", commented(wording("BSD-2-Clause"))): ("BSD-2-Clause", "repo/lib/2.py"),
+        ("repo/lib/3.py", commented(wording("BSD-3-Clause"))): ("BSD-3-Clause", "repo/lib/3.py"),
+        ("repo/gnu.c", commented(wording("LGPL-2.1"))): ("LGPL-2.1", "repo/gnu.c"),
+        ("repo/vendor/LICENCE", "Ask Ann first."): unknown,
+        ("repo/vendor/v.c", "int v;"): unknown,
+        ("long.txt", long_text): ("CC-BY-NC-4.0", "long.txt"),
+        ("elsewhere/plain.txt", prose(3)): (None, None),
+        (None, "// SPDX-License-Identifier: GPL-2.0"): ("GPL-2.0", None),
+        (None, None): (None, None),
+        ("", ""): (None, None),
     }
     rows = [(*file, number) for number, file in enumerate(files)] * 2
-    scanned = scan_licenses(with_clashes(frame(spark, rows, f"{FILES}, number int")))
-    found = rows_of(scanned, "number", "license", "origin", "license_path", "folder")
-    assert [row[1:] for row in found] == [(*each, "extra") for each in files.values() for _ in "ab"]
+    scanned = scan_licenses(with_clashes(frame(spark, rows, f"{FILES}, number int"))).collect()
+    assert len(scanned) == len(rows)
+    for file in scanned:
+        assert (file.license, file.license_path) == list(files.values())[file.number]
+        origin = "own" if file.license_path == file.path else "inherited"
+        assert (file.origin, file.folder) == (file.license and origin, "extra")
 
 
 def test_the_similarity_is_the_cosine_of_dense_tf_idf_vectors(spark):
@@ -60,7 +65,8 @@ def test_the_similarity_is_the_cosine_of_dense_tf_idf_vectors(spark):
 
     def vector(text: str) -> dict:
         holders = {t: len({n for n, own in templates if t in terms(own)}) or 1 for t in terms(text)}
-        raw = {t: (1 + math.log(n)) * (1 + math.log(2 / holders[t])) for t, n in terms(text).items()}
+        idf = {term: 1 + math.log(2 / count) for term, count in holders.items()}
+        raw = {term: (1 + math.log(count)) * idf[term] for term, count in terms(text).items()}
         return {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
 
     def cosine(one: str, other: str) -> float:

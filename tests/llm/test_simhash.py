@@ -46,10 +46,13 @@ def test_the_groups_of_a_corpus_are_those_of_all_pairs(spark, sample_market):
 
 def test_odd_rows_are_grouped_like_any_other(spark):
     found = simhash.near_duplicate_groups(with_clashes(documents(spark, odd_rows()))).collect()
-    assert Counter((row[0], row[1] % 2**64, *row[2:]) for row in found) == expected_groups(odd_rows())
+    unsigned = [(row[0], row[1] % 2**64, *row[2:]) for row in found]
+    assert Counter(unsigned) == expected_groups(odd_rows())
 
 
-@pytest.mark.parametrize(("radius", "tile_size", "lane_size"), [(3, 8, 10_000), (3, 8, 8), (0, 99, 8)])
+@pytest.mark.parametrize(
+    ("radius", "tile_size", "lane_size"), [(3, 8, 10_000), (3, 8, 8), (0, 99, 8)]
+)
 def test_small_tiles_and_many_lanes_lose_no_link(spark, radius, tile_size, lane_size):
     rng, prints = random.Random(0), set()
     for value in [0, -1, *(rng.getrandbits(64) for _ in range(40))]:

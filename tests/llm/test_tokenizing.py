@@ -12,7 +12,7 @@ from equipoise.llm.tasks import CHUNK_BYTES, chunks
 from equipoise.llm.tokenizing import CachedEncoder, TextEncoder, vocabulary_file
 
 TRICKY = [*" \n\t\r.,'$×aZs1é\u0301\u00a0\u2003\u3000\x85\x1c中Σ", "  ", "'ll", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(), min_size=1)
+TEXT = st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text()
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json", "prefixed"])
@@ -28,7 +28,7 @@ def encoders(request):
 
 
 @settings(deadline=None, max_examples=200)
-@given(texts=TEXTS)
+@given(texts=st.lists(TEXT, min_size=1))
 def test_cutting_texts_changes_no_id(encoders, texts):
     encoder, tokenizer = encoders
     ids, bounds = encoder(pa.array(["skipped", *texts])[1:], 7)

@@ -21,7 +21,8 @@ SMALL = TRAINING_TOKENS | {"key": "test", "sequence_length": 64, "sequences_per_
 
 def assert_round_trip(folder: str, index, rows: list[tuple]) -> None:
     tokenizer = Tokenizer.from_buffer(vocabulary_file(TRAINING_TOKENS["tokenizer"]))
-    stream = [(token, key) for key, text in rows for token in [*tokenizer.encode(text or "").ids, END]]
+    encoded = [(doc_id, tokenizer.encode(text or "").ids) for doc_id, text in rows]
+    stream = [(token, doc_id) for doc_id, ids in encoded for token in [*ids, END]]
     layout, entries = read_layout(folder), sorted(index.collect())
     assert layout.tokens == len(stream)
     assert [entry.slot for entry in entries] == list(range(layout.sequences))

@@ -18,7 +18,7 @@ VERDICTS = {
     "": ("", "", None, "allow"),
     "example.org/es/": ("", "", None, "allow"),
     "http://example.org": ("example.org", "", None, "allow"),
-    "HTTP://A.B.Example.ORG/es/x?q=/en/1#top": ("a.b.example.org", "/es/x", "example.org/es/", "block"),
+    "HTTP://A.Example.ORG/es/x?/en/1#top": ("a.example.org", "/es/x", "example.org/es/", "block"),
     "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
     "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
     "x://com/de/\n" + "é" * 50_000: ("com", "/de/\n" + "é" * 50_000, "com/de/", "block"),
