@@ -39,3 +39,8 @@ def evaluated_once(value: Column) -> Column:
     pushes a filter into a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]

@@ -1,36 +1,41 @@
 """Strict JSON decoding that keeps ``12`` and ``"12"`` apart."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
+from equipoise.functions.arrays import let
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-_ITEMS, _END = "wrapped_document", "end_of_document"
+# Names that no text can have been written to contain.
+_ITEMS, _END = (f"{name}_{uuid.uuid4().hex}" for name in ("items", "end"))
 
 
 def json_object(text: Column, keys: Sequence[str]) -> Column:
     """A struct with one variant per top-level key; null unless ``text`` is one whole object.
 
-    Spark skips a broken field, and ignores whatever follows the first value. The text is
-    therefore parsed as the first item of an array, and counts only if the parser met no error
-    and found an end mark right after it.
+    One parse serves nearly all texts. A valid value can still be more than a variant holds, as
+    when it repeats a key. So if that parse fails, validity is decided without decoding anything,
+    and each key is decoded on its own and is null if that fails.
     """
-    item = StructType([StructField(key, VariantType()) for key in (*keys, _END)])
-    schema = StructType().add(_ITEMS, ArrayType(item)).add("error", "string")
-    wrapped = F.concat(F.lit(f'{{"{_ITEMS}": ['), text, F.lit(f', {{"{_END}": true}}]}}'))
 
-    def sole_object(parsed: Column) -> Column:
-        items = parsed[_ITEMS]
-        is_whole = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
-        return F.when(parsed["error"].isNull() & is_whole, F.get(items, 0))
+    def alone(key: str) -> Column:
+        schema = StructType().add(key, VariantType()).add("error", "string")
+        parsed = F.from_json(text, schema, _STRICT)
+        return let(parsed, lambda own: F.when(own["error"].isNull(), own[key])).alias(key)
 
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), sole_object)[0]
+    def asked_for(item: Column) -> Column:
+        return F.when(item.isNotNull(), F.struct(*(item[key].alias(key) for key in keys)))
+
+    one_by_one = F.when(_whole_object(text, ()).isNotNull(), F.struct(*map(alone, keys)))
+    return F.coalesce(let(_whole_object(text, keys), asked_for), one_by_one)
 
 
 def json_nested(text: Column, outer: str, inner: str) -> Column:
@@ -47,3 +52,22 @@ def json_number(value: Column) -> Column:
 def json_string(value: Column) -> Column:
     """A variant as text if it is a JSON string, otherwise null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _whole_object(text: Column, keys: Sequence[str]) -> Column:
+    """A struct that has ``keys``; null if the text is no whole object or a key cannot be decoded.
+
+    Spark skips a broken field, and ignores whatever follows the first value. The text is
+    therefore parsed as the first item of an array, and counts only if the parser met no error
+    and found an end mark right after it.
+    """
+    item = StructType([StructField(key, VariantType()) for key in (*keys, _END)])
+    schema = StructType().add(_ITEMS, ArrayType(item)).add("error", "string")
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}": ['), text, F.lit(f', {{"{_END}": true}}]}}'))
+
+    def sole_object(parsed: Column) -> Column:
+        items = parsed[_ITEMS]
+        is_whole = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+        return F.when(parsed["error"].isNull() & is_whole, F.get(items, 0))
+
+    return let(F.from_json(wrapped, schema, _STRICT), sole_object)

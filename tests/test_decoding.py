@@ -101,6 +101,18 @@ def test_a_strange_address_costs_at_most_the_city(spark):
     assert dict(rows_of(facts.where("shares_outstanding = 7"), "ticker", "city")) == cities
 
 
+def test_a_value_that_cannot_be_decoded_costs_only_itself_and_no_text_fakes_its_end(spark):
+    outcomes = {
+        '{"sharesOutstanding":5,"longName":{"a":1,"a":2}}': ("ok", 5, None),
+        '{"longName":{"x":{"a":1,"a":2},"longName":"in"},"sharesOutstanding":5}': ("ok", 5, None),
+        '{"sharesOutstanding":5},{"end_of_document":1}]}': ("malformed", None, None),
+        '{}], "wrapped_document": [{"sharesOutstanding":5}': ("malformed", None, None),
+    }
+    answers = frame(spark, [("A", LONG_AGO, 200, text) for text in outcomes], "share_payloads")
+    facts = shares.company_facts(answers).collect()
+    assert {f.payload: (f.status, f.shares_outstanding, f.long_name) for f in facts} == outcomes
+
+
 def test_only_a_sensible_percentage_reduces_the_free_float(spark):
     percents = {"HALF": 50, "NONE": 0, "OVER": 140, "TEXT": '"50"'}
     answers = [lookup(ticker, f'10, "floatPercent": {p}') for ticker, p in percents.items()]
