@@ -62,7 +62,7 @@ def closest_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
     left, right = _blocks(tile.sort_values("url"))
     if left.empty or right.empty:
         return pd.DataFrame()
-    shared = _common_items(left["held"], right["held"])
+    shared = common_items(left["held"], right["held"])
     if left is right:
         np.fill_diagonal(shared, 0)
 
@@ -120,14 +120,7 @@ def differing_bits(left: pd.Series, right: pd.Series) -> np.ndarray:
     return (x.shape[1] - x @ y.T) / 2
 
 
-def _blocks(tile: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The two blocks of a tile; on the diagonal they are one and the same."""
-    left = tile[tile["is_left"]]
-    is_diagonal = tile["left_block"].iloc[0] == tile["right_block"].iloc[0]
-    return left, left if is_diagonal else tile[~tile["is_left"]]
-
-
-def _common_items(left: pd.Series, right: pd.Series) -> np.ndarray:
+def common_items(left: pd.Series, right: pd.Series) -> np.ndarray:
     """The sizes of the intersections between two blocks of sets."""
     sides = [sets.reset_index(drop=True).explode() for sets in (left, right)]
     in_both = pd.Index(sides[0].unique()).intersection(sides[1].unique())
@@ -143,3 +136,10 @@ def _common_items(left: pd.Series, right: pd.Series) -> np.ndarray:
         x, y = (memberships(side, in_both[start : start + _ITEMS_AT_ONCE]) for side in sides)
         counts += (x @ y.T).astype(np.int64)
     return counts
+
+
+def _blocks(tile: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The two blocks of a tile; on the diagonal they are one and the same."""
+    left = tile[tile["is_left"]]
+    is_diagonal = tile["left_block"].iloc[0] == tile["right_block"].iloc[0]
+    return left, left if is_diagonal else tile[~tile["is_left"]]

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from equipoise.operators.common.skew import salted_join
+from equipoise.sources.scratch import materialize
 
 BLOCK_SIZE = 1000
 
+_GROUPS_PER_FAMILY = 1000
+# While the average item is in fewer groups than this, looking for families does not pay.
+_MIN_REPETITION = 4
+
 
 def tiles(
     items: DataFrame, groups: Sequence[str], block_size: int = BLOCK_SIZE, item: str = "ticker"
@@ -32,3 +37,38 @@ def tiles(
         )
     )
     return placed.groupBy(*groups, "left_block", "right_block")
+
+
+def in_families(entries: DataFrame, group: str, item: str) -> DataFrame:
+    """Merge groups that have much the same items, so that their pairs are compared once.
+
+    ``entries`` is a stored table of distinct groups and items. Gives each ``item`` of each
+    ``family`` with the hashes of its ``groups`` there. Every group lies whole in one family.
+
+    An item is at home in its largest group, and a group joins the home of most of its items. So
+    equal, nearly equal and contained groups come together, but not those that share only a few
+    popular items. A family that would have more pairs than its groups do is not formed.
+    """
+    own = F.struct(F.col(group).alias("head"), F.lit(-1).cast("bigint").alias("part"))
+    count, items = entries.agg(F.count("*"), F.approx_count_distinct(item)).first()
+    if count <= _MIN_REPETITION * items:
+        return entries.select(own.alias("family"), item, F.array(F.xxhash64(group)).alias("groups"))
+
+    sizes = entries.groupBy(group).agg(F.count("*").alias("size"))
+    homes = salted_join(entries, sizes, [group], item).groupBy(item)
+    homes = homes.agg(F.max_by(group, F.struct("size", group)).alias("head"))
+    votes = salted_join(entries, homes, [item], group).groupBy(group, "head").count()
+    head = F.max_by("head", F.struct("count", "head")).alias("head")
+    heads = materialize(votes.groupBy(group).agg(head, F.sum("count").alias("size")), "heads")
+
+    parts = heads.groupBy("head").agg(F.ceil(F.count("*") / _GROUPS_PER_FAMILY).alias("parts"))
+    family = F.struct("head", F.pmod(F.xxhash64(group), "parts").alias("part")).alias("family")
+    proposed = salted_join(heads, parts, ["head"], group).select(group, "size", family)
+    proposed = materialize(salted_join(entries, proposed, [group], item), "families")
+    # Summed over its entries, a group's size adds up to its square.
+    pays = (F.pow(F.count_distinct(item), 2) <= F.sum("size")).alias("pays")
+    return (
+        salted_join(proposed, proposed.groupBy("family").agg(pays), ["family"], item)
+        .groupBy(F.when(F.col("pays"), F.col("family")).otherwise(own).alias("family"), item)
+        .agg(F.collect_list(F.xxhash64(group)).alias("groups"))
+    )

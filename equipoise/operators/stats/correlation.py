@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from equipoise.operators.common.components import connected_components
 from equipoise.operators.common.kernels import (
+    common_items,
     differing_bits,
     matching_pairs,
     pairwise_moments,
     smallest_linked,
 )
 from equipoise.operators.common.skew import salted_join
-from equipoise.operators.common.tiles import BLOCK_SIZE, tiles
+from equipoise.operators.common.tiles import BLOCK_SIZE, in_families, tiles
 from equipoise.operators.market.universe import universe_of
 from equipoise.operators.stats.vectors import dot, sparse_series
 from equipoise.sources.scratch import materialize
@@ -52,24 +53,27 @@ def correlated_groups(
 ) -> DataFrame:
     """Chain stocks that share a list and correlate into groups, named by their smallest ticker.
 
-    A tile reduces its links to a spanning forest, so even a crowd of identical stocks yields
+    Lists that overlap heavily are compared as one, with a mask of the pairs that really share a
+    list. A tile reduces its links to a spanning forest, so even a crowd of identical stocks yields
     no more edges than the tile has tickers.
     """
 
     def compare(left: pd.DataFrame, right: pd.DataFrame):
         moments = pairwise_moments(left, right)
         enough = moments["observations"] >= min_days
-        return enough & (moments["correlation"] >= min_correlation), {}
+        share_a_list = common_items(left["groups"], right["groups"]) > 0
+        return share_a_list & enough & (moments["correlation"] >= min_correlation), {}
 
     def forest(tile: pd.DataFrame) -> pd.DataFrame:
         links = matching_pairs(tile, compare)
         return smallest_linked(links.get("ticker_a", []), links.get("ticker_b", []))
 
     lists = materialize(lists.select("url", "ticker"), "lists")
+    families = in_families(lists, "url", "ticker")
     listed = salted_join(
-        lists, sparse_series(returns), ["ticker"], "url", rows_per_task=_SERIES_PER_TASK
+        families, sparse_series(returns), ["ticker"], "family", rows_per_task=_SERIES_PER_TASK
     )
-    edges = tiles(materialize(listed, "series"), ["url"], block_size).applyInPandas(
+    edges = tiles(materialize(listed, "series"), ["family"], block_size).applyInPandas(
         forest, "node string, component string"
     )
     components = connected_components(edges, "node", "component").toDF("ticker", "group_ticker")

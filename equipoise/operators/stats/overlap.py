@@ -8,6 +8,7 @@ of all lists adds two candidates to each of them. Agreement is told by a 128-bit
 
 Where lists hold many different mixes of popular tickers, even the champions are too many to pair.
 The lists of such a crowded ticker are compared block by block instead, keeping only the best.
+Crowded tickers that are on much the same lists are taken together, so that those meet only once.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from equipoise.operators.common.kernels import closest_in_tile
 from equipoise.operators.common.ranking import top_rows
-from equipoise.operators.common.skew import hot_keys, salted_join
-from equipoise.operators.common.tiles import BLOCK_SIZE, tiles
+from equipoise.operators.common.skew import salted_join
+from equipoise.operators.common.tiles import BLOCK_SIZE, in_families, tiles
 from equipoise.sources.scratch import materialize
 
 _FINGERPRINT = ("hash_1", "hash_2")
@@ -35,10 +36,11 @@ def nearest_lists(
     lists = materialize(lists.select("url", "size", "ticker"), "lists")
     entries = materialize(_shared_entries(lists, tier_base), "entries")
     offers = materialize(_champions_by_ticker(entries), "champions")
-    crowded = hot_keys(offers, ["ticker"], max_champions)
-    if crowded is None:
+    crowded = offers.groupBy("ticker").count().where(F.col("count") > max_champions).drop("count")
+    if crowded.isEmpty():
         overlaps = _paired_overlaps(entries, offers)
     else:
+        crowded = materialize(crowded, "crowded")
         paired = _paired_overlaps(entries, offers.join(crowded, "ticker", "left_anti"))
         overlaps = paired.unionByName(_tiled_overlaps(entries, crowded, block_size))
 
@@ -102,13 +104,10 @@ def _paired_overlaps(entries: DataFrame, offers: DataFrame) -> DataFrame:
 
 def _tiled_overlaps(entries: DataFrame, crowded: DataFrame, block_size: int) -> DataFrame:
     """The same columns for the lists of each ``crowded`` ticker, with one partner per block."""
-    crowded_ticker = F.when(F.isnotnull("ways"), F.col("ticker"))
-    holders = (
-        entries.join(crowded, "ticker", "left")
-        .groupBy("url", "size")
-        .agg(F.collect_list("ticker").alias("held"), F.collect_list(crowded_ticker).alias("crowds"))
-        .select("url", "size", "held", F.explode("crowds").alias("crowd"))
-    )
-    return tiles(materialize(holders, "holders"), ["crowd"], block_size, item="url").applyInPandas(
+    crowds = salted_join(entries.select("ticker", "url"), crowded, ["ticker"], "url")
+    families = in_families(materialize(crowds, "crowds"), "ticker", "url").drop("groups")
+    held = entries.groupBy("url", "size").agg(F.collect_list("ticker").alias("held"))
+    holders = materialize(families.join(held, "url"), "holders")
+    return tiles(holders, ["family"], block_size, item="url").applyInPandas(
         closest_in_tile, "url string, other string, sizes int, shared bigint"
     )

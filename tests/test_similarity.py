@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from equipoise.operators.common.tiles import in_families
 from equipoise.operators.stats import correlation
 from equipoise.operators.stats.overlap import nearest_lists
 from equipoise.operators.stats.vectors import unit_vectors
@@ -81,6 +82,25 @@ def test_groups_chain_across_lists_but_need_a_shared_one(spark):
     assert rows_of(groups) == [(ticker, "A", 4) for ticker in "ABCD"] + alone
 
 
+def test_near_equal_and_contained_lists_are_compared_as_one_but_strangers_apart(spark):
+    lists = {f"near{n}": set(range(50)) - {n} | {100 + n % 3} for n in range(40)}
+    lists |= {"inside": {1, 2, 3}} | {f"far{n}": {-1, 200 + n} for n in range(20)}
+    rows = [(url, ticker) for url, held in lists.items() for ticker in held]
+    families = in_families(frame(spark, rows, "url string, ticker int"), "url", "ticker").collect()
+    assert sum(len(row.groups) for row in families) == len(rows)
+    sizes = pd.Series([str(row.family) for row in families]).value_counts()
+    assert sorted(sizes) == [2] * 20 + [53]
+
+
+def test_stocks_in_one_family_of_lists_still_need_a_shared_list(spark):
+    move, *noise = np.random.default_rng(3).normal(size=(11, 80))
+    series = pd.DataFrame(dict.fromkeys("XYZ", move) | dict(zip("0123456789", noise)))
+    lists = dict.fromkeys("abcdefg", "0123456789") | {"x": "0123456789XY", "z": "0123456789Z"}
+    entries = frame(spark, [(u, t) for u in lists for t in lists[u]], "url string, ticker string")
+    groups = correlation.correlated_groups(entries, returns_frame(spark, series), 0.7, 60, 5)
+    assert rows_of(groups.where("ticker > '9'")) == [("X", "X", 2), ("Y", "X", 2), ("Z", "Z", 1)]
+
+
 def test_hashing_finds_nearly_all_correlated_pairs_of_a_market(spark, either_market):
     expected = true_pairs(return_matrix(either_market).T, 0.8)
     assert_finds_nearly_all(approx_correlated_pairs(spark, either_market), expected)
