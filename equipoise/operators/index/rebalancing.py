@@ -65,17 +65,25 @@ def usual_turnover(current_bars: DataFrame, lookback_bars: int) -> DataFrame:
 
 
 def capacities(trades: DataFrame, turnover: DataFrame, participation: float) -> DataFrame:
-    """Per date, the largest fund whose every trade stays within ``participation`` of turnover."""
-    limit = participation * F.col("turnover") / _size()
+    """Per date, the largest fund whose every trade stays within ``participation`` of turnover.
+
+    A trade in a stock without volume that day is ``postponed``, and is measured against the last
+    turnover known. If none is known, no fund can make it and the capacity is zero.
+    """
+    so_far = Window.partitionBy("ticker").orderBy("date")
+    latest = F.max(F.when(F.isnotnull("turnover"), F.struct("date", "turnover"))).over(so_far)
+    limit = participation * F.zeroifnull("known.turnover") / _size()
     return (
-        trades.where(_size() > _MIN_TRADE)
-        .join(turnover, ["date", "ticker"])
+        stacked(trades.where(_size() > _MIN_TRADE), turnover)
+        .withColumn("known", latest)
+        .dropna(subset="action")
         .groupBy("date")
         .agg(
             F.count("*").alias("trades"),
+            F.count_if(~F.equal_null("known.date", "date")).alias("postponed"),
             F.min(F.struct(limit.alias("capacity"), "ticker", "action")).alias("tightest"),
         )
-        .select("date", "trades", "tightest.*")
+        .select("date", "trades", "postponed", "tightest.*")
     )
 
 

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.functions.numbers import finite_or_null, is_finite
+from equipoise.functions.numbers import finite_or_null, is_finite, is_positive
 from equipoise.operators.common.days import numbered_days
+from equipoise.operators.common.frames import stacked
 from equipoise.operators.common.sequences import in_sequence
+from equipoise.operators.market.actions import cash_and_splits, with_actions_between
 from equipoise.operators.market.bars import BAR_KEY, PRICES, finite, without_nan
 from equipoise.operators.market.universe import price_source_spelling
 
@@ -130,42 +132,68 @@ def outlying_returns(returns: DataFrame, max_score: float, min_returns: int) ->
 
 
 def checked_splits(
-    returns: DataFrame, shares: DataFrame, min_ratio: float, tolerance: float
+    notices: DataFrame, returns: DataFrame, shares: DataFrame, min_ratio: float, tolerance: float
 ) -> DataFrame:
-    """The days with an announced or an evident split, and a ``status`` for each.
+    """Every announced split, and every evident one without a notice, with a ``status``.
 
-    ``shares`` has one count per ticker and ``date`` of lookup.
+    ``shares`` has one count per ticker and ``date`` of lookup. Several splits between the same
+    two closes or lookups are expected to show there as their product.
     """
-
-    def price_moved_by(ratio: str) -> Column:
-        return F.abs(F.try_divide("price_ratio", ratio) - 1) <= tolerance
-
+    jumps = returns.select(
+        "ticker",
+        F.col("previous_date").alias("after"),
+        F.col("trade_date").alias("through"),
+        F.try_divide("split_factor", 1 + F.col("total_return")).alias("price_ratio"),
+        F.col("split_factor").alias("price_expected"),
+    )
     history, count = Window.partitionBy("ticker").orderBy("date"), F.col("shares_outstanding")
     recounts = shares.select(
-        F.col("ticker").alias("counted_ticker"),
-        F.lag("date").over(history).alias("counted_before"),
-        F.col("date").alias("counted_on"),
+        "ticker",
+        F.lag("date").over(history).alias("after"),
+        F.col("date").alias("through"),
         F.try_divide(count, F.lag(count).over(history)).alias("share_ratio"),
     )
-    in_between = (
-        (F.col("ticker") == F.col("counted_ticker"))
-        & (F.col("trade_date") > F.col("counted_before"))
-        & (F.col("trade_date") <= F.col("counted_on"))
-    )
-    is_announced = F.col("split_factor") != 1
+    recounts = with_actions_between(recounts, cash_and_splits(notices), "after", "through")
+    recounts = recounts.withColumnRenamed("split_factor", "share_expected")
+
+    def is_near(observed: str, expected: str) -> Column:
+        return F.abs(F.try_divide(observed, expected) - 1) <= tolerance
+
+    def bears_out(evidence: str) -> Column:
+        """Null without evidence. It must fit, and fit better with this split than without it."""
+        observed, expected = f"{evidence}_ratio", f"{evidence}_expected"
+        miss = F.log(F.try_divide(observed, expected))
+        return is_near(observed, expected) & (F.abs(miss) <= F.abs(miss + F.log("split_factor")))
+
+    by_price, by_count = bears_out("price"), bears_out("share")
     status = (
-        F.when(is_announced & price_moved_by("split_factor"), "confirmed")
-        .when(is_announced, "contradicted")
-        .when(price_moved_by("share_ratio"), "unreported")
+        F.when(F.isnull("ex_date") | F.isnull("split_factor"), "void")
+        .when(by_price & by_count, "confirmed")
+        .when(~by_price | ~by_count, "contradicted")
+        .otherwise("unverified")
     )
-    return (
-        returns.withColumn("price_ratio", F.try_divide("split_factor", 1 + F.col("total_return")))
-        .where(is_announced | ~F.col("price_ratio").between(1 / min_ratio, min_ratio))
-        .join(recounts, in_between, "left")
-        .withColumn("status", status)
-        .dropna(subset="status")
-        .select("ticker", "trade_date", "split_factor", "price_ratio", "share_ratio", "status")
+    latest = F.max_by("amount", "action_id")
+    announced = notices.where(F.col("kind") == "split").groupBy("ticker", "ex_date")
+    announced = announced.agg(F.when(is_positive(latest), latest).alias("split_factor"))
+    is_large = ~F.col("price_ratio").between(1 / min_ratio, min_ratio)
+    unexplained = jumps.where((F.col("price_expected") == 1) & is_large).select(
+        "ticker",
+        F.col("through").alias("ex_date"),
+        "price_ratio",
+        F.lit("unreported").alias("status"),
     )
+    return stacked(
+        _with_step(_with_step(announced, jumps), recounts).withColumn("status", status),
+        _with_step(unexplained, recounts).where(is_near("price_ratio", "share_ratio")),
+    ).select("ticker", "ex_date", "split_factor", "price_ratio", "share_ratio", "status")
+
+
+def _with_step(events: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add the columns of the ticker's step, from ``after`` to ``through``, that has ``ex_date``."""
+    day = F.col("ex_date")
+    spans = (F.col("ticker") == F.col("own")) & (day > F.col("after")) & (day <= F.col("through"))
+    joined = events.join(steps.withColumnRenamed("ticker", "own"), spans, "left")
+    return joined.drop("own", "after", "through")
 
 
 def closes_against_trades(last_trades: DataFrame, closes: DataFrame, tolerance: float) -> DataFrame:

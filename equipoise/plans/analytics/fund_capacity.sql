@@ -6,8 +6,10 @@ WITH usual AS (
     FROM ($current_bars)
     WHERE isfinite(close) AND close > 0 AND volume > 0
 )
-SELECT date, count(*) OVER (PARTITION BY date) AS trades,
-       0.1 * turnover / abs(weight_after - weight_before) AS capacity, ticker, action
-FROM ($rebalance_trades) JOIN usual USING (date, ticker)
+SELECT t.date, count(*) OVER same_day AS trades,
+       count(*) FILTER (u.date IS DISTINCT FROM t.date) OVER same_day AS postponed,
+       0.1 * coalesce(turnover, 0) / abs(weight_after - weight_before) AS capacity, t.ticker, action
+FROM ($rebalance_trades) t ASOF LEFT JOIN usual u ON u.ticker = t.ticker AND t.date >= u.date
 WHERE abs(weight_after - weight_before) > 1e-12
-QUALIFY row_number() OVER (PARTITION BY date ORDER BY capacity, ticker) = 1
+WINDOW same_day AS (PARTITION BY t.date)
+QUALIFY row_number() OVER (PARTITION BY t.date ORDER BY capacity, t.ticker) = 1

@@ -19,6 +19,7 @@ from equipoise.operators.stats import correlation, cross_section, tickers
 from equipoise.operators.stats.overlap import nearest_lists
 from equipoise.plans.market import Market
 from equipoise.scope import DEFAULT_SCOPE, Scope
+from equipoise.sources.scratch import materialize
 
 
 def membership_spells(
@@ -69,12 +70,12 @@ def fund_capacity(
 ) -> DataFrame:
     """Find how large a fund can grow before its daily trades are too big for the market.
 
-    A trade may take ``participation`` of the stock's mean daily turnover. Stocks without volume
-    on the day cannot be traded at any size and are passed over.
+    A trade may take ``participation`` of the stock's mean daily turnover. Every trade counts. One
+    in a stock without volume that day has to wait, and is measured against the last turnover known.
 
     Returns:
-        One row per ``date`` with ``trades``: the ``capacity`` in money, and the ``ticker`` and
-        ``action`` of the trade that sets it.
+        One row per ``date`` with ``trades``: how many of them are ``postponed``, the ``capacity``
+        in money, and the ``ticker`` and ``action`` of the trade that sets it.
     """
     market = Market(spark, data_dir, scope)
     turnover = rebalancing.usual_turnover(bars_of_members(market.bars, market.moves), lookback_bars)
@@ -172,7 +173,7 @@ def market_cap_rollup(
         ``members`` and their ``index_share`` of that cap.
     """
     market = Market(spark, data_dir, scope)
-    quotes = classified(market.quotes, market.listings, "venue", "sector")
+    quotes = materialize(classified(market.quotes, market.listings, "venue", "sector"), "quotes")
     members = largest(quotes, scope.rules.top_n, ["trade_date"])
     totals = on_calendar(cross_section.cap_totals(quotes, members), scope)
     return totals.where(F.col("tickers") > 0).select(

@@ -101,17 +101,19 @@ def split_reconciliation(
 ) -> DataFrame:
     """Check the split notices against prices and share counts; a wrong one ruins a return.
 
-    A notice is confirmed if the price moved by its factor, and contradicted otherwise. A split
-    is unreported if, without a notice, the price jumps by ``min_ratio`` or more and the share
+    The latest notice of each split is ``confirmed`` if both the price and the share count moved by
+    its factor, ``contradicted`` if either did not, and ``unverified`` while a close or a lookup
+    on one side of it is lacking. One without a date or a positive factor is ``void``. A split is
+    ``unreported`` if, without a notice, the price jumps by ``min_ratio`` or more and the share
     count jumps the other way by about as much.
 
     Returns:
-        One row per such ``ticker`` and ``trade_date``: the announced ``split_factor``, the
+        One row per ``ticker`` and ``ex_date``: the announced ``split_factor``, the
         ``price_ratio`` and ``share_ratio`` that were observed, and the ``status``.
     """
     market = Market(spark, data_dir)
-    counts = daily_shares(market.lookups)
-    return quality.checked_splits(market.total_returns, counts, min_ratio, tolerance)
+    notices, counts = market.landed("corporate_actions"), daily_shares(market.lookups)
+    return quality.checked_splits(notices, market.total_returns, counts, min_ratio, tolerance)
 
 
 def close_reconciliation(
