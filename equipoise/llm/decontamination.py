@@ -22,6 +22,7 @@ from equipoise.sources.scratch import materialize
 
 # Lower-cases A-Z and blanks all of ASCII but letters and digits; no byte changes its place.
 _NORMALISED = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+_ELISION = "[…]".encode()
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, hit_spans {_SPANS}, item_ids array<string>"
 _EARLIER = f"struct<hit_spans: {_SPANS}, item_ids: array<string>>"
@@ -68,21 +69,18 @@ def find_contamination(
 def remove_contamination(
     docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), max_hit_share: float = 0.5
 ) -> DataFrame:
-    """Cut what :func:`find_contamination` finds out of ``text``, leaving a line break.
+    """Cut what :func:`find_contamination` finds out of ``text``, leaving the mark ``[…]``.
 
-    A document goes altogether if over ``max_hit_share`` of its words are hit, or if the words
-    that a cut brings together form a new leak. All other rows and columns stay as they are.
+    The mark counts as a word, so the words on both sides of a cut cannot form a new leak. A
+    document goes altogether if over ``max_hit_share`` of its words are hit. All other rows, null
+    texts included, and all other columns stay as they are.
     """
     rest, sound = spare_name("rest", docs), spare_name("sound", docs)
     rows, earlier, automaton = _searched_but_for_last_shard(docs, benchmark, limits)
 
     def cut(text: bytes, found_earlier: dict | None) -> tuple[bytes | None, bool]:
         n_words, n_hit, spans, _ = _findings(text, automaton(), found_earlier)
-        if not spans:
-            return None, True
-        remainder = _without(text, spans)
-        leaks_anew = any(automaton().matches(_words(remainder)))
-        return remainder, n_hit <= max_hit_share * n_words and not leaks_anew
+        return _without(text, spans) if spans else None, n_hit <= max_hit_share * n_words
 
     def measure(chunk: pa.RecordBatch) -> Columns:
         return dict(zip((rest, sound), zip(*map(cut, *_inputs(chunk)))))
@@ -177,5 +175,5 @@ def _without(text: bytes, spans: Spans) -> bytes:
     kept, done = [], 0
     for start, end in spans:
         kept.append(text[done : places[start][0]])
-        done = places[end][0] if end < len(places) else len(text)
-    return b"\n".join(part for part in [*kept, text[done:]] if part)
+        done = places[end - 1][1]
+    return _ELISION.join([*kept, text[done:]])

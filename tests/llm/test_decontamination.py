@@ -67,7 +67,8 @@ def test_leaks_are_cut_out_and_documents_beyond_repair_dropped(spark):
     ]
     docs = with_clashes(documents(spark, odd_rows() + rows))
     cleaned = remove_contamination(docs, frame(spark, ITEMS, CORPUS["benchmark"]))
-    expected = documents(spark, [*odd_rows(), (20, "Écoute bien: \nNon, merci.")])
+    cut = [(20, "Écoute bien: […]? Non, merci."), (22, "one two three zwölf […] äpfel")]
+    expected = documents(spark, odd_rows() + cut)
     assert cleaned.columns == docs.columns
     assert rows_of(cleaned, "doc_id", "text") == rows_of(expected, "doc_id", "text")
 
