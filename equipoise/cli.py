@@ -6,6 +6,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date, datetime
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +17,13 @@ from equipoise.operators.index.carry import LookbackExhausted
 from equipoise.plans.index.jobs import backfill
 from equipoise.scope import DEFAULT_DATES, IndexRules, Scope
 from equipoise.session import submitted_or_local_session
-from equipoise.sources.store import REPORT_FORMATS, IndexStore
+from equipoise.sources.dated_table import RulesMismatch
+from equipoise.sources.store import REPORT_FORMATS, IndexStore, StoreLayout
 
 log = logging.getLogger("equipoise")
 
+Settings = TypeVar("Settings", IndexRules, StoreLayout)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, show or save its result, and return the exit code."""
@@ -27,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = options.command(submitted_or_local_session(), options)
-    except LookbackExhausted as error:
+    except (LookbackExhausted, RulesMismatch) as error:
         log.error("%s", error)
         return 1
     if options.sort:
@@ -46,19 +51,25 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.start,
         options.end,
         options.store_dir,
-        rules=_rules(options),
+        rules=_settings(IndexRules, options),
         report_format=options.report_format,
+        layout=_settings(StoreLayout, options),
     )
     return overview.orderBy("date", ascending=False)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    IndexStore(spark, options.store_dir).create_views()
+    IndexStore(spark, options.store_dir, layout=_settings(StoreLayout, options)).create_views()
     return spark.sql(options.query)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job, composed = JOBS[options.job], {"rules": _rules, "scope": _scope}
+    job = JOBS[options.job]
+    composed = {
+        "rules": partial(_settings, IndexRules),
+        "layout": partial(_settings, StoreLayout),
+        "scope": _scope,
+    }
     arguments = {
         name: composed[name](options) if name in composed else getattr(options, name)
         for name in list(inspect.signature(job).parameters)[1:]
@@ -66,13 +77,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job(spark, **arguments)
 
 
-def _rules(options: argparse.Namespace) -> IndexRules:
-    return IndexRules(**{rule.name: getattr(options, rule.name) for rule in fields(IndexRules)})
+def _settings(kind: type[Settings], options: argparse.Namespace) -> Settings:
+    return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
 
 
 def _scope(options: argparse.Namespace) -> Scope:
     dates = Calendar.between(options.start, options.end)
-    return Scope(dates, _rules(options), options.known_before)
+    return Scope(dates, _settings(IndexRules, options), options.known_before)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -90,12 +101,14 @@ def _parser() -> argparse.ArgumentParser:
     for end in ("start", "end"):
         update.add_argument(end, nargs="?", type=parse_date, help="YYYY-MM-DD; default: today")
     update.add_argument("--report-format", choices=REPORT_FORMATS, default=REPORT_FORMATS[0])
-    _add_rules(update)
+    _add_settings(update, IndexRules)
+    _add_settings(update, StoreLayout)
     update.set_defaults(command=_update)
 
     sql = commands.add_parser("sql", parents=[output], help="query the stored tables by name")
     sql.add_argument("store_dir")
     sql.add_argument("query")
+    _add_settings(sql, StoreLayout)
     sql.set_defaults(command=_sql)
 
     run = commands.add_parser("run", help="run any job")
@@ -122,16 +135,18 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Job) -> None:
             _add_option(parser, "end", DEFAULT_DATES.last)
             parser.add_argument("--known-before", type=datetime.fromisoformat)
         if name in ("scope", "rules"):
-            _add_rules(parser)
+            _add_settings(parser, IndexRules)
+        elif name == "layout":
+            _add_settings(parser, StoreLayout)
         elif parameter.default is parameter.empty:
             parser.add_argument(name)
         else:
             _add_option(parser, name, parameter.default)
 
 
-def _add_rules(parser: argparse.ArgumentParser) -> None:
-    for rule in fields(IndexRules):
-        _add_option(parser, rule.name, rule.default)
+def _add_settings(parser: argparse.ArgumentParser, kind: type[Settings]) -> None:
+    for field in fields(kind):
+        _add_option(parser, field.name, field.default)
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:

@@ -99,7 +99,8 @@ def bars_of_members(
     Otherwise the bars are reduced first, so that a much-polled ticker does not swamp the join.
     """
     if members.count() <= max_broadcast_rows:
-        return latest_bars(bars.join(F.broadcast(members.select("ticker")), "ticker", "left_semi"))
+        tickers = F.broadcast(members.select("ticker").distinct())
+        return latest_bars(bars.join(tickers, "ticker", "left_semi"))
     return rows_of_members(latest_bars(bars), members)
 
 

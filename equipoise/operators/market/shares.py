@@ -1,9 +1,10 @@
 """Share counts and company facts, decoded from landed JSON lookups."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equipoise.functions.arrays import evaluated_once
+from equipoise.functions.dates import month_of
 from equipoise.functions.json import json_nested, json_number, json_object, json_string
 from equipoise.operators.common.frames import stacked
 from equipoise.operators.common.sequences import in_sequence
@@ -14,6 +15,9 @@ from equipoise.operators.market.universe import HTTP_OK
 SHARES_KEY = "sharesOutstanding"
 FREE_FLOAT_KEY = "floatPercent"
 
+LOOKUP_KEY = ["ticker", "fetched_at"]
+LOOKUPS = "ticker string, fetched_at timestamp_ntz, status string, shares_outstanding double"
+
 
 def company_facts(payloads: DataFrame) -> DataFrame:
     """Add each answer's ``status`` and its typed facts, which are null unless it is ``ok``."""
@@ -108,74 +112,59 @@ def share_periods(lookups: DataFrame) -> DataFrame:
 def large_share_changes(known: DataFrame, lookups: DataFrame, one_part_in: int = 20) -> DataFrame:
     """Good lookups whose count moved by more than one part in twenty, or as many as given.
 
-    ``known`` holds each ticker's last good lookup so far. Lookups up to that one have been
-    compared already and give no row.
+    ``known`` holds each ticker's last good lookup so far. Lookups up to that one give no row;
+    see :func:`overtaken`.
     """
     history = good_lookups(known).unionByName(good_lookups(lookups)).distinct()
     before, after = F.col("previous.shares_outstanding"), F.col("shares_outstanding")
     return (
         in_sequence(history, ["ticker"], [F.asc("fetched_at")], ["shares_outstanding"])
         .where(one_part_in * F.abs(after - before) > F.abs(before))
-        .join(known.select("ticker", F.col("fetched_at").alias("checked_at")), "ticker", "left")
-        .where(_is_unseen())
+        .join(known.select("ticker", F.col("fetched_at").alias("known_at")), "ticker", "left")
+        .where(F.isnull("known_at") | (F.col("fetched_at") > F.col("known_at")))
         .select("ticker", "fetched_at", before.alias("previous_shares"), after)
     )
 
 
-def unseen_lookups(lookups: DataFrame, cache: DataFrame) -> DataFrame:
-    """The lookups made after their ticker was last ``checked_at`` in the ``cache``, if ever."""
-    checks = cache.select("ticker", "checked_at")
-    compared = salted_join(lookups, checks, ["ticker"], "fetched_at", "left")
-    return compared.where(_is_unseen()).drop("checked_at")
+def overtaken(lookups: DataFrame, known: DataFrame) -> DataFrame:
+    """The lookups that are older than the one already ``known`` for their ticker."""
+    newest = known.select("ticker", F.col("fetched_at").alias("known_at"))
+    compared = salted_join(lookups, newest, ["ticker"], "fetched_at")
+    return compared.where(F.col("fetched_at") < F.col("known_at")).drop("known_at")
 
 
-def cache_updates(lookups: DataFrame, batch: str) -> DataFrame:
-    """Reduce distinct lookups to one cache row per ticker and value of the column ``batch``.
+def cache_states(seen: DataFrame, new: DataFrame) -> DataFrame:
+    """How the cache rows of the tickers with ``new`` lookups stand after each ``month``.
 
-    A cache row has the last good lookup, if any, the number of ``failures_since``, and
-    ``checked_at``, the time of the last lookup of either kind. ``lookups`` is read more than once.
+    A row has the last good lookup and the number of ``failures_since``. It is worked out from the
+    ticker's whole history, so a lookup takes its place however late it lands. States from before
+    the ticker's last ``seen`` month are out of date and left out. Lookups must be distinct, and
+    are read more than once.
     """
-    keys = ["ticker", batch]
+    earlier = salted_join(seen, new.select("ticker").distinct(), ["ticker"], "fetched_at")
+    month, keys = month_of(F.col("fetched_at")), ["ticker", "month"]
+    lookups = stacked(earlier.withColumn("seen_month", month), new).withColumn("month", month)
     last_good = lookups.dropna(subset="shares_outstanding").groupBy(*keys)
     last_good = last_good.agg(F.max("fetched_at").alias("good_at"))
     is_later = F.isnull("good_at") | (F.col("fetched_at") > F.col("good_at"))
-    count = F.when(F.col("fetched_at") == F.col("good_at"), F.col("shares_outstanding"))
+    good = F.when(F.isnotnull("shares_outstanding"), F.struct("fetched_at", "shares_outstanding"))
+    ticker, since_good = Window.partitionBy("ticker"), Window.partitionBy("ticker", "good")
     return (
         salted_join(lookups, last_good, keys, "fetched_at", "left")
         .groupBy(*keys)
         .agg(
-            F.max(count).alias("shares_outstanding"),
-            F.max("good_at").alias("fetched_at"),
-            F.count_if(is_later).alias("failures_since"),
-            F.max("fetched_at").alias("checked_at"),
+            F.max(good).alias("good"),
+            F.count_if(is_later).alias("failures"),
+            F.max("seen_month").alias("seen_month"),
         )
+        .withColumn("good", F.max("good").over(ticker.orderBy("month")))
+        .withColumn("failures_since", F.sum("failures").over(since_good.orderBy("month")))
+        .withColumn("seen_month", F.coalesce(F.max("seen_month").over(ticker), "month"))
+        .where(F.isnotnull("good") & (F.col("month") >= F.col("seen_month")))
+        .select(*keys, "good.*", "failures_since")
     )
 
 
-def refreshed_cache(cache: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge one batch of :func:`cache_updates`, made from lookups later than the cached ones.
-
-    A good lookup replaces the count and its failures; bad ones only add to the failures.
-    """
-    failures = F.col("failures_since")
-    further_failures = F.sum(F.when(F.isnull("fetched_at"), failures).otherwise(0))
-    return (
-        stacked(cache, updates)
-        .groupBy("ticker")
-        .agg(
-            F.max_by("shares_outstanding", "fetched_at").alias("shares_outstanding"),
-            F.max("fetched_at").alias("fetched_at"),
-            (F.max_by(failures, "fetched_at") + further_failures).alias("failures_since"),
-            F.max("checked_at").alias("checked_at"),
-        )
-        .dropna(subset="shares_outstanding")
-    )
-
-
-def _is_unseen() -> Column:
-    return F.isnull("checked_at") | (F.col("fetched_at") > F.col("checked_at"))
-
-
 def _share_count() -> Column:
     return F.nullif(json_number(F.col("answer")[SHARES_KEY]), F.lit(0.0))
 

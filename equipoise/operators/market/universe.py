@@ -10,6 +10,9 @@ from equipoise.operators.common.sequences import in_sequence
 SYMBOL_HEADER = "Symbol"
 HTTP_OK = 200
 
+PAGE_KEY = ["page_id", "fetched_at"]
+PAGE_LISTS = "page_id bigint, fetched_at timestamp_ntz, url string, tickers array<string>"
+
 
 def price_source_spelling(symbol: Column) -> Column:
     """Lists write share classes as ``ABC.B``; the price source knows them as ``ABC-B``."""
@@ -45,6 +48,19 @@ def current_lists(pages: DataFrame) -> DataFrame:
     return sized.select("url", F.explode("tickers").alias("ticker"), "page_id", "size")
 
 
+def page_lists(pages: DataFrame) -> DataFrame:
+    """One row per page, with ``tickers`` only for the latest usable one of each ``url``."""
+    latest = _latest_pages(_usable(pages), "url").select("page_id", _tickers().alias("tickers"))
+    return pages.select(*PAGE_KEY, "url").join(latest, "page_id", "left")
+
+
+def latest_lists(lists: DataFrame) -> DataFrame:
+    """Each ``ticker`` on a ``url``'s latest page, among the results of :func:`page_lists`."""
+    latest = F.max_by("tickers", F.struct("fetched_at", "page_id")).alias("tickers")
+    current = lists.dropna(subset="tickers").groupBy("url").agg(latest)
+    return current.select("url", F.explode("tickers").alias("ticker"))
+
+
 def universe_of(lists: DataFrame) -> DataFrame:
     """The distinct tickers over all lists."""
     return lists.select("ticker").distinct()

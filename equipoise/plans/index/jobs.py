@@ -19,7 +19,8 @@ from equipoise.plans.market import Market
 from equipoise.scope import DEFAULT_DATES, DEFAULT_RULES, DEFAULT_SCOPE, IndexRules, Scope
 from equipoise.sources.csv_files import read_csv, write_csv
 from equipoise.sources.outputs import Outputs
-from equipoise.sources.store import IndexStore
+from equipoise.sources.scratch import short_lived_scratch
+from equipoise.sources.store import DEFAULT_LAYOUT, IndexStore, StoreLayout
 
 HOLDINGS_SQL = """
     SELECT m.date, m.tickers AS ticker, m.rank, l.company_name, l.sector, b.close, b.market_cap,
@@ -44,11 +45,13 @@ def backfill(
     *,
     rules: IndexRules = DEFAULT_RULES,
     report_format: str = "parquet",
+    layout: StoreLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Run the whole pipeline: load a date range into the store and replace the four reports.
 
     Both dates are included, and ``None`` means today. Each table takes only the dates it lacks,
-    so the same call serves a first load, a nightly update and a rerun after a crash.
+    so the same call serves a first load, a nightly update and a rerun after a crash. The
+    ``layout`` names the tables, the destination of the reports and their cumulative base.
 
     Returns:
         One row per ``date`` of the range, read back from the store: the numbers of ``base_rows``
@@ -58,9 +61,10 @@ def backfill(
     Raises:
         ValueError: If a date is invalid.
         LookbackExhausted: If a missing date has no trading day to take prices from.
+        RulesMismatch: If the tables were begun under other rules.
     """
     scope = Scope(Calendar.between(start, end), rules)
-    store = IndexStore(spark, store_dir, report_format)
+    store = IndexStore(spark, store_dir, report_format, layout)
     pipeline.load_index(store, Market(spark, data_dir, scope))
     pipeline.publish_reports(store)
 
@@ -259,11 +263,12 @@ def csv_sink(
     market = Market(spark, data_dir, scope)
     name = F.nullif(F.col("company_name"), F.lit("")).alias("company_name")
     named = market.quotes.join(market.listings.select("ticker", name), "ticker", "left")
-    export = usable(on_calendar(named, scope)).select(
-        "date", "ticker", "company_name", "close", "shares_outstanding", "market_cap"
-    )
     path = Outputs(spark, out_dir).path("market_caps_csv")
-    write_csv(export, path)
+    with short_lived_scratch():
+        export = usable(on_calendar(named, scope)).select(
+            "date", "ticker", "company_name", "close", "shares_outstanding", "market_cap"
+        )
+        write_csv(export, path)
     return read_csv(spark, path, export.schema)
 
 

@@ -13,11 +13,12 @@ from equipoise.operators.market import downloads, requests, shares, universe
 from equipoise.operators.market.bars import BAR_KEY, PRICES, latest_bars, without_nan
 from equipoise.plans.market import Market
 from equipoise.sources.csv_files import read_csv, write_csv
+from equipoise.sources.decoded_table import DecodedTable
 from equipoise.sources.landed import read_landed
 from equipoise.sources.outputs import Outputs, concurrently
-from equipoise.sources.partitioned_table import PartitionedTable
+from equipoise.sources.partitioned_table import PartitionedTable, ticker_bucket
 from equipoise.sources.schemas import LANDED
-from equipoise.sources.scratch import materialize
+from equipoise.sources.scratch import materialize, short_lived_scratch
 
 COMPANIES = (
     "ticker string, fetched_at timestamp_ntz, long_name string, city string,"
@@ -29,7 +30,7 @@ QUARANTINED_PAYLOADS = (
 )
 SHARES_CACHE = (
     "ticker string, shares_outstanding double, fetched_at timestamp_ntz, failures_since bigint,"
-    " checked_at timestamp_ntz, bucket int"
+    " bucket int"
 )
 CLOSES = "trade_date date, ticker string, close double, fetched_at timestamp_ntz"
 
@@ -88,13 +89,14 @@ def payload_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     answers = shares.company_facts(read_landed(spark, data_dir, "share_payloads")).withColumns(
         {"payload": F.when(~is_ok, F.col("payload")), "month": month_of(F.col("fetched_at"))}
     )
-    answers = materialize(answers.distinct(), "answers")
-    key = ["ticker", "fetched_at"]
-    concurrently(
-        spark,
-        partial(companies.append_new, answers.where(is_ok), key),
-        partial(quarantine.append_new, answers.where(~is_ok), key),
-    )
+    key = shares.LOOKUP_KEY
+    with short_lived_scratch():
+        answers = materialize(answers.distinct(), "answers")
+        concurrently(
+            spark,
+            partial(companies.append_new, answers.where(is_ok), key),
+            partial(quarantine.append_new, answers.where(~is_ok), key),
+        )
     ingested = stacked(companies.read().withColumn("status", F.lit("ok")), quarantine.read())
     return ingested.select(*key, "status", "long_name", "city", "shares_outstanding", "employees")
 
@@ -104,26 +106,29 @@ def shares_cache_merge(
 ) -> DataFrame:
     """Keep each ticker's last good share count, so that one failed lookup does not drop it.
 
-    Lookups that ``shares_cache`` has not seen are merged into it a month at a time, oldest
-    first. A cache must keep the number of hash ``buckets`` that it was created with.
+    Only lookups that are not in ``seen_lookups`` are parsed. They are merged into
+    ``shares_cache`` a month at a time, oldest first, which rewrites the buckets of their tickers.
+    The outcome does not depend on the order in which lookups land. A cache must keep the number
+    of hash ``buckets`` that it was created with.
 
     Returns:
         One row per ``ticker`` that ever had a good lookup, with the ``shares_outstanding`` and
         ``fetched_at`` of the last one and the number of ``failures_since``.
     """
-    path = Outputs(spark, out_dir).path("shares_cache")
-    cache = PartitionedTable(spark, path, SHARES_CACHE, "bucket")
-    lookups = Market(spark, data_dir).lookups.withColumn("month", month_of(F.col("fetched_at")))
-    lookups = materialize(lookups.distinct(), "lookups")
-    if cache.stored_partitions():
-        lookups = materialize(shares.unseen_lookups(lookups, cache.read()), "lookups")
-
-    updates = materialize(shares.cache_updates(lookups, "month"), "updates", partition_by="month")
-    bucket = F.pmod(F.hash("ticker"), F.lit(buckets))
-    for month in Calendar.of(updates, "month"):
-        batch = updates.where(F.col("month") == date_literal(month))
-        refreshed = shares.refreshed_cache(cache.read(), batch)
-        cache.overwrite_partitions(refreshed.withColumn("bucket", bucket))
+    outputs = Outputs(spark, out_dir)
+    cache = PartitionedTable(spark, outputs.path("shares_cache"), SHARES_CACHE, "bucket")
+    seen = DecodedTable(spark, outputs.path("seen_lookups"), shares.LOOKUPS, shares.LOOKUP_KEY)
+    with short_lived_scratch():
+        unseen = seen.unseen(read_landed(spark, data_dir, "share_payloads"))
+        new = materialize(shares.share_lookups(unseen).distinct(), "lookups")
+        states = shares.cache_states(seen.read(), new).withColumn("bucket", ticker_bucket(buckets))
+        states = materialize(states, "states", partition_by="month")
+        months = states.groupBy("month").agg(F.collect_set("bucket"))
+        for month, touched in sorted(months.collect()):
+            batch = states.where(F.col("month") == date_literal(month))
+            others = cache.read(touched).join(batch, "ticker", "left_anti")
+            cache.overwrite_partitions(stacked(others, batch))
+        seen.append(new)
     return cache.read().select("ticker", "shares_outstanding", "fetched_at", "failures_since")
 
 

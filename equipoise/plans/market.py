@@ -4,7 +4,9 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from equipoise.calendars import Calendar
 from equipoise.operators.common.days import on_last_date
 from equipoise.operators.index.carry import on_calendar, within_lookback
 from equipoise.operators.index.levels import daily_growth, index_levels
@@ -26,6 +28,7 @@ from equipoise.operators.market.bars import finite, latest_closes, positive
 from equipoise.operators.market.shares import daily_shares, share_lookups
 from equipoise.operators.market.universe import current_lists, daily_list_moves, universe_of
 from equipoise.scope import DEFAULT_SCOPE, Scope
+from equipoise.sources.files import glob
 from equipoise.sources.landed import read_landed
 from equipoise.sources.scratch import materialize
 
@@ -69,6 +72,15 @@ class Market:
         """Every ``trade_date`` with any bar."""
         return self.bars.select("trade_date").distinct()
 
+    @cached_property
+    def closed_days(self) -> Calendar:
+        """The days that the exchange's calendar marks as closed; none if it has not landed."""
+        if not glob(self.spark, f"{self.data_dir}/exchange_calendar.parquet"):
+            return Calendar()
+        days = self.landed("exchange_calendar").groupBy("calendar_date")
+        closed = days.agg(F.bool_or("is_open").alias("is_open")).where("not is_open")
+        return Calendar.of(closed, "calendar_date")
+
     @cached_property
     def listings(self) -> DataFrame:
         """The symbol directory."""

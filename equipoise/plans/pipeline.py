@@ -5,8 +5,10 @@ takes its inputs from the store. That makes every run repeatable, and lets a run
 anywhere be completed by running it again.
 """
 
+import hashlib
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import Literal, NamedTuple
 
@@ -14,15 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.calendars import Calendar, DateArgument
-from equipoise.operators.common.frames import stacked
+from equipoise.operators.common.frames import local_frame, stacked
 from equipoise.operators.index import reports
 from equipoise.operators.index.carry import carried_forward, supplying_days, within_lookback
 from equipoise.operators.index.levels import daily_growth, growth_beside, index_levels
 from equipoise.operators.index.members import largest, stored_moves
-from equipoise.operators.index.panel import panel_rows, stock_quotes, unusable
+from equipoise.operators.index.panel import eligible_stocks, panel_rows, stock_quotes, unusable
+from equipoise.operators.market.shares import LOOKUP_KEY, LOOKUPS, share_lookups
+from equipoise.operators.market.universe import PAGE_KEY, PAGE_LISTS, latest_lists, page_lists
 from equipoise.plans.market import Market
 from equipoise.scope import Scope
-from equipoise.sources.outputs import concurrently
+from equipoise.sources.decoded_table import DecodedTable
+from equipoise.sources.outputs import Outputs, concurrently
 from equipoise.sources.scratch import materialize, short_lived_scratch
 from equipoise.sources.store import IndexStore
 
@@ -47,14 +52,29 @@ REPORTS = {
 
 
 def load_index(store: IndexStore, market: Market, up_to: TableName = "index_values") -> None:
-    """Complete the tables for the market's dates, in order and ``up_to`` the one named."""
-    load_panel(store, market.closes, market.stocks, market.scope)
+    """Complete the tables for the market's dates, in order and ``up_to`` the one named.
+
+    Raises:
+        RulesMismatch: If one of them was begun under other rules. Nothing is written then.
+    """
+    store.check_rules(market.scope.rules, up_to)
+    with current_stocks(store, market) as stocks:
+        load_panel(store, market.closes, stocks, market.scope)
     if up_to != "stocks_base":
         load_members(store, market.scope)
     if up_to == "index_values":
         load_levels(store, market.scope)
 
 
+def load_from_panel(store: IndexStore, scope: Scope) -> None:
+    """Complete the members and levels from a panel that is only read; see :func:`load_index`."""
+    store.check_rules(scope.rules)
+    for name in ("index_stocks", "index_values"):
+        store.record_rules(name, scope.rules)
+    load_members(store, scope)
+    load_levels(store, scope)
+
+
 def given_or_loaded(
     store_dir: str | None, market: Market, up_to: TableName = "index_values"
 ) -> IndexStore:
@@ -65,6 +85,30 @@ def given_or_loaded(
     return store
 
 
+@contextmanager
+def current_stocks(store: IndexStore, market: Market) -> Iterator[DataFrame]:
+    """The market's eligible stocks, parsing only the pages and lookups that are new to ``store``.
+
+    What was parsed is kept there if the block ends well. A scratch store has no later run to
+    spare that work, and a run that reproduces the past must not see what was parsed since.
+    """
+    scope = market.scope
+    if store.is_scratch or scope.known_before or not store.stocks_base.missing(scope.dates):
+        yield market.stocks
+        return
+
+    folder = f"{store.folder}/decoded/{hashlib.sha256(market.data_dir.encode()).hexdigest()[:16]}"
+    pages = DecodedTable(store.spark, f"{folder}/lists", PAGE_LISTS, PAGE_KEY)
+    answers = DecodedTable(store.spark, f"{folder}/lookups", LOOKUPS, LOOKUP_KEY)
+    with short_lived_scratch():
+        lists = materialize(page_lists(pages.unseen(market.landed("universe_pages"))), "lists")
+        lookups = share_lookups(answers.unseen(market.landed("share_payloads")))
+        lookups = materialize(lookups, "lookups")
+        all_lists, all_lookups = stacked(pages.read(), lists), stacked(answers.read(), lookups)
+        yield eligible_stocks(latest_lists(all_lists), all_lookups)
+        concurrently(store.spark, partial(pages.append, lists), partial(answers.append, lookups))
+
+
 def load_panel(store: IndexStore, closes: DataFrame, stocks: DataFrame, scope: Scope) -> None:
     """Append the missing dates to ``stocks_base``, reading only the bars in their lookback.
 
@@ -79,6 +123,7 @@ def load_panel(store: IndexStore, closes: DataFrame, stocks: DataFrame, scope: S
         quotes = materialize(stock_quotes(within_lookback(closes, needed), stocks), "quotes")
         days = supplying_days(quotes, needed)
         store.problems.write("unusable_quotes", unusable(quotes))
+        store.record_rules("stocks_base", scope.rules)
         return panel_rows(carried_forward(quotes, days))
 
     with short_lived_scratch():
@@ -90,6 +135,7 @@ def load_members(store: IndexStore, scope: Scope) -> None:
     """Append the missing dates to ``index_stocks``, ranking the stored panel."""
 
     def members(dates: Calendar) -> DataFrame:
+        store.record_rules("index_stocks", scope.rules)
         return _as_stored(largest(store.stocks_base.read(dates), scope.rules.top_n))
 
     missing = store.index_stocks.fill(scope.dates, members)
@@ -104,6 +150,7 @@ def load_levels(store: IndexStore, scope: Scope, restarts: Calendar | None = Non
     """
 
     def levels(dates: Calendar) -> DataFrame:
+        store.record_rules("index_values", scope.rules)
         with_yesterdays = dates.reaching_back(1)
         panel = store.stocks_base.read(with_yesterdays)
         days = growth_beside(panel, stored_moves(store.members(dates), panel))
@@ -121,21 +168,43 @@ def restate(store: IndexStore, market: Market, start: DateArgument) -> Calendar:
     """Recompute the index from ``start`` on; return the dates whose level was written.
 
     Closes and members are taken afresh from ``market``. Only the level of the day before
-    ``start`` comes from the store, to join the new history to the old. Panel rows and members
-    that are stored for those dates are replaced too, so that later runs continue from them.
+    ``start`` comes from the store, to join the new history to the old. The panel rows and
+    members of every restated date are written too, so that later runs continue from them.
     """
+    store.check_rules(market.scope.rules)
     scope = market.scope.over(market.scope.dates.since(start))
     eves = scope.dates.yesterdays() - scope.dates
     before_the_index = store.index_values.missing(eves - market.scope.dates)
     fresh = market.within(scope.over(scope.dates.reaching_back(1) - before_the_index))
-    levels = index_levels(daily_growth(fresh.moves), scope, store.levels(eves))
-    levels = materialize(levels, "restated")
+    is_restated = scope.dates.covers("date")
+    with short_lived_scratch():
+        levels = index_levels(daily_growth(fresh.moves), scope, store.levels(eves))
+        levels = materialize(levels, "restated")
+        for name, rows in zip(store.tables, (fresh.panel, _as_stored(fresh.moves), levels)):
+            store.record_rules(name, scope.rules)
+            store.tables[name].replace(rows.where(is_restated))
+        return Calendar.of(levels)
+
+
+def compact(store: IndexStore) -> DataFrame:
+    """Compact the three tables, and report on each in ``compaction``.
+
+    Returns the report: per ``dataset``, the ``files_before`` and ``files_after`` that a reader
+    opens, and the ``replaced_folders`` of earlier runs, which may be deleted.
+    """
+
+    def compacted(name: str) -> tuple:
+        table = store.tables[name]
+        before = len(table.read().inputFiles())
+        table.compact()
+        return name, before, len(table.read().inputFiles()), table.replaced_folders()
 
-    if outdated := scope.dates - store.stocks_base.missing(scope.dates):
-        store.stocks_base.replace(fresh.panel.where(outdated.covers("date")))
-        store.index_stocks.replace(_as_stored(fresh.moves.where(outdated.covers("date"))))
-    store.index_values.replace(levels)
-    return Calendar.of(levels)
+    figures = concurrently(store.spark, *[partial(compacted, name) for name in store.tables])
+    for name, before, after, _ in figures:
+        log.info("%s: compacted from %d to %d files", name, before, after)
+    schema = "dataset string, files_before int, files_after int, replaced_folders array<string>"
+    report = local_frame(store.spark, figures, schema)
+    return Outputs(store.spark, store.folder).write("compaction", report)
 
 
 def publish_reports(
@@ -149,6 +218,8 @@ def publish_reports(
     def publish(name: str) -> None:
         table, build = REPORTS[name]
         rows = store.levels(dates) if table == "index_values" else store.members(dates)
+        if name == "index_performance":
+            build = partial(build, from_first_level=store.layout.cumulative_base == "first")
         store.reports.replace(name, build(rows))
 
     concurrently(store.spark, *[partial(publish, name) for name in names])

@@ -1,10 +1,11 @@
-"""Jobs that extend, repair, audit, restate and republish a stored index.
+"""Jobs that extend, repair, audit, restate, compact and republish a stored index.
 
 They work on the store at ``store_dir``. Without one they rehearse on a scratch store, which they
 first fill as a run on the evening of ``rehearse_from`` would have left it.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from equipoise.operators.market import requests
 from equipoise.plans import pipeline
 from equipoise.plans.market import Market
 from equipoise.scope import DEFAULT_DATES, DEFAULT_RULES, DEFAULT_SCOPE, IndexRules, Scope
+from equipoise.sources.outputs import concurrently
 from equipoise.sources.scratch import materialize
-from equipoise.sources.store import IndexStore
+from equipoise.sources.store import DEFAULT_LAYOUT, IndexStore, StoreLayout
 
 HALF_YEAR_END = date(2024, 6, 30)
 
@@ -51,7 +53,12 @@ def incremental_update(
 
 
 def restart_repair(
-    spark: SparkSession, data_dir: str, store_dir: str, *, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    *,
+    scope: Scope = DEFAULT_SCOPE,
+    layout: StoreLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Complete the store of a run that stopped between or during its writes.
 
@@ -61,7 +68,7 @@ def restart_repair(
     Returns:
         One row per ``date``, with its numbers of ``base_rows`` and ``members`` and its ``value``.
     """
-    store = IndexStore(spark, store_dir)
+    store = IndexStore(spark, store_dir, layout=layout)
     pipeline.load_index(store, Market(spark, data_dir, scope))
     return pipeline.store_overview(store, scope.dates).drop("total_market_cap")
 
@@ -97,6 +104,7 @@ def upsert_by_date(
     store_dir: str | None = None,
     rehearse_from: DateArgument = HALF_YEAR_END,
     scope: Scope = DEFAULT_SCOPE,
+    layout: StoreLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Restate the levels from ``restate_from`` on with everything that is known now.
 
@@ -107,7 +115,7 @@ def upsert_by_date(
         One row per stored ``date``, with its ``value``, its ``old_value`` and the ``action``
         taken: inserted, replaced or kept.
     """
-    market, store = Market(spark, data_dir, scope), IndexStore(spark, store_dir)
+    market, store = Market(spark, data_dir, scope), IndexStore(spark, store_dir, layout=layout)
     if store_dir is None:
         store.index_values.replace(market.within(scope.as_known_on(rehearse_from)).levels)
     before = store.levels().withColumnRenamed("value", "old_value")
@@ -129,6 +137,7 @@ def report_refresh(
     report_format: str = "parquet",
     rehearse_from: DateArgument = HALF_YEAR_END,
     scope: Scope = DEFAULT_SCOPE,
+    layout: StoreLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Rebuild the chosen ``reports`` from the stored tables, and leave the others alone.
 
@@ -137,7 +146,7 @@ def report_refresh(
     Returns:
         One row per ``report`` of the set, with its ``row_count`` and ``last_date``.
     """
-    store = IndexStore(spark, store_dir, report_format)
+    store = IndexStore(spark, store_dir, report_format, layout)
     if store_dir is None:
         pipeline.load_index(store, Market(spark, data_dir, scope))
         pipeline.publish_reports(store, dates=scope.dates.through(rehearse_from))
@@ -179,6 +188,8 @@ def run_replay(
 
     loads = materialize(requests.first_loads(supplied), "loads")
     scope = Scope(Calendar.of(loads), rules)
+    store.check_rules(rules)
+    store.record_rules("stocks_base", rules)
     store.stocks_base.fill(scope.dates, lambda _: panel_rows(carried_forward(quotes, loads)))
     pipeline.load_members(store, scope)
     pipeline.load_levels(store, scope, restarts=Calendar.of(loads.where("out_of_order")))
@@ -209,3 +220,51 @@ def pending_dates(
         return unserved.select(F.lit(name).alias("dataset"), "date", "requests")
 
     return stacked(*map(pending, store.tables))
+
+
+def store_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    rehearse_from: DateArgument = date(2024, 12, 25),
+    scope: Scope = DEFAULT_SCOPE,
+    layout: StoreLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """Merge the small loads of nightly runs, and then update the scope's last two dates.
+
+    No row changes, and a reader sees either the old loads or the finished new one. The file
+    counts are written to ``compaction`` in the store, along with the replaced folders of earlier
+    runs, which may then be deleted. A rehearsal starts from one load through ``rehearse_from``
+    and one for each later date but the last.
+
+    Returns:
+        One row per ``dataset`` and stored ``date``: its ``row_count``, and the ``total`` of its
+        market caps, ranks or levels.
+    """
+    market, store = Market(spark, data_dir, scope), IndexStore(spark, store_dir, layout=layout)
+    days = list(scope.dates)
+    if store_dir is None:
+        _load_night_by_night(store, market.within(scope.over(Calendar(days[:-1]))), rehearse_from)
+    pipeline.compact(store)
+    pipeline.load_index(store, market.within(scope.over(Calendar(days[-2:]))))
+
+    def totals(name: str, amount: str) -> DataFrame:
+        dates = store.tables[name].read().groupBy(F.lit(name).alias("dataset"), "date")
+        total = F.sum(amount).cast("double")
+        return dates.agg(F.count("*").alias("row_count"), total.alias("total"))
+
+    return stacked(*map(totals, store.tables, ("market_cap", "rank", "value")))
+
+
+def _load_night_by_night(store: IndexStore, market: Market, bulk_through: DateArgument) -> None:
+    """Leave the loads of a backfill and of nightly runs after it, computing the rows only once."""
+    whole, dates = pipeline.given_or_loaded(None, market), market.scope.dates
+    bulk = dates.through(bulk_through)
+
+    def load(name: str) -> None:
+        store.record_rules(name, market.scope.rules)
+        for part in [bulk, *(Calendar([day]) for day in dates - bulk)]:
+            store.tables[name].fill(part, whole.tables[name].read)
+
+    concurrently(store.spark, *[partial(load, name) for name in store.tables])

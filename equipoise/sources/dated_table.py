@@ -1,6 +1,7 @@
 """Parquet tables that are loaded by whole dates."""
 
 import posixpath
+from collections import Counter
 from collections.abc import Callable
 from datetime import date
 from typing import Literal
@@ -9,7 +10,19 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.calendars import Calendar
-from equipoise.sources.files import MARK_SUCCESS, glob, partition_value, read_folders
+from equipoise.sources.files import (
+    MARK_SUCCESS,
+    glob,
+    hadoop_path,
+    partition_value,
+    read_folders,
+    read_note,
+    write_note,
+)
+
+
+class RulesMismatch(ValueError):
+    """A table is to be continued under other rules than it was begun with."""
 
 
 class DatedTable:
@@ -28,18 +41,23 @@ class DatedTable:
         self.path = path
         self.schema = schema
         self.period = period
+        self._own_loads: set[str] = set()
 
     def read(self, dates: Calendar | None = None) -> DataFrame:
         """The rows stored as of now: all of them, or those of ``dates``."""
-        folders = self._folders(dates)
-        schema = f"{self.schema}, load string, period date"
-        rows = read_folders(self.spark, self.path, folders, schema)
-        if dates is not None:
-            rows = rows.where(dates.covers("date"))
-        if any(posixpath.dirname(folder).endswith("-replace") for folder in folders):
-            newest_per_date = rows.groupBy("date").agg(F.max("load").alias("load"))
-            rows = rows.join(F.broadcast(newest_per_date), ["date", "load"], "left_semi")
-        return rows.drop("load", "period")
+        return self._rows(self._folders(dates), dates)
+
+    def check(self, rules: dict) -> bool:
+        """Tell whether the table has rules on record; raise ``RulesMismatch`` if they differ."""
+        recorded = read_note(self.spark, f"{self.path}/_rules.json")
+        if recorded and recorded != rules:
+            raise RulesMismatch(f"{self.path} is kept under {recorded}, not {rules}")
+        return bool(recorded)
+
+    def record(self, rules: dict) -> None:
+        """Put ``rules`` on record before a write, unless they already are; see :meth:`check`."""
+        if not self.check(rules):
+            write_note(self.spark, f"{self.path}/_rules.json", rules)
 
     def missing(self, dates: Calendar) -> Calendar:
         """Those of ``dates`` for which no row is stored."""
@@ -53,13 +71,34 @@ class DatedTable:
         """
         missing = self.missing(dates)
         if missing:
-            rows = rows_for(missing).where(missing.covers("date"))
-            self.writer(rows).parquet(self.next_load("append"))
+            self._write(rows_for(missing).where(missing.covers("date")), "append")
         return missing
 
     def replace(self, rows: DataFrame) -> None:
         """Insert or replace every date in ``rows``; other dates stay as they are."""
-        self.writer(rows).parquet(self.next_load("replace"))
+        self._write(rows, "replace")
+
+    def compact(self) -> None:
+        """Rewrite the periods that are spread over several loads as one load, changing no row.
+
+        Once that load is finished, readers pass over the earlier folders of its periods. Those
+        that this object has written itself are removed. Those of earlier runs may be some other
+        job's input right now, so they are left to the caller; see :meth:`replaced_folders`.
+        """
+        folders = self._folders(None)
+        loads = Counter(map(partition_value, folders))
+        if scattered := [folder for folder in folders if loads[partition_value(folder)] > 1]:
+            self._write(self._rows(scattered), "compact")
+        in_use = set(map(_load_of, self._folders(None)))
+        for folder in self.replaced_folders():
+            if _load_of(folder) in self._own_loads:
+                unused = folder if _load_of(folder) in in_use else posixpath.dirname(folder)
+                file_system, location = hadoop_path(self.spark, unused)
+                file_system.delete(location, True)
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that a compaction has replaced. No new reader opens them."""
+        return sorted(set(self._finished_folders("*")).difference(self._folders(None)))
 
     def next_load(self, kind: str) -> str:
         """The folder for the next write, numbered after finished and unfinished ones alike."""
@@ -81,14 +120,39 @@ class DatedTable:
             .partitionBy("period")
         )
 
-    def _folders(self, dates: Calendar | None) -> list[str]:
-        """The period folders of finished loads that can hold any of ``dates``."""
-        finished = set(map(posixpath.dirname, glob(self.spark, f"{self.path}/load=*/_SUCCESS")))
-        folders = glob(self.spark, f"{self.path}/load=*/period=*")
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        load = self.next_load(kind)
+        self.writer(rows).parquet(load)
+        self._own_loads.add(partition_value(load))
+
+    def _rows(self, folders: list[str], dates: Calendar | None = None) -> DataFrame:
+        schema = f"{self.schema}, load string, period date"
+        rows = read_folders(self.spark, self.path, folders, schema)
         if dates is not None:
-            periods = {str(self._period_of(day)) for day in dates}
-            folders = [folder for folder in folders if partition_value(folder) in periods]
-        return [folder for folder in folders if posixpath.dirname(folder) in finished]
+            rows = rows.where(dates.covers("date"))
+        first_loads = {partition_value(folder): folder for folder in reversed(folders)}
+        later_loads = map(_load_of, set(folders).difference(first_loads.values()))
+        if any(load.endswith("-replace") for load in later_loads):
+            newest_per_date = rows.groupBy("date").agg(F.max("load").alias("load"))
+            rows = rows.join(F.broadcast(newest_per_date), ["date", "load"], "left_semi")
+        return rows.drop("load", "period")
+
+    def _folders(self, dates: Calendar | None) -> list[str]:
+        """The period folders that count and can hold any of ``dates``, oldest load first."""
+        periods = {str(self._period_of(day)) for day in dates or ()}
+        folders = self._finished_folders("*" if dates is None else "{" + ",".join(periods) + "}")
+        compacted = {partition_value(f): f for f in folders if _load_of(f).endswith("-compact")}
+        return [f for f in folders if f >= compacted.get(partition_value(f), "")]
+
+    def _finished_folders(self, periods: str) -> list[str]:
+        finished = set(map(_load_of, glob(self.spark, f"{self.path}/load=*/_SUCCESS")))
+        folders = glob(self.spark, f"{self.path}/load=*/period={periods}") if finished else []
+        return [folder for folder in folders if _load_of(folder) in finished]
 
     def _period_of(self, day: date) -> date:
         return date(day.year, day.month if self.period == "month" else 1, 1)
+
+
+def _load_of(path: str) -> str:
+    """The number and kind of the load in which a folder or a marker lies."""
+    return partition_value(posixpath.dirname(path))

@@ -1,5 +1,8 @@
 """Folders on whatever file system Spark itself would use for a path."""
 
+import json
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +13,7 @@ MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,6 +23,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
+def read_note(spark: SparkSession, path: str) -> dict:
+    """A small JSON file; empty if it is missing, or if its writer died before filling it."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return {}
+    with closing(file_system.open(location)) as note:
+        return json.loads(bytes(note.readAllBytes()) or b"{}")
+
+
+def write_note(spark: SparkSession, path: str, facts: dict) -> None:
+    """Write a small JSON file without starting a Spark job."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location)) as note:
+        note.write(json.dumps(facts).encode())
+
+
 def partition_value(folder: str) -> str:
     """The value in the name of a ``column=value`` folder."""
     return folder.rpartition("=")[2]

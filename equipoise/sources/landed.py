@@ -22,11 +22,14 @@ def read_landed(
     return rows
 
 
-def stream_arrivals(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Follow a folder tree in which Parquet files of the landed table ``name`` keep arriving."""
-    return spark.readStream.schema(LANDED[name]).parquet(folder, recursiveFileLookup=True)
-
+def stream_arrivals(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = 0
+) -> DataFrame:
+    """Follow a folder tree in which Parquet files of the landed table ``name`` keep arriving.
 
-def read_arrived(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """What has arrived so far in a folder that :func:`stream_arrivals` follows."""
-    return spark.read.schema(LANDED[name]).parquet(folder, recursiveFileLookup=True)
+    Unless ``files_per_batch`` is zero, a backlog is worked off in batches of that many files.
+    """
+    reader = spark.readStream.schema(LANDED[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)

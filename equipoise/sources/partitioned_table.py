@@ -2,17 +2,23 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from equipoise.sources.files import glob, partition_value, read_folders
 
 
+def ticker_bucket(buckets: int) -> Column:
+    """The hash bucket of a row's ``ticker``."""
+    return F.pmod(F.hash("ticker"), F.lit(buckets))
+
+
 class PartitionedTable:
     """A table that reads as empty until its first write creates it.
 
-    The first partition column must hold dates or bucket numbers, so that a batch touches a
-    bounded number of its values. A merge reads and rewrites those partitions and no others.
+    Partition columns must hold periods or bucket numbers, so that a batch touches a bounded
+    number of partitions. A merge reads and rewrites those and no others.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, *partition_by: str):
@@ -24,38 +30,53 @@ class PartitionedTable:
 
     def stored_partitions(self) -> set[str]:
         """The values of the first partition column that have rows, as text."""
-        return set(map(partition_value, self._folders()))
+        return set(map(partition_value, self._folders(["*"])))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """All stored rows, or those under the given values of the first partition column."""
-        folders = self._folders()
-        if partitions is not None:
-            wanted = {str(value) for value in partitions}
-            folders = [folder for folder in folders if partition_value(folder) in wanted]
+        """All stored rows, or those of some partitions.
+
+        A partition is a value of the first partition column, or a tuple of the first few.
+        """
+        folders = self._folders(["*"]) if partitions is None else self._folders_of(partitions)
         return read_folders(self.spark, self.path, folders, self.schema).select(*self.columns)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The values of the first partition column in ``rows``."""
-        return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[tuple]:
+        """The partitions that ``rows`` fall into, by as many partition columns as they have."""
+        named = [column for column in self.partition_by if column in rows.columns]
+        return list(map(tuple, rows.select(*named).distinct().collect()))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into."""
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose keys are not stored yet, so that a rerun adds nothing.
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to what is stored."""
+        self._writer(rows).mode("append").parquet(self.path)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
+        """Append the rows whose keys are not stored yet, and return the partitions of ``rows``.
 
         Keys must be unique in ``rows``, and a key must always fall into the same partition.
         ``rows`` is read twice.
         """
         touched = self.partitions_of(rows)
         if touched:
-            new_rows = rows.join(self.read(touched), list(keys), "left_anti")
-            self._writer(new_rows).mode("append").parquet(self.path)
+            self.append(rows.join(self.read(touched), list(keys), "left_anti"))
+        return touched
+
+    def _folders(self, patterns: Sequence[str]) -> list[str]:
+        levels = [f"{column}={pattern}" for column, pattern in zip(self.partition_by, patterns)]
+        return glob(self.spark, "/".join([self.path, *levels]))
 
-    def _folders(self) -> list[str]:
-        return glob(self.spark, f"{self.path}/{self.partition_by[0]}=*")
+    def _folders_of(self, partitions: Iterable) -> list[str]:
+        wanted = {tuple(map(str, p if isinstance(p, tuple) else [p])) for p in partitions}
+        patterns = ["{" + ",".join(set(level)) + "}" for level in zip(*wanted)]
+        return [
+            folder
+            for folder in (self._folders(patterns) if wanted else [])
+            if tuple(map(partition_value, folder.split("/")[-len(patterns) :])) in wanted
+        ]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         clustered = rows.select(*self.columns).hint("rebalance", *self.partition_by)

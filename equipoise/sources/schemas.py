@@ -27,6 +27,7 @@ LANDED = {
         " start_date date"
     ),
     "run_requests": "run_id bigint, submitted_at timestamp_ntz, start_arg string, end_arg string",
+    "exchange_calendar": "day_id bigint, calendar_date date, is_open boolean",
 }
 
 INDEX_TABLES = {

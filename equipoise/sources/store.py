@@ -1,9 +1,12 @@
 """The stored index: three dated tables and the published reports, under one folder."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from equipoise.calendars import Calendar
+from equipoise.scope import IndexRules
 from equipoise.sources.csv_files import read_csv, write_csv
 from equipoise.sources.dated_table import DatedTable
 from equipoise.sources.files import glob, no_rows, replacing
@@ -12,11 +15,41 @@ from equipoise.sources.schemas import DISPLAY_LABELS, INDEX_TABLES, REPORTS
 from equipoise.sources.scratch import scratch_folder
 
 REPORT_FORMATS = ("parquet", "csv")
+CUMULATIVE_BASES = ("second", "first")
 
 # Only the panel grows with the market; a year of members or levels is one small file.
 _FOLDER_PERIODS = {"stocks_base": "month", "index_stocks": "year", "index_values": "year"}
 
 
+@dataclass(frozen=True)
+class StoreLayout:
+    """Where one index keeps its tables and reports. Several indices may name the same panel.
+
+    Attributes:
+        panel_table: The folder of the panel within the store.
+        members_table: That of the members.
+        levels_table: That of the levels.
+        report_dir: Where the reports are published; by default within the store.
+        cumulative_base: From which level the performance report counts: the second or the first.
+    """
+
+    panel_table: str = "stocks_base"
+    members_table: str = "index_stocks"
+    levels_table: str = "index_values"
+    report_dir: str | None = None
+    cumulative_base: str = CUMULATIVE_BASES[0]
+
+    def __post_init__(self):
+        names = {self.panel_table, self.members_table, self.levels_table}
+        if len(names) < 3 or not all(name.isidentifier() for name in names):
+            raise ValueError(f"the tables need three different plain names: {self}")
+        if self.cumulative_base not in CUMULATIVE_BASES:
+            raise ValueError(f"the cumulative base is one of {CUMULATIVE_BASES}: {self}")
+
+
+DEFAULT_LAYOUT = StoreLayout()
+
+
 class ReportSet:
     """Reports published side by side, each in a folder of its name and under display labels."""
 
@@ -66,19 +99,39 @@ class IndexStore:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, report_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        report_format: str = "parquet",
+        layout: StoreLayout = DEFAULT_LAYOUT,
     ):
         self.spark = spark
+        self.is_scratch = not folder
         self.folder = folder or scratch_folder(spark, "store")
+        self.layout = layout
+        subfolders = layout.panel_table, layout.members_table, layout.levels_table
         self.tables = {
-            name: DatedTable(spark, f"{self.folder}/{name}", INDEX_TABLES[name], period)
-            for name, period in _FOLDER_PERIODS.items()
+            name: DatedTable(spark, f"{self.folder}/{subfolder}", INDEX_TABLES[name], period)
+            for (name, period), subfolder in zip(_FOLDER_PERIODS.items(), subfolders)
         }
         self.stocks_base = self.tables["stocks_base"]
         self.index_stocks = self.tables["index_stocks"]
         self.index_values = self.tables["index_values"]
-        self.reports = ReportSet(spark, f"{self.folder}/reports", report_format)
-        self.problems = Outputs(spark, f"{self.folder}/problems")
+        is_main_index = layout.levels_table == DEFAULT_LAYOUT.levels_table
+        own = "" if is_main_index else f"_{layout.levels_table}"
+        report_dir = layout.report_dir or f"{self.folder}/reports{own}"
+        self.reports = ReportSet(spark, report_dir, report_format)
+        self.problems = Outputs(spark, f"{self.folder}/problems{own}")
+
+    def check_rules(self, rules: IndexRules, up_to: str = "index_values") -> None:
+        """Raise ``RulesMismatch`` if a table ``up_to`` the one named is kept under other rules."""
+        names = list(self.tables)
+        for name in names[: names.index(up_to) + 1]:
+            self.tables[name].check(self._definition(name, rules))
+
+    def record_rules(self, name: str, rules: IndexRules) -> None:
+        """Tie a table that is about to be written to ``rules``."""
+        self.tables[name].record(self._definition(name, rules))
 
     def levels(self, dates: Calendar | None = None) -> DataFrame:
         """The stored ``value`` of each ``date``."""
@@ -92,3 +145,11 @@ class IndexStore:
         """Make the three tables, as they are now, available to ``spark.sql`` by name."""
         for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)
+
+    def _definition(self, name: str, rules: IndexRules) -> dict:
+        """What the rows of a table depend on, apart from the tables before it."""
+        return {
+            "stocks_base": {"max_age_days": rules.max_age_days},
+            "index_stocks": {"panel": self.layout.panel_table, "top_n": rules.top_n},
+            "index_values": {"members": self.layout.members_table, "base_value": rules.base_value},
+        }[name]

@@ -24,6 +24,17 @@ def test_a_store_can_be_updated_and_then_queried(data_dir, tmp_path, capsys):
     assert re.findall(r"-\d+\.0", capsys.readouterr().out) == ["-120.0", "-100.0"]
 
 
+def test_an_index_names_its_tables_and_keeps_its_rules(spark, data_dir, tmp_path, caplog):
+    update = ["update", data_dir, f"{tmp_path}/store", "2024-01-02", "2024-01-03"]
+    update += ["--members-table", "solo_stocks", "--levels-table", "solo_values"]
+    update += ["--report-dir", f"{tmp_path}/out", "--cumulative-base", "first"]
+    assert main([*update, "--top-n", "1"]) == 0
+    report = spark.read.parquet(f"{tmp_path}/out/index_performance")
+    assert rows_of(report, "cumulative_pct_return") == [(20,)]
+    assert main(update) == 1
+    assert "solo_stocks is kept under" in caplog.text
+
+
 def test_a_job_takes_its_parameters_and_scope_from_options(spark, data_dir, tmp_path):
     options = ["--sizes", "1", "--end", "2024-01-03", "--base-value", "10"]
     assert main(["run", "index_size_sweep", data_dir, *options, "--save", f"{tmp_path}/out"]) == 0

@@ -49,6 +49,22 @@ def test_the_share_cache_does_not_depend_on_when_it_is_refreshed(spark, tmp_path
     ]
 
 
+def test_a_late_lookup_takes_its_place_and_rewrites_only_its_bucket(spark, tmp_path):
+    answers = [lookup("A", 5, "01-01 04:00"), lookup("A", 0, "03-01 04:00"), lookup("B", 7)]
+    # The rows seen before are spoiled on purpose, to show that they are not parsed again.
+    later = [(*answer[:3], "spoiled") for answer in answers] + [lookup("A", 9, "02-01 04:00")]
+    files = []
+    for known in (answers, later):
+        data_dir = write_landed(tmp_path / "data", share_payloads=known)
+        cache = jobs.shares_cache_merge(spark, data_dir, out_dir=str(tmp_path), buckets=1000)
+        files.append(set(tmp_path.glob("shares_cache/*/*.parquet")))
+    assert rows_of(cache, "ticker", "shares_outstanding", "failures_since") == [
+        ("A", 9, 1),
+        ("B", 7, 0),
+    ]
+    assert len(files[0] & files[1]) == 1
+
+
 def test_a_merge_rewrites_only_its_dates_and_only_once(spark, tmp_path):
     bars = [bar("01-02", "A", 1), bar("01-03", "A", 2), bar("01-03", "B", 3, "01-04 09:00")]
     body = "Price,Close,Close,Close\nTicker,A,B,C\n2024-01-03,20,30,40"

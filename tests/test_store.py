@@ -13,10 +13,22 @@ from equipoise.plans import pipeline
 from equipoise.plans.index.jobs import backfill, date_slice
 from equipoise.plans.market import Market
 from equipoise.plans.upkeep import jobs
-from equipoise.scope import Scope
+from equipoise.plans.variants.jobs import shared_panel_indices
+from equipoise.scope import IndexRules, Scope
+from equipoise.sources.dated_table import RulesMismatch
 from equipoise.sources.files import MARK_SUCCESS
-from equipoise.sources.store import IndexStore
-from tests.support import bar, day, moment, rows_of, write_market
+from equipoise.sources.store import IndexStore, StoreLayout
+from tests.support import (
+    LONG_AGO,
+    bar,
+    day,
+    list_page,
+    lookup,
+    moment,
+    rows_of,
+    write_landed,
+    write_market,
+)
 
 START, END = "2024-01-30", "2024-02-05"
 SCOPE = Scope(Calendar.between(START, END))
@@ -192,3 +204,77 @@ def test_any_day_can_be_looked_up_and_the_tables_queried_by_name(spark, data_dir
         (2, "A", 15, 0.5, 150),
     ]
     assert spark.sql("SELECT max(value) FROM index_values").first()[0] == 180
+
+
+def test_a_night_after_restating_past_the_stored_dates_continues_the_chain(spark, data_dir, store):
+    jobs.incremental_update(spark, data_dir, START, "2024-01-31", store.folder)
+    jobs.upsert_by_date(
+        spark, data_dir, restate_from="2024-01-31", store_dir=store.folder, scope=SCOPE
+    )
+    jobs.incremental_update(spark, data_dir, "2024-02-06", "2024-02-06", store.folder)
+    assert stored_levels(store) == [*LEVELS, 180]
+    assert store.stocks_base.read().count() == store.members().count() == 2 * 8
+
+
+def test_an_update_under_other_rules_is_refused_and_writes_nothing(spark, data_dir, store):
+    jobs.incremental_update(spark, data_dir, START, START, store.folder)
+    files = table_files(store)
+    for rules in (IndexRules(top_n=1), IndexRules(base_value=10), IndexRules(max_age_days=5)):
+        with pytest.raises(RulesMismatch):
+            backfill(spark, data_dir, START, END, store.folder, rules=rules)
+        with pytest.raises(RulesMismatch):
+            jobs.upsert_by_date(spark, data_dir, store_dir=store.folder, scope=Scope(rules=rules))
+    assert table_files(store) == files
+
+
+def test_a_second_night_parses_only_new_pages_and_lookups(spark, data_dir, store):
+    jobs.incremental_update(spark, data_dir, START, START, store.folder)
+    # The old rows are spoiled on purpose: parsing them again would lose both stocks.
+    pages = [(1, "list", LONG_AGO, 200, "spoiled"), (2, "other", LONG_AGO, 200, list_page("C"))]
+    answers = [lookup("A", "spoiled"), lookup("B", "spoiled"), lookup("B", 5, "01-31 04:00")]
+    write_landed(Path(data_dir), price_bars=BARS, universe_pages=pages, share_payloads=answers)
+    loaded = jobs.incremental_update(spark, data_dir, "2024-01-31", "2024-01-31", store.folder)
+    assert rows_of(loaded) == [(day("01-31"), 110, 2, 11 * (1 + 5))]
+
+
+def test_indices_share_one_panel_and_publish_outside_the_store(spark, data_dir, store, tmp_path):
+    folders = {"store_dir": store.folder, "out_dir": f"{tmp_path}/out"}
+    published = shared_panel_indices(spark, data_dir, sizes=(1, 2), scope=SCOPE, **folders)
+    last = published.where(F.col("date") == day("02-05"))
+    assert rows_of(last, "index_name", "cumulative_pct_return", "index_tickers") == [
+        ("top1", 80, "B"),
+        ("top2", 80, "B,A"),
+    ]
+    assert len(list(Path(store.folder).glob("stocks_base/load=*"))) == 1
+    assert len(list(tmp_path.glob("out/*/index_*"))) == 8
+    layout = StoreLayout(members_table="top1_stocks", levels_table="top1_values")
+    assert stored_levels(IndexStore(spark, store.folder, layout=layout)) == LEVELS
+    with pytest.raises(RulesMismatch):
+        backfill(spark, data_dir, START, END, store.folder, layout=layout)
+
+
+@pytest.mark.parametrize("same_run", [True, False])
+def test_compaction_changes_no_row_and_removes_only_its_own_files(spark, store, same_run):
+    def levels(dates, value=1.0):
+        return dates.frame(spark).withColumn("value", F.lit(value))
+
+    table = store.index_values
+    for end in ("2024-02-01", END):
+        table.fill(SCOPE.dates.through(end), levels)
+    table.replace(levels(Calendar([day("02-01")]), 2.0))
+    table.writer(levels(SCOPE.dates, 9.0)).option(MARK_SUCCESS, "false").parquet(
+        table.next_load("compact")
+    )
+    assert stored_levels(store) == [1, 1, 2, 1, 1, 1, 1]
+
+    compacting = store if same_run else IndexStore(spark, store.folder)
+    report = pipeline.compact(compacting).where("dataset = 'index_values'").first()
+    assert (report.files_before, report.files_after) == (3, 1)
+    files = table_files(store)
+    assert (len(report.replaced_folders), len(files)) == ((0, 2) if same_run else (3, 5))
+    compacting.index_values.compact()
+    assert table_files(store) == files
+
+    table.fill(Calendar.between(START, "2024-02-06"), levels)
+    table.replace(levels(Calendar([day("01-30")]), 3.0))
+    assert stored_levels(store) == [3, 1, 2, 1, 1, 1, 1, 1]
