@@ -1,11 +1,12 @@
 """The index during market hours: rebalanced and valued at half-hourly marks."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.functions.numbers import is_positive
+from equipoise.operators.common.frames import local_frame
 from equipoise.operators.index.members import largest
 from equipoise.operators.market.trades import with_trade_date
 from equipoise.scope import IndexRules
@@ -36,11 +37,15 @@ def last_trades(marked: DataFrame) -> DataFrame:
 
 
 def levels_at_marks(
-    trades: DataFrame, panel: DataFrame, levels: DataFrame, rules: IndexRules
+    trades: DataFrame,
+    panel: DataFrame,
+    levels: DataFrame,
+    rules: IndexRules,
+    numbers: list[tuple[date, int]],
 ) -> DataFrame:
-    """The ``value`` and ``traded_members`` at every ``mark`` of the day after each panel date.
+    """The ``value`` and ``traded_members`` at each ``mark`` with a given date and number.
 
-    Stocks with a positive close are priced at their last trade so far, or else at that close.
+    Stocks with a positive close the day before are priced at their last trade, or at that close.
     The largest by those prices are the members, and move the previous day's level.
     """
     tomorrow = F.date_add("date", 1)
@@ -49,11 +54,12 @@ def levels_at_marks(
     )
     so_far = F.filter("tape", lambda entry: entry["mark_number"] <= F.col("mark_number"))
     price = F.coalesce("traded_price", "close")
+    wanted = local_frame(trades.sparkSession, numbers, "date date, mark_number int")
     candidates = (
         panel.where(F.col("close") > 0)
         .withColumn("date", tomorrow)
         .join(tapes, ["date", "ticker"], "left")
-        .withColumn("mark_number", F.explode(F.sequence(F.lit(0), F.lit(MARKS - 1))))
+        .join(F.broadcast(wanted), "date")
         .withColumn("traded_price", F.array_max(so_far)["price"])
         .withColumn("market_cap", price * F.col("shares_outstanding"))
     )
@@ -71,6 +77,7 @@ def levels_at_marks(
         F.round(opening_level * F.col("growth"), 2).alias("value"),
         "traded_members",
         "date",
+        "mark_number",
     )
 
 

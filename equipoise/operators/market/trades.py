@@ -61,7 +61,7 @@ def bar_parts(trades: DataFrame, width: str) -> DataFrame:
 
 
 def whole_bars(parts: DataFrame) -> DataFrame:
-    """Merge the results of :func:`bar_parts` into bars."""
+    """Merge the results of :func:`bar_parts` into bars, which can serve as parts again."""
     return parts.groupBy("ticker", "window_start").agg(
         F.min("first_trade")["price"].alias("open"),
         F.max("high").alias("high"),
@@ -70,6 +70,9 @@ def whole_bars(parts: DataFrame) -> DataFrame:
         F.sum("volume").alias("volume"),
         (F.sum("turnover") / F.sum("volume")).alias("vwap"),
         F.sum("trades").alias("trades"),
+        F.min("first_trade").alias("first_trade"),
+        F.max("last_trade").alias("last_trade"),
+        F.sum("turnover").alias("turnover"),
     )
 
 

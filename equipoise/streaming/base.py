@@ -1,33 +1,23 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from equipoise.functions.dates import clock_seconds
-
-_SECONDS_PER_DAY = 24 * 60 * 60
-
 
 class StreamJob(ABC):
     """Keeps tables up to date from a stream of one landed table.
 
+    All state lives in tables. There is no watermark, so a row counts however late it lands.
+
     Attributes:
         source: The name of that table.
         arrival_order: Its column by which rows usually arrive.
-        disorder: How far out of that order rows may land, for jobs that keep stream state.
-        output_mode: Whether a batch holds new rows, or the changed rows of an aggregate.
     """
 
     source: str
     arrival_order: str
-    disorder = "1 hour"
-    output_mode = "append"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Transformations that run in the stream itself, ahead of :meth:`process`."""
@@ -41,32 +31,4 @@ class StreamJob(ABC):
         """Process what has landed and stop, or keep polling at an interval such as '1 minute'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
-        return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
-
-
-def with_arrival_watermark(ticks: DataFrame, disorder: str) -> DataFrame:
-    """Add a watermark on ``arrival``, for a feed in order of receipt give or take ``disorder``.
-
-    A watermark needs a zoned timestamp after the start of 1970, so ``arrival`` is the time of
-    receipt moved forward by whole days, far enough for any date.
-    """
-    arrival = F.timestamp_seconds(clock_seconds(F.col("received_at")) + _SECONDS_PER_DAY)
-    return ticks.withColumn("arrival", arrival).withWatermark("arrival", disorder)
-
-
-def without_repeats(ticks: DataFrame, disorder: str) -> DataFrame:
-    """Each trade of the feed once.
-
-    Repeats are identical, so the watermark can follow the time of receipt. State then stays
-    small, and a trade that is reported however late is still not dropped. A stream's
-    ``dropDuplicates`` shuffles every copy of a trade to one task, so copies that are read
-    together are thinned out first.
-    """
-
-    def thin_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            _, first_copies = np.unique(block["trade_id"], return_index=True)
-            yield block.take(first_copies)
-
-    timed = with_arrival_watermark(ticks.mapInArrow(thin_out, ticks.schema), disorder)
-    return timed.dropDuplicates(["trade_id", "arrival"]).drop("arrival")
+        return writer.start(checkpointLocation=checkpoint)

@@ -1,8 +1,11 @@
 """A table of current bars, kept up to date from polls, repeats and corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from equipoise.calendars import Calendar
 from equipoise.operators.market.bars import latest_bars, without_nan
+from equipoise.sources.files import read_note, write_note
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.sources.schemas import LANDED
 from equipoise.streaming.base import StreamJob
@@ -10,17 +13,38 @@ from equipoise.streaming.sinks import upsert
 
 
 class CurrentBars(StreamJob):
-    """Upserts by date and ticker. The latest fetch wins, so rows may arrive in any order."""
+    """Upserts by date and ticker. The latest fetch wins, so rows may arrive in any order.
+
+    A batch writes only its own bars, as a delta that :meth:`bars` lays over the table. Every
+    ``merge_every`` batches the deltas are merged into their dates, and their slots are used again.
+    A delta that is read again after its merge changes nothing.
+    """
 
     source = "price_bars"
     arrival_order = "fetched_at"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, merge_every: int = 30):
         schema = LANDED[self.source]
-        self.bars = PartitionedTable(spark, f"{folder}/current_bars", schema, "trade_date")
+        self.table = PartitionedTable(spark, f"{folder}/current_bars", schema, "trade_date")
+        self.deltas = PartitionedTable(spark, f"{folder}/bar_deltas", f"{schema}, slot int", "slot")
+        self.merge_every = merge_every
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return without_nan(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id, self.bars, latest_bars)
+        spark, progress = self.table.spark, f"{self.deltas.path}/_progress.json"
+        slot = batch_id - read_note(spark, progress).get("first_unmerged_batch", 0)
+        if slot < 0:
+            return
+        self.deltas.overwrite_partitions(latest_bars(batch).withColumn("slot", F.lit(slot)))
+        if slot + 1 >= self.merge_every:
+            upsert(self.deltas.read().drop("slot"), batch_id, self.table, latest_bars)
+            write_note(spark, progress, {"first_unmerged_batch": batch_id + 1})
+
+    def bars(self) -> DataFrame:
+        """The latest fetch of every bar. Only the dates that have a delta are shuffled."""
+        merged, deltas = self.table.read(), self.deltas.read().drop("slot")
+        has_delta = Calendar.of(deltas, "trade_date").covers("trade_date")
+        revised = latest_bars(merged.where(has_delta).unionByName(deltas))
+        return merged.where(~has_delta).unionByName(revised)

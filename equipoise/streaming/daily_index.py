@@ -1,6 +1,7 @@
 """The stored index and its reports, extended as daily price files land."""
 
-from datetime import date
+import logging
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,48 +9,72 @@ from pyspark.sql import functions as F
 from equipoise.calendars import Calendar
 from equipoise.operators.market.bars import latest_closes
 from equipoise.plans import pipeline
-from equipoise.scope import Scope
-from equipoise.sources.landed import read_arrived
+from equipoise.scope import DEFAULT_RULES, IndexRules, Scope
+from equipoise.sources.files import no_rows
+from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.sources.store import IndexStore
 from equipoise.streaming.base import StreamJob
+from equipoise.streaming.sinks import staged
+
+log = logging.getLogger(__name__)
+
+CLOSES = "trade_date date, ticker string, close double"
 
 
 class DailyIndex(StreamJob):
-    """Extends ``store`` over ``scope`` from files that hold whole trade dates and land in order.
+    """Extends ``store`` from files that hold whole trade dates and land in order.
 
-    The store is the only state. A batch continues after the last stored level, and fills closed
-    days from the earlier files in ``landing``, of which only the lookback is read.
+    The store is the only state. A batch continues after the last stored level, or from ``start``,
+    and goes on for good unless there is an ``end``. It leaves the closes of its last trading day
+    in the store, so that the next one can fill a weekend without opening any earlier file.
     """
 
     source = "price_bars"
     arrival_order = "trade_date"
 
-    def __init__(self, store: IndexStore, landing: str, stocks: DataFrame, scope: Scope):
+    def __init__(
+        self,
+        store: IndexStore,
+        stocks: DataFrame,
+        start: date,
+        end: date | None = None,
+        rules: IndexRules = DEFAULT_RULES,
+    ):
+        store.check_rules(rules)
+        path = f"{store.folder}/last_closes"
+        self.last_closes = PartitionedTable(store.spark, path, CLOSES, "trade_date")
         self.store = store
-        self.landing = landing
         self.stocks = stocks
-        self.scope = scope
+        self.first_date = start
+        self.last_date = end or date.max
+        self.rules = rules
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        last_bars = batch.groupBy("ticker").agg(F.max("trade_date").alias("trade_date"))
-        eligible = last_bars.join(self.stocks, "ticker", "left_semi")
-        latest_trading_day = eligible.agg(F.max("trade_date")).first()[0]
-        if latest_trading_day is not None:
-            self._extend(latest_trading_day)
-            pipeline.publish_reports(self.store)
+        eligible = latest_closes(batch).join(self.stocks, "ticker", "left_semi")
+        with staged(eligible, self.last_closes) as closes:
+            days = Calendar.of(closes, "trade_date")
+            if not days:
+                return
+            wanted = list(days.through(self.last_date))
+            if beyond := days - wanted:
+                log.warning("bars of %s lie beyond the end and are not loaded", beyond)
+            latest = Calendar(wanted[-1:]).covers("trade_date")
+            self.last_closes.overwrite_partitions(closes.where(latest))
+            self._extend(min(days.last, self.last_date), closes, days)
+        pipeline.publish_reports(self.store)
 
-    def finish(self) -> None:
-        """Fill the closed days after the last trading day, once no more files will land."""
-        if self._extend(date.max):
+    def fill_through(self, last: date) -> None:
+        """Fill the closed days after the last trading day, once no file for them will land."""
+        if self._extend(last, no_rows(self.store.spark, CLOSES), Calendar()):
             pipeline.publish_reports(self.store)
 
-    def _extend(self, through: date) -> bool:
+    def _extend(self, last: date, closes: DataFrame, days: Calendar) -> bool:
         """Load the dates after the last stored level, and tell whether there were any."""
-        done_until = self.store.levels().agg(F.max("date")).first()[0] or date.min
-        scope = self.scope.over(Calendar(d for d in self.scope.dates if done_until < d <= through))
+        done_until = self.store.levels().agg(F.max("date")).first()[0]
+        first = done_until + timedelta(1) if done_until else self.first_date
+        scope = Scope(Calendar.between(first, last), self.rules)
         if scope.dates:
-            bars = read_arrived(self.store.spark, self.landing, self.source)
-            pipeline.load_panel(self.store, latest_closes(bars), self.stocks, scope)
-            pipeline.load_members(self.store, scope)
-            pipeline.load_levels(self.store, scope)
+            kept = self.last_closes.read(scope.dates.reaching_back(self.rules.max_age_days) - days)
+            pipeline.load_panel(self.store, closes.unionByName(kept), self.stocks, scope)
+            pipeline.load_from_panel(self.store, scope)
         return bool(scope.dates)

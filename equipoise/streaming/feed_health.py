@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from equipoise.operators.market.trades import with_problem
 from equipoise.sources.partitioned_table import PartitionedTable
-from equipoise.streaming.base import StreamJob, with_arrival_watermark
-from equipoise.streaming.sinks import staged, upsert
+from equipoise.streaming.base import StreamJob
+from equipoise.streaming.sinks import upsert
 
 HEALTH = (
     "window_start timestamp_ntz, received bigint, late bigint, faulty bigint,"
@@ -19,13 +19,11 @@ HEALTH = (
 class FeedHealth(StreamJob):
     """Counts the rows received in each window, repeats included, and how many are unusable.
 
-    Spark keeps the open windows as state and passes on those that a batch has changed. The
-    ``width`` must divide a day.
+    Each batch's counts are added to the stored ones, however long ago the window was.
     """
 
     source = "trade_ticks"
     arrival_order = "received_at"
-    output_mode = "update"
 
     def __init__(
         self,
@@ -38,28 +36,23 @@ class FeedHealth(StreamJob):
         self.width = width
         self.max_delay = max_delay
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         delay = (F.col("received_at") - F.col("traded_at")).cast("decimal(20, 6)").cast("double")
-        return (
-            with_arrival_watermark(with_problem(stream, self.max_delay), self.disorder)
+        parts = (
+            with_problem(batch, self.max_delay)
             .withColumn("window_start", F.window("received_at", self.width)["start"])
-            .groupBy(F.window("arrival", self.width), "window_start")
+            .groupBy("window_start", F.col("window_start").cast("date").alias("date"))
             .agg(
                 F.count("*").alias("received"),
                 F.count_if(F.col("problem") == "late").alias("late"),
                 F.count_if(F.col("problem") != "late").alias("faulty"),
                 F.max(delay).alias("max_delay_seconds"),
             )
-            .withColumn("date", F.col("window_start").cast("date"))
-            .drop("window")
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(batch, self.windows) as changed:
-            upsert(changed, batch_id, self.windows, _fullest)
+        upsert(parts, batch_id, self.windows, _added_up)
 
 
-def _fullest(versions: DataFrame) -> DataFrame:
-    """The version of each window that has seen the most rows."""
-    fullest = F.max_by(F.struct(*versions.columns), "received")
-    return versions.groupBy("window_start").agg(fullest.alias("window")).select("window.*")
+def _added_up(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("received", "late", "faulty")]
+    longest = F.max("max_delay_seconds").alias("max_delay_seconds")
+    return parts.groupBy("window_start", "date").agg(*sums, longest)

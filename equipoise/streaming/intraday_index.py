@@ -1,9 +1,11 @@
 """The index during market hours, from the live trade feed."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 
 from equipoise.calendars import Calendar
-from equipoise.operators.index.intraday import last_trades, levels_at_marks, marked_trades
+from equipoise.operators.index.intraday import MARKS, last_trades, levels_at_marks, marked_trades
 from equipoise.operators.market.trades import TRADE_TYPE
 from equipoise.scope import DEFAULT_RULES, IndexRules
 from equipoise.sources.partitioned_table import PartitionedTable
@@ -12,14 +14,15 @@ from equipoise.streaming.base import StreamJob
 from equipoise.streaming.sinks import upsert
 
 LAST_TRADES = f"ticker string, mark_number int, trade {TRADE_TYPE}, trade_date date"
-MARKS = "mark timestamp_ntz, value double, traded_members bigint, date date"
+LEVELS = "mark timestamp_ntz, value double, traded_members bigint, date date, mark_number int"
 
 
 class IntradayIndex(StreamJob):
-    """Publishes the level at each mark, and revises a day whenever more of its trades arrive.
+    """Publishes the level at each mark, and revises it whenever more trades before it arrive.
 
-    Only each ticker's last trade per mark is kept. Each day opens from the panel and the level
-    that the daily ``store`` holds for the day before.
+    Only each ticker's last trade per mark is kept. A batch rewrites the half hours that it has
+    trades for, and revises each day from the earliest of them on. A day opens from the panel and
+    the level that the daily ``store`` holds for the day before.
     """
 
     source = "trade_ticks"
@@ -27,8 +30,12 @@ class IntradayIndex(StreamJob):
 
     def __init__(self, store: IndexStore, folder: str, rules: IndexRules = DEFAULT_RULES):
         spark = store.spark
-        self.trades = PartitionedTable(spark, f"{folder}/last_trades", LAST_TRADES, "trade_date")
-        self.marks = PartitionedTable(spark, f"{folder}/intraday_levels", MARKS, "date")
+        self.trades = PartitionedTable(
+            spark, f"{folder}/last_trades", LAST_TRADES, "trade_date", "mark_number"
+        )
+        self.marks = PartitionedTable(
+            spark, f"{folder}/intraday_levels", LEVELS, "date", "mark_number"
+        )
         self.store = store
         self.rules = rules
 
@@ -36,9 +43,17 @@ class IntradayIndex(StreamJob):
         return marked_trades(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = upsert(batch, batch_id, self.trades, last_trades)
-        if days:
-            eves = Calendar(days).yesterdays()
+        touched = upsert(batch, batch_id, self.trades, last_trades)
+        first_touched = dict(sorted(touched, reverse=True))
+        days = Calendar(first_touched)
+        published = set(self.marks.partitions_of(self.marks.read(days)))
+        outdated = [
+            (day, mark)
+            for day, mark in product(days, range(MARKS))
+            if mark >= first_touched[day] or (day, mark) not in published
+        ]
+        if outdated:
+            eves = days.yesterdays()
             panel, levels = self.store.stocks_base.read(eves), self.store.levels(eves)
-            revised = levels_at_marks(self.trades.read(days), panel, levels, self.rules)
+            revised = levels_at_marks(self.trades.read(days), panel, levels, self.rules, outdated)
             self.marks.overwrite_partitions(revised)

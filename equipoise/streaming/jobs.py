@@ -1,19 +1,20 @@
 """The streaming jobs, each run until it has caught up.
 
 Given a ``landing`` folder, a job processes the files that have arrived there since the checkpoint
-in its ``out_dir``. Without one it replays the landed history in several ``deliveries``, stopping
-after each and resuming from the checkpoint. To keep a job running, call ``start`` on its class.
+in its ``out_dir``: all at once, or ``files_per_batch`` at a time. Without one it replays the landed
+history in several ``deliveries``, stopping after each and resuming from the checkpoint. To keep a
+job running, call ``start`` on its class.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from equipoise.calendars import Calendar, DateArgument, parse_date
 from equipoise.plans.market import Market
 from equipoise.plans.pipeline import given_or_loaded, store_overview
-from equipoise.scope import DEFAULT_SCOPE, Scope
+from equipoise.scope import DEFAULT_DATES, DEFAULT_RULES, DEFAULT_SCOPE, IndexRules, Scope
 from equipoise.sources.landed import read_landed
 from equipoise.sources.outputs import Outputs
-from equipoise.sources.scratch import materialize
+from equipoise.sources.scratch import materialize, short_lived_scratch
 from equipoise.sources.store import IndexStore
 from equipoise.streaming.base import StreamJob
 from equipoise.streaming.current_bars import CurrentBars
@@ -34,24 +35,31 @@ def stream_update(
     landing: str | None = None,
     out_dir: str | None = None,
     deliveries: int = 3,
-    scope: Scope = DEFAULT_SCOPE,
+    files_per_batch: int = 0,
+    start: DateArgument = DEFAULT_DATES.first,
+    end: DateArgument = None,
+    rules: IndexRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Extend the index in ``store`` and republish its reports whenever daily bars land.
 
     Files must hold whole trade dates and land in date order. The outcome is that of one
-    backfill, wherever the batches are cut.
+    backfill from ``start``, wherever the batches are cut. Unless an ``end`` is given, a
+    ``landing`` folder is followed for good, and a replay covers the default dates.
 
     Returns:
         One row per ``date`` with a ``value``, and its numbers of ``base_rows`` and ``members``.
     """
     outputs = Outputs(spark, out_dir)
     store = IndexStore(spark, outputs.path("store"))
-    stocks = materialize(Market(spark, data_dir, scope).stocks, "stocks")
-    job = DailyIndex(store, landing or _replay_landing(outputs, DailyIndex.source), stocks, scope)
-    _run(job, data_dir, landing, outputs, deliveries)
-    if landing is None:
-        job.finish()
-    overview = store_overview(store, scope.dates).where(F.col("value").isNotNull())
+    default_end = None if landing else DEFAULT_DATES.last
+    last = parse_date(end) if end else default_end
+    with short_lived_scratch():
+        stocks = materialize(Market(spark, data_dir).stocks, "stocks")
+        job = DailyIndex(store, stocks, parse_date(start), last, rules)
+        _run(job, data_dir, landing, outputs, deliveries, files_per_batch)
+        if landing is None:
+            job.fill_through(last)
+    overview = store_overview(store, Calendar.of(store.levels()))
     return overview.select("date", "value", "base_rows", "members")
 
 
@@ -62,16 +70,21 @@ def stream_current_bars(
     landing: str | None = None,
     out_dir: str | None = None,
     deliveries: int = 3,
+    files_per_batch: int = 0,
+    merge_every: int = 30,
 ) -> DataFrame:
     """Maintain ``current_bars``, the latest fetch of every bar, in whatever order fetches land.
 
+    A batch is stored in ``bar_deltas`` and counts from then on. The deltas are merged into the
+    table after ``merge_every`` batches, and at the end of a replay.
+
     Returns:
         One row per ``trade_date`` and ``ticker``, with its prices, ``volume`` and ``fetched_at``.
     """
     outputs = Outputs(spark, out_dir)
-    job = CurrentBars(spark, outputs.folder)
-    _run(job, data_dir, landing, outputs, deliveries)
-    return job.bars.read()
+    job = CurrentBars(spark, outputs.folder, merge_every if landing else deliveries)
+    _run(job, data_dir, landing, outputs, deliveries, files_per_batch)
+    return job.bars()
 
 
 def stream_share_changes(
@@ -81,16 +94,19 @@ def stream_share_changes(
     landing: str | None = None,
     out_dir: str | None = None,
     deliveries: int = 3,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Append to ``share_changes`` each count that moves by over five percent, as in a split.
 
+    A lookup that lands after a newer one of its ticker is listed in ``late_lookups`` instead.
+
     Returns:
         One row per ``ticker`` and ``fetched_at``, with ``previous_shares`` and the new
         ``shares_outstanding``.
     """
     outputs = Outputs(spark, out_dir)
     job = ShareChanges(spark, outputs.folder)
-    _run(job, data_dir, landing, outputs, deliveries)
+    _run(job, data_dir, landing, outputs, deliveries, files_per_batch)
     return job.signals.read().drop("month")
 
 
@@ -101,6 +117,7 @@ def stream_tick_bars(
     landing: str | None = None,
     out_dir: str | None = None,
     deliveries: int = 3,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Maintain five-minute ``tick_bars`` from the trade feed, counting each trade once.
 
@@ -113,8 +130,8 @@ def stream_tick_bars(
     """
     outputs = Outputs(spark, out_dir)
     job = TickBars(spark, outputs.folder)
-    _run(job, data_dir, landing, outputs, deliveries)
-    return job.bars.read().drop("hour")
+    _run(job, data_dir, landing, outputs, deliveries, files_per_batch)
+    return job.bars()
 
 
 def stream_intraday_index(
@@ -124,6 +141,7 @@ def stream_intraday_index(
     landing: str | None = None,
     out_dir: str | None = None,
     deliveries: int = 3,
+    files_per_batch: int = 0,
     store_dir: str | None = None,
     scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
@@ -137,8 +155,8 @@ def stream_intraday_index(
     outputs = Outputs(spark, out_dir)
     store = given_or_loaded(store_dir, Market(spark, data_dir, scope))
     job = IntradayIndex(store, outputs.folder, scope.rules)
-    _run(job, data_dir, landing, outputs, deliveries)
-    return job.marks.read().drop("date")
+    _run(job, data_dir, landing, outputs, deliveries, files_per_batch)
+    return job.marks.read().drop("date", "mark_number")
 
 
 def stream_trading_spells(
@@ -148,6 +166,7 @@ def stream_trading_spells(
     landing: str | None = None,
     out_dir: str | None = None,
     deliveries: int = 3,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Maintain each ticker's ``spells`` of trading, so that halts show as the gaps between them.
 
@@ -159,7 +178,7 @@ def stream_trading_spells(
     """
     outputs = Outputs(spark, out_dir)
     job = TradingSpells(spark, outputs.folder)
-    _run(job, data_dir, landing, outputs, deliveries)
+    _run(job, data_dir, landing, outputs, deliveries, files_per_batch)
     return job.spells()
 
 
@@ -170,6 +189,7 @@ def stream_price_alerts(
     landing: str | None = None,
     out_dir: str | None = None,
     deliveries: int = 3,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Append to ``alerts`` each trade over five percent from its ticker's last daily close.
 
@@ -178,7 +198,7 @@ def stream_price_alerts(
     """
     outputs = Outputs(spark, out_dir)
     job = PriceAlerts(spark, outputs.folder, data_dir)
-    _run(job, data_dir, landing, outputs, deliveries)
+    _run(job, data_dir, landing, outputs, deliveries, files_per_batch)
     return job.alerts.read().drop("trade_date")
 
 
@@ -189,6 +209,7 @@ def stream_feed_health(
     landing: str | None = None,
     out_dir: str | None = None,
     deliveries: int = 3,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Maintain ``feed_health``, to see when the intraday figures rest on a thin or lagging feed.
 
@@ -198,21 +219,22 @@ def stream_feed_health(
     """
     outputs = Outputs(spark, out_dir)
     job = FeedHealth(spark, outputs.folder)
-    _run(job, data_dir, landing, outputs, deliveries)
+    _run(job, data_dir, landing, outputs, deliveries, files_per_batch)
     return job.windows.read().drop("date")
 
 
 def _run(
-    job: StreamJob, data_dir: str, landing: str | None, outputs: Outputs, deliveries: int
+    job: StreamJob,
+    data_dir: str,
+    landing: str | None,
+    outputs: Outputs,
+    deliveries: int,
+    files_per_batch: int,
 ) -> None:
     spark, checkpoint = outputs.spark, outputs.path(f"checkpoints/{type(job).__name__}")
     if landing is not None:
-        catch_up(spark, job, landing, checkpoint)
+        catch_up(spark, job, landing, checkpoint, files_per_batch)
     else:
         history = read_landed(spark, data_dir, job.source)
         slices = time_slices(history, job.arrival_order, deliveries)
-        replay(job, slices, _replay_landing(outputs, job.source), checkpoint)
-
-
-def _replay_landing(outputs: Outputs, source: str) -> str:
-    return outputs.path(f"landing/{source}")
+        replay(job, slices, outputs.path(f"landing/{job.source}"), checkpoint)

@@ -1,6 +1,5 @@
 """Feeding landed history to a streaming job, to catch up or to rehearse."""
 
-import logging
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +9,13 @@ from equipoise.sources.files import MARK_SUCCESS, glob
 from equipoise.sources.landed import stream_arrivals
 from equipoise.streaming.base import StreamJob
 
-log = logging.getLogger(__name__)
 
-
-def catch_up(spark: SparkSession, job: StreamJob, landing: str, checkpoint: str) -> None:
+def catch_up(
+    spark: SparkSession, job: StreamJob, landing: str, checkpoint: str, files_per_batch: int = 0
+) -> None:
     """Let ``job`` process the files that have landed since its checkpoint, and stop."""
-    query = job.start(stream_arrivals(spark, landing, job.source), checkpoint)
-    query.awaitTermination()
-    states = [state for batch in query.recentProgress for state in batch.stateOperators]
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        log.warning("%d rows landed too far out of order and were not counted", dropped)
+    stream = stream_arrivals(spark, landing, job.source, files_per_batch)
+    job.start(stream, checkpoint).awaitTermination()
 
 
 def time_slices(history: DataFrame, column: str, slices: int) -> list[DataFrame]:

@@ -1,15 +1,20 @@
 """Signals of large changes in share counts, raised as lookups arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.functions.dates import month_of
 from equipoise.operators.market import shares
-from equipoise.sources.partitioned_table import PartitionedTable
+from equipoise.sources.partitioned_table import PartitionedTable, ticker_bucket
+from equipoise.sources.scratch import materialize, short_lived_scratch
 from equipoise.streaming.base import StreamJob
-from equipoise.streaming.sinks import staged, upsert
+from equipoise.streaming.sinks import first_arrivals, restored, upsert
+
+log = logging.getLogger(__name__)
 
-LAST_COUNTS = "ticker string, shares_outstanding double, fetched_at timestamp_ntz, bucket int"
+COUNTS = "ticker string, shares_outstanding double, fetched_at timestamp_ntz"
 SIGNALS = (
     "ticker string, fetched_at timestamp_ntz, previous_shares double, shares_outstanding double,"
     " month date"
@@ -17,30 +22,44 @@ SIGNALS = (
 
 
 class ShareChanges(StreamJob):
-    """Compares each good lookup with the ticker's one before; batches come in order of fetching.
+    """Compares each good lookup with the ticker's one before.
 
-    The last counts live in a table of hash ``buckets`` rather than in per-key stream state,
-    which would send all of a busy ticker's lookups through one task.
+    A signal cannot be taken back, so a lookup that lands after a newer one of its ticker has been
+    compared goes to ``late_lookups`` instead. The last counts live in a table of hash ``buckets``
+    rather than in per-key stream state, which would send a busy ticker through one task.
     """
 
     source = "share_payloads"
     arrival_order = "fetched_at"
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 4):
-        self.last_counts = PartitionedTable(spark, f"{folder}/last_counts", LAST_COUNTS, "bucket")
-        self.signals = PartitionedTable(spark, f"{folder}/share_changes", SIGNALS, "month")
+        def table(name: str, schema: str, *partition_by: str) -> PartitionedTable:
+            return PartitionedTable(spark, f"{folder}/{name}", schema, *partition_by)
+
+        by_month = f"{COUNTS}, month date"
+        self.arrivals = table("good_lookups", f"{by_month}, batch_id bigint", "month", "batch_id")
+        self.late_lookups = table("late_lookups", by_month, "month")
+        self.last_counts = table("last_counts", f"{COUNTS}, bucket int", "bucket")
+        self.signals = table("share_changes", SIGNALS, "month")
         self.buckets = buckets
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        good = shares.good_lookups(shares.share_lookups(stream))
-        return good.withColumn("bucket", F.pmod(F.hash("ticker"), F.lit(self.buckets)))
+        return _with_month(shares.good_lookups(shares.share_lookups(stream)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Signals go first: once the counts have moved on, a replayed batch yields none.
-        with staged(batch, self.last_counts) as lookups:
-            known = self.last_counts.read(self.last_counts.partitions_of(lookups))
-            changes = shares.large_share_changes(known, lookups)
-            dated = changes.withColumn("month", month_of(F.col("fetched_at")))
-            with staged(dated, self.signals) as signals:
-                self.signals.append_new(signals, ["ticker", "fetched_at"])
-            upsert(lookups, batch_id, self.last_counts, shares.latest_lookups)
+        # The counts are written last, so a batch that got as far as them needs nothing else.
+        if restored(self.last_counts, batch_id):
+            return
+        new = first_arrivals(batch, batch_id, self.arrivals, shares.LOOKUP_KEY)
+        lookups = new.withColumn("bucket", ticker_bucket(self.buckets))
+        known = self.last_counts.read(self.last_counts.partitions_of(lookups))
+        if self.late_lookups.append_new(shares.overtaken(lookups, known), shares.LOOKUP_KEY):
+            log.warning("lookups landed out of order; see %s", self.late_lookups.path)
+        with short_lived_scratch():
+            signals = _with_month(shares.large_share_changes(known, lookups))
+            self.signals.append_new(materialize(signals, "signals"), shares.LOOKUP_KEY)
+        upsert(lookups, batch_id, self.last_counts, shares.latest_lookups)
+
+
+def _with_month(lookups: DataFrame) -> DataFrame:
+    return lookups.withColumn("month", month_of(F.col("fetched_at")))

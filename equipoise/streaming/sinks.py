@@ -1,11 +1,12 @@
-"""Two ways to keep a plain Parquet table right when a batch is stopped anywhere and replayed."""
+"""Keeping plain Parquet tables right when a batch is stopped anywhere and replayed."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equipoise.operators.common.frames import stacked
 from equipoise.sources.files import glob, replacing
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.sources.scratch import materialize, short_lived_scratch
@@ -15,50 +16,51 @@ Merge = Callable[[DataFrame], DataFrame]
 
 @contextmanager
 def staged(rows: DataFrame, table: PartitionedTable) -> Iterator[DataFrame]:
-    """Compute a batch's rows once, for as long as it takes to bring them into ``table``.
-
-    They come back in the table's session. That of a stateful stream has adaptive execution
-    turned off, and would write a small file for every state partition.
-    """
+    """Compute a batch's rows once, in the session of ``table``, and keep them for this block."""
     with short_lived_scratch():
         yield materialize(rows, "batch", spark=table.spark)
 
 
-def upsert(rows: DataFrame, batch_id: int, table: PartitionedTable, merge: Merge) -> list:
-    """Rewrite the partitions that ``rows`` touch as the ``merge`` of stored and new rows.
+def first_arrivals(
+    rows: DataFrame, batch_id: int, log: PartitionedTable, keys: Sequence[str]
+) -> DataFrame:
+    """The rows whose keys no earlier batch has brought, each once.
 
-    This suits merges that ignore repeats, such as taking the latest. Spark replaces a partition
-    by removing it first, so the merged rows go to a journal beforehand, from which a replay of
-    the batch restores the table. Returns the touched partitions.
+    They are filed in ``log``, which is partitioned by a period and then by ``batch_id``. Repeats
+    are copies and so fall into the same period, and only the keys of those periods are read. A
+    replayed batch replaces its own rows.
     """
-    spark, journal = table.spark, f"{table.path}_journal"
-    entry = f"{journal}/batch_id={batch_id}"
+    periods = log.partitions_of(rows)
+    earlier = log.read(periods).where(F.col("batch_id") < batch_id).select(*keys)
+    new = rows.distinct().join(earlier, list(keys), "left_anti")
+    log.overwrite_partitions(new.withColumn("batch_id", F.lit(batch_id)))
+    return log.read([(*period, batch_id) for period in periods]).drop("batch_id")
 
-    def publish() -> None:
-        table.overwrite_partitions(spark.read.schema(table.schema).parquet(entry))
 
-    if glob(spark, entry) and glob(spark, f"{journal}/_SUCCESS"):
-        publish()
+def upsert(rows: DataFrame, batch_id: int, table: PartitionedTable, merge: Merge) -> list[tuple]:
+    """Rewrite the partitions that ``rows`` touch as the ``merge`` of stored and new rows.
+
+    Spark replaces a partition by removing it first, so the merged rows go to a journal
+    beforehand. A replay of the batch restores the table from there instead of merging again,
+    which makes sums as safe as maxima. Returns the touched partitions.
+    """
     touched = table.partitions_of(rows)
-    if touched:
-        merged = merge(table.read(touched).unionByName(rows))
-        replacing(merged.withColumn("batch_id", F.lit(batch_id))).parquet(
-            journal, partitionBy="batch_id"
-        )
-        publish()
+    if touched and not restored(table, batch_id):
+        merged = merge(stacked(table.read(touched), rows)).select(*table.columns)
+        entry = replacing(merged.withColumn("batch_id", F.lit(batch_id)))
+        entry.parquet(_journal(table), partitionBy="batch_id")
+        restored(table, batch_id)
     return touched
 
 
-def accumulate(
-    parts: DataFrame, batch_id: int, ledger: PartitionedTable, table: PartitionedTable, merge: Merge
-) -> None:
-    """File a batch's partial sums in ``ledger``, and republish the partitions that they touch.
+def restored(table: PartitionedTable, batch_id: int) -> bool:
+    """Bring ``table`` to where :func:`upsert` takes it in this batch, if the journal tells how."""
+    spark, entry = table.spark, f"{_journal(table)}/batch_id={batch_id}"
+    is_journalled = bool(glob(spark, entry) and glob(spark, f"{_journal(table)}/_SUCCESS"))
+    if is_journalled:
+        table.overwrite_partitions(spark.read.schema(table.schema).parquet(entry))
+    return is_journalled
 
-    Sums cannot be merged twice without harm. Filed under the batch id, a replayed batch
-    replaces its own parts, and ``table`` is always rebuilt from the ledger.
-    """
-    with staged(parts, ledger) as new_parts:
-        touched = ledger.partitions_of(new_parts)
-        if touched:
-            ledger.overwrite_partitions(new_parts.withColumn("batch_id", F.lit(batch_id)))
-            table.overwrite_partitions(merge(ledger.read(touched)))
+
+def _journal(table: PartitionedTable) -> str:
+    return f"{table.path}_journal"

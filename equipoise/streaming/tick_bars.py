@@ -11,17 +11,14 @@ from equipoise.operators.market import trades
 from equipoise.sources.outputs import concurrently
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.sources.schemas import LANDED
-from equipoise.streaming.base import StreamJob, without_repeats
-from equipoise.streaming.sinks import accumulate, staged
+from equipoise.streaming.base import StreamJob
+from equipoise.streaming.sinks import first_arrivals, upsert
 
-BAR_PARTS = (
-    f"ticker string, window_start timestamp_ntz, first_trade {trades.TRADE_TYPE},"
-    f" last_trade {trades.TRADE_TYPE}, high double, low double, volume bigint, turnover double,"
-    " trades bigint, hour string, batch_id bigint"
-)
+ARRIVALS = f"{LANDED['trade_ticks']}, received_hour string, batch_id bigint"
 BARS = (
     "ticker string, window_start timestamp_ntz, open double, high double, low double,"
-    " close double, volume bigint, vwap double, trades bigint, hour string"
+    f" close double, volume bigint, vwap double, trades bigint, first_trade {trades.TRADE_TYPE},"
+    f" last_trade {trades.TRADE_TYPE}, turnover double, hour string"
 )
 QUARANTINE = f"{LANDED['trade_ticks']}, problem string, batch_id bigint"
 
@@ -29,7 +26,7 @@ QUARANTINE = f"{LANDED['trade_ticks']}, problem string, batch_id bigint"
 class TickBars(StreamJob):
     """Builds bars from sound trades, and quarantines late and bad ones.
 
-    A trade is late by its own two timestamps and not by a watermark, so batch boundaries never
+    A trade is late by its own two timestamps, so neither batch boundaries nor the order of files
     change the outcome. Open windows are published too, and revised as trades come in.
     """
 
@@ -43,27 +40,31 @@ class TickBars(StreamJob):
         width: str = "5 minutes",
         max_delay: timedelta = timedelta(minutes=10),
     ):
-        self.parts = PartitionedTable(spark, f"{folder}/bar_parts", BAR_PARTS, "hour", "batch_id")
-        self.bars = PartitionedTable(spark, f"{folder}/tick_bars", BARS, "hour")
+        self.arrivals = PartitionedTable(
+            spark, f"{folder}/bar_trades", ARRIVALS, "received_hour", "batch_id"
+        )
+        self.table = PartitionedTable(spark, f"{folder}/tick_bars", BARS, "hour")
         self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", QUARANTINE, "batch_id")
         self.width = width
         self.max_delay = max_delay
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return trades.with_problem(without_repeats(stream, self.disorder), self.max_delay)
+        return stream.withColumn("received_hour", hour_of(F.col("received_at")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_sound = F.col("problem").isNull()
-        with staged(batch, self.bars) as ticks:
-            if ticks.isEmpty():
-                return
-            rejected = ticks.where(~is_sound).withColumn("batch_id", F.lit(batch_id))
-            parts = _with_hour(trades.bar_parts(ticks.where(is_sound), self.width))
-            concurrently(
-                self.bars.spark,
-                partial(self.quarantine.overwrite_partitions, rejected),
-                partial(accumulate, parts, batch_id, self.parts, self.bars, _hourly_bars),
-            )
+        new = first_arrivals(batch, batch_id, self.arrivals, ["trade_id"])
+        ticks, is_sound = trades.with_problem(new, self.max_delay), F.col("problem").isNull()
+        rejected = ticks.where(~is_sound).withColumn("batch_id", F.lit(batch_id))
+        parts = _with_hour(trades.bar_parts(ticks.where(is_sound), self.width))
+        concurrently(
+            self.table.spark,
+            partial(self.quarantine.overwrite_partitions, rejected),
+            partial(upsert, parts, batch_id, self.table, _hourly_bars),
+        )
+
+    def bars(self) -> DataFrame:
+        """All bars so far, without the columns that serve only to merge further trades in."""
+        return self.table.read().drop("first_trade", "last_trade", "turnover", "hour")
 
 
 def _with_hour(rows: DataFrame) -> DataFrame:

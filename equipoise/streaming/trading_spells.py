@@ -4,46 +4,59 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from equipoise.functions.dates import hour_of
 from equipoise.operators.market.trades import spell_parts, whole_spells
-from equipoise.sources.partitioned_table import PartitionedTable
-from equipoise.streaming.base import StreamJob, without_repeats
-from equipoise.streaming.sinks import accumulate
+from equipoise.sources.partitioned_table import PartitionedTable, ticker_bucket
+from equipoise.streaming.base import StreamJob
+from equipoise.streaming.sinks import first_arrivals, upsert
 
+ARRIVALS = (
+    "trade_id bigint, ticker string, traded_at timestamp_ntz, quantity bigint,"
+    " received_hour string, batch_id bigint"
+)
 SPELLS = (
     "ticker string, first_trade_at timestamp_ntz, last_trade_at timestamp_ntz, trades bigint,"
-    " volume bigint, trade_date date"
+    " volume bigint, trade_date date, bucket int"
 )
-SPELL_PARTS = f"{SPELLS}, batch_id bigint"
 
 
 class TradingSpells(StreamJob):
     """Cuts each ticker's trades wherever it pauses for longer than ``max_pause``.
 
-    A session window would have to drop trades behind its watermark. Here a late trade reopens
-    its day, where it may join two spells into one.
+    New trades are merged into the stored spells of their day and their ticker's hash bucket,
+    where a late one may join two spells into one. A folder must keep its number of ``buckets``.
     """
 
     source = "trade_ticks"
     arrival_order = "received_at"
 
     def __init__(
-        self, spark: SparkSession, folder: str, max_pause: timedelta = timedelta(minutes=15)
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_pause: timedelta = timedelta(minutes=15),
+        buckets: int = 4,
     ):
-        self.parts = PartitionedTable(
-            spark, f"{folder}/spell_parts", SPELL_PARTS, "trade_date", "batch_id"
+        self.arrivals = PartitionedTable(
+            spark, f"{folder}/spell_trades", ARRIVALS, "received_hour", "batch_id"
         )
-        self.daily_spells = PartitionedTable(spark, f"{folder}/spells", SPELLS, "trade_date")
+        self.table = PartitionedTable(spark, f"{folder}/spells", SPELLS, "trade_date", "bucket")
         self.max_pause = max_pause
+        self.buckets = buckets
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_repeats(stream.drop("price", "conditions"), self.disorder)
+        hour = hour_of(F.col("received_at")).alias("received_hour")
+        return stream.select("trade_id", "ticker", "traded_at", "quantity", hour)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        merge = partial(whole_spells, keys=["ticker", "trade_date"], max_pause=self.max_pause)
-        parts = spell_parts(batch, self.max_pause)
-        accumulate(parts, batch_id, self.parts, self.daily_spells, merge)
+        new = first_arrivals(batch, batch_id, self.arrivals, ["trade_id"])
+        parts = spell_parts(new, self.max_pause).withColumn("bucket", ticker_bucket(self.buckets))
+        keys = ["ticker", *self.table.partition_by]
+        merge = partial(whole_spells, keys=keys, max_pause=self.max_pause)
+        upsert(parts, batch_id, self.table, merge)
 
     def spells(self) -> DataFrame:
         """All spells so far, with those that run past midnight joined up."""
-        return whole_spells(self.daily_spells.read(), ["ticker"], self.max_pause)
+        return whole_spells(self.table.read(), ["ticker"], self.max_pause)

@@ -6,8 +6,6 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from equipoise.calendars import Calendar
-from equipoise.scope import Scope
 from equipoise.sources.landed import stream_arrivals
 from equipoise.sources.store import IndexStore
 from equipoise.streaming import jobs
@@ -20,7 +18,7 @@ from equipoise.streaming.replay import replay
 from equipoise.streaming.share_changes import ShareChanges
 from equipoise.streaming.tick_bars import TickBars
 from equipoise.streaming.trading_spells import TradingSpells
-from tests.support import bar, day, frame, lookup, moment, rows_of, write_landed
+from tests.support import bar, day, frame, lookup, moment, rows_of, write_landed, write_market
 
 
 def trade(trade_id, at, price=10.0, quantity=1, ticker="A", minutes_late=0):
@@ -29,6 +27,14 @@ def trade(trade_id, at, price=10.0, quantity=1, ticker="A", minutes_late=0):
     return (trade_id, ticker, traded_at, received_at, price, quantity)
 
 
+def files_under(folder) -> set:
+    return set(folder.rglob("*.parquet"))
+
+
+def apply_batch(job, spark, batch_id, rows):
+    job.process(job.prepare(frame(spark, rows, job.source)), batch_id)
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Streams deliveries into a job, which dies after writing its second batch and is resumed."""
@@ -53,25 +59,42 @@ def feed(spark, tmp_path):
     return run
 
 
-def test_the_daily_index_carries_prices_and_level_across_batches(spark, tmp_path, feed):
+def test_the_daily_index_carries_prices_and_level_across_batches(spark, feed):
     store = IndexStore(spark)
     stocks = frame(spark, [("A", 1)], "ticker string, shares_outstanding double")
-    scope = Scope(Calendar.between("2024-03-01", "2024-03-05"))
-    job = DailyIndex(store, f"{tmp_path}/landing", stocks, scope)
+    job = DailyIndex(store, stocks, day("03-01"))
     feed(job, [bar("03-01", "A", 10), bar("03-02", "UNLISTED", 1)], [bar("03-04", "A", 12)])
-    job.finish()
+    job.fill_through(day("03-05"))
     assert [value for _, value in rows_of(store.levels())] == [100, 100, 100, 120, 120]
     assert store.stocks_base.read().count() == store.members().count() == 5
     assert rows_of(store.reports.read("index_summary"), "latest_date") == [(day("03-05"),)]
 
 
+def test_a_live_folder_has_no_end_and_its_old_files_are_not_reopened(spark, tmp_path):
+    data_dir, landing = write_market(tmp_path / "data", [], {"A": 1}), tmp_path / "landing"
+    for on, close in [(day("12-31"), 10), (day("12-31") + timedelta(2), 12)]:
+        for processed in files_under(landing):
+            processed.write_text("spoiled on purpose")
+        frame(spark, [bar(on, "A", close)], "price_bars").write.parquet(str(landing), mode="append")
+        levels = jobs.stream_update(
+            spark, data_dir, landing=str(landing), out_dir=str(tmp_path), start="2024-12-31"
+        )
+    found = [(str(on), value) for on, value in rows_of(levels, "date", "value")]
+    assert found == [("2024-12-31", 100), ("2025-01-01", 100), ("2025-01-02", 120)]
+
+
 def test_the_latest_fetch_of_a_bar_wins_whenever_it_arrives(spark, tmp_path, feed):
     job = feed(
-        CurrentBars(spark, str(tmp_path)),
+        CurrentBars(spark, str(tmp_path), merge_every=2),
         [bar("03-01", "A", 10), bar("03-01", "B", 20), bar("03-04", "A", 30)],
         [bar("03-01", "A", 9, "03-01 10:00"), bar("03-01", "B", None, "03-09 10:00")],
     )
-    assert [row[5] for row in rows_of(job.bars.read())] == [10, None, 30]
+    assert [row[5] for row in rows_of(job.table.read())] == [10, None, 30]
+
+    merged = files_under(tmp_path / "current_bars")
+    apply_batch(job, spark, 2, [bar("03-04", "A", 31, "03-09 10:00")])
+    assert [row[5] for row in rows_of(job.bars())] == [10, None, 31]
+    assert files_under(tmp_path / "current_bars") == merged
 
 
 def test_a_stop_while_a_partition_is_being_replaced_loses_nothing(spark, tmp_path):
@@ -79,25 +102,25 @@ def test_a_stop_while_a_partition_is_being_replaced_loses_nothing(spark, tmp_pat
         shutil.rmtree(tmp_path / "current_bars" / "trade_date=2024-03-01")
         raise InterruptedError
 
-    job = CurrentBars(spark, str(tmp_path))
-    job.process(frame(spark, [bar("03-01", "A", 10)], job.source), 0)
-    second_batch = frame(spark, [bar("03-01", "B", 20)], job.source)
-    job.bars.overwrite_partitions = remove_partition_and_die
+    job, resumed = (CurrentBars(spark, str(tmp_path), merge_every=1) for _ in range(2))
+    apply_batch(job, spark, 0, [bar("03-01", "A", 10)])
+    job.table.overwrite_partitions = remove_partition_and_die
     with pytest.raises(InterruptedError):
-        job.process(second_batch, 1)
+        apply_batch(job, spark, 1, [bar("03-01", "B", 20)])
 
-    resumed = CurrentBars(spark, str(tmp_path))
-    resumed.process(second_batch, 1)
-    assert rows_of(resumed.bars.read(), "ticker", "close") == [("A", 10), ("B", 20)]
+    apply_batch(resumed, spark, 1, [bar("03-01", "B", 20)])
+    assert rows_of(resumed.bars(), "ticker", "close") == [("A", 10), ("B", 20)]
 
 
 def test_share_changes_are_signalled_once_against_the_last_good_count(spark, tmp_path, feed):
+    late = lookup("A", 50, "02-15 04:00")
     job = feed(
         ShareChanges(spark, str(tmp_path)),
         [lookup("A", 100, "01-01 04:00"), lookup("A", 105, "02-01 04:00")],
         [lookup("A", 0, "03-01 04:00"), lookup("A", 210, "04-01 04:00")],
-        [lookup("A", 100, "01-01 04:00"), lookup("A", 211, "05-01 04:00")],
+        [lookup("A", 100, "01-01 04:00"), lookup("A", 211, "05-01 04:00"), late],
     )
+    assert rows_of(job.late_lookups.read().drop("month")) == [("A", 50, moment("02-15 04:00"))]
     assert rows_of(job.signals.read().drop("month")) == [("A", moment("04-01 04:00"), 105, 210)]
 
 
@@ -112,7 +135,7 @@ def test_a_bar_spans_batches_and_leaves_out_repeated_late_and_bad_trades(spark,
             trade(6, "10:12", quantity=None),
         ],
     )
-    assert rows_of(job.bars.read().drop("hour")) == [
+    assert rows_of(job.bars()) == [
         ("A", moment("03-05 10:00"), 9, 12, 9, 12, 3, 10, 2),
         ("A", moment("03-05 10:05"), 20, 20, 20, 20, 1, 20, 1),
     ]
@@ -123,29 +146,39 @@ def test_a_bar_spans_batches_and_leaves_out_repeated_late_and_bad_trades(spark,
     ]
 
 
-def test_a_stateful_stream_writes_no_file_per_state_partition(spark, tmp_path):
+def test_a_small_batch_writes_no_file_per_shuffle_partition(spark, tmp_path):
     ticks = [trade(number, "10:00", ticker=f"T{number}") for number in range(100)]
     job = TickBars(spark, str(tmp_path))
     replay(job, [frame(spark, ticks, job.source)], f"{tmp_path}/landing", f"{tmp_path}/checkpoint")
-    assert len(list(tmp_path.glob("bar_parts/*/*/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("bar_trades/*/*/*.parquet"))) == 1
 
 
 def test_a_late_trade_joins_two_spells(spark, tmp_path, feed):
     job = feed(
-        TradingSpells(spark, str(tmp_path)),
+        TradingSpells(spark, str(tmp_path), buckets=1000),
         [trade(1, "10:00"), trade(2, "10:30")],
         [trade(2, "10:30"), trade(3, "10:45:00.000001"), trade(4, "15:00")],
         [trade(5, "10:15", price=None, quantity=-1, minutes_late=1200)],
     )
     assert [row[3:] for row in rows_of(job.spells())] == [(3, 2), (1, 1), (1, 1)]
 
+    of_one_bucket = files_under(tmp_path / "spells")
+    apply_batch(job, spark, 3, [trade(6, "10:00", ticker="B")])
+    assert files_under(tmp_path / "spells") > of_one_bucket
+
 
-def test_a_file_far_out_of_order_is_not_lost_in_silence(spark, tmp_path, caplog):
-    job = TradingSpells(spark, str(tmp_path))
-    ticks = [trade(1, "15:00"), trade(2, "15:01"), trade(3, "10:00")]
-    deliveries = [frame(spark, [tick], job.source) for tick in ticks]
-    replay(job, deliveries, f"{tmp_path}/landing", f"{tmp_path}/checkpoint")
-    assert "1 rows landed too far out of order" in caplog.text
+@pytest.mark.parametrize(
+    ("kind", "counts", "expected"),
+    [
+        (TickBars, lambda job: job.bars().select("trades"), [1, 2]),
+        (TradingSpells, lambda job: job.spells().select("trades"), [1, 2]),
+        (FeedHealth, lambda job: job.windows.read().select("received"), [2, 2]),
+    ],
+)
+def test_a_file_five_hours_out_of_order_counts_once(spark, tmp_path, feed, kind, counts, expected):
+    early = trade(3, "10:00")
+    job = feed(kind(spark, str(tmp_path)), [trade(1, "15:00")], [early], [trade(2, "15:01"), early])
+    assert [count for (count,) in rows_of(counts(job))] == expected
 
 
 def test_a_window_of_feed_health_grows_across_batches(spark, tmp_path, feed):
@@ -183,6 +216,11 @@ def test_a_late_trade_revises_the_published_marks(spark, tmp_path, feed):
     marks = [row[1:3] for row in rows_of(job.marks.read())]
     assert marks == [(200, 0), (210, 1)] + [(230, 2)] * 11
 
+    before = files_under(tmp_path / "intraday_levels") | files_under(tmp_path / "last_trades")
+    apply_batch(job, spark, 2, [trade(4, "15:45", 13)])
+    assert [file.parent.name for file in before if not file.exists()] == ["mark_number=12"]
+    assert rows_of(job.marks.read())[-1][1] == 250
+
 
 def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
     job, landing = TickBars(spark, str(tmp_path)), f"{tmp_path}/landing"
@@ -197,7 +235,7 @@ def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(job.bars.read(), "trades") == [(2,)]
+    assert rows_of(job.bars(), "trades") == [(2,)]
 
 
 def test_a_job_follows_a_given_landing_folder_from_run_to_run(spark, tmp_path):
@@ -206,3 +244,11 @@ def test_a_job_follows_a_given_landing_folder_from_run_to_run(spark, tmp_path):
         frame(spark, rows, "price_bars").write.mode("append").parquet(landing)
         bars = jobs.stream_current_bars(spark, "unused", landing=landing, out_dir=str(tmp_path))
     assert rows_of(bars, "close") == [(10,), (11,)]
+
+
+def test_a_backlog_is_worked_off_a_few_files_at_a_time(spark, tmp_path):
+    landing = f"{tmp_path}/landing"
+    for on in ("03-01", "03-04"):
+        frame(spark, [bar(on, "A", 10)], "price_bars").write.mode("append").parquet(landing)
+    jobs.stream_current_bars(spark, "", landing=landing, out_dir=str(tmp_path), files_per_batch=1)
+    assert len(list(tmp_path.glob("bar_deltas/slot=*"))) == 2
