@@ -1,118 +1,174 @@
 """An investable total-return index that runs unbroken through the market's accidents.
 
 - Stray holiday bars make no session, and a close outside its own bar's range counts as missing.
-- A renamed stock is one security under all its symbols.
+- A renamed stock is one security under all its symbols, and a reused symbol is two.
 - A company with several share classes takes one seat, held by its largest class.
-- A halted member keeps its seat at its last price for a while, and is credited with its whole
-  move when it trades again. A delisted one leaves at its last price.
-- Members are chosen at each session's close from what was known then, and held to the next.
+- A halted member keeps its seat at its last price for as long as the halt lasts, and is credited
+  with its whole move when it trades again. A delisted one leaves at its last price.
+- The other seats are filled at each session's close, from the stocks that closed in that session
+  and by what was known then, and are held through the next session.
 """
 
-from pyspark.sql import DataFrame, Window
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.operators.common.components import connected_components
+from equipoise.calendars import Calendar
+from equipoise.functions.arrays import let, scan
 from equipoise.operators.common.days import in_date_order
+from equipoise.operators.common.frames import local_frame, stacked
+from equipoise.operators.index.members import largest
 from equipoise.operators.index.panel import as_then_known, usable
 from equipoise.operators.market.actions import with_split_factor
+from equipoise.operators.market.securities import is_outranked, with_security
+from equipoise.scope import IndexRules
 
+_SEAT = ("ticker", "symbol", "company", "market_cap", "quoted_on", "next_quote", "delisted_on")
 
-def security_aliases(renames: DataFrame) -> DataFrame:
-    """The ``security`` behind each renamed ``ticker``, named by the smallest of its symbols."""
-    return connected_components(renames, "ticker", "new_ticker").toDF("ticker", "security")
 
+def listed_closes(closes: DataFrame, spans: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add to checked closes their ``security``, its ``company`` and its ``delisted_on``.
 
-def by_security(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Let ``ticker`` name the security, and keep the ``symbol`` that the row came under."""
-    names = {
-        "symbol": F.col("ticker"),
-        "ticker": F.coalesce("security", "ticker"),
-        "was_renamed": F.isnotnull("security"),
+    A close from outside the life of its listing gets a ``problem``, and so does the larger of two
+    symbols of a security on one day. Share classes belong to one company if they have both its
+    name and its symbol up to the dash; names alone repeat. A stock whose symbol has gone to
+    another one counts as delisted from then on.
+    """
+    day, symbol, security = F.col("trade_date"), F.col("ticker"), F.col("security")
+    is_early = (symbol == security) & (day < F.col("listed_on"))
+    not_listed = F.when(is_early | (day >= F.col("delisted_on")), "not_listed")
+    company = F.concat(F.substring_index(security, "-", 1), F.lit(" "), "company_name")
+    facts = {
+        "problem": F.coalesce("problem", not_listed),
+        "company": F.coalesce(company, security),
+        "delisted_on": F.coalesce("delisted_on", "symbol_lost_on"),
     }
-    return rows.join(aliases, "ticker", "left").withColumns(names).drop("security")
-
+    return (
+        _traced(closes, spans, "trade_date")
+        .join(listings.withColumnRenamed("ticker", "security"), "security", "left")
+        .withColumns(facts)
+        .withColumn("problem", F.coalesce("problem", F.when(is_outranked(), "other_symbol")))
+        .select("trade_date", "ticker", "security", "close", *facts)
+    )
 
-def security_closes(closes: DataFrame, listings: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One close per security and session, with its ``symbol``, ``company`` and ``delisted_on``.
 
-    Where two symbols of a security overlap, the newer listing wins. Share classes belong to one
-    company if they have both its name and its symbol up to the dash; names alone repeat.
-    """
-    root_symbol = F.substring_index("symbol", "-", 1)
-    company = F.coalesce(F.concat(root_symbol, F.lit(" "), "company_name"), "ticker")
-    listed = closes.join(listings, "ticker", "left").where(
-        F.coalesce(F.col("trade_date") < F.col("delisted_on"), F.lit(True))
-    )
-    quote = F.struct("day_number", "symbol", "close", company.alias("company"), "delisted_on")
-    quotes = by_security(listed, aliases).withColumn("quote", quote)
-    newest = F.max_by("quote", F.struct("listed_on", "symbol")).alias("quote")
-    renamed = quotes.where("was_renamed").groupBy("trade_date", "ticker").agg(newest)
-    others = quotes.where("not was_renamed").select(*renamed.columns)
-    return others.unionByName(renamed).select("trade_date", "ticker", "quote.*")
+def security_quotes(closes: DataFrame) -> DataFrame:
+    """Sound :func:`listed_closes` under their security as ``ticker``, with its ``next_quote``."""
+    history = Window.partitionBy("ticker").orderBy("trade_date")
+    quotes = closes.withColumnsRenamed({"ticker": "symbol", "security": "ticker"})
+    return quotes.withColumn("next_quote", F.lead("trade_date").over(history))
 
 
-def security_actions(actions: DataFrame, aliases: DataFrame) -> DataFrame:
+def security_actions(actions: DataFrame, spans: DataFrame) -> DataFrame:
     """Splits and dividends per security. One announced under two of its symbols counts once."""
-    events = by_security(actions, aliases).groupBy("ticker", "ex_date")
+    events = _traced(actions, spans, "ex_date").groupBy(_as_ticker(), "ex_date")
     return events.agg(F.max("split").alias("split"), F.max("dividend").alias("dividend"))
 
 
-def security_shares(shares: DataFrame, aliases: DataFrame) -> DataFrame:
+def security_shares(shares: DataFrame, spans: DataFrame) -> DataFrame:
     """Share counts per security and ``date`` of lookup."""
-    counts = by_security(shares, aliases).groupBy("ticker", "date")
+    counts = _traced(shares, spans, "date").groupBy(_as_ticker(), "date")
     return counts.agg(F.max("shares_outstanding").alias("shares_outstanding"))
 
 
-def security_list_moves(list_moves: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Lists joined per security and ``date``. Swapping one symbol for the next nets zero."""
-    moves = by_security(list_moves, aliases).groupBy("ticker", "date")
-    return moves.agg(F.sum("lists_joined").alias("lists_joined"))
+def security_list_moves(list_moves: DataFrame, spans: DataFrame) -> DataFrame:
+    """Lists joined per security and ``date``.
+
+    A symbol's lists count for the security that it named when they last changed. So a renamed
+    stock stays eligible while lists still carry its old symbol, and a swap of symbols nets zero.
+    """
+    history = Window.partitionBy("ticker").orderBy("date")
+    handover = F.array(
+        F.struct("security", "lists"),
+        F.struct(F.col("before.security"), (-F.col("before.lists")).alias("lists")),
+    )
+    return (
+        _traced(list_moves, spans, "date")
+        .withColumn("lists", F.sum("lists_joined").over(history))
+        .withColumn("before", F.lag(F.struct("security", "lists")).over(history))
+        .select("date", F.inline(handover))
+        .dropna(subset="security")
+        .groupBy(_as_ticker(), "date")
+        .agg(F.sum("lists").alias("lists_joined"))
+    )
 
 
 def security_caps(
-    closes: DataFrame, list_moves: DataFrame, shares: DataFrame, actions: DataFrame
+    quotes: DataFrame, list_moves: DataFrame, shares: DataFrame, actions: DataFrame
 ) -> DataFrame:
-    """The closes of securities then on a list, with the ``market_cap`` then known.
+    """The quotes of securities then on a list, with the ``market_cap`` then known.
 
     Closes and counts are both restated in today's shares, so that a split between two lookups
-    does not move the cap. Later splits cancel out of the product. ``closes`` have their session's
-    ``day_number``, and get that of the security's ``next_quote``.
+    does not move the cap. Later splits cancel out of the product.
     """
-    factor, history = F.col("factor"), Window.partitionBy("ticker").orderBy("trade_date")
-    prices = with_split_factor(closes, actions).withColumn("close", F.col("close") / factor)
+    factor = F.col("factor")
+    prices = with_split_factor(quotes, actions).withColumn("close", F.col("close") / factor)
     counts = with_split_factor(shares, actions, "date").withColumn(
         "shares_outstanding", F.col("shares_outstanding") * factor
     )
-    known = as_then_known(prices.drop("factor"), list_moves, counts.drop("factor"))
-    return usable(known.withColumn("next_quote", F.lead("day_number").over(history)))
+    return usable(as_then_known(prices.drop("factor"), list_moves, counts.drop("factor")))
 
 
-def candidates(caps: DataFrame, sessions: DataFrame, max_halt_sessions: int) -> DataFrame:
-    """Per session ``date``, one security per company that could be held through that session.
+def reseated(members: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Stored members with their present names, and with the quotes that have come in since."""
+    rested_on = quotes.withColumnRenamed("trade_date", "quoted_on")
+    return members.drop("ticker").join(rested_on, ["symbol", "quoted_on"]).select("date", *_SEAT)
+
+
+def seats(
+    caps: DataFrame, sitting: DataFrame, sessions: Calendar, dates: Calendar, rules: IndexRules
+) -> DataFrame:
+    """The members held through each session among ``dates``, following on from ``sitting`` ones.
 
-    A cap qualifies its security for the next session, and for the sessions of a halt that may
-    follow. A security that is not quoted again drops out on its delisting date.
+    A seat rests on the close that it was ``quoted_on``. Who is stuck in a halt depends on who was
+    a member, so the sessions are folded in order, but by then each has only its leaders left.
     """
-    number = F.col("day_number")
-    held_sessions = F.sequence(number + 1, F.least("next_quote", number + 1 + max_halt_sessions))
-    session_dates = sessions.select("day_number", F.col("trade_date").alias("date"))
-    is_gone = F.col("next_quote").isNull() & (F.col("date") >= F.col("delisted_on"))
-    share_class = F.struct(-F.col("market_cap"), "ticker", "symbol", "market_cap")
-    return (
-        caps.withColumn("day_number", F.explode(held_sessions))
-        .join(F.broadcast(session_dates), "day_number")
-        .where(~F.coalesce(is_gone, F.lit(False)))
+    steps = [(eve, day) for eve, day in pairwise(sessions) if day >= dates.first]
+    steps = local_frame(caps.sparkSession, steps, "eve date, date date")
+    share_class = F.struct(-F.col("market_cap"), *_SEAT)
+    companies = (
+        caps.withColumnRenamed("trade_date", "quoted_on")
+        .join(F.broadcast(steps), F.col("quoted_on") == F.col("eve"))
+        .where(_is_later(F.col("delisted_on"), F.col("date")))
         .groupBy("date", "company")
         .agg(F.min(share_class).alias("largest"))
-        .select("date", "largest.ticker", "largest.symbol", "largest.market_cap")
+        .select("date", *(f"largest.{name}" for name in _SEAT))
+    )
+    entry = F.when(F.isnotnull("ticker"), F.struct("rank", F.struct(*_SEAT).alias("seat")))
+    days = (
+        stacked(largest(companies, rules.top_n), sitting, steps)
+        .groupBy("date")
+        .agg(F.max("eve").alias("eve"), F.sort_array(F.collect_list(entry))["seat"].alias("seats"))
+    )
+
+    def step(before: Column, today: Column) -> Column:
+        def is_stuck(seat: Column) -> Column:
+            return _is_later(seat.next_quote, today.eve) & _is_later(seat.delisted_on, today.date)
+
+        def filled_up(stuck: Column) -> Column:
+            free = F.filter(today.seats, lambda new: ~F.array_contains(stuck.company, new.company))
+            return F.slice(F.concat(stuck, free), 1, rules.top_n)
+
+        chosen = F.coalesce(let(F.filter(before.seats, is_stuck), filled_up), today.seats)
+        return today.withField("seats", chosen)
+
+    return (
+        days.agg(F.sort_array(F.collect_list(F.struct(*days.columns))).alias("days"))
+        .where(F.size("days") > 0)
+        .select(F.inline(scan(F.col("days"), F.lit(None).cast(days.schema), step)))
+        .where(dates.covers("date"))
+        .select("date", F.inline("seats"))
+        .select("date", "ticker", "symbol", "market_cap", "quoted_on")
     )
 
 
 def unbroken_levels(
-    calendar: DataFrame, members: DataFrame, returns: DataFrame, base_value: float
+    dates: Calendar, members: DataFrame, returns: DataFrame, start: float, is_new: bool
 ) -> DataFrame:
-    """An unrounded ``value`` for every date of ``calendar``, starting at ``base_value``.
+    """An unrounded ``value`` for each of ``dates``.
 
+    ``start`` is the level of the day before them, or of the first of them if the index ``is_new``.
     A member without a return is halted and counts with zero. Closed days have no members and
     repeat the level.
     """
@@ -126,11 +182,27 @@ def unbroken_levels(
         )
     )
     series = in_date_order()
-    is_first = F.row_number().over(series) == 1
+    is_first = Calendar([dates.first] if is_new else []).covers("date")
     return (
-        calendar.join(F.broadcast(sessions), "date", "left")
+        dates.frame(members.sparkSession)
+        .join(F.broadcast(sessions), "date", "left")
         .fillna(0)
         .withColumn("daily_return", F.when(is_first, 0.0).otherwise(F.col("daily_return")))
-        .withColumn("value", base_value * F.product(1 + F.col("daily_return")).over(series))
+        .withColumn("value", start * F.product(1 + F.col("daily_return")).over(series))
         .select("date", "value", "daily_return", "members", "halted_members")
     )
+
+
+def _traced(rows: DataFrame, spans: DataFrame, day: str) -> DataFrame:
+    """Add the ``security``; one whose symbol has gone to another is named like ABC@2020-01-02."""
+    named = F.coalesce("security", F.concat_ws("@", "ticker", "symbol_lost_on"))
+    return with_security(rows, spans, day).withColumn("security", named)
+
+
+def _as_ticker() -> Column:
+    return F.col("security").alias("ticker")
+
+
+def _is_later(event: Column, day: Column) -> Column:
+    """Whether an event comes after ``day``, or never."""
+    return event.isNull() | (event > day)

@@ -3,47 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equipoise.calendars import Calendar
 from equipoise.functions.numbers import is_positive
-from equipoise.operators.common.days import in_date_order
 from equipoise.operators.market.bars import BAR_KEY, latest_bars
 from equipoise.sources.scratch import materialize
 
 _RANGE_TOLERANCE = 0.01
-_RECENT_DATES = 10
 
 
-def trusted_closes(bars: DataFrame) -> DataFrame:
-    """The latest closes above zero that lie within their own bar's range, if it has one."""
+def checked_closes(bars: DataFrame, closed_days: Calendar) -> tuple[DataFrame, Calendar]:
+    """The latest close of every bar with its ``problem``, null if none, and the sessions.
+
+    A close must be above zero, lie within its own bar's range if that has one, and belong to a
+    session. A date is a session unless it is among the ``closed_days``, or all its closes are the
+    first of their stocks and so mere offer prices. The number of closes plays no part.
+    """
     close, high, low = F.col("close"), F.col("high"), F.col("low")
     has_range = is_positive(high) & is_positive(low)
     in_range = close.between(
         F.least(high, low) * (1 - _RANGE_TOLERANCE), F.greatest(high, low) * (1 + _RANGE_TOLERANCE)
     )
-    trusted = latest_bars(bars).where(is_positive(close) & (~has_range | in_range))
-    return trusted.select(*BAR_KEY, "close")
+    problem = (
+        F.when(closed_days.covers("trade_date"), "closed_day")
+        .when(~is_positive(close), "no_close")
+        .when(has_range & ~in_range, "outside_range")
+    )
+    closes = latest_bars(bars).select(*BAR_KEY, "close", problem.alias("problem"))
+    closes = materialize(closes, "closes")
+    sessions = _sessions(sound(closes))
+    offer_price = F.when(~sessions.covers("trade_date"), "offer_price")
+    return closes.withColumn("problem", F.coalesce("problem", offer_price)), sessions
 
 
-def full_sessions(closes: DataFrame, min_coverage: float = 0.5) -> DataFrame:
-    """The ``trade_date`` values on which the market was really open.
+def sound(closes: DataFrame) -> DataFrame:
+    """The closes without a ``problem``."""
+    return closes.where(F.col("problem").isNull()).drop("problem")
 
-    A holiday with a few stray bars has far fewer closes than the dates just before it.
-    """
-    usual = F.max("closes").over(in_date_order("trade_date").rowsBetween(-_RECENT_DATES, 0))
-    return (
-        closes.groupBy("trade_date")
-        .agg(F.count("*").alias("closes"))
-        .withColumn("usual", usual)
-        .where(F.col("closes") >= min_coverage * F.col("usual"))
-        .select("trade_date")
-    )
 
+def set_aside(closes: DataFrame) -> DataFrame:
+    """The other closes, each with its ``problem``."""
+    return closes.where(F.col("problem").isNotNull()).select(*BAR_KEY, "close", "problem")
 
-def in_full_sessions(closes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The closes of full sessions with their ``day_number``, and those numbered sessions.
 
-    Both are materialized, to be read several times.
-    """
-    closes = materialize(closes, "closes")
-    number = F.row_number().over(in_date_order("trade_date"))
-    sessions = materialize(full_sessions(closes).withColumn("day_number", number), "sessions")
-    return closes.join(F.broadcast(sessions), "trade_date"), sessions
+def _sessions(closes: DataFrame) -> Calendar:
+    """The first date, and each later one on which a stock closes that has closed before."""
+    debuts = closes.groupBy("ticker").agg(F.min("trade_date").alias("trade_date"))
+    votes = closes.select("trade_date", F.lit(1)).union(debuts.select("trade_date", F.lit(-1)))
+    seasoned = dict(votes.toDF("date", "vote").groupBy("date").sum("vote").collect())
+    first = min(seasoned, default=None)
+    return Calendar(day for day, stocks in seasoned.items() if stocks or day == first)

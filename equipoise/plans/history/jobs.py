@@ -1,12 +1,18 @@
 """Jobs that turn repeated fetches and corporate actions into histories."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from equipoise.operators.market import actions
+from equipoise.calendars import Calendar, DateArgument
+from equipoise.operators.market import actions, securities
 from equipoise.operators.market.bars import roll_up_months
+from equipoise.operators.market.cleaning import set_aside, sound
 from equipoise.operators.market.shares import share_periods
 from equipoise.operators.market.universe import list_changes
 from equipoise.plans.market import Market
+from equipoise.sources.outputs import Outputs
+from equipoise.sources.scratch import materialize, short_lived_scratch
 
 
 def shares_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +87,34 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         of daily ``bars``.
     """
     return roll_up_months(Market(spark, data_dir).bars)
+
+
+def security_prices(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: DateArgument = date(2024, 1, 1),
+    end: DateArgument = date(2024, 12, 31),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Give each security one gapless price history in today's shares, whatever its symbols were.
+
+    The history has the open days of ``exchange_calendar`` from ``start`` through ``end``. It joins
+    up across renames, keeps apart companies that had the same symbol, carries the last close
+    through halts and stops at a delisting. It is written to ``security_prices``. Every bar whose
+    latest fetch is not used is listed in ``bars_set_aside`` with the reason.
+
+    Returns:
+        One row per ``security`` and ``date``: the ``ticker`` of its latest bar, whether it is
+        ``halted``, and the ``adjusted_close``.
+    """
+    market, outputs = Market(spark, data_dir), Outputs(spark, out_dir)
+    open_days = Calendar.of(market.landed("exchange_calendar").where("is_open"), "calendar_date")
+    sessions = open_days.since(start).through(end)
+    with short_lived_scratch():
+        spans = securities.symbol_spans(market.landed("corporate_actions"))
+        closes = securities.traced_closes(market.closes, spans, market.listings, sessions)
+        closes = materialize(closes, "closes")
+        outputs.report("bars_set_aside", set_aside(closes))
+        histories = securities.price_histories(sound(closes), market.actions, spans, sessions)
+        return outputs.write("security_prices", histories)

@@ -3,25 +3,33 @@
 Unless a job says otherwise, its levels are rounded and restarted like the published ones.
 """
 
+import logging
 from dataclasses import replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equipoise.operators.index import continuous, family, holdings, variants
+from equipoise.calendars import DateArgument
+from equipoise.operators.common.frames import stacked
+from equipoise.operators.index import family, holdings, variants
 from equipoise.operators.index.carry import on_calendar
 from equipoise.operators.index.levels import daily_growth, index_levels
-from equipoise.operators.index.members import daily_moves, largest, rows_of_members, with_moves
+from equipoise.operators.index.members import daily_moves, largest, with_moves
 from equipoise.operators.index.panel import classified, eligible_stocks
-from equipoise.operators.market.actions import renames, returns_with_actions
 from equipoise.operators.market.bars import with_previous_quote
-from equipoise.operators.market.cleaning import in_full_sessions, trusted_closes
-from equipoise.operators.market.shares import daily_shares, free_float_lookups
-from equipoise.operators.market.universe import daily_list_moves
+from equipoise.operators.market.shares import free_float_lookups
+from equipoise.plans import pipeline
+from equipoise.plans.continuous import ContinuousIndex
 from equipoise.plans.market import Market
 from equipoise.scope import DEFAULT_SCOPE, Scope
-from equipoise.sources.outputs import Outputs
-from equipoise.sources.scratch import materialize
+from equipoise.sources.dated_table import RulesMismatch
+from equipoise.sources.outputs import Outputs, concurrently
+from equipoise.sources.scratch import materialize, short_lived_scratch
+from equipoise.sources.store import IndexStore, StoreLayout
+
+log = logging.getLogger(__name__)
 
 
 def index_family(
@@ -38,11 +46,13 @@ def index_family(
     """
     market, outputs = Market(spark, data_dir, scope), Outputs(spark, out_dir)
     specs = family.checked_specs(market.landed("index_specs"), scope.rules)
-    lists = materialize(market.lists, "lists")
-    quotes = market.quotes_of(eligible_stocks(lists, market.lookups))
-    members = outputs.write("family_members", family.family_members(specs, lists, quotes, scope))
-    levels = outputs.write("family_levels", family.family_levels(members, specs))
-    outputs.report("specs_without_levels", family.idle_specs(specs, lists, levels))
+    with short_lived_scratch():
+        lists = materialize(market.lists, "lists")
+        quotes = market.quotes_of(eligible_stocks(lists, market.lookups))
+        members = family.family_members(specs, lists, quotes, scope)
+        members = outputs.write("family_members", members)
+        levels = outputs.write("family_levels", family.family_levels(members, specs))
+        outputs.report("specs_without_levels", family.idle_specs(specs, lists, levels))
     return levels
 
 
@@ -141,7 +151,7 @@ def point_in_time_index(
     Returns:
         One row per ``date`` with a ``value``, and the number of ``base_rows`` it was chosen from.
     """
-    quotes = Market(spark, data_dir, scope).caps_as_then_known
+    quotes = materialize(Market(spark, data_dir, scope).caps_as_then_known, "quotes")
     sizes = quotes.groupBy("trade_date").agg(F.count("*").alias("base_rows"))
     leaders = largest(with_previous_quote(quotes), scope.rules.top_n, ["trade_date"])
     leaders = leaders.join(F.broadcast(sizes), "trade_date", "left")
@@ -193,42 +203,72 @@ def capped_weights(
 
 
 def continuous_index(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Maintain an investable total-return index that never restarts and never skips a date.
+
+    Halts, renames, delistings, share classes and stray holiday bars are handled as set out in
+    :mod:`equipoise.operators.index.continuous`. A run continues ``continuous_members`` and
+    ``continuous_levels`` from their last date through the scope's, and lists every close of those
+    dates that it did not use in ``closes_set_aside``.
+
+    Returns:
+        One row per stored ``date`` in scope: the unrounded ``value``, the ``daily_return``, the
+        number of ``members`` held through that session, and how many were ``halted_members``.
+    """
+    index = ContinuousIndex(Outputs(spark, out_dir))
+    index.extend(Market(spark, data_dir, scope))
+    return index.levels.read(scope.dates)
+
+
+def shared_panel_indices(
     spark: SparkSession,
     data_dir: str,
     *,
-    max_halt_sessions: int = 20,
+    sizes: tuple[int, ...] = (100, 20),
+    store_dir: str | None = None,
     out_dir: str | None = None,
+    rehearse_from: DateArgument = date(2024, 6, 30),
     scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Build an investable total-return index that never restarts and never skips a date.
+    """Maintain an index of each of several ``sizes`` over one stored panel, the largest table.
 
-    Halts, renames, delistings, share classes and stray holiday bars are handled as set out in
-    :mod:`equipoise.operators.index.continuous`. Results are written to ``continuous_members``
-    and ``continuous_levels``.
+    An index such as ``top20`` keeps its own ``top20_stocks`` and ``top20_values`` under its
+    recorded rules. Its four reports go to its own folder in ``out_dir``, and count the cumulative
+    return from its first level. Without ``store_dir`` the job rehearses on a scratch store: the
+    last index stops at ``rehearse_from``, is refused an update with ten more members, and resumes.
 
     Returns:
-        One row per calendar ``date``: the unrounded ``value``, the ``daily_return``, the number
-        of ``members`` held through that session, and how many were ``halted_members``.
+        One row per ``index_name`` and ``date`` of its performance report, with that report's
+        columns and the ``index_tickers`` of its composition report.
     """
     market, outputs = Market(spark, data_dir, scope), Outputs(spark, out_dir)
-    aliases = continuous.security_aliases(renames(market.landed("corporate_actions")))
-    symbol_closes, sessions = in_full_sessions(trusted_closes(market.bars))
-    closes = continuous.security_closes(symbol_closes, market.listings, aliases)
-    actions = materialize(continuous.security_actions(market.actions, aliases), "actions")
-    counts = daily_shares(market.lookups.where(F.col("shares_outstanding") > 0))
-    caps = continuous.security_caps(
-        closes,
-        continuous.security_list_moves(daily_list_moves(market.landed("universe_pages")), aliases),
-        continuous.security_shares(counts, aliases),
-        actions,
-    )
-    candidates = continuous.candidates(caps, sessions, max_halt_sessions)
-    members = largest(candidates.where(scope.dates.covers("date")), scope.rules.top_n)
-    members = outputs.write("continuous_members", members)
-    returns = returns_with_actions(*(rows_of_members(rows, members) for rows in (closes, actions)))
-    calendar = scope.dates.frame(spark)
-    levels = continuous.unbroken_levels(calendar, members, returns, scope.rules.base_value)
-    return outputs.write("continuous_levels", levels)
+    shared = IndexStore(spark, store_dir)
+    pipeline.load_index(shared, market, up_to="stocks_base")
+
+    def maintained(size: int) -> DataFrame:
+        name = f"top{size}"
+        layout = StoreLayout(
+            members_table=f"{name}_stocks",
+            levels_table=f"{name}_values",
+            report_dir=outputs.path(name),
+            cumulative_base="first",
+        )
+        store = IndexStore(spark, shared.folder, layout=layout)
+        own = replace(scope, rules=replace(scope.rules, top_n=size))
+        if store_dir is None and size == sizes[-1]:
+            pipeline.load_from_panel(store, own.over(own.dates.through(rehearse_from)))
+            try:
+                other = replace(own, rules=replace(own.rules, top_n=size + 10))
+                pipeline.load_from_panel(store, other)
+            except RulesMismatch as refusal:
+                log.info("refused, as it should be: %s", refusal)
+        pipeline.load_from_panel(store, own)
+        pipeline.publish_reports(store)
+        performance, lists = map(store.reports.read, ("index_performance", "index_composition"))
+        return performance.join(lists, "date", "left").select(F.lit(name).alias("index_name"), "*")
+
+    return stacked(*concurrently(spark, *[partial(maintained, size) for size in set(sizes)]))
 
 
 def _beside_published(days: DataFrame, market: Market, name: str) -> DataFrame:

@@ -70,7 +70,8 @@ def write_awkward_market(folder: Path, seed: int = 0) -> str:
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return write_landed(folder, **tables)
+    tables["corporate_actions"] += _renames_of_traded_stocks()
+    return write_landed(folder, exchange_calendar=_calendar(), **tables)
 
 
 def _spoiled(rng: random.Random, value, chance: float = 0.01, by=BAD_NUMBERS):
@@ -181,7 +182,7 @@ def _listings(rng: random.Random) -> list[tuple]:
     names = [None, "", " padded ", 'a, "b"', "two\nlines", "c\r\nd", "e\rf", "back\\", '""', "Ünï"]
     venues, sectors = [None, "MAIN", "All"], [None, "Unknown", "All", "Tech", "Tech", "tech"]
     rows = [(t, rng.choice(names), rng.choice(venues), rng.choice(sectors)) for t in LISTED[3:]]
-    return [*rows, ("T001", "Solo", "MAIN", "Tiny")]
+    return [*rows, ("T001", "Solo", "MAIN", "Tiny", None, date(2024, 7, 5))]
 
 
 def _actions(rng: random.Random) -> list[tuple]:
@@ -199,6 +200,21 @@ def _actions(rng: random.Random) -> list[tuple]:
     return _with_copies(rng, [(number, *notice) for number, notice in enumerate(notices)])
 
 
+def _renames_of_traded_stocks() -> list[tuple]:
+    """A chain with a correction, a swap, two stocks into one, and one stock into itself."""
+    moves = [(100, 149, 3), (100, 101, 3), (101, 102, 6), (103, 104, 5), (104, 103, 5)]
+    moves += [(105, 107, 9), (106, 107, 9), (108, 108, 2)]
+    return [
+        (1000 + number, f"T{old}", "rename", date(2024, month, 6), None, f"T{new}")
+        for number, (old, new, month) in enumerate(moves)
+    ]
+
+
+def _calendar() -> list[tuple]:
+    days = [date(2023, 12, 20) + timedelta(offset) for offset in range(390)] * 2
+    return [(number, day, day.weekday() < 5 and day.day != 4) for number, day in enumerate(days)]
+
+
 def _ticks(rng: random.Random, bars: list[tuple]) -> list[tuple]:
     highs = {(day, ticker): high for day, ticker, _, high, *_ in bars}
     days = [date(2024, 3, 9), date(2024, 4, 18), date(2024, 8, 12), date(2024, 8, 13)]

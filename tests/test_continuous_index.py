@@ -3,8 +3,9 @@
 import pytest
 
 from equipoise.calendars import Calendar
+from equipoise.plans.history.jobs import security_prices
 from equipoise.plans.variants.jobs import continuous_index
-from equipoise.scope import Scope
+from equipoise.scope import IndexRules, Scope
 from tests.support import bar, day, rows_of, write_market
 
 SESSIONS = ["01-02", "01-03", "01-04", "01-05", "01-09", "01-10"]
@@ -29,8 +30,9 @@ def index(spark, tmp_path_factory):
     misprint[5] = 1000
     data_dir = write_market(
         folder / "data",
-        [*bars, tuple(misprint), bar("01-08", "SPLIT", 50)],
+        [*bars, tuple(misprint), bar("01-08", "SPLIT", 50), bar("01-07", "OFFER", 5)],
         {ticker: 100 for ticker in CLOSES if ticker != "NEW"},
+        exchange_calendar=[(1, day("01-08"), False)],
         corporate_actions=[
             (1, "OLD", "rename", day("01-04"), None, "NEW"),
             (2, "SPLIT", "split", day("01-03"), 2),
@@ -44,6 +46,11 @@ def index(spark, tmp_path_factory):
     )
     scope = Scope(Calendar.between("2024-01-02", "2024-01-10"))
     levels = continuous_index(spark, data_dir, out_dir=str(folder), scope=scope)
+    assert rows_of(spark.read.parquet(f"{folder}/closes_set_aside"), "ticker", "problem") == [
+        ("OFFER", "offer_price"),
+        ("SPLIT", "closed_day"),
+        ("TYPO", "outside_range"),
+    ]
     members, held = spark.read.parquet(f"{folder}/continuous_members"), {}
     for date, symbol in rows_of(members, "date", "symbol"):
         held.setdefault(date.day, set()).add(symbol)
@@ -69,7 +76,8 @@ def test_a_delisted_stock_leaves_and_a_misprint_counts_as_a_halt(index):
 
 
 def test_a_stray_holiday_bar_opens_no_session(index):
-    levels, _ = index
+    levels, held = index
+    assert not held.keys() & {6, 7, 8}
     assert [levels[closed].value for closed in (6, 7, 8)] == pytest.approx([110] * 3)
 
 
@@ -84,3 +92,67 @@ def test_a_whole_year_has_no_missing_date_and_no_jump(spark, sample_market):
     assert list(levels["date"]) == list(Scope().dates)
     assert levels["value"].pct_change().abs().max() < 0.05
     assert set(levels["members"]) == {0, 100}
+
+
+def test_only_a_sitting_member_is_held_through_a_long_halt_also_across_runs(spark, tmp_path):
+    first, second, *halt, last = days = Calendar.between("2024-01-01", "2024-01-24")
+    bars = [bar(on, ticker, 10) for on in days for ticker in "ABC"]
+    bars += [bar(first, "HALT", 10), bar(second, "HALT", 10), bar(last, "HALT", 1)]
+    # Many small stocks stop quoting. One would be large enough for the seat that C gives up.
+    bars += [bar(on, f"OUT{n}", 5) for on in (first, second) for n in range(9)]
+    bars += [bar(on, "TINY", 1) for on in days]
+    data_dir = write_market(
+        tmp_path / "data",
+        bars,
+        {ticker: 1 for _, ticker, *_ in bars},
+        listings=[("C", None, None, None, None, day("01-08"))],
+    )
+    for dates in (days.through(halt[9]), Calendar([last])):
+        scope = Scope(dates, IndexRules(top_n=4))
+        continuous_index(spark, data_dir, out_dir=str(tmp_path), scope=scope)
+
+    levels = continuous_index(spark, data_dir, out_dir=str(tmp_path), scope=scope.over(days))
+    assert len(halt) == 21
+    assert [row[1] for row in rows_of(levels)] == pytest.approx([100] * 23 + [77.5])
+    members = spark.read.parquet(f"{tmp_path}/continuous_members")
+    assert {symbol for (symbol,) in rows_of(members, "symbol")} == {"A", "B", "C", "HALT", "TINY"}
+
+
+@pytest.fixture
+def reused_symbol(spark, tmp_path):
+    """A became B years ago and another company is A now, while C becomes D on the fourth."""
+    days = Calendar.between("2024-01-02", "2024-01-05")
+    closes = {"A": [10, None, 10, 10], "B": [40] * 4, "E": [1] * 4}
+    closes |= {"C": [8, 8], "D": [None, None, 4, 4]}
+    return write_market(
+        tmp_path / "data",
+        [bar(on, t, close) for t in closes for on, close in zip(days, closes[t]) if close],
+        dict.fromkeys("ABCE", 1),
+        corporate_actions=[
+            (1, "A", "rename", day("06-01").replace(2015), None, "B"),
+            (2, "C", "rename", day("01-04"), None, "D"),
+            (3, "D", "split", day("01-04"), 2),
+        ],
+        listings=[("A", "Newer Inc.", None, None, day("06-01").replace(2020))],
+        exchange_calendar=[(number, on, True) for number, on in enumerate(days)],
+    )
+
+
+def test_a_reused_symbol_does_not_merge_two_companies(spark, reused_symbol):
+    scope = Scope(Calendar.between("2024-01-03", "2024-01-05"))
+    levels = continuous_index(spark, reused_symbol, scope=scope)
+    assert rows_of(levels, "value", "members") == [(100, 4)] * 3
+
+
+def test_a_price_history_follows_its_security(spark, reused_symbol, tmp_path):
+    prices = security_prices(spark, reused_symbol, end="2024-01-04", out_dir=str(tmp_path))
+    assert [row[:1] + row[2:] for row in rows_of(prices.where("security in ('A', 'D')"))] == [
+        ("A", "A", False, 10),
+        ("A", "A", True, 10),
+        ("A", "A", False, 10),
+        ("D", "C", False, 4),
+        ("D", "C", False, 4),
+        ("D", "D", False, 4),
+    ]
+    set_aside = spark.read.parquet(f"{tmp_path}/bars_set_aside")
+    assert rows_of(set_aside, "trade_date", "problem") == [(day("01-05"), "no_session")] * 4
