@@ -15,25 +15,30 @@ from equipoise.operators.market.actions import returns_with_actions, with_split_
 
 FACTOR_KEY = ["kind", "factor"]
 
-# Returns are clipped here, so that an unreported split does not pass for risk.
-_MAX_MOVE = 0.3
-
 
 def sized_returns(closes: DataFrame, actions: DataFrame, shares: DataFrame) -> DataFrame:
-    """Each clipped total return as ``move``, with the ``log_cap`` at the close it starts from.
+    """Each total return as ``move``, with the ``log_cap`` at the close it starts from.
 
-    ``shares`` has one count above zero per ticker, in today's shares.
+    ``shares`` has at most one count above zero per ticker, in today's shares. Without one, the
+    cap is null.
     """
     splits_since = F.col("split_factor") * F.col("factor")
     cap = F.col("previous_close") / splits_since * F.col("shares_outstanding")
-    move = F.greatest(F.lit(-_MAX_MOVE), F.least("total_return", F.lit(_MAX_MOVE)))
+    move = F.col("total_return").alias("move")
     return (
         with_split_factor(returns_with_actions(closes, actions), actions)
-        .join(shares, "ticker")
-        .select("ticker", "trade_date", move.alias("move"), F.log(cap).alias("log_cap"))
+        .join(shares, "ticker", "left")
+        .select("ticker", "trade_date", move, F.log(cap).alias("log_cap"))
     )
 
 
+def with_neutral_sizes(observations: DataFrame) -> DataFrame:
+    """Fill an unknown ``log_cap`` with that day's mean, which is a size exposure of zero."""
+    means = observations.groupBy("trade_date").agg(F.avg("log_cap").alias("usual"))
+    filled = observations.join(F.broadcast(means), "trade_date")
+    return filled.withColumn("log_cap", F.coalesce("log_cap", "usual", F.lit(0.0))).drop("usual")
+
+
 def daily_fits(observations: DataFrame) -> DataFrame:
     """Per date and sector: its means, and that date's slope, market return and size scale."""
     cells = observations.groupBy("trade_date", "sector").agg(

@@ -13,9 +13,9 @@ from equipoise.operators.common.frames import local_frame
 from equipoise.operators.stats.vectors import gram_matrix
 from equipoise.sources.scratch import materialize
 
-# Clusters are refined until at most this share of the stocks would still move.
+# Clusters are refined until at most this share of the stocks would still move. Every move
+# lowers the total distance, so that always comes about.
 _SETTLED = 0.01
-_MAX_REFINEMENTS = 50
 
 
 def principal_factors(vectors: DataFrame, dates: Calendar, factors: int) -> DataFrame:
@@ -43,10 +43,7 @@ def clustered(vectors: DataFrame, dates: Calendar, clusters: int, seed: int = 0)
         return local_frame(vectors.sparkSession, [], "ticker string, cluster int, distance double")
 
     centres, means = _with_means(vectors, _first_centres(vectors, directions, clusters, seed))
-    for _ in range(_MAX_REFINEMENTS):
-        would_move = (_nearest(centres) != _nearest(means)).cast("double")
-        if vectors.agg(F.avg(would_move)).first()[0] <= _SETTLED:
-            break
+    while _unsettled_share(vectors, centres, means) > _SETTLED:
         centres, means = _with_means(vectors, means)
 
     @F.pandas_udf("double")
@@ -95,6 +92,11 @@ def _with_means(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np
     return centres[occupied], np.array([means[cluster].toArray() for cluster in occupied])
 
 
+def _unsettled_share(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> float:
+    would_move = (_nearest(centres) != _nearest(means)).cast("double")
+    return vectors.agg(F.avg(would_move)).first()[0]
+
+
 def _nearest(centres: np.ndarray) -> Column:
     """The number of the centre that is nearest to a row's ``vector``."""
 

@@ -11,9 +11,8 @@ from equipoise.models.supervised import assembled
 
 FEATURES = ("last_volatility", "last_typical_move", "usual_volatility", "usual_typical_move")
 
-# Volatilities are modelled in logs, within these bounds, since a frozen quote's is zero.
-_FLOOR, _CEILING = 1e-3, 1.0
-_MIN_TRAINING_EXAMPLES = 30
+# Volatilities are modelled in logs, after adding this much, since a frozen quote's is zero.
+_EPSILON = 5e-4
 
 
 def monthly_examples(returns: DataFrame, min_returns: int = 10) -> DataFrame:
@@ -48,19 +47,21 @@ def monthly_examples(returns: DataFrame, min_returns: int = 10) -> DataFrame:
 
 
 def forecasts(examples: DataFrame, holdout_from: date) -> DataFrame:
-    """Fit a linear model in logs on earlier months, and add a ``forecast`` to the later ones.
+    """Fit a ridge regression in logs on earlier months, and add a ``forecast`` to the later ones.
 
-    With too little to learn from, the forecast is the stock's median volatility so far.
+    It predicts the departure from the stock's median volatility so far. The penalty fades with
+    the number of examples, and with none at all there is no departure.
     """
-    training = examples.where(F.col("month") < holdout_from).withColumn("label", _in_logs("actual"))
+    departure = _in_logs("actual") - F.col("usual_volatility")
+    training = examples.where(F.col("month") < holdout_from).withColumn("label", departure)
     held_out = examples.where(F.col("month") >= holdout_from)
-    if training.count() < _MIN_TRAINING_EXAMPLES:
-        predicted = held_out.withColumn("prediction", F.col("usual_volatility"))
-    else:
-        model = LinearRegression(regParam=1e-4, solver="normal").fit(assembled(training, FEATURES))
-        predicted = model.transform(assembled(held_out, FEATURES))
-    forecast = F.least(F.exp("prediction"), F.lit(_CEILING))
-    return predicted.select("ticker", "month", "actual", forecast.alias("forecast"))
+    predicted = F.col("usual_volatility")
+    if count := training.count():
+        ridge = LinearRegression(regParam=1 / count, solver="normal")
+        model = ridge.fit(assembled(training, FEATURES))
+        slopes = zip(FEATURES, model.coefficients.toArray().tolist())
+        predicted += sum((F.col(name) * slope for name, slope in slopes), model.intercept)
+    return held_out.select("ticker", "month", "actual", F.exp(predicted).alias("forecast"))
 
 
 def forecast_quality(predicted: DataFrame, examples: DataFrame, holdout_from: date) -> DataFrame:
@@ -75,4 +76,4 @@ def forecast_quality(predicted: DataFrame, examples: DataFrame, holdout_from: da
 
 
 def _in_logs(name: str) -> Column:
-    return F.log(F.least(F.greatest(name, F.lit(_FLOOR)), F.lit(_CEILING)))
+    return F.log(F.col(name) + _EPSILON)

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.calendars import DateArgument, parse_date
+from equipoise.functions.dates import date_literal
 from equipoise.models import bad_closes, membership, risk, structure, supervised, volatility
 from equipoise.models.tracking import tracking_weights
 from equipoise.operators.common.days import on_last_date
 from equipoise.operators.index.carry import on_calendar
 from equipoise.operators.index.members import index_returns, rows_of_members
 from equipoise.operators.index.panel import classified
-from equipoise.operators.market.cleaning import in_full_sessions, trusted_closes
+from equipoise.operators.market.cleaning import checked_closes, set_aside, sound
 from equipoise.operators.market.quality import gaps
 from equipoise.operators.market.shares import latest_lookups
 from equipoise.operators.stats import sketches, tickers
@@ -202,28 +203,40 @@ def tracking_portfolio(
         One row per chosen ``ticker``, with its ``weight`` and the portfolio's daily
         ``tracking_error`` over the history.
     """
-    market = Market(spark, data_dir, scope, keep_closes=True)
+    market = Market(spark, data_dir, scope)
     candidates, index = on_last_date(market.moves), index_returns(market.moves)
-    return tracking_weights(candidates, market.total_returns, index, max_stocks)
+    return tracking_weights(candidates, market.total_returns_of(candidates), index, max_stocks)
 
 
 def factor_risk_model(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    suspect_move: float = 0.3,
+    out_dir: str | None = None,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
     """Show where the index's risk comes from: the market, sectors, size or single stocks.
 
-    The model of :mod:`equipoise.models.risk` is fitted over all stocks, and written to
-    ``factor_returns`` and ``stock_risks``.
+    The model of :mod:`equipoise.models.risk` is fitted over all stocks' returns through the
+    scope's last date, and written to ``factor_returns`` and ``stock_risks``. Returns beyond
+    ``suspect_move`` count in full, and are listed in ``suspect_returns`` since an unreported split
+    looks the same. Closes that cannot be trusted are listed in ``closes_set_aside``.
 
     Returns:
         One row per ``kind`` and ``factor``, and one for stock-specific risk: the current members'
         ``exposure``, and that row's part of their annual variance and volatility.
     """
     market, outputs = Market(spark, data_dir, scope), Outputs(spark, out_dir)
-    closes, _ = in_full_sessions(trusted_closes(market.bars))
+    is_past = F.col("trade_date") <= date_literal(max(scope.dates, default=date.min))
+    closes, _ = checked_closes(market.bars.where(is_past), market.closed_days)
+    outputs.report("closes_set_aside", set_aside(closes))
     last_known_shares = latest_lookups(market.lookups.where(F.col("shares_outstanding") > 0))
-    observations = risk.sized_returns(closes, market.actions, last_known_shares)
-    observations = materialize(classified(observations, market.listings, "sector"), "observations")
+    returns = risk.sized_returns(sound(closes), market.actions, last_known_shares)
+    returns = materialize(classified(returns, market.listings, "sector"), "observations")
+    outputs.report("suspect_returns", returns.where(F.abs("move") > suspect_move).drop("log_cap"))
+
+    observations = risk.with_neutral_sizes(returns)
     fits = materialize(risk.daily_fits(observations), "fits")
     factors = outputs.write("factor_returns", risk.factor_returns(fits))
     stocks = outputs.write("stock_risks", risk.stock_risks(observations, fits))
@@ -246,8 +259,9 @@ def _classify(
     is_earlier = F.col(day) < parse_date(holdout_from)
     training, held_out = examples.where(is_earlier), examples.where(~is_earlier)
     scored = supervised.with_probability(training, held_out, features, label)
+    scored = materialize(scored.select(day, "ticker", label, "probability"), "scored")
     _report_quality(outputs, supervised.classification_quality(scored, label))
-    return scored.select(day, "ticker", label, "probability")
+    return scored
 
 
 def _report_quality(outputs: Outputs, quality: DataFrame) -> None:

@@ -7,12 +7,24 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from equipoise.calendars import Calendar
 from equipoise.functions.dates import clock_time
 from equipoise.models import bad_closes, risk, structure, supervised, volatility
 from equipoise.operators.stats.vectors import unit_vectors
 from equipoise.plans.estimates import jobs
 from equipoise.plans.market import Market
-from tests.support import assert_same_rows, day, frame, moment, return_matrix, rows_of, run_sql
+from equipoise.scope import Scope
+from tests.support import (
+    assert_same_rows,
+    bar,
+    day,
+    frame,
+    moment,
+    return_matrix,
+    rows_of,
+    run_sql,
+    write_market,
+)
 
 RETURNS = "ticker string, trade_date date, total_return double"
 NEXT_MEMBERSHIP_SQL = """
@@ -215,3 +227,31 @@ def test_the_market_carries_most_of_a_broad_index_risk(spark, sample_market):
     assert list(parts.loc[["market", "sector"], "exposure"]) == pytest.approx([1, 1])
     assert parts.at["market", "variance_share"] > 0.8
     assert 0 < parts.at["specific", "variance_share"] < 0.1
+
+
+def test_the_risk_model_takes_every_stock_and_return_up_to_its_date(spark, tmp_path):
+    closes = {"A": [10, 20, 1], "B": [10, 10, 99], "NOSHARES": [10, 10, 5]}
+    bars = [bar(f"01-0{n + 2}", t, close) for t in closes for n, close in enumerate(closes[t])]
+    data_dir = write_market(tmp_path / "data", bars, {"A": 1, "B": 2})
+    scope = Scope(Calendar([day("01-03")]))
+    jobs.factor_risk_model(spark, data_dir, out_dir=str(tmp_path), scope=scope)
+
+    stocks, factors, suspects = (
+        spark.read.parquet(f"{tmp_path}/{name}")
+        for name in ("stock_risks", "factor_returns", "suspect_returns")
+    )
+    sizes = dict(rows_of(stocks, "ticker", "size"))
+    assert sizes == pytest.approx({"A": -(1.5**0.5), "B": 1.5**0.5, "NOSHARES": 0})
+    market = rows_of(factors.where("kind = 'market'"), "trade_date", "factor_return")
+    assert market == [(day("01-03"), pytest.approx(1 / 3))]
+    assert rows_of(suspects, "ticker", "move") == [("A", 1)]
+
+
+@pytest.mark.parametrize(("training", "expected"), [(0, 2), (1, 4)])
+def test_volatility_is_learned_from_a_single_example_and_has_no_ceiling(spark, training, expected):
+    rows = [("A", day("01-01"), 2, 0, 0, 0, 0)] * training
+    rows.append(("A", day("02-01"), 0, 0, 0, np.log(2), 0))
+    features = ", ".join(f"{name} double" for name in volatility.FEATURES)
+    examples = frame(spark, rows, f"ticker string, month date, actual double, {features}")
+    [(forecast,)] = rows_of(volatility.forecasts(examples, day("02-01")), "forecast")
+    assert forecast == pytest.approx(expected, rel=1e-3)
