@@ -203,9 +203,10 @@ def tracking_portfolio(
         One row per chosen ``ticker``, with its ``weight`` and the portfolio's daily
         ``tracking_error`` over the history.
     """
-    market = Market(spark, data_dir, scope)
+    market = Market(spark, data_dir, scope, keep_closes=True)
     candidates, index = on_last_date(market.moves), index_returns(market.moves)
-    return tracking_weights(candidates, market.total_returns_of(candidates), index, max_stocks)
+    # The whole market decides which dates count, also those on which no candidate has a return.
+    return tracking_weights(candidates, market.total_returns, index, max_stocks)
 
 
 def factor_risk_model(
