@@ -8,7 +8,8 @@ WITH RECURSIVE sessions AS (
     WHERE kind = 'rename' AND ex_date IS NOT NULL AND new_ticker IS NOT NULL
     GROUP BY ticker, ex_date
 ), events AS (
-    SELECT ticker, ex_date, max(new_ticker) AS new_ticker
+    SELECT ticker, ex_date, max(new_ticker) AS new_ticker,
+           lag(ex_date, 1, DATE '-infinity') OVER (PARTITION BY ticker ORDER BY ex_date) AS since
     FROM (FROM renames UNION ALL SELECT new_ticker, ex_date, NULL FROM renames)
     GROUP BY ticker, ex_date
 ), closes AS (
@@ -22,7 +23,8 @@ WITH RECURSIVE sessions AS (
     FROM (SELECT ticker, date FROM closes UNION SELECT ticker, date FROM splits)
     UNION ALL
     SELECT t.ticker, t.date, if(e.ex_date IS NULL, t.security, e.new_ticker), e.ex_date
-    FROM traces t ASOF LEFT JOIN events e ON e.ticker = t.security AND t.reached < e.ex_date
+    FROM traces t
+    LEFT JOIN events e ON e.ticker = t.security AND t.reached >= since AND t.reached < e.ex_date
     WHERE t.reached IS NOT NULL AND t.security IS NOT NULL
 ), traced AS (
     SELECT ticker, date, security FROM traces WHERE reached IS NULL
