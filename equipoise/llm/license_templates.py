@@ -68,8 +68,10 @@ _GNU_NOTICE = """
 
 _GNU_LICENSES = {
     "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-1.0": ("General Public License", "1"),
     "GPL-2.0": ("General Public License", "2"),
     "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
     "LGPL-2.1": ("Lesser General Public License", "2.1"),
     "LGPL-3.0": ("Lesser General Public License", "3"),
 }
@@ -86,8 +88,12 @@ _TITLES = [
     ("BSD-2-Clause", "the BSD 2-Clause License"),
     ("BSD-3-Clause", "the BSD 3-Clause License"),
     ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    ("EPL-2.0", "the Eclipse Public License, Version 2.0"),
+    ("GFDL-1.2", "the GNU Free Documentation License, Version 1.2"),
+    ("GFDL-1.3", "the GNU Free Documentation License, Version 1.3"),
     ("ISC", "the ISC License"),
     ("MIT", "the MIT License"),
+    ("MPL-1.1", "the Mozilla Public License, Version 1.1"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
     *((name, f"the GNU {title}, version {v}") for name, (title, v) in _GNU_LICENSES.items()),
     *((f"CC-{code}-4.0", f"CC {code} 4.0") for code in _CREATIVE_COMMONS),
