@@ -43,8 +43,7 @@ def judge_urls(
     rows stay, columns named like the added ones are replaced, and empty tables are fine.
     """
     entries = materialize(_entries(rules, blocked_sites), "entries")
-    labels = F.size(F.split("host", r"\."))
-    shapes = entries.groupBy("kind", labels, F.length("path")).count().collect()
+    shapes = entries.groupBy("kind", _labels(), F.length("path")).count().collect()
     cascades = math.ceil(sum(shape["count"] for shape in shapes) / keys_per_cascade)
 
     fits, url = spare_name("fits", pages), F.coalesce(F.col("url").cast("string"), F.lit(""))
@@ -93,6 +92,9 @@ def _listed_candidates(
     def is_own(entry: Column) -> Column:
         return F.pmod(F.xxhash64(key(entry)), F.lit(cascades)) == number
 
+    def can_fit(shape: Column) -> Column:
+        return (shape.length <= F.length("path")) & (shape.labels <= _labels())
+
     def candidate(shape: Column) -> Column:
         host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape.labels)
         path = F.left("path", shape.length)
@@ -100,7 +102,8 @@ def _listed_candidates(
 
     known_shapes = F.array(*(F.struct(*map(F.lit, shape[:3])) for shape in shapes))
     known_shapes = known_shapes.cast("array<struct<kind: string, labels: int, length: int>>")
-    candidates = F.filter(F.transform(known_shapes, candidate).cast(_ENTRIES), is_own)
+    candidates = F.transform(F.filter(known_shapes, can_fit), candidate).cast(_ENTRIES)
+    candidates = F.filter(candidates, is_own)
     entry = F.struct("kind", "host", "path")
     cascade = BloomCascade.of(
         listed=entries.where(is_own(entry)).select(key(entry).alias("key")),
@@ -109,5 +112,9 @@ def _listed_candidates(
     return F.filter(candidates, lambda each: cascade.contains(key(each)))
 
 
+def _labels() -> Column:
+    return F.regexp_count("host", F.lit(r"\.")) + 1
+
+
 def _lower(host: Column) -> Column:
     return F.translate(host, _UPPER, _UPPER.lower())
