@@ -1,5 +1,6 @@
 """Running array code in Spark tasks, a bounded amount of text at a time."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, pairwise
 from typing import TypeVar
@@ -16,7 +17,7 @@ from equipoise.llm.tables import whole_text
 
 CHUNK_BYTES = 4 << 20
 
-_SUM_BLOCKS = 64
+_LEAST_BLOCK_CELLS = 256
 
 Built = TypeVar("Built")
 Columns = dict[str, Sequence]
@@ -90,17 +91,19 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """Add up the arrays of one fixed ``shape`` that ``compute`` makes of each partition's chunks.
 
-    The arrays travel in single precision and in blocks. Each block is summed as a stream by one
-    task, so only the total is collected, however many partitions there are.
+    The arrays travel in single precision and in a block for each shuffle partition, where it is
+    summed as a stream. So only the total is collected, however many partitions there are.
     """
     schema = "block int, cells binary"
     as_batch = batch_maker(schema)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(tasks, math.ceil(math.prod(shape) / _LEAST_BLOCK_CELLS))
 
     def scatter(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for first in parts:
             cells = compute(chain([first], parts)).astype(np.float32).ravel()
-            blocks = [block.tobytes() for block in np.array_split(cells, _SUM_BLOCKS)]
-            yield {"block": range(_SUM_BLOCKS), "cells": blocks}
+            blocks = [block.tobytes() for block in np.array_split(cells, tasks)]
+            yield {"block": range(tasks), "cells": blocks}
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
@@ -111,7 +114,6 @@ def sum_over_partitions(
         for block, total in totals.items():
             yield as_batch({"block": [block], "cells": [total.astype(np.float32).tobytes()]})
 
-    tasks = min(_SUM_BLOCKS, rows.sparkSession.sparkContext.defaultParallelism)
     blocks = map_chunks(rows, scatter, schema).repartitionById(tasks, F.col("block"))
     cells = b"".join(row.cells for row in sorted(blocks.mapInArrow(add, schema).collect()))
     return np.frombuffer(cells, np.float32).reshape(shape) if cells else np.zeros(shape, np.float32)
