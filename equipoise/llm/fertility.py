@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.llm.arrays import Words, coded, owners_of, pair_counts, run_sums, split_words
-from equipoise.llm.tables import document_key, language_of
+from equipoise.llm.tables import document_key, filtered_by_keys, language_of
 from equipoise.llm.tasks import Columns, annotate, once_per_worker
 from equipoise.llm.tokenizing import CachedEncoder, vocabulary_file
 from equipoise.operators.common.frames import spare_name
@@ -164,11 +164,10 @@ def drop_low_quality(
     docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES, bands: DataFrame | None = None
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with their columns as they are."""
-    key = spare_name("key", docs)
-    keyed = docs.withColumn(key, F.struct(document_key().alias("document"), language_of(docs)))
-    texts = keyed.select(key, "text", language_of(docs).alias("lang"))
-    rejected = judge_quality(texts, vocabularies, bands).where(~F.col("kept")).select(key)
-    return keyed.join(materialize(rejected.distinct(), "rejected"), key, "left_anti").drop(key)
+    key = document_key(language_of(docs))
+    texts = docs.select(key.alias("key"), "text", language_of(docs).alias("lang"))
+    rejected = judge_quality(texts, vocabularies, bands).where(~F.col("kept"))
+    return filtered_by_keys(docs, key, rejected.select("key"), keep=False)
 
 
 def _cohort(measured: DataFrame) -> Column:

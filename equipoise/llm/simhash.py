@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from equipoise.llm.tables import document_key
+from equipoise.llm.tables import document_key, filtered_by_keys
 from equipoise.llm.tasks import Columns, annotate, batch_maker
 from equipoise.operators.common.frames import spare_name
 from equipoise.operators.common.components import connected_components
@@ -74,12 +74,20 @@ def drop_near_duplicates(
     The smallest ``doc_id`` stays, and null counts as the largest. A hash of the text decides
     between equal ids, and of repeated rows one stays.
     """
-    key = spare_name("key", docs)
-    preference = F.struct(F.col("key.doc_id").isNull(), "key")
+    preference = F.struct(F.col("key.doc_id").isNull(), "key", "row")
     members = _members(docs, shingle_words, max_distance)
-    survivors = members.groupBy("component").agg(F.min(preference)["key"].alias(key))
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(survivors, key, "left_semi").drop(key)
+    firsts = members.groupBy("component").agg(F.min(preference).alias("first"))
+    surplus = salted_join(members, firsts, ["component"], "row").where("row != first.row")
+    is_repeat = (F.col("key") == F.col("first.key")).alias("is_repeat")
+    surplus = materialize(surplus.select("key", is_repeat), "surplus")
+    kept = filtered_by_keys(docs, document_key(), surplus.select("key"), keep=False)
+
+    # A survivor that shares its key with a surplus row has gone with it, and is fetched back.
+    repeated, key = surplus.where("is_repeat").select("key"), spare_name("key", docs)
+    if repeated.isEmpty():
+        return kept
+    copies = filtered_by_keys(docs, document_key(), repeated, keep=True)
+    return kept.union(copies.withColumn(key, document_key()).dropDuplicates([key]).drop(key))
 
 
 def fingerprint_components(

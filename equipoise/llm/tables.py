@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equipoise.operators.common.frames import spare_name
+from equipoise.sources.scratch import materialize
+
+MAX_BROADCAST_KEYS = 500_000
+
 CORPUS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -27,6 +32,20 @@ def language_of(docs: DataFrame) -> Column:
     return F.coalesce(stated, F.lit("")).alias("language")
 
 
-def document_key() -> Column:
-    """What a verdict is joined back on: it works even if ``doc_id`` is null or used twice."""
-    return F.struct("doc_id", F.xxhash64("text").alias("digest"))
+def document_key(*more: Column) -> Column:
+    """What a verdict on ``text`` and ``more`` is joined back on, even if ids are null or shared."""
+    return F.struct("doc_id", F.xxhash64("text", *more).alias("digest"))
+
+
+def filtered_by_keys(docs: DataFrame, key: Column, listed: DataFrame, keep: bool) -> DataFrame:
+    """Either ``keep`` only the rows whose ``key`` is in the one column of ``listed``, or drop them.
+
+    If a count shows the list to be short, it is broadcast and the texts stay where they are.
+    Otherwise they are shuffled once.
+    """
+    name = spare_name("key", docs)
+    listed = materialize(listed.toDF(name).distinct(), "keys")
+    if listed.count() <= MAX_BROADCAST_KEYS:
+        listed = F.broadcast(listed)
+    how = "left_semi" if keep else "left_anti"
+    return docs.withColumn(name, key).join(listed, name, how).drop(name)

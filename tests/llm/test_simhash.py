@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from equipoise.llm import queries, simhash
+from equipoise.llm import queries, simhash, tables
 from tests.llm.support import documents, odd_rows, prose, stored_rows, with_clashes
 from tests.support import frame, rows_of
 
@@ -72,7 +72,10 @@ def test_tiles_meet_once_and_only_if_their_population_counts_are_close(spark):
     assert met == [(1, 1), (1, 4), (4, 4), (4, 5), (5, 5), (30, 30)]
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_one_row_of_each_group_stays_whole(spark, monkeypatch, with_settings, max_broadcast_keys):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     text = prose(5, 4000)
     rows = [(3, text), (2, f"{text} edited"), (None, text.upper()), (None, prose(6))]
     docs = with_clashes(documents(spark, rows + [(7, prose(7))] * 3 + [(8, None), (9, "")]))
