@@ -7,6 +7,7 @@
   with its whole move when it trades again. A delisted one leaves at its last price.
 - The other seats are filled at each session's close, from the stocks that closed in that session
   and by what was known then, and are held through the next session.
+- A bar that was missing when its date was stored loses no move; that comes with the next close.
 """
 
 from itertools import pairwise
@@ -110,6 +111,17 @@ def security_caps(
     return usable(as_then_known(prices.drop("factor"), list_moves, counts.drop("factor")))
 
 
+def outside_stored_halts(bars: DataFrame, members: DataFrame) -> DataFrame:
+    """Hide the bars that have landed late for one session's ``members`` stored as halted.
+
+    The next close then brings the whole move, of which the stored levels have had none.
+    """
+    halts = members.where("halted").select("symbol", "quoted_on", "date")
+    in_halt = (F.col("trade_date") > F.col("quoted_on")) & (F.col("trade_date") <= F.col("date"))
+    is_late = (F.col("ticker") == F.col("symbol")) & in_halt
+    return bars.join(F.broadcast(halts), is_late, "left_anti")
+
+
 def reseated(members: DataFrame, quotes: DataFrame) -> DataFrame:
     """Stored members with their present names, and with the quotes that have come in since."""
     rested_on = quotes.withColumnRenamed("trade_date", "quoted_on")
@@ -159,7 +171,8 @@ def seats(
         .select(F.inline(scan(F.col("days"), F.lit(None).cast(days.schema), step)))
         .where(dates.covers("date"))
         .select("date", F.inline("seats"))
-        .select("date", "ticker", "symbol", "market_cap", "quoted_on")
+        .withColumn("halted", _is_later(F.col("next_quote"), F.col("date")))
+        .select("date", "ticker", "symbol", "market_cap", "quoted_on", "halted")
     )
 
 

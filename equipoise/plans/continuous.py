@@ -20,7 +20,9 @@ from equipoise.sources.dated_table import DatedTable
 from equipoise.sources.outputs import Outputs, concurrently
 from equipoise.sources.scratch import materialize, short_lived_scratch
 
-MEMBERS = "date date, ticker string, symbol string, market_cap double, quoted_on date"
+MEMBERS = (
+    "date date, ticker string, symbol string, market_cap double, quoted_on date, halted boolean"
+)
 LEVELS = "date date, value double, daily_return double, members bigint, halted_members bigint"
 
 
@@ -49,12 +51,11 @@ class ContinuousIndex:
 
     def _add(self, market: Market, dates: Calendar, latest: Row | None) -> None:
         spark, rules = market.spark, market.scope.rules
-        sitting, since = self._sitting_members(before=dates.first)
-        in_reach = F.col("trade_date").between(date_literal(since), date_literal(dates.last))
+        sitting, bars = self._carried_over(market.bars, dates)
         spans, (closes, sessions) = concurrently(
             spark,
             lambda: symbol_spans(market.landed("corporate_actions")),
-            lambda: checked_closes(market.bars.where(in_reach), market.closed_days),
+            lambda: checked_closes(bars, market.closed_days),
         )
         closes = materialize(continuous.listed_closes(closes, spans, market.listings), "closes")
         quotes = continuous.security_quotes(sound(closes))
@@ -83,9 +84,16 @@ class ContinuousIndex:
         levels = continuous.unbroken_levels(dates, members, returns, start, is_new=latest is None)
         self.levels.fill(dates, lambda _: levels)
 
-    def _sitting_members(self, before: date) -> tuple[DataFrame, date]:
-        """The members of the last stored session, and the oldest close that a seat rests on."""
-        earlier = self.members.read().where(F.col("date") < date_literal(before))
-        days = earlier.groupBy("date").agg(F.min("quoted_on"))
-        last_session, since = days.orderBy(F.desc("date")).first() or (before, date.min)
-        return earlier.where(F.col("date") == date_literal(last_session)), since
+    def _carried_over(self, bars: DataFrame, dates: Calendar) -> tuple[DataFrame, DataFrame]:
+        """The members of the last stored session, and the bars needed to go on from them."""
+        day, first = F.col("trade_date"), date_literal(dates.first)
+        bars = bars.where(day <= date_literal(dates.last))
+        earlier = self.members.read().where(F.col("date") < first)
+        latest = earlier.groupBy("date").agg(F.min("quoted_on")).orderBy(F.desc("date")).first()
+        if latest is None:
+            return earlier, bars
+        last_session, oldest_quote = map(date_literal, latest)
+        sitting = earlier.where(F.col("date") == last_session)
+        # The days after that session are stored as closed, whatever has landed for them since.
+        bars = bars.where(day.between(oldest_quote, last_session) | (day >= first))
+        return sitting, continuous.outside_stored_halts(bars, sitting)

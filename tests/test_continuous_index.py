@@ -118,6 +118,17 @@ def test_only_a_sitting_member_is_held_through_a_long_halt_also_across_runs(spar
     assert {symbol for (symbol,) in rows_of(members, "symbol")} == {"A", "B", "C", "HALT", "TINY"}
 
 
+def test_a_bar_that_lands_after_its_date_was_stored_loses_no_move(spark, tmp_path):
+    on_time = [bar("01-02", "A", 10), bar("01-02", "B", 10), bar("01-03", "B", 10)]
+    late = [bar("01-03", "A", 12), bar("01-04", "B", 14)]
+    following = [bar("01-05", "A", 12), bar("01-05", "B", 14)]
+    for end, bars in [("2024-01-04", on_time), ("2024-01-05", on_time + late + following)]:
+        data_dir = write_market(tmp_path / end, bars, {"A": 1, "B": 1})
+        scope = Scope(Calendar.between("2024-01-02", end))
+        levels = continuous_index(spark, data_dir, out_dir=str(tmp_path), scope=scope)
+    assert [row[1] for row in rows_of(levels)] == pytest.approx([100, 100, 100, 130])
+
+
 @pytest.fixture
 def reused_symbol(spark, tmp_path):
     """A became B years ago and another company is A now, while C becomes D on the fourth."""
