@@ -77,6 +77,7 @@ def drop_near_duplicates(
     preference = F.struct(F.col("key.doc_id").isNull(), "key", "row")
     members = _members(docs, shingle_words, max_distance)
     firsts = members.groupBy("component").agg(F.min(preference).alias("first"))
+    firsts = materialize(firsts, "survivors")
     surplus = salted_join(members, firsts, ["component"], "row").where("row != first.row")
     is_repeat = (F.col("key") == F.col("first.key")).alias("is_repeat")
     surplus = materialize(surplus.select("key", is_repeat), "surplus")
