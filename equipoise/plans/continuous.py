@@ -52,22 +52,12 @@ class ContinuousIndex:
     def _add(self, market: Market, dates: Calendar, latest: Row | None) -> None:
         spark, rules = market.spark, market.scope.rules
         sitting, bars = self._carried_over(market.bars, dates)
-        spans, (closes, sessions) = concurrently(
-            spark,
-            lambda: symbol_spans(market.landed("corporate_actions")),
-            lambda: checked_closes(bars, market.closed_days),
+        (spans, actions, list_moves, shares), (closes, sessions) = concurrently(
+            spark, lambda: _by_security(market), lambda: checked_closes(bars, market.closed_days)
         )
         closes = materialize(continuous.listed_closes(closes, spans, market.listings), "closes")
         quotes = continuous.security_quotes(sound(closes))
-        actions = continuous.security_actions(market.actions, spans)
-        counts = daily_shares(market.lookups.where(F.col("shares_outstanding") > 0))
-        list_moves = daily_list_moves(market.landed("universe_pages"))
-        caps = continuous.security_caps(
-            quotes,
-            continuous.security_list_moves(list_moves, spans),
-            continuous.security_shares(counts, spans),
-            actions,
-        )
+        caps = continuous.security_caps(quotes, list_moves, shares, actions)
         seats = continuous.seats(caps, continuous.reseated(sitting, quotes), sessions, dates, rules)
         self.levels.record(asdict(rules))
         left_out = set_aside(closes).where(dates.covers("trade_date"))
@@ -97,3 +87,15 @@ class ContinuousIndex:
         # The days after that session are stored as closed, whatever has landed for them since.
         bars = bars.where(day.between(oldest_quote, last_session) | (day >= first))
         return sitting, continuous.outside_stored_halts(bars, sitting)
+
+
+def _by_security(market: Market) -> tuple[DataFrame, ...]:
+    """The symbols' spans, and the actions, list moves and share counts of each security."""
+    spans = symbol_spans(market.landed("corporate_actions"))
+    counts = daily_shares(market.lookups.where(F.col("shares_outstanding") > 0))
+    return (
+        spans,
+        materialize(continuous.security_actions(market.actions, spans), "actions"),
+        continuous.security_list_moves(daily_list_moves(market.landed("universe_pages")), spans),
+        continuous.security_shares(counts, spans),
+    )
