@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equipoise.functions.numbers import is_positive
-from equipoise.operators.common.skew import salted_join
+from equipoise.operators.common.ranking import top_rows
+from equipoise.operators.common.skew import ROWS_PER_TASK, hot_keys, salted_join
 from equipoise.operators.index.carry import carried_forward, supplying_days
 from equipoise.operators.index.levels import chain_levels, daily_growth
 from equipoise.operators.index.members import largest_first, with_moves
@@ -35,23 +36,22 @@ def checked_specs(specs: DataFrame, defaults: IndexRules) -> DataFrame:
 
 
 def family_members(
-    specs: DataFrame, lists: DataFrame, quotes: DataFrame, scope: Scope
+    specs: DataFrame,
+    lists: DataFrame,
+    quotes: DataFrame,
+    scope: Scope,
+    tickers_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """``index_id``, ``date``, ``ticker``, ``rank`` and ``ratio`` for the sound ``specs``.
 
     A list is ranked once per trading day however many indices it carries, and only as deep as
-    its largest index goes. That window is bounded, because a list comes from a single page.
+    its largest index goes. One of over ``tickers_per_task`` tickers is ranked by several tasks.
     """
     quotes = materialize(with_previous_quote(quotes).drop("shares_outstanding"), "quotes")
     sound = specs.where(F.col("problem").isNull())
     depths = sound.groupBy("url").agg(F.max("top_n").alias("depth"))
     entries = lists.select("url", "ticker").join(depths, "url")
-    list_and_day = Window.partitionBy("url", "trade_date").orderBy(*largest_first())
-    leaders = (
-        salted_join(entries, usable(quotes), ["ticker"], "url", rows_per_task=_LISTS_PER_TASK)
-        .withColumn("rank", F.row_number().over(list_and_day))
-        .where(F.col("rank") <= F.col("depth"))
-    )
+    leaders = _leaders(entries, usable(quotes), tickers_per_task).where("rank <= depth")
     seats = salted_join(sound, leaders, ["url"], "index_id", rows_per_task=_SPECS_PER_TASK)
     has_started = F.col("start_date").isNull() | (F.col("date") >= F.col("start_date"))
     return (
@@ -77,3 +77,18 @@ def idle_specs(specs: DataFrame, lists: DataFrame, levels: DataFrame) -> DataFra
         .join(known_urls, "url", "left")
         .select("index_id", "index_name", "url", F.coalesce("problem", no_rows).alias("problem"))
     )
+
+
+def _leaders(entries: DataFrame, quotes: DataFrame, tickers_per_task: int) -> DataFrame:
+    """The quotes of each list and trading day with their ``rank``, at least ``depth`` of them."""
+    list_and_day = ["url", "trade_date"]
+    rank = F.row_number().over(Window.partitionBy(*list_and_day).orderBy(*largest_first()))
+    quoted = salted_join(entries, quotes, ["ticker"], "url", rows_per_task=_LISTS_PER_TASK)
+    long_lists = hot_keys(entries, ["url"], tickers_per_task)
+    if long_lists is None:
+        return quoted.withColumn("rank", rank)
+
+    deepest = entries.join(long_lists, "url").agg(F.max("depth")).first()[0]
+    short, long = (quoted.join(long_lists, "url", how) for how in ("left_anti", "left_semi"))
+    of_long_lists = top_rows(long, list_and_day, largest_first(), deepest)
+    return short.withColumn("rank", rank).unionByName(of_long_lists)

@@ -1,18 +1,29 @@
 """The log of run requests: which dates each asks for, and which request gets to store a date."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.functions.dates import iso_date
 from equipoise.operators.common.days import in_date_order
 
+_DAYS_PER_STRETCH = 1000
+
 
 def requested_days(requests: DataFrame) -> DataFrame:
-    """One row per request and ``date`` in its range. Invalid and backward ranges give none."""
+    """One row per request and ``date`` in its range. Invalid and backward ranges give none.
+
+    A range is dealt out to the tasks in stretches, since a mistyped year asks for millions of days.
+    """
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    offsets = F.sequence(F.lit(0), F.datediff("end", "start"), F.lit(_DAYS_PER_STRETCH))
+    first = F.date_add("start", F.col("offset"))
+    last = F.least("end", F.date_add(first, _DAYS_PER_STRETCH - 1))
     return (
         _with_range(requests)
         .where(F.col("start") <= F.col("end"))
-        .select("run_id", "submitted_at", F.explode(F.sequence("start", "end")).alias("date"))
+        .withColumn("offset", F.explode(offsets))
+        .repartition(tasks, "run_id", "offset")
+        .select("run_id", "submitted_at", F.explode(F.sequence(first, last)).alias("date"))
     )
 
 
@@ -46,10 +57,10 @@ def first_loads(supplied: DataFrame) -> DataFrame:
     date without one. ``out_of_order`` marks a date loaded before the day before it, which
     therefore could not chain from that day.
     """
-    so_far = Window.partitionBy("run_id").orderBy("date")
     loads = (
-        supplied.withColumn("failures", F.count_if(F.col("trade_date").isNull()).over(so_far))
-        .where(F.col("failures") == 0)
+        supplied.where(F.col("trade_date").isNotNull())
+        .join(exhausted_requests(supplied), "run_id", "left")
+        .where(F.col("stopped_on").isNull() | (F.col("date") < F.col("stopped_on")))
         .groupBy("date", "trade_date")
         .agg(F.min(F.struct("submitted_at", "run_id")).alias("turn"))
     )

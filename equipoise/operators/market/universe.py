@@ -13,6 +13,8 @@ HTTP_OK = 200
 PAGE_KEY = ["page_id", "fetched_at"]
 PAGE_LISTS = "page_id bigint, fetched_at timestamp_ntz, url string, tickers array<string>"
 
+_SLICES_PER_LIST = 16
+
 
 def price_source_spelling(symbol: Column) -> Column:
     """Lists write share classes as ``ABC.B``; the price source knows them as ``ABC-B``."""
@@ -84,16 +86,20 @@ def list_changes(pages: DataFrame) -> DataFrame:
 def daily_list_moves(pages: DataFrame) -> DataFrame:
     """Per ``ticker`` and ``date``, the net number of ``lists_joined`` by that day's last pages.
 
-    A running sum gives the number of lists that were known to hold the ticker on any day.
+    A running sum gives the number of lists that were known to hold the ticker on any day. Lists
+    are compared in slices by a hash of the ticker, so that no task gets a list's whole history.
     """
     dated = _usable(pages).withColumn("date", F.col("fetched_at").cast("date"))
     versions = _latest_pages(dated, "url", "date").select("url", "date", _tickers().alias("now"))
-    before = F.lag("now").over(Window.partitionBy("url").orderBy("date"))
+    own = F.filter("now", lambda ticker: F.pmod(F.hash(ticker), _SLICES_PER_LIST) == F.col("slice"))
+    before = F.lag("now").over(Window.partitionBy("url", "slice").orderBy("date"))
     moves = F.create_map(
         F.lit(1), F.array_except("now", "before"), F.lit(-1), F.array_except("before", "now")
     )
     return (
-        versions.withColumn("before", F.coalesce(before, F.array()))
+        versions.withColumn("slice", F.explode(F.lit(list(range(_SLICES_PER_LIST)))))
+        .withColumn("now", own)
+        .withColumn("before", F.coalesce(before, F.array()))
         .select("date", F.explode(moves).alias("move", "tickers"))
         .select("date", "move", F.explode("tickers").alias("ticker"))
         .groupBy("ticker", "date")
