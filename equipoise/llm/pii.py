@@ -5,8 +5,10 @@ words nearby raise or lower the score. Every pattern runs in time linear in the
 """
 
 import ipaddress
+import math
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,6 +31,8 @@ _DOUBTING_WORDS = frozenset(
 )
 # The check letters of Spanish identity numbers, by remainder.
 _DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
+# Bits per character that a generated key reaches and a placeholder does not.
+_MIN_KEY_ENTROPY = 2.8
 
 
 class Span(NamedTuple):
@@ -63,7 +67,7 @@ class Recognizer:
                 start, end = match.span()
                 before = text[max(0, start - _CHARS_BEFORE) : start]
                 after = text[end : end + _CHARS_AFTER]
-                words = set(re.findall(r"\w+", f"{before} {after}".lower()))
+                words = set(re.findall(r"[^\W_]+", f"{before} {after}".lower()))
                 score = self.score + _SUPPORT * (not words.isdisjoint(supporting))
                 score -= _DOUBT * (not words.isdisjoint(_DOUBTING_WORDS))
                 yield Span(self.kind, start, end, round(min(score, 1.0), 2))
@@ -120,6 +124,12 @@ def _is_nir(match: str) -> bool:
     return 97 - number % 97 == check
 
 
+def _is_generated_key(match: str) -> bool:
+    shares = [count / len(match) for count in Counter(match).values()]
+    entropy = -sum(share * math.log2(share) for share in shares)
+    return 0 < len(_digits(match)) < len(match) and entropy >= _MIN_KEY_ENTROPY
+
+
 _CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
 _PHONE_WORDS = "call cell fax handy mobile móvil phone portable tel telefon teléfono téléphone"
 _IP_WORDS = "address client host ip ipv4 ipv6 login"
@@ -191,6 +201,14 @@ CIRCUMSTANTIAL = (
         0.3,
         _PHONE_WORDS,
     ),
+    Recognizer(
+        "credential",
+        r"""(?:[=:] *+["']?|Bearer )\K[A-Za-z0-9][A-Za-z0-9_+/-]{19,}+(?:\.[\w-]++)*+={0,2}""",
+        "[0-9]",
+        _is_generated_key,
+        0.4,
+        "apikey auth authorization bearer clave clé key passwd password passwort secret token",
+    ),
 )
 
 

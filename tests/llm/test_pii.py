@@ -1,4 +1,4 @@
-"""Personal data. Every address and number here is made up or a published example."""
+"""Personal data. Every address, number and key here is made up or a published example."""
 
 import hashlib
 import re
@@ -13,6 +13,7 @@ from tests.llm.support import documents, odd_rows, stored_rows, with_clashes
 from tests.support import rows_of
 
 CARD = "4111 1111 1111 1111"
+KEYS = ["0123456789abcdef" * 2, "MadeUp0ForThis1Test2.only-3_x", "Made+Up0For/This1Test2=="]
 PIECES = [*"a_.@+- ()0129é\n", "255", "256", "1.2.3", "b.c", "x@y.z", "4111", "555-0100", CARD]
 
 
@@ -84,13 +85,26 @@ def test_an_ambiguous_number_needs_a_supporting_word_nearby(kind, word, number):
     assert found(number) == found(f"{word}{' far' * 20} {number}") == []
 
 
+@pytest.mark.parametrize("setting", ['api_key = "{}"', "PASSWORD={}", "Authorization: Bearer {}."])
+@pytest.mark.parametrize("key", KEYS)
+def test_a_generated_key_is_found_where_it_is_named_as_one(setting, key):
+    assert found(setting.format(key)) == [("credential", key)]
+    assert found(f"commit: {key}") == found(setting.format("x" * 30 + "1")) == []
+
+
+def test_a_supporting_word_counts_inside_the_name_of_a_field():
+    assert found("phone_number: (202) 555-0142") == [("local_phone", "(202) 555-0142")]
+
+
 def test_context_moves_the_score_both_ways():
     scores = [pii.scan(f"{word} {CARD}")[0].score for word in ("invoice", "and", "visa")]
     assert scores == [0.6, 0.8, 1.0]
     assert found("order 12345678Z") == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "0", "1 ", "1.", "a@", "+1", "1-", "AB12", "2001:"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "0", "1 ", "1.", "a@", "+1", "1-", "AB12", "2001:", "= ", "key=a1"]
+)
 def test_long_hostile_runs_take_linear_time(unit):
     started = time.process_time()
     pii.scan(unit * 60_000 + ".1.1.1 @ + :")
