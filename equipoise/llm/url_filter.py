@@ -18,6 +18,8 @@ KEYS_PER_CASCADE = 2_000_000
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _URL = r"://([^/?#]*)([^?#]*)"
+# What may surround the name of a site in a host: a login, and a final dot and a port.
+_AROUND_SITE = r"(?s)^.*@|\.?(:[0-9]*)?\z"
 _SITE = "site"
 _ENTRIES = "array<struct<size: int, kind: string, host: string, path: string>>"
 
@@ -33,7 +35,8 @@ def judge_urls(
     ``rules`` have an ``action`` (allow or block), a ``host`` and a ``path``. A rule fits its host
     and all subdomains if the URL's path starts with its own. The longest rule that fits decides,
     and of equally long ones a block. Without one, a URL is blocked if its host or a parent of it is
-    a ``host`` of ``blocked_sites``, and allowed otherwise. Hosts ignore the case of A-Z.
+    a ``host`` of ``blocked_sites``, and allowed otherwise. Hosts ignore the case of A-Z. Rules take
+    the host as it is written, but no login, port or final dot hides a blocked site.
 
     One cascade holds about ``keys_per_cascade`` entries at most, which bounds what tasks are sent.
     A longer list takes one more pass over the pages for each further cascade.
@@ -96,7 +99,9 @@ def _listed_candidates(
         return (shape.length <= F.length("path")) & (shape.labels <= _labels())
 
     def candidate(shape: Column) -> Column:
-        host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape.labels)
+        site = F.regexp_replace("host", _AROUND_SITE, "")
+        name = F.when(shape.kind == _SITE, site).otherwise(F.col("host"))
+        host = F.call_function("substring_index", name, F.lit("."), -shape.labels)
         path = F.left("path", shape.length)
         return F.struct(F.length(host) + F.length(path), shape.kind, host, path)
 

@@ -26,6 +26,9 @@ VERDICTS = {
     "http://a.net?next=http://example.org/es/": ("a.net", "", None, "allow"),
     "http://www.spam.com/en/": ("www.spam.com", "/en/", None, "block"),
     "http://www.spam.com/fr/": ("www.spam.com", "/fr/", "com/fr/", "allow"),
+    "http://spam.com:8080/": ("spam.com:8080", "/", None, "block"),
+    "http://a.net@spam.com./": ("a.net@spam.com.", "/", None, "block"),
+    "http://spam.com@a.net/": ("spam.com@a.net", "/", None, "allow"),
     "http://tie.net": ("tie.net", "", "tie.net", "block"),
 }
 
