@@ -18,5 +18,5 @@ SELECT page_id, u.host, u.path, r.host || r.path AS rule,
 FROM urls u
 LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
 LEFT JOIN sites s
-    ON ends_with('.' || regexp_replace(u.host, '(?s)^.*@|\.?(:[0-9]*)?$', '', 'g'), '.' || s.host)
+    ON ends_with('.' || regexp_replace(u.host, '(?s)^.*@|\.?(:[0-9]*)?\z', '', 'g'), '.' || s.host)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
