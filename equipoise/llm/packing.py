@@ -1,12 +1,12 @@
 """Packing related documents into the same training window, by BM25 retrieval.
 
-The idea is that of structured packing (Staniszewski et al., 2023). To keep the search linear in
-the corpus, documents are routed to shards of bounded size by the min-hash of their terms, which
-brings similar ones together, and every shard has an inverted index of its own. Term statistics
-are those of the whole corpus.
+The idea is that of structured packing (Staniszewski et al., 2023). Every text first queries the
+whole corpus for its best neighbour. Shards of bounded size are formed along those links and then
+packed side by side, each with an inverted index of its own. Term statistics are those of the whole
+corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,8 @@ from equipoise.llm.arrays import (
     split_words,
     spread,
 )
-from equipoise.llm.tables import whole_text
+from equipoise.llm.neighbours import best_neighbours, linked_places
+from equipoise.llm.tables import MAX_BROADCAST_KEYS, whole_text
 from equipoise.llm.tasks import (
     Columns,
     batch_maker,
@@ -35,6 +36,8 @@ from equipoise.llm.tasks import (
     sum_over_partitions,
 )
 from equipoise.llm.tokenizing import TextEncoder, vocabulary_file
+from equipoise.operators.common.skew import salted_join
+from equipoise.sources.scratch import materialize, scratch_folder, short_lived_scratch
 
 SHARD_BYTES = 4 << 20
 
@@ -60,6 +63,8 @@ def pack_by_retrieval(
     The document that opens a window is its seed. The unused documents of its shard follow in
     order of their BM25 score for the seed's terms until the window is full. The one that overflows
     is cut, and its rest seeds the next window, so only a shard's last window has room left.
+    A text shares its shard with its best neighbour in the corpus, unless the texts linked to them
+    reach over the shard's end.
 
     Returns per piece ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens``,
     ``sequence_id``, the ``offset`` there, the ``relevance`` that drew it in (null for a seed) and
@@ -71,32 +76,22 @@ def pack_by_retrieval(
     empty table gives no pieces.
     """
     spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
-    texts = docs.select("doc_id", whole_text(), draw.alias("draw"))
+    texts = docs.select("doc_id", whole_text())
     statistics = once_per_worker(spark, _Statistics, *_corpus_statistics(texts.select("text")))
     encoder = once_per_worker(spark, TextEncoder, vocabulary_file(tokenizer))
 
     def prepare(chunk: pa.RecordBatch) -> Columns:
-        corpus, terms = statistics(), _terms(chunk["text"])
         ids, id_bounds = encoder()(chunk["text"], end_id)
-        first, last = corpus.topic_bounds[terms.topics], corpus.topic_bounds[terms.topics + 1]
-        place = first + chunk["draw"].to_numpy() * (last - first)
-        damping = _K1 * (1 - _B + _B * terms.words / corpus.mean_words)
-        saturation = terms.counts * (_K1 + 1) / (terms.counts + damping[terms.owners])
-        impacts = corpus.idf[terms.hashes % _BUCKETS] * saturation
-        useful = impacts > 0
-        bounds = np.searchsorted(terms.owners[useful], np.arange(len(chunk) + 1))
         return {
-            "shard": (place // shard_bytes).astype(np.int64),
+            "shard": chunk["shard"],
             "doc_id": chunk["doc_id"],
             "doc_tokens": np.diff(id_bounds),
             "ids": as_binary(ids, id_bounds),
-            "terms": as_binary(terms.hashes[useful].astype(np.uint32), bounds),
-            "impacts": as_binary(impacts[useful].astype(np.float16), bounds),
+            **_postings(chunk["text"], statistics()),
         }
 
     prepared = map_chunks(
-        texts,
+        _with_shards(texts, statistics, shard_bytes),
         lambda parts: map(prepare, parts),
         f"shard bigint, doc_id {id_type}, doc_tokens bigint, ids binary, terms binary,"
         " impacts binary",
@@ -133,52 +128,92 @@ def padded_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) ->
 
 
 class _Terms(NamedTuple):
-    """The distinct terms of some texts, and per text its words, its load and its topic."""
+    """The distinct terms of some texts, and the number of words in each text."""
 
     owners: np.ndarray
     hashes: np.ndarray
     counts: np.ndarray
     words: np.ndarray
-    loads: np.ndarray
-    topics: np.ndarray
 
 
 class _Statistics(NamedTuple):
-    """Per bucket the inverse document frequency, and the load of all topics before it."""
+    """Per bucket the inverse document frequency, and the mean length of a text."""
 
     idf: np.ndarray
-    topic_bounds: np.ndarray
     mean_words: float
 
 
 def _terms(texts: pa.Array) -> _Terms:
-    """A term is a lower-cased word without the punctuation around it; a topic, the least bucket."""
+    """A term is a lower-cased word without the punctuation around it."""
     words = split_words(texts)
     bare = pc.ascii_trim(pc.utf8_lower(words.distinct), _PUNCTUATION).cast(pa.binary())
     hashed = np.fromiter(map(xxh32_intdigest, as_strings(bare)), np.int64)
     owners, hashes, counts = pair_counts(words.owners, hashed[words.codes])
-    topics = np.full(len(texts), _BUCKETS - 1)
-    np.minimum.at(topics, owners, hashes % _BUCKETS)
-    loads = pc.binary_length(texts).to_numpy() + float(_ROW_BYTES)
-    return _Terms(owners, hashes, counts, words.lengths, loads, topics)
+    return _Terms(owners, hashes, counts, words.lengths)
 
 
 def _corpus_statistics(texts: DataFrame) -> _Statistics:
     def count(parts: Iterator[pa.RecordBatch]) -> np.ndarray:
-        holders, loads, totals = np.zeros(_BUCKETS), np.zeros(_BUCKETS), np.zeros(2)
+        holders, totals = np.zeros(_BUCKETS), np.zeros(2)
         for chunk in parts:
             terms = _terms(chunk["text"])
             np.add.at(holders, terms.hashes % _BUCKETS, 1.0)
-            np.add.at(loads, terms.topics, terms.loads)
             totals += len(chunk), terms.words.sum()
-        return np.concatenate([holders, loads, totals])
+        return np.concatenate([holders, totals])
 
-    summed = sum_over_partitions(texts, count, (2 * _BUCKETS + 2,))
-    holders, loads, (documents, words) = np.split(summed, [_BUCKETS, 2 * _BUCKETS])
+    summed = sum_over_partitions(texts, count, (_BUCKETS + 2,))
+    holders, (documents, words) = np.split(summed, [_BUCKETS])
     # The Robertson-Sparck Jones weight, under which a term of half the corpus counts for nothing.
     idf = np.log(np.maximum((documents - holders + 0.5) / (holders + 0.5), 1))
-    topic_bounds = np.cumulative_sum(loads, dtype=np.float64, include_initial=True)
-    return _Statistics(idf, topic_bounds, float(max(words, 1) / max(documents, 1)))
+    return _Statistics(idf, float(max(words, 1) / max(documents, 1)))
+
+
+def _postings(texts: pa.Array, corpus: _Statistics) -> Columns:
+    """Each text's ``terms`` that count for anything, and their BM25 ``impacts`` on it."""
+    terms = _terms(texts)
+    damping = _K1 * (1 - _B + _B * terms.words / corpus.mean_words)
+    saturation = terms.counts * (_K1 + 1) / (terms.counts + damping[terms.owners])
+    impacts = corpus.idf[terms.hashes % _BUCKETS] * saturation
+    useful = impacts > 0
+    bounds = np.searchsorted(terms.owners[useful], np.arange(len(texts) + 1))
+    return {
+        "terms": as_binary(terms.hashes[useful].astype(np.uint32), bounds),
+        "impacts": as_binary(impacts[useful].astype(np.float16), bounds),
+    }
+
+
+def _with_shards(
+    texts: DataFrame, statistics: Callable[[], _Statistics], shard_bytes: int
+) -> DataFrame:
+    """Add the ``shard``: a stretch of the line in which texts follow their best neighbours."""
+    size = F.octet_length("text").cast("bigint") + _ROW_BYTES
+    texts = texts.withColumns({"node": F.xxhash64("text"), "size": size})
+    if (texts.agg(F.sum("size")).first()[0] or 0) <= shard_bytes:
+        return texts.select("doc_id", "text", F.lit(0).cast("bigint").alias("shard"))
+
+    def index(chunk: pa.RecordBatch) -> Columns:
+        postings = _postings(chunk["text"], statistics())
+        return {"node": chunk["node"], "size": chunk["size"], **postings}
+
+    schema = "node bigint, size bigint, terms binary, impacts binary"
+    indexed = map_chunks(texts.drop("doc_id"), lambda parts: map(index, parts), schema)
+    # Copies of a text are one node, which is searched for once and takes the room of them all.
+    nodes = indexed.groupBy("node").agg(
+        F.sum("size").alias("load"), F.min(F.struct("terms", "impacts")).alias("postings")
+    )
+    folder = scratch_folder(texts.sparkSession, "places")
+    with short_lived_scratch():
+        nodes = materialize(nodes.select("node", "load", "postings.*"), "postings")
+        links = best_neighbours(nodes).join(nodes.select("node", "load"), "node")
+        linked_places(links).write.parquet(folder, mode="append")
+    places = texts.sparkSession.read.parquet(folder)
+    if places.count() <= MAX_BROADCAST_KEYS:
+        placed = texts.join(F.broadcast(places), "node")
+    else:
+        placed = salted_join(texts, places, ["node"], "doc_id")
+    among_copies = F.pmod(F.xxhash64("doc_id"), F.col("load") - F.col("size") + 1)
+    shard = F.floor((F.col("place") + among_copies) / shard_bytes)
+    return placed.select("doc_id", "text", shard.alias("shard"))
 
 
 def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:

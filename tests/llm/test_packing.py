@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from equipoise.llm import queries
+from equipoise.llm import packing, queries
 from equipoise.llm.packing import pack_by_retrieval, padded_sequences
 from equipoise.llm.queries import PACKING_TOKENS
 from equipoise.llm.tokenizing import vocabulary_file
@@ -97,6 +97,20 @@ def test_each_seed_draws_in_its_best_unused_neighbours(spark):
     assert not unused
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_best_neighbours_meet_however_many_shards_there_are(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(packing, "MAX_BROADCAST_KEYS", broadcast_keys, raising=False)
+
+    def text(n: int) -> str:
+        return " ".join([f"pair{n % 150}", *(f"own{n}x{at}" for at in range(30))])
+
+    docs = documents(spark, [(n, text(n)) for n in range(300)]).coalesce(2)
+    pieces = pack_by_retrieval(docs, **PACKING_TOKENS, shard_bytes=12_000).collect()
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert len(set(shards.values())) >= 10
+    assert sum(shards[n] == shards[n + 150] for n in range(150)) >= 0.9 * 150
+
+
 def test_ties_go_by_id_and_only_the_last_window_is_padded(spark):
     docs = documents(spark, [(None, ""), (3, None), (2, "")]).coalesce(1)
     windows = padded_sequences(pack_by_retrieval(docs, **PACKING_TOKENS, window=2), 2, pad_id=9)
