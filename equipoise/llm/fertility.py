@@ -131,8 +131,8 @@ def judge_quality(
 ) -> DataFrame:
     """Each row without its text, with :func:`measure_texts`, ``outliers`` and the verdict ``kept``.
 
-    ``outliers`` names the measures that lie outside their bands under every vocabulary, so that
-    the blind spot of one rejects nothing. A document is kept if it has none and passes the base
+    ``outliers`` names the measures that lie outside their bands under any vocabulary, so that
+    the blind spot of one clears nothing. A document is kept if it has none and passes the base
     rules. Without ``bands``, they are fitted on ``docs``; a cohort that has none passes.
 
     Null and empty texts fail the base rules. Documents without a ``lang`` are judged by script. A
@@ -147,7 +147,7 @@ def judge_quality(
 
     def is_outlier(name: str) -> Column:
         inside = F.zip_with(name, F.col(limits)[name], lambda x, b: x.between(b.low, b.high))
-        return F.forall(inside, lambda fits: ~fits)
+        return F.exists(inside, lambda fits: ~fits)
 
     outliers = F.array_compact(F.array(*(F.when(is_outlier(n), n) for n in _LEAST_DEVIATION)))
     in_cohorts = measured.withColumn(cohort, _cohort(measured))

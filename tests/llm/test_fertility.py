@@ -43,6 +43,8 @@ def test_a_corpus_keeps_its_good_documents_and_loses_most_bad_ones(spark, sample
     good = [judged[key].kept for key, quality in labels if quality and not judged[key].base_failed]
     bad = [judged[key].kept for key, quality in labels if not quality]
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.5 * len(bad)
+    subtle = [judged[key] for key, quality in labels if not quality and not judged[key].base_failed]
+    assert sum(row.kept for row in subtle) < 0.5 * len(subtle)
     assert not any(row.kept and row.base_failed for row in judged.values())
 
 
