@@ -2,7 +2,8 @@
 
 Tokens are the words of a text with A-Z lower-cased, followed by one end token. Exact counts of
 all of them stay in a table. The most frequent get a leaf of the model in ``maxent``, which has a
-fixed size and is broadcast. The others share one leaf and divide its probability by their counts.
+bounded size and is broadcast. The others share one leaf and divide its probability by their counts.
+As the history of later words, every word stands for itself.
 """
 
 import math
@@ -15,9 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from equipoise.llm import maxent
-from equipoise.llm.arrays import Words, bounds_of, owners_of, pair_counts, split_words
+from equipoise.llm.arrays import Words, as_strings, bounds_of, owners_of, pair_counts, split_words
 from equipoise.llm.tables import language_of, whole_text
 from equipoise.llm.tasks import Columns, annotate, map_chunks, sum_over_partitions
 from equipoise.operators.common.frames import spare_name
@@ -68,7 +70,7 @@ class LanguageModel:
             frequent, masses, priors, weights = shared.value
             tokens = _tokens(chunk)
             leaves, owners, lengths = _leaves(tokens, frequent), tokens.owners, tokens.lengths
-            features = maxent.history_features(leaves, lengths)
+            features = _histories(tokens, leaves)
             logs = maxent.log_probabilities(weights, priors, features, leaves) / math.log(10)
             log_masses, is_rare = np.log10(masses[leaves]), leaves == maxent.RARE
             n_rare = np.bincount(owners[is_rare], minlength=len(lengths))
@@ -104,14 +106,18 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, hash_bits: int = 13, waves: int = 2, vocabulary_size: int = maxent.RARE
+    docs: DataFrame,
+    hash_bits: int | None = None,
+    waves: int = 2,
+    vocabulary_size: int = maxent.RARE,
 ) -> LanguageModel:
     """Learn from every token of ``docs`` once, by gradient descent with parameter mixing.
 
     The partitions are dealt into ``waves``. Each task of a wave starts from the current weights
     and descends on its own partition. The changes are then averaged, each row of weights by how
-    often a task used it (McDonald, Hall and Mann, 2010). Each of ``hash_bits`` doubles the weights,
-    which take 6 MB by default. They depend a little on the partitioning; the counts do not.
+    often a task used it (McDonald, Hall and Mann, 2010). Each of ``hash_bits`` doubles the weights.
+    By default they grow with the counted tokens, from 6 MB to at most ``maxent.MAX_WEIGHT_BYTES``.
+    They depend a little on the partitioning; the counts do not.
 
     The ``vocabulary_size`` most frequent tokens, ties going by spelling, are put into classes by
     frequency and by the ``lang`` in which they are most common, if there is such a column. A null
@@ -122,6 +128,8 @@ def train_language_model(
         raise ValueError(f"vocabulary_size must be from 1 to {maxent.RARE}")
     counts = materialize(_token_counts(docs), "counts")
     tokens, types = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    if hash_bits is None:
+        hash_bits = maxent.hash_bits_for(tokens)
     top = counts.orderBy(F.desc("count"), "token").limit(vocabulary_size).toArrow()
     top = top.sort_by([("language", "ascending"), ("count", "descending"), ("token", "ascending")])
 
@@ -177,7 +185,7 @@ def _mixed_changes(texts: DataFrame, model: LanguageModel) -> np.ndarray:
         for chunk in parts:
             tokens = _tokens(chunk)
             leaves = _leaves(tokens, frequent)
-            features = maxent.history_features(leaves, tokens.lengths)
+            features = _histories(tokens, leaves)
             maxent.descend(weights, visits, priors, features, leaves)
         return np.column_stack([(weights - start) * visits[:, None], visits])
 
@@ -194,6 +202,16 @@ def _tokens(chunk: pa.RecordBatch) -> Words:
     return Words(distinct, codes, owners_of(words.lengths + 1), words.lengths + 1)
 
 
+def _histories(tokens: Words, leaves: np.ndarray) -> np.ndarray:
+    """The features of each token's history, in which a word without a leaf goes by its hash."""
+    rare = np.flatnonzero(np.bincount(tokens.codes[leaves == maxent.RARE]))
+    spellings = as_strings(tokens.distinct.take(rare).cast(pa.binary()))
+    hashes = np.zeros(len(tokens.distinct), np.int64)
+    hashes[rare] = np.fromiter(map(xxh32_intdigest, spellings), np.int64)
+    words = np.where(leaves == maxent.RARE, hashes[tokens.codes], leaves)
+    return maxent.history_features(leaves, tokens.lengths, words)
+
+
 def _leaves(tokens: Words, frequent: pa.Array) -> np.ndarray:
     leaves = pc.index_in(tokens.distinct, value_set=frequent).fill_null(maxent.RARE)
     return leaves.to_numpy().astype(np.int64)[tokens.codes]

@@ -29,6 +29,17 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # A row's first steps are as cautious as if it had been visited this often already.
 _PRIOR_VISITS = 100
 
+# The weights are broadcast, and every training task sends back changes of the same size.
+MAX_WEIGHT_BYTES = 32 << 20
+_TOKENS_PER_ROW = 64
+_LEAST_HASH_BITS = 13
+
+
+def hash_bits_for(tokens: int, max_bytes: int = MAX_WEIGHT_BYTES) -> int:
+    """The bits that give each table a row for every 64 tokens, as far as ``max_bytes`` allows."""
+    wanted = max((tokens // _TOKENS_PER_ROW).bit_length(), _LEAST_HASH_BITS)
+    return min(wanted, (max_bytes // zero_weights(0).nbytes).bit_length() - 1)
+
 
 def zero_weights(hash_bits: int) -> np.ndarray:
     """Untrained weights: a table of ``2 ** hash_bits`` rows for each level and kind of feature.
@@ -52,16 +63,23 @@ def class_priors(leaf_masses: np.ndarray) -> list[np.ndarray]:
     return priors
 
 
-def history_features(leaves: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def history_features(
+    leaves: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None
+) -> np.ndarray:
     """Hashes of what precedes each token within its text, one row per kind of feature.
 
     They are the top-level classes of the last three words (class 4-gram), the last word (bigram),
-    the word before it (skip), and both together (trigram).
+    the word before it (skip), and both together (trigram). ``words`` are 32-bit numbers that tell
+    apart the tokens that share a leaf; without them, a token is known by its leaf.
     """
     places = np.arange(len(leaves)) - np.repeat(bounds_of(lengths)[:-1], lengths)
-    one, two, three = (np.where(places >= n, np.roll(leaves, n), _BEFORE_TEXT) for n in (1, 2, 3))
-    classes = one // _TOP_CLASS_SIZE << 16 | two // _TOP_CLASS_SIZE << 8 | three // _TOP_CLASS_SIZE
-    hashes = np.stack([classes, one, two, two << 24 | one]).astype(np.uint64) * _GOLDEN
+
+    def earlier(values: np.ndarray, by: int) -> np.ndarray:
+        return np.where(places >= by, np.roll(values, by), _BEFORE_TEXT).astype(np.uint64)
+
+    first, second, third = (earlier(leaves, by) // _TOP_CLASS_SIZE for by in (1, 2, 3))
+    one, two = (earlier(leaves if words is None else words, by) for by in (1, 2))
+    hashes = np.stack([first << 16 | second << 8 | third, one, two, two << 32 | one]) * _GOLDEN
     return ((hashes ^ hashes >> 32) * _GOLDEN >> 32).astype(np.uint32)
 
 

@@ -81,6 +81,23 @@ def test_partitions_learn_together_and_across_a_skipped_word(spark):
     assert scores[0] > scores[1] + 0.5 and scores[2] > scores[3] + 0.5
 
 
+def test_words_without_a_leaf_predict_what_follows_them(spark):
+    texts = ["x a " * 100 + "a " * 10, "y b " * 100 + "b " * 10] * 40
+    training = documents(spark, list(enumerate(texts))).coalesce(1)
+    model = train_language_model(training, vocabulary_size=2)
+    assert model.frequent.to_pylist() == ["a", "b"]
+    scored = model.score(documents(spark, list(enumerate(["x a", "y a", "y b", "x b"]))))
+    scores = dict(rows_of(scored, "doc_id", "score"))
+    assert scores[0] > scores[1] + 0.2 and scores[2] > scores[3] + 0.2
+
+
+def test_the_weights_grow_with_the_corpus_within_their_bound(spark):
+    training = documents(spark, [(n, "a b c " * 2000) for n in range(100)]).coalesce(1)
+    assert len(train_language_model(training).weights) > len(maxent.zero_weights(13))
+    largest = maxent.zero_weights(maxent.hash_bits_for(10**12))
+    assert maxent.MAX_WEIGHT_BYTES / 2 < largest.nbytes <= maxent.MAX_WEIGHT_BYTES
+
+
 def test_odd_rows_and_words_without_a_leaf_get_their_exact_counts(spark):
     training, rows = odd_rows(), [*odd_rows(), (20, "never seen")]
     model = train_language_model(documents(spark, training).coalesce(2), 10, vocabulary_size=20)
