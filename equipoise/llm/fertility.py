@@ -40,8 +40,15 @@ BAND_WIDTH = 5.0
 
 # Each measure with the least deviation that its band assumes, however alike the documents are.
 _LEAST_DEVIATION = {"chars_per_token": 0.04, "fallback_share": 0.02, "token_entropy": 0.1}
-# A band fitted on this many documents is twice as wide as one fitted on very many.
+# The measures whose typical value does not depend on a text's length.
+_POOLED = ("chars_per_token", "fallback_share")
+# A fit on this many documents is twice as wide as one on very many, and weighs as much as its pool.
 _FEW_DOCUMENTS = 10
+# The languages of a script are taken to scatter by at least this many least deviations.
+_LANGUAGE_SCATTER = 5
+# The script in the cohort of texts without a letter.
+_NO_LETTERS = ""
+_LENGTH_CLASSES = 32
 
 _CACHE_BYTES = 24 << 20
 _SYMBOLS = "[#*$%&|<>]"
@@ -52,7 +59,7 @@ _STRETCH = 512
 
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
-    " n_repeat_words bigint, script string, chars_per_token array<double>,"
+    " n_repeat_words bigint, script string, has_letters boolean, chars_per_token array<double>,"
     " fallback_share array<double>, token_entropy array<double>"
 )
 
@@ -64,7 +71,7 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -
     - ``n_dup_lines``, the lines with a word that equal an earlier line;
     - ``n_repeat_words``, the words in runs of three that the text has more than once;
     - ``base_failed``: too few words to judge, or over half of them repeated;
-    - ``script``, that of most characters, counting each word by its first letter;
+    - ``script``, that of most characters, counting each word by its first letter, and ``has_letters``;
     - with one value per vocabulary: ``chars_per_token``, the ``fallback_share`` of tokens that
       are raw bytes, and the ``token_entropy`` in bits.
 
@@ -79,6 +86,7 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -
         words = split_words(chunk["text"])
         chars = pc.utf8_length(words.distinct).to_numpy()
         word_chars = words.total(chars)
+        scripts = script_of(words.distinct).flatten().to_numpy()
         by_vocabulary = np.array([_fertility(words, word_chars, each) for each in loaded])
         return {
             "n_words": words.lengths,
@@ -86,7 +94,8 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -
             "n_symbols": words.total(pc.count_substring_regex(words.distinct, _SYMBOLS).to_numpy()),
             "n_dup_lines": _repeated_lines(chunk["text"]),
             "n_repeat_words": _repeated_words(words),
-            "script": _main_scripts(words, chars, script_of(words.distinct).flatten().to_numpy()),
+            "script": _main_scripts(words, chars, scripts),
+            "has_letters": words.total(scripts < len(SCRIPTS)) > 0,
             **dict(zip(_LEAST_DEVIATION, by_vocabulary.transpose(1, 2, 0).tolist())),
         }
 
@@ -102,28 +111,89 @@ def fit_bands(measured: DataFrame, vocabularies: int, width: float = BAND_WIDTH)
     have less entropy. A band reaches ``width`` deviations to both sides of the median, with the
     deviation taken from the quartiles so that junk does not widen it. All documents that pass the
     base rules count, but copies only once. Store the bands to judge later batches alike.
+
+    The fewer texts a cohort has, the more its bands of ``chars_per_token`` and ``fallback_share``
+    are those of its language and script at all lengths, which in turn lean on the whole script's.
+    Texts without letters get the bands of their language's main script, or else of the corpus's.
+    Entropy grows with length, so its band is the cohort's own and is wider for few texts.
     """
     cells = [(name, at) for name in _LEAST_DEVIATION for at in range(vocabularies)]
-    # Rounding bounds the distinct values that an exact percentile has to hold.
-    quartiles = [
-        F.percentile(F.round(F.col(name)[at], 3), [0.25, 0.5, 0.75]).alias(f"{name}_{at}")
-        for name, at in cells
-    ]
+    pooled = [f"{name}_{at}" for name, at in cells if name in _POOLED]
     sound = measured.where(~F.col("base_failed"))
     distinct = sound.select(_cohort(measured).alias("cohort"), "n_words", *_LEAST_DEVIATION)
-    cohorts = distinct.distinct().groupBy("cohort").agg(F.count("*").alias("texts"), *quartiles)
+    distinct = distinct.distinct().select("cohort.*", "n_words", *_LEAST_DEVIATION)
+    keys = ["script", "language", "length_class"]
+
+    def fit(name: str, at: int) -> Column:
+        # Rounding bounds the distinct values that an exact percentile has to hold.
+        quartiles = F.percentile(F.round(F.col(name)[at], 3), [0.25, 0.5, 0.75])
+        texts, least = F.count("*"), F.lit(_LEAST_DEVIATION[name])
+        deviation = F.greatest((quartiles[2] - quartiles[0]) / 1.349, least)
+        deviation *= 1 + _FEW_DOCUMENTS / texts
+        if name in _POOLED:
+            scatter = F.when(F.col("language").isNull(), _LANGUAGE_SCATTER).otherwise(1)
+            # Among four texts or fewer, a single outlier moves a quartile and would excuse itself.
+            deviation = F.greatest(F.when(texts > 4, deviation), scatter * least)
+        return F.struct(quartiles[1].alias("median"), deviation.alias("deviation"))
+
+    def shrunk(own: Column, pool: Column, scatter: Column | int = 1) -> Column:
+        texts = F.coalesce(own.texts, F.lit(0))
+        trust, fits = texts / (texts + _FEW_DOCUMENTS), []
+        for cell in pooled:
+            fitted, centre = F.coalesce(own[cell], pool[cell]), pool[cell].median
+            median = centre + trust * (fitted.median - centre)
+            # Among few texts junk does reach the quartiles; a geometric mean keeps it in check.
+            deviation = fitted.deviation**trust * (scatter * pool[cell].deviation) ** (1 - trust)
+            fits.append(F.struct(median.alias("median"), deviation.alias("deviation")).alias(cell))
+        return F.struct(texts.alias("texts"), own.log_words.alias("log_words"), *fits)
+
+    own, pool = F.col("own"), F.col("pool")
+    size = [F.count("*").alias("texts"), F.median(F.round(F.log2("n_words"), 1)).alias("log_words")]
+    fitted = F.struct(*size, *(fit(name, at).alias(f"{name}_{at}") for name, at in cells))
+    fits = materialize(distinct.rollup(*keys).agg(fitted.alias("own")), "fits")
+    lettered = fits.where((F.col("script") != _NO_LETTERS) & F.col("length_class").isNull())
+    scripts = lettered.where(F.col("language").isNull()).select("script", own.alias("pool"))
+    pools = (
+        lettered.where(F.col("language").isNotNull())
+        .join(scripts, "script")
+        .select("script", "language", shrunk(own, pool).alias("pool"))
+    )
+    pools = materialize(pools, "pools")
+    main = F.max_by("pool", F.struct("pool.texts", "script", "language"))
+    letterless = (
+        fits.select("language")
+        .dropna()
+        .distinct()
+        .join(pools.groupBy("language").agg(main.alias("own")), "language", "left")
+        .crossJoin(pools.agg(main.alias("pool")))
+        .select(F.lit(_NO_LETTERS).alias("script"), "language", F.coalesce(own, pool).alias("pool"))
+    )
+    length_class = F.explode(F.sequence(F.lit(0), F.lit(_LENGTH_CLASSES - 1)))
+    # A text a quarter as long as the pool's scatters twice as much.
+    scatter = F.greatest(F.pow(2, (pool.log_words - F.col("length_class") - 0.5) / 2), F.lit(1))
+    cohorts = (
+        pools.unionByName(letterless)
+        .withColumn("length_class", length_class)
+        .join(fits, keys, "left")
+        .withColumns({"trusted": F.when(F.col("script") != _NO_LETTERS, own), "scatter": scatter})
+    )
+    leaning = shrunk(F.col("trusted"), pool, F.col("scatter"))
+    cohorts = materialize(cohorts.withColumn("pool", leaning), "cohorts")
 
     def band(name: str, at: int) -> Column:
-        lower, median, upper = (F.col(f"{name}_{at}")[quartile] for quartile in range(3))
-        deviation = F.greatest((upper - lower) / 1.349, F.lit(_LEAST_DEVIATION[name]))
-        reach = width * deviation * (1 + _FEW_DOCUMENTS / F.col("texts"))
+        cell = f"{name}_{at}"
+        chosen = own[cell]
+        if name in _POOLED:
+            chosen = F.when(pool[cell].median.isNotNull(), pool[cell]).otherwise(chosen)
+        median, reach = chosen.median, width * chosen.deviation
         return F.struct((median - reach).alias("low"), (median + reach).alias("high"))
 
     bands = [
         F.array(*(band(name, at) for at in range(vocabularies))).alias(name)
         for name in _LEAST_DEVIATION
     ]
-    return cohorts.select("cohort", F.struct(*bands).alias("bands"))
+    cohort = F.struct("language", "script", "length_class")
+    return cohorts.select(cohort.alias("cohort"), F.struct(*bands).alias("bands"))
 
 
 def judge_quality(
@@ -172,7 +242,8 @@ def drop_low_quality(
 
 def _cohort(measured: DataFrame) -> Column:
     length_class = F.floor(F.log2(F.col("n_words") + 1)).cast("int").alias("length_class")
-    return F.struct(language_of(measured), "script", length_class)
+    script = F.when(F.col("has_letters"), F.col("script")).otherwise(_NO_LETTERS).alias("script")
+    return F.struct(language_of(measured), script, length_class)
 
 
 class _Vocabulary(NamedTuple):

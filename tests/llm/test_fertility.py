@@ -81,6 +81,23 @@ def test_junk_falls_outside_the_bands_of_its_own_script_only(spark):
     assert all(row.source in row.outliers for row in judged if row.source)
 
 
+def test_thin_and_letterless_cohorts_are_judged_by_their_language_or_script(spark):
+    # The encoded data and the number dumps are made up for the test.
+    rng = random.Random(0)
+
+    def encoded(words: int) -> str:
+        return " ".join(base64.b64encode(rng.randbytes(6)).decode() for _ in range(words))
+
+    good = [(prose(n, 100), "en") for n in range(60)]
+    good += [(prose(60, 5000), "en"), (prose(61, 100), "xx"), (in_cyrillic(prose(62, 100)), "yy")]
+    dumps = [" ".join(str(rng.randrange(10**6)) for _ in range(100)) for _ in range(30)]
+    bad = [(encoded(5000), "en"), (encoded(9000), "en"), (encoded(100), "xx"), (dumps[0], "zz")]
+    bad += [(dump, "en") for dump in dumps]
+    docs = documents(spark, [(n, *row) for n, row in enumerate(good + bad)])
+    judged = fertility.judge_quality(docs.coalesce(2)).collect()
+    assert sorted(row.doc_id for row in judged if row.kept) == list(range(len(good)))
+
+
 def test_stored_bands_judge_later_documents_by_their_language(spark):
     history = documents(spark, [(n, prose(n, 100), "en") for n in range(40)]).coalesce(1)
     bands = fertility.fit_bands(fertility.measure_texts(history), vocabularies=2)
