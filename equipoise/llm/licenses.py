@@ -1,5 +1,6 @@
 """Finding the licence of every file in a tree, from its own notice or its nearest licence file."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,10 @@ from equipoise.sources.scratch import materialize
 MIN_SIMILARITY = 0.7
 UNRECOGNISED = "NOASSERTION"
 
-_CUE = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|warrant|public domain|cc0"
+_CUE = (
+    r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|warrant|public domain|cc0"
+    r"|cc[ -]by|creative commons|released under"
+)
 # An empty line, or one with nothing but the marks of a comment.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;%!-]*+\n"
 _TERM = r"\p{L}[\p{L}0-9]*+|[0-9]++(?:\.[0-9]++)?"
@@ -47,7 +51,7 @@ def scan_licenses(
     scanned = files.drop(*_OUTCOME).withColumns(
         {
             row: F.monotonically_increasing_id(),
-            notice: _notice(F.col("text").cast("string")),
+            notice: _notice(F.col("text").cast("string"), _cue_of(templates)),
             # No directory's key is empty, so files without a path meet no licence file.
             folder: F.coalesce(_folder_key(parents), F.lit("")),
         }
@@ -92,7 +96,7 @@ def match_notices(
     a term, and a term that none has weighs as much as the rarest.
     """
     idf, postings, rarest = _template_index(notices, templates)
-    lines = F.filter(F.split("notice", "\n"), lambda line: line.rlike(_CUE))
+    lines = F.filter(F.split("notice", "\n"), lambda line: line.rlike(_cue_of(templates)))
     cuts = F.array_distinct(F.concat(F.array("notice"), F.split("notice", "\n\n"), lines))
     passages = notices.select("digest", F.posexplode(cuts).alias("passage", "text"))
 
@@ -154,8 +158,15 @@ def _best(rows: DataFrame, keys: list[str], ranking: Column) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min(ranking).alias("best")).select(*keys, "best.*")
 
 
-def _notice(text: Column) -> Column:
-    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), lambda each: each.rlike(_CUE))
+def _cue_of(templates: Sequence[tuple[str, str]]) -> str:
+    """The pattern of licence wording: the usual cues, and the words of templates without one."""
+    uncued = (text for _, text in templates if not re.search(_CUE, text))
+    words = sorted({word for text in uncued for word in re.findall(r"\w+", text)})
+    return "|".join([_CUE, *(f"(?u:{word})" for word in words)])
+
+
+def _notice(text: Column, cue: str) -> Column:
+    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), lambda each: each.rlike(cue))
     return F.coalesce(F.array_join(paragraphs, "\n\n"), F.lit(""))
 
 

@@ -86,5 +86,22 @@ def test_every_template_is_told_from_all_others(spark):
     assert rows_of(found, "digest", "license") == sorted((key, key.split()[0]) for key, _ in rows)
 
 
+def test_every_template_is_found_in_a_source_file_and_in_a_licence_file(spark):
+    rows = [
+        (f"{at}/{file}", " ".join(text.split()), name)
+        for at, (name, text) in enumerate(TEMPLATES)
+        for file in ("LICENSE", "notes.txt")
+    ]
+    scanned = scan_licenses(frame(spark, rows, f"{FILES}, name string"))
+    expected = sorted((path, name, "own") for path, _, name in rows)
+    assert rows_of(scanned, "path", "license", "origin") == expected
+
+
+def test_a_template_of_the_caller_needs_none_of_the_usual_words(spark):
+    files = frame(spark, [("a.txt", "Some notes\nFor internal use only.")], FILES)
+    scanned = scan_licenses(files, [("Internal", "Internal use only"), ("MIT", "the MIT License")])
+    assert rows_of(scanned, "license", "origin") == [("Internal", "own")]
+
+
 def test_an_empty_table_has_no_licences(spark):
     assert scan_licenses(frame(spark, [], FILES)).isEmpty()
