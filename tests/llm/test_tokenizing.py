@@ -36,6 +36,14 @@ def test_cutting_texts_changes_no_id(encoders, texts):
     assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
 
 
+def test_blanks_that_end_a_text_are_not_cut_for_the_next_text(encoders):
+    encoder, tokenizer = encoders
+    texts = ["", "\n\n", ".", "a  ", "", "b\n\n", "c"]
+    ids, bounds = encoder(pa.array(texts), 7)
+    found = [ids[start : end - 1].tolist() for start, end in zip(bounds, bounds[1:])]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_every_alphabetic_letter_keeps_its_ids(encoders):
     encoder, tokenizer = encoders
     text = " ".join(f"{c}{c}x{c}\n{c}" for c in map(chr, range(0x600)) if c.isalpha())
