@@ -3,7 +3,7 @@
 import numpy as np
 
 from equipoise.llm.neighbours import best_neighbours, linked_places
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, stage_widths
 
 
 def test_every_text_finds_the_neighbour_that_brute_force_finds(spark):
@@ -22,6 +22,16 @@ def test_every_text_finds_the_neighbour_that_brute_force_finds(spark):
     assert sorted(found.collect()) == expected
 
 
+def test_the_search_takes_a_few_tasks_per_block_and_not_one_per_pair(spark, with_settings):
+    with_settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    rows = [(n, np.uint32(n // 2).tobytes(), np.float16(1).tobytes()) for n in range(24)]
+    texts = frame(spark, rows, "node bigint, terms binary, impacts binary")
+    with stage_widths(spark) as widths:
+        found = rows_of(best_neighbours(texts, block_texts=2))
+    assert found == [(n, n ^ 1) for n in range(24)]
+    assert max(widths) <= 4 * 12
+
+
 def test_trees_are_lined_up_whole_with_their_light_branches_first(spark):
     neighbours = {1: 2, 2: 3, 3: 1, 4: 1, 5: 2, 6: 5, 7: 7, 8: 9, 9: 8}
     rows = [(*link, 10) for link in neighbours.items()]

@@ -1,5 +1,8 @@
 """Building small inputs and comparing results."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, time
 from pathlib import Path
 
@@ -85,6 +88,22 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after this block, holds the number of tasks of each stage run in it."""
+    context, group, widths = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield widths
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    widths += [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL over the landed tables in DuckDB; it may name definitions as ``$name``."""
     with duckdb.connect() as database:
