@@ -1,10 +1,11 @@
 """The few numeric routines that run inside Python tasks, each on a block of bounded size."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Ship this module with each task, so that executors do not need the package installed.
@@ -16,6 +17,9 @@ _CONSTANT_TOLERANCE = 1e-13
 # Set memberships are multiplied this many items at a time, to bound a task's memory.
 _ITEMS_AT_ONCE = 4096
 
+# Rows are laid out as matrices of at most this many cells, however large a batch is.
+_CELLS_AT_ONCE = 1 << 17
+
 # Takes two blocks of tickers; gives a matrix of accepted pairs and named matrices of measures.
 Comparison = Callable[[pd.DataFrame, pd.DataFrame], tuple[np.ndarray, dict[str, np.ndarray]]]
 
@@ -100,6 +104,14 @@ def pairwise_moments(left: pd.DataFrame, right: pd.DataFrame) -> dict[str, np.nd
         }
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """All rows, in slices that each make a small matrix of ``width`` columns."""
+    rows = max(_CELLS_AT_ONCE // max(width, 1), 1)
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def on_calendar(block: pd.DataFrame, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sparse series as a matrix with one column per day, and the mask of its filled cells."""
     values, filled = np.zeros((2, len(block), len(calendar)))

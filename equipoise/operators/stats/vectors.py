@@ -3,12 +3,12 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.calendars import Calendar
-from equipoise.operators.common.kernels import on_calendar
+from equipoise.operators.common.kernels import in_slices, on_calendar
 from equipoise.sources.scratch import materialize
 
 
@@ -35,19 +35,21 @@ def unit_vectors(
     dates = Calendar.of(days.select(F.date_from_unix_date("day").alias("date")))
     calendar = np.array(list(dates), dtype="datetime64[D]").astype(np.int64)
 
-    def scale(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks:
-            matrix, _ = on_calendar(block, calendar)
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_slices(batches, len(calendar)):
+            matrix, _ = on_calendar(block.to_pandas(use_threads=False), calendar)
             usable = np.ptp(matrix, axis=1) > 0 if centred else matrix.any(axis=1)
             if usable.any():
                 matrix = matrix[usable]
                 if centred:
                     matrix -= matrix.mean(axis=1, keepdims=True)
                 matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-                yield pd.DataFrame({"ticker": block["ticker"][usable], "vector": list(matrix)})
+                bounds = np.arange(len(matrix) + 1, dtype=np.int32) * len(calendar)
+                vector = pa.ListArray.from_arrays(bounds, matrix.ravel())
+                yield pa.record_batch({"ticker": block["ticker"].filter(usable), "vector": vector})
 
     seasoned = series.where(F.size("days") >= min_returns)
-    vectors = seasoned.mapInPandas(scale, "ticker string, vector array<double>")
+    vectors = seasoned.mapInArrow(scale, "ticker string, vector array<double>")
     return materialize(vectors, "vectors"), dates
 
 
@@ -58,14 +60,14 @@ def gram_matrix(rows: DataFrame, width: int) -> np.ndarray:
     numbers are collected, however many rows there are.
     """
 
-    def partial_sum(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
-        for block in blocks:
-            matrix = np.stack(block["vector"].to_list())
+        for block in in_slices(batches, width):
+            matrix = np.asarray(block["vector"].flatten()).reshape(len(block), width)
             total += matrix.T @ matrix
-        yield pd.DataFrame({"cell": np.arange(total.size), "sum": total.ravel()})
+        yield pa.record_batch({"cell": np.arange(total.size), "sum": total.ravel()})
 
-    parts = rows.select("vector").mapInPandas(partial_sum, "cell bigint, sum double")
+    parts = rows.select("vector").mapInArrow(partial_sum, "cell bigint, sum double")
     cells = parts.groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow()
     gram = np.zeros(width * width)
     gram[cells["cell"].to_numpy()] = cells["sum"].to_numpy()

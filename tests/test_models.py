@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from equipoise.calendars import Calendar
 from equipoise.functions.dates import clock_time
 from equipoise.models import bad_closes, risk, structure, supervised, volatility
-from equipoise.operators.stats.vectors import unit_vectors
+from equipoise.operators.common.kernels import on_calendar
+from equipoise.operators.stats.vectors import gram_matrix, unit_vectors
 from equipoise.plans.estimates import jobs
 from equipoise.plans.market import Market
 from equipoise.scope import Scope
@@ -255,3 +256,21 @@ def test_volatility_is_learned_from_a_single_example_and_has_no_ceiling(spark, t
     examples = frame(spark, rows, f"ticker string, month date, actual double, {features}")
     [(forecast,)] = rows_of(volatility.forecasts(examples, day("02-01")), "forecast")
     assert forecast == pytest.approx(expected, rel=1e-3)
+
+
+def test_many_tickers_in_one_task_become_vectors_a_few_at_a_time(spark, monkeypatch):
+    def on_small_calendar(block, calendar):
+        if len(block) > 1000:
+            raise MemoryError(f"{len(block)} tickers at once")
+        return on_calendar(block, calendar)
+
+    monkeypatch.setattr("equipoise.operators.stats.vectors.on_calendar", on_small_calendar)
+    returns = spark.range(0, 1200 * 250, 1, 1).selectExpr(
+        "string(id div 250) AS ticker",
+        "date_add(date'2024-01-01', int(id % 250)) AS trade_date",
+        "double(id % 7 - 3) AS total_return",
+    )
+    vectors, dates = unit_vectors(returns, 60)
+    matrix = (np.arange(1200 * 250) % 7 - 3.0).reshape(1200, 250)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    np.testing.assert_allclose(gram_matrix(vectors, len(dates)), matrix.T @ matrix, atol=1e-9)
