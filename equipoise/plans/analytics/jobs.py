@@ -159,7 +159,8 @@ def market_breadth(spark: SparkSession, data_dir: str, *, lookback_bars: int = 2
         One row per ``trade_date``: ``advancers``, ``decliners`` and ``unchanged``, and the
         ``new_highs`` and ``new_lows`` against each stock's last ``lookback_bars`` closes.
     """
-    return cross_section.breadth(positive(Market(spark, data_dir).closes), lookback_bars)
+    market = Market(spark, data_dir)
+    return cross_section.breadth(market.by_ticker(positive(market.closes)), lookback_bars)
 
 
 def market_cap_rollup(

@@ -230,7 +230,7 @@ def factor_risk_model(
     """
     market, outputs = Market(spark, data_dir, scope), Outputs(spark, out_dir)
     is_past = F.col("trade_date") <= date_literal(max(scope.dates, default=date.min))
-    closes, _ = checked_closes(market.bars.where(is_past), market.closed_days)
+    closes, _ = checked_closes(market.keyed_bars.where(is_past), market.closed_days)
     outputs.report("closes_set_aside", set_aside(closes))
     last_known_shares = latest_lookups(market.lookups.where(F.col("shares_outstanding") > 0))
     returns = risk.sized_returns(sound(closes), market.actions, last_known_shares)

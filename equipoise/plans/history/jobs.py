@@ -66,7 +66,7 @@ def adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
         splits, ``adjusted_close`` and ``adjusted_volume``.
     """
     market = Market(spark, data_dir)
-    return actions.in_todays_shares(market.bars, market.actions)
+    return actions.in_todays_shares(market.keyed_bars, market.actions)
 
 
 def symbol_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         One row per ``ticker`` and ``month``, with the four prices, the ``volume`` and the number
         of daily ``bars``.
     """
-    return roll_up_months(Market(spark, data_dir).bars)
+    return roll_up_months(Market(spark, data_dir).keyed_bars)
 
 
 def security_prices(
