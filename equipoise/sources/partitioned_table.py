@@ -19,13 +19,19 @@ class PartitionedTable:
 
     Partition columns must hold periods or bucket numbers, so that a batch touches a bounded
     number of partitions. A merge reads and rewrites those and no others.
+
+    Rows are shuffled by partition to be written as few files, unless the table's writers bring
+    them ``grouped``, each task with those of only a few partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, *partition_by: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, *partition_by: str, grouped: bool = False
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.grouped = grouped
         self.columns = StructType.fromDDL(schema).names
 
     def stored_partitions(self) -> set[str]:
@@ -79,5 +85,6 @@ class PartitionedTable:
         ]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        clustered = rows.select(*self.columns).hint("rebalance", *self.partition_by)
+        rows = rows.select(*self.columns)
+        clustered = rows if self.grouped else rows.hint("rebalance", *self.partition_by)
         return clustered.write.partitionBy(*self.partition_by)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.calendars import Calendar
-from equipoise.operators.market.bars import latest_bars, without_nan
+from equipoise.operators.common.skew import tasks_for
+from equipoise.operators.market.bars import BAR_KEY, latest_bars, without_nan
 from equipoise.sources.files import read_note, write_note
 from equipoise.sources.partitioned_table import PartitionedTable
 from equipoise.sources.schemas import LANDED
@@ -17,7 +18,7 @@ class CurrentBars(StreamJob):
 
     A batch writes only its own bars, as a delta that :meth:`bars` lays over the table. Every
     ``merge_every`` batches the deltas are merged into their dates, and their slots are used again.
-    A delta that is read again after its merge changes nothing.
+    Until then a merged delta is passed over, though reading it again would change nothing.
     """
 
     source = "price_bars"
@@ -25,26 +26,44 @@ class CurrentBars(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, merge_every: int = 30):
         schema = LANDED[self.source]
-        self.table = PartitionedTable(spark, f"{folder}/current_bars", schema, "trade_date")
-        self.deltas = PartitionedTable(spark, f"{folder}/bar_deltas", f"{schema}, slot int", "slot")
+        filed = f"{schema}, batch_id bigint, slot int"
+        self.table = PartitionedTable(
+            spark, f"{folder}/current_bars", schema, "trade_date", grouped=True
+        )
+        self.deltas = PartitionedTable(spark, f"{folder}/bar_deltas", filed, "slot", grouped=True)
         self.merge_every = merge_every
+        self._progress = f"{self.deltas.path}/_progress.json"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return without_nan(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark, progress = self.table.spark, f"{self.deltas.path}/_progress.json"
-        slot = batch_id - read_note(spark, progress).get("first_unmerged_batch", 0)
+        slot = batch_id - self._first_unmerged_batch()
         if slot < 0:
             return
-        self.deltas.overwrite_partitions(latest_bars(batch).withColumn("slot", F.lit(slot)))
+        filing = {"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(slot)}
+        self.deltas.overwrite_partitions(latest_bars(batch).withColumns(filing))
         if slot + 1 >= self.merge_every:
-            upsert(self.deltas.read().drop("slot"), batch_id, self.table, latest_bars)
-            write_note(spark, progress, {"first_unmerged_batch": batch_id + 1})
+            upsert(self._unmerged(), batch_id, self.table, _latest_in_date_ranges)
+            write_note(self.table.spark, self._progress, {"first_unmerged_batch": batch_id + 1})
 
     def bars(self) -> DataFrame:
-        """The latest fetch of every bar. Only the dates that have a delta are shuffled."""
-        merged, deltas = self.table.read(), self.deltas.read().drop("slot")
+        """The latest fetch of every bar. Only the dates with an unmerged delta are shuffled."""
+        deltas, merged = self._unmerged(), self.table.read()
         has_delta = Calendar.of(deltas, "trade_date").covers("trade_date")
         revised = latest_bars(merged.where(has_delta).unionByName(deltas))
         return merged.where(~has_delta).unionByName(revised)
+
+    def _first_unmerged_batch(self) -> int:
+        return read_note(self.table.spark, self._progress).get("first_unmerged_batch", 0)
+
+    def _unmerged(self) -> DataFrame:
+        """The deltas since the last merge, and any that were stored without their batch."""
+        is_pending = F.isnull("batch_id") | (F.col("batch_id") >= self._first_unmerged_batch())
+        return self.deltas.read().where(is_pending).drop("batch_id", "slot")
+
+
+def _latest_in_date_ranges(bars: DataFrame) -> DataFrame:
+    """One shuffle both brings a bar's fetches together and groups the result by date."""
+    tasks = tasks_for(bars.sparkSession, bars.count())
+    return latest_bars(bars.repartitionByRange(tasks, *BAR_KEY))

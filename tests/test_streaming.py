@@ -97,6 +97,24 @@ def test_the_latest_fetch_of_a_bar_wins_whenever_it_arrives(spark, tmp_path, fee
     assert files_under(tmp_path / "current_bars") == merged
 
 
+def test_merged_deltas_are_not_merged_again(spark, tmp_path):
+    job = CurrentBars(spark, str(tmp_path), merge_every=2)
+    apply_batch(job, spark, 0, [bar("03-01", "A", 10)])
+    apply_batch(job, spark, 1, [bar("03-04", "A", 20)])
+    merged = files_under(tmp_path / "current_bars")
+
+    resumed = CurrentBars(spark, str(tmp_path), merge_every=1)
+    apply_batch(resumed, spark, 2, [bar("03-05", "A", 30)])
+    assert merged < files_under(tmp_path / "current_bars")
+    assert rows_of(resumed.bars(), "close") == [(10,), (20,), (30,)]
+
+
+def test_a_delta_that_names_no_batch_still_counts(spark, tmp_path):
+    delta = frame(spark, [bar("03-01", "A", 10)], "price_bars")
+    delta.write.parquet(str(tmp_path / "bar_deltas" / "slot=0"))
+    assert rows_of(CurrentBars(spark, str(tmp_path)).bars(), "close") == [(10,)]
+
+
 def test_a_stop_while_a_partition_is_being_replaced_loses_nothing(spark, tmp_path):
     def remove_partition_and_die(rows):
         shutil.rmtree(tmp_path / "current_bars" / "trade_date=2024-03-01")
