@@ -19,6 +19,7 @@ from equipoise.calendars import Calendar
 from equipoise.functions.arrays import let, scan
 from equipoise.operators.common.days import in_date_order
 from equipoise.operators.common.frames import local_frame, stacked
+from equipoise.operators.common.skew import dealt
 from equipoise.operators.index.members import largest
 from equipoise.operators.index.panel import as_then_known, usable
 from equipoise.operators.market.actions import with_split_factor
@@ -28,8 +29,10 @@ from equipoise.scope import IndexRules
 _SEAT = ("ticker", "symbol", "company", "market_cap", "quoted_on", "next_quote", "delisted_on")
 
 
-def listed_closes(closes: DataFrame, spans: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add to checked closes their ``security``, its ``company`` and its ``delisted_on``.
+def listed_closes(
+    closes: DataFrame, spans: DataFrame, listings: DataFrame, size: int = 0
+) -> DataFrame:
+    """Add to about ``size`` checked closes their ``security``, ``company`` and ``delisted_on``.
 
     A close from outside the life of its listing gets a ``problem``, and so does the larger of two
     symbols of a security on one day. Share classes belong to one company if they have both its
@@ -46,7 +49,7 @@ def listed_closes(closes: DataFrame, spans: DataFrame, listings: DataFrame) -> D
         "delisted_on": F.coalesce("delisted_on", "symbol_lost_on"),
     }
     return (
-        _traced(closes, spans, "trade_date")
+        dealt(_traced(closes, spans, "trade_date"), size, "security")
         .join(listings.withColumnRenamed("ticker", "security"), "security", "left")
         .withColumns(facts)
         .withColumn("problem", F.coalesce("problem", F.when(is_outranked(), "other_symbol")))
@@ -96,9 +99,9 @@ def security_list_moves(list_moves: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def security_caps(
-    quotes: DataFrame, list_moves: DataFrame, shares: DataFrame, actions: DataFrame
+    quotes: DataFrame, list_moves: DataFrame, shares: DataFrame, actions: DataFrame, size: int = 0
 ) -> DataFrame:
-    """The quotes of securities then on a list, with the ``market_cap`` then known.
+    """Of about ``size`` quotes, those of securities then on a list, with the cap then known.
 
     Closes and counts are both restated in today's shares, so that a split between two lookups
     does not move the cap. Later splits cancel out of the product.
@@ -108,7 +111,7 @@ def security_caps(
     counts = with_split_factor(shares, actions, "date").withColumn(
         "shares_outstanding", F.col("shares_outstanding") * factor
     )
-    return usable(as_then_known(prices.drop("factor"), list_moves, counts.drop("factor")))
+    return usable(as_then_known(prices.drop("factor"), list_moves, counts.drop("factor"), size))
 
 
 def outside_stored_halts(bars: DataFrame, members: DataFrame) -> DataFrame:
@@ -129,20 +132,29 @@ def reseated(members: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def seats(
-    caps: DataFrame, sitting: DataFrame, sessions: Calendar, dates: Calendar, rules: IndexRules
+    caps: DataFrame,
+    sitting: DataFrame,
+    sessions: Calendar,
+    dates: Calendar,
+    rules: IndexRules,
+    size: int = 0,
 ) -> DataFrame:
     """The members held through each session among ``dates``, following on from ``sitting`` ones.
 
     A seat rests on the close that it was ``quoted_on``. Who is stuck in a halt depends on who was
     a member, so the sessions are folded in order, but by then each has only its leaders left.
+    ``size`` is about the number of ``caps``.
     """
     steps = [(eve, day) for eve, day in pairwise(sessions) if day >= dates.first]
     steps = local_frame(caps.sparkSession, steps, "eve date, date date")
     share_class = F.struct(-F.col("market_cap"), *_SEAT)
-    companies = (
+    candidates = (
         caps.withColumnRenamed("trade_date", "quoted_on")
         .join(F.broadcast(steps), F.col("quoted_on") == F.col("eve"))
         .where(_is_later(F.col("delisted_on"), F.col("date")))
+    )
+    companies = (
+        dealt(candidates, size, "date", "company")
         .groupBy("date", "company")
         .agg(F.min(share_class).alias("largest"))
         .select("date", *(f"largest.{name}" for name in _SEAT))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from equipoise.calendars import Calendar
 from equipoise.functions.dates import date_literal
+from equipoise.operators.common.skew import dealt
 from equipoise.operators.index import continuous
 from equipoise.operators.index.members import rows_of_members
 from equipoise.operators.market.actions import returns_with_actions
+from equipoise.operators.market.bars import BAR_KEY
 from equipoise.operators.market.cleaning import checked_closes, set_aside, sound
 from equipoise.operators.market.securities import symbol_spans
 from equipoise.operators.market.shares import daily_shares
@@ -52,13 +54,17 @@ class ContinuousIndex:
     def _add(self, market: Market, dates: Calendar, latest: Row | None) -> None:
         spark, rules = market.spark, market.scope.rules
         sitting, bars = self._carried_over(market.bars, dates)
+        size = bars.count()
+        bars = dealt(bars, size, *BAR_KEY)
         (spans, actions, list_moves, shares), (closes, sessions) = concurrently(
             spark, lambda: _by_security(market), lambda: checked_closes(bars, market.closed_days)
         )
-        closes = materialize(continuous.listed_closes(closes, spans, market.listings), "closes")
-        quotes = continuous.security_quotes(sound(closes))
-        caps = continuous.security_caps(quotes, list_moves, shares, actions)
-        seats = continuous.seats(caps, continuous.reseated(sitting, quotes), sessions, dates, rules)
+        closes = continuous.listed_closes(closes, spans, market.listings, size)
+        closes = materialize(closes, "closes")
+        quotes = continuous.security_quotes(dealt(sound(closes), size, "security"))
+        caps = continuous.security_caps(quotes, list_moves, shares, actions, size)
+        sitting = continuous.reseated(sitting, quotes)
+        seats = continuous.seats(caps, sitting, sessions, dates, rules, size)
         self.levels.record(asdict(rules))
         left_out = set_aside(closes).where(dates.covers("trade_date"))
         concurrently(

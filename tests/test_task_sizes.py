@@ -15,6 +15,7 @@ WHOLE_MARKET_STAGES = {
     "market_breadth": 2,
     "adjusted_closes": 1,
     "monthly_bars": 1,
+    "continuous_index": 5,
 }
 
 
