@@ -12,6 +12,7 @@ from equipoise.calendars import Calendar
 from equipoise.functions.numbers import is_positive
 from equipoise.operators.common.components import connected_components
 from equipoise.operators.common.frames import local_frame
+from equipoise.operators.common.skew import dealt
 from equipoise.operators.market.actions import renames, with_split_factor
 from equipoise.sources.scratch import materialize
 
@@ -66,9 +67,12 @@ def is_outranked() -> Column:
 
 
 def traced_closes(
-    closes: DataFrame, spans: DataFrame, listings: DataFrame, sessions: Calendar
+    closes: DataFrame, spans: DataFrame, listings: DataFrame, sessions: Calendar, size: int = 0
 ) -> DataFrame:
-    """Every close with its ``security``, that one's ``delisted_on``, and any ``problem``."""
+    """Every close with its ``security``, that one's ``delisted_on``, and any ``problem``.
+
+    ``size`` is about the number of closes, and sets the number of tasks.
+    """
     problem = (
         F.when(~sessions.covers("trade_date"), "no_session")
         .when(~is_positive(F.col("close")), "no_close")
@@ -77,7 +81,7 @@ def traced_closes(
     )
     endings = listings.select(F.col("ticker").alias("security"), "delisted_on")
     return (
-        with_security(closes, spans, "trade_date")
+        dealt(with_security(closes, spans, "trade_date"), size, "security")
         .join(endings, "security", "left")
         .withColumn("problem", problem)
         .withColumn("problem", F.coalesce("problem", F.when(is_outranked(), "other_symbol")))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from equipoise.calendars import Calendar, DateArgument
+from equipoise.operators.common.skew import dealt
 from equipoise.operators.market import actions, securities
 from equipoise.operators.market.bars import roll_up_months
 from equipoise.operators.market.cleaning import set_aside, sound
@@ -110,11 +111,12 @@ def security_prices(
     """
     market, outputs = Market(spark, data_dir), Outputs(spark, out_dir)
     open_days = Calendar.of(market.landed("exchange_calendar").where("is_open"), "calendar_date")
-    sessions = open_days.since(start).through(end)
+    sessions, size = open_days.since(start).through(end), market.size
     with short_lived_scratch():
         spans = securities.symbol_spans(market.landed("corporate_actions"))
-        closes = securities.traced_closes(market.closes, spans, market.listings, sessions)
+        closes = securities.traced_closes(market.closes, spans, market.listings, sessions, size)
         closes = materialize(closes, "closes")
         outputs.report("bars_set_aside", set_aside(closes))
-        histories = securities.price_histories(sound(closes), market.actions, spans, sessions)
+        traced = dealt(sound(closes), size, "security")
+        histories = securities.price_histories(traced, market.actions, spans, sessions)
         return outputs.write("security_prices", histories)

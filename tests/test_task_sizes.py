@@ -16,6 +16,7 @@ WHOLE_MARKET_STAGES = {
     "adjusted_closes": 1,
     "monthly_bars": 1,
     "continuous_index": 5,
+    "security_prices": 3,
 }
 
 
