@@ -17,6 +17,7 @@ WHOLE_MARKET_STAGES = {
     "monthly_bars": 1,
     "continuous_index": 5,
     "security_prices": 3,
+    "holiday_carry_forward": 1,
 }
 
 
