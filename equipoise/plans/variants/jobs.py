@@ -151,9 +151,11 @@ def point_in_time_index(
     Returns:
         One row per ``date`` with a ``value``, and the number of ``base_rows`` it was chosen from.
     """
-    quotes = materialize(Market(spark, data_dir, scope).caps_as_then_known, "quotes")
+    market = Market(spark, data_dir, scope)
+    quotes = materialize(market.caps_as_then_known, "quotes")
     sizes = quotes.groupBy("trade_date").agg(F.count("*").alias("base_rows"))
-    leaders = largest(with_previous_quote(quotes), scope.rules.top_n, ["trade_date"])
+    histories = with_previous_quote(market.by_ticker(quotes))
+    leaders = largest(histories, scope.rules.top_n, ["trade_date"])
     leaders = leaders.join(F.broadcast(sizes), "trade_date", "left")
     moves = with_moves(on_calendar(leaders, scope, allow_gaps=True))
     daily_sizes = F.broadcast(moves.where(F.col("rank") == 1).select("date", "base_rows"))

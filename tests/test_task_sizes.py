@@ -18,6 +18,7 @@ WHOLE_MARKET_STAGES = {
     "continuous_index": 5,
     "security_prices": 3,
     "holiday_carry_forward": 1,
+    "point_in_time_index": 3,
 }
 
 
