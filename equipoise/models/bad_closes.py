@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equipoise.functions.numbers import is_positive
+from equipoise.operators.common.skew import dealt
 from equipoise.operators.market.bars import BAR_KEY, PRICES
 
 FEATURES = ("beyond_range", "from_open", "from_previous", "is_intraday")
@@ -16,9 +17,12 @@ CLOSING_HOUR = 16
 _MAX_DISTANCE = 0.25
 
 
-def first_fetch_examples(bars: DataFrame) -> DataFrame:
-    """Each bar as first fetched, with ``is_wrong`` and features that were known at that moment."""
-    firsts = bars.groupBy(*BAR_KEY).agg(
+def first_fetch_examples(bars: DataFrame, size: int = 0) -> DataFrame:
+    """Each bar as first fetched, with ``is_wrong`` and features that were known at that moment.
+
+    ``size`` is about the number of bars, and sets the number of tasks.
+    """
+    firsts = dealt(bars, size, *BAR_KEY).groupBy(*BAR_KEY).agg(
         *[F.min_by(name, "fetched_at").alias(name) for name in (*PRICES, "fetched_at")],
         F.max_by("close", "fetched_at").alias("final_close"),
     )
@@ -36,7 +40,8 @@ def first_fetch_examples(bars: DataFrame) -> DataFrame:
         F.hour(fetched_at) < CLOSING_HOUR
     )
     return (
-        firsts.withColumn("previous_close", previous)
+        dealt(firsts, size, "ticker")
+        .withColumn("previous_close", previous)
         .where(is_positive(close) & is_positive(F.col("final_close")))
         .select(
             *BAR_KEY,

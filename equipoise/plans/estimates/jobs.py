@@ -153,8 +153,8 @@ def bad_close_model(
         One row per held-out ``trade_date`` and ``ticker``: the outcome ``is_wrong`` and its
         predicted ``probability``.
     """
-    examples = bad_closes.first_fetch_examples(Market(spark, data_dir).bars)
-    outputs = Outputs(spark, out_dir)
+    market, outputs = Market(spark, data_dir), Outputs(spark, out_dir)
+    examples = bad_closes.first_fetch_examples(market.bars, market.size)
     return _classify(examples, "trade_date", bad_closes.FEATURES, "is_wrong", holdout_from, outputs)
 
 

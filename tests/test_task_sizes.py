@@ -19,6 +19,7 @@ WHOLE_MARKET_STAGES = {
     "security_prices": 3,
     "holiday_carry_forward": 1,
     "point_in_time_index": 3,
+    "bad_close_model": 2,
 }
 
 
