@@ -20,6 +20,7 @@ WHOLE_MARKET_STAGES = {
     "holiday_carry_forward": 1,
     "point_in_time_index": 3,
     "bad_close_model": 2,
+    "ticker_summary": 2,
 }
 
 
