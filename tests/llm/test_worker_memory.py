@@ -1,13 +1,19 @@
 """What a Python worker holds at a time does not depend on the size of its partition."""
 
+import re
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from equipoise.llm.fertility import judge_quality
-from equipoise.llm.tasks import CHUNK_BYTES, sum_over_partitions
+from equipoise.llm.simhash import near_duplicate_groups
+from equipoise.llm.tasks import CHUNK_BYTES, chunks, sum_over_partitions
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+STATUS = Path("/proc/self/status")
 
 
 def one_large_partition(spark):
@@ -30,3 +36,25 @@ def test_a_partition_is_summed_whole_from_small_batches(spark):
 
     rows, largest = sum_over_partitions(one_large_partition(spark).select("text"), count, (2,))
     assert rows == 1200 and largest <= 2 * CHUNK_BYTES
+
+
+def test_texts_are_fingerprinted_in_small_batches(spark):
+    batch_bytes = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts)), "bigint")
+    docs = one_large_partition(spark).withColumn("doc_id", batch_bytes("text"))
+    count, largest = near_duplicate_groups(docs).agg(F.count("*"), F.max("doc_id")).first()
+    assert count == 1200 and largest <= 2 * CHUNK_BYTES
+
+
+@pytest.mark.parametrize("allocate", [pa.allocate_buffer, bytearray])
+def test_memory_that_earlier_work_has_freed_is_not_carried_into_a_batch(allocate):
+    def resident() -> int:
+        return int(re.search(r"RssAnon:\s+(\d+)", STATUS.read_text())[1]) << 10
+
+    batch = pa.record_batch({"text": ["word"]})
+    buffers = [allocate(1 << 16) for _ in range(4096)]
+    for buffer in buffers:
+        np.frombuffer(buffer, np.uint8).fill(1)
+    in_use = resident()
+    del buffers[:-1]
+    assert list(chunks([batch])) == [batch]
+    assert in_use - resident() > 128 << 20
