@@ -156,7 +156,7 @@ def price_scan(
     bars = read_csv(spark, landing, f"{LANDED['price_bars']}, month date")
     in_months = (F.col("month") >= first.replace(day=1)) & (F.col("month") < stop)
     in_range = latest_bars(bars.where(in_months & (day >= first) & (day < stop)))
-    eligible = in_range.join(market.universe, "ticker", "left_semi")
+    eligible = market.in_universe(in_range)
     return without_nan(eligible).select(*BAR_KEY, *PRICES, "volume")
 
 

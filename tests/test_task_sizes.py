@@ -49,3 +49,17 @@ def test_the_number_of_tasks_follows_the_number_of_bars(spark, awkward_market, m
         found = JOBS[job](spark, awkward_market).toArrow()
     assert sum(width >= TASKS for width in widths) >= WHOLE_MARKET_STAGES[job]
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("job, stages", [("holiday_carry_forward", 2), ("price_scan", 1)])
+def test_a_universe_too_large_to_broadcast_is_joined_in_as_many_tasks(
+    spark, awkward_market, monkeypatch, with_settings, job, stages
+):
+    expected = JOBS[job](spark, awkward_market).toArrow()
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    bars = read_landed(spark, awkward_market, "price_bars").count()
+    monkeypatch.setattr(skew, "HELD_ROWS", bars / (TASKS - 0.1))
+    with stage_widths(spark) as widths:
+        found = JOBS[job](spark, awkward_market).toArrow()
+    assert widths.count(TASKS) >= stages
+    assert_same_rows(found, expected)
