@@ -1,7 +1,12 @@
 """The search in blocks against brute force, and the line that its links give."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
+from equipoise.llm import neighbours as search
+from equipoise.llm.arrays import as_binary
 from equipoise.llm.neighbours import best_neighbours, linked_places
 from tests.support import frame, rows_of, stage_widths
 
@@ -22,6 +27,38 @@ def test_every_text_finds_the_neighbour_that_brute_force_finds(spark):
     assert sorted(found.collect()) == expected
 
 
+def test_neighbours_are_found_across_kinds_and_partitions(spark):
+    rng = np.random.default_rng(1)
+    holds = rng.random((300, 1500)) < 0.5 / np.arange(1, 1501) ** 0.7
+    holds[200:] = holds[200:, ::-1]
+    holds[100:150] = False
+    kinds = [1] * 100 + [2] * 50 + [1, 3, 3, None, 4] * 30
+    impacts = holds * rng.integers(1, 9, holds.shape).astype("<f2")
+    rows = [
+        (n, kind, np.flatnonzero(own).astype("<u4").tobytes(), own[own > 0].tobytes())
+        for n, (kind, own) in enumerate(zip(kinds, impacts))
+    ]
+    scores = holds @ impacts.T.astype(float)
+    np.fill_diagonal(scores, 0.5)
+    texts = frame(spark, rows, "node bigint, kind bigint, terms binary, impacts binary")
+    found = best_neighbours(texts.repartition(5), 100)
+    assert rows_of(found) == list(enumerate(scores.argmax(axis=1)))
+
+
+def test_scoring_holds_no_matrix_of_all_texts_by_all_seeds():
+    nodes, bounds = np.arange(4096), np.arange(4097)
+    terms, impacts = (nodes // 2).astype(np.uint32), np.ones(4096, np.float16)
+    texts = pa.record_batch(
+        {"node": nodes, "terms": as_binary(terms, bounds), "impacts": as_binary(impacts, bounds)}
+    )
+    seeds = search._Seeds(texts.to_struct_array())
+    tracemalloc.start()
+    seeds.meet(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert seeds.leaders.tolist() == (nodes ^ 1).tolist() and peak < 16 << 20
+
+
 def test_the_search_takes_a_few_tasks_per_block_and_not_one_per_pair(spark, with_settings):
     with_settings({"spark.sql.files.maxPartitionBytes": "1m"})
     rows = [(n, np.uint32(n // 2).tobytes(), np.float16(1).tobytes()) for n in range(24)]

@@ -111,6 +111,14 @@ def test_best_neighbours_meet_however_many_shards_there_are(spark, monkeypatch,
     assert sum(shards[n] == shards[n + 150] for n in range(150)) >= 0.9 * 150
 
 
+def test_a_task_packs_one_shard_however_few_partitions_the_texts_have(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_BYTES", 2000)
+    docs = documents(spark, [(n, prose(n, 30)) for n in range(50)]).coalesce(1)
+    pieces = pack_by_retrieval(docs, **PACKING_TOKENS, shard_bytes=2000)
+    found = set(pieces.selectExpr("spark_partition_id()", "sequence_id >> 32").collect())
+    assert len(found) == len(dict(found)) > 8
+
+
 def test_ties_go_by_id_and_only_the_last_window_is_padded(spark):
     docs = documents(spark, [(None, ""), (3, None), (2, "")]).coalesce(1)
     windows = padded_sequences(pack_by_retrieval(docs, **PACKING_TOKENS, window=2), 2, pad_id=9)
