@@ -69,6 +69,30 @@ def test_the_search_takes_a_few_tasks_per_block_and_not_one_per_pair(spark, with
     assert max(widths) <= 4 * 12
 
 
+def test_blocks_are_joined_with_bundles_and_not_with_single_texts(spark, monkeypatch):
+    rows = [(n, np.uint32(n % 1500).tobytes(), np.float16(1).tobytes()) for n in range(3000)]
+    texts = frame(spark, rows, "node bigint, terms binary, impacts binary").coalesce(2)
+    mapped, map_in_arrow = [], type(texts).mapInArrow
+
+    def counted(rows, *arguments):
+        mapped.append(rows.count())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(texts), "mapInArrow", counted)
+    found = rows_of(best_neighbours(texts, block_texts=500))
+    assert found == [(n, (n + 1500) % 3000) for n in range(3000)]
+    assert max(mapped) <= len(rows)
+
+
+def test_a_text_larger_than_a_bundle_is_scored_to_its_last_term(spark):
+    terms = np.arange(600_000, dtype=np.uint32)
+    held = [terms[:1], terms, terms[-1:], terms[-3:-1], terms[:0]]
+    rows = [(n, own.tobytes(), np.ones(len(own), "<f2").tobytes()) for n, own in enumerate(held)]
+    texts = frame(spark, rows, "node bigint, terms binary, impacts binary").coalesce(1)
+    assert rows_of(best_neighbours(texts)) == [(0, 1), (1, 3), (2, 1), (3, 1), (4, 4)]
+    assert best_neighbours(texts.limit(0)).isEmpty()
+
+
 def test_trees_are_lined_up_whole_with_their_light_branches_first(spark):
     neighbours = {1: 2, 2: 3, 3: 1, 4: 1, 5: 2, 6: 5, 7: 7, 8: 9, 9: 8}
     rows = [(*link, 10) for link in neighbours.items()]
