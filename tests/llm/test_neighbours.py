@@ -59,6 +59,18 @@ def test_scoring_holds_no_matrix_of_all_texts_by_all_seeds():
     assert seeds.leaders.tolist() == (nodes ^ 1).tolist() and peak < 16 << 20
 
 
+def test_postings_are_added_one_text_at_a_time():
+    nodes, bounds = np.arange(4096), np.arange(4097)
+    block = {"node": nodes, "terms": as_binary((nodes % 2).astype(np.uint32), bounds)}
+    seeds = search._Seeds(pa.record_batch(block).to_struct_array())
+    scores, terms = np.zeros((256, 4096), np.float32), np.arange(256) % 2
+    tracemalloc.start()
+    seeds._add_postings(scores, np.full(256, 1), terms, np.full(256, 2048), np.ones(256, "<f4"))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (scores == (terms[:, None] == nodes % 2)).all() and peak < 256 << 10
+
+
 def test_the_search_takes_a_few_tasks_per_block_and_not_one_per_pair(spark, with_settings):
     with_settings({"spark.sql.files.maxPartitionBytes": "1m"})
     rows = [(n, np.uint32(n // 2).tobytes(), np.float16(1).tobytes()) for n in range(24)]
