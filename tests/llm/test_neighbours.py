@@ -1,6 +1,7 @@
 """The search in blocks against brute force, and the line that its links give."""
 
 import tracemalloc
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,32 @@ from equipoise.llm.neighbours import best_neighbours, linked_places
 from tests.support import frame, rows_of, stage_widths
 
 
+def batch_of(impacts: np.ndarray) -> pa.RecordBatch:
+    """A text for each row of a matrix, with the terms whose impact is not zero."""
+    nodes, terms = np.nonzero(impacts)
+    bounds = np.searchsorted(nodes, np.arange(len(impacts) + 1))
+    return pa.record_batch(
+        {
+            "node": np.arange(len(impacts)),
+            "terms": as_binary(terms.astype(np.uint32), bounds),
+            "impacts": as_binary(impacts[nodes, terms].astype(np.float16), bounds),
+        }
+    )
+
+
+def product_shapes(seeds: search._Seeds) -> list[tuple[int, int]]:
+    """A list that receives the number of texts and of terms in each later product."""
+    shapes, holds, keep_leaders = [], MagicMock(), seeds._keep_leaders
+    holds.__getitem__.side_effect = seeds._holds.__getitem__
+
+    def noted(scores: np.ndarray, nodes: np.ndarray) -> None:
+        shapes.append((len(scores), holds.__getitem__.call_args.args[0].stop))
+        keep_leaders(scores, nodes)
+
+    seeds._holds, seeds._keep_leaders = holds, noted
+    return shapes
+
+
 def test_every_text_finds_the_neighbour_that_brute_force_finds(spark):
     rng = np.random.default_rng(0)
     holds = rng.random((600, 2000)) < 0.5 / np.arange(1, 2001) ** 0.7
@@ -71,6 +98,46 @@ def test_postings_are_added_one_text_at_a_time():
     assert (scores == (terms[:, None] == nodes % 2)).all() and peak < 256 << 10
 
 
+def test_no_text_pays_for_the_common_terms_of_another():
+    impacts = np.zeros((1000, 700))
+    impacts[:200, :128] = 1
+    impacts[np.arange(1000), 200 + np.arange(1000) // 2] = 1
+    texts = batch_of(impacts)
+    seeds = search._Seeds(texts.to_struct_array())
+    shapes = product_shapes(seeds)
+    seeds.meet(texts)
+    assert seeds.leaders.tolist() == [n ^ 1 for n in range(1000)]
+    assert sum(rows * terms for rows, terms in shapes) == 200 * 128
+
+
+def test_texts_of_many_bundles_fill_products_together_and_none_is_left_waiting():
+    rng = np.random.default_rng(2)
+    widths = rng.permutation([0, 64, 192] * 300)
+    holds = (rng.random((900, 2000)) < 0.002) | (np.arange(2000) < widths[:, None])
+    impacts = holds * rng.integers(1, 3, holds.shape).astype(float)
+    texts = batch_of(impacts)
+    seeds = search._Seeds(texts.to_struct_array())
+    shapes = product_shapes(seeds)
+    for bundle in np.split(rng.permutation(900), 30):
+        seeds.meet(texts.take(bundle), may_wait=True)
+    assert sorted(shapes) == [(256, 0), (256, 64), (256, 192)]
+
+    seeds.score_waiting()
+    scores = holds @ impacts.T
+    np.fill_diagonal(scores, 0.5)
+    assert sum(rows for rows, _ in shapes) == 900
+    assert seeds.leaders.tolist() == scores.argmax(axis=1).tolist()
+
+
+def test_long_texts_do_not_pile_up_while_they_wait():
+    texts = batch_of(np.ones((4, 300_000)))
+    seeds = search._Seeds(texts[:1].to_struct_array())
+    shapes = product_shapes(seeds)
+    for at in range(4):
+        seeds.meet(texts[at : at + 1], may_wait=True)
+    assert [rows for rows, _ in shapes] == [2, 2]
+
+
 def test_the_search_takes_a_few_tasks_per_block_and_not_one_per_pair(spark, with_settings):
     with_settings({"spark.sql.files.maxPartitionBytes": "1m"})
     rows = [(n, np.uint32(n // 2).tobytes(), np.float16(1).tobytes()) for n in range(24)]
